@@ -10,6 +10,11 @@ from pathlib import Path
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def statement_names() -> set[str]:
+    """The names of all statements. A job's own has the job's name."""
+    return {path.stem for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
 def expected_sql(name: str) -> str:
     """The self-contained statement of that name, over the standard tables."""
     return with_shared_statements(_statement(name))

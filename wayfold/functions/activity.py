@@ -18,12 +18,12 @@ def is_labeled() -> Column:
 
 def duration_s() -> Column:
     """End minus start in seconds; negative where a logger's clock jumped back."""
-    return seconds_between(F.col("start_date_time"), F.col("end_date_time"))
+    return seconds_between("start_date_time", "end_date_time")
 
 
 def ends_on_later_day() -> Column:
     """Whether the activity ends on any later date than it starts."""
-    return day_of(F.col("end_date_time")) > day_of(F.col("start_date_time"))
+    return day_of("end_date_time") > day_of("start_date_time")
 
 
 def registration() -> Column:

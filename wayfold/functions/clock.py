@@ -16,9 +16,9 @@ EPOCH_DAY_NUMBER = 25_569
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """Signed whole seconds from ``start`` to ``end``."""
-    return (end - start).cast("long")
+def seconds_between(start: str, end: str) -> Column:
+    """Signed whole seconds from the time in column ``start`` to that in column ``end``."""
+    return F.expr(f"CAST({end} - {start} AS BIGINT)")
 
 
 def whole_minutes(seconds: Column) -> Column:
@@ -26,9 +26,9 @@ def whole_minutes(seconds: Column) -> Column:
     return (seconds / 60).cast("long")
 
 
-def to_seconds(time: Column) -> Column:
+def to_seconds(time: str) -> Column:
     """Seconds since 1970-01-01 00:00 on the same clock."""
-    return seconds_between(F.expr(_EPOCH), time)
+    return seconds_between(_EPOCH, time)
 
 
 def from_seconds(seconds: Column) -> Column:
@@ -36,12 +36,12 @@ def from_seconds(seconds: Column) -> Column:
     return F.expr(_EPOCH) + seconds * F.expr("INTERVAL 1 SECOND")
 
 
-def day_of(time: Column) -> Column:
+def day_of(time: str) -> Column:
     """The calendar date."""
-    return time.cast("date")
+    return F.col(time).cast("date")
 
 
-def month_of(time: Column) -> Column:
+def month_of(time: str) -> Column:
     """The first day of the month."""
     return F.trunc(day_of(time), "month")
 

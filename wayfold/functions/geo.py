@@ -1,4 +1,8 @@
-"""Positions on a sphere. A position is a struct column with ``lat`` and ``lon`` in degrees."""
+"""Positions on a sphere, in degrees.
+
+A position is named by what comes before ``lat`` and ``lon`` in its two columns: ``""`` for
+the row's own, ``"from_"`` for ``from_lat`` and ``from_lon``, ``"a."`` for those in a struct.
+"""
 
 import math
 
@@ -27,65 +31,54 @@ def degrees_of_latitude(metres: float) -> float:
     return math.degrees(metres / EARTH_RADIUS_M)
 
 
-def position(prefix: str = "") -> Column:
-    """The position held in the columns ``<prefix>lat`` and ``<prefix>lon``."""
-    return F.struct(F.col(f"{prefix}lat").alias("lat"), F.col(f"{prefix}lon").alias("lon"))
-
-
-def is_located(prefix: str = "") -> Column:
+def is_located(at: str = "") -> Column:
     """Whether both coordinates are in range; never true if one is missing."""
-    return F.col(f"{prefix}lat").between(-90, 90) & F.col(f"{prefix}lon").between(-180, 180)
+    return F.expr(f"{at}lat >= -90 AND {at}lat <= 90 AND {at}lon >= -180 AND {at}lon <= 180")
 
 
-def great_circle(a: Column, b: Column, radius: float) -> Column:
+def great_circle(a: str, b: str, radius: float) -> Column:
     """Haversine distance in the unit of ``radius``; null if a coordinate is null.
 
     Coordinates are taken as plain angles, without a range check.
     """
-    lat_a, lat_b = a["lat"], b["lat"]
-    north, east = F.radians(lat_b - lat_a), F.radians(b["lon"] - a["lon"])
-    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
-    haversine = F.sin(north / 2) ** 2 + narrowing * F.sin(east / 2) ** 2
+    north, east = f"radians({b}lat - {a}lat)", f"radians({b}lon - {a}lon)"
+    narrowing = f"cos(radians({a}lat)) * cos(radians({b}lat))"
+    haversine = f"pow(sin({north} / 2), 2) + {narrowing} * pow(sin({east} / 2), 2)"
     # Floating-point error can push the term just outside [0, 1], where the result is NaN.
-    clamped = F.least(F.greatest(haversine, F.lit(0.0)), F.lit(1.0))
-    return F.when((north + east).isNotNull(), 2 * radius * F.asin(F.sqrt(clamped)))
+    angle = f"2 * asin(sqrt(least(greatest({haversine}, 0), 1)))"
+    return F.expr(f"IF(isnull({north} + {east}), NULL, {radius}D * {angle})")
 
 
-def metres_between(a: Column, b: Column) -> Column:
+def metres_between(a: str, b: str = "") -> Column:
     """How close two positions are."""
     return great_circle(a, b, EARTH_RADIUS_M)
 
 
-def track_km(a: Column, b: Column) -> Column:
+def track_km(a: str, b: str = "") -> Column:
     """How far a track travels from one position to the next."""
     return great_circle(a, b, TRACK_RADIUS_KM)
 
 
 def cartesian(radius: float = EARTH_RADIUS_M) -> dict[str, Column]:
-    """Earth-centred ``x``, ``y`` and ``z`` of the columns ``lat`` and ``lon``.
+    """Earth-centred ``x``, ``y`` and ``z`` of the row's own position.
 
     These coordinates have no seam at the antimeridian and no singularity at the poles.
     """
-    lat, lon = F.radians("lat"), F.radians("lon")
     return {
-        "x": radius * F.cos(lat) * F.cos(lon),
-        "y": radius * F.cos(lat) * F.sin(lon),
-        "z": radius * F.sin(lat),
+        "x": F.expr(f"{radius}D * cos(radians(lat)) * cos(radians(lon))"),
+        "y": F.expr(f"{radius}D * cos(radians(lat)) * sin(radians(lon))"),
+        "z": F.expr(f"{radius}D * sin(radians(lat))"),
     }
 
 
-def cell_index(degrees: Column, cells_per_degree: int | Column) -> Column:
-    """Row or column of the map grid, counted downwards for negative coordinates too."""
-    return F.floor(degrees * cells_per_degree).cast("int")
+def map_cell(cells_per_degree: int | str, name: str = "cell", at: str = "") -> tuple[Column, Column]:
+    """Columns ``<name>_y`` and ``<name>_x``: the map cell of a located position.
 
-
-def map_cell(
-    cells_per_degree: int | Column, name: str = "cell", prefix: str = ""
-) -> tuple[Column, Column]:
-    """Columns ``<name>_y`` and ``<name>_x``: the map cell of a located position."""
+    ``cells_per_degree`` is a number, or the name of a column that holds one.
+    """
     return (
-        cell_index(F.col(f"{prefix}lat"), cells_per_degree).alias(f"{name}_y"),
-        cell_index(F.col(f"{prefix}lon"), cells_per_degree).alias(f"{name}_x"),
+        F.expr(f"int(floor({at}lat * {cells_per_degree})) AS {name}_y"),
+        F.expr(f"int(floor({at}lon * {cells_per_degree})) AS {name}_x"),
     )
 
 

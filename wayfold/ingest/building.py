@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.text import stripped
 from wayfold.ingest.parsing import parse_label_lines
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import in_range_blocks, with_running_totals
 from wayfold.sources.delivery import FILE
 from wayfold.sources.scratch import materialize
@@ -124,7 +125,7 @@ def activity_rows(numbered: DataFrame, label_lines: DataFrame) -> DataFrame:
     """
     modes = winning_labels(label_lines).select(*INTERVAL, "transportation_mode")
     loadable = numbered.where(is_loadable()).withColumnRenamed("activity_id", "id")
-    return loadable.join(modes, INTERVAL, "left")
+    return join_summary(loadable, modes, INTERVAL, "left")
 
 
 def point_rows(numbered: DataFrame, parsed: DataFrame) -> DataFrame:

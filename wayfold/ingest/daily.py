@@ -103,7 +103,7 @@ def loaded_per_day_and_user(store: TableStore) -> DataFrame:
 
 
 def _arrival_date() -> Column:
-    return day_of(F.col("arrived_at")).alias("arrival_date")
+    return day_of("arrived_at").alias("arrival_date")
 
 
 def _first_fault_per_day(audited: DataFrame) -> dict[datetime.date, str | None]:

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import to_seconds
 from wayfold.ingest.audits import audit_delivery
 from wayfold.ingest.building import INTERVAL, MAX_POINTS, good_labels, is_loadable, winning_labels
-from wayfold.operators.intervals import covering, overlap_counts
+from wayfold.operators.hot_keys import join_summary
+from wayfold.operators.intervals import covered_rows, overlap_counts
 from wayfold.schema import STORED_TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.delivery import PackedDelivery
@@ -26,6 +27,8 @@ def merge_late_labels(spark: SparkSession, data_dir: str, *, target: str | None
     the ``action``: 'no_label', 'filled', 'same' or 'changed'.
     """
     labels = winning_labels(read_table(spark, data_dir, "label_lines"))
+    labels = labels.select(*INTERVAL, F.col("transportation_mode").alias("label"))
+    activities = read_table(spark, data_dir, "activities").withColumnRenamed("transportation_mode", "old_mode")
     old, label = F.col("old_mode"), F.col("label")
     action = (
         F.when(label.isNull(), "no_label")
@@ -33,12 +36,8 @@ def merge_late_labels(spark: SparkSession, data_dir: str, *, target: str | None
         .when(old == label, "same")
         .otherwise("changed")
     )
-    updated = materialize(
-        read_table(spark, data_dir, "activities")
-        .withColumnRenamed("transportation_mode", "old_mode")
-        .join(labels.select(*INTERVAL, F.col("transportation_mode").alias("label")), INTERVAL, "left")
-        .withColumns({"transportation_mode": F.coalesce(label, old), "action": action})
-    )
+    outcome = {"transportation_mode": F.coalesce(label, old), "action": action}
+    updated = join_summary(activities, labels, INTERVAL, "left").withColumns(outcome)
     target = target or new_folder(spark, "relabeled")
     updated.select(*STORED_TABLES["activities"].names).write.parquet(f"{target}/activities.parquet")
     return updated.select(F.col("id").alias("activity_id"), old, "transportation_mode", "action")
@@ -60,20 +59,15 @@ def covered_points(points: DataFrame, label_lines: DataFrame) -> DataFrame:
 
     Adds ``n_labels``, and the ``line_no`` and ``transportation_mode`` of the last of them.
     """
-    labels = materialize(good_labels(label_lines))
-    intervals = labels.select(
+    intervals = good_labels(label_lines).select(
         "user_id",
-        to_seconds(F.col("start_date_time")).alias("first"),
-        to_seconds(F.col("end_date_time")).alias("last"),
-        F.col("line_no").alias("priority"),
-    )
-    timed = points.withColumn("second", to_seconds(F.col("date_time")))
-    covered = (
-        covering(timed, intervals, "user_id")
-        .withColumnsRenamed({"n_covering": "n_labels", "priority": "line_no"})
-        .join(labels.select("user_id", "line_no", "transportation_mode"), ["user_id", "line_no"])
+        to_seconds("start_date_time").alias("first"),
+        to_seconds("end_date_time").alias("last"),
+        F.struct("line_no", "transportation_mode").alias("priority"),
     )
-    return timed.join(covered, ["user_id", "second"]).drop("second")
+    timed = points.withColumn("second", to_seconds("date_time"))
+    covered = covered_rows(timed, materialize(intervals), "user_id")
+    return covered.select(*points.columns, F.col("n_covering").alias("n_labels"), "priority.*")
 
 
 def label_match_report(
@@ -103,7 +97,7 @@ def label_match_report(
     )
     intervals = last_lines.join(tracks.withColumn("has_track", F.lit(True)), INTERVAL, "left")
     return (
-        labels.join(intervals, INTERVAL)
+        join_summary(labels, intervals, INTERVAL)
         .join(overlaps.withColumnRenamed("id", "line_no"), ["user_id", "line_no"], "left")
         .select("user_id", "line_no", status.alias("status"))
     )
@@ -111,7 +105,7 @@ def label_match_report(
 
 def _forward_spans(intervals: DataFrame, span_id: Column) -> DataFrame:
     """The intervals that are not reversed, stopping just after their last second."""
-    start, end = to_seconds(F.col("start_date_time")), to_seconds(F.col("end_date_time"))
+    start, end = to_seconds("start_date_time"), to_seconds("end_date_time")
     return intervals.where(start <= end).select(
         "user_id", span_id.alias("id"), start.alias("start"), (end + 1).alias("stop")
     )

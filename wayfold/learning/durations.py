@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.activity import duration_s, folded_mode, is_labeled
-from wayfold.functions.geo import position, track_km
+from wayfold.functions.geo import track_km
 from wayfold.learning.features import TEST_FROM, starts_before
 from wayfold.operators.tracks import track_ends
 from wayfold.sources.scratch import materialize, new_folder, save
@@ -77,7 +77,7 @@ def predict_trip_duration(
             duration_s().alias("actual_s"),
             folded_mode(),
             F.hour("start_date_time").alias("hour"),
-            (track_km(position("origin_"), position("dest_")) + _EXTRA_KM).alias("km"),
+            (track_km("origin_", "dest_") + _EXTRA_KM).alias("km"),
         )
     )
     paces = save(fit_paces(trips.where(F.col("role") == "train")), f"{target}/model")

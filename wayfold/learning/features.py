@@ -29,7 +29,7 @@ _QUANTILE_ACCURACY = 10_000
 
 def starts_before(day: datetime.date) -> Column:
     """Whether an activity starts before that day."""
-    return day_of(F.col("start_date_time")) < day
+    return day_of("start_date_time") < day
 
 
 def movement(points: DataFrame) -> DataFrame:

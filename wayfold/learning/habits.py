@@ -1,5 +1,6 @@
 """Grouping users by the times of day at which they travel."""
 
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -50,8 +51,10 @@ def cluster_user_habits(
         return KMeans(k=n_clusters, maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="cluster").fit(vectors)
 
     model = min(side_by_side(spark, fit, range(_STARTS)), key=lambda fitted: fitted.summary.trainingCost)
-    centres = [(cluster, *centre.tolist()) for cluster, centre in enumerate(model.clusterCenters())]
-    columns = ", ".join(["cluster int", *(f"{name} double" for name in _SHARES)])
+    centres = [
+        {"cluster": cluster, **dict(zip(_SHARES, centre))}
+        for cluster, centre in enumerate(model.clusterCenters())
+    ]
     target = target or new_folder(spark, "habit-model")
-    spark.createDataFrame(centres, columns).coalesce(1).write.parquet(f"{target}/centres")
+    spark.createDataFrame(pa.Table.from_pylist(centres)).coalesce(1).write.parquet(f"{target}/centres")
     return model.transform(vectors).drop("features")

@@ -137,7 +137,7 @@ def cut_into_legs(banded: DataFrame, chain: ModeChain, piece_points: int = PIECE
         )
 
     timed = banded.select(
-        "activity_id", "seq", to_seconds(F.col("date_time")).alias("second"), "distance_km", "band"
+        "activity_id", "seq", to_seconds("date_time").alias("second"), "distance_km", "band"
     )
     schema = (
         "activity_id bigint, seq int, second bigint, mode int, last_seq int, last_second bigint, "

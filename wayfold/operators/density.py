@@ -9,8 +9,9 @@ the connected components of cells, and one close pair is enough to link two cell
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import AXES, SLACK_M, cartesian, chord_m, metres_between, position
+from wayfold.functions.geo import AXES, SLACK_M, cartesian, chord_m, metres_between
 from wayfold.operators.graphs import connected_components
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.pairing import matching_pairs
 from wayfold.operators.proximity import near_pairs, tight_cell
 from wayfold.sources.scratch import materialize
@@ -29,7 +30,7 @@ def density_clusters(rows: DataFrame, metres: float, min_points: int) -> DataFra
     rows = materialize(rows.select("id", "lat", "lon", tight_cell(metres).cast("string").alias("cell")))
     cell_sizes = rows.groupBy("cell").agg(F.count("*").alias("n_in_cell"))
     sites = rows.groupBy(*_SITE).agg(F.count("*").alias("n"), F.min("id").alias("least_id"))
-    sites = materialize(sites.join(cell_sizes, "cell"))
+    sites = materialize(join_summary(sites, cell_sizes, "cell"))
 
     is_sparse = F.col("n_in_cell") < min_points
     close = near_pairs(sites.drop("least_id"), "cell", metres, involving=is_sparse)
@@ -48,24 +49,18 @@ def density_clusters(rows: DataFrame, metres: float, min_points: int) -> DataFra
     )
     links = reaches.join(cores, _SITE, "left_semi").select("cell", "to_cell").toDF("src", "dst")
     links = links.unionByName(_links_between_crowds(sites.where(~is_sparse), metres)).distinct()
-    cells = connected_components(links).withColumnRenamed("node", "cell")
+    cells = materialize(connected_components(links).withColumnRenamed("node", "cell"))
     names = cores.join(cells, "cell").groupBy("component").agg(F.min("least_id").alias("cluster"))
-    site_clusters = (
-        reaches.join(cells.withColumnRenamed("cell", "to_cell"), "to_cell")
-        .join(names, "component")
+    cell_clusters = join_summary(cells, names, "component").select(F.col("cell").alias("to_cell"), "cluster")
+    clustered = (
+        reaches.join(cell_clusters, "to_cell")
         .groupBy(*_SITE)
         .agg(F.min("cluster").alias("cluster"))
+        .join(cores, _SITE, "left")
+        .withColumn("role", F.when(F.isnull("least_id"), "border").otherwise("core"))
     )
-    role = (
-        F.when(F.col("least_id").isNotNull(), "core")
-        .when(F.col("cluster").isNotNull(), "border")
-        .otherwise("noise")
-    )
-    return (
-        rows.join(cores, _SITE, "left")
-        .join(site_clusters, _SITE, "left")
-        .select("id", role.alias("role"), "cluster")
-    )
+    labeled = join_summary(rows, clustered, _SITE, "left").fillna("noise", ["role"])
+    return labeled.select("id", "role", "cluster")
 
 
 def _links_between_crowds(sites: DataFrame, metres: float) -> DataFrame:
@@ -77,16 +72,16 @@ def _links_between_crowds(sites: DataFrame, metres: float) -> DataFrame:
     facing = _facing_sites(sites, metres)
     scouts = materialize(
         facing.groupBy("bucket", "cell")
-        .agg(F.min_by(position(), "to_middle").alias("scout"))
+        .agg(F.min_by(F.struct("lat", "lon"), "to_middle").alias("scout"))
         .groupBy("bucket")
         .agg(F.collect_list("scout").alias("two"))
         .where(F.size("two") == 2)
-        .select("bucket", (metres_between(F.get("two", 0), F.get("two", 1)) <= metres).alias("met"))
+        .select("bucket", (metres_between("two[0].", "two[1].") <= metres).alias("met"))
     )
     linked, unsure = scouts.where("met").select("bucket"), scouts.where(~F.col("met"))
     if not unsure.isEmpty():
         doubtful = facing.join(unsure, "bucket", "left_semi").select("bucket", *_SITE)
-        is_close = metres_between(F.col("a"), F.col("b")) <= metres
+        is_close = metres_between("a.", "b.") <= metres
         linked = linked.union(matching_pairs(materialize(doubtful), "cell", is_close).select("bucket"))
     return linked.select("bucket.src", "bucket.dst")
 
@@ -95,7 +90,7 @@ def _facing_sites(sites: DataFrame, metres: float) -> DataFrame:
     """Each site once per other cell whose bounding box it reaches; ``bucket`` names the two."""
     placed = sites.select(*_SITE).withColumns(cartesian())
     boxes = placed.groupBy("cell").agg(
-        F.min(position()).alias("any_site"),
+        F.min(F.struct("lat", "lon")).alias("any_site"),
         F.struct(*(F.min(axis).alias(axis) for axis in AXES)).alias("low"),
         F.struct(*(F.max(axis).alias(axis) for axis in AXES)).alias("high"),
     )

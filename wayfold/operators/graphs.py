@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import in_range_blocks
 from wayfold.sources.scratch import materialize
 
@@ -62,7 +63,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     names = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
-    return roots.join(names, "root").drop("root")
+    return join_summary(roots, names, "root").drop("root")
 
 
 def cheapest_paths(
@@ -105,10 +106,11 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
+    edges = materialize(edges)
     totals = edges.groupBy("src").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
     graph = _BlockedGraph(
-        edges.join(totals, "src").select("src", "dst", chance, "degree"), edges_per_task
+        join_summary(edges, totals, "src").select("src", "dst", chance, "degree"), edges_per_task
     )
     nodes = graph.edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     state = nodes.withColumns({"visits": F.lit(1.0), "walking": F.lit(1.0)})

@@ -9,7 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import in_range_blocks, with_running_totals
+from wayfold.sources.scratch import materialize
 
 _SLOT_SECONDS = 512
 # Bucket widths in slots. The widest is longer than the whole calendar.
@@ -45,35 +47,17 @@ def overlap_counts(probes: DataFrame, intervals: DataFrame, key: str) -> DataFra
     )
 
 
-def covering(instants: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
-    """For each covered ``key`` and ``second``: ``n_covering`` and the greatest ``priority``.
+def covered_rows(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``second`` lies in ``n_covering`` intervals, with their greatest ``priority``.
 
-    ``intervals`` run from ``first`` to ``last``, both inclusive. Time is cut into slots,
-    and intervals that cover the same part of a slot are merged before they meet its
-    seconds. So the work in one slot is bounded, however long or many the intervals are.
+    ``intervals`` run from ``first`` to ``last``, both inclusive. They are cut at fixed slots
+    of time, and in each slot flattened into stretches that do not overlap. So a row meets a
+    bounded number of stretches and matches one, however long or many the intervals are.
     """
-    seconds = instants.select(key, "second", _slot("second").alias("slot")).distinct()
-    spans = intervals.where(F.col("first") <= F.col("last")).select(
-        key,
-        "first",
-        "last",
-        "priority",
-        F.lit(1).alias("n_covering"),
-        _slot("first").alias("first_slot"),
-        _slot("last").alias("last_slot"),
-    )
-    end_slots = F.explode(F.array_distinct(F.array("first_slot", "last_slot")))
-    inner = _over_inner_slots(spans, seconds.select(key, "slot").distinct(), key)
-    slot_start = F.col("slot") * _SLOT_SECONDS
-    parts = _merged(
-        spans.withColumn("slot", end_slots).unionByName(inner, allowMissingColumns=True),
-        key,
-        "slot",
-        F.greatest("first", slot_start).alias("first"),
-        F.least("last", slot_start + _SLOT_SECONDS - 1).alias("last"),
-    )
-    covers = F.col("second").between(F.col("first"), F.col("last"))
-    return _merged(seconds.join(parts, [key, "slot"]).where(covers), key, "second")
+    slotted = rows.withColumn("slot", _slot("second"))
+    parts = _parts_per_slot(intervals, slotted.select(key, "slot").distinct(), key)
+    stretches = join_summary(slotted, _flattened(materialize(parts), key), [key, "slot"])
+    return stretches.where("second BETWEEN first AND last").select(*rows.columns, "n_covering", "priority")
 
 
 def with_runs(spans: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
@@ -95,6 +79,42 @@ def run_slot(gap_s: int, time: str = "second") -> Column:
     return F.floor(F.col(time) / gap_s).alias("slot")
 
 
+def _parts_per_slot(intervals: DataFrame, occupied: DataFrame, key: str) -> DataFrame:
+    """The part of each interval in each slot that matters, equal parts merged."""
+    spans = intervals.where(F.col("first") <= F.col("last")).select(
+        key,
+        "first",
+        "last",
+        "priority",
+        F.lit(1).alias("n_covering"),
+        _slot("first").alias("first_slot"),
+        _slot("last").alias("last_slot"),
+    )
+    end_slots = F.explode(F.array_distinct(F.array("first_slot", "last_slot")))
+    inner = _over_inner_slots(spans, occupied, key)
+    slot_start = F.col("slot") * _SLOT_SECONDS
+    return _merged(
+        spans.withColumn("slot", end_slots).unionByName(inner, allowMissingColumns=True),
+        key,
+        "slot",
+        F.greatest("first", slot_start).alias("first"),
+        F.least("last", slot_start + _SLOT_SECONDS - 1).alias("last"),
+    )
+
+
+def _flattened(parts: DataFrame, key: str) -> DataFrame:
+    """The covered stretches from each end of a part to the next such end in the slot."""
+    next_end = F.lead("since").over(Window.partitionBy(key, "slot").orderBy("since"))
+    stretches = (
+        parts.selectExpr(key, "slot", "explode(array(first, last + 1)) AS since")
+        .distinct()
+        .withColumn("until", next_end - 1)
+        .join(parts, [key, "slot"])
+        .where("since BETWEEN first AND last")
+    )
+    return _merged(stretches, key, "slot", F.col("since").alias("first"), F.col("until").alias("last"))
+
+
 def _slot(second: str) -> Column:
     return F.floor(F.col(second) / _SLOT_SECONDS)
 

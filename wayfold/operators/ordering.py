@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_PER_BLOCK = 50_000
+ROWS_PER_BLOCK = 20_000
 MAX_BLOCKS = 2**16
 _MIN_WINDOW_BLOCKS = 32
 _SAMPLES_PER_BLOCK = 16
@@ -42,18 +42,18 @@ def in_range_blocks(
     n_rows = keys.count()
     n_blocks = min(MAX_BLOCKS, max(min_blocks, math.ceil(n_rows / rows_per_block)))
     sample = _sorted_sample(keys, n_rows, n_blocks * _SAMPLES_PER_BLOCK)
-
-    rows = rows.withColumn("block", F.lit(0))
     if not sample:
-        return rows
+        return rows.withColumn("block", F.lit(0))
+
     # A binary search: each level halves every block at the middle of its share of the sample.
     pivot_type = T.ArrayType(keys.schema["key"].dataType)
+    rows = rows.withColumns({"sort_key": key, "block": F.lit(0)})
     for level in range(math.ceil(math.log2(n_blocks))):
         middles = [sample[int((block + 0.5) / 2**level * len(sample))] for block in range(2**level)]
         pivots = F.from_json(F.lit(f"[{','.join(middles)}]"), pivot_type)
-        upper_half = F.when(key >= F.get(pivots, F.col("block")), 1).otherwise(0)
-        rows = rows.withColumn("block", F.col("block") * 2 + upper_half)
-    return rows
+        halved = F.expr("2 * block + IF(sort_key >= get(pivots, block), 1, 0)")
+        rows = rows.withColumn("pivots", pivots).withColumn("block", halved)
+    return rows.drop("sort_key", "pivots")
 
 
 def with_running_totals(

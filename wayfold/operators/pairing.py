@@ -3,7 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.hot_keys import aggregate_after_join, join_summary
 from wayfold.session import spread
+from wayfold.sources.scratch import materialize
 
 ROWS_PER_TILE = 1000
 
@@ -14,13 +16,15 @@ def matching_pairs(
     condition: Column,
     *,
     involving: Column | None = None,
+    merge_copies: bool = False,
     rows_per_tile: int = ROWS_PER_TILE,
 ) -> DataFrame:
-    """Pairs of distinct rows with the same ``bucket`` and other owners that meet a condition.
+    """Pairs of rows with the same ``bucket`` and different owners that meet a condition.
 
-    Returns the two rows as structs ``a`` and ``b``, once per bucket that they share, with
-    the lesser owner in ``a``. ``condition`` is a symmetric test of those two structs. With
-    ``involving``, at least one row of a pair must pass that test too.
+    Returns the ``bucket`` and the two rows as structs ``a`` and ``b``, with the lesser owner
+    in ``a``. ``condition`` is a symmetric test of those two structs. With ``involving``, at
+    least one row of a pair must pass that test too. With ``merge_copies``, equal rows pair
+    up as one, which tells how many ``copies`` it stands for.
 
     A count of each bucket comes first, and keeps the join in proportion to its result:
 
@@ -36,37 +40,29 @@ def matching_pairs(
     )
     # Every pair has a wanted row, and a row that is not the majority owner's. So either
     # of those two sets can seek partners for all; each bucket uses its smaller one.
-    seeks = F.when(F.col("n_wanted") < F.col("n_others"), F.col("wanted")).otherwise(
-        ~F.col("owner").eqNullSafe(F.col("majority"))
-    )
-    placed = tagged.join(_shared_buckets(tagged), "bucket").select(
+    placed = join_summary(tagged, _shared_buckets(tagged), "bucket").selectExpr(
         "bucket",
         "row",
         "wanted",
-        seeks.alias("seeks"),
-        F.ceil(F.least("n_wanted", "n_others") / rows_per_tile).alias("tiles_down"),
-        F.ceil(F.col("n_rows") / rows_per_tile).alias("tiles_across"),
+        "IF(n_wanted < n_others, wanted, owner IS DISTINCT FROM majority) AS seeks",
+        f"ceil(least(n_wanted, n_others) / {rows_per_tile}) AS tiles_down",
+        f"ceil(n_rows / {rows_per_tile}) AS tiles_across",
     )
+    placed = materialize(_without_copies(placed) if merge_copies else placed)
     seekers = _tiled(placed.where("seeks"), "a", dealt="down", copied="across")
     partners = _tiled(placed, "b", dealt="across", copied="down")
 
-    a, b = F.col("a"), F.col("b")
-    in_order = a[owner] < b[owner]
-    found_once = F.when(F.col("b_seeks"), in_order).otherwise(a[owner] != b[owner])
+    in_order = f"a.{owner} < b.{owner}"
+    found_once = F.expr(f"(a_wanted OR b_wanted) AND IF(b_seeks, {in_order}, a.{owner} != b.{owner})")
     return (
         seekers.join(partners.hint("merge"), ["bucket", "down", "across"])
-        .where((F.col("a_wanted") | F.col("b_wanted")) & found_once & condition)
-        .select(
-            F.when(in_order, a).otherwise(b).alias("a"),
-            F.when(in_order, b).otherwise(a).alias("b"),
-        )
+        .where(found_once & condition)
+        .selectExpr("bucket", f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b")
     )
 
 
 def _shared_buckets(tagged: DataFrame) -> DataFrame:
     """Row counts of the buckets that can hold a pair, and their majority owner if any."""
-    n_rows, n_top = F.col("n_rows"), F.col("n_top")
-    has_majority = n_top * 2 > n_rows
     return (
         tagged.groupBy("bucket", "owner")
         .agg(F.count("*").alias("n"), F.count_if("wanted").alias("n_wanted"))
@@ -77,25 +73,30 @@ def _shared_buckets(tagged: DataFrame) -> DataFrame:
             F.max("n").alias("n_top"),
             F.max_by("owner", "n").alias("top"),
         )
-        .where((n_top < n_rows) & (F.col("n_wanted") > 0))
-        .select(
+        .where("n_top < n_rows AND n_wanted > 0")
+        .selectExpr(
             "bucket",
             "n_rows",
             "n_wanted",
-            F.when(has_majority, F.col("top")).alias("majority"),
-            F.when(has_majority, n_rows - n_top).otherwise(n_rows).alias("n_others"),
+            "IF(2 * n_top > n_rows, top, NULL) AS majority",
+            "IF(2 * n_top > n_rows, n_rows - n_top, n_rows) AS n_others",
         )
     )
 
 
+def _without_copies(placed: DataFrame) -> DataFrame:
+    counted = aggregate_after_join(placed, placed.columns, F.count("*").alias("n"))
+    return counted.withColumn("row", F.col("row").withField("copies", F.col("n"))).drop("n")
+
+
 def _tiled(placed: DataFrame, side: str, dealt: str, copied: str) -> DataFrame:
     """One side of the join: rows are dealt out along one axis and copied along the other."""
-    tiles = placed.select(
+    tiles = placed.selectExpr(
         "bucket",
-        F.pmod(F.xxhash64("row"), F.col(f"tiles_{dealt}")).alias(dealt),
-        F.explode(F.sequence(F.lit(0), F.col(f"tiles_{copied}") - 1)).alias(copied),
-        F.col("row").alias(side),
-        F.col("wanted").alias(f"{side}_wanted"),
-        F.col("seeks").alias(f"{side}_seeks"),
+        f"pmod(xxhash64(row), tiles_{dealt}) AS {dealt}",
+        f"explode(sequence(0, tiles_{copied} - 1)) AS {copied}",
+        f"row AS {side}",
+        f"wanted AS {side}_wanted",
+        f"seeks AS {side}_seeks",
     )
     return spread(tiles, "bucket", "down", "across")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import to_seconds
 from wayfold.functions.geo import (
+    AXES,
     SLACK_M,
     cartesian,
     chord_m,
@@ -43,28 +44,30 @@ def near_pairs(
     seconds: int | None = None,
     *,
     involving: Column | None = None,
+    merge_copies: bool = False,
 ) -> DataFrame:
     """Every pair of close rows with different owners, exactly once.
 
     ``rows`` has a located ``lat`` and ``lon`` and, if time matters, a whole ``second``.
-    Returns them as structs ``a`` (the lesser owner) and ``b``, with ``distance_m``. With
-    ``involving``, only pairs in which at least one row passes that test are looked for.
+    Returns them as structs ``a`` (the lesser owner) and ``b``, with ``distance_m``.
+    The options are those of :func:`~wayfold.operators.pairing.matching_pairs`.
     """
     reach_m = metres + SLACK_M
-    a, b = F.col("a"), F.col("b")
-    axes = [(value, reach_m) for value in cartesian().values()]
-    # Two rows can share several cells. They count in the one where, on every axis, at
-    # least one of them is at home.
-    is_pair = a["spilled"].bitwiseAND(b["spilled"]) == 0
+    reaches = dict.fromkeys(AXES, reach_m)
+    quick_tests = [
+        # Two rows can share several cells. They count in the one where, on every axis, at
+        # least one of them is at home.
+        "(a.spilled & b.spilled) = 0",
+        f"abs(a.lat - b.lat) <= {degrees_of_latitude(reach_m)}D",
+    ]
     if seconds is not None:
-        axes.append((F.col("second"), seconds + 0.5))
-        is_pair &= F.abs(a["second"] - b["second"]) <= seconds
-    is_pair &= F.abs(a["lat"] - b["lat"]) <= degrees_of_latitude(reach_m)
-    distance = metres_between(a, b)
-    pairs = matching_pairs(
-        _in_cells(rows, axes), owner, is_pair & (distance <= metres), involving=involving
-    )
-    return pairs.withColumn("distance_m", distance)
+        reaches["second"] = seconds + 0.5
+        quick_tests.append(f"abs(a.second - b.second) <= {seconds}")
+    distance = metres_between("a.", "b.")
+    is_pair = F.expr(" AND ".join(quick_tests)) & (distance <= metres)
+    cells = _in_cells(rows.withColumns(cartesian()), reaches).drop(*AXES)
+    pairs = matching_pairs(cells, owner, is_pair, involving=involving, merge_copies=merge_copies)
+    return pairs.select("a", "b", distance.alias("distance_m"))
 
 
 def tight_cell(metres: float) -> Column:
@@ -75,61 +78,49 @@ def tight_cell(metres: float) -> Column:
     return F.struct(*(F.floor(value / side).alias(axis) for axis, value in cartesian().items()))
 
 
-def user_fixes(points: DataFrame, owners: DataFrame) -> DataFrame:
-    """The points that can be in a contact, with their ``user_id`` and their ``second``."""
+def user_fixes(points: DataFrame, owners: DataFrame, *also: str) -> DataFrame:
+    """``user_id``, ``second``, ``lat``, ``lon`` and ``also`` of the points that can be in a contact."""
     return (
         points.where(is_located())
-        .select("id", "activity_id", "lat", "lon", to_seconds(F.col("date_time")).alias("second"))
+        .withColumn("second", to_seconds("date_time"))
         .join(owners.where(F.col("user_id").isNotNull()), "activity_id")
-    )
-
-
-def without_copies(fixes: DataFrame, *keys: str) -> DataFrame:
-    """One row per user, ``keys``, time and place, standing for its ``n_fixes`` copies."""
-    return fixes.groupBy("user_id", *keys, "second", "lat", "lon").agg(
-        F.count("*").alias("n_fixes")
+        .select("user_id", "second", "lat", "lon", *also)
     )
 
 
 def contacts(
     fixes: DataFrame, closeness: Closeness, *, involving: Column | None = None
 ) -> DataFrame:
-    """Close fixes ``a`` and ``b`` of different users.
+    """Close fixes ``a`` and ``b`` of different users. Equal fixes are one, with their ``copies``.
 
-    Also gives ``user_a`` (the lesser), ``user_b``, ``distance_m`` and the contact's
-    ``second``, which is the later of the two.
+    Also gives ``user_a`` (the lesser), ``user_b``, ``distance_m``, the ``n_contacts`` that the
+    row stands for, and their ``second``, which is the later of the two.
     """
-    pairs = near_pairs(fixes, "user_id", closeness.metres, closeness.seconds, involving=involving)
+    metres, seconds = closeness.metres, closeness.seconds
+    pairs = near_pairs(fixes, "user_id", metres, seconds, involving=involving, merge_copies=True)
     return pairs.withColumns(
         {
             "user_a": F.col("a.user_id"),
             "user_b": F.col("b.user_id"),
+            "n_contacts": F.col("a.copies") * F.col("b.copies"),
             "second": F.greatest("a.second", "b.second"),
         }
     )
 
 
-def _in_cells(rows: DataFrame, axes: list[tuple[Column, float]]) -> DataFrame:
-    """Copy each row to its own cell and to the higher cells within its reach.
+def _in_cells(rows: DataFrame, reaches: dict[str, float]) -> DataFrame:
+    """Copy each row to its own cell, and to the higher cells within its reach on each axis.
 
     ``bucket`` names the cell. ``spilled`` has a bit set for each axis on which the copy
     lies one cell above its home.
     """
-    scaled = {
-        f"axis_{bit}": value / (reach * _CELL_IN_REACHES) for bit, (value, reach) in enumerate(axes)
-    }
-    homes = [F.floor(name) for name in scaled]
-    near_border = sum(
-        (F.floor(F.col(name) + 1 / _CELL_IN_REACHES) - home) * 2**bit
-        for bit, (name, home) in enumerate(zip(scaled, homes))
+    places = [f"{axis} / {reach * _CELL_IN_REACHES}D" for axis, reach in reaches.items()]
+    near_borders = " + ".join(
+        f"shiftleft(floor({place} + {1 / _CELL_IN_REACHES}D) - floor({place}), {bit})"
+        for bit, place in enumerate(places)
     )
-    masks = range(2 ** len(axes))
+    masks = range(2 ** len(places))
     subsets = [[mask for mask in masks if mask & borders == mask] for borders in masks]
-    copies = F.get(F.from_json(F.lit(str(subsets)), "array<array<int>>"), near_border.cast("int"))
-    cell = [home + F.getbit("spilled", F.lit(bit)) for bit, home in enumerate(homes)]
-    return (
-        rows.withColumns(scaled)
-        .withColumn("spilled", F.explode(copies))
-        .withColumn("bucket", F.xxhash64(*cell))
-        .drop(*scaled)
-    )
+    copies = f"from_json('{subsets}', 'array<array<int>>')[int({near_borders})]"
+    cell = ", ".join(f"floor({place}) + getbit(spilled, {bit})" for bit, place in enumerate(places))
+    return rows.selectExpr("*", f"explode({copies}) AS spilled").selectExpr("*", f"xxhash64({cell}) AS bucket")

@@ -5,6 +5,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.pairing import matching_pairs
 from wayfold.sources.scratch import materialize
 
@@ -26,11 +27,11 @@ def similar_sets(
     shards = materialize(members.groupBy("id", "shard").agg(F.collect_set("item").alias("items")))
     sets = materialize(_signatures(shards, bands).where(F.col("size") >= min_size))
     kinds = sets.groupBy("fingerprint").agg(F.min("id").alias("kind"), F.count("*").alias("n_sets"))
-    of_kind = sets.join(kinds, "fingerprint")
+    of_kind = join_summary(sets, kinds, "fingerprint")
+    one_per_kind = of_kind.where(F.col("id") == F.col("kind"))
 
-    candidates = _candidates(of_kind.where(F.col("id") == F.col("kind")), min_jaccard)
-    similar = _measured(candidates, shards, min_jaccard)
-    equal = kinds.where(F.col("n_sets") > 1).select("kind", "kind", F.lit(1.0))
+    similar = _measured(_candidates(one_per_kind, min_jaccard), shards, min_jaccard)
+    equal = one_per_kind.where(F.col("n_sets") > 1).select("kind", "kind", F.lit(1.0))
     return _spelled_out(similar.union(equal), of_kind.select("id", "kind"))
 
 
@@ -38,7 +39,7 @@ def _signatures(shards: DataFrame, bands: int) -> DataFrame:
     """Each set's ``size``, a 128-bit ``fingerprint`` and its ``bands`` of least hashes."""
 
     def hashed(seed: int) -> Column:
-        return F.xxhash64(F.lit(seed), "item")
+        return F.expr(f"xxhash64({seed}, item)")
 
     def band(number: int) -> Column:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)

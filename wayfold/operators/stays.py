@@ -13,14 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds, to_seconds
-from wayfold.functions.geo import (
-    EARTH_RADIUS_M,
-    SLACK_M,
-    chord_m,
-    is_located,
-    metres_between,
-    position,
-)
+from wayfold.functions.geo import EARTH_RADIUS_M, SLACK_M, chord_m, is_located, metres_between
 from wayfold.operators.pieces import dot, in_pieces, map_pieces, unit_vectors
 from wayfold.sources.scratch import materialize
 
@@ -46,7 +39,7 @@ class StayRule:
 def stays(points: DataFrame, rule: StayRule, piece_points: int = PIECE_POINTS) -> DataFrame:
     """The stays among each track's located points, with the position of their anchor."""
     located = points.where(is_located()).select(
-        "activity_id", "seq", "lat", "lon", to_seconds(F.col("date_time")).alias("second")
+        "activity_id", "seq", "lat", "lon", to_seconds("date_time").alias("second")
     )
     pieces = in_pieces(located, piece_points)
     later_pieces = pieces.where(F.col("piece") > 0)
@@ -114,8 +107,8 @@ def _followed_to_end(open_runs: DataFrame, pieces: DataFrame, rule: StayRule) ->
     none of them can leave twice the radius. It rules out a whole run at once where a
     logger's clock is stuck.
     """
-    later = pieces.select("activity_id", "seq", "second", position().alias("at"))
-    seq, away = F.col("seq"), metres_between(position(), F.col("at"))
+    later = pieces.select("activity_id", "seq", "second", F.struct("lat", "lon").alias("point"))
+    seq, away = F.col("seq"), metres_between("point.")
 
     def first_beyond(metres: float) -> Column:
         return F.coalesce(F.min(F.when(away > metres, seq)), F.max(seq).cast("long") + 1)

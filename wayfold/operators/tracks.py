@@ -13,7 +13,7 @@ from pyspark.sql.window import WindowSpec
 
 from wayfold.functions import altitude
 from wayfold.functions.clock import seconds_between
-from wayfold.functions.geo import is_located, map_cell, position, track_km
+from wayfold.functions.geo import is_located, map_cell, track_km
 
 BLOCK_POINTS = 4096
 
@@ -64,24 +64,20 @@ def with_steps(points: DataFrame) -> DataFrame:
     ``distance_km``. The step's columns are null at the start of a track and after a hole
     in ``seq``; the distance is also null unless both ends are located.
     """
-    block, seq = F.col("block"), F.col("seq")
-    ends_block = F.pmod(seq, F.lit(BLOCK_POINTS)) == BLOCK_POINTS - 1
     # The last point of a block is lent to the next block, whose first step starts there.
-    lent = F.explode(F.when(ends_block, F.lit([0, 1])).otherwise(F.lit([0])))
-    padded = in_blocks(points).withColumn("lent", lent).withColumn("block", block + F.col("lent"))
+    lent = F.expr(f"explode(IF((seq + 1L) % {BLOCK_POINTS} = 0, array(0, 1), array(0)))")
+    padded = in_blocks(points).withColumn("lent", lent).withColumn("block", F.expr("block + lent"))
     window = along_block()
-    adjacent = F.lag(seq).over(window) == seq.cast("long") - 1
+    adjacent = F.lag("seq").over(window) == F.expr("seq - 1L")
     origin = {
         f"from_{name}": F.when(adjacent, F.lag(name).over(window))
         for name in ("lat", "lon", "date_time")
     }
     step = {
-        "elapsed_s": seconds_between(F.col("from_date_time"), F.col("date_time")),
-        "distance_km": F.when(
-            is_located("from_") & is_located(), track_km(position("from_"), position())
-        ),
+        "elapsed_s": seconds_between("from_date_time", "date_time"),
+        "distance_km": F.when(is_located("from_") & is_located(), track_km("from_")),
     }
-    return padded.withColumns(origin).where(F.col("lent") == 0).drop("lent").withColumns(step)
+    return padded.withColumns(origin).where("lent = 0").drop("lent").withColumns(step)
 
 
 def segments(points: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds, seconds_between, speed_kmh, to_seconds
-from wayfold.functions.geo import is_located, position, track_km
+from wayfold.functions.geo import is_located, track_km
 from wayfold.operators.simplify import simplified
 from wayfold.operators.stays import StayRule, stays
 from wayfold.operators.tracks import (
@@ -30,8 +30,8 @@ def speed_spikes(
     """
 
     def speed(start: str, end: str) -> Column:
-        seconds = F.abs(seconds_between(F.col(f"{start}date_time"), F.col(f"{end}date_time")))
-        return speed_kmh(track_km(position(start), position(end)), F.greatest(seconds, F.lit(1)))
+        seconds = F.abs(seconds_between(f"{start}date_time", f"{end}date_time"))
+        return speed_kmh(track_km(start, end), F.greatest(seconds, F.lit(1)))
 
     target = target or new_folder(spark, "despiked")
     points = read_points(spark, data_dir)
@@ -115,7 +115,7 @@ def resample_tracks(
     north, east = F.col("lat") - F.col("from_lat"), wrapped(F.col("lon") - F.col("from_lon"))
     return (
         located_segments(read_points(spark, data_dir))
-        .withColumn("start", to_seconds(F.col("from_date_time")))
+        .withColumn("start", to_seconds("from_date_time"))
         .withColumn("tick", F.explode(ticks))
         .select(
             "activity_id",

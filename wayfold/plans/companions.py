@@ -9,13 +9,7 @@ from wayfold.functions.clock import from_seconds
 from wayfold.functions.geo import AXES, cartesian, cell_key, is_located, map_cell
 from wayfold.operators.graphs import connected_components
 from wayfold.operators.intervals import run_slot, with_runs
-from wayfold.operators.proximity import (
-    DEFAULT_CLOSENESS,
-    Closeness,
-    contacts,
-    user_fixes,
-    without_copies,
-)
+from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
 from wayfold.operators.similarity import similar_sets
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
@@ -45,17 +39,16 @@ def shared_trips(
     """
 
     def touched(side: str) -> Column:
-        fix = (F.col(side)[name].alias(name) for name in ("second", "lat", "lon", "n_fixes"))
+        fix = (F.col(side)[name].alias(name) for name in ("second", "lat", "lon", "copies"))
         return F.struct(F.lit(side).alias("side"), *fix)
 
-    fixes = _track_fixes(spark, data_dir)
-    sizes = fixes.groupBy("activity_id").agg(F.sum("n_fixes"))
+    sizes = materialize(read_points(spark, data_dir).where(is_located()).groupBy("activity_id").count())
     touching = (
-        _track_contacts(fixes, closeness)
+        _track_contacts(_track_fixes(spark, data_dir), closeness)
         .select(*_TWO_TRACKS, F.inline(F.array(touched("a"), touched("b"))))
         .distinct()
         .groupBy(*_TWO_TRACKS)
-        .agg(*(F.sum(F.when(F.col("side") == s, F.col("n_fixes"))).alias(f"n_{s}") for s in "ab"))
+        .agg(*(F.sum(F.when(F.col("side") == s, F.col("copies"))).alias(f"n_{s}") for s in "ab"))
     )
     shares = ((F.col(f"n_{side}") / F.col(f"size_{side}")).alias(f"share_{side}") for side in "ab")
     return (
@@ -133,8 +126,7 @@ def approx_similar_routes(
 
 
 def _track_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    fixes = user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir))
-    return without_copies(fixes, "activity_id")
+    return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), "activity_id")
 
 
 def _track_contacts(fixes: DataFrame, closeness: Closeness) -> DataFrame:

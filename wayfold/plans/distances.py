@@ -87,7 +87,7 @@ def approx_speed_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int
 
 
 def _travel_date() -> Column:
-    return day_of(F.col("from_date_time")).alias("travel_date")
+    return day_of("from_date_time").alias("travel_date")
 
 
 def _user_days(activities: DataFrame, points: DataFrame) -> DataFrame:

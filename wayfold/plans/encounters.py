@@ -7,31 +7,36 @@ Its time is the later of the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import from_seconds
+from wayfold.functions.clock import from_seconds, to_seconds
+from wayfold.functions.geo import is_located
 from wayfold.operators.graphs import connected_components, earliest_arrivals
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
     contacts,
+    near_pairs,
     tight_cell,
     user_fixes,
-    without_copies,
 )
 from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
+_CROWD_PROBE_SHARE = 0.05
+
 
 def close_point_pairs(
     spark: SparkSession, data_dir: str, *, closeness: Closeness = DEFAULT_CLOSENESS
 ) -> DataFrame:
     """Every contact, once, with the lesser user first."""
-    return contacts(_read_fixes(spark, data_dir).drop("activity_id"), closeness).select(
+    fixes = _read_fixes(spark, data_dir, "id")
+    return near_pairs(fixes, "user_id", closeness.metres, closeness.seconds).select(
         F.col("a.id").alias("point_a"),
         F.col("b.id").alias("point_b"),
-        "user_a",
-        "user_b",
+        F.col("a.user_id").alias("user_a"),
+        F.col("b.user_id").alias("user_b"),
         F.abs(F.col("a.second") - F.col("b.second")).alias("seconds_apart"),
         "distance_m",
     )
@@ -42,18 +47,15 @@ def close_user_count(
 ) -> DataFrame:
     """How many users have had a contact with anyone.
 
-    Users who share a cell smaller than the thresholds have certainly met, so a crowd is
-    settled without forming its pairs. Only the remaining users are searched for.
+    Whoever stood in a crowd has certainly had one, so a crowd is settled without forming
+    its pairs. The contacts of all other users are searched for in full.
     """
-    spot = F.struct(tight_cell(closeness.metres), run_slot(closeness.seconds + 1))
-    fixes = materialize(without_copies(_read_fixes(spark, data_dir)).drop("n_fixes"))
-    visits = fixes.select(spot.alias("spot"), "user_id").distinct()
-    shared_spots = visits.groupBy("spot").count().where(F.col("count") > 1)
-    certain = materialize(visits.join(shared_spots, "spot").select("user_id").distinct())
-
-    marked = fixes.join(certain.withColumn("is_certain", F.lit(True)), "user_id", "left")
-    found = contacts(marked, closeness, involving=F.col("is_certain").isNull())
-    users = certain.union(found.select(F.explode(F.array("user_a", "user_b"))))
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    certain = _users_in_crowds(points, owners, closeness).withColumn("is_certain", F.lit(True))
+    marked = materialize(join_summary(owners, certain, "user_id", "left"))
+    found = contacts(user_fixes(points, marked, "is_certain"), closeness, involving=F.isnull("is_certain"))
+    met = found.select(F.explode(F.array("user_a", "user_b")))
+    users = marked.where("is_certain").select("user_id").union(met)
     return users.agg(F.count_distinct("user_id").alias("user_count"))
 
 
@@ -67,12 +69,12 @@ def encounter_episodes(
     """Meetings of two users: runs of their contacts that are less than ``gap_s`` apart."""
     pair = ["user_a", "user_b"]
     slots = (
-        contacts(without_copies(_read_fixes(spark, data_dir)), closeness)
+        contacts(_read_fixes(spark, data_dir), closeness)
         .groupBy(*pair, run_slot(gap_s))
         .agg(
             F.min("second").alias("first"),
             F.max("second").alias("last"),
-            F.sum(F.col("a.n_fixes") * F.col("b.n_fixes")).alias("n_contacts"),
+            F.sum("n_contacts").alias("n_contacts"),
             F.min("distance_m").alias("nearest_m"),
         )
     )
@@ -91,7 +93,7 @@ def contact_groups(
     spark: SparkSession, data_dir: str, *, closeness: Closeness = DEFAULT_CLOSENESS
 ) -> DataFrame:
     """Groups of users linked by any chain of contacts, each named by its least user."""
-    found = contacts(without_copies(_read_fixes(spark, data_dir)), closeness)
+    found = contacts(_read_fixes(spark, data_dir), closeness)
     links = materialize(found.select("user_a", "user_b").toDF("src", "dst").distinct())
     met = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
     return (
@@ -131,7 +133,7 @@ def contact_chain_reach(
         F.struct(F.col("user_b").alias("src"), F.col("user_a").alias("dst")),
     )
     edges = (
-        contacts(without_copies(_read_fixes(spark, data_dir)), closeness)
+        contacts(_read_fixes(spark, data_dir), closeness)
         .select("user_a", "user_b", "second")
         .distinct()
         .select(F.inline(both_ways), "second")
@@ -141,5 +143,28 @@ def contact_chain_reach(
     )
 
 
-def _read_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir))
+def _read_fixes(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+    return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also)
+
+
+def _users_in_crowds(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
+    """All users of the crowded spots, a spot being so small that any two points in it are close.
+
+    A crowd shows even among a few of the points. Overlooking one costs time, but no user.
+    """
+    spot = F.struct(tight_cell(closeness.metres), run_slot(closeness.seconds + 1))
+    owners = owners.where(F.col("user_id").isNotNull())
+
+    def visits(some_points: DataFrame) -> DataFrame:
+        timed = some_points.where(is_located()).withColumn("second", to_seconds("date_time"))
+        return timed.select("activity_id", spot.alias("spot"))
+
+    crowded = materialize(
+        visits(points.sample(_CROWD_PROBE_SHARE, seed=0))
+        .join(owners, "activity_id")
+        .groupBy("spot")
+        .agg((F.min("user_id") < F.max("user_id")).alias("is_shared"))
+        .where("is_shared")
+    )
+    tracks = visits(points).join(crowded, "spot").select("activity_id").distinct()
+    return tracks.join(owners, "activity_id").select("user_id").distinct()

@@ -7,14 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import month_of
-from wayfold.functions.geo import (
-    SLACK_M,
-    degrees_of_latitude,
-    is_located,
-    map_cell,
-    metres_between,
-    position,
-)
+from wayfold.functions.geo import SLACK_M, degrees_of_latitude, is_located, map_cell, metres_between
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_owners, read_points
 
@@ -36,7 +29,7 @@ def density_grid(
         read_points(spark, data_dir)
         .where(is_located())
         .withColumn("cells_per_degree", F.explode(F.lit(list(zooms))))
-        .groupBy("cells_per_degree", *map_cell(F.col("cells_per_degree")), "activity_id")
+        .groupBy("cells_per_degree", *map_cell("cells_per_degree"), "activity_id")
         .agg(F.count("*").alias("n_points"))
     )
     return (
@@ -79,7 +72,7 @@ def approx_cell_visitors(
     The monthly sketches are stored at ``target``. From those, :func:`visitors_between`
     answers for any range of months without reading the points again.
     """
-    month = month_of(F.col("date_time")).alias("month")
+    month = month_of("date_time").alias("month")
     # Sketches ignore empty text, so they are given a hash of the id.
     user = F.when(F.col("user_id").isNotNull(), F.xxhash64("user_id"))
     summaries = (
@@ -117,13 +110,13 @@ def area_visits(
     radius_m: float = 2000.0,
 ) -> DataFrame:
     """The activities with points within ``radius_m`` of a place: how many, when, how near."""
-    place = F.struct(F.lit(lat).alias("lat"), F.lit(lon).alias("lon"))
     # The scan can skip rows by a band of latitude, which it cannot do by distance.
     band = degrees_of_latitude(radius_m + SLACK_M)
     visits = (
         read_points(spark, data_dir)
         .where(F.col("lat").between(lat - band, lat + band) & is_located())
-        .withColumn("distance_m", metres_between(place, position()))
+        .withColumns({"place_lat": F.lit(lat), "place_lon": F.lit(lon)})
+        .withColumn("distance_m", metres_between("place_"))
         .where(F.col("distance_m") <= radius_m)
         .groupBy("activity_id")
         .agg(

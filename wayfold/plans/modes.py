@@ -48,7 +48,7 @@ def mode_share_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     totals = materialize(
         read_activities(spark, data_dir)
         .where(is_labeled())
-        .groupBy(month_of(F.col("start_date_time")).alias("month"), folded_mode(), "user_id")
+        .groupBy(month_of("start_date_time").alias("month"), folded_mode(), "user_id")
         .agg(F.count("*").alias("n"), F.sum(F.greatest(duration_s(), F.lit(0))).alias("seconds"))
         .cube("month", "transportation_mode")
         .agg(
@@ -83,7 +83,7 @@ def mode_transitions(spark: SparkSession, data_dir: str, *, max_wait_s: int = 18
         .select(
             F.col("before.transportation_mode").alias("from_mode"),
             F.col("transportation_mode").alias("to_mode"),
-            seconds_between(F.col("before.end_date_time"), F.col("start_date_time")).alias("wait"),
+            seconds_between("before.end_date_time", "start_date_time").alias("wait"),
         )
         .dropna()
         .where(F.col("wait").between(0, max_wait_s))

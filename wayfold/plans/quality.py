@@ -7,6 +7,7 @@ from wayfold.functions import altitude
 from wayfold.functions.activity import registration
 from wayfold.functions.clock import EPOCH_DAY_NUMBER, SECONDS_PER_DAY, to_seconds
 from wayfold.functions.geo import is_located
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import overlap_counts
 from wayfold.operators.tracks import (
     GAP_SECONDS,
@@ -66,7 +67,7 @@ def track_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["lat", "lon", "altitude", "date_days", "date_time"]
     time, height = F.col("date_time"), F.col("altitude")
     has_position = F.col("lat").isNotNull() & F.col("lon").isNotNull()
-    drift_s = (F.col("date_days") - EPOCH_DAY_NUMBER) * SECONDS_PER_DAY - to_seconds(time)
+    drift_s = (F.col("date_days") - EPOCH_DAY_NUMBER) * SECONDS_PER_DAY - to_seconds("date_time")
     counted = {
         "n_points": F.lit(True),
         "n_null_position": ~has_position,
@@ -117,7 +118,7 @@ def identical_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.min("activity_id").alias("original_id"), F.count("*").alias("group_size"))
         .where(F.col("group_size") > 1)
     )
-    return tracks.join(groups, "fingerprint").drop("fingerprint")
+    return join_summary(tracks, groups, "fingerprint").drop("fingerprint")
 
 
 def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,8 +129,8 @@ def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             "user_id",
             F.col("activity_id").alias("id"),
-            to_seconds(F.col("start_date_time")).alias("start"),
-            to_seconds(F.col("end_date_time")).alias("stop"),
+            to_seconds("start_date_time").alias("start"),
+            to_seconds("end_date_time").alias("stop"),
         )
     )
     besides_itself = F.col("n_overlaps") - 1

@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import seconds_between
-from wayfold.functions.geo import EARTH_RADIUS_KM, great_circle, position
+from wayfold.functions.geo import EARTH_RADIUS_KM, great_circle
 from wayfold.operators.ordering import in_range_blocks, with_previous, with_running_totals
 from wayfold.sources.scratch import new_folder
 from wayfold.sources.tables import read_activities, read_owners, read_points
 
 _ORDER = ["date_time", "activity_id", "seq"]
+_ROWS_PER_FILE = 4_000_000
 
 
 def global_previous_point(
@@ -22,13 +23,13 @@ def global_previous_point(
     """
     points = read_points(spark, data_dir).select(*_ORDER, "id", "lat", "lon")
     owned = points.join(read_owners(spark, data_dir), "activity_id")
-    user, time = F.col("user_id"), F.col("date_time")
+    user = F.col("user_id")
     lookups = {
         "previous": (F.struct("id", user, "lat", "lon"), []),
-        "own_previous_time": (time, ["user_id"]),
+        "own_previous_time": (F.col("date_time"), ["user_id"]),
     }
-    distance_km = great_circle(F.col("previous"), position(), EARTH_RADIUS_KM)
-    own_gap_s = F.when(user.isNotNull(), seconds_between(F.col("own_previous_time"), time))
+    distance_km = great_circle("previous.", "", EARTH_RADIUS_KM)
+    own_gap_s = F.when(user.isNotNull(), seconds_between("own_previous_time", "date_time"))
     follows_other = ~user.eqNullSafe(F.col("previous.user_id"))
     is_close = follows_other & (own_gap_s <= max_s) & (distance_km <= max_km)
     blocks = in_range_blocks(owned, _ORDER, spread_like=points)
@@ -65,7 +66,7 @@ def time_ordered_export(
     target = target or new_folder(spark, "time-ordered")
     points = read_points(spark, data_dir)
     owned = points.join(read_activities(spark, data_dir), "activity_id")
-    blocks = in_range_blocks(owned, _ORDER, spread_like=points)
+    blocks = in_range_blocks(owned, _ORDER, spread_like=points, rows_per_block=_ROWS_PER_FILE)
     export = with_running_totals(blocks, _ORDER, {"position": F.lit(1)}).select(
         F.col("id").alias("point_id"),
         "position",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import folded_mode
 from wayfold.functions.clock import day_of
 from wayfold.functions.geo import AXES, EARTH_RADIUS_KM, cartesian, is_located
+from wayfold.operators.hot_keys import aggregate_after_join, join_summary
 from wayfold.operators.tracks import altitude_gain
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import (
@@ -102,7 +103,7 @@ def _track_days(points: DataFrame) -> DataFrame:
     xyz = {axis: F.when(is_located(), value) for axis, value in cartesian(EARTH_RADIUS_KM).items()}
     return (
         points.withColumns(xyz)
-        .groupBy("activity_id", day_of(F.col("date_time")).alias("day"))
+        .groupBy("activity_id", day_of("date_time").alias("day"))
         .agg(
             F.count("*").alias("n_points"),
             F.count("x").alias("n_located"),
@@ -120,8 +121,5 @@ def _gyration(days: DataFrame) -> DataFrame:
         F.struct(*((F.sum(n * F.col(k)) / F.sum(n)).alias(k) for k in AXES)).alias("centre")
     )
     spread = F.col("variance") + sum((F.col(k) - F.col("centre")[k]) ** 2 for k in AXES)
-    return (
-        located.join(centres, "user_id")
-        .groupBy("user_id")
-        .agg(F.round(F.sqrt(F.sum(n * spread) / F.sum(n)), 3).alias("gyration_km"))
-    )
+    radius = F.round(F.sqrt(F.sum(n * spread) / F.sum(n)), 3).alias("gyration_km")
+    return aggregate_after_join(join_summary(located, centres, "user_id"), ["user_id"], radius)

@@ -2,6 +2,7 @@
 
 import contextlib
 import contextvars
+import functools
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
@@ -42,19 +43,29 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(name)
 
 
-def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
-    """``action(item)`` for each item, with their Spark jobs sharing the cluster."""
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """The results of independent actions, whose Spark jobs share the cluster."""
     with ThreadPoolExecutor(_MAX_CONCURRENT_JOBS) as pool:
         running = [
-            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
+            pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
         ]
         return [job.result() for job in running]
 
 
+def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list:
+    """``action(item)`` for each item, all run :func:`together`."""
+    return together(spark, *(functools.partial(action, item) for item in items))
+
+
+def task_count(spark: SparkSession) -> int:
+    """How many tasks the session's owner wants a stage to have."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Repartition rows that are small in bytes but heavy in work.
 
     Naming the number of partitions stops adaptive execution from merging them by size.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(task_count(rows.sparkSession), *keys)

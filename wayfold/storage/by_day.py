@@ -77,4 +77,4 @@ def store_points_by_day(
 
 
 def _point_date() -> Column:
-    return day_of(F.col("date_time")).alias("point_date")
+    return day_of("date_time").alias("point_date")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.activity import registration
+from wayfold.operators.hot_keys import join_summary
 from wayfold.sources.scratch import materialize, new_folder
 from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_points, read_table
@@ -18,7 +19,7 @@ def surplus_activities(activities: DataFrame) -> DataFrame:
         .where(F.col("n") > 1)
     )
     return (
-        registered.join(repeated, "registration")
+        join_summary(registered, repeated, "registration")
         .where(F.col("id") != F.col("kept_id"))
         .select(F.col("id").alias("activity_id"), "kept_id")
     )

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import SECONDS_PER_DAY, from_seconds
-from wayfold.operators.proximity import (
-    DEFAULT_CLOSENESS,
-    Closeness,
-    contacts,
-    user_fixes,
-    without_copies,
-)
+from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 from wayfold.streaming.job import StreamJob, StreamTable
@@ -42,9 +36,7 @@ class CloseUsers(StreamJob):
             "first_contact timestamp_ntz, last_contact timestamp_ntz",
             _per_pair,
         ),
-        "fixes": StreamTable(
-            "user_id string, second bigint, lat double, lon double, n_fixes bigint, day bigint"
-        ),
+        "fixes": StreamTable("user_id string, second bigint, lat double, lon double, day bigint"),
     }
 
     def __init__(
@@ -56,8 +48,7 @@ class CloseUsers(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         second, reach = F.col("second"), self.closeness.seconds
-        new = without_copies(user_fixes(batch, self.owners)).withColumn("day", _day(second))
-        new = materialize(new)
+        new = materialize(user_fixes(batch, self.owners).withColumn("day", _day(second)))
         days = new.select(F.explode(F.sequence(_day(second - reach), _day(second + reach))))
         # One number per calendar day. As a literal list it lets the scan skip other days.
         old = self.stored("fixes").where(F.col("day").isin([row[0] for row in days.distinct().collect()]))
@@ -66,11 +57,11 @@ class CloseUsers(StreamJob):
         found = contacts(fixes.drop("day"), self.closeness, involving=F.col("is_new")).select(
             "user_a",
             "user_b",
-            (F.col("a.n_fixes") * F.col("b.n_fixes")).alias("n_contacts"),
+            "n_contacts",
             from_seconds(second).alias("first_contact"),
             from_seconds(second).alias("last_contact"),
         )
-        by_day = new.hint("rebalance", "day").sortWithinPartitions("second")
+        by_day = new.sortWithinPartitions("second")
         return {"close_users": _per_pair(found), "fixes": by_day}
 
     def result(self) -> DataFrame:

@@ -7,6 +7,7 @@ from wayfold.functions.clock import from_seconds, to_seconds
 from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, track_tables, with_ids
 from wayfold.ingest.daily import loaded_files
 from wayfold.ingest.parsing import parse_track_lines
+from wayfold.session import default_settings, task_count, together
 from wayfold.sources.delivery import (
     FILE,
     TRACKS_FOLDER,
@@ -55,10 +56,20 @@ class TrackFileLoader(StreamJob):
         if files.isEmpty():
             return {}
         tree = DeliveryTree(self.spark, self.root)
-        parsed = materialize(parse_track_lines(tree.lines_of(files)))
-        last = LastIds.of(self.store.read("activities"), self.store.read("trackpoints"))
+        parsed, label_lines, last = together(
+            self.spark,
+            lambda: materialize(parse_track_lines(tree.lines_of(files))),
+            lambda: tree.labels_of(files.select("user_id").distinct()),
+            lambda: LastIds.of(self.store.read("activities"), self.store.read("trackpoints")),
+        )
         numbered = with_ids(audit_files(files, parsed, self.max_points), last)
-        return track_tables(numbered, parsed, tree.labels_of(files.select("user_id").distinct()))
+        return track_tables(numbered, parsed, label_lines)
+
+    def catch_up(self, stream: DataFrame) -> None:
+        # Left alone, Spark would look up each new file in a task of its own.
+        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        with default_settings(self.spark, listing):
+            super().catch_up(stream)
 
     def sweep(self) -> None:
         """Take in the files that Spark's file source passes over. Call it between runs.
@@ -98,6 +109,6 @@ def stream_load_track_files(
 
 def _wave_of_arrival(track_files: DataFrame) -> Column:
     """Which of ``REPLAY_BATCHES`` equal stretches of time a file arrived in."""
-    second = to_seconds(F.col("arrived_at"))
+    second = to_seconds("arrived_at")
     first, last = track_files.agg(F.min(second), F.max(second)).toDF("first", "last").fillna(0).first()
     return F.floor((second - first) * REPLAY_BATCHES / (last - first + 1))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import day_of, seconds_between
-from wayfold.functions.geo import is_located, position, track_km
+from wayfold.functions.geo import is_located, track_km
 from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.tables import read_activities, read_owners, read_points
 from wayfold.streaming.job import StreamJob, StreamTable
@@ -32,9 +32,9 @@ class DailyDistance(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return completed_segments(stream.where(is_located()), ["lat", "lon"]).select(
             "activity_id",
-            day_of(F.col("from_date_time")).alias("travel_date"),
+            day_of("from_date_time").alias("travel_date"),
             F.lit(1).alias("n_segments"),
-            track_km(position("from_"), position()).alias("distance_km"),
+            track_km("from_").alias("distance_km"),
         )
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
@@ -56,7 +56,7 @@ class GapAlerts(StreamJob):
         self.min_gap_s = min_gap_s
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        elapsed_s = seconds_between(F.col("from_date_time"), F.col("date_time"))
+        elapsed_s = seconds_between("from_date_time", "date_time")
         return completed_segments(stream).where(elapsed_s >= self.min_gap_s).select("activity_id")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds, to_seconds
+from wayfold.operators.hot_keys import aggregate_after_join, join_summary
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.scratch import materialize
@@ -20,7 +21,7 @@ def _net_sessions(rows: DataFrame) -> DataFrame:
 
 
 def _net_tracks(rows: DataFrame) -> DataFrame:
-    netted = rows.groupBy(*_SESSION, "activity_id").agg(F.sum("n_points").alias("n_points"))
+    netted = aggregate_after_join(rows, [*_SESSION, "activity_id"], F.sum("n_points").alias("n_points"))
     return netted.where(F.col("n_points") != 0)
 
 
@@ -68,7 +69,7 @@ class UserSessions(StreamJob):
     def _spans(self, points: DataFrame) -> DataFrame:
         """The points of each activity, merged into spans too short to hold a silence."""
         return (
-            points.withColumn("second", to_seconds(F.col("date_time")))
+            points.withColumn("second", to_seconds("date_time"))
             .groupBy("activity_id", run_slot(self.gap_s))
             .agg(
                 F.min("second").alias("first"),
@@ -85,7 +86,7 @@ class UserSessions(StreamJob):
             (F.min("first") - self.gap_s).alias("after"), (F.max("last") + self.gap_s).alias("before")
         )
         is_near = (F.col("last") > F.col("after")) & (F.col("first") < F.col("before"))
-        return _net_tracks(self.stored("session_tracks").join(reach, "user_id").where(is_near))
+        return _net_tracks(join_summary(self.stored("session_tracks"), reach, "user_id").where(is_near))
 
     def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
         """The spans that share a session with a new one, with its ``run_first`` and ``run_last``."""
