@@ -43,7 +43,8 @@ def moved(lat: float, lon: float, north_m: float, east_m: float) -> tuple[float,
 
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str | StructType) -> DataFrame:
     """A DataFrame of tuples."""
-    return spark.createDataFrame(_arrow(rows, StructType.fromDDL(schema) if isinstance(schema, str) else schema))
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema.toNullable()
+    return spark.createDataFrame(_arrow(rows, schema), schema)
 
 
 def tuples(rows: DataFrame) -> list[tuple]:
