@@ -22,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             # Thousands of tiny jobs run fastest with quick compilation and a small heap.
             "spark.driver.memory": "4g",
+            "spark.buffer.pageSize": "2m",
             "spark.driver.extraJavaOptions": (
                 "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC -Xmn400m"
             ),

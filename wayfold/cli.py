@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.ingest.daily import load_by_day
 from wayfold.ingest.loading import load_tree
-from wayfold.ingest.merging import merge_into
+from wayfold.ingest.merging import merge_into, merge_users
 from wayfold.jobs import all_jobs
 from wayfold.plans.numbered import ANALYSES, run_analysis
 from wayfold.plans.users import table_counts
@@ -56,6 +56,7 @@ def _load_daily(arguments: Arguments) -> None:
     """Load a tree's new track files, one day of arrival at a time."""
     spark = _session(arguments)
     tree, store = DeliveryTree(spark, arguments.root), TableStore(spark, arguments.data_dir)
+    merge_users(store, tree)
     if failed := load_by_day(tree, store, strict=arguments.strict):
         raise ValueError(f"not loaded: {', '.join(map(str, failed))}")
     _show_counts(arguments)
@@ -73,6 +74,7 @@ def _catch_up(arguments: Arguments) -> None:
     loader = TrackFileLoader(_session(arguments), arguments.root, arguments.data_dir)
     loader.catch_up(loader.arrivals())
     loader.sweep()
+    merge_users(loader.store, DeliveryTree(loader.spark, arguments.root))
     _show_counts(arguments)
 
 

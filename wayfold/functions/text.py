@@ -4,7 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _PADDING = " \t\r"
-_CLOCK_TIME = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2} (?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
+
+# The shapes of a date from the year 1000 on, and of a time of day. Casting checks the calendar.
+DATE_PATTERN = "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"
+TIME_PATTERN = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def stripped(line: Column) -> Column:
@@ -12,6 +15,11 @@ def stripped(line: Column) -> Column:
     return F.btrim(line, F.lit(_PADDING))
 
 
+def field(text: Column | str, separator: str, number: int) -> Column:
+    """A field that the text is known to have, counting from 1. Cheaper than splitting it all."""
+    return F.substring_index(F.substring_index(text, separator, number), separator, -1)
+
+
 def matches(text: Column, pattern: str) -> Column:
     """Whether the whole text matches a regular expression."""
     return text.rlike(rf"\A(?:{pattern})\z")
@@ -19,4 +27,4 @@ def matches(text: Column, pattern: str) -> Column:
 
 def clock_time(text: Column) -> Column:
     """A real ``yyyy-MM-dd HH:mm:ss`` from the year 1000 on; null for anything else."""
-    return F.when(matches(text, _CLOCK_TIME), text.try_cast("timestamp_ntz"))
+    return F.when(matches(text, f"{DATE_PATTERN} {TIME_PATTERN}"), text.try_cast("timestamp_ntz"))

@@ -2,23 +2,19 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, is_loadable, with_ids
+from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, loadable_files, with_ids
 from wayfold.ingest.parsing import malformed_lines, parse_label_lines, parse_track_lines
-from wayfold.sources.delivery import FILE, Delivery, PackedDelivery
+from wayfold.sources.delivery import FILE, PackedDelivery
 from wayfold.sources.scratch import new_folder, save
 from wayfold.sources.tables import read_points, read_table
 
 
-def audit_delivery(delivery: Delivery, max_points: int = MAX_POINTS) -> DataFrame:
-    """Every track file of a delivery with its counts, bounds and status."""
-    return audit_files(delivery.track_files, parse_track_lines(delivery.track_lines), max_points)
-
-
 def track_file_audit(
     spark: SparkSession, data_dir: str, *, max_points: int = MAX_POINTS
 ) -> DataFrame:
     """For every track file, whether the loaders take it, and if not, why."""
-    audited = audit_delivery(PackedDelivery(spark, data_dir), max_points)
+    delivery = PackedDelivery(spark, data_dir)
+    audited = audit_files(delivery.track_files, parse_track_lines(delivery.track_lines), max_points)
     return audited.select(*FILE, "n_lines", "n_data_lines", "n_malformed", "status")
 
 
@@ -39,5 +35,5 @@ def assign_ids(spark: SparkSession, data_dir: str, *, max_points: int = MAX_POIN
     Files are numbered without holes, by user and then by name.
     """
     last = LastIds.of(read_table(spark, data_dir, "activities"), read_points(spark, data_dir))
-    loadable = audit_delivery(PackedDelivery(spark, data_dir), max_points).where(is_loadable())
+    loadable = loadable_files(PackedDelivery(spark, data_dir).track_lines, max_points)
     return with_ids(loadable, last).select(*FILE, "activity_id", "first_point_id", "last_point_id")

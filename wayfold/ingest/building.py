@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.text import stripped
-from wayfold.ingest.parsing import parse_label_lines
+from wayfold.ingest.parsing import parse_label_lines, parse_track_lines
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import in_range_blocks, with_running_totals
 from wayfold.sources.delivery import FILE
@@ -63,33 +63,40 @@ def winning_labels(label_lines: DataFrame) -> DataFrame:
     )
 
 
-def audit_files(track_files: DataFrame, parsed: DataFrame, max_points: int) -> DataFrame:
-    """Each file with its line counts, its ``first_bad_line``, its bounds and a ``status``.
+def audit_contents(parsed: DataFrame, max_points: int) -> DataFrame:
+    """Each file that has lines, with their counts, its ``first_bad_line``, bounds and ``status``.
 
     The status is 'empty', 'oversize', 'malformed' or 'loadable'. The bounds are the times of
     the first and last data line, not the least and greatest.
     """
     data_line = F.when(F.col("is_data"), F.col("line_no"))
     bad_line = F.when(F.col("fault").isNotNull(), F.col("line_no"))
-    contents = parsed.groupBy(*FILE).agg(
+    status = (
+        F.when(F.count(data_line) == 0, "empty")
+        .when(F.count(data_line) > max_points, "oversize")
+        .when(F.count(bad_line) > 0, "malformed")
+        .otherwise("loadable")
+    )
+    return parsed.groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
         F.count(data_line).alias("n_data_lines"),
         F.count(bad_line).alias("n_malformed"),
         F.min(bad_line).alias("first_bad_line"),
         F.min_by("date_time", data_line).alias("start_date_time"),
         F.max_by("date_time", data_line).alias("end_date_time"),
+        status.alias("status"),
     )
-    status = (
-        F.when(F.col("n_data_lines") == 0, "empty")
-        .when(F.col("n_data_lines") > max_points, "oversize")
-        .when(F.col("n_malformed") > 0, "malformed")
-        .otherwise("loadable")
-    )
-    return (
-        track_files.join(contents, FILE, "left")
-        .fillna(0, ["n_lines", "n_data_lines", "n_malformed"])
-        .withColumn("status", status)
-    )
+
+
+def audit_files(track_files: DataFrame, parsed: DataFrame, max_points: int) -> DataFrame:
+    """Each listed file with its :func:`audit_contents`. A file without lines is 'empty'."""
+    no_lines = {"n_lines": 0, "n_data_lines": 0, "n_malformed": 0, "status": "empty"}
+    return track_files.join(audit_contents(parsed, max_points), FILE, "left").fillna(no_lines)
+
+
+def loadable_files(track_lines: DataFrame, max_points: int) -> DataFrame:
+    """The :func:`audit_contents` of just the files that become activities."""
+    return audit_contents(parse_track_lines(track_lines), max_points).where(is_loadable())
 
 
 def is_loadable() -> Column:

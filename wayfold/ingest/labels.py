@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import to_seconds
-from wayfold.ingest.audits import audit_delivery
-from wayfold.ingest.building import INTERVAL, MAX_POINTS, good_labels, is_loadable, winning_labels
+from wayfold.ingest.building import INTERVAL, MAX_POINTS, good_labels, loadable_files, winning_labels
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import covered_rows, overlap_counts
 from wayfold.schema import STORED_TABLES
@@ -79,7 +78,7 @@ def label_match_report(
     'reversed', 'overlap' if it merely shares some time with a track, or 'no_track'.
     """
     delivery = PackedDelivery(spark, data_dir)
-    delivered = audit_delivery(delivery, max_points).where(is_loadable()).select(*INTERVAL)
+    delivered = loadable_files(delivery.track_lines, max_points).select(*INTERVAL)
     stored = read_table(spark, data_dir, "activities").select(*INTERVAL).dropna()
     tracks, labels = side_by_side(
         spark, materialize, [delivered.union(stored).distinct(), good_labels(delivery.label_lines)]

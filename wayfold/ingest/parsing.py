@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.altitude import whole_feet
-from wayfold.functions.text import clock_time, matches, stripped
+from wayfold.functions.text import DATE_PATTERN, TIME_PATTERN, clock_time, field, matches, stripped
 from wayfold.schema import MAX_TEXT_LENGTH
 from wayfold.sources.delivery import FILE, label_path, track_path
 
@@ -23,7 +23,7 @@ _LABEL_FIELDS = 3
 
 _NUMBER = r"(?:-?[0-9]{1,9}(?:\.[0-9]+)?)"
 # Latitude, longitude and altitude may be empty; the day number may not.
-_TRACK_NUMBERS = f"{_NUMBER}?,{_NUMBER}?,[^,]*,{_NUMBER}?,{_NUMBER},[^,]*,[^,]*"
+_TRACK_NUMBERS = f"{_NUMBER}?,{_NUMBER}?,[^,]*,{_NUMBER}?,{_NUMBER}"
 
 
 def parse_track_lines(track_lines: DataFrame) -> DataFrame:
@@ -31,30 +31,29 @@ def parse_track_lines(track_lines: DataFrame) -> DataFrame:
 
     Only a malformed line keeps its stripped text, in ``line``.
     """
-    line, is_data = F.col("line"), F.col("is_data")
-    lat, lon, _, altitude, day_number, date, time = (F.get("fields", i) for i in range(_TRACK_FIELDS))
+    line = F.col("line")
+    has_right_shape = matches(line, f"{_TRACK_NUMBERS},{DATE_PATTERN},{TIME_PATTERN}")
+    time = F.replace(F.substring_index(line, ",", -2), F.lit(","), F.lit(" "))
+    is_malformed = F.col("is_data") & F.isnull("date_time")
     fault = (
-        F.when(~is_data, None)
-        .when(F.size("fields") != _TRACK_FIELDS, "field_count")
-        .when(~matches(line, _TRACK_NUMBERS), "bad_number")
-        .when(F.col("date_time").isNull(), "bad_time")
+        F.when(F.size(F.split(line, ",")) != _TRACK_FIELDS, "field_count")
+        .when(matches(line, f"{_TRACK_NUMBERS},[^,]*,[^,]*"), "bad_time")
+        .otherwise("bad_number")
     )
     return (
         track_lines.withColumn("line", stripped(line))
         .withColumn("is_data", (F.col("line_no") > PREAMBLE_LINES) & (line != ""))
-        .withColumn("fields", F.when(is_data, F.split(line, ",")))
-        .withColumn("date_time", clock_time(F.concat(date, F.lit(" "), time)))
-        .withColumn("fault", fault)
+        .withColumn("date_time", F.when(has_right_shape, time.try_cast("timestamp_ntz")))
         .select(
             *FILE,
             "line_no",
             "is_data",
-            "fault",
-            F.when(F.col("fault").isNotNull(), line).alias("line"),
-            lat.try_cast("double").alias("lat"),
-            lon.try_cast("double").alias("lon"),
-            whole_feet(altitude).alias("altitude"),
-            day_number.try_cast("double").alias("date_days"),
+            F.when(is_malformed, fault).alias("fault"),
+            F.when(is_malformed, line).alias("line"),
+            field(line, ",", 1).try_cast("double").alias("lat"),
+            field(line, ",", 2).try_cast("double").alias("lon"),
+            whole_feet(field(line, ",", 4)).alias("altitude"),
+            field(line, ",", 5).try_cast("double").alias("date_days"),
             "date_time",
         )
     )

@@ -68,5 +68,5 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @functools.cache
-def _application_scope(shared: str) -> WorkFolder:
-    return WorkFolder(SparkSession.active(), shared)
+def _application_scope(shared: str) -> str:
+    return str(WorkFolder(SparkSession.active(), shared))
