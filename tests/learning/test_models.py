@@ -123,11 +123,9 @@ def test_wrong_labels_and_jumps_stand_out(spark, tmp_path):
     for mode in ["walk", "car"] * 10:
         tables.track("a", mode, journey(rng, 0, [(mode, 30)]))
     driven = tables.track("a", "Walk", journey(rng, 0, [("car", 30)]))
-    jumping = tables.track("a", "walk", [*journey(rng, 0, [("walk", 30)]), Fix(310, 0, 0)])
+    jumping = tables.track("a", None, [*journey(rng, 0, [("walk", 30)]), Fix(310, 0, 0)])
     lone = tables.track("a", "unicycle", journey(rng, 0, [("bike", 30)]))
     scored = unusual_activities(spark, tables.write(tmp_path))
-    assert tuples(scored.where("finding != 'usual'").select("activity_id", "finding", "suggested_mode")) == [
-        (driven, "mislabeled", "car"),
-        (jumping, "faulty", None),
-        (lone, "rare_mode", None),
-    ]
+    found = tuples(scored.where("finding != 'usual'").select("activity_id", "finding", "nearest_mode"))
+    assert found[:2] == [(driven, "mislabeled", "car"), (jumping, "faulty", "walk")]
+    assert [row[:2] for row in found[2:]] == [(lone, "unfamiliar")]

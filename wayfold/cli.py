@@ -1,12 +1,13 @@
 """Load, keep and analyse GPS tracks with Spark."""
 
 import argparse
-import ast
+import datetime
 import inspect
 import logging
 import os
 import sys
 from collections.abc import Callable, Sequence
+from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from wayfold.ingest.daily import load_by_day
 from wayfold.ingest.loading import load_tree
 from wayfold.ingest.merging import merge_into, merge_users
 from wayfold.jobs import all_jobs
+from wayfold.operators.proximity import Closeness
 from wayfold.plans.numbered import ANALYSES, run_analysis
 from wayfold.plans.users import table_counts
 from wayfold.session import build_session
@@ -101,9 +103,10 @@ def _run(arguments: Arguments) -> None:
     job = all_jobs().get(arguments.job)
     if job is None:
         raise ValueError(f"there is no job {arguments.job}; 'jobs' lists them")
-    options = {name: _value(text) for name, text in arguments.options}
-    if unknown := options.keys() - (job.__kwdefaults__ or {}).keys():
-        raise ValueError(f"{arguments.job} has no option {', '.join(sorted(unknown))}")
+    given, defaults = dict(arguments.options), job.__kwdefaults__ or {}
+    if not given.keys() <= defaults.keys():
+        raise ValueError(f"the options of {arguments.job} are: {', '.join(defaults) or 'none'}")
+    options = {name: _option(text, defaults[name]) for name, text in given.items()}
     rows = job(_session(arguments), arguments.data_dir, **options)
     _show(save(rows, arguments.output) if arguments.output else rows, arguments)
 
@@ -181,11 +184,19 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
-def _value(text: str) -> object:
-    try:
-        return ast.literal_eval(text)
-    except (SyntaxError, ValueError):
-        return text
+def _option(text: str, default: object) -> object:
+    """An option's text as a value of the same kind as its default."""
+    match default:
+        case int() | float() | Fraction():
+            return type(default)(text)
+        case datetime.date():
+            return datetime.date.fromisoformat(text)
+        case tuple():
+            return tuple(int(number) for number in text.split(","))
+        case Closeness():
+            metres, seconds = text.split(",")
+            return Closeness(float(metres), int(seconds))
+    return text
 
 
 def _session(arguments: Arguments) -> SparkSession:

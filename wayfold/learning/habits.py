@@ -56,5 +56,5 @@ def cluster_user_habits(
         for cluster, centre in enumerate(model.clusterCenters())
     ]
     target = target or new_folder(spark, "habit-model")
-    spark.createDataFrame(pa.Table.from_pylist(centres)).coalesce(1).write.parquet(f"{target}/centres")
+    spark.createDataFrame(pa.Table.from_pylist(centres)).write.parquet(f"{target}/centres")
     return model.transform(vectors).drop("features")

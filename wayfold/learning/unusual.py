@@ -1,4 +1,4 @@
-"""Scoring labeled activities that do not move the way their mode usually does."""
+"""Scoring activities that do not move the way their mode usually does."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,30 +9,52 @@ from wayfold.learning.features import described_activities
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_activities, read_points
 
-# The traits that are compared, each with the least spread that a mode is granted in it.
-_LEAST_SPREAD = {"speed": 0.1, "stops": 0.15, "jump": 0.3}
+# The two traits that are compared, each with the least spread that a mode is granted in it:
+# the logarithm of the cruising speed, and of how far the fastest segment exceeds the others.
+_LEAST_SPREAD = {"speed": 0.1, "jump": 0.3}
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILES_APART = 1.349
 
 
 def fit_profiles(activities: DataFrame, min_examples: int) -> DataFrame:
-    """The model: the ``usual`` value and the ``spread`` of each trait, per mode with enough examples.
+    """The model: each trait's ``usual`` value and ``spread``, per mode with enough examples.
 
     Both come from quartiles, so the very activities that are sought do not distort them.
     """
 
     def profile(trait: str) -> Column:
-        quartiles = F.percentile_approx(trait, [0.25, 0.5, 0.75])
-        spread = F.greatest((quartiles[2] - quartiles[0]) / _QUARTILES_APART, F.lit(_LEAST_SPREAD[trait]))
-        return F.struct(quartiles[1].alias("usual"), spread.alias("spread")).alias(trait)
+        low, middle, high = (F.percentile_approx(trait, [0.25, 0.5, 0.75])[i] for i in range(3))
+        spread = F.greatest((high - low) / _QUARTILES_APART, F.lit(_LEAST_SPREAD[trait]))
+        return F.struct(middle.alias("usual"), spread.alias("spread")).alias(trait)
 
     return (
-        activities.groupBy("transportation_mode")
-        .agg(F.count("*").alias("n_examples"), F.struct(*map(profile, _LEAST_SPREAD)).alias("profile"))
+        activities.where(is_labeled())
+        .groupBy("transportation_mode")
+        .agg(F.count("*").alias("n_examples"), *map(profile, _LEAST_SPREAD))
         .where(F.col("n_examples") >= min_examples)
     )
 
 
+def with_yardsticks(activities: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Add the profile of each activity's ``own`` mode, and the ``nearest`` one by speed."""
+    profile = F.struct(*profiles.columns)
+    # At most MAX_MODES profiles in one value, which every task can hold.
+    commonest = profiles.orderBy(F.desc("n_examples"), "transportation_mode").limit(MAX_MODES)
+
+    def ranked(candidate: Column) -> Column:
+        # The likelihood of the speed under each mode, weighted by how common the mode is.
+        log_weight = F.log(candidate["n_examples"] / candidate["speed"]["spread"])
+        log_chance = log_weight - _deviation("speed", candidate) ** 2 / 2
+        return F.struct(log_chance.alias("log_chance"), candidate.alias("profile"))
+
+    own = profiles.select("transportation_mode", profile.alias("own"))
+    return (
+        activities.join(own, "transportation_mode", "left")
+        .withColumn("nearest", commonest.agg(F.collect_list(profile)).scalar())
+        .withColumn("nearest", F.array_max(F.transform("nearest", ranked))["profile"])
+    )
+
+
 def unusual_activities(
     spark: SparkSession,
     data_dir: str,
@@ -41,66 +63,49 @@ def unusual_activities(
     min_examples: int = 5,
     target: str | None = None,
 ) -> DataFrame:
-    """Score every labeled activity by how far it is from its mode's usual movement.
+    """Score activities by how far they are from their mode's usual movement.
 
-    The ``score`` is the greatest deviation, in robust standard deviations, of its cruising
-    speed, its time at a standstill or its sharpest jump. Beyond ``max_score`` the ``finding``
-    is 'mislabeled' if another mode fits, which is then the ``suggested_mode``, and otherwise
-    'faulty'. The others are 'usual', or 'rare_mode' without a score if their mode has fewer
-    than ``min_examples``. ``target`` receives the ``model``.
+    The ``score`` is the greater deviation, in robust standard deviations, of the cruising
+    speed or the sharpest jump. An activity without a mode, or with one that has fewer than
+    ``min_examples``, is held against the nearest mode. Up to ``max_score`` the ``finding`` is
+    'usual'. Beyond it, it is 'mislabeled' if the nearest mode fits where the activity's own
+    does not, 'faulty' for a jump, and 'unfamiliar' for a speed that fits no mode. Both are
+    null if no mode has enough examples. ``target`` receives the ``model``.
     """
-    labeled = read_activities(spark, data_dir).where(is_labeled())
+    described = described_activities(read_activities(spark, data_dir), read_points(spark, data_dir))
     activities = materialize(
-        described_activities(labeled, read_points(spark, data_dir)).select(
+        described.select(
             "activity_id",
             "user_id",
             F.col("actual_mode").alias("transportation_mode"),
             "cruise_kmh",
             "peak_kmh",
             F.log1p("cruise_kmh").alias("speed"),
-            F.col("stop_share").alias("stops"),
             (F.log1p("peak_kmh") - F.log1p("fast_kmh")).alias("jump"),
         )
     )
     target = target or new_folder(spark, "movement-profiles")
     profiles = save(fit_profiles(activities, min_examples), f"{target}/model")
 
-    def misfit(profile: Column) -> Column:
-        return F.greatest(F.abs(_deviation("speed", profile)), F.abs(_deviation("stops", profile)))
-
-    # At most MAX_MODES profiles in one value, which every task can hold.
-    commonest = profiles.orderBy(F.desc("n_examples"), "transportation_mode").limit(MAX_MODES)
-    candidates = commonest.agg(F.collect_list(F.struct("transportation_mode", "profile"))).scalar()
-    fits = F.transform(
-        "candidates",
-        lambda mode: F.struct(
-            misfit(mode["profile"]).alias("misfit"), mode["transportation_mode"].alias("mode")
-        ),
-    )
-    own, best = F.col("profile"), F.col("best")
-    score = F.greatest(misfit(own), _deviation("jump", own))
-    is_mislabeled = (misfit(own) > max_score) & (best["misfit"] <= max_score / 2)
+    yardstick = F.coalesce("own", "nearest")
+    misfit, jump = F.abs(_deviation("speed", yardstick)), _deviation("jump", yardstick)
+    nearest_fits = F.abs(_deviation("speed", F.col("nearest"))) <= max_score / 2
     finding = (
-        F.when(own.isNull(), "rare_mode")
-        .when(is_mislabeled, "mislabeled")
-        .when(score > max_score, "faulty")
-        .otherwise("usual")
+        F.when((misfit > max_score) & nearest_fits, "mislabeled")
+        .when(jump > max_score, "faulty")
+        .when(misfit > max_score, "unfamiliar")
+        .when(yardstick.isNotNull(), "usual")
     )
-    return (
-        activities.join(profiles, "transportation_mode", "left")
-        .withColumn("candidates", candidates)
-        .withColumn("best", F.array_min(fits))
-        .select(
-            "activity_id",
-            "user_id",
-            "transportation_mode",
-            score.alias("score"),
-            finding.alias("finding"),
-            F.when(is_mislabeled, best["mode"]).alias("suggested_mode"),
-            "cruise_kmh",
-            F.expm1(own["speed"]["usual"]).alias("usual_kmh"),
-            "peak_kmh",
-        )
+    return with_yardsticks(activities, profiles).select(
+        "activity_id",
+        "user_id",
+        "transportation_mode",
+        F.col("nearest.transportation_mode").alias("nearest_mode"),
+        F.greatest(misfit, jump).alias("score"),
+        finding.alias("finding"),
+        "cruise_kmh",
+        F.expm1(yardstick["speed"]["usual"]).alias("usual_kmh"),
+        "peak_kmh",
     )
 
 

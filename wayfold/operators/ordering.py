@@ -126,5 +126,5 @@ def _lend_forward(tails: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _sorted_sample(keys: DataFrame, n_rows: int, size: int) -> list[str]:
     """About ``size`` keys in order, as JSON, which keeps times clear of Python's zone."""
-    sample = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).repartition(1)
-    return [row[0] for row in sample.sortWithinPartitions("key").select(F.to_json("key")).collect()]
+    sample = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).orderBy("key").limit(2 * size)
+    return [key for (key,) in sample.select(F.to_json("key")).collect()]

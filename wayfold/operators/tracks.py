@@ -5,7 +5,7 @@ numbers, and only one or two rows per block cross a cut. An ordinary track is on
 a runaway logger's track spreads over as many tasks as it needs.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,6 +27,15 @@ def in_blocks(points: DataFrame) -> DataFrame:
     return tracked.withColumn("block", F.floor(F.col("seq") / BLOCK_POINTS))
 
 
+def in_overlapping_blocks(points: DataFrame) -> DataFrame:
+    """:func:`in_blocks`, with a copy of each block's last point ``lent`` (1) to the next block.
+
+    Any two points numbered n and n + 1 then share exactly one block.
+    """
+    lent = F.expr(f"explode(IF((seq + 1L) % {BLOCK_POINTS} = 0, array(0, 1), array(0)))")
+    return in_blocks(points).withColumn("lent", lent).withColumn("block", F.expr("block + lent"))
+
+
 def along_block() -> WindowSpec:
     """The points of one block, in order."""
     return Window.partitionBy("activity_id", "block").orderBy("seq")
@@ -64,9 +73,6 @@ def with_steps(points: DataFrame) -> DataFrame:
     ``distance_km``. The step's columns are null at the start of a track and after a hole
     in ``seq``; the distance is also null unless both ends are located.
     """
-    # The last point of a block is lent to the next block, whose first step starts there.
-    lent = F.expr(f"explode(IF((seq + 1L) % {BLOCK_POINTS} = 0, array(0, 1), array(0)))")
-    padded = in_blocks(points).withColumn("lent", lent).withColumn("block", F.expr("block + lent"))
     window = along_block()
     adjacent = F.lag("seq").over(window) == F.expr("seq - 1L")
     origin = {
@@ -77,7 +83,8 @@ def with_steps(points: DataFrame) -> DataFrame:
         "elapsed_s": seconds_between("from_date_time", "date_time"),
         "distance_km": F.when(is_located("from_") & is_located(), track_km("from_")),
     }
-    return padded.withColumns(origin).where("lent = 0").drop("lent").withColumns(step)
+    paired = in_overlapping_blocks(points).withColumns(origin)
+    return paired.where("lent = 0").drop("lent").withColumns(step)
 
 
 def segments(points: DataFrame) -> DataFrame:
@@ -134,22 +141,37 @@ def altitude_gain(points: DataFrame) -> DataFrame:
     Points marked invalid are taken out first, so the climb across them counts. A missing
     altitude stays in place and voids the steps on both sides of it.
     """
-    height = F.col("altitude")
-    blocks = (
-        in_blocks(points.where(~altitude.is_invalid(height)))
-        .withColumn("rise", altitude.rise(F.lag(height).over(along_block()), height))
+    return track_totals(in_blocks(points.where(~altitude.is_invalid(F.col("altitude")))), {})
+
+
+def track_totals(blocks: DataFrame, totals: Mapping[str, tuple[Callable, Column]]) -> DataFrame:
+    """Each track's :func:`altitude_gain` and further totals, all from one shuffle of the points.
+
+    ``totals`` maps each name to ``F.sum``, ``F.min`` or ``F.max`` and the value to apply it to.
+    """
+    counts = ~altitude.is_invalid(F.col("altitude"))
+    place = F.when(counts, F.col("seq"))
+    rise = altitude.rise(_last_before("altitude", counts, along_block()), F.when(counts, F.col("altitude")))
+    per_block = (
+        blocks.withColumn("rise", rise)
         .groupBy("activity_id", "block")
         .agg(
-            F.sum("rise").alias("inside"),
-            F.min_by(height, "seq").alias("first"),
-            F.max_by(height, "seq").alias("last"),
+            F.sum("rise").alias("rise_inside"),
+            F.bool_or(counts).alias("counts"),
+            F.min_by("altitude", place).alias("first_height"),
+            F.max_by("altitude", place).alias("last_height"),
+            *(total(value).alias(name) for name, (total, value) in totals.items()),
         )
     )
-    across = altitude.rise(F.lag("last").over(along_track()), F.col("first"))
+    height_before = _last_before("last_height", F.col("counts"), along_track())
+    rise_across = altitude.rise(height_before, F.col("first_height"))
     return (
-        blocks.withColumn("gain", F.col("inside") + across)
+        per_block.withColumn("gain", F.col("rise_inside") + rise_across)
         .groupBy("activity_id")
-        .agg(F.sum("gain").alias("altitude_gain"))
+        .agg(
+            F.sum("gain").alias("altitude_gain"),
+            *(total(name).alias(name) for name, (total, _) in totals.items()),
+        )
     )
 
 
@@ -177,3 +199,9 @@ def end_cells(points: DataFrame, cells_per_degree: int) -> DataFrame:
         *map_cell(cells_per_degree, "origin", "origin_"),
         *map_cell(cells_per_degree, "dest", "dest_"),
     )
+
+
+def _last_before(column: str, counts: Column, window: WindowSpec) -> Column:
+    """The column in the last earlier row that counts, even if it is null there."""
+    earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+    return F.last(F.when(counts, F.struct(column)), ignorenulls=True).over(earlier)[column]

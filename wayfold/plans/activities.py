@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.activity import duration_s, ends_on_later_day
 from wayfold.functions.geo import is_located
-from wayfold.operators.tracks import altitude_gain, with_steps
+from wayfold.operators.tracks import track_totals, with_steps
 from wayfold.sources.tables import read_activities, read_points
 
 
@@ -23,26 +23,20 @@ def multi_day_durations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def activity_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each activity's points, duration, distance, longest pause, climb and bounding box."""
-    points = read_points(spark, data_dir)
     box = {
-        f"{name}_{axis}": extreme(F.when(is_located(), F.col(axis)))
+        f"{name}_{axis}": (extreme, F.when(is_located(), F.col(axis)))
         for axis in ("lat", "lon")
         for name, extreme in (("min", F.min), ("max", F.max))
     }
-    tracks = (
-        with_steps(points)
-        .groupBy("activity_id")
-        .agg(
-            F.count("*").alias("n_points"),
-            F.sum("distance_km").alias("distance_km"),
-            F.max("elapsed_s").alias("max_gap_s"),
-            *(bound.alias(name) for name, bound in box.items()),
-        )
-    )
+    totals = {
+        "n_points": (F.sum, F.lit(1)),
+        "distance_km": (F.sum, F.col("distance_km")),
+        "max_gap_s": (F.max, F.col("elapsed_s")),
+    }
+    tracks = track_totals(with_steps(read_points(spark, data_dir)), totals | box)
     return (
         read_activities(spark, data_dir)
         .join(tracks, "activity_id", "left")
-        .join(altitude_gain(points), "activity_id", "left")
         .fillna(0, ["n_points", "distance_km", "altitude_gain"])
         .select(
             "activity_id",

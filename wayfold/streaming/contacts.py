@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import SECONDS_PER_DAY, from_seconds
+from wayfold.functions.clock import SECONDS_PER_HOUR, from_seconds
 from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
@@ -18,14 +18,14 @@ def _per_pair(rows: DataFrame) -> DataFrame:
     )
 
 
-def _day(second: Column) -> Column:
-    return F.floor(second / SECONDS_PER_DAY)
+def _hour(second: Column) -> Column:
+    return F.floor(second / SECONDS_PER_HOUR)
 
 
 class CloseUsers(StreamJob):
     """Counts the contacts of each pair of users, each in the batch that completes it.
 
-    A batch is matched against itself and against the stored fixes of the days it touches.
+    A batch is matched against itself and against the stored fixes of the hours it touches.
     Those are kept in a table rather than in a streaming join's state, because the batch
     operator can split a crowded cell and that join cannot.
     """
@@ -36,7 +36,7 @@ class CloseUsers(StreamJob):
             "first_contact timestamp_ntz, last_contact timestamp_ntz",
             _per_pair,
         ),
-        "fixes": StreamTable("user_id string, second bigint, lat double, lon double, day bigint"),
+        "fixes": StreamTable("user_id string, second bigint, lat double, lon double, hour bigint"),
     }
 
     def __init__(
@@ -47,26 +47,26 @@ class CloseUsers(StreamJob):
         self.closeness = closeness
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        second, reach = F.col("second"), self.closeness.seconds
-        new = materialize(user_fixes(batch, self.owners).withColumn("day", _day(second)))
-        days = new.select(F.explode(F.sequence(_day(second - reach), _day(second + reach))))
-        # One number per calendar day. As a literal list it lets the scan skip other days.
-        old = self.stored("fixes").where(F.col("day").isin([row[0] for row in days.distinct().collect()]))
-
-        fixes = new.withColumn("is_new", F.lit(True)).unionByName(old.withColumn("is_new", F.lit(False)))
-        found = contacts(fixes.drop("day"), self.closeness, involving=F.col("is_new")).select(
-            "user_a",
-            "user_b",
-            "n_contacts",
-            from_seconds(second).alias("first_contact"),
-            from_seconds(second).alias("last_contact"),
+        new = materialize(user_fixes(batch, self.owners).withColumn("hour", _hour(F.col("second"))))
+        old = self._stored_near(new).withColumn("is_new", F.lit(False))
+        fixes = new.withColumn("is_new", F.lit(True)).unionByName(old).drop("hour")
+        time = from_seconds(F.col("second"))
+        found = contacts(fixes, self.closeness, involving=F.col("is_new")).withColumns(
+            {"first_contact": time, "last_contact": time}
         )
-        by_day = new.sortWithinPartitions("second")
-        return {"close_users": _per_pair(found), "fixes": by_day}
+        return {"close_users": _per_pair(found), "fixes": new.sortWithinPartitions("second")}
 
     def result(self) -> DataFrame:
         return self.current("close_users")
 
+    def _stored_near(self, new: DataFrame) -> DataFrame:
+        """The stored fixes of the hours within reach of a new one."""
+        second, reach = F.col("second"), self.closeness.seconds
+        hours = new.select(F.explode(F.sequence(_hour(second - reach), _hour(second + reach))))
+        # At most one number per hour of the calendar. As literals they let the scan skip the rest.
+        listed = ", ".join(str(hour) for (hour,) in hours.distinct().collect())
+        return self.stored("fixes").where(f"hour IN ({listed or 'NULL'})")
+
 
 def stream_close_users(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
     """Replay the stored points through :class:`CloseUsers`."""

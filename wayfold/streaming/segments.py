@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import day_of, seconds_between
+from wayfold.functions.clock import from_seconds
 from wayfold.functions.geo import is_located, track_km
 from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.tables import read_activities, read_owners, read_points
@@ -30,9 +30,9 @@ class DailyDistance(StreamJob):
         self.owners = owners
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return completed_segments(stream.where(is_located()), ["lat", "lon"]).select(
+        return completed_segments(stream.where(is_located())).select(
             "activity_id",
-            day_of("from_date_time").alias("travel_date"),
+            from_seconds(F.col("from_second")).cast("date").alias("travel_date"),
             F.lit(1).alias("n_segments"),
             track_km("from_").alias("distance_km"),
         )
@@ -56,7 +56,7 @@ class GapAlerts(StreamJob):
         self.min_gap_s = min_gap_s
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        elapsed_s = seconds_between("from_date_time", "date_time")
+        elapsed_s = F.col("second") - F.col("from_second")
         return completed_segments(stream).where(elapsed_s >= self.min_gap_s).select("activity_id")
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:

@@ -86,7 +86,10 @@ class UserSessions(StreamJob):
             (F.min("first") - self.gap_s).alias("after"), (F.max("last") + self.gap_s).alias("before")
         )
         is_near = (F.col("last") > F.col("after")) & (F.col("first") < F.col("before"))
-        return _net_tracks(join_summary(self.stored("session_tracks"), reach, "user_id").where(is_near))
+        # This bound reaches the scan, which then skips the files of long-finished sessions.
+        earliest = new.agg(F.min("first") - self.gap_s).scalar()
+        recent = self.stored("session_tracks").where(F.col("last") > earliest)
+        return _net_tracks(join_summary(recent, reach, "user_id").where(is_near))
 
     def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
         """The spans that share a session with a new one, with its ``run_first`` and ``run_last``."""

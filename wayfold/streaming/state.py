@@ -1,36 +1,62 @@
-"""Stateful steps for streams in update mode.
+"""Stateful steps for streams in update mode."""
 
-Both are aggregations, which combine rows before the shuffle. Streaming joins and
-``dropDuplicates`` do not, and would send all copies of a hot key to one task.
-"""
-
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from wayfold.functions.clock import to_seconds
+from wayfold.operators.tracks import in_overlapping_blocks
+
+# Tracks with neighbouring ids share a state row, which saves calls into Python. A row covers
+# one block of each, so its size is bounded.
+_TRACKS_PER_STATE = 32
 
+# How a waiting point is kept in checkpoints. ``links`` counts the neighbours it has met.
+_POINT = np.dtype(
+    [
+        ("activity_id", "<i8"),
+        ("seq", "<i8"),
+        ("second", "<i8"),
+        ("lat", "<f8"),
+        ("lon", "<f8"),
+        ("links", "u1"),
+    ]
+)
+_SEGMENT = (
+    "activity_id bigint, from_second bigint, from_lat double, from_lon double, "
+    "second bigint, lat double, lon double"
+)
 
-def completed_segments(points: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+
+def completed_segments(points: DataFrame) -> DataFrame:
     """Each segment once, in the batch that brings the later to arrive of its two points.
 
-    Gives ``activity_id``, and ``date_time`` and ``columns`` of both ends; those of the point
-    with the lower ``seq`` are named ``from_<column>``.
+    Gives ``activity_id``, and ``second``, ``lat`` and ``lon`` of both ends; those of the lower
+    ``seq`` are named ``from_<column>``. A point leaves the state once it has met both its
+    neighbours, so a complete track leaves only its two ends behind.
     """
-    names = ["date_time", *columns]
-    is_end = F.col("is_end")
-    ends = {f"from_{name}": F.when(~is_end, F.col(name)) for name in names}
-    ends |= {name: F.when(is_end, F.col(name)) for name in names}
+    tracks = F.floor(F.col("activity_id") / _TRACKS_PER_STATE).alias("tracks")
     return (
-        points.where(F.col("activity_id").isNotNull())
-        .withColumn("is_end", F.explode(F.lit([False, True])))
-        .groupBy("activity_id", (F.col("seq") - is_end.cast("long")).alias("seq"))
-        .agg(*(F.max(value).alias(name) for name, value in ends.items()))
-        .where(F.col("from_date_time").isNotNull() & F.col("date_time").isNotNull())
+        in_overlapping_blocks(points)
+        .withColumns({"second": to_seconds("date_time"), "links": F.lit(0)})
+        .select(tracks, "block", *_POINT.names)
+        .groupBy("tracks", "block")
+        .applyInPandasWithState(
+            _link_points, _SEGMENT, "waiting binary", "update", GroupStateTimeout.NoTimeout
+        )
     )
 
 
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each distinct combination of ``keys`` once, in the batch in which it first occurs."""
+    """Each distinct combination of ``keys`` once, in the batch in which it first occurs.
+
+    This is an aggregation, which merges copies before the shuffle. ``dropDuplicates`` does
+    not, and would send all copies of a hot key to one task.
+    """
     # Spark gives each batch one time, and keeps it when the batch is repeated.
     return (
         rows.withColumn("batch_time", F.current_timestamp())
@@ -39,3 +65,24 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         .where("is_new")
         .drop("is_new")
     )
+
+
+def _link_points(
+    _: tuple, batches: Iterator[pd.DataFrame], state: GroupState
+) -> Iterator[pd.DataFrame]:
+    waiting = np.frombuffer(state.get[0] if state.exists else b"", _POINT)
+    arrived = (np.rec.fromarrays([rows[name] for name in _POINT.names], _POINT) for rows in batches)
+    points = np.concatenate([waiting, *arrived])
+    order = np.lexsort([points["seq"], points["activity_id"]])
+    points, is_new = points[order], order >= len(waiting)
+
+    adjacent = (np.diff(points["activity_id"]) == 0) & (np.diff(points["seq"]) == 1)
+    start = np.flatnonzero(adjacent & (is_new[:-1] | is_new[1:]))
+    points["links"][start] += 1
+    points["links"][start + 1] += 1
+    state.update((points[points["links"] < 2].tobytes(),))
+
+    segments = {"activity_id": points["activity_id"][start]}
+    for name in ("second", "lat", "lon"):
+        segments |= {f"from_{name}": points[name][start], name: points[name][start + 1]}
+    yield pd.DataFrame(segments)
