@@ -26,7 +26,12 @@ def _activities(tables: Tables) -> None:
     for user in [None, None, "", "stranger", "x" * 256]:
         tables.track(user, "BUS", [Fix(MIDNIGHT - 1), Fix(MIDNIGHT + 1, lat=10.02)])
     tables.track("b", "m" * 256, [Fix(5)])
-    for mode, start, end in [("walk", 0, 100), ("bus", 100, 200), ("run", 2000, 2100), ("run", 3901, 50)]:
+    for mode, start, end in [
+        ("walk", 0, 100),
+        ("bus", 100, 200),
+        ("run", 2000, 2100),
+        ("run", 3901, 50),
+    ]:
         tables.activity("007", mode, start, end)
     tables.activity("007", "boat", -3 * DAY, 40 * DAY)
     tables.activity("007", None, 150, 150)
@@ -38,12 +43,27 @@ def _tracks(tables: Tables) -> None:
     heights = [100, -777, 130, None, 140, -20, -5, -(2**31), 2**31 - 1]
     tables.track("7", None, [Fix(10 * i, altitude=height) for i, height in enumerate(heights)])
     tables.track("😀", "bike", [Fix(0, altitude=-777), Fix(45, altitude=-777)])
-    places = [(10, 20), (None, 20), (10, None), (91, 20), (10, -181), (90, 180), (-90, -180), (0, 0)]
+    places = [
+        (10, 20),
+        (None, 20),
+        (10, None),
+        (91, 20),
+        (10, -181),
+        (90, 180),
+        (-90, -180),
+        (0, 0),
+    ]
     tables.track("A", "car", [Fix(7 * i, *place) for i, place in enumerate(places)])
-    tables.track("A", "car", [Fix(CLOCK_CHANGE + s, lat=10 + s / 1e5) for s in (-60, 60, 1800, 3660)])
-    tables.track("A", "boat", [Fix(10, -0.001, 179.999), Fix(130, 0.001, -179.998), Fix(200, 0, 179.9)])
+    tables.track(
+        "A", "car", [Fix(CLOCK_CHANGE + s, lat=10 + s / 1e5) for s in (-60, 60, 1800, 3660)]
+    )
+    tables.track(
+        "A", "boat", [Fix(10, -0.001, 179.999), Fix(130, 0.001, -179.998), Fix(200, 0, 179.9)]
+    )
     for user, lat, lon in [("b", None, 1.0), ("b", None, 1.0), ("c", None, 1.0), ("c", 1.0, None)]:
-        tables.track(user, "taxi", [Fix(DAY, lat, lon), Fix(DAY + 9, 0.0, -0.0 if user == "c" else 0.0)])
+        tables.track(
+            user, "taxi", [Fix(DAY, lat, lon), Fix(DAY + 9, 0.0, -0.0 if user == "c" else 0.0)]
+        )
     tables.points(None, [Fix(0), Fix(900), Fix(900, seq=0)])
     tables.points(999, [Fix(0), Fix(900, lat=11)])
 
@@ -60,7 +80,9 @@ def _tracks(tables: Tables) -> None:
     numberings = [range(BLOCK_POINTS - shift, BLOCK_POINTS + 9) for shift in range(7)]
     numberings += [range(0, 10**6, 10**5), range(2**31 - 7, 2**31)]
     for numbering in numberings:
-        tables.track("é 50%", "train", [fix._replace(seq=seq) for fix, seq in zip(faulty, numbering)])
+        tables.track(
+            "é 50%", "train", [fix._replace(seq=seq) for fix, seq in zip(faulty, numbering)]
+        )
 
 
 def _meetings(tables: Tables) -> None:
@@ -68,7 +90,9 @@ def _meetings(tables: Tables) -> None:
     for day, place in enumerate(places, start=3):
         # Who meets whom changes from place to place: 49.9 m and 30 s do, 50.1 m and 31 s do not.
         users = (["a", "b", "c", "007", "7", None] * 2)[day - 3 :]
-        for user, (east, lag) in zip(users, [(-20, 0), (29.9, 30), (-70.1, 0), (-20, -31), (500, 0), (0, 0)]):
+        for user, (east, lag) in zip(
+            users, [(-20, 0), (29.9, 30), (-70.1, 0), (-20, -31), (500, 0), (0, 0)]
+        ):
             start = day * DAY + MIDNIGHT - 10 + lag
             fixes = [Fix(start + s, *moved(*place, 0, east)) for s in (0, 0, 359, 719)]
             tables.track(user, "walk", fixes)
@@ -78,15 +102,39 @@ def _track_files(tables: Tables) -> None:
     tables.listed("007", " a\t\r", "a", "", "7", "nobody", "B")
     tables.folder("only a folder")
     trip = [data_line(0), data_line(30), data_line(60)]
-    names = ["a.plt", "_b", ".c", "d.gz", "e [1] {2}*?.plt", "f%20+g.plt", "12:30.plt", "é😀#.PLT", "h\\i"]
+    names = [
+        "a.plt",
+        "_b",
+        ".c",
+        "d.gz",
+        "e [1] {2}*?.plt",
+        "f%20+g.plt",
+        "12:30.plt",
+        "é😀#.PLT",
+        "h\\i",
+    ]
     for number, name in enumerate(names):
-        tables.file("new 50%", name, [data_line(100 * (number // 2)), data_line(5000)], day=number % 2)
+        tables.file(
+            "new 50%", name, [data_line(100 * (number // 2)), data_line(5000)], day=number % 2
+        )
     tables.file("a", "sent again.plt", trip)
     tables.file("_user", "t.plt", trip, day=4)
-    tables.file("b", "padded.plt", ["", f" \t{data_line(300)}\r", " \r", data_line(0), data_line(180), ""])
-    numbers = [("", "", ""), (91, -181.5, 492.5), (0, "-0", -492.5), (1, 2, -776.6), (1, 2, "0.4999999999999999999")]
+    tables.file(
+        "b", "padded.plt", ["", f" \t{data_line(300)}\r", " \r", data_line(0), data_line(180), ""]
+    )
+    numbers = [
+        ("", "", ""),
+        (91, -181.5, 492.5),
+        (0, "-0", -492.5),
+        (1, 2, -776.6),
+        (1, 2, "0.4999999999999999999"),
+    ]
     tables.file("b", "numbers.plt", [data_line(CLOCK_CHANGE + 60, *values) for values in numbers])
-    tables.file("b", "unused.plt", ['1,2,"  any\ttext,3,4,1000-01-01,00:00:00', "1,2,,3,4,9999-12-31,23:59:59"])
+    tables.file(
+        "b",
+        "unused.plt",
+        ['1,2,"  any\ttext,3,4,1000-01-01,00:00:00', "1,2,,3,4,9999-12-31,23:59:59"],
+    )
     tables.file("007", "no lines", [], preamble=[], day=2)
     tables.file("007", "one blank line", [], preamble=[""], day=2)
     tables.file("007", "no data", ["", " "], day=2)
@@ -99,20 +147,40 @@ def _track_files(tables: Tables) -> None:
         good + good,
         " " + good,
         good + "\u0085",
-        *(data_line(0, lat=text) for text in ["1e3", "+1", ".5", "1.", "NaN", "1234567890", "١", "1 "]),
+        *(
+            data_line(0, lat=text)
+            for text in ["1e3", "+1", ".5", "1.", "NaN", "1234567890", "١", "1 "]
+        ),
         good.replace("45292.5", ""),
-        *(good.replace("2024-01-01", date) for date in ["2023-02-29", "0999-01-01", "2024-1-1", "2024/01/01"]),
-        *(good.replace("12:00:00", time) for time in ["24:00:00", "12:00:60", "12:00", "12:00:00Z"]),
+        *(
+            good.replace("2024-01-01", date)
+            for date in ["2023-02-29", "0999-01-01", "2024-1-1", "2024/01/01"]
+        ),
+        *(
+            good.replace("12:00:00", time)
+            for time in ["24:00:00", "12:00:60", "12:00", "12:00:00Z"]
+        ),
     ]
     tables.file("c", "malformed.plt", [good, *malformed], day=3)
     tables.file("c", "beside it.plt", trip, day=3)
 
 
 def _label_files(tables: Tables) -> None:
-    tables.labels("b", [label_line(300, 180, "Reversed"), label_line(5, 5, "m" * 255)], label_line(5, 5, "head"))
-    tables.labels("7", ["1000/01/01 00:00:00\t9999/12/31 23:59:59\talways", label_line(300, 2000, "leg")])
-    tables.labels("A", [label_line(-10, 0, "touches"), label_line(-10, -1, "misses"), label_line(9, 3, "back")])
-    tables.labels("a", [label_line(0, 60, "walk"), "", label_line(0, 60, "bus\r").replace("/", "-", 1)])
+    tables.labels(
+        "b",
+        [label_line(300, 180, "Reversed"), label_line(5, 5, "m" * 255)],
+        label_line(5, 5, "head"),
+    )
+    tables.labels(
+        "7", ["1000/01/01 00:00:00\t9999/12/31 23:59:59\talways", label_line(300, 2000, "leg")]
+    )
+    tables.labels(
+        "A",
+        [label_line(-10, 0, "touches"), label_line(-10, -1, "misses"), label_line(9, 3, "back")],
+    )
+    tables.labels(
+        "a", [label_line(0, 60, "walk"), "", label_line(0, 60, "bus\r").replace("/", "-", 1)]
+    )
     tables.labels(
         "new 50%",
         [

@@ -48,7 +48,9 @@ def density_clusters(rows: list[tuple], metres: float, min_points: int) -> list[
     found = []
     for row in sorted(near):
         cluster = min((clusters[core] for core in near[row] & cores), default=None)
-        found.append((row, "core" if row in cores else "noise" if cluster is None else "border", cluster))
+        found.append(
+            (row, "core" if row in cores else "noise" if cluster is None else "border", cluster)
+        )
     return found
 
 
@@ -68,13 +70,17 @@ def stays(points: list, radius_m: float = 100, min_s: int = 600) -> list[tuple]:
     for activity_id, track in located_tracks(points).items():
         while track:
             anchor = track[0]
-            is_near = (metres_apart(anchor.lat, anchor.lon, p.lat, p.lon) <= radius_m for p in track)
+            is_near = (
+                metres_apart(anchor.lat, anchor.lon, p.lat, p.lon) <= radius_m for p in track
+            )
             n_points = sum(itertools.takewhile(bool, is_near))
             last = track[n_points - 1]
             is_stay = (last.date_time - anchor.date_time).total_seconds() >= min_s
             if is_stay:
                 times = anchor.date_time, last.date_time
-                found.append((activity_id, anchor.seq, last.seq, n_points, *times, anchor.lat, anchor.lon))
+                found.append(
+                    (activity_id, anchor.seq, last.seq, n_points, *times, anchor.lat, anchor.lon)
+                )
             track = track[n_points if is_stay else 1 :]
     return sorted(found)
 
@@ -90,7 +96,10 @@ def metres_off_arc(point, start, end) -> float:
     low, high = 0.0, 1.0
     while (high - low) * math.dist(a, b) > 1e-9:
         third = (high - low) / 3
-        low, high = (low, high - third) if chord_at(low + third) < chord_at(high - third) else (low + third, high)
+        if chord_at(low + third) < chord_at(high - third):
+            high -= third
+        else:
+            low += third
     return 2 * 6_371_000 * math.asin(chord_at(low) / 2)
 
 
@@ -100,4 +109,5 @@ def douglas_peucker_size(track: list, tolerance_m: float) -> int:
     if max(offsets, default=0) <= tolerance_m:
         return min(len(track), 2)
     split = offsets.index(max(offsets)) + 1
-    return sum(douglas_peucker_size(part, tolerance_m) for part in (track[: split + 1], track[split:])) - 1
+    halves = track[: split + 1], track[split:]
+    return sum(douglas_peucker_size(half, tolerance_m) for half in halves) - 1

@@ -26,20 +26,25 @@ def test_distances_on_both_spheres(spark):
     schema = "from_lat double, from_lon double, lat double, lon double"
     metres = values(spark, rows, schema, geo.metres_between("from_"))
     assert metres == pytest.approx([111_194.927, 22.239, 22.239, 0], abs=1e-3)
-    assert values(spark, rows, schema, geo.track_km("from_"))[0] == pytest.approx(111.194682, abs=1e-6)
+    kilometres = values(spark, rows, schema, geo.track_km("from_"))
+    assert kilometres[0] == pytest.approx(111.194682, abs=1e-6)
 
 
 def test_distance_is_a_number_at_the_extremes_and_null_without_a_coordinate(spark):
     rows = [(12, 34, -12, -146), (100, 0, 80, 180), (None, 0, 0, 0), (0, 0, 0, None)]
     schema = "from_lat double, from_lon double, lat double, lon double"
-    opposite, same_over_the_pole, *missing = values(spark, rows, schema, geo.metres_between("from_"))
+    opposite, same_over_the_pole, *missing = values(
+        spark, rows, schema, geo.metres_between("from_")
+    )
     assert opposite == pytest.approx(20_015_087, abs=1)
     assert same_over_the_pole == pytest.approx(0, abs=0.1)
     assert missing == [None, None]
 
 
 def test_map_cells_count_downwards_and_survive_their_key(spark):
-    places = frame(spark, [(-90, 180), (-0.001, -180), (-0.001, 0.001), (0, -0.011)], "lat double, lon double")
+    places = frame(
+        spark, [(-90, 180), (-0.001, -180), (-0.001, 0.001), (0, -0.011)], "lat double, lon double"
+    )
     key = geo.cell_key(*geo.map_cell(100))
     cells = places.orderBy(key).select(*geo.cell_of_key(key)).collect()
     assert cells == [(-9000, 18000), (-1, -18000), (-1, 0), (0, -2)]
@@ -47,7 +52,9 @@ def test_map_cells_count_downwards_and_survive_their_key(spark):
 
 def test_clock_arithmetic_ignores_the_clock_change(spark):
     times = frame(
-        spark, [(datetime(2024, 3, 10, 1, 59), datetime(2024, 3, 10, 2, 1))], "a timestamp_ntz, b timestamp_ntz"
+        spark,
+        [(datetime(2024, 3, 10, 1, 59), datetime(2024, 3, 10, 2, 1))],
+        "a timestamp_ntz, b timestamp_ntz",
     )
     there_and_back = clock.from_seconds(clock.to_seconds("b"))
     row = times.select(clock.seconds_between("a", "b"), there_and_back, clock.month_of("b")).first()
@@ -66,11 +73,16 @@ def test_altitude_halves_go_away_from_zero(either_ansi_mode):
 
 
 def test_only_real_clock_times_parse(either_ansi_mode):
-    rows = [("2024-02-29 23:59:59",), ("2023-02-29 00:00:00",), ("2024-01-01 00:00:00\n",), ("soon",)]
+    rows = [
+        ("2024-02-29 23:59:59",),
+        ("2023-02-29 00:00:00",),
+        ("2024-01-01 00:00:00\n",),
+        ("soon",),
+    ]
     times = values(either_ansi_mode, rows, "t string", text.clock_time(F.col("t")))
     assert times == [datetime(2024, 2, 29, 23, 59, 59), None, None, None]
 
 
 def test_top_value_skips_nulls_and_breaks_ties_by_code_point(spark):
     rows = [(None, 9), ("😀", 2), ("￮", 2), ("a", 1)]
-    assert values(spark, rows, "v string, n int", top_value(F.col("v"), F.col("n"))) == ["￮"]
+    assert values(spark, rows, "v string, n int", top_value("v", "n")) == ["￮"]

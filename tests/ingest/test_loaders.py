@@ -22,7 +22,10 @@ def data_dir(tmp_path_factory):
     tables.user("stored only", has_labels=True)
     tables.track("a", "car", [Fix(0), Fix(60)])
     tables.listed("b")
-    tables.labels("a", [label_line(300, 180, "walk"), label_line(300, 180, "bus"), label_line(0, 60, "taxi"), "x"])
+    tables.labels(
+        "a",
+        [label_line(300, 180, "walk"), label_line(300, 180, "bus"), label_line(0, 60, "taxi"), "x"],
+    )
     tables.file("a", "stored.plt", [data_line(0), data_line(60)], day=0)
     tables.file("a", "back.plt", [data_line(300), data_line(0), data_line(180)], day=1)
     tables.file("b", "cut.plt", [data_line(0), "1.5,2."], day=1)
@@ -48,7 +51,14 @@ def test_a_tree_is_loaded_once(spark, root, tmp_path):
         (2, "a", "taxi", at(0), at(60)),
         (3, "b", None, at(7), at(7)),
     ]
-    assert [row[:3] for row in loaded["trackpoints"]] == [(1, 1, 0), (2, 1, 1), (3, 1, 2), (4, 2, 0), (5, 2, 1), (6, 3, 0)]
+    assert [row[:3] for row in loaded["trackpoints"]] == [
+        (1, 1, 0),
+        (2, 1, 1),
+        (3, 1, 2),
+        (4, 2, 0),
+        (5, 2, 1),
+        (6, 3, 0),
+    ]
     assert tuples(store.read("quarantine")) == [
         ("Data/a/labels.txt", 5, "field_count", "x"),
         ("Data/b/Trajectory/cut.plt", 8, "field_count", "1.5,2."),
@@ -62,7 +72,9 @@ def test_a_tree_is_loaded_once(spark, root, tmp_path):
 
 def test_tables_that_break_a_rule_are_not_published(spark, root, tmp_path, monkeypatch):
     every_user = loading.user_rows
-    monkeypatch.setattr(loading, "user_rows", lambda *tables: every_user(*tables).where("id != 'b'"))
+    monkeypatch.setattr(
+        loading, "user_rows", lambda *tables: every_user(*tables).where("id != 'b'")
+    )
     with pytest.raises(ConstraintError, match="activities: foreign_key"):
         loading.load_tree(spark, root, str(tmp_path))
     assert TableStore(spark, tmp_path).read("activities").isEmpty()
@@ -102,12 +114,27 @@ def test_a_merge_adds_only_new_tracks_and_only_once(spark, data_dir, tmp_path):
     merge_delivery(spark, data_dir, target=str(tmp_path))
     merged = contents(spark, tmp_path)
     assert merged["track_users"] == [("a", False), ("b", True), ("stored only", True)]
-    assert [row[:3] for row in merged["activities"]] == [(1, "a", "car"), (2, "a", "bus"), (3, "b", None)]
-    assert [row[:2] for row in merged["trackpoints"]] == [(1, 1), (2, 1), (3, 2), (4, 2), (5, 2), (6, 3)]
+    assert [row[:3] for row in merged["activities"]] == [
+        (1, "a", "car"),
+        (2, "a", "bus"),
+        (3, "b", None),
+    ]
+    assert [row[:2] for row in merged["trackpoints"]] == [
+        (1, 1),
+        (2, 1),
+        (3, 2),
+        (4, 2),
+        (5, 2),
+        (6, 3),
+    ]
     merge_delivery(spark, data_dir, target=str(tmp_path))
     assert contents(spark, tmp_path) == merged
 
 
 def test_late_labels_change_nothing_but_the_mode(spark, data_dir, tmp_path):
-    assert tuples(merge_late_labels(spark, data_dir, target=str(tmp_path))) == [(1, "car", "taxi", "changed")]
-    assert tuples(read_table(spark, str(tmp_path), "activities")) == [(1, "a", "taxi", at(0), at(60))]
+    assert tuples(merge_late_labels(spark, data_dir, target=str(tmp_path))) == [
+        (1, "car", "taxi", "changed")
+    ]
+    assert tuples(read_table(spark, str(tmp_path), "activities")) == [
+        (1, "a", "taxi", at(0), at(60))
+    ]

@@ -12,7 +12,12 @@ from wayfold.learning.destinations import predict_destination
 from wayfold.learning.durations import predict_trip_duration
 from wayfold.learning.features import TEST_FROM, starts_before
 from wayfold.learning.habits import cluster_user_habits
-from wayfold.learning.legs import ModeChain, cut_into_legs, split_mixed_mode_tracks, with_speed_bands
+from wayfold.learning.legs import (
+    ModeChain,
+    cut_into_legs,
+    split_mixed_mode_tracks,
+    with_speed_bands,
+)
 from wayfold.learning.modes import cross_validate_mode_model, predict_transport_mode
 from wayfold.learning.unusual import unusual_activities
 from wayfold.operators.tracks import end_cells
@@ -39,14 +44,20 @@ def test_modes_are_predicted_well_and_without_the_test_labels(spark, small_data,
     assert accuracy(test) >= (test.actual_mode == train.actual_mode.mode()[0]).mean() + 0.25
     assert set(rows.predicted_mode) <= set(train.actual_mode)
     assert rows.confidence.between(0, 1).all()
-    assert spark.read.parquet(f"{tmp_path}/model/accuracy").first().accuracy == pytest.approx(accuracy(test))
+    assert spark.read.parquet(f"{tmp_path}/model/accuracy").first().accuracy == pytest.approx(
+        accuracy(test)
+    )
 
     hidden = F.when(starts_before(TEST_FROM), F.col("transportation_mode")).otherwise("hidden")
     activities = spark.read.parquet(f"{small_data}/activities.parquet")
-    activities.withColumn("transportation_mode", hidden).write.parquet(f"{tmp_path}/activities.parquet")
+    activities.withColumn("transportation_mode", hidden).write.parquet(
+        f"{tmp_path}/activities.parquet"
+    )
     shutil.copy(f"{small_data}/trackpoints.parquet", tmp_path)
     again = predict_transport_mode(spark, str(tmp_path))
-    assert tuples(again.drop("role", "actual_mode")) == tuples(predictions.drop("role", "actual_mode"))
+    assert tuples(again.drop("role", "actual_mode")) == tuples(
+        predictions.drop("role", "actual_mode")
+    )
 
 
 def test_modes_carry_over_to_unseen_users(spark, small_data, tmp_path):
@@ -63,20 +74,24 @@ def test_modes_carry_over_to_unseen_users(spark, small_data, tmp_path):
 def test_durations_beat_the_median(spark, small_data):
     rows = predict_trip_duration(spark, small_data).toPandas()
     train, test = rows[rows.role == "train"], rows[rows.role == "test"]
-    error, naive_error = ((test.actual_s - guess).abs().median() for guess in (test.predicted_s, train.actual_s.median()))
+    error, naive_error = (
+        (test.actual_s - guess).abs().median()
+        for guess in (test.predicted_s, train.actual_s.median())
+    )
     assert error <= 0.8 * naive_error
     assert (rows.predicted_s > 0).all()
 
 
 def test_destinations_beat_each_users_favourite(spark, medium_data):
-    trips = read_activities(spark, medium_data).join(end_cells(read_points(spark, medium_data), 100), "activity_id")
+    ends = end_cells(read_points(spark, medium_data), 100).where("n_located >= 2")
+    trips = read_activities(spark, medium_data).join(ends, "activity_id")
     favourites = (
-        trips.where(starts_before(TEST_FROM) & (F.col("n_located") >= 2))
+        trips.where(starts_before(TEST_FROM))
         .groupBy("user_id")
         .agg(F.mode(F.struct("dest_y", "dest_x"), deterministic=True).alias("favourite"))
     )
     rows = predict_destination(spark, medium_data).join(favourites, "user_id").collect()
-    later = trips.where(~starts_before(TEST_FROM) & (F.col("n_located") >= 2)).join(favourites, "user_id")
+    later = trips.where(~starts_before(TEST_FROM)).join(favourites, "user_id")
     n_right = sum((row.dest_y, row.dest_x) == (row.predicted_y, row.predicted_x) for row in rows)
     assert len(rows) == later.count()
     assert n_right > sum((row.dest_y, row.dest_x) == row.favourite for row in rows)
@@ -84,14 +99,17 @@ def test_destinations_beat_each_users_favourite(spark, medium_data):
 
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_habit_clusters_are_tight(request, spark, tmp_path, data):
-    users = cluster_user_habits(spark, request.getfixturevalue(data), target=str(tmp_path)).toPandas()
+    users = cluster_user_habits(
+        spark, request.getfixturevalue(data), target=str(tmp_path)
+    ).toPandas()
     shares = users.filter(like="share_")
     means = shares.groupby(users.cluster).mean().to_numpy()
     distances = ((shares.to_numpy()[:, np.newaxis] - means) ** 2).sum(axis=2)
     assert shares.sum(axis=1).to_numpy() == pytest.approx(1)
     assert (distances.argmin(axis=1) == users.cluster).mean() >= 0.95
-    assert distances[users.index, users.cluster].sum() <= ((shares - shares.mean()) ** 2).to_numpy().sum() / 2
-    assert np.array(tuples(spark.read.parquet(f"{tmp_path}/centres")))[:, 1:] == pytest.approx(means, abs=0.01)
+    assert distances[users.index, users.cluster].mean() <= shares.var(ddof=0).sum() / 2
+    centres = np.array(tuples(spark.read.parquet(f"{tmp_path}/centres")))
+    assert centres[:, 1:] == pytest.approx(means, abs=0.01)
 
 
 def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
@@ -99,7 +117,10 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
     for number in range(12):
         start, (one, other) = 5000 * number, rng.sample(["walk", "bike", "car"], 2)
         tables.track("teacher", None, journey(rng, start, [(one, 30), (other, 30)]))
-        labels += [label_line(start + 300, start + 600, other), label_line(start, start + 300, one.upper())]
+        labels += [
+            label_line(start + 300, start + 600, other),
+            label_line(start, start + 300, one.upper()),
+        ]
     tables.labels("teacher", labels)
     mixed = tables.track("pupil", None, journey(rng, 0, [("walk", 20), ("car", 50), ("bike", 25)]))
     paused = tables.track("pupil", None, journey(rng, 0, [("car", 20), ("wait", 40), ("car", 20)]))
@@ -114,8 +135,8 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
         (paused, 1, "car", 0, 80, 81),
     ]
     saved = ModeChain.from_counts(spark.read.parquet(f"{tmp_path}/model"))
-    in_short_pieces = cut_into_legs(with_speed_bands(read_points(spark, data_dir)), saved, piece_points=24)
-    assert tuples(in_short_pieces.select(*columns).where(F.col("activity_id") == mixed))[0] == legs[-4]
+    banded = with_speed_bands(read_points(spark, data_dir).where(F.col("activity_id") == mixed))
+    assert tuples(cut_into_legs(banded, saved, piece_points=20).select(*columns)) == legs[-4:-1]
 
 
 def test_wrong_labels_and_jumps_stand_out(spark, tmp_path):
@@ -126,6 +147,8 @@ def test_wrong_labels_and_jumps_stand_out(spark, tmp_path):
     jumping = tables.track("a", None, [*journey(rng, 0, [("walk", 30)]), Fix(310, 0, 0)])
     lone = tables.track("a", "unicycle", journey(rng, 0, [("bike", 30)]))
     scored = unusual_activities(spark, tables.write(tmp_path))
-    found = tuples(scored.where("finding != 'usual'").select("activity_id", "finding", "nearest_mode"))
+    found = tuples(
+        scored.where("finding != 'usual'").select("activity_id", "finding", "nearest_mode")
+    )
     assert found[:2] == [(driven, "mislabeled", "car"), (jumping, "faulty", "walk")]
     assert [row[:2] for row in found[2:]] == [(lone, "unfamiliar")]

@@ -14,13 +14,16 @@ def test_clumps_at_about_the_reach_from_each_other(spark):
     for centre in [(46.25, 63.75), (0, 180), (90, 0)]:
         for _ in range(16):
             north, east = rng.uniform(-400, 400), rng.uniform(-400, 400)
-            offsets = [(rng.uniform(-25, 25), rng.uniform(-25, 25)) for _ in range(rng.choice([1, 2, 30]))]
+            offsets = [
+                (rng.uniform(-25, 25), rng.uniform(-25, 25)) for _ in range(rng.choice([1, 2, 30]))
+            ]
             places += [moved(*centre, north + dy, east + dx) for dy, dx in offsets]
     places += [(5.0, 5.0)] * 5 + [(6.0, 6.0)] * 4
     rng.shuffle(places)
     rows = [(i, *place) for i, place in enumerate(places)]
     expected = brute_force.density_clusters(rows, 100, 5)
-    assert tuples(density_clusters(frame(spark, rows, "id bigint, lat double, lon double"), 100, 5)) == expected
+    clusters = density_clusters(frame(spark, rows, "id bigint, lat double, lon double"), 100, 5)
+    assert tuples(clusters) == expected
     assert {role for _, role, _ in expected} == {"core", "border", "noise"}
 
 

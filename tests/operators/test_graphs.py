@@ -8,7 +8,12 @@ import pytest
 
 from tests import brute_force
 from tests.rows import frame, tuples
-from wayfold.operators.graphs import cheapest_paths, connected_components, earliest_arrivals, page_rank
+from wayfold.operators.graphs import (
+    cheapest_paths,
+    connected_components,
+    earliest_arrivals,
+    page_rank,
+)
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
@@ -32,7 +37,14 @@ def test_cheapest_paths_prefer_fewer_legs_among_equals(spark):
 
 
 def test_arrivals_follow_time_and_chain_within_one_second(spark):
-    edges = [("s", "z", 5), ("z", "a", 5), ("a", "y", 5), ("a", "too early", 4), ("s", "y", 9), ("y", "s", 6)]
+    edges = [
+        ("s", "z", 5),
+        ("z", "a", 5),
+        ("a", "y", 5),
+        ("a", "too early", 4),
+        ("s", "y", 9),
+        ("y", "s", 6),
+    ]
     graph = frame(spark, edges, "src string, dst string, second bigint")
     found = earliest_arrivals(graph, frame(spark, [("s",)], "node string"), edges_per_task=2)
     assert tuples(found) == [("a", 5), ("s", None), ("y", 5), ("z", 5)]
@@ -41,7 +53,9 @@ def test_arrivals_follow_time_and_chain_within_one_second(spark):
 def test_page_rank_with_a_hub_that_fills_several_blocks(spark):
     edges = [(0, spoke, 1 + spoke % 3) for spoke in range(1, 300)]
     edges += [(1, 0, 1), (1, 2, 9), (2, 3, 1), (3, 2, 1)]
-    found = page_rank(frame(spark, edges, "src bigint, dst bigint, weight bigint"), edges_per_task=100)
+    found = page_rank(
+        frame(spark, edges, "src bigint, dst bigint, weight bigint"), edges_per_task=100
+    )
     assert dict(found.collect()) == pytest.approx(brute_force.page_rank(edges), rel=1e-9)
 
 

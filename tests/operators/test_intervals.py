@@ -11,30 +11,42 @@ from wayfold.operators.medians import exact_median
 def random_intervals(seed, lengths):
     rng = random.Random(seed)
     starts = [rng.randrange(-20, 20) * 128 + rng.choice([-1, 0, 0, 1]) for _ in range(150)]
-    return [(rng.choice("aab"), i, start, start + rng.choice(lengths)) for i, start in enumerate(starts)]
+    return [
+        (rng.choice("aab"), i, start, start + rng.choice(lengths)) for i, start in enumerate(starts)
+    ]
 
 
 def test_overlaps_exclude_touching_ends(spark):
     probes, intervals = random_intervals(5, [1, 128, 700]), random_intervals(6, [1, 127, 128])
     schema = "who string, id int, start bigint, stop bigint"
     counts = overlap_counts(frame(spark, probes, schema), frame(spark, intervals, schema), "who")
-    assert tuples(counts) == sorted(
-        (who, i, sum(who == other and start < until and since < stop for other, _, since, until in intervals))
+    expected = [
+        (who, i, sum(who == span[0] and start < span[3] and span[2] < stop for span in intervals))
         for who, i, start, stop in probes
-    )
+    ]
+    assert tuples(counts) == sorted(expected)
 
 
 def test_covering_intervals_of_any_length(spark):
     intervals = random_intervals(7, [-5, 0, 1, 127, 511, 512, 1500, 40_000])
     intervals += [("b", -1, -(10**10), 10**11), ("b", 900, 3000, 10**6)]
-    rows = [(who, second) for who in ("a", "b", "c", None) for second in [*range(-2700, 4200), 10**6, 10**9]]
+    rows = [
+        (who, second)
+        for who in ("a", "b", "c", None)
+        for second in [*range(-2700, 4200), 10**6, 10**9]
+    ]
     covered = covered_rows(
         frame(spark, rows, "who string, second bigint"),
         frame(spark, intervals, "who string, priority int, first bigint, last bigint"),
         "who",
     )
-    covers = {row: [p for who, p, first, last in intervals if who == row[0] and first <= row[1] <= last] for row in rows}
-    assert tuples(covered) == sorted((*row, len(found), max(found)) for row, found in covers.items() if found)
+    covers = {
+        row: [p for who, p, first, last in intervals if who == row[0] and first <= row[1] <= last]
+        for row in rows
+    }
+    assert tuples(covered) == sorted(
+        (*row, len(found), max(found)) for row, found in covers.items() if found
+    )
 
 
 def test_a_run_ends_at_exactly_the_gap_and_outlasts_a_short_span_inside(spark):
@@ -44,6 +56,16 @@ def test_a_run_ends_at_exactly_the_gap_and_outlasts_a_short_span_inside(spark):
 
 
 def test_exact_median(spark):
-    groups = {"one": [7], "odd": [-5, 1, 900], "even": [1, 2, 5, 9], "tied": [1, 3, 3, 3], "halves": [1, 1, 4, 4]}
-    rows = frame(spark, [(key, v) for key, values in groups.items() for v in values], "key string, v int")
-    assert dict(exact_median(rows, ["key"], "v").collect()) == {k: statistics.median(v) for k, v in groups.items()}
+    groups = {
+        "one": [7],
+        "odd": [-5, 1, 900],
+        "even": [1, 2, 5, 9],
+        "tied": [1, 3, 3, 3],
+        "halves": [1, 1, 4, 4],
+    }
+    rows = frame(
+        spark, [(key, v) for key, values in groups.items() for v in values], "key string, v int"
+    )
+    assert dict(exact_median(rows, ["key"], "v").collect()) == {
+        k: statistics.median(v) for k, v in groups.items()
+    }

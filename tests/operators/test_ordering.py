@@ -22,7 +22,9 @@ def rows():
 
 @pytest.fixture(scope="module")
 def blocks(spark, rows):
-    return in_range_blocks(frame(spark, rows, "second int, id int, user string").repartition(3), ORDER)
+    return in_range_blocks(
+        frame(spark, rows, "second int, id int, user string").repartition(3), ORDER
+    )
 
 
 def test_blocks_follow_the_order_and_split_a_hot_value(blocks, rows):
@@ -51,5 +53,7 @@ def test_a_misleading_guide_changes_no_result(spark):
     names = ["", '"', "\\", "a\nb", "é", "￮", "😀"]
     rows = frame(spark, [(name,) for name in names], "name string")
     guide = frame(spark, [("\\",), ("zzz",), ("😀😀",)], "name string")
-    numbered = with_running_totals(in_range_blocks(rows, ["name"], spread_like=guide), ["name"], {"n": F.lit(1)})
+    numbered = with_running_totals(
+        in_range_blocks(rows, ["name"], spread_like=guide), ["name"], {"n": F.lit(1)}
+    )
     assert tuples(numbered.select("n", "name")) == list(enumerate(names, start=1))

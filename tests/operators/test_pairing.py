@@ -17,7 +17,12 @@ SEAMS = [(46.25, 63.75), (0, 0), (12, 180), (90, 0), (-90, 0)]
 @pytest.fixture(scope="module")
 def bucket_rows():
     """A bucket with one owner, one with a majority, one split in halves and one with a crowd."""
-    owners = {"alone": "m" * 9, "majority": "a" + "m" * 30 + "zz", "halves": "ab" * 8, "crowd": "abcdefg" * 5}
+    owners = {
+        "alone": "m" * 9,
+        "majority": "a" + "m" * 30 + "zz",
+        "halves": "ab" * 8,
+        "crowd": "abcdefg" * 5,
+    }
     rows = [(bucket, owner) for bucket, letters in owners.items() for owner in letters]
     return [(*row, number) for number, row in enumerate(rows)]
 
@@ -34,7 +39,8 @@ def test_tiled_buckets_give_each_pair_once(spark, bucket_rows, wanted_every):
     assert tuples(pairs.select("a.n", "b.n")) == [
         (a, b)
         for (bucket_a, who_a, a), (bucket_b, who_b, b) in itertools.product(bucket_rows, repeat=2)
-        if bucket_a == bucket_b and who_a < who_b and (a + b) % 3 and 0 in (a % wanted_every, b % wanted_every)
+        if bucket_a == bucket_b and who_a < who_b and (a + b) % 3
+        if a % wanted_every == 0 or b % wanted_every == 0
     ]
 
 
@@ -43,13 +49,17 @@ def test_copies_pair_up_as_one(spark, bucket_rows):
     pairs = matching_pairs(rows, "who", F.lit(True), merge_copies=True, rows_per_tile=4)
     copies = Counter(row[:2] for row in bucket_rows)
     assert tuples(pairs.select("bucket", "a.who", "b.who", "a.copies", "b.copies")) == [
-        (*a, b[1], copies[a], copies[b]) for a, b in itertools.combinations(sorted(copies), 2) if a[0] == b[0]
+        (*a, b[1], copies[a], copies[b])
+        for a, b in itertools.combinations(sorted(copies), 2)
+        if a[0] == b[0]
     ]
 
 
 def test_a_hot_owner_is_not_compared_with_itself(spark):
     """Comparing these rows with each other would be 10^11 comparisons."""
-    rows = spark.range(300_001).select(F.lit(1).alias("bucket"), F.least("id", F.lit(1)).alias("who"), "id")
+    rows = spark.range(300_001).select(
+        F.lit(1).alias("bucket"), F.least("id", F.lit(1)).alias("who"), "id"
+    )
     assert matching_pairs(rows, "who", F.lit(True)).count() == 300_000
 
 

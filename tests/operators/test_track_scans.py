@@ -20,7 +20,8 @@ def wander(rng, place, n_points):
         north, east = north + rng.gauss(0, step), east + rng.gauss(step / 3, step)
         second += rng.choice([0, 30, 60, 60, 60, 120, 600, -200])
         seq += rng.choice([1] * 9 + [5000])
-        position = moved(*place, north, east) if rng.random() < 0.95 else rng.choice([(None, 1), (95, 1)])
+        is_good = rng.random() < 0.95
+        position = moved(*place, north, east) if is_good else rng.choice([(None, 1), (95, 1)])
         fixes.append(Fix(second, *position, seq=seq))
     return fixes
 
@@ -30,8 +31,12 @@ def points(spark):
     rng, tables = random.Random(9), Tables()
     for place in [(46.25, 63.75), (0, 179.995), (89.999, -90)]:
         tables.track("a", None, wander(rng, place, 120))
-    parked = [Fix(10 * i, *moved(10, 20, rng.uniform(-30, 30), rng.uniform(-30, 30))) for i in range(130)]
-    tables.track("a", None, [Fix(0, lat=11), *parked, *(Fix(2000 + 300 * i, lat=12) for i in range(3))])
+    parked = [
+        Fix(10 * i, *moved(10, 20, rng.uniform(-30, 30), rng.uniform(-30, 30))) for i in range(130)
+    ]
+    tables.track(
+        "a", None, [Fix(0, lat=11), *parked, *(Fix(2000 + 300 * i, lat=12) for i in range(3))]
+    )
     stuck_clock = [fix._replace(second=0) for fix in parked]
     tables.track("a", None, [*stuck_clock, Fix(0, lat=12), Fix(600, lat=12)])
     tables.track("a", None, [Fix(0), Fix(599)])

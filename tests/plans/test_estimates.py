@@ -16,15 +16,23 @@ def exact_rows(name, data_dir):
 
 def test_visitor_estimates_are_close_and_months_combine(spark, medium_data, tmp_path):
     target = str(tmp_path / "summaries")
-    estimates = {row[:3]: row[3:] for row in approx_cell_visitors(spark, medium_data, target=target).collect()}
+    estimates = {
+        row[:3]: row[3:]
+        for row in approx_cell_visitors(spark, medium_data, target=target).collect()
+    }
     exact = {row[:3]: row[3:] for row in exact_rows("cell_visitors", medium_data)}
     assert estimates.keys() == exact.keys()
     for key, (n_points, *distinct) in exact.items():
         assert estimates[key][0] == n_points
-        assert all(abs(guess - n) <= max(0.05 * n, 2) for guess, n in zip(estimates[key][1:], distinct))
+        assert all(
+            abs(guess - n) <= max(0.05 * n, 2) for guess, n in zip(estimates[key][1:], distinct)
+        )
 
     months = sorted({month for *_, month in exact if month})
-    for first, last, row_month in [(months[1], months[1], months[1]), (months[0], months[-1], None)]:
+    for first, last, row_month in [
+        (months[1], months[1], months[1]),
+        (months[0], months[-1], None),
+    ]:
         combined = visitors_between(spark.read.parquet(target), first, last).collect()
         assert {(*row[:2], row_month): row[2:] for row in combined} == {
             key: value for key, value in estimates.items() if key[2] == row_month
@@ -42,7 +50,9 @@ def test_speed_quantiles_are_within_their_ranks(spark, medium_data):
 
 
 def test_similar_routes_are_exact_and_nearly_all_found(spark, medium_data):
-    exact, found = set(exact_rows("similar_routes", medium_data)), tuples(approx_similar_routes(spark, medium_data))
+    exact, found = set(exact_rows("similar_routes", medium_data)), tuples(
+        approx_similar_routes(spark, medium_data)
+    )
     missed = exact - set(found)
     assert len(set(found)) == len(found)
     assert exact.issuperset(found)
@@ -54,4 +64,8 @@ def test_routes_at_the_threshold_and_their_copies(spark, tmp_path):
     tables = Tables()
     for cells in [range(-6, 6), range(5, -7, -1), range(-3, 9), range(-10, 2), range(9), range(9)]:
         tables.track("a", None, [Fix(0, 0, (cell + 0.5) / 1000) for cell in cells])
-    assert tuples(approx_similar_routes(spark, tables.write(tmp_path))) == [(1, 2, 1), (1, 3, 0.6), (2, 3, 0.6)]
+    assert tuples(approx_similar_routes(spark, tables.write(tmp_path))) == [
+        (1, 2, 1),
+        (1, 3, 0.6),
+        (2, 3, 0.6),
+    ]

@@ -42,7 +42,13 @@ def test_all_points_but_the_spikes_are_written_unchanged(spark, awkward_data, tm
 
 @pytest.mark.parametrize(
     "job",
-    [altitude_gain_top_users, close_point_pairs, daily_distance, global_previous_point, overlapping_activities],
+    [
+        altitude_gain_top_users,
+        close_point_pairs,
+        daily_distance,
+        global_previous_point,
+        overlapping_activities,
+    ],
 )
 def test_no_global_window_no_nested_loop_and_no_python(plan_of, job):
     plan = plan_of(job)
@@ -59,7 +65,9 @@ def test_segments_take_one_scan_and_one_shuffle(plan_of):
 
 
 def test_gaps_are_found_without_reading_coordinates(plan_of):
-    assert "struct<activity_id:bigint,seq:int,date_time:timestamp_ntz>" in plan_of(invalid_activities_per_user)
+    assert "struct<activity_id:bigint,seq:int,date_time:timestamp_ntz>" in plan_of(
+        invalid_activities_per_user
+    )
 
 
 def test_an_area_narrows_the_scan(plan_of):

@@ -47,11 +47,20 @@ def test_modes_ignore_case_but_nothing_else(tables, run):
     assert run(bus_users) == [("a",)]
     assert run(mode_variety) == [("a", 2), ("b", 1)]
     assert run(favorite_mode) == [("a", "bus"), ("b", " bus")]
-    assert {row[:2] for row in run(duplicate_activities)} == {("a", "walk"), ("a", "bus"), ("a", None)}
+    assert {row[:2] for row in run(duplicate_activities)} == {
+        ("a", "walk"),
+        ("a", "bus"),
+        ("a", None),
+    }
 
 
 def test_any_later_date_makes_an_activity_multi_day(tables, run):
-    for start, end in [(MIDNIGHT - 1, MIDNIGHT + 1), (-MIDNIGHT, MIDNIGHT - 1), (0, 172_800), (90_000, 0)]:
+    for start, end in [
+        (MIDNIGHT - 1, MIDNIGHT + 1),
+        (-MIDNIGHT, MIDNIGHT - 1),
+        (0, 172_800),
+        (90_000, 0),
+    ]:
         tables.activity("a", None, start, end)
     assert sorted(row.duration for row in run(multi_day_durations)) == [2, 172_800]
 
@@ -85,7 +94,9 @@ def test_climbs_skip_the_marker_but_not_a_missing_altitude(tables, run):
 
 def test_a_segment_counts_on_its_first_day_and_bad_ones_are_reported(tables, run, caplog):
     tables.track("a", "Walk", [Fix(0, 0, 0), Fix(MIDNIGHT - 10, 0, 1), Fix(MIDNIGHT + 10, 0, 2)])
-    tables.track("b", "walk", [Fix(0, 0, 0), Fix(9, 0, 1.5), Fix(10, 91, 0), Fix(11, 0, 9), Fix(12, None, 0)])
+    tables.track(
+        "b", "walk", [Fix(0, 0, 0), Fix(9, 0, 1.5), Fix(10, 91, 0), Fix(11, 0, 9), Fix(12, None, 0)]
+    )
     with caplog.at_level(logging.WARNING, "wayfold"):
         assert run(longest_day_by_mode) == [("walk", "a", pytest.approx(2 * 111.194682))]
     assert "Left out 2 segments" in caplog.text

@@ -21,7 +21,9 @@ def data_dir(request):
 
 @pytest.fixture(scope="module")
 def moves(data_dir):
-    rows = [tuple(row.values()) for row in run_sql(expected_sql("cell_moves"), data_dir).to_pylist()]
+    rows = [
+        tuple(row.values()) for row in run_sql(expected_sql("cell_moves"), data_dir).to_pylist()
+    ]
     return [(row[:2], row[2:4], row[4]) for row in rows]
 
 
@@ -34,18 +36,26 @@ def test_place_rank(spark, data_dir, moves):
 def test_fastest_connections(spark, data_dir, moves):
     trips = [move for move in moves if move[2] is not None and move[2] > 0]
     departures = Counter(origin for origin, _, _ in trips)
-    expected = brute_force.cheapest(trips, min(departures, key=lambda cell: (-departures[cell], cell)))
-    assert tuples(fastest_connections(spark, data_dir)) == sorted(cell + label for cell, label in expected.items())
+    expected = brute_force.cheapest(
+        trips, min(departures, key=lambda cell: (-departures[cell], cell))
+    )
+    assert tuples(fastest_connections(spark, data_dir)) == sorted(
+        cell + label for cell, label in expected.items()
+    )
 
 
 def test_stay_points(spark, data_dir):
-    assert tuples(stay_points(spark, data_dir)) == brute_force.stays(read_points(spark, data_dir).collect())
+    assert tuples(stay_points(spark, data_dir)) == brute_force.stays(
+        read_points(spark, data_dir).collect()
+    )
 
 
 def test_simplification_keeps_what_the_textbook_does(spark, tiny_data):
     tracks = brute_force.located_tracks(read_points(spark, tiny_data).collect())
     sizes = dict(simplify_tracks(spark, tiny_data).groupBy("activity_id").count().collect())
-    assert sizes == {key: brute_force.douglas_peucker_size(track, 25) for key, track in tracks.items()}
+    assert sizes == {
+        key: brute_force.douglas_peucker_size(track, 25) for key, track in tracks.items()
+    }
 
 
 def test_travelling_groups_need_three_users_time_and_movement(spark, tmp_path):

@@ -26,7 +26,9 @@ def at(seconds: int) -> datetime:
 
 def metres_apart(lat1: float, lon1: float, lat2: float, lon2: float) -> float:
     """Great-circle distance, worked out from the chord and not with the library's formula."""
-    return 2 * 6_371_000 * math.asin(math.dist(unit_vector(lat1, lon1), unit_vector(lat2, lon2)) / 2)
+    return 2 * 6_371_000 * math.asin(
+        math.dist(unit_vector(lat1, lon1), unit_vector(lat2, lon2)) / 2
+    )
 
 
 def unit_vector(lat: float, lon: float) -> tuple[float, float, float]:
@@ -92,7 +94,16 @@ class Tables:
             seq = seq + 1 if fix.seq is None else fix.seq
             day_number = 45292.5 + fix.second / 86_400
             points.append(
-                (len(points) + 1, activity_id, seq, fix.lat, fix.lon, fix.altitude, day_number, at(fix.second))
+                (
+                    len(points) + 1,
+                    activity_id,
+                    seq,
+                    fix.lat,
+                    fix.lon,
+                    fix.altitude,
+                    day_number,
+                    at(fix.second),
+                )
             )
 
     def track(self, user: str | None, mode: str | None, fixes: list[Fix]) -> int:
@@ -110,7 +121,9 @@ class Tables:
     def file(self, user: str, name: str, lines: list[str], day: int = 0, preamble=PREAMBLE) -> None:
         self.folder(user)
         self.rows["track_files"].append((user, name, datetime(2024, 4, 8 + day, 9)))
-        self.rows["track_lines"] += [(user, name, *line) for line in enumerate([*preamble, *lines], 1)]
+        self.rows["track_lines"] += [
+            (user, name, *line) for line in enumerate([*preamble, *lines], 1)
+        ]
 
     def labels(self, user: str, lines: list[str], header: str = "start\tend\tmode") -> None:
         self.folder(user)

@@ -23,5 +23,7 @@ def test_tables_are_created_once_and_dropped_by_name(spark):
 
 
 def test_setting_up_again_adds_no_rows(spark, tiny_data):
-    first, second = (tuples(setup_catalog_tables(spark, tiny_data, namespace="twice")) for _ in range(2))
+    first, second = (
+        tuples(setup_catalog_tables(spark, tiny_data, namespace="twice")) for _ in range(2)
+    )
     assert first == second

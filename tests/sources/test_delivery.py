@@ -25,12 +25,23 @@ def test_a_delivery_is_the_same_after_unpacking(spark, awkward_data, tmp_path):
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
 def test_lines_are_numbered_across_chunks(spark, tmp_path, chunk_bytes):
-    texts = {"ends": "a\r\n\nlong line with é and 😀\nb\rc\n\n", "open": "123456\n8\nno line feed", "none": ""}
+    texts = {
+        "ends": "a\r\n\nlong line with é and 😀\nb\rc\n\n",
+        "open": "123456\n8\nno line feed",
+        "none": "",
+    }
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    files = frame(spark, [(name, len(text.encode())) for name, text in texts.items()], "path string, size bigint")
+    files = frame(
+        spark,
+        [(name, len(text.encode())) for name, text in texts.items()],
+        "path string, size bigint",
+    )
     assert tuples(read_lines(Folder(spark, tmp_path), files, chunk_bytes)) == [
-        *(("ends", *line) for line in enumerate(["a\r", "", "long line with é and 😀", "b\rc", ""], 1)),
+        *(
+            ("ends", *line)
+            for line in enumerate(["a\r", "", "long line with é and 😀", "b\rc", ""], 1)
+        ),
         *(("open", *line) for line in enumerate(["123456", "8", "no line feed"], 1)),
     ]
 

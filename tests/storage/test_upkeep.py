@@ -14,7 +14,13 @@ from wayfold.storage.duplicates import remove_duplicate_activities
 
 def test_each_kind_of_violation_is_counted(spark):
     tables = Tables()
-    tables.rows["track_users"] += [("a", True), ("a", False), ("a", None), (None, None), ("😀" * 255, True)]
+    tables.rows["track_users"] += [
+        ("a", True),
+        ("a", False),
+        ("a", None),
+        (None, None),
+        ("😀" * 255, True),
+    ]
     tables.track("a", None, [Fix(0)])
     tables.activity("A" * 256, "m" * 256)
     tables.activity(None, None)

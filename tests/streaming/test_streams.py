@@ -25,7 +25,12 @@ def deliver(job, rows, inbox):
 @pytest.mark.parametrize(
     ("name", "create", "crash_after_publishing"),
     [
-        ("stream_daily_distance", lambda spark, data: DailyDistance(read_owners(spark, data)), True),
+        (
+            "stream_daily_distance",
+            lambda spark,
+            data: DailyDistance(read_owners(spark, data)),
+            True,
+        ),
         ("stream_gap_alerts", lambda spark, data: GapAlerts(read_activities(spark, data)), False),
         ("stream_cell_traffic", lambda spark, _: CellTraffic(spark), False),
         ("stream_unique_points", lambda spark, data: UniquePoints(read_owners(spark, data)), True),
@@ -36,7 +41,9 @@ def test_a_crash_loses_nothing_and_repeats_nothing(
 ):
     job = create(spark, awkward_data)
     job.compact_every = 2
-    first, second, third = (read_points(spark, awkward_data).where(F.col("id") % 3 == i) for i in range(3))
+    first, second, third = (
+        read_points(spark, awkward_data).where(F.col("id") % 3 == i) for i in range(3)
+    )
     publish = job.store.publish
 
     def crash(attempt):
@@ -81,7 +88,10 @@ def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
     folder.mkdir(parents=True)
     loader = TrackFileLoader(spark, str(tmp_path))
     # The cut-off line is made up for the test.
-    waves = [{"a.plt": [data_line(0), data_line(5)], "cut.plt": ["1.5,"]}, {"old.plt": [data_line(9)]}]
+    waves = [
+        {"a.plt": [data_line(0), data_line(5)], "cut.plt": ["1.5,"]},
+        {"old.plt": [data_line(9)]},
+    ]
     for wave in waves:
         for name, lines in wave.items():
             (folder / name).write_text("\r\n".join([*PREAMBLE, *lines]))
@@ -91,6 +101,12 @@ def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
     loader.sweep()
 
     log = loader.store.read("file_log").select("file_name", "status", "activity_id")
-    assert tuples(log) == [("a.plt", "loadable", 1), ("cut.plt", "malformed", None), ("old.plt", "loadable", 2)]
-    assert tuples(loader.store.read("trackpoints").select("id", "activity_id")) == [(1, 1), (2, 1), (3, 2)]
+    assert tuples(log) == [
+        ("a.plt", "loadable", 1),
+        ("cut.plt", "malformed", None),
+        ("old.plt", "loadable", 2),
+    ]
+    assert tuples(
+        loader.store.read("trackpoints").select("id", "activity_id")
+    ) == [(1, 1), (2, 1), (3, 2)]
     assert loader.store.batches() == ["stream-0", "stream-1"]

@@ -22,15 +22,19 @@ ORDERED = {
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected tests' job results. A job on small tables mostly waits, so several run at once."""
+    """The selected tests' job results. Small jobs mostly wait, so several run at once."""
 
     def run(job, data_dir):
         return JOBS[job](spark, data_dir).toArrow()
 
-    cases = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
+    cases = [
+        item.callspec.params for item in request.session.items if "results" in item.fixturenames
+    ]
     with ThreadPoolExecutor(4) as pool:
         yield {
-            (case["job"], case["data"]): pool.submit(run, case["job"], request.getfixturevalue(case["data"]))
+            (case["job"], case["data"]): pool.submit(
+                run, case["job"], request.getfixturevalue(case["data"])
+            )
             for case in cases
         }
         pool.shutdown(cancel_futures=True)

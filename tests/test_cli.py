@@ -26,7 +26,9 @@ def test_load_then_analyse(tmp_path, capsys):
     assert "already holds" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", [["run", "no_such_job", "."], ["run", "bus_users", ".", "colour=red"]])
+@pytest.mark.parametrize(
+    "command", [["run", "no_such_job", "."], ["run", "bus_users", ".", "colour=red"]]
+)
 def test_mistakes_are_reported(command, capsys):
     assert main(command) == 1
     assert capsys.readouterr().err.startswith("error: ")

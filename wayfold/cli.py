@@ -153,7 +153,9 @@ def _parser() -> argparse.ArgumentParser:
 
     command("load", _load, "root", "data_dir")
     daily = command("load-daily", _load_daily, "root", "data_dir")
-    daily.add_argument("--strict", action="store_true", help="let one malformed line fail its whole day")
+    daily.add_argument(
+        "--strict", action="store_true", help="let one malformed line fail its whole day"
+    )
     command("merge", _merge, "root", "data_dir")
     command("catch-up", _catch_up, "root", "data_dir")
 
@@ -162,7 +164,9 @@ def _parser() -> argparse.ArgumentParser:
     analyse.add_argument("data_dir")
     command("jobs", _jobs)
     run = command("run", _run, "job", "data_dir")
-    run.add_argument("options", type=_pair, nargs="*", metavar="NAME=VALUE", help="an option of the job")
+    run.add_argument(
+        "options", type=_pair, nargs="*", metavar="NAME=VALUE", help="an option of the job"
+    )
     for reporting in (analyse, run):
         reporting.add_argument("--output", help="a new folder to save the result in")
 
@@ -175,7 +179,9 @@ def _parser() -> argparse.ArgumentParser:
     importing = command("import", _import, "url", "data_dir")
     importing.add_argument("--table", help="the database's own name of a table", **pairs)
     for connecting in (export, importing):
-        connecting.add_argument("--jdbc", help=f"a JDBC option; the password is ${PASSWORD_VARIABLE}", **pairs)
+        connecting.add_argument(
+            "--jdbc", help=f"a JDBC option; the password is ${PASSWORD_VARIABLE}", **pairs
+        )
     return parser
 
 
@@ -204,8 +210,10 @@ def _session(arguments: Arguments) -> SparkSession:
 
 
 def _database(arguments: Arguments) -> Database:
-    password = {"password": os.environ[PASSWORD_VARIABLE]} if PASSWORD_VARIABLE in os.environ else {}
-    return Database(_session(arguments), arguments.url, dict(arguments.jdbc) | password)
+    properties = dict(arguments.jdbc)
+    if PASSWORD_VARIABLE in os.environ:
+        properties["password"] = os.environ[PASSWORD_VARIABLE]
+    return Database(_session(arguments), arguments.url, properties)
 
 
 def _show(rows: DataFrame, arguments: Arguments) -> None:

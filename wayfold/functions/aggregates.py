@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def top_value(value: Column, weight: Column) -> Column:
+def top_value(value: str, weight: str) -> Column:
     """The non-null value with the greatest weight; ties go to the least value."""
-    ranked = F.struct((-weight).alias("rank"), value.alias("value"))
-    return F.min(F.when(value.isNotNull(), ranked))["value"]
+    ranked = F.struct(F.negative(weight).alias("rank"), value)
+    return F.min(F.when(F.isnotnull(value), ranked))[value]

@@ -71,7 +71,9 @@ def cartesian(radius: float = EARTH_RADIUS_M) -> dict[str, Column]:
     }
 
 
-def map_cell(cells_per_degree: int | str, name: str = "cell", at: str = "") -> tuple[Column, Column]:
+def map_cell(
+    cells_per_degree: int | str, name: str = "cell", at: str = ""
+) -> tuple[Column, Column]:
     """Columns ``<name>_y`` and ``<name>_x``: the map cell of a located position.
 
     ``cells_per_degree`` is a number, or the name of a column that holds one.

@@ -149,7 +149,9 @@ def point_rows(numbered: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def track_tables(numbered: DataFrame, parsed: DataFrame, label_lines: DataFrame) -> dict[str, DataFrame]:
+def track_tables(
+    numbered: DataFrame, parsed: DataFrame, label_lines: DataFrame
+) -> dict[str, DataFrame]:
     """What numbered files add to a store: activities, points, and a record of every file."""
     numbered = materialize(numbered)
     return {

@@ -47,7 +47,9 @@ def load_by_day(
         numbered = with_ids(audited.where(~day.isin(*failed)), last, ["arrival_date", *FILE])
         tables = _divided_by_day(track_tables(numbered, parsed, delivery.label_lines))
         for date in sorted(faults.keys() - failed.keys()):
-            store.commit(str(date), {name: rows.where(day == date) for name, rows in tables.items()})
+            store.commit(
+                str(date), {name: rows.where(day == date) for name, rows in tables.items()}
+            )
     return failed
 
 

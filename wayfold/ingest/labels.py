@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import to_seconds
-from wayfold.ingest.building import INTERVAL, MAX_POINTS, good_labels, loadable_files, winning_labels
+from wayfold.ingest.building import (
+    INTERVAL,
+    MAX_POINTS,
+    good_labels,
+    loadable_files,
+    winning_labels,
+)
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import covered_rows, overlap_counts
 from wayfold.schema import STORED_TABLES
@@ -19,7 +25,9 @@ def read_label_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return winning_labels(PackedDelivery(spark, data_dir).unpack("labels").label_lines)
 
 
-def merge_late_labels(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def merge_late_labels(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Give stored activities the mode of a label that matches them exactly.
 
     Writes ``<target>/activities.parquet``, and returns each activity's old and new mode with
@@ -27,7 +35,9 @@ def merge_late_labels(spark: SparkSession, data_dir: str, *, target: str | None
     """
     labels = winning_labels(read_table(spark, data_dir, "label_lines"))
     labels = labels.select(*INTERVAL, F.col("transportation_mode").alias("label"))
-    activities = read_table(spark, data_dir, "activities").withColumnRenamed("transportation_mode", "old_mode")
+    activities = read_table(spark, data_dir, "activities").withColumnRenamed(
+        "transportation_mode", "old_mode"
+    )
     old, label = F.col("old_mode"), F.col("label")
     action = (
         F.when(label.isNull(), "no_label")
@@ -85,7 +95,9 @@ def label_match_report(
     )
     last_lines = labels.groupBy(*INTERVAL).agg(F.max("line_no").alias("last_line"))
     overlaps = overlap_counts(
-        _forward_spans(labels, F.col("line_no")), _forward_spans(tracks, F.xxhash64(*INTERVAL)), "user_id"
+        _forward_spans(labels, F.col("line_no")),
+        _forward_spans(tracks, F.xxhash64(*INTERVAL)),
+        "user_id",
     )
     status = (
         F.when(F.col("line_no") < F.col("last_line"), "superseded")

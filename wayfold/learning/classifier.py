@@ -11,25 +11,28 @@ from pyspark.sql import functions as F
 
 from wayfold.session import spread
 
-# Modes are free text. A forest's size grows with its classes, so it predicts the commonest.
+# Modes are free text. A model's size grows with its classes, so it predicts the commonest.
 MAX_MODES = 64
 
 _FOREST = {"numTrees": 24, "maxDepth": 7, "minInstancesPerNode": 2, "maxBins": 64, "seed": 7}
 
 
+def commonest_modes(totals: DataFrame, mode: str) -> list[str]:
+    """The modes that a model tells apart, given the ``count`` of each, the commonest first."""
+    return [row[mode] for row in totals.orderBy(F.desc("count"), mode).limit(MAX_MODES).collect()]
+
+
 def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel | None:
     """Learn ``actual_mode`` from the feature columns; None if there are no examples."""
-    counts = examples.groupBy("actual_mode").count()
-    commonest = counts.orderBy(F.desc("count"), "actual_mode").limit(MAX_MODES)
-    modes = [row["actual_mode"] for row in commonest.collect()]
+    modes = commonest_modes(examples.groupBy("actual_mode").count(), "actual_mode")
     if not modes:
         return None
     label = (F.array_position(F.lit(modes), F.col("actual_mode")) - 1).cast("double")
     # Stating the number of classes saves the forest a pass over the examples.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(modes), 2)}}
-    labeled = examples.select(*features, label.alias("label", metadata=classes))
-    # The forest samples rows by their place, so the same examples must lie in the same order.
-    ordered = spread(labeled.where(F.col("label") >= 0), *features).sortWithinPartitions(*features, "label")
+    labeled = examples.select(*features, label.alias("label", metadata=classes)).where("label >= 0")
+    # The forest draws rows by their place, so the same examples must lie in the same order.
+    ordered = spread(labeled, *features).sortWithinPartitions(*features, "label")
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = RandomForestClassifier(**_FOREST).fit(assembler.transform(ordered))

@@ -15,9 +15,9 @@ from wayfold.sources.tables import read_activities, read_points
 
 # What is known of a trip, from the most to the least telling. The first that was seen decides.
 _CONTEXTS = {
-    "origin_and_time": ["user_id", "origin", "day_part"],
-    "origin": ["user_id", "origin"],
-    "user": ["user_id"],
+    "by_origin_and_time": ["user_id", "origin", "day_part"],
+    "by_origin": ["user_id", "origin"],
+    "by_user": ["user_id"],
 }
 _HOURS_PER_DAY_PART = 6
 # People go back the way they came, so a trip is also some evidence of its reverse.
@@ -44,10 +44,11 @@ def fit_destinations(trips: DataFrame) -> DataFrame:
     weighted = trips.select("user_id", F.inline(seen))
 
     def likeliest(context: str, keys: list[str]) -> DataFrame:
-        weights = weighted.dropna(subset=keys).groupBy(*keys, "dest").agg(F.sum("weight").alias("weight"))
+        known = weighted.dropna(subset=keys)
+        weights = known.groupBy(*keys, "dest").agg(F.sum("weight").alias("weight"))
         if "day_part" in keys:
             weights = weights.where(F.col("weight") >= _MIN_WEIGHT_BY_TIME)
-        best = weights.groupBy(*keys).agg(top_value(F.col("dest"), F.col("weight")).alias("dest"))
+        best = weights.groupBy(*keys).agg(top_value("dest", "weight").alias("dest"))
         return best.withColumn("context", F.lit(context))
 
     rules = (likeliest(context, keys) for context, keys in _CONTEXTS.items())
@@ -58,10 +59,9 @@ def with_predicted_destination(trips: DataFrame, model: DataFrame) -> DataFrame:
     """Add the key of the ``predicted`` cell; null for a user whom the model does not know."""
     guessed = trips
     for context, keys in _CONTEXTS.items():
-        rules = model.where(F.col("context") == context)
-        guessed = guessed.join(rules.select(*keys, F.col("dest").alias(f"by_{context}")), keys, "left")
-    first_guess = F.coalesce(*(f"by_{context}" for context in _CONTEXTS))
-    return guessed.select(*trips.columns, first_guess.alias("predicted"))
+        rules = model.where(F.col("context") == context).select(*keys, F.col("dest").alias(context))
+        guessed = guessed.join(rules, keys, "left")
+    return guessed.select(*trips.columns, F.coalesce(*_CONTEXTS).alias("predicted"))
 
 
 def predict_destination(

@@ -34,7 +34,7 @@ def fit_paces(trips: DataFrame) -> DataFrame:
 
 
 def with_predicted_duration(trips: DataFrame, paces: DataFrame) -> DataFrame:
-    """Add ``predicted_s``. Each level of the model corrects the one above as far as it is trusted."""
+    """Add ``predicted_s``. Each level corrects the one above it, as far as it is trusted."""
     mode, hour = F.col("transportation_mode"), F.col("hour")
     estimate = F.struct("log_pace", "n_trips")
     by_mode = paces.where(mode.isNotNull() & hour.isNull()).select(mode, estimate.alias("by_mode"))
@@ -70,7 +70,8 @@ def predict_trip_duration(
     trips = materialize(
         read_activities(spark, data_dir)
         .where(is_labeled() & (duration_s() > 0))
-        .join(track_ends(read_points(spark, data_dir)).where(F.col("n_located") >= 2), "activity_id")
+        .join(track_ends(read_points(spark, data_dir)), "activity_id")
+        .where(F.col("n_located") >= 2)
         .select(
             "activity_id",
             F.when(starts_before(test_from), "train").otherwise("test").alias("role"),
@@ -81,13 +82,12 @@ def predict_trip_duration(
         )
     )
     paces = save(fit_paces(trips.where(F.col("role") == "train")), f"{target}/model")
-    predictions = save(
-        with_predicted_duration(trips, paces).select("activity_id", "role", "actual_s", "predicted_s"),
-        f"{target}/predictions",
-    )
+    predictions = with_predicted_duration(trips, paces).drop("transportation_mode", "hour", "km")
+    predictions = save(predictions, f"{target}/predictions")
     miss_s = F.abs(F.col("predicted_s") - F.col("actual_s"))
     error = predictions.where(F.col("role") == "test").agg(
         F.percentile_approx(miss_s, 0.5).alias("median_error_s"), F.count("*").alias("n_trips")
     )
-    log.info("Median duration error: %s s over %d test trips", *save(error, f"{target}/error").first())
+    median_error_s, n_trips = save(error, f"{target}/error").first()
+    log.info("Median duration error: %s s over %d test trips", median_error_s, n_trips)
     return predictions

@@ -1,7 +1,7 @@
 """Grouping users by the times of day at which they travel."""
 
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans, KMeansModel
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from wayfold.sources.tables import read_activities
 _HOURS_PER_SHARE = 4
 _SHARES = {f"share_{hour:02d}": hour for hour in range(0, 24, _HOURS_PER_SHARE)}
 # K-means can settle in a poor optimum, so the best of several starts is kept.
-_STARTS = 4
+_SEEDS = range(4)
 _MAX_ITERATIONS = 50
 
 
@@ -46,11 +46,10 @@ def cluster_user_habits(
     if users.isEmpty():
         return users.withColumn("cluster", F.lit(0))
     vectors = VectorAssembler(inputCols=list(_SHARES), outputCol="features").transform(users)
+    kmeans = KMeans(k=n_clusters, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
+    fits = side_by_side(spark, lambda seed: kmeans.fit(vectors, {kmeans.seed: seed}), _SEEDS)
+    model = min(fits, key=lambda fitted: fitted.summary.trainingCost)
 
-    def fit(seed: int) -> KMeansModel:
-        return KMeans(k=n_clusters, maxIter=_MAX_ITERATIONS, seed=seed, predictionCol="cluster").fit(vectors)
-
-    model = min(side_by_side(spark, fit, range(_STARTS)), key=lambda fitted: fitted.summary.trainingCost)
     centres = [
         {"cluster": cluster, **dict(zip(_SHARES, centre))}
         for cluster, centre in enumerate(model.clusterCenters())

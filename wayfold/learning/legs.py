@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import folded_mode
 from wayfold.functions.clock import from_seconds, speed_kmh, to_seconds
 from wayfold.ingest.labels import covered_points
-from wayfold.learning.classifier import MAX_MODES
+from wayfold.learning.classifier import commonest_modes
 from wayfold.learning.features import STANDING_KMH
 from wayfold.operators.pieces import in_pieces, map_pieces
 from wayfold.operators.tracks import (
@@ -53,30 +53,27 @@ class ModeChain:
     def from_counts(cls, counts: DataFrame) -> "ModeChain":
         """Estimate the chain from :func:`count_examples`. With none, its one mode is unknown."""
         totals = counts.groupBy("mode").agg(F.sum("count").alias("count"))
-        commonest = totals.orderBy(F.desc("count"), "mode").limit(MAX_MODES).collect()
-        modes = [row["mode"] for row in commonest] or [None]
-        known = F.lit(modes).cast("array<string>")
-        places = [F.coalesce(F.array_position(known, F.col(c)), F.lit(0)) for c in ("before", "mode")]
-
-        # Place 0 stands for every other mode, and for none.
-        seen = np.zeros((len(modes) + 1, len(modes) + 1, _N_BANDS + 1))
-        for before, mode, band, count in counts.groupBy(*places, "band").sum("count").collect():
-            seen[before, mode, band] = count
-        steps = seen.sum(axis=2)[:, 1:]
-        n_legs = np.maximum(steps.sum(axis=0) - steps[1:].diagonal(), 1)
+        modes = commonest_modes(totals, "mode") or [None]
+        seen = _count_cube(counts, modes)
+        # Row 0 of these counts the points that follow no known mode; such a point starts a leg.
+        arrivals = seen.sum(axis=2)
+        steps = arrivals[1:]
+        n_legs = np.maximum(arrivals.sum(axis=0) - steps.diagonal(), 1)
         start = _shares(n_legs)
-        # Few changes are labeled, so each mode's own are topped up with the overall pattern.
-        change_rate = (steps[1:].sum() - steps[1:].trace() + 1) / (steps[1:].sum() + 2)
-        overall = (1 - change_rate) * np.eye(len(modes)) + change_rate * start
-        change = _shares(steps[1:] + overall / change_rate)
-        emission = _smoothed_bands(seen.sum(axis=0)[1:, :_N_BANDS], n_legs)
-        silent = np.zeros((1, len(modes)))
-        return cls(
-            modes, np.log(start), np.log(change), np.vstack([_EVIDENCE_WEIGHT * np.log(emission.T), silent])
-        )
+
+        # Few changes are labeled, so each mode is credited with one more leg of average length.
+        change_rate = (steps.sum() - steps.trace() + 1) / (steps.sum() + 2)
+        average_leg = (1 / change_rate - 1) * np.eye(len(modes)) + start
+        change = _shares(steps + average_leg)
+
+        emission = np.zeros((_N_BANDS + 1, len(modes)))
+        bands = _smoothed_bands(seen.sum(axis=0)[:, :_NO_BAND], n_legs)
+        emission[:_NO_BAND] = _EVIDENCE_WEIGHT * np.log(bands.T)
+        return cls(modes, np.log(start), np.log(change), emission)
 
     def decode(self, bands: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The likeliest mode at every point (Viterbi), advancing all pieces in step."""
+        # With the longest pieces first, those still running at any step are the first n.
         lengths = np.diff(bounds)
         firsts = bounds[:-1][np.argsort(-lengths)]
         n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
@@ -121,7 +118,9 @@ def count_examples(banded: DataFrame, label_lines: DataFrame) -> DataFrame:
     )
 
 
-def cut_into_legs(banded: DataFrame, chain: ModeChain, piece_points: int = PIECE_POINTS) -> DataFrame:
+def cut_into_legs(
+    banded: DataFrame, chain: ModeChain, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """The legs of each track, numbered from 1. Every point lies in exactly one."""
 
     def fragments_of(points: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
@@ -173,8 +172,19 @@ def split_mixed_mode_tracks(
     target = target or new_folder(spark, "leg-model")
     owners = read_owners(spark, data_dir)
     banded = materialize(with_speed_bands(read_points(spark, data_dir)).join(owners, "activity_id"))
-    counts = save(count_examples(banded, read_table(spark, data_dir, "label_lines")), f"{target}/model")
-    return owners.join(cut_into_legs(banded, ModeChain.from_counts(counts)), "activity_id")
+    counts = count_examples(banded, read_table(spark, data_dir, "label_lines"))
+    chain = ModeChain.from_counts(save(counts, f"{target}/model"))
+    return owners.join(cut_into_legs(banded, chain), "activity_id")
+
+
+def _count_cube(counts: DataFrame, modes: list[str | None]) -> np.ndarray:
+    """The counts of these modes by mode before (from 1, with 0 for any other), mode and band."""
+    known = F.lit(modes).cast("array<string>")
+    places = [F.zeroifnull(F.array_position(known, F.col(name))) for name in ("before", "mode")]
+    cube = np.zeros((len(modes) + 1, len(modes) + 1, _N_BANDS + 1))
+    for before, mode, band, count in counts.groupBy(*places, "band").sum("count").collect():
+        cube[before, mode, band] = count
+    return cube[:, 1:]
 
 
 def _shares(counts: np.ndarray) -> np.ndarray:

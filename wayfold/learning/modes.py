@@ -8,7 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.learning.classifier import fit_classifier, saved_and_reloaded, with_predicted_mode
-from wayfold.learning.features import MOVEMENT_FEATURES, TEST_FROM, described_activities, starts_before
+from wayfold.learning.features import (
+    MOVEMENT_FEATURES,
+    TEST_FROM,
+    described_activities,
+    starts_before,
+)
 from wayfold.operators.ordering import in_range_blocks, with_running_totals
 from wayfold.session import side_by_side
 from wayfold.sources.scratch import materialize, new_folder, save
@@ -61,13 +66,16 @@ def cross_validate_mode_model(
         model = fit_classifier(rows.where(F.col("fold") != fold), MOVEMENT_FEATURES)
         return with_predicted_mode(rows.where(F.col("fold") == fold), model)
 
-    predictions = reduce(DataFrame.unionByName, side_by_side(spark, held_out, range(1, n_folds + 1)))
+    predictions = reduce(
+        DataFrame.unionByName, side_by_side(spark, held_out, range(1, n_folds + 1))
+    )
     predictions = save(
         predictions.select("activity_id", "user_id", "actual_mode", "fold", "predicted_mode"),
         f"{target}/predictions",
     )
     _report_accuracy(predictions, "fold", target)
-    predictions.groupBy("actual_mode", "predicted_mode").count().write.parquet(f"{target}/confusion")
+    confusion = predictions.groupBy("actual_mode", "predicted_mode").count()
+    confusion.write.parquet(f"{target}/confusion")
     return predictions
 
 

@@ -14,6 +14,7 @@ from wayfold.operators.graphs import connected_components
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.pairing import matching_pairs
 from wayfold.operators.proximity import near_pairs, tight_cell
+from wayfold.session import together
 from wayfold.sources.scratch import materialize
 
 # A site is one distinct position; it stands for all the rows there.
@@ -27,33 +28,21 @@ def density_clusters(rows: DataFrame, metres: float, min_points: int) -> DataFra
     named by its least core id. A 'border' row takes the least cluster of a core within
     reach; the rest are 'noise' and have none.
     """
-    rows = materialize(rows.select("id", "lat", "lon", tight_cell(metres).cast("string").alias("cell")))
+    cell = tight_cell(metres).cast("string").alias("cell")
+    rows = materialize(rows.select("id", "lat", "lon", cell))
     cell_sizes = rows.groupBy("cell").agg(F.count("*").alias("n_in_cell"))
     sites = rows.groupBy(*_SITE).agg(F.count("*").alias("n"), F.min("id").alias("least_id"))
     sites = materialize(join_summary(sites, cell_sizes, "cell"))
 
     is_sparse = F.col("n_in_cell") < min_points
-    close = near_pairs(sites.drop("least_id"), "cell", metres, involving=is_sparse)
-    neighbours = materialize(_both_ways(close).select("own.cell", "own.lat", "own.lon", "other"))
-    beyond_cell = neighbours.groupBy(*_SITE).agg(F.sum("other.n").alias("n_beyond"))
-    n_neighbours = F.col("n_in_cell") + F.coalesce("n_beyond", F.lit(0))
-    cores = sites.join(beyond_cell, _SITE, "left").where(n_neighbours >= min_points)
-    cores = materialize(cores.select(*_SITE, "least_id"))
-
-    # For each site, its own cell and the cells in which it has a core neighbour.
-    reaches = (
-        neighbours.select(*_SITE, *(F.col("other")[name].alias(f"to_{name}") for name in _SITE))
-        .join(cores.toDF("to_cell", "to_lat", "to_lon", "least_id"), ["to_cell", "to_lat", "to_lon"])
-        .select(*_SITE, "to_cell")
-        .unionByName(sites.select(*_SITE, F.col("cell").alias("to_cell")))
+    (cores, reaches), crowd_links = together(
+        rows.sparkSession,
+        lambda: _cores_and_reaches(sites, is_sparse, metres, min_points),
+        lambda: _links_between_crowds(sites.where(~is_sparse), metres),
     )
     links = reaches.join(cores, _SITE, "left_semi").select("cell", "to_cell").toDF("src", "dst")
-    links = links.unionByName(_links_between_crowds(sites.where(~is_sparse), metres)).distinct()
-    cells = materialize(connected_components(links).withColumnRenamed("node", "cell"))
-    names = cores.join(cells, "cell").groupBy("component").agg(F.min("least_id").alias("cluster"))
-    cell_clusters = join_summary(cells, names, "component").select(F.col("cell").alias("to_cell"), "cluster")
     clustered = (
-        reaches.join(cell_clusters, "to_cell")
+        reaches.join(_cell_clusters(links.union(crowd_links).distinct(), cores), "to_cell")
         .groupBy(*_SITE)
         .agg(F.min("cluster").alias("cluster"))
         .join(cores, _SITE, "left")
@@ -63,6 +52,33 @@ def density_clusters(rows: DataFrame, metres: float, min_points: int) -> DataFra
     return labeled.select("id", "role", "cluster")
 
 
+def _cores_and_reaches(
+    sites: DataFrame, is_sparse: Column, metres: float, min_points: int
+) -> tuple[DataFrame, DataFrame]:
+    """The core sites; and each site with every ``to_cell`` whose cluster it can belong to.
+
+    Those are its own cell and the cells of its core neighbours. Neighbours that are both in
+    crowded cells are not looked for.
+    """
+    close = _both_ways(near_pairs(sites, "cell", metres, involving=is_sparse))
+    neighbours = materialize(close.select("own.cell", "own.lat", "own.lon", "other"))
+    beyond_cell = neighbours.groupBy(*_SITE).agg(F.sum("other.n").alias("n_beyond"))
+    n_neighbours = F.col("n_in_cell") + F.zeroifnull("n_beyond")
+    cores = sites.join(beyond_cell, _SITE, "left").where(n_neighbours >= min_points)
+    cores = materialize(cores.select(*_SITE, "least_id"))
+
+    to_cores = neighbours.select(*_SITE, F.col("other.cell").alias("to_cell"), "other.least_id")
+    to_cores = to_cores.join(cores.select("least_id"), "least_id").drop("least_id")
+    return cores, to_cores.union(sites.select(*_SITE, "cell"))
+
+
+def _cell_clusters(links: DataFrame, cores: DataFrame) -> DataFrame:
+    """The ``cluster`` of each ``to_cell`` with a core: the least core id among linked cells."""
+    cells = materialize(connected_components(links).withColumnRenamed("node", "cell"))
+    names = cores.join(cells, "cell").groupBy("component").agg(F.min("least_id").alias("cluster"))
+    return join_summary(cells, names, "component").select(F.col("cell").alias("to_cell"), "cluster")
+
+
 def _links_between_crowds(sites: DataFrame, metres: float) -> DataFrame:
     """The pairs of crowded cells, as ``src`` and ``dst``, that hold two close sites.
 
@@ -80,9 +96,9 @@ def _links_between_crowds(sites: DataFrame, metres: float) -> DataFrame:
     )
     linked, unsure = scouts.where("met").select("bucket"), scouts.where(~F.col("met"))
     if not unsure.isEmpty():
-        doubtful = facing.join(unsure, "bucket", "left_semi").select("bucket", *_SITE)
+        doubtful = materialize(facing.join(unsure, "bucket", "left_semi").select("bucket", *_SITE))
         is_close = metres_between("a.", "b.") <= metres
-        linked = linked.union(matching_pairs(materialize(doubtful), "cell", is_close).select("bucket"))
+        linked = linked.union(matching_pairs(doubtful, "cell", is_close).select("bucket"))
     return linked.select("bucket.src", "bucket.dst")
 
 

@@ -57,7 +57,8 @@ def covered_rows(rows: DataFrame, intervals: DataFrame, key: str) -> DataFrame:
     slotted = rows.withColumn("slot", _slot("second"))
     parts = _parts_per_slot(intervals, slotted.select(key, "slot").distinct(), key)
     stretches = join_summary(slotted, _flattened(materialize(parts), key), [key, "slot"])
-    return stretches.where("second BETWEEN first AND last").select(*rows.columns, "n_covering", "priority")
+    covered = stretches.where("second BETWEEN first AND last")
+    return covered.select(*rows.columns, "n_covering", "priority")
 
 
 def with_runs(spans: DataFrame, keys: Sequence[str], gap_s: int) -> DataFrame:
@@ -112,7 +113,9 @@ def _flattened(parts: DataFrame, key: str) -> DataFrame:
         .join(parts, [key, "slot"])
         .where("since BETWEEN first AND last")
     )
-    return _merged(stretches, key, "slot", F.col("since").alias("first"), F.col("until").alias("last"))
+    return _merged(
+        stretches, key, "slot", F.col("since").alias("first"), F.col("until").alias("last")
+    )
 
 
 def _slot(second: str) -> Column:

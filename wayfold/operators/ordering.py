@@ -111,7 +111,9 @@ def _lend_forward(tails: DataFrame, keys: Sequence[str]) -> DataFrame:
     handovers = F.zip_with(
         "chain",
         F.slice("chain", 2, MAX_BLOCKS),
-        lambda lender, borrower: F.struct(borrower["block"].alias("block"), lender["row"].alias("row")),
+        lambda lender, borrower: F.struct(
+            borrower["block"].alias("block"), lender["row"].alias("row")
+        ),
     )
     return (
         tails.groupBy("block", *keys)

@@ -53,7 +53,9 @@ def matching_pairs(
     partners = _tiled(placed, "b", dealt="across", copied="down")
 
     in_order = f"a.{owner} < b.{owner}"
-    found_once = F.expr(f"(a_wanted OR b_wanted) AND IF(b_seeks, {in_order}, a.{owner} != b.{owner})")
+    found_once = F.expr(
+        f"(a_wanted OR b_wanted) AND IF(b_seeks, {in_order}, a.{owner} != b.{owner})"
+    )
     return (
         seekers.join(partners.hint("merge"), ["bucket", "down", "across"])
         .where(found_once & condition)

@@ -79,7 +79,7 @@ def tight_cell(metres: float) -> Column:
 
 
 def user_fixes(points: DataFrame, owners: DataFrame, *also: str) -> DataFrame:
-    """``user_id``, ``second``, ``lat``, ``lon`` and ``also`` of the points that can be in a contact."""
+    """``user_id``, ``second``, ``lat``, ``lon`` and ``also`` of each located point with a user."""
     return (
         points.where(is_located())
         .withColumn("second", to_seconds("date_time"))
@@ -119,8 +119,10 @@ def _in_cells(rows: DataFrame, reaches: dict[str, float]) -> DataFrame:
         f"shiftleft(floor({place} + {1 / _CELL_IN_REACHES}D) - floor({place}), {bit})"
         for bit, place in enumerate(places)
     )
+    # A row near several borders is copied over every subset of them.
     masks = range(2 ** len(places))
     subsets = [[mask for mask in masks if mask & borders == mask] for borders in masks]
     copies = f"from_json('{subsets}', 'array<array<int>>')[int({near_borders})]"
     cell = ", ".join(f"floor({place}) + getbit(spilled, {bit})" for bit, place in enumerate(places))
-    return rows.selectExpr("*", f"explode({copies}) AS spilled").selectExpr("*", f"xxhash64({cell}) AS bucket")
+    copied = rows.withColumn("spilled", F.explode(F.expr(copies)))
+    return copied.withColumn("bucket", F.expr(f"xxhash64({cell})"))

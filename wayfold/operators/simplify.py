@@ -10,7 +10,9 @@ from wayfold.operators.pieces import dot, in_pieces, map_pieces, unit_vectors
 PIECE_POINTS = 32_768
 
 
-def simplified(points: DataFrame, tolerance_m: float, piece_points: int = PIECE_POINTS) -> DataFrame:
+def simplified(
+    points: DataFrame, tolerance_m: float, piece_points: int = PIECE_POINTS
+) -> DataFrame:
     """The located points to keep so that no dropped one is over ``tolerance_m`` off the line.
 
     A very long track is thinned piece by piece, and so also keeps the ends of its pieces.

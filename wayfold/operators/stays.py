@@ -162,9 +162,8 @@ def _updated(known: DataFrame, found: DataFrame, failed: DataFrame) -> DataFrame
 
 def _scan(pieces: DataFrame, rule: StayRule, may_anchor: Column, goes_on: Column) -> DataFrame:
     """Stays and open runs. ``goes_on`` tells that the track continues past the given points."""
-    flagged = pieces.select(
-        *_PIECE, "seq", "lat", "lon", "second", may_anchor.alias("may_anchor"), goes_on.alias("goes_on")
-    )
+    flags = may_anchor.alias("may_anchor"), goes_on.alias("goes_on")
+    flagged = pieces.select(*_PIECE, "seq", "lat", "lon", "second", *flags)
     return map_pieces(flagged, lambda batch, bounds: _scan_batch(batch, bounds, rule), _RUNS)
 
 

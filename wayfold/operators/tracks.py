@@ -151,7 +151,9 @@ def track_totals(blocks: DataFrame, totals: Mapping[str, tuple[Callable, Column]
     """
     counts = ~altitude.is_invalid(F.col("altitude"))
     place = F.when(counts, F.col("seq"))
-    rise = altitude.rise(_last_before("altitude", counts, along_block()), F.when(counts, F.col("altitude")))
+    rise = altitude.rise(
+        _last_before("altitude", counts, along_block()), F.when(counts, F.col("altitude"))
+    )
     per_block = (
         blocks.withColumn("rise", rise)
         .groupBy("activity_id", "block")

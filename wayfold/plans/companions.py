@@ -42,7 +42,9 @@ def shared_trips(
         fix = (F.col(side)[name].alias(name) for name in ("second", "lat", "lon", "copies"))
         return F.struct(F.lit(side).alias("side"), *fix)
 
-    sizes = materialize(read_points(spark, data_dir).where(is_located()).groupBy("activity_id").count())
+    sizes = materialize(
+        read_points(spark, data_dir).where(is_located()).groupBy("activity_id").count()
+    )
     touching = (
         _track_contacts(_track_fixes(spark, data_dir), closeness)
         .select(*_TWO_TRACKS, F.inline(F.array(touched("a"), touched("b"))))

@@ -64,7 +64,9 @@ def longest_day_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.orderBy(F.desc("max_distance"), "transportation_mode")
 
 
-def approx_speed_quantiles(spark: SparkSession, data_dir: str, *, accuracy: int = 5000) -> DataFrame:
+def approx_speed_quantiles(
+    spark: SparkSession, data_dir: str, *, accuracy: int = 5000
+) -> DataFrame:
     """Median, 90th and 99th percentile of segment speed per mode, from mergeable sketches.
 
     An estimate's rank is off by at most one ``accuracy``-th of the mode's segments.

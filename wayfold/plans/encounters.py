@@ -53,7 +53,9 @@ def close_user_count(
     points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
     certain = _users_in_crowds(points, owners, closeness).withColumn("is_certain", F.lit(True))
     marked = materialize(join_summary(owners, certain, "user_id", "left"))
-    found = contacts(user_fixes(points, marked, "is_certain"), closeness, involving=F.isnull("is_certain"))
+    found = contacts(
+        user_fixes(points, marked, "is_certain"), closeness, involving=F.isnull("is_certain")
+    )
     met = found.select(F.explode(F.array("user_a", "user_b")))
     users = marked.where("is_certain").select("user_id").union(met)
     return users.agg(F.count_distinct("user_id").alias("user_count"))

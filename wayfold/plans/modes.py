@@ -30,11 +30,10 @@ def mode_variety(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFr
 
 def favorite_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each labeling user's most frequent mode, in user order; ties go to the least mode."""
-    favorite = top_value(F.col("transportation_mode"), F.col("count"))
     return (
         _uses_per_mode(read_activities(spark, data_dir))
         .groupBy("user_id")
-        .agg(favorite.alias("transportation_mode"))
+        .agg(top_value("transportation_mode", "count").alias("transportation_mode"))
         .orderBy("user_id")
     )
 

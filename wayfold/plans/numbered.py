@@ -26,7 +26,9 @@ ANALYSES: dict[int, list[Callable[[SparkSession, str], DataFrame]]] = {
 }
 
 
-def run_analysis(spark: SparkSession, data_dir: str, number: int, target: str) -> dict[str, DataFrame]:
+def run_analysis(
+    spark: SparkSession, data_dir: str, number: int, target: str
+) -> dict[str, DataFrame]:
     """Run one analysis, save each of its results as ``<target>/<name>.parquet`` and return them."""
     _require_known([number])
     return {
@@ -46,7 +48,9 @@ def run_analysis_by_number(
     numbers = sorted(set(numbers))
     _require_known(numbers)
     target = target or new_folder(spark, "analyses")
-    saved = side_by_side(spark, lambda number: run_analysis(spark, data_dir, number, target), numbers)
+    saved = side_by_side(
+        spark, lambda number: run_analysis(spark, data_dir, number, target), numbers
+    )
     counts = (
         rows.agg(
             F.lit(name).alias("result_name"),

@@ -62,7 +62,9 @@ def fastest_connections(
         .where(duration_s() > 0)
     )
     links = materialize(
-        trips.groupBy("src", "dst").agg(F.min(duration_s()).alias("weight"), F.count("*").alias("n"))
+        trips.groupBy("src", "dst").agg(
+            F.min(duration_s()).alias("weight"), F.count("*").alias("n")
+        )
     )
     busiest = (
         links.groupBy(F.col("src").alias("node"))

@@ -73,6 +73,13 @@ QUARANTINE = (
 TABLES = STORED_TABLES | DELIVERY_TABLES | {"file_log": FILE_LOG, "quarantine": QUARANTINE}
 
 
+def column_definition(column: T.StructField, sql_type: str) -> str:
+    """A stored column as it stands in ``CREATE TABLE``."""
+    required = "" if column.nullable else " NOT NULL"
+    default = f" DEFAULT {COLUMN_DEFAULTS[column.name]}" if column.name in COLUMN_DEFAULTS else ""
+    return f"{column.name} {sql_type}{required}{default}"
+
+
 def text_columns(schema: T.StructType) -> list[str]:
     """Names of the string columns."""
     return [field.name for field in schema if isinstance(field.dataType, T.StringType)]

@@ -3,9 +3,8 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField
 
-from wayfold.schema import COLUMN_DEFAULTS, STORED_TABLES
+from wayfold.schema import STORED_TABLES, column_definition
 from wayfold.session import side_by_side
 
 
@@ -21,8 +20,10 @@ class Namespace:
         place = f" LOCATION {_literal(location)}" if location else ""
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name}{place}")
         for table, schema in STORED_TABLES.items():
-            columns = ", ".join(_column(field) for field in schema)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({columns}) USING parquet")
+            columns = ", ".join(column_definition(c, c.dataType.simpleString()) for c in schema)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({columns}) USING parquet"
+            )
 
     def path(self, table: str) -> str:
         """The table's full name, for use in SQL."""
@@ -54,12 +55,6 @@ class Namespace:
         self.spark.sql(f"DROP NAMESPACE {self._name}")
 
 
-def _column(field: StructField) -> str:
-    required = "" if field.nullable else " NOT NULL"
-    default = f" DEFAULT {COLUMN_DEFAULTS[field.name]}" if field.name in COLUMN_DEFAULTS else ""
-    return f"{field.name} {field.dataType.simpleString()}{required}{default}"
-
-
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

@@ -92,7 +92,9 @@ class TableStore:
         return read_folders(self.spark, self.folders(table), schema or TABLES[table])
 
 
-def read_folders(spark: SparkSession, folders: Collection[str], schema: StructType | str) -> DataFrame:
+def read_folders(
+    spark: SparkSession, folders: Collection[str], schema: StructType | str
+) -> DataFrame:
     """The rows of any number of Parquet folders, none included."""
     if not folders:
         # The limit tells the optimizer that there are no rows, so it drops joins to them.

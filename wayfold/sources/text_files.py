@@ -89,7 +89,8 @@ def read_lines(root: Folder, files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -
     is_long = F.col("size") > chunk_bytes
     if not files.where(is_long).isEmpty():
         # Long files are read twice: first to count the lines before each chunk.
-        earlier = Window.partitionBy("path").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+        in_file = Window.partitionBy("path").orderBy("start")
+        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
         before = F.coalesce(F.sum(F.size("lines")).over(earlier), F.lit(0))
         counted = with_lines(chunks.where(is_long)).select("path", "start", before.alias("before"))
         chunks = chunks.where(~is_long).select(*counted.columns).union(counted)
@@ -114,7 +115,8 @@ def write_lines(root: Folder, lines: DataFrame) -> None:
             unfinished = f"{base}/.unfinished-{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as output:
                 while some := list(itertools.islice(rows, 10_000)):
-                    output.write("".join(f"{line}\n" for _, line in some if line is not None).encode())
+                    text = "".join(f"{line}\n" for _, line in some if line is not None)
+                    output.write(text.encode())
             files.create_dir(posixpath.dirname(f"{base}/{path}"))
             files.move(unfinished, f"{base}/{path}")
         yield from ()
@@ -143,7 +145,8 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
 
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))
+        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
+        yield from zip(*columns)
 
 
 def _run(effects: DataFrame) -> None:

@@ -54,7 +54,9 @@ def describe_tables(namespace: Namespace) -> DataFrame:
 def _set_up(namespace: Namespace, data_dir: str) -> DataFrame:
     namespace.create()
     stored = read_stored_tables(namespace.spark, data_dir)
-    namespace.insert({name: rows for name, rows in stored.items() if namespace.read(name).isEmpty()})
+    namespace.insert(
+        {name: rows for name, rows in stored.items() if namespace.read(name).isEmpty()}
+    )
     # Deployments create the tables at every start; the description shows that this is harmless.
     namespace.create()
     return describe_tables(namespace)

@@ -68,6 +68,8 @@ class CloseUsers(StreamJob):
         return self.stored("fixes").where(f"hour IN ({listed or 'NULL'})")
 
 
-def stream_close_users(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_close_users(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Replay the stored points through :class:`CloseUsers`."""
     return CloseUsers(read_owners(spark, data_dir), target).replay(read_points(spark, data_dir))

@@ -30,7 +30,11 @@ class TrackFileLoader(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, root: str, target: str | None = None, max_points: int = MAX_POINTS
+        self,
+        spark: SparkSession,
+        root: str,
+        target: str | None = None,
+        max_points: int = MAX_POINTS,
     ):
         super().__init__(spark, target)
         self.root = root
@@ -67,7 +71,9 @@ class TrackFileLoader(StreamJob):
 
     def catch_up(self, stream: DataFrame) -> None:
         # Left alone, Spark would look up each new file in a task of its own.
-        listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))}
+        listing = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))
+        }
         with default_settings(self.spark, listing):
             super().catch_up(stream)
 
@@ -110,5 +116,5 @@ def stream_load_track_files(
 def _wave_of_arrival(track_files: DataFrame) -> Column:
     """Which of ``REPLAY_BATCHES`` equal stretches of time a file arrived in."""
     second = to_seconds("arrived_at")
-    first, last = track_files.agg(F.min(second), F.max(second)).toDF("first", "last").fillna(0).first()
+    first, last = track_files.agg(F.zeroifnull(F.min(second)), F.zeroifnull(F.max(second))).first()
     return F.floor((second - first) * REPLAY_BATCHES / (last - first + 1))

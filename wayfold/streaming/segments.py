@@ -48,9 +48,13 @@ class DailyDistance(StreamJob):
 class GapAlerts(StreamJob):
     """Raises one alert per activity, as soon as streamed points show a recording gap in it."""
 
-    tables = {"alerts": StreamTable("activity_id bigint, user_id string, transportation_mode string")}
+    tables = {
+        "alerts": StreamTable("activity_id bigint, user_id string, transportation_mode string")
+    }
 
-    def __init__(self, activities: DataFrame, target: str | None = None, min_gap_s: int = GAP_SECONDS):
+    def __init__(
+        self, activities: DataFrame, target: str | None = None, min_gap_s: int = GAP_SECONDS
+    ):
         super().__init__(activities.sparkSession, target)
         self.activities = activities.select("activity_id", "user_id", "transportation_mode")
         self.min_gap_s = min_gap_s
@@ -74,6 +78,8 @@ def stream_daily_distance(
     return DailyDistance(read_owners(spark, data_dir), target).replay(read_points(spark, data_dir))
 
 
-def stream_gap_alerts(spark: SparkSession, data_dir: str, *, target: str | None = None) -> DataFrame:
+def stream_gap_alerts(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
     """Replay the stored points through :class:`GapAlerts`."""
     return GapAlerts(read_activities(spark, data_dir), target).replay(read_points(spark, data_dir))

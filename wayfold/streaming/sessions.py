@@ -21,7 +21,9 @@ def _net_sessions(rows: DataFrame) -> DataFrame:
 
 
 def _net_tracks(rows: DataFrame) -> DataFrame:
-    netted = aggregate_after_join(rows, [*_SESSION, "activity_id"], F.sum("n_points").alias("n_points"))
+    netted = aggregate_after_join(
+        rows, [*_SESSION, "activity_id"], F.sum("n_points").alias("n_points")
+    )
     return netted.where(F.col("n_points") != 0)
 
 
@@ -83,7 +85,8 @@ class UserSessions(StreamJob):
     def _stored_near(self, new: DataFrame) -> DataFrame:
         """The tracks of the stored sessions that lie within reach of their user's new spans."""
         reach = new.groupBy("user_id").agg(
-            (F.min("first") - self.gap_s).alias("after"), (F.max("last") + self.gap_s).alias("before")
+            (F.min("first") - self.gap_s).alias("after"),
+            (F.max("last") + self.gap_s).alias("before"),
         )
         is_near = (F.col("last") > F.col("after")) & (F.col("first") < F.col("before"))
         # This bound reaches the scan, which then skips the files of long-finished sessions.
@@ -92,15 +95,19 @@ class UserSessions(StreamJob):
         return _net_tracks(join_summary(recent, reach, "user_id").where(is_near))
 
     def _in_changed_sessions(self, spans: DataFrame) -> DataFrame:
-        """The spans that share a session with a new one, with its ``run_first`` and ``run_last``."""
+        """The spans in a session with a new one, with its ``run_first`` and ``run_last``."""
         slotted = spans.select("*", run_slot(self.gap_s, "first"))
         slots = slotted.groupBy("user_id", "slot").agg(
-            F.min("first").alias("first"), F.max("last").alias("last"), F.max("is_new").alias("is_new")
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.max("is_new").alias("is_new"),
         )
         session = Window.partitionBy("user_id", "run_first")
         changed = (
             with_runs(slots, ["user_id"], self.gap_s)
-            .withColumns({"run_last": F.max("last").over(session), "is_new": F.max("is_new").over(session)})
+            .withColumns(
+                {"run_last": F.max("last").over(session), "is_new": F.max("is_new").over(session)}
+            )
             .where("is_new")
             .select("user_id", "slot", "run_first", "run_last")
         )

@@ -32,7 +32,8 @@ class UserStandings(StreamJob):
             _newest,
         ),
         "mode_counts": StreamTable(
-            "user_id string, transportation_mode string, n_activities bigint, last_end timestamp_ntz",
+            "user_id string, transportation_mode string, n_activities bigint, "
+            "last_end timestamp_ntz",
             _per_mode,
         ),
     }
@@ -52,7 +53,7 @@ class UserStandings(StreamJob):
             .agg(
                 F.sum("n_activities").alias("n_activities"),
                 F.count("transportation_mode").alias("n_modes"),
-                top_value(F.col("transportation_mode"), F.col("n_activities")).alias("favorite_mode"),
+                top_value("transportation_mode", "n_activities").alias("favorite_mode"),
                 F.max("last_end").alias("last_end"),
             )
         )

@@ -26,7 +26,8 @@ class CellTraffic(StreamJob):
 
     tables = {
         "cell_traffic": StreamTable(
-            "window_start timestamp_ntz, cell_y int, cell_x int, n_points bigint, n_activities bigint",
+            "window_start timestamp_ntz, cell_y int, cell_x int, "
+            "n_points bigint, n_activities bigint",
             _summed,
         )
     }
