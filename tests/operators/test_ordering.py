@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import frame, tuples
-from wayfold.operators.ordering import in_range_blocks, with_previous, with_running_totals
+from wayfold.operators.ordering import Ordered
 
 ORDER = ["second", "id"]
 
@@ -21,39 +21,39 @@ def rows():
 
 
 @pytest.fixture(scope="module")
-def blocks(spark, rows):
-    return in_range_blocks(
-        frame(spark, rows, "second int, id int, user string").repartition(3), ORDER
-    )
+def ordered(spark, rows):
+    table = frame(spark, rows, "second int, id int, user string").repartition(3)
+    return Ordered(table, ORDER, rows_per_block=90)
 
 
-def test_blocks_follow_the_order_and_split_a_hot_value(blocks, rows):
-    numbers = [row[-1] for row in tuples(blocks)]
+def test_blocks_follow_the_order_and_split_a_hot_value(ordered):
+    numbers = [row[-1] for row in tuples(ordered.blocks)]
     assert numbers == sorted(numbers)
-    assert max(map(numbers.count, set(numbers))) < len(rows) / 10
+    assert set(numbers) == set(range(ordered.n_blocks))
+    assert max(map(numbers.count, set(numbers))) <= 90
 
 
-def test_running_totals(blocks, rows):
+def test_running_totals_come_in_order(ordered, rows):
     amounts = {"place": F.lit(1), "total": F.col("second") - 50}
-    totals = tuples(with_running_totals(blocks, ORDER, amounts).select(*ORDER, *amounts))
     expected = enumerate(itertools.accumulate(second - 50 for second, _, _ in rows), start=1)
-    assert [row[2:] for row in totals] == list(expected)
+    assert ordered.with_running_totals(amounts).select(*amounts).collect() == list(expected)
 
 
-def test_previous_row_overall_and_per_user(blocks, rows):
+def test_previous_row_overall_and_per_user(ordered, rows):
     lookups = {"overall": (F.col("id"), []), "own": (F.col("id"), ["user"])}
     expected, last_of_user, last = [], {}, None
     for second, row_id, user in rows:
         expected.append((second, row_id, last, last_of_user.get(user)))
         last = last_of_user[user] = row_id
-    assert tuples(with_previous(blocks, ORDER, lookups).select(*ORDER, *lookups)) == expected
+    assert tuples(ordered.with_previous(lookups).select(*ORDER, *lookups)) == expected
 
 
 def test_a_misleading_guide_changes_no_result(spark):
     names = ["", '"', "\\", "a\nb", "é", "￮", "😀"]
     rows = frame(spark, [(name,) for name in names], "name string")
-    guide = frame(spark, [("\\",), ("zzz",), ("😀😀",)], "name string")
-    numbered = with_running_totals(
-        in_range_blocks(rows, ["name"], spread_like=guide), ["name"], {"n": F.lit(1)}
-    )
+    guide = frame(spark, [("\\",), ("\\",), ("zz",), ("zzz",), ("😀😀",)], "name string")
+    ordered = Ordered(rows, ["name"], spread_like=guide, rows_per_block=1)
+    numbered = ordered.with_running_totals({"n": F.lit(1)})
     assert tuples(numbered.select("n", "name")) == list(enumerate(names, start=1))
+    linked = ordered.with_previous({"before": (F.col("name"), [])})
+    assert tuples(linked) == list(zip(names, [None, *names]))

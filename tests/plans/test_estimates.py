@@ -50,9 +50,8 @@ def test_speed_quantiles_are_within_their_ranks(spark, medium_data):
 
 
 def test_similar_routes_are_exact_and_nearly_all_found(spark, medium_data):
-    exact, found = set(exact_rows("similar_routes", medium_data)), tuples(
-        approx_similar_routes(spark, medium_data)
-    )
+    exact = set(exact_rows("similar_routes", medium_data))
+    found = tuples(approx_similar_routes(spark, medium_data))
     missed = exact - set(found)
     assert len(set(found)) == len(found)
     assert exact.issuperset(found)

@@ -1,7 +1,5 @@
 """What jobs write beside their result, and the shape of their physical plans."""
 
-import re
-
 import pyarrow.parquet as pq
 import pytest
 
@@ -50,13 +48,10 @@ def test_all_points_but_the_spikes_are_written_unchanged(spark, awkward_data, tm
         overlapping_activities,
     ],
 )
-def test_no_global_window_no_nested_loop_and_no_python(plan_of, job):
+def test_no_single_task_no_nested_loop_and_no_python(plan_of, job):
     plan = plan_of(job)
-    assert not re.search(r"windowspecdefinition\((\S+ (ASC|DESC)|specified)", plan)
-    for unwanted in ("CartesianProduct", "NestedLoop", "Python", "Pandas"):
+    for unwanted in ("SinglePartition", "CartesianProduct", "NestedLoop", "Python", "Pandas"):
         assert unwanted not in plan
-    # The one step that runs in a single task chains the blocks of the time order, one row each.
-    assert plan.count("SinglePartition") == (job is global_previous_point)
 
 
 def test_segments_take_one_scan_and_one_shuffle(plan_of):

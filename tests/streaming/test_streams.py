@@ -106,7 +106,6 @@ def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
         ("cut.plt", "malformed", None),
         ("old.plt", "loadable", 2),
     ]
-    assert tuples(
-        loader.store.read("trackpoints").select("id", "activity_id")
-    ) == [(1, 1), (2, 1), (3, 2)]
+    points = loader.store.read("trackpoints")
+    assert tuples(points.select("id", "activity_id")) == [(1, 1), (2, 1), (3, 2)]
     assert loader.store.batches() == ["stream-0", "stream-1"]

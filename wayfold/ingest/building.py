@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.text import stripped
 from wayfold.ingest.parsing import parse_label_lines, parse_track_lines
 from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.ordering import in_range_blocks, with_running_totals
+from wayfold.operators.ordering import Ordered
 from wayfold.sources.delivery import FILE
 from wayfold.sources.scratch import materialize
 
@@ -120,7 +120,8 @@ def with_ids(audited: DataFrame, last: LastIds, order: Sequence[str] = FILE) ->
         "first_point_id": last.point + F.col("points_so_far") - n_points + 1,
         "last_point_id": last.point + F.col("points_so_far"),
     }
-    return with_running_totals(in_range_blocks(files, order), order, amounts).select(
+    counted = Ordered(files, order).with_running_totals(amounts)
+    return counted.select(
         *files.columns, *(F.when(is_loadable(), value).alias(name) for name, value in ids.items())
     )
 

@@ -14,7 +14,7 @@ from wayfold.learning.features import (
     described_activities,
     starts_before,
 )
-from wayfold.operators.ordering import in_range_blocks, with_running_totals
+from wayfold.operators.ordering import Ordered
 from wayfold.session import side_by_side
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_activities, read_points
@@ -81,9 +81,8 @@ def cross_validate_mode_model(
 
 def _folds(rows: DataFrame, n_folds: int) -> DataFrame:
     """Shuffle the users, and deal them out in turn."""
-    order = ["shuffled", "user_id"]
     users = materialize(rows.select(F.xxhash64("user_id").alias("shuffled"), "user_id").distinct())
-    numbered = with_running_totals(in_range_blocks(users, order), order, {"turn": F.lit(1)})
+    numbered = Ordered(users, ["shuffled", "user_id"]).with_running_totals({"turn": F.lit(1)})
     return numbered.select("user_id", ((F.col("turn") - 1) % n_folds + 1).cast("int").alias("fold"))
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.ordering import in_range_blocks
+from wayfold.operators.ordering import Ordered
 from wayfold.sources.scratch import materialize
 
 EDGES_PER_TASK = 250_000
@@ -151,9 +151,7 @@ def _in_blocks(edges: DataFrame, n_edges: int, edges_per_task: int) -> DataFrame
     """Blocks of neighbouring sources, so that many hops stay within one task."""
     if n_edges <= edges_per_task:
         return edges.withColumn("block", F.lit(0))
-    return materialize(
-        in_range_blocks(edges, ["src", "dst"], rows_per_block=edges_per_task, min_blocks=2)
-    )
+    return materialize(Ordered(edges, ["src", "dst"], rows_per_block=edges_per_task).blocks)
 
 
 def _stars(blocks: DataFrame, step: int) -> DataFrame:

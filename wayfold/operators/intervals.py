@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.ordering import in_range_blocks, with_running_totals
+from wayfold.operators.ordering import Ordered
 from wayfold.sources.scratch import materialize
 
 _SLOT_SECONDS = 512
@@ -36,11 +36,12 @@ def overlap_counts(probes: DataFrame, intervals: DataFrame, key: str) -> DataFra
     events = intervals.select(key, "id", F.inline(interval_ends)).unionByName(
         probes.select(key, "id", F.inline(probe_ends))
     )
-    turn, order = F.col("turn"), [key, "second", "turn", "id"]
+    turn = F.col("turn")
     amounts = {"opened": (turn == opens).cast("int"), "closed": (turn == closes).cast("int")}
     signed = F.when(turn == probe_stops, F.col("opened")).otherwise(-F.col("closed"))
     return (
-        with_running_totals(in_range_blocks(events, order), order, amounts)
+        Ordered(events, [key, "second", "turn", "id"])
+        .with_running_totals(amounts)
         .where(turn.isin(probe_starts, probe_stops))
         .groupBy(key, "id")
         .agg(F.sum(signed).alias("n_overlaps"))

@@ -2,11 +2,12 @@
 
 A window without partitions runs in a single task, and a window per user or per hour does
 the same for a hot user or hour. Here the table is cut into blocks of about equal size at
-sampled values of the full sort key, so no value can make a block large. Windows run per
-block, and a summary of each block carries over to the later ones.
+values of the full sort key, so no value can make a block large. Windows run per block, and
+a summary of each block carries over to the later ones.
 
-A row's block depends on nothing but its key, so retried tasks agree with lost ones. The
-sample only balances the blocks; it has no effect on any result.
+The cuts are chosen from a sample of the keys, which only balances the blocks and has no
+effect on any result. Unlike with ``repartitionByRange``, they are fixed before the work
+starts. So the summaries, the windows and any retried task all agree on each row's block.
 """
 
 import itertools
@@ -18,115 +19,114 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-ROWS_PER_BLOCK = 20_000
+from wayfold.session import task_count
+
+ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 2**16
-_MIN_WINDOW_BLOCKS = 32
-_SAMPLES_PER_BLOCK = 16
-
-
-def in_range_blocks(
-    rows: DataFrame,
-    order: Sequence[str],
-    *,
-    spread_like: DataFrame | None = None,
-    rows_per_block: int = ROWS_PER_BLOCK,
-    min_blocks: int = _MIN_WINDOW_BLOCKS,
-) -> DataFrame:
-    """Add ``block``, a number below ``MAX_BLOCKS`` that never falls as the key rises.
-
-    This counts and samples the keys at once. If ``rows`` is costly to compute, pass a
-    cheaper frame whose keys are spread in much the same way as ``spread_like``.
+# Fewer rows than this are not worth a task of their own.
+_LEAST_ROWS_PER_TASK = 5000
+_SAMPLES_PER_BLOCK = 100
+_MAX_SAMPLES = 2**20
+
+
+class Ordered:
+    """Rows that are cut into blocks along a unique ``order``.
+
+    Creating one counts and samples the keys. If ``rows`` is costly to compute, pass a cheaper
+    frame whose keys are spread in much the same way as ``spread_like``.
     """
-    key = F.struct(*order)
-    keys = (rows if spread_like is None else spread_like).select(key.alias("key"))
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        order: Sequence[str],
+        *,
+        spread_like: DataFrame | None = None,
+        rows_per_block: int = ROWS_PER_BLOCK,
+    ):
+        keys = (rows if spread_like is None else spread_like).select(*order)
+        cuts = _cuts(keys, rows_per_block)
+        self.order = list(order)
+        self.n_blocks = len(cuts) + 1
+        self.blocks = _with_block(rows, keys.schema, cuts)
+
+    def with_running_totals(self, amounts: Mapping[str, Column]) -> DataFrame:
+        """Add, under each name, the sum of a whole-number amount up to and including the row.
+
+        The result is in order, both within and across its partitions.
+        """
+        sums = (F.sum(amount).alias(name) for name, amount in amounts.items())
+        # At most MAX_BLOCKS short rows, however large the table is.
+        totals = {row["block"]: row for row in self.blocks.groupBy("block").agg(*sums).collect()}
+        in_block = Window.partitionBy("block").orderBy(*self.order)
+        so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+
+        def running_total(name: str) -> Column:
+            per_block = (totals[b][name] if b in totals else 0 for b in range(self.n_blocks))
+            offsets = json.dumps(list(itertools.accumulate(per_block, initial=0)))
+            before_block = F.get(F.from_json(F.lit(offsets), "array<bigint>"), "block")
+            return before_block + F.sum(amounts[name]).over(so_far)
+
+        running = {name: running_total(name) for name in amounts}
+        totalled = self._one_task_per_block(self.blocks).withColumns(running)
+        return totalled.sortWithinPartitions("block", *self.order).drop("block")
+
+    def with_previous(self, lookups: Mapping[str, tuple[Column, Sequence[str]]]) -> DataFrame:
+        """Add values of each row's predecessor; null where there is none.
+
+        ``lookups`` maps each new column to a value and to the columns in which the predecessor
+        must agree with the row; with none, it is simply the row before. All lookups share one
+        shuffle.
+        """
+        lent = self._lent_rows([list(keys) for _, keys in lookups.values()])
+        own = self.blocks.withColumn("is_own", F.lit(True))
+        padded = own.unionByName(lent.withColumn("is_own", F.lit(False)))
+        previous = {
+            name: F.lag(value).over(Window.partitionBy("block", *keys).orderBy(*self.order))
+            for name, (value, keys) in lookups.items()
+        }
+        compared = self._one_task_per_block(padded).withColumns(previous)
+        return compared.where("is_own").drop("is_own", "block")
+
+    def _lent_rows(self, groupings: list[list[str]]) -> DataFrame:
+        """Each group's last row of a block, moved to the next block in which the group occurs."""
+        keys = sorted(set(itertools.chain(*groupings)))
+        others = [name for name in self.blocks.columns if name not in (*self.order, "block")]
+        next_links = f"slice(chain, 2, {MAX_BLOCKS})"
+        return (
+            self.blocks.groupBy("block", *keys)
+            .agg(F.max(F.struct(*self.order, *others)).alias("row"))
+            .groupingSets([["block", *grouping] for grouping in groupings], "block", *keys)
+            .agg(F.max("row").alias("row"), F.grouping_id().alias("grouping"))
+            .groupBy("grouping", *keys)
+            .agg(F.sort_array(F.collect_list(F.struct("block", "row"))).alias("chain"))
+            .selectExpr(f"inline(zip_with(chain, {next_links}, (a, b) -> struct(b.block, a.row)))")
+            .toDF("block", "row")
+            .where(F.col("block").isNotNull())
+            .select("block", "row.*")
+        )
+
+    def _one_task_per_block(self, rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(self.n_blocks, "block")
+
+
+def _cuts(keys: DataFrame, rows_per_block: int) -> list[str]:
+    """The first key of each block but the first, as JSON, which keeps times free of any zone."""
     n_rows = keys.count()
-    n_blocks = min(MAX_BLOCKS, max(min_blocks, math.ceil(n_rows / rows_per_block)))
-    sample = _sorted_sample(keys, n_rows, n_blocks * _SAMPLES_PER_BLOCK)
-    if not sample:
-        return rows.withColumn("block", F.lit(0))
-
-    # A binary search: each level halves every block at the middle of its share of the sample.
-    pivot_type = T.ArrayType(keys.schema["key"].dataType)
-    rows = rows.withColumns({"sort_key": key, "block": F.lit(0)})
-    for level in range(math.ceil(math.log2(n_blocks))):
-        middles = [sample[int((block + 0.5) / 2**level * len(sample))] for block in range(2**level)]
-        pivots = F.from_json(F.lit(f"[{','.join(middles)}]"), pivot_type)
-        halved = F.expr("2 * block + IF(sort_key >= get(pivots, block), 1, 0)")
-        rows = rows.withColumn("pivots", pivots).withColumn("block", halved)
-    return rows.drop("sort_key", "pivots")
-
-
-def with_running_totals(
-    blocks: DataFrame, order: Sequence[str], amounts: Mapping[str, Column]
-) -> DataFrame:
-    """Add, under each name, the sum of a whole-number amount up to and including the row.
-
-    ``blocks`` comes from :func:`in_range_blocks` with the same, unique, ``order``.
-    """
-    sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]
-    # At most MAX_BLOCKS short rows, however large the table is.
-    totals = {row["block"]: row for row in blocks.groupBy("block").agg(*sums).collect()}
-    so_far = Window.partitionBy("block").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-
-    def before_block(name: str) -> Column:
-        per_block = (totals[b][name] if b in totals else 0 for b in range(max(totals, default=0)))
-        offsets = json.dumps(list(itertools.accumulate(per_block, initial=0)))
-        return F.get(F.from_json(F.lit(offsets), "array<bigint>"), F.col("block"))
-
-    return blocks.withColumns(
-        {name: before_block(name) + F.sum(amount).over(so_far) for name, amount in amounts.items()}
-    )
-
-
-def with_previous(
-    blocks: DataFrame,
-    order: Sequence[str],
-    lookups: Mapping[str, tuple[Column, Sequence[str]]],
-) -> DataFrame:
-    """Add values of each row's predecessor; null where there is none.
-
-    ``blocks`` comes from :func:`in_range_blocks` with the same, unique, ``order``.
-    ``lookups`` maps each new column to a value and to the columns in which the predecessor
-    must agree with the row; with none, it is simply the row before. All lookups share one
-    shuffle.
-    """
-    groupings = sorted({tuple(keys) for _, keys in lookups.values()})
-    all_keys = sorted({key for keys in groupings for key in keys})
-    row = F.struct(*order, *(name for name in blocks.columns if name not in (*order, "block")))
-    tails = blocks.groupBy("block", *all_keys).agg(F.max(row).alias("row"))
-
-    padded = blocks.withColumn("lent", F.lit(False))
-    for keys in groupings:
-        padded = padded.unionByName(_lend_forward(tails, keys).withColumn("lent", F.lit(True)))
-    previous = {
-        name: F.lag(value).over(Window.partitionBy("block", *keys).orderBy(*order))
-        for name, (value, keys) in lookups.items()
-    }
-    return padded.repartition("block").withColumns(previous).where(~F.col("lent")).drop("lent")
-
-
-def _lend_forward(tails: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each group's last row of a block, moved to the next block in which the group occurs."""
-    chain = F.sort_array(F.collect_list(F.struct("block", "row")))
-    handovers = F.zip_with(
-        "chain",
-        F.slice("chain", 2, MAX_BLOCKS),
-        lambda lender, borrower: F.struct(
-            borrower["block"].alias("block"), lender["row"].alias("row")
-        ),
-    )
-    return (
-        tails.groupBy("block", *keys)
-        .agg(F.max("row").alias("row"))
-        .groupBy(*keys)
-        .agg(chain.alias("chain"))
-        .select(F.inline(handovers))
-        .where(F.col("block").isNotNull())
-        .select("block", "row.*")
-    )
-
-
-def _sorted_sample(keys: DataFrame, n_rows: int, size: int) -> list[str]:
-    """About ``size`` keys in order, as JSON, which keeps times clear of Python's zone."""
-    sample = keys.sample(min(1.0, size / max(n_rows, 1)), seed=0).orderBy("key").limit(2 * size)
-    return [key for (key,) in sample.select(F.to_json("key")).collect()]
+    n_tasks = min(task_count(keys.sparkSession), n_rows // _LEAST_ROWS_PER_TASK)
+    n_blocks = min(max(math.ceil(n_rows / rows_per_block), n_tasks, 2), MAX_BLOCKS)
+    size = min(n_blocks * _SAMPLES_PER_BLOCK, _MAX_SAMPLES)
+    drawn = keys.sample(min(size / max(n_rows, 1), 1.0), seed=0).orderBy(*keys.columns)
+    sample = [key for (key,) in drawn.limit(2 * size).select(F.to_json(F.struct("*"))).collect()]
+    return [sample[len(sample) * block // n_blocks] for block in range(1, n_blocks) if sample]
+
+
+def _with_block(rows: DataFrame, key_type: T.StructType, cuts: list[str]) -> DataFrame:
+    """Add ``block``, the number of cuts up to the row's key, found by binary search."""
+    rows = rows.withColumns({"sort_key": F.struct(*key_type.names), "block": F.lit(0)})
+    for level in reversed(range(len(cuts).bit_length())):
+        middles = ",".join(cuts[2**level - 1 :: 2 ** (level + 1)])
+        middle = F.get(F.from_json(F.lit(f"[{middles}]"), T.ArrayType(key_type)), "block")
+        upper_half = F.when(F.col("sort_key") >= middle, 1).otherwise(0)
+        rows = rows.withColumn("block", F.expr("2 * block") + upper_half)
+    return rows.drop("sort_key")

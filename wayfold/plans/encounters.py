@@ -24,6 +24,7 @@ from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
+_CROWD_POINTS = 200
 _CROWD_PROBE_SHARE = 0.05
 
 
@@ -50,14 +51,12 @@ def close_user_count(
     Whoever stood in a crowd has certainly had one, so a crowd is settled without forming
     its pairs. The contacts of all other users are searched for in full.
     """
-    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
-    certain = _users_in_crowds(points, owners, closeness).withColumn("is_certain", F.lit(True))
-    marked = materialize(join_summary(owners, certain, "user_id", "left"))
-    found = contacts(
-        user_fixes(points, marked, "is_certain"), closeness, involving=F.isnull("is_certain")
-    )
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir).dropna()
+    marked = _marking_crowds(points, owners, closeness)
+    fixes = user_fixes(points, marked, "in_crowd")
+    found = contacts(fixes, closeness, involving=~F.col("in_crowd"))
     met = found.select(F.explode(F.array("user_a", "user_b")))
-    users = marked.where("is_certain").select("user_id").union(met)
+    users = marked.where("in_crowd").select("user_id").union(met)
     return users.agg(F.count_distinct("user_id").alias("user_count"))
 
 
@@ -149,24 +148,24 @@ def _read_fixes(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also)
 
 
-def _users_in_crowds(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
-    """All users of the crowded spots, a spot being so small that any two points in it are close.
+def _marking_crowds(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
+    """Add to the owners whether the user was ever ``in_crowd``.
 
-    A crowd shows even among a few of the points. Overlooking one costs time, but no user.
+    A crowd is many points, of several users, in a spot so small that any two are close. It
+    shows even among a few of the points, and overlooking one costs time, but no user.
     """
     spot = F.struct(tight_cell(closeness.metres), run_slot(closeness.seconds + 1))
-    owners = owners.where(F.col("user_id").isNotNull())
 
     def visits(some_points: DataFrame) -> DataFrame:
         timed = some_points.where(is_located()).withColumn("second", to_seconds("date_time"))
         return timed.select("activity_id", spot.alias("spot"))
 
-    crowded = materialize(
-        visits(points.sample(_CROWD_PROBE_SHARE, seed=0))
-        .join(owners, "activity_id")
-        .groupBy("spot")
-        .agg((F.min("user_id") < F.max("user_id")).alias("is_shared"))
-        .where("is_shared")
-    )
-    tracks = visits(points).join(crowded, "spot").select("activity_id").distinct()
-    return tracks.join(owners, "activity_id").select("user_id").distinct()
+    user = F.xxhash64("user_id")
+    is_crowd = (F.min(user) < F.max(user)) & (F.count("*") >= _CROWD_POINTS * _CROWD_PROBE_SHARE)
+    probed = visits(points.sample(_CROWD_PROBE_SHARE, seed=0)).join(owners, "activity_id")
+    crowds = materialize(probed.groupBy("spot").agg(is_crowd.alias("is_crowd")).where("is_crowd"))
+    if crowds.isEmpty():
+        return owners.withColumn("in_crowd", F.lit(False))
+    tracks = visits(points).join(crowds, "spot").select("activity_id").distinct()
+    users = tracks.join(owners, "activity_id").select("user_id", F.lit(True).alias("in_crowd"))
+    return materialize(join_summary(owners, users.distinct(), "user_id", "left").fillna(False))

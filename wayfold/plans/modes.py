@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import duration_s, folded_mode, is_labeled
 from wayfold.functions.aggregates import top_value
 from wayfold.functions.clock import month_of, seconds_between
-from wayfold.operators.ordering import in_range_blocks, with_previous
+from wayfold.operators.ordering import Ordered
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_activities
 
@@ -77,7 +77,8 @@ def mode_transitions(spark: SparkSession, data_dir: str, *, max_wait_s: int = 18
     activities = activities.select(*order, "end_date_time", folded_mode())
     before = F.struct("user_id", "end_date_time", "transportation_mode")
     transfers = materialize(
-        with_previous(in_range_blocks(activities, order), order, {"before": (before, [])})
+        Ordered(activities, order)
+        .with_previous({"before": (before, [])})
         .where(F.col("before.user_id") == F.col("user_id"))
         .select(
             F.col("before.transportation_mode").alias("from_mode"),

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import seconds_between
 from wayfold.functions.geo import EARTH_RADIUS_KM, great_circle
-from wayfold.operators.ordering import in_range_blocks, with_previous, with_running_totals
-from wayfold.sources.scratch import new_folder
+from wayfold.operators.ordering import Ordered
+from wayfold.sources.scratch import new_folder, save
 from wayfold.sources.tables import read_activities, read_owners, read_points
 
 _ORDER = ["date_time", "activity_id", "seq"]
-_ROWS_PER_FILE = 4_000_000
 
 
 def global_previous_point(
@@ -32,8 +31,8 @@ def global_previous_point(
     own_gap_s = F.when(user.isNotNull(), seconds_between("own_previous_time", "date_time"))
     follows_other = ~user.eqNullSafe(F.col("previous.user_id"))
     is_close = follows_other & (own_gap_s <= max_s) & (distance_km <= max_km)
-    blocks = in_range_blocks(owned, _ORDER, spread_like=points)
-    return with_previous(blocks, _ORDER, lookups).select(
+    compared = Ordered(owned, _ORDER, spread_like=points).with_previous(lookups)
+    return compared.select(
         F.col("id").alias("point_id"),
         user,
         F.col("previous.id").alias("previous_point_id"),
@@ -60,23 +59,19 @@ def time_ordered_export(
 ) -> DataFrame:
     """Export the points with their user and mode, numbered from 1 in the overall order.
 
-    Each stretch of the order is one file in a folder ``<target>/part=<five digits>``, so
-    the files hold the rows in order when they are read by name.
+    The files in ``target``, read in the order of their names, give the rows in that order.
     """
-    target = target or new_folder(spark, "time-ordered")
     points = read_points(spark, data_dir)
     owned = points.join(read_activities(spark, data_dir), "activity_id")
-    blocks = in_range_blocks(owned, _ORDER, spread_like=points, rows_per_block=_ROWS_PER_FILE)
-    export = with_running_totals(blocks, _ORDER, {"position": F.lit(1)}).select(
+    numbered = Ordered(owned, _ORDER, spread_like=points).with_running_totals({"n": F.lit(1)})
+    export = numbered.select(
         F.col("id").alias("point_id"),
-        "position",
+        F.col("n").alias("position"),
         "user_id",
         "transportation_mode",
         "date_time",
         "lat",
         "lon",
         "altitude",
-        F.lpad(F.col("block").cast("string"), 5, "0").alias("part"),
     )
-    export.sortWithinPartitions("part", "position").write.partitionBy("part").parquet(target)
-    return spark.read.schema(export.schema).parquet(target).drop("part")
+    return save(export, target or new_folder(spark, "time-ordered"))
