@@ -64,6 +64,7 @@ def _tracks(tables: Tables) -> None:
         tables.track(
             user, "taxi", [Fix(DAY, lat, lon), Fix(DAY + 9, 0.0, -0.0 if user == "c" else 0.0)]
         )
+    tables.points(tables.activity("b", "run", 7000, 7100), [Fix(7000), Fix(7050, lat=10.001)])
     tables.points(None, [Fix(0), Fix(900), Fix(900, seq=0)])
     tables.points(999, [Fix(0), Fix(900, lat=11)])
 

@@ -45,8 +45,8 @@ def test_map_cells_count_downwards_and_survive_their_key(spark):
     places = frame(
         spark, [(-90, 180), (-0.001, -180), (-0.001, 0.001), (0, -0.011)], "lat double, lon double"
     )
-    key = geo.cell_key(*geo.map_cell(100))
-    cells = places.orderBy(key).select(*geo.cell_of_key(key)).collect()
+    keys = places.select(*geo.map_cell(100)).select(geo.cell_key().alias("key"))
+    cells = keys.select(*geo.cell_of_key("key")).collect()
     assert cells == [(-9000, 18000), (-1, -18000), (-1, 0), (0, -2)]
 
 

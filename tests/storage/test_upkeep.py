@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from tests.rows import Fix, Tables, tuples
+from tests.rows import Fix, Tables, at, tuples
 from wayfold.schema import STORED_TABLES
 from wayfold.sources.tables import read_stored_tables
+from wayfold.storage.bounds import repair_activity_bounds
 from wayfold.storage.by_day import PointsByDay
 from wayfold.storage.constraints import ConstraintError, constraint_violations, require_constraints
 from wayfold.storage.duplicates import remove_duplicate_activities
@@ -66,3 +67,19 @@ def test_one_day_is_replaced_and_read_without_touching_the_others(spark, tmp_pat
     assert tuples(table.read()) == tuples(points.where("id != 3"))
     assert table.read(first).inputFiles() == files_of_first
     assert all(f"point_date={second}" in file for file in table.read(second).inputFiles())
+
+
+def test_bounds_are_repaired_in_place_and_only_once(spark, tmp_path):
+    tables = Tables()
+    tables.points(tables.activity("a", "Bus", 0, 60), [Fix(30), Fix(0), Fix(20)])
+    tables.activity("a", None, 5, 6)
+    data_dir = tables.write(tmp_path)
+    changes = repair_activity_bounds(spark, data_dir, target=data_dir)
+    assert tuples(changes) == [(1, at(0), at(60), at(30), at(20))]
+    assert tuples(repair_activity_bounds(spark, data_dir, target=data_dir)) == []
+    stored = read_stored_tables(spark, data_dir)
+    assert tuples(stored["activities"]) == [
+        (1, "a", "Bus", at(30), at(20)),
+        (2, "a", None, at(5), at(6)),
+    ]
+    assert stored["trackpoints"].count() == 3

@@ -60,6 +60,20 @@ def test_a_crash_loses_nothing_and_repeats_nothing(
     assert_matches_sql(job.result(), expected_sql(name), awkward_data)
 
 
+def test_a_complete_track_leaves_little_state(spark, tmp_path):
+    tables = Tables()
+    tables.track("a", None, [Fix(second, lat=second**0.5) for second in range(4000)])
+    data_dir = tables.write(tmp_path / "data")
+    job = DailyDistance(read_owners(spark, data_dir), str(tmp_path / "target"))
+    assert job.replay(read_points(spark, data_dir), n_batches=2).first().n_segments == 3999
+
+    def state_bytes(version):
+        files = (tmp_path / "target/_checkpoint/state").rglob(f"{version}.changelog")
+        return sum(file.stat().st_size for file in files)
+
+    assert 0 < state_bytes(2) < state_bytes(1) / 20
+
+
 def test_points_without_a_user_are_set_aside_unchanged(spark, awkward_data):
     points, owners = read_points(spark, awkward_data), read_owners(spark, awkward_data)
     job = UniquePoints(owners)

@@ -17,6 +17,9 @@ EARTH_RADIUS_M = EARTH_RADIUS_KM * 1000
 
 AXES = ("x", "y", "z")
 
+# The low bits of a cell's key, which give its place within its square.
+SQUARE_BITS = 12
+
 # Added to search bounds. It is far more than the floating-point error of a coordinate.
 SLACK_M = 0.001
 
@@ -84,14 +87,19 @@ def map_cell(
     )
 
 
-def cell_key(y: Column, x: Column) -> Column:
-    """A map cell as one number, which sorts by row and then by column."""
-    return y.cast("long") * 2**32 + x + 2**31
+def cell_key(name: str = "cell") -> Column:
+    """The map cell in ``<name>_y`` and ``<name>_x`` as one number.
+
+    The cells of a square of 64 by 64 get consecutive numbers, so a range of numbers tends to
+    hold whole towns. Shifting a key right by ``SQUARE_BITS`` gives a number for its square.
+    """
+    y, x = f"bigint({name}_y)", f"({name}_x + {2**31}L)"
+    return F.expr(f"({y} >> 6 << 38) + ({x} >> 6 << 12) + (({y} & 63) << 6) + ({x} & 63)")
 
 
-def cell_of_key(key: Column, name: str = "cell") -> tuple[Column, Column]:
-    """Columns ``<name>_y`` and ``<name>_x`` back from a :func:`cell_key`."""
+def cell_of_key(key: str, name: str = "cell") -> tuple[Column, Column]:
+    """Columns ``<name>_y`` and ``<name>_x`` back from the :func:`cell_key` in a column."""
     return (
-        F.shiftright(key, 32).cast("int").alias(f"{name}_y"),
-        (F.pmod(key, F.lit(2**32)) - 2**31).cast("int").alias(f"{name}_x"),
+        F.expr(f"int(({key} >> 38 << 6) + (({key} >> 6) & 63)) AS {name}_y"),
+        F.expr(f"int((pmod({key} >> 12, {2**26}) << 6) + ({key} & 63) - {2**31}L) AS {name}_x"),
     )

@@ -13,10 +13,10 @@ from wayfold.ingest.building import (
 )
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import covered_rows, overlap_counts
-from wayfold.schema import STORED_TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.delivery import PackedDelivery
 from wayfold.sources.scratch import materialize, new_folder
+from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_owners, read_points, read_table
 
 
@@ -30,8 +30,9 @@ def merge_late_labels(
 ) -> DataFrame:
     """Give stored activities the mode of a label that matches them exactly.
 
-    Writes ``<target>/activities.parquet``, and returns each activity's old and new mode with
-    the ``action``: 'no_label', 'filled', 'same' or 'changed'.
+    The table is published in the data folder ``target``, which may be ``data_dir`` itself.
+    Returns each activity's old and new mode with the ``action``: 'no_label', 'filled', 'same'
+    or 'changed'.
     """
     labels = winning_labels(read_table(spark, data_dir, "label_lines"))
     labels = labels.select(*INTERVAL, F.col("transportation_mode").alias("label"))
@@ -47,8 +48,8 @@ def merge_late_labels(
     )
     outcome = {"transportation_mode": F.coalesce(label, old), "action": action}
     updated = join_summary(activities, labels, INTERVAL, "left").withColumns(outcome)
-    target = target or new_folder(spark, "relabeled")
-    updated.select(*STORED_TABLES["activities"].names).write.parquet(f"{target}/activities.parquet")
+    store = TableStore(spark, target or new_folder(spark, "relabeled"))
+    store.replace("relabel", {"activities": updated})
     return updated.select(F.col("id").alias("activity_id"), old, "transportation_mode", "action")
 
 

@@ -87,8 +87,8 @@ def predict_destination(
             "user_id",
             starts_before(test_from).alias("is_earlier"),
             F.floor(F.hour("start_date_time") / _HOURS_PER_DAY_PART).cast("int").alias("day_part"),
-            cell_key(F.col("origin_y"), F.col("origin_x")).alias("origin"),
-            cell_key(F.col("dest_y"), F.col("dest_x")).alias("dest"),
+            cell_key("origin").alias("origin"),
+            cell_key("dest").alias("dest"),
         )
     )
     model = save(fit_destinations(trips.where("is_earlier")), f"{target}/model")
@@ -98,7 +98,7 @@ def predict_destination(
         .select(
             "activity_id",
             "user_id",
-            *cell_of_key(F.col("dest"), "dest"),
-            *cell_of_key(F.col("predicted"), "predicted"),
+            *cell_of_key("dest", "dest"),
+            *cell_of_key("predicted", "predicted"),
         )
     )

@@ -132,10 +132,11 @@ class _BlockedGraph:
     def __init__(self, edges: DataFrame, edges_per_task: int):
         edges = materialize(edges)
         self.edges = _in_blocks(edges, edges.count(), edges_per_task)
+        self._homes = materialize(self.edges.select(F.col("src").alias("node"), "block").distinct())
 
     def route(self, nodes: DataFrame) -> DataFrame:
         """A copy of each node's row for every ``block`` with an edge out of that node."""
-        return nodes.join(self.edges.select(F.col("src").alias("node"), "block").distinct(), "node")
+        return nodes.join(self._homes, "node")
 
     def run_pass(self, seeds: DataFrame, settle: Callable, like: DataFrame) -> DataFrame | None:
         """``settle(edges, seeds)`` for every block with seeds; None if there are no seeds."""

@@ -15,7 +15,8 @@ from wayfold.operators.tracks import (
     with_running_count,
     with_steps,
 )
-from wayfold.sources.scratch import materialize, new_folder, save
+from wayfold.sources.scratch import materialize, new_folder
+from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_points
 
 
@@ -25,18 +26,17 @@ def speed_spikes(
     """Single fixes that jump away from their track and back again.
 
     A spike is reached and left faster than ``max_kmh``, though its two neighbours are not
-    that far apart. The spikes go to ``<target>/spikes.parquet``, and all other points go
-    unchanged to ``<target>/trackpoints.parquet``.
+    that far apart. All other points are published, unchanged, in the data folder ``target``,
+    which may be ``data_dir`` itself.
     """
 
     def speed(start: str, end: str) -> Column:
         seconds = F.abs(seconds_between(f"{start}date_time", f"{end}date_time"))
         return speed_kmh(track_km(start, end), F.greatest(seconds, F.lit(1)))
 
-    target = target or new_folder(spark, "despiked")
     points = read_points(spark, data_dir)
     speed_in, speed_out = speed("previous_", ""), speed("", "next_")
-    spikes = (
+    spikes = materialize(
         with_neighbours(points.where(is_located()), ["id", "lat", "lon", "date_time"])
         .where((speed_in > max_kmh) & (speed_out > max_kmh))
         .where(speed("previous_", "next_") <= max_kmh)
@@ -48,9 +48,9 @@ def speed_spikes(
             speed_out.alias("speed_out_kmh"),
         )
     )
-    spikes = save(spikes, f"{target}/spikes.parquet")
     kept = points.join(spikes.select(F.col("point_id").alias("id")), "id", "left_anti")
-    kept.write.parquet(f"{target}/trackpoints.parquet")
+    store = TableStore(spark, target or new_folder(spark, "despiked"))
+    store.replace("despike", {"trackpoints": kept})
     return spikes
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
-from wayfold.functions.geo import AXES, cartesian, cell_key, is_located, map_cell
+from wayfold.functions.geo import AXES, SQUARE_BITS, cartesian, cell_key, is_located, map_cell
 from wayfold.operators.graphs import connected_components
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
@@ -17,8 +17,6 @@ from wayfold.sources.tables import read_owners, read_points
 _TWO_TRACKS = ["activity_a", "activity_b", "user_a", "user_b"]
 
 _ROUTE_CELLS_PER_DEGREE = 1000
-# Routes are compared in squares of 2^7 by 2^7 cells.
-_ROUTE_SHARD_BITS = 7
 
 # Loggers take a fix about once a minute or more often, so this allows for one missed fix.
 _MAX_SILENCE_S = 150
@@ -116,13 +114,12 @@ def approx_similar_routes(
     Every reported similarity is exact, and equal routes are always found. Of the other
     pairs at the default threshold, about three in a thousand are missed.
     """
-    y, x = F.col("cell_y"), F.col("cell_x")
-    shard = cell_key(F.shiftright(y, _ROUTE_SHARD_BITS), F.shiftright(x, _ROUTE_SHARD_BITS))
+    key = cell_key()
     cells = (
         read_points(spark, data_dir)
         .where(F.col("activity_id").isNotNull() & is_located())
         .select(F.col("activity_id").alias("id"), *map_cell(_ROUTE_CELLS_PER_DEGREE))
-        .select("id", shard.alias("shard"), cell_key(y, x).alias("item"))
+        .select("id", F.shiftright(key, SQUARE_BITS).alias("shard"), key.alias("item"))
     )
     return similar_sets(cells, min_jaccard, min_cells).toDF("activity_a", "activity_b", "jaccard")
 

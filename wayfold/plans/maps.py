@@ -1,4 +1,4 @@
-"""Where the points lie: heat maps, busy cells, visitors and visits to a place."""
+"""Where the points lie: heat and speed maps, busy cells, visitors and visits to a place."""
 
 import datetime
 from collections.abc import Sequence
@@ -6,10 +6,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import month_of
+from wayfold.functions.activity import folded_mode, is_labeled
+from wayfold.functions.clock import month_of, speed_kmh
 from wayfold.functions.geo import SLACK_M, degrees_of_latitude, is_located, map_cell, metres_between
+from wayfold.operators.tracks import GAP_SECONDS, located_segments
 from wayfold.sources.scratch import materialize, new_folder, save
-from wayfold.sources.tables import read_owners, read_points
+from wayfold.sources.tables import read_activities, read_owners, read_points
 
 _CELL = ["cell_y", "cell_x"]
 # 2^14 registers give a standard error below 1%; small sets are kept nearly exactly.
@@ -45,6 +47,32 @@ def density_grid(
     )
 
 
+def speed_map(
+    spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100, max_kmh: float = 200.0
+) -> DataFrame:
+    """How fast each mode gets through each map cell: its distance there over its time there.
+
+    A segment counts in the cell where it starts. Recording gaps are left out, and so are
+    segments faster than ``max_kmh``, which on the ground are GPS jumps.
+    """
+    km, seconds = F.col("distance_km"), F.col("elapsed_s")
+    passages = (
+        located_segments(read_points(spark, data_dir))
+        .where((seconds < GAP_SECONDS) & (speed_kmh(km, seconds) <= max_kmh))
+        .groupBy("activity_id", *map_cell(cells_per_degree, at="from_"))
+        .agg(F.sum(km).alias("distance_km"), F.sum(seconds).alias("elapsed_s"))
+    )
+    return (
+        passages.join(read_activities(spark, data_dir).where(is_labeled()), "activity_id")
+        .groupBy(*_CELL, folded_mode())
+        .agg(
+            F.count("*").alias("n_activities"),
+            F.sum(seconds).alias("total_s"),
+            speed_kmh(F.sum(km), F.sum(seconds)).alias("speed_kmh"),
+        )
+    )
+
+
 def approx_busy_cells(
     spark: SparkSession, data_dir: str, *, min_share: float = 0.0005, cells_per_degree: int = 100
 ) -> DataFrame:

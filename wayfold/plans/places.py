@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.activity import duration_s
+from wayfold.functions.aggregates import top_value
+from wayfold.functions.clock import day_of
 from wayfold.functions.geo import cell_key, cell_of_key
 from wayfold.operators.density import density_clusters
 from wayfold.operators.graphs import cheapest_paths, page_rank
@@ -31,6 +33,34 @@ def origin_destination_flows(
     return counts.join(medians.withColumnRenamed("median", "median_duration_s"), flow)
 
 
+def home_cells(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100) -> DataFrame:
+    """The map cell in which each user's days most often begin or end; ties go to the least.
+
+    Each of the user's ``n_days`` with a trip names two cells, and ``share`` is the winner's
+    part of those. A low share marks a nomad, or an account that several people use.
+    """
+    turn = F.struct("start_date_time", "activity_id")
+    origin, dest = (
+        F.struct(F.col(f"{end}_y").alias("cell_y"), F.col(f"{end}_x").alias("cell_x"))
+        for end in ("origin", "dest")
+    )
+    votes = (
+        end_cells(read_points(spark, data_dir), cells_per_degree)
+        .join(read_activities(spark, data_dir).dropna(subset="user_id"), "activity_id")
+        .groupBy("user_id", day_of("start_date_time"))
+        .agg(F.array(F.min_by(origin, turn), F.max_by(dest, turn)).alias("cells"))
+        .select("user_id", F.explode("cells").alias("cell"))
+        .groupBy("user_id", "cell")
+        .count()
+    )
+    homes = votes.groupBy("user_id").agg(
+        top_value("cell", "count").alias("home"),
+        (F.sum("count") / 2).cast("long").alias("n_days"),
+        (F.max("count") / F.sum("count")).alias("share"),
+    )
+    return homes.select("user_id", "home.*", "n_days", "share")
+
+
 def place_clusters(
     spark: SparkSession, data_dir: str, *, radius_m: float = 100.0, min_visits: int = 5
 ) -> DataFrame:
@@ -46,7 +76,7 @@ def place_rank(
     """The importance of each map cell: its PageRank, with links weighted by their trips."""
     moves = _moves_between_cells(read_points(spark, data_dir), cells_per_degree)
     links = moves.groupBy("src", "dst").agg(F.count("*").alias("weight"))
-    return page_rank(links, damping).select(*cell_of_key(F.col("node")), "score")
+    return page_rank(links, damping).select(*cell_of_key("node"), "score")
 
 
 def fastest_connections(
@@ -69,11 +99,12 @@ def fastest_connections(
     busiest = (
         links.groupBy(F.col("src").alias("node"))
         .agg(F.sum("n").alias("n"))
-        .orderBy(F.desc("n"), "node")
+        .select("node", "n", *cell_of_key("node"))
+        .orderBy(F.desc("n"), "cell_y", "cell_x")
         .limit(1)
     )
     return cheapest_paths(links, busiest).select(
-        *cell_of_key(F.col("node")), F.col("cost").alias("travel_s"), F.col("legs").alias("n_trips")
+        *cell_of_key("node"), F.col("cost").alias("travel_s"), F.col("legs").alias("n_trips")
     )
 
 
@@ -83,8 +114,8 @@ def _moves_between_cells(points: DataFrame, cells_per_degree: int) -> DataFrame:
         end_cells(points, cells_per_degree)
         .select(
             "activity_id",
-            cell_key(F.col("origin_y"), F.col("origin_x")).alias("src"),
-            cell_key(F.col("dest_y"), F.col("dest_x")).alias("dst"),
+            cell_key("origin").alias("src"),
+            cell_key("dest").alias("dst"),
         )
         .where(F.col("src") != F.col("dst"))
     )

@@ -5,14 +5,22 @@ from pyspark.sql import functions as F
 
 from wayfold.functions import altitude
 from wayfold.functions.activity import registration
-from wayfold.functions.clock import EPOCH_DAY_NUMBER, SECONDS_PER_DAY, to_seconds
-from wayfold.functions.geo import is_located
+from wayfold.functions.clock import (
+    EPOCH_DAY_NUMBER,
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    seconds_between,
+    to_seconds,
+)
+from wayfold.functions.geo import is_located, track_km
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import overlap_counts
+from wayfold.operators.ordering import Ordered
 from wayfold.operators.tracks import (
     GAP_SECONDS,
     in_blocks,
     recording_gaps,
+    track_ends,
     with_neighbours,
     with_running_count,
 )
@@ -139,3 +147,32 @@ def overlapping_activities(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(besides_itself > 0)
         .select(F.col("id").alias("activity_id"), "user_id", besides_itself.alias("n_overlaps"))
     )
+
+
+def unrecorded_moves(
+    spark: SparkSession, data_dir: str, *, min_km: float = 1.0, max_kmh: float = 1000.0
+) -> DataFrame:
+    """Activities that start more than ``min_km`` from where their user's previous one ended.
+
+    Each stands for a trip that is missing from the record. A move ``is_impossible`` if the
+    rest of the way takes more than ``max_kmh``, which gives away a shared account.
+    """
+    order = ["user_id", "start_date_time", "activity_id"]
+    activities = read_activities(spark, data_dir).select(*order, "end_date_time").dropna()
+    trips = materialize(activities.join(track_ends(read_points(spark, data_dir)), "activity_id"))
+    before = F.struct("user_id", "activity_id", "end_date_time", "dest_lat", "dest_lon")
+    reach_km = min_km + max_kmh * F.abs("pause_s") / SECONDS_PER_HOUR
+    return (
+        Ordered(trips, order)
+        .with_previous({"before": (before, [])})
+        .where(F.col("before.user_id") == F.col("user_id"))
+        .select(
+            "user_id",
+            F.col("before.activity_id").alias("previous_id"),
+            "activity_id",
+            seconds_between("before.end_date_time", "start_date_time").alias("pause_s"),
+            track_km("before.dest_", "origin_").alias("distance_km"),
+        )
+        .where(F.col("distance_km") > min_km)
+        .withColumn("is_impossible", F.col("distance_km") > reach_km)
+    )

@@ -8,8 +8,9 @@ So a batch writes a fresh folder under each table and then creates one empty mar
     <root>/_published/000000002.2024-04-09.<random>
 
 Readers take only folders with a marker, and the markers double as the record of finished
-work. Nothing is renamed, overwritten or deleted, so this holds on object stores as well.
-A store takes one writer at a time.
+work. A plain ``<root>/<table>.parquet`` counts as the table's rows before the first batch.
+Nothing is renamed, overwritten or deleted, so this holds on object stores as well. A store
+takes one writer at a time.
 """
 
 import uuid
@@ -18,7 +19,7 @@ from collections.abc import Collection, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wayfold.schema import TABLES
+from wayfold.schema import STORED_TABLES, TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.folders import Folder
 
@@ -39,9 +40,9 @@ class TableStore:
         return [attempt.split(".", 1)[1].rsplit(".", 1)[0] for attempt in self._markers.names()]
 
     def require_new(self) -> None:
-        """Fail if a batch was already published here."""
-        if self.batches():
-            raise FileExistsError(f"{self.root} already holds published tables")
+        """Fail if there are tables here already."""
+        if self.batches() or any(self.folders(table) for table in STORED_TABLES):
+            raise FileExistsError(f"{self.root} already holds tables")
 
     def begin(self, batch: str) -> str:
         """Start an attempt at a batch. It stays invisible until it is published."""
@@ -76,16 +77,21 @@ class TableStore:
         """Stage a batch and publish it."""
         self.publish(self.stage(batch, tables, replacing))
 
+    def replace(self, batch: str, tables: Mapping[str, DataFrame]) -> None:
+        """Commit a batch whose rows take the place of all earlier ones of their tables."""
+        self.commit(batch, tables, replacing=tables)
+
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now, oldest first."""
         published = set(self._markers.names())
-        current = []
-        for name in Folder(self.spark, f"{self.root}/{table}").names():
+        plain = f"{self.root}/{table}.parquet"
+        current = [plain] if Folder(self.spark, plain).exists() else []
+        for name in Folder(self.spark, f"{self.root}/{table}").names() if published else ():
             if name in published:
-                current.append(name)
+                current.append(self.path(name, table))
             elif name.removesuffix(_WHOLE) in published:
-                current = [name]
-        return [self.path(name, table) for name in current]
+                current = [self.path(name, table)]
+        return current
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's published rows. Only tables other than the standard ones need a schema."""

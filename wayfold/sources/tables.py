@@ -7,7 +7,7 @@ from wayfold.sources.store import TableStore
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table, from ``<data_dir>/<name>.parquet`` or from a loader's target folder."""
+    """A whole table: ``<data_dir>/<name>.parquet``, or what jobs have published in that folder."""
     store = TableStore(spark, data_dir)
     if store.batches():
         return store.read(name)

@@ -30,8 +30,8 @@ def remove_duplicate_activities(
 ) -> DataFrame:
     """Write activities and points without the repeated activities, and list what was removed.
 
-    Both tables are published together in the data folder ``target``. That may be ``data_dir``
-    itself if a loader made it.
+    Both tables are published together in the data folder ``target``, which may be ``data_dir``
+    itself.
     """
     activities, points = read_table(spark, data_dir, "activities"), read_points(spark, data_dir)
     surplus = materialize(surplus_activities(activities))
@@ -39,8 +39,7 @@ def remove_duplicate_activities(
         "activities": activities.join(surplus.toDF("id", "kept_id"), "id", "left_anti"),
         "trackpoints": points.join(surplus, "activity_id", "left_anti"),
     }
-    store = TableStore(spark, target or new_folder(spark, "deduplicated"))
-    store.commit("deduplicate", cleaned, replacing=cleaned)
+    TableStore(spark, target or new_folder(spark, "deduplicated")).replace("deduplicate", cleaned)
 
     sizes = points.groupBy("activity_id").agg(F.count("*").alias("n_points_removed"))
     return surplus.join(sizes, "activity_id", "left").fillna(0, ["n_points_removed"])
