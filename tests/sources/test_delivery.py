@@ -6,7 +6,7 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery
 from wayfold.sources.folders import Folder
-from wayfold.sources.text_files import read_lines
+from wayfold.sources.text_files import read_lines, write_lines
 
 
 def test_a_delivery_is_the_same_after_unpacking(spark, awkward_data, tmp_path):
@@ -56,6 +56,13 @@ def test_stray_files_and_missing_folders_are_passed_over(spark, tmp_path):
     assert tuples(tree.track_files) == tuples(tree.label_lines) == []
 
 
+def test_a_name_cannot_lead_out_of_the_root(spark, tmp_path):
+    lines = frame(spark, [("../outside", 1, "text")], "path string, line_no int, line string")
+    with pytest.raises(Exception, match="not a plain path"):
+        write_lines(Folder(spark, tmp_path / "root"), lines)
+    assert not (tmp_path / "outside").exists()
+
+
 def test_a_missing_root_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         tuples(DeliveryTree(spark, tmp_path / "mistyped").user_dirs)

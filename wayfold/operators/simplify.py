@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from wayfold.functions.geo import EARTH_RADIUS_M, is_located
 from wayfold.operators.pieces import dot, in_pieces, map_pieces, unit_vectors
 
-PIECE_POINTS = 32_768
+PIECE_POINTS = 16_384
 
 
 def simplified(

@@ -21,6 +21,7 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.icu.caseMappings.enabled": "false",
 }
 
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -59,8 +60,11 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
 
 
 def task_count(spark: SparkSession) -> int:
-    """How many tasks the session's owner wants a stage to have."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """How many tasks a stage should have: as configured, or on one machine one for each core."""
+    context = spark.sparkContext
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
+        return context.defaultParallelism
+    return int(spark.conf.get(PARTITIONS_SETTING))
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:

@@ -112,13 +112,13 @@ def write_lines(root: Folder, lines: DataFrame) -> None:
     def write_each(batches: Batches) -> Batches:
         files, base = _connect(uri)
         for path, rows in itertools.groupby(_rows(batches), key=operator.itemgetter(0)):
-            unfinished = f"{base}/.unfinished-{uuid.uuid4().hex}"
+            finished, unfinished = _inside(base, path), f"{base}/.unfinished-{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as output:
                 while some := list(itertools.islice(rows, 10_000)):
                     text = "".join(f"{line}\n" for _, line in some if line is not None)
                     output.write(text.encode())
-            files.create_dir(posixpath.dirname(f"{base}/{path}"))
-            files.move(unfinished, f"{base}/{path}")
+            files.create_dir(posixpath.dirname(finished))
+            files.move(unfinished, finished)
         yield from ()
 
     root.create()
@@ -133,7 +133,7 @@ def create_folders(root: Folder, folders: DataFrame) -> None:
     def create_each(batches: Batches) -> Batches:
         files, base = _connect(uri)
         for (folder,) in _rows(batches):
-            files.create_dir(f"{base}/{folder}")
+            files.create_dir(_inside(base, folder))
         yield from ()
 
     _run(folders.select("path").mapInArrow(create_each, "path string"))
@@ -143,6 +143,13 @@ def _connect(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
+def _inside(base: str, path: str) -> str:
+    """The full path. Names come from the data, and must not lead a write out of the root."""
+    if {"", ".", ".."} & set(path.split("/")):
+        raise ValueError(f"{path!r} is not a plain path")
+    return f"{base}/{path}"
+
+
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
         columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from wayfold.session import default_settings
+from wayfold.session import PARTITIONS_SETTING, default_settings, task_count
 from wayfold.sources.folders import Folder
 from wayfold.sources.scratch import new_folder, work_folder, work_scope
 from wayfold.sources.store import TableStore
@@ -81,7 +81,8 @@ class StreamJob(abc.ABC):
             .option("checkpointLocation", f"{self.store.root}/_checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with default_settings(self.spark, _STATE_SETTINGS):
+        partitions = {PARTITIONS_SETTING: str(task_count(self.spark))}
+        with default_settings(self.spark, _STATE_SETTINGS | partitions):
             return writer.start()
 
     def catch_up(self, stream: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """Loading track files as they arrive in the user folders."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +47,9 @@ class TrackFileLoader(StreamJob):
         users = DeliveryTree(self.spark, self.root).root / USERS_FOLDER
         users.create()
         reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # A file that keeps an old modification time when it is moved in is new all the same.
-        files = reader.load(str(users), recursiveFileLookup=True, maxFileAge="36500d")
+        with self._cheap_listing():
+            # A file that keeps an old modification time when it is moved in is new all the same.
+            files = reader.load(str(users), recursiveFileLookup=True, maxFileAge="36500d")
         parts = F.split(F.substr("path", F.lit(len(str(users)) + 2)), "/")
         return files.where((F.size(parts) == 3) & (F.get(parts, 1) == TRACKS_FOLDER)).select(
             F.get(parts, 0).alias("user_id"),
@@ -70,11 +73,7 @@ class TrackFileLoader(StreamJob):
         return track_tables(numbered, parsed, label_lines)
 
     def catch_up(self, stream: DataFrame) -> None:
-        # Left alone, Spark would look up each new file in a task of its own.
-        listing = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(task_count(self.spark))
-        }
-        with default_settings(self.spark, listing):
+        with self._cheap_listing():
             super().catch_up(stream)
 
     def sweep(self) -> None:
@@ -91,6 +90,15 @@ class TrackFileLoader(StreamJob):
             *FILE, "n_points", "start_date_time", "end_date_time", "transportation_mode"
         )
 
+    def _cheap_listing(self) -> AbstractContextManager:
+        """Left alone, Spark spends a task on looking up each file, and plans as if to open it."""
+        tasks = str(task_count(self.spark))
+        settings = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
+            "spark.sql.files.openCostInBytes": "64k",
+        }
+        return default_settings(self.spark, settings)
+
 
 def stream_load_track_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None
