@@ -1,9 +1,14 @@
 """Catalog tables, from creation to dropping."""
 
+import re
+
 import pytest
 from pyspark.errors import AnalysisException
 
+from tests.compare import assert_matches_sql
 from tests.rows import tuples
+from wayfold.expected import expected_sql
+from wayfold.plans.distances import daily_distance
 from wayfold.sources.catalog import Namespace
 from wayfold.storage.cataloging import setup_catalog_tables
 
@@ -27,3 +32,13 @@ def test_setting_up_again_adds_no_rows(spark, tiny_data):
         tuples(setup_catalog_tables(spark, tiny_data, namespace="twice")) for _ in range(2)
     )
     assert first == second
+
+
+def test_bucketed_tables_spare_the_points_their_shuffle(spark, awkward_data, capsys):
+    setup_catalog_tables(spark, awkward_data, namespace="bucketed", buckets=4)
+    as_if_large = spark.newSession()
+    as_if_large.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    distances = daily_distance(as_if_large, "catalog:bucketed")
+    distances.explain()
+    assert re.findall(r"Exchange \w+\((\w+)", capsys.readouterr().out) == ["user_id"]
+    assert_matches_sql(distances, expected_sql("daily_distance"), awkward_data)

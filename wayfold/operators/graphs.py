@@ -37,17 +37,16 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Each pass merges nodes into the first, in a fresh random order, of those that a block
     links them to. So even a long chain needs only a logarithmic number of passes.
     """
-    edges = materialize(edges.select("src", "dst"))
     merges = []
     for step in itertools.count():
-        n_edges = edges.count()
-        stars = materialize(_stars(_in_blocks(edges, n_edges, edges_per_task), step))
-        if n_edges <= edges_per_task:
+        blocks, n_blocks = _stored_in_blocks(edges.select("src", "dst"), edges_per_task)
+        stars = materialize(_stars(blocks, step))
+        if n_blocks == 1:
             break
         first_hub = F.min(F.struct("hub_rank", "hub"))["hub"]
         merge = materialize(stars.groupBy("node").agg(first_hub.alias("into")))
         merges.append(merge)
-        edges = materialize(
+        edges = (
             stars.join(merge.toDF("node", "src"), "node")
             .join(merge.toDF("hub", "dst"), "hub")
             .where(F.col("src") != F.col("dst"))
@@ -130,8 +129,7 @@ class _BlockedGraph:
     """Stored edges in blocks, and the means to send node values to the blocks they leave by."""
 
     def __init__(self, edges: DataFrame, edges_per_task: int):
-        edges = materialize(edges)
-        self.edges = _in_blocks(edges, edges.count(), edges_per_task)
+        self.edges, _ = _stored_in_blocks(edges, edges_per_task)
         self._homes = materialize(self.edges.select(F.col("src").alias("node"), "block").distinct())
 
     def route(self, nodes: DataFrame) -> DataFrame:
@@ -148,11 +146,16 @@ class _BlockedGraph:
         return blocks.applyInPandas(settle, like.schema.toNullable())
 
 
-def _in_blocks(edges: DataFrame, n_edges: int, edges_per_task: int) -> DataFrame:
-    """Blocks of neighbouring sources, so that many hops stay within one task."""
-    if n_edges <= edges_per_task:
-        return edges.withColumn("block", F.lit(0))
-    return materialize(Ordered(edges, ["src", "dst"], rows_per_block=edges_per_task).blocks)
+def _stored_in_blocks(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, int]:
+    """The edges with their ``block``, and the number of blocks.
+
+    A block holds a range of sources. If nearby nodes have nearby ids, most hops stay inside.
+    """
+    edges = materialize(edges.withColumn("block", F.lit(0)))
+    if edges.count() <= edges_per_task:
+        return edges, 1
+    ordered = Ordered(edges.drop("block"), ["src", "dst"], rows_per_block=edges_per_task)
+    return materialize(ordered.blocks), ordered.n_blocks
 
 
 def _stars(blocks: DataFrame, step: int) -> DataFrame:

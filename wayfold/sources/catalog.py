@@ -7,12 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.schema import STORED_TABLES, column_definition
 from wayfold.session import side_by_side
 
+_BUCKET_KEYS = {"activities": "id", "trackpoints": "activity_id"}
+
 
 class Namespace:
-    """One namespace of a catalog, such as ``tracks`` or ``lake.tracks``."""
+    """One namespace of a catalog, such as ``tracks`` or ``lake.tracks``.
+
+    With ``buckets``, each activity is stored in the same bucket as its points. Walking along
+    tracks and joining the two tables then takes no shuffle. In return a track is read by one
+    task, so this is for tracks of bounded length, such as those that the loaders let in.
+    """
 
-    def __init__(self, spark: SparkSession, name: str):
+    def __init__(self, spark: SparkSession, name: str, buckets: int = 0):
         self.spark = spark
+        self.buckets = buckets
         self._name = ".".join(_quoted(part) for part in name.split("."))
 
     def create(self, location: str | None = None) -> None:
@@ -21,9 +29,10 @@ class Namespace:
         self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self._name}{place}")
         for table, schema in STORED_TABLES.items():
             columns = ", ".join(column_definition(c, c.dataType.simpleString()) for c in schema)
-            self.spark.sql(
-                f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({columns}) USING parquet"
-            )
+            statement = f"CREATE TABLE IF NOT EXISTS {self.path(table)} ({columns}) USING parquet"
+            if self.buckets and table in _BUCKET_KEYS:
+                statement += f" CLUSTERED BY ({_BUCKET_KEYS[table]}) INTO {self.buckets} BUCKETS"
+            self.spark.sql(statement)
 
     def path(self, table: str) -> str:
         """The table's full name, for use in SQL."""
@@ -38,7 +47,11 @@ class Namespace:
         """Append rows to tables, matching columns by name."""
 
         def append(table: str) -> None:
-            tables[table].select(*self.read(table).columns).write.insertInto(self.path(table))
+            rows = tables[table].select(*self.read(table).columns)
+            if self.buckets and table in _BUCKET_KEYS:
+                # Otherwise every task would write a small file to every bucket.
+                rows = rows.repartition(self.buckets, _BUCKET_KEYS[table])
+            rows.write.insertInto(self.path(table))
 
         side_by_side(self.spark, append, tables)
 

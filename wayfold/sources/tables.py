@@ -3,11 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.schema import STORED_TABLES, TABLES
+from wayfold.sources.catalog import Namespace
 from wayfold.sources.store import TableStore
 
+CATALOG_PREFIX = "catalog:"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A whole table: ``<data_dir>/<name>.parquet``, or what jobs have published in that folder."""
+    """A whole table: ``<data_dir>/<name>.parquet``, or what jobs have published in that folder.
+
+    ``catalog:<namespace>`` in place of a folder stands for the tables of that namespace.
+    """
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return Namespace(spark, data_dir.removeprefix(CATALOG_PREFIX)).read(name)
     store = TableStore(spark, data_dir)
     if store.batches():
         return store.read(name)

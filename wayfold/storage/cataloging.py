@@ -12,15 +12,16 @@ from wayfold.sources.tables import read_stored_tables
 
 
 def setup_catalog_tables(
-    spark: SparkSession, data_dir: str, *, namespace: str | None = None
+    spark: SparkSession, data_dir: str, *, namespace: str | None = None, buckets: int = 0
 ) -> DataFrame:
     """Create the three catalog tables, fill the empty ones, and describe what they then hold.
 
-    Without a ``namespace`` this is a trial run, in a new one that is dropped afterwards.
+    All jobs can then read them as the data folder ``catalog:<namespace>``. Without a
+    ``namespace`` this is a trial run, in a new one that is dropped afterwards.
     """
     if namespace is not None:
-        return _set_up(Namespace(spark, namespace), data_dir)
-    trial = Namespace(spark, f"wayfold_{uuid.uuid4().hex}")
+        return _set_up(Namespace(spark, namespace, buckets), data_dir)
+    trial = Namespace(spark, f"wayfold_{uuid.uuid4().hex}", buckets)
     trial.create(work_folder(spark))
     try:
         return materialize(_set_up(trial, data_dir))
