@@ -1,9 +1,8 @@
 """Predicting the map cell in which a trip will end, from the user's earlier trips."""
 
 import datetime
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.aggregates import top_value
@@ -13,55 +12,36 @@ from wayfold.operators.tracks import end_cells
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_activities, read_points
 
-# What is known of a trip, from the most to the least telling. The first that was seen decides.
-_CONTEXTS = {
-    "by_origin_and_time": ["user_id", "origin", "day_part"],
-    "by_origin": ["user_id", "origin"],
-    "by_user": ["user_id"],
-}
-_HOURS_PER_DAY_PART = 6
 # People go back the way they came, so a trip is also some evidence of its reverse.
 _RETURN_WEIGHT = 0.5
-# The time of day overrules the origin alone only with this much evidence.
-_MIN_WEIGHT_BY_TIME = 2
 
 
 def fit_destinations(trips: DataFrame) -> DataFrame:
-    """The model: the likeliest destination in each ``context`` that the trips show."""
+    """The model: where each user most often goes from each ``origin`` that they have left.
 
-    def evidence(origin: str, dest: str, day_part: Column, weight: float) -> Column:
-        return F.struct(
-            F.col(origin).alias("origin"),
-            F.col(dest).alias("dest"),
-            day_part.cast("int").alias("day_part"),
-            F.lit(weight).alias("weight"),
-        )
-
-    seen = F.array(
-        evidence("origin", "dest", F.col("day_part"), 1.0),
-        evidence("dest", "origin", F.lit(None), _RETURN_WEIGHT),
+    A row with a null origin holds the user's most visited cell, for trips from anywhere else.
+    """
+    onward = trips.select("user_id", "origin", "dest", F.lit(1.0).alias("weight"))
+    back = trips.select("user_id", "dest", "origin", F.lit(_RETURN_WEIGHT))
+    evidence = onward.union(back)
+    return (
+        evidence.where(F.col("origin") != F.col("dest"))
+        .union(evidence.withColumn("origin", F.lit(None)))
+        .groupBy("user_id", "origin", "dest")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("user_id", "origin")
+        .agg(top_value("dest", "weight").alias("likeliest"))
     )
-    weighted = trips.select("user_id", F.inline(seen))
-
-    def likeliest(context: str, keys: list[str]) -> DataFrame:
-        known = weighted.dropna(subset=keys)
-        weights = known.groupBy(*keys, "dest").agg(F.sum("weight").alias("weight"))
-        if "day_part" in keys:
-            weights = weights.where(F.col("weight") >= _MIN_WEIGHT_BY_TIME)
-        best = weights.groupBy(*keys).agg(top_value("dest", "weight").alias("dest"))
-        return best.withColumn("context", F.lit(context))
-
-    rules = (likeliest(context, keys) for context, keys in _CONTEXTS.items())
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), rules)
 
 
 def with_predicted_destination(trips: DataFrame, model: DataFrame) -> DataFrame:
-    """Add the key of the ``predicted`` cell; null for a user whom the model does not know."""
-    guessed = trips
-    for context, keys in _CONTEXTS.items():
-        rules = model.where(F.col("context") == context).select(*keys, F.col("dest").alias(context))
-        guessed = guessed.join(rules, keys, "left")
-    return guessed.select(*trips.columns, F.coalesce(*_CONTEXTS).alias("predicted"))
+    """The trips of the users whom the model knows, with the key of the ``predicted`` cell."""
+    fallbacks = model.where(F.isnull("origin")).selectExpr("user_id", "likeliest AS most_visited")
+    return (
+        trips.join(fallbacks, "user_id")
+        .join(model, ["user_id", "origin"], "left")
+        .select(*trips.columns, F.coalesce("likeliest", "most_visited").alias("predicted"))
+    )
 
 
 def predict_destination(
@@ -74,7 +54,7 @@ def predict_destination(
 ) -> DataFrame:
     """Learn from the trips before ``test_from``, and predict where their users' later ones end.
 
-    A prediction uses the trip's user, origin and time of day. ``target`` receives the ``model``.
+    A prediction uses only the trip's user and origin. ``target`` receives the ``model``.
     """
     target = target or new_folder(spark, "destination-model")
     ends = end_cells(read_points(spark, data_dir), cells_per_degree).where(F.col("n_located") >= 2)
@@ -86,19 +66,11 @@ def predict_destination(
             "activity_id",
             "user_id",
             starts_before(test_from).alias("is_earlier"),
-            F.floor(F.hour("start_date_time") / _HOURS_PER_DAY_PART).cast("int").alias("day_part"),
             cell_key("origin").alias("origin"),
             cell_key("dest").alias("dest"),
         )
     )
     model = save(fit_destinations(trips.where("is_earlier")), f"{target}/model")
-    return (
-        with_predicted_destination(trips.where(~F.col("is_earlier")), model)
-        .where(F.col("predicted").isNotNull())
-        .select(
-            "activity_id",
-            "user_id",
-            *cell_of_key("dest", "dest"),
-            *cell_of_key("predicted", "predicted"),
-        )
-    )
+    predictions = with_predicted_destination(trips.where(~F.col("is_earlier")), model)
+    cells = [*cell_of_key("dest", "dest"), *cell_of_key("predicted", "predicted")]
+    return predictions.select("activity_id", "user_id", *cells)
