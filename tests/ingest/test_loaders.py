@@ -105,7 +105,7 @@ def test_a_stopped_load_ends_up_like_an_unbroken_one(spark, data_dir, tmp_path,
     assert (store.read("activities").count(), store.read("trackpoints").count()) == (1, 2)
 
     for _ in range(2):
-        load_by_day(delivery, store)
+        load_by_day(delivery, store, files_per_pass=2)
     assert store.batches() == ["2024-04-08", "2024-04-09", "2024-04-10"]
     assert contents(spark, store.root) == contents(spark, tmp_path / "unbroken")
 

@@ -1,5 +1,6 @@
 """Streams that crash, resume, compact their tables and meet late rows."""
 
+import itertools
 import os
 
 import pytest
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import PREAMBLE, Fix, Tables, at, data_line, tuples
 from wayfold.expected import expected_sql
-from wayfold.sources.tables import read_activities, read_owners, read_points
+from wayfold.sources.tables import read_activities, read_owners, read_points, read_table
+from wayfold.streaming.contacts import CloseUsers
 from wayfold.streaming.loading import TrackFileLoader
 from wayfold.streaming.segments import DailyDistance, GapAlerts
 from wayfold.streaming.sessions import UserSessions
+from wayfold.streaming.standings import UserStandings
 from wayfold.streaming.traffic import CellTraffic
 from wayfold.streaming.unique import UniquePoints
 
@@ -22,28 +25,28 @@ def deliver(job, rows, inbox):
     job.catch_up(job.spark.readStream.schema(rows.schema).parquet(str(inbox)))
 
 
+JOBS = {
+    "stream_daily_distance": lambda spark, data: DailyDistance(read_owners(spark, data)),
+    "stream_gap_alerts": lambda spark, data: GapAlerts(read_activities(spark, data)),
+    "stream_unique_points": lambda spark, data: UniquePoints(read_owners(spark, data)),
+    "stream_cell_traffic": lambda spark, _: CellTraffic(spark),
+    "stream_close_users": lambda spark, data: CloseUsers(read_owners(spark, data)),
+    "stream_user_sessions": lambda spark, data: UserSessions(read_owners(spark, data)),
+    "stream_user_standings": lambda spark, _: UserStandings(spark),
+}
+
+
 @pytest.mark.parametrize(
-    ("name", "create", "crash_after_publishing"),
-    [
-        (
-            "stream_daily_distance",
-            lambda spark,
-            data: DailyDistance(read_owners(spark, data)),
-            True,
-        ),
-        ("stream_gap_alerts", lambda spark, data: GapAlerts(read_activities(spark, data)), False),
-        ("stream_cell_traffic", lambda spark, _: CellTraffic(spark), False),
-        ("stream_unique_points", lambda spark, data: UniquePoints(read_owners(spark, data)), True),
-    ],
+    ("name", "crash_after_publishing"), list(zip(JOBS, itertools.cycle([True, False])))
 )
 def test_a_crash_loses_nothing_and_repeats_nothing(
-    spark, awkward_data, tmp_path, monkeypatch, name, create, crash_after_publishing
+    spark, awkward_data, tmp_path, monkeypatch, name, crash_after_publishing
 ):
-    job = create(spark, awkward_data)
+    job = JOBS[name](spark, awkward_data)
     job.compact_every = 2
-    first, second, third = (
-        read_points(spark, awkward_data).where(F.col("id") % 3 == i) for i in range(3)
-    )
+    table = "activities" if isinstance(job, UserStandings) else "trackpoints"
+    rows = read_table(spark, awkward_data, table)
+    first, second, third = (rows.where(F.col("id") % 3 == i) for i in range(3))
     publish = job.store.publish
 
     def crash(attempt):

@@ -2,30 +2,48 @@
 
 import pytest
 
-from tests.rows import PREAMBLE, data_line, label_line
+from tests.rows import PREAMBLE, Fix, Tables, data_line, label_line
 from wayfold.cli import main
 
 pytestmark = pytest.mark.usefixtures("spark")
 
 
-def test_load_then_analyse(tmp_path, capsys):
+@pytest.fixture
+def root(tmp_path):
     user = tmp_path / "raw/Data/007"
     (user / "Trajectory").mkdir(parents=True)
     (tmp_path / "raw/labeled_ids.txt").write_text("007\n")
     (user / "labels.txt").write_text(f"header\n{label_line(0, 60, 'Bus')}\n")
     (user / "Trajectory/trip.plt").write_text("\n".join([*PREAMBLE, data_line(0), data_line(60)]))
-    data_dir = str(tmp_path / "data")
+    return str(tmp_path / "raw")
+
 
-    assert main(["load", str(tmp_path / "raw"), data_dir]) == 0
+def test_load_then_analyse(root, tmp_path, capsys):
+    data_dir = str(tmp_path / "data")
+    assert main(["load", root, data_dir]) == 0
     assert "|trackpoints|2" in capsys.readouterr().out
     assert main(["analyse", "4", data_dir]) == 0
     assert "|007" in capsys.readouterr().out
     assert main(["run", "bus_users", data_dir, "mode=tram"]) == 0
     assert "|007" not in capsys.readouterr().out
-    assert main(["load", str(tmp_path / "raw"), data_dir]) == 1
+    assert main(["load", root, data_dir]) == 1
     assert "already holds" in capsys.readouterr().err
 
 
+def test_a_daily_load_brings_its_users(root, tmp_path, capsys):
+    assert main(["load-daily", "--strict", root, str(tmp_path / "data")]) == 0
+    assert "|track_users|1" in capsys.readouterr().out
+
+
+def test_options_take_the_type_of_their_default(spark, tmp_path):
+    tables = Tables()
+    tables.track("a", None, [Fix(0)])
+    tables.track("b", None, [Fix(45)])
+    data_dir, output = tables.write(tmp_path), str(tmp_path / "count")
+    assert main(["run", "close_user_count", data_dir, "closeness=2.5,45", "--output", output]) == 0
+    assert spark.read.parquet(output).collect() == [(2,)]
+
+
 @pytest.mark.parametrize(
     "command", [["run", "no_such_job", "."], ["run", "bus_users", ".", "colour=red"]]
 )

@@ -12,6 +12,7 @@ from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import Ordered
 from wayfold.sources.delivery import FILE
 from wayfold.sources.scratch import materialize
+from wayfold.sources.store import TableStore, read_folders
 
 # A file with more fixes than this is not a trip, and is skipped as a whole.
 MAX_POINTS = 2500
@@ -32,7 +33,20 @@ class LastIds(NamedTuple):
         ids = activities.select(F.col("id").alias("activity")).unionByName(
             points.select(F.col("id").alias("point")), allowMissingColumns=True
         )
-        return cls(*ids.agg(*(F.coalesce(F.max(name), F.lit(0)) for name in cls._fields)).first())
+        return cls(*ids.agg(*(F.zeroifnull(F.max(name)) for name in cls._fields)).first())
+
+    @classmethod
+    def in_store(cls, store: TableStore) -> "LastIds":
+        """Look them up in a store. Loaders count upwards, so the scan can skip older batches."""
+
+        def from_newest_on(table: str) -> DataFrame:
+            rows, folders = store.read(table), store.folders(table)
+            if len(folders) < 2:
+                return rows
+            newest = read_folders(store.spark, folders[-1:], rows.schema)
+            return rows.where(F.col("id") >= newest.agg(F.zeroifnull(F.max("id"))).scalar())
+
+        return cls.of(from_newest_on("activities"), from_newest_on("trackpoints"))
 
 
 def user_rows(user_dirs: DataFrame, labeled_ids: DataFrame) -> DataFrame:

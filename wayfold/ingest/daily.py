@@ -17,39 +17,41 @@ from wayfold.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+FILES_PER_PASS = 1_000_000
+
 
 def load_by_day(
-    delivery: Delivery, store: TableStore, *, strict: bool = False, max_points: int = MAX_POINTS
+    delivery: Delivery,
+    store: TableStore,
+    *,
+    strict: bool = False,
+    max_points: int = MAX_POINTS,
+    files_per_pass: int = FILES_PER_PASS,
 ) -> dict[datetime.date, str]:
     """Load the files that the store has no record of yet, one batch per day of arrival.
 
     A day's activities, points and file records are published together. Whenever the load
     stops, calling it again skips the finished days and takes each other file exactly once.
+    Quiet days share one pass over their files; a busy day has a pass to itself.
 
     A malformed file is normally skipped. If ``strict``, it fails its whole day instead, and
     that day adds nothing. Returns the failed days, each with an offending file and line.
     """
     day = F.col("arrival_date")
-    with work_scope(store.spark):
-        pending = delivery.track_files.join(store.read("file_log"), FILE, "left_anti")
-        if pending.isEmpty():
-            return {}
-        lines = delivery.lines_of(pending) if store.batches() else delivery.track_lines
-        parsed = materialize(parse_track_lines(lines))
-        audited = materialize(audit_files(pending.select("*", _arrival_date()), parsed, max_points))
-
-        faults = _first_fault_per_day(audited)
-        failed = {date: fault for date, fault in faults.items() if fault and strict}
-        for date, fault in failed.items():
-            log.error("The load of %s failed: %s", date, fault)
-
-        last = LastIds.of(store.read("activities"), store.read("trackpoints"))
-        numbered = with_ids(audited.where(~day.isin(*failed)), last, ["arrival_date", *FILE])
-        tables = _divided_by_day(track_tables(numbered, parsed, delivery.label_lines))
-        for date in sorted(faults.keys() - failed.keys()):
-            store.commit(
-                str(date), {name: rows.where(day == date) for name, rows in tables.items()}
-            )
+    files = delivery.track_files.select("*", _arrival_date())
+    pending = files.join(store.read("file_log"), FILE, "left_anti")
+    failed = {}
+    for days in _passes(pending, files_per_pass):
+        with work_scope(store.spark):
+            due = pending.where(day.between(days[0], days[-1]))
+            parsed = materialize(parse_track_lines(delivery.lines_of(due)))
+            audited = materialize(audit_files(due, parsed, max_points))
+            if strict:
+                failed |= _failed_days(audited)
+            accepted = audited.where(~day.isin(*failed))
+            numbered = with_ids(accepted, LastIds.in_store(store), ["arrival_date", *FILE])
+            tables = track_tables(numbered, parsed, delivery.label_lines)
+            _commit_in_turn(store, tables, [date for date in days if date not in failed])
     return failed
 
 
@@ -108,19 +110,40 @@ def _arrival_date() -> Column:
     return day_of("arrived_at").alias("arrival_date")
 
 
-def _first_fault_per_day(audited: DataFrame) -> dict[datetime.date, str | None]:
-    fault = F.format_string("%s, line %d, is malformed", track_path(), "first_bad_line")
-    days = audited.groupBy("arrival_date").agg(F.min(F.when(F.col("status") == "malformed", fault)))
-    return dict(sorted(days.collect()))
+def _passes(files: DataFrame, files_per_pass: int) -> list[list[datetime.date]]:
+    """The days of arrival in order, grouped while they fit into one pass."""
+    passes, room = [], 0
+    for day, n_files in sorted(files.groupBy("arrival_date").count().collect()):
+        if n_files > room:
+            passes.append([])
+            room = files_per_pass
+        passes[-1].append(day)
+        room -= n_files
+    return passes
+
 
+def _failed_days(audited: DataFrame) -> dict[datetime.date, str]:
+    """The days with a malformed file, each logged with its first offending line."""
+    fault = F.format_string("%s, line %d, is malformed", track_path(), "first_bad_line")
+    malformed = audited.where(F.col("status") == "malformed")
+    failed = dict(sorted(malformed.groupBy("arrival_date").agg(F.min(fault)).collect()))
+    for day, reason in failed.items():
+        log.error("The load of %s failed: %s", day, reason)
+    return failed
 
-def _divided_by_day(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Compute the rows of all days in one pass, stored so that each day reads only its own."""
-    spark = tables["activities"].sparkSession
 
-    def divide(name: str) -> DataFrame:
-        rows, path = tables[name].select(*TABLES[name].names, "arrival_date"), work_folder(spark)
+def _commit_in_turn(
+    store: TableStore, tables: dict[str, DataFrame], days: list[datetime.date]
+) -> None:
+    def divided(name: str) -> DataFrame:
+        rows = tables[name].select(*TABLES[name].names, "arrival_date")
+        path = work_folder(store.spark)
         rows.write.partitionBy("arrival_date").parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
-
-    return dict(zip(tables, side_by_side(spark, divide, tables)))
+        return store.spark.read.schema(rows.schema).parquet(path)
+
+    if len(days) > 1:
+        # The rows are computed once, and stored so that each day reads only its own.
+        tables = dict(zip(tables, side_by_side(store.spark, divided, tables)))
+    for day in days:
+        of_day = F.col("arrival_date") == day
+        store.commit(str(day), {name: rows.where(of_day) for name, rows in tables.items()})

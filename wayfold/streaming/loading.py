@@ -67,7 +67,7 @@ class TrackFileLoader(StreamJob):
             self.spark,
             lambda: materialize(parse_track_lines(tree.lines_of(files))),
             lambda: tree.labels_of(files.select("user_id").distinct()),
-            lambda: LastIds.of(self.store.read("activities"), self.store.read("trackpoints")),
+            lambda: LastIds.in_store(self.store),
         )
         numbered = with_ids(audit_files(files, parsed, self.max_points), last)
         return track_tables(numbered, parsed, label_lines)
