@@ -40,6 +40,8 @@ def test_a_batch_adds_to_some_tables_and_replaces_others(spark, store):
         rows = spark.range(number, number + 1)
         store.commit("batch", {"a": rows, "b": rows}, replacing)
     assert (ids(store, "a"), ids(store, "b")) == ([1, 2], [0, 1, 2])
+    assert tuples(spark.read.parquet(*store.unused_folders("a"))) == [(0,)]
+    assert store.unused_folders("b") == []
 
 
 def test_a_writer_that_was_overtaken_cannot_publish(spark, store):

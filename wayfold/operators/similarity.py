@@ -14,6 +14,8 @@ from wayfold.sources.scratch import materialize
 BANDS = 24
 HASHES_PER_BAND = 3
 
+_PARITY_WORDS = range(4)
+
 
 def similar_sets(
     members: DataFrame, min_jaccard: Fraction, min_size: int = 1, bands: int = BANDS
@@ -36,22 +38,28 @@ def similar_sets(
 
 
 def _signatures(shards: DataFrame, bands: int) -> DataFrame:
-    """Each set's ``size``, a 128-bit ``fingerprint`` and its ``bands`` of least hashes."""
+    """Each set's ``size``, 128-bit ``fingerprint``, ``bands`` of least hashes and ``parity``.
 
-    def hashed(seed: int) -> Column:
-        return F.expr(f"xxhash64({seed}, item)")
+    Every item flips one bit of the parity. So two sets differ in at least as many items as
+    their parities do in bits.
+    """
 
-    def band(number: int) -> Column:
+    def band(number: int) -> str:
         seeds = range(number * HASHES_PER_BAND, (number + 1) * HASHES_PER_BAND)
-        return F.xxhash64(*(F.min(hashed(seed)) for seed in seeds))
+        return f"xxhash64({', '.join(f'min(xxhash64({seed}, item))' for seed in seeds)})"
 
+    words = (
+        f"bit_xor(IF(bit DIV 64 = {word}, shiftleft(1L, bit % 64), 0))" for word in _PARITY_WORDS
+    )
     return (
         shards.select("id", F.explode("items").alias("item"))
+        .withColumn("bit", F.pmod(F.hash("item"), F.lit(64 * len(_PARITY_WORDS))))
         .groupBy("id")
         .agg(
             F.count("*").alias("size"),
-            F.struct(F.bit_xor(hashed(-1)), F.bit_xor(hashed(-2))).alias("fingerprint"),
-            F.array(*(band(number) for number in range(bands))).alias("bands"),
+            F.expr("(bit_xor(xxhash64(-1, item)), bit_xor(xxhash64(-2, item))) AS fingerprint"),
+            F.expr(f"array({', '.join(map(band, range(bands)))}) AS bands"),
+            F.expr(f"array({', '.join(words)}) AS parity"),
         )
     )
 
@@ -61,15 +69,18 @@ def _at_least(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _candidates(kinds: DataFrame, min_jaccard: Fraction) -> DataFrame:
-    """Pairs that agree in a band and are near enough in size, with their summed ``sizes``."""
-    banded = kinds.select("kind", "size", F.explode("bands").alias("bucket"))
-    fits = _at_least(F.least("a.size", "b.size"), F.greatest("a.size", "b.size"), min_jaccard)
+    """Pairs that agree in a band and could be similar enough, with their summed ``sizes``."""
+    banded = kinds.select("kind", "size", "parity", F.explode("bands").alias("bucket"))
+    flipped = " + ".join(f"bit_count(a.parity[{w}] ^ b.parity[{w}])" for w in _PARITY_WORDS)
+    least_unshared = F.expr(f"greatest({flipped}, abs(a.size - b.size))")
+    sizes = F.col("a.size") + F.col("b.size")
+    fits = _at_least(sizes - least_unshared, sizes + least_unshared, min_jaccard)
     return (
         matching_pairs(banded, "kind", fits)
         .select(
             F.col("a.kind").alias("kind_a"),
             F.col("b.kind").alias("kind_b"),
-            (F.col("a.size") + F.col("b.size")).alias("sizes"),
+            sizes.alias("sizes"),
         )
         .distinct()
     )

@@ -93,6 +93,11 @@ class TableStore:
                 current = [self.path(name, table)]
         return current
 
+    def unused_folders(self, table: str) -> list[str]:
+        """The table's replaced and unpublished folders, which can go while no job is running."""
+        names = Folder(self.spark, f"{self.root}/{table}").names()
+        return sorted({self.path(name, table) for name in names} - set(self.folders(table)))
+
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's published rows. Only tables other than the standard ones need a schema."""
         return read_folders(self.spark, self.folders(table), schema or TABLES[table])
