@@ -5,9 +5,9 @@ import math
 from tests.compare import run_sql
 from tests.rows import Fix, Tables, tuples
 from wayfold.expected import expected_sql
-from wayfold.plans.companions import approx_similar_routes
 from wayfold.plans.distances import approx_speed_quantiles
 from wayfold.plans.maps import approx_cell_visitors, visitors_between
+from wayfold.plans.routes import approx_similar_routes
 
 
 def exact_rows(name, data_dir):

@@ -9,7 +9,7 @@ from tests.compare import run_sql
 from tests.rows import Fix, Tables, at, moved, tuples
 from wayfold.expected import expected_sql
 from wayfold.plans.cleaning import simplify_tracks, stay_points
-from wayfold.plans.companions import travelling_groups
+from wayfold.plans.groups import travelling_groups
 from wayfold.plans.places import fastest_connections, place_rank
 from wayfold.sources.tables import read_points
 
@@ -75,6 +75,6 @@ def test_travelling_groups_need_three_users_time_and_movement(spark, tmp_path):
     groups = travelling_groups(spark, tables.write(tmp_path))
     assert groups.select("group_id").distinct().count() == 1
     assert tuples(groups.drop("group_id")) == [
-        (4, at(0), at(900), user, at(joined), at(900))
+        (user, at(joined), at(900), 4, at(0), at(900))
         for user, joined in [("a", 0), ("b", 0), ("c", 0), ("joins late", 600)]
     ]

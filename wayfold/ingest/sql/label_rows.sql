@@ -4,8 +4,11 @@ WITH split AS (
     FROM label_lines
     WHERE line_no > 1
 ), timed AS (
-    SELECT *, [CASE WHEN regexp_full_match(x, '[1-9]\d{3}[/-]\d\d[/-]\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
-                    THEN try_cast(replace(x, '/', '-') AS TIMESTAMP) END FOR x IN f[1:2]] AS times
+    SELECT *, [
+        CASE WHEN regexp_full_match(x, '[1-9]\d{3}[/-]\d\d[/-]\d\d ([01]\d|2[0-3]):[0-5]\d:[0-5]\d')
+             THEN try_cast(replace(x, '/', '-') AS TIMESTAMP) END
+        FOR x IN f[1:2]
+    ] AS times
     FROM split
 )
 SELECT user_id, line_no, text, times[1] AS start_date_time, times[2] AS end_date_time,

@@ -5,6 +5,7 @@ special care. A straight line is never longer than its arc, so no close pair is
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -36,6 +37,8 @@ class Closeness:
 
 DEFAULT_CLOSENESS = Closeness()
 
+TWO_TRACKS = ["activity_a", "activity_b", "user_a", "user_b"]
+
 
 def near_pairs(
     rows: DataFrame,
@@ -43,6 +46,7 @@ def near_pairs(
     metres: float,
     seconds: int | None = None,
     *,
+    within: Sequence[str] = (),
     involving: Column | None = None,
     merge_copies: bool = False,
 ) -> DataFrame:
@@ -50,7 +54,8 @@ def near_pairs(
 
     ``rows`` has a located ``lat`` and ``lon`` and, if time matters, a whole ``second``.
     Returns them as structs ``a`` (the lesser owner) and ``b``, with ``distance_m``.
-    The options are those of :func:`~wayfold.operators.pairing.matching_pairs`.
+    Only rows that agree in the columns ``within`` are compared. The other options are those
+    of :func:`~wayfold.operators.pairing.matching_pairs`.
     """
     reach_m = metres + SLACK_M
     reaches = dict.fromkeys(AXES, reach_m)
@@ -65,7 +70,7 @@ def near_pairs(
         quick_tests.append(f"abs(a.second - b.second) <= {seconds}")
     distance = metres_between("a.", "b.")
     is_pair = F.expr(" AND ".join(quick_tests)) & (distance <= metres)
-    cells = _in_cells(rows.withColumns(cartesian()), reaches).drop(*AXES)
+    cells = _in_cells(rows.withColumns(cartesian()), reaches, within).drop(*AXES)
     pairs = matching_pairs(cells, owner, is_pair, involving=involving, merge_copies=merge_copies)
     return pairs.select("a", "b", distance.alias("distance_m"))
 
@@ -88,16 +93,15 @@ def user_fixes(points: DataFrame, owners: DataFrame, *also: str) -> DataFrame:
     )
 
 
-def contacts(
-    fixes: DataFrame, closeness: Closeness, *, involving: Column | None = None
-) -> DataFrame:
+def contacts(fixes: DataFrame, closeness: Closeness, **options) -> DataFrame:
     """Close fixes ``a`` and ``b`` of different users. Equal fixes are one, with their ``copies``.
 
     Also gives ``user_a`` (the lesser), ``user_b``, ``distance_m``, the ``n_contacts`` that the
-    row stands for, and their ``second``, which is the later of the two.
+    row stands for, and their ``second``, which is the later of the two. ``options`` narrow the
+    search as in :func:`near_pairs`.
     """
     metres, seconds = closeness.metres, closeness.seconds
-    pairs = near_pairs(fixes, "user_id", metres, seconds, involving=involving, merge_copies=True)
+    pairs = near_pairs(fixes, "user_id", metres, seconds, merge_copies=True, **options)
     return pairs.withColumns(
         {
             "user_a": F.col("a.user_id"),
@@ -108,7 +112,13 @@ def contacts(
     )
 
 
-def _in_cells(rows: DataFrame, reaches: dict[str, float]) -> DataFrame:
+def track_contacts(fixes: DataFrame, closeness: Closeness, **options) -> DataFrame:
+    """The :func:`contacts` of fixes with an ``activity_id``, with all of ``TWO_TRACKS``."""
+    tracks = {f"activity_{side}": F.col(f"{side}.activity_id") for side in "ab"}
+    return contacts(fixes, closeness, **options).withColumns(tracks)
+
+
+def _in_cells(rows: DataFrame, reaches: dict[str, float], within: Sequence[str]) -> DataFrame:
     """Copy each row to its own cell, and to the higher cells within its reach on each axis.
 
     ``bucket`` names the cell. ``spilled`` has a bit set for each axis on which the copy
@@ -123,6 +133,6 @@ def _in_cells(rows: DataFrame, reaches: dict[str, float]) -> DataFrame:
     masks = range(2 ** len(places))
     subsets = [[mask for mask in masks if mask & borders == mask] for borders in masks]
     copies = f"from_json('{subsets}', 'array<array<int>>')[int({near_borders})]"
-    cell = ", ".join(f"floor({place}) + getbit(spilled, {bit})" for bit, place in enumerate(places))
+    cell = (f"floor({place}) + getbit(spilled, {bit})" for bit, place in enumerate(places))
     copied = rows.withColumn("spilled", F.explode(F.expr(copies)))
-    return copied.withColumn("bucket", F.expr(f"xxhash64({cell})"))
+    return copied.withColumn("bucket", F.xxhash64(*map(F.expr, cell), *within))

@@ -1,27 +1,21 @@
-"""Who travels together, and which trips take the same route."""
-
-from fractions import Fraction
+"""Two users who travel together, as opposed to two who cross paths."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import from_seconds
-from wayfold.functions.geo import AXES, SQUARE_BITS, cartesian, cell_key, is_located, map_cell
-from wayfold.operators.graphs import connected_components
-from wayfold.operators.intervals import run_slot, with_runs
-from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
-from wayfold.operators.similarity import similar_sets
+from wayfold.functions.geo import is_located
+from wayfold.operators.crowds import fixes_marking_crowds
+from wayfold.operators.proximity import (
+    DEFAULT_CLOSENESS,
+    TWO_TRACKS,
+    Closeness,
+    track_contacts,
+    user_fixes,
+)
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
-_TWO_TRACKS = ["activity_a", "activity_b", "user_a", "user_b"]
-
-_ROUTE_CELLS_PER_DEGREE = 1000
-
-# Loggers take a fix about once a minute or more often, so this allows for one missed fix.
-_MAX_SILENCE_S = 150
-# GPS noise alone moves two people at a table by less than this.
-_MIN_TRAVEL_M = 150
+_PAIR = ["activity_a", "activity_b"]
 
 
 def shared_trips(
@@ -35,126 +29,68 @@ def shared_trips(
 
     Of each activity's located points, at least ``min_share`` are in contact with the other.
     """
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    sizes = points.where(is_located()).groupBy("activity_id").agg(F.count("*").alias("size"))
+    tracks = materialize(owners.join(sizes, "activity_id"))
+    marked = fixes_marking_crowds(points, owners, closeness)
+    if marked is None:
+        touches = _touches(track_contacts(user_fixes(points, owners, "activity_id"), closeness))
+    else:
+        touches = _touches_around_crowds(marked, tracks, closeness, min_share)
+    return _pairs_reaching(min_share, touches, tracks.withColumn("n_unchecked", F.lit(0)))
 
-    def touched(side: str) -> Column:
-        fix = (F.col(side)[name].alias(name) for name in ("second", "lat", "lon", "copies"))
-        return F.struct(F.lit(side).alias("side"), *fix)
 
-    sizes = materialize(
-        read_points(spark, data_dir).where(is_located()).groupBy("activity_id").count()
-    )
-    touching = (
-        _track_contacts(_track_fixes(spark, data_dir), closeness)
-        .select(*_TWO_TRACKS, F.inline(F.array(touched("a"), touched("b"))))
-        .distinct()
-        .groupBy(*_TWO_TRACKS)
-        .agg(*(F.sum(F.when(F.col("side") == s, F.col("copies"))).alias(f"n_{s}") for s in "ab"))
-    )
-    shares = ((F.col(f"n_{side}") / F.col(f"size_{side}")).alias(f"share_{side}") for side in "ab")
-    return (
-        touching.join(sizes.toDF("activity_a", "size_a"), "activity_a")
-        .join(sizes.toDF("activity_b", "size_b"), "activity_b")
-        .select(*_TWO_TRACKS, *shares)
-        .where(F.least("share_a", "share_b") >= min_share)
-    )
+def _touches(contacts: DataFrame) -> DataFrame:
+    """Both fixes of each contact, under their pair of activities. A fix may come many times."""
 
+    def touched(side: str) -> Column:
+        fix = F.xxhash64(f"{side}.second", f"{side}.lat", f"{side}.lon").alias("fix")
+        return F.struct(F.lit(side == "a").alias("is_a"), fix, f"{side}.copies")
 
-def travelling_groups(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_users: int = 3,
-    min_minutes: int = 3,
-    closeness: Closeness = DEFAULT_CLOSENESS,
-) -> DataFrame:
-    """Groups of users who move together for several minutes, one row per member.
+    return contacts.select(*_PAIR, F.inline(F.array(touched("a"), touched("b"))))
 
-    Two tracks keep company while they stay in contact and cover ground. Two such spells
-    belong to one group if the same track is in both for ``min_minutes`` on end. So members
-    may join and leave on the way: each has a ``joined_at`` and a ``left_at`` of their own,
-    within the group's ``started_at`` and ``ended_at``.
-    """
-    spells = materialize(_spells_in_company(_track_fixes(spark, data_dir), closeness, min_minutes))
-    # Tie each spell to every stretch of ``min_minutes`` that it covers of its two tracks.
-    first_minute, last_minute = F.floor(F.col("first") / 60), F.floor(F.col("last") / 60)
-    ties = (
-        spells.withColumn("minute", F.explode(F.sequence(first_minute, last_minute - min_minutes)))
-        .withColumn("activity_id", F.explode(F.array("activity_a", "activity_b")))
-        .select(
-            F.col("spell").alias("src"),
-            F.concat_ws("/", F.lit("track"), "activity_id", "minute").alias("dst"),
-        )
+
+def _pairs_reaching(min_share: float, touches: DataFrame, tracks: DataFrame) -> DataFrame:
+    """The pairs with enough touches, counting a track's ``n_unchecked`` points as touches too."""
+    pairs = (
+        touches.distinct()
+        .groupBy(*_PAIR)
+        .agg(F.expr("sum(IF(is_a, copies, 0)) AS n_a"), F.expr("sum(IF(is_a, 0, copies)) AS n_b"))
     )
-    members = materialize(
-        spells.join(connected_components(ties).withColumnRenamed("node", "spell"), "spell")
-        .withColumn("user_id", F.explode(F.array("user_a", "user_b")))
-        .groupBy(F.col("component").alias("group_id"), "user_id")
-        .agg(
-            from_seconds(F.min("first")).alias("joined_at"),
-            from_seconds(F.max("last")).alias("left_at"),
+    for side in "ab":
+        names = {"activity_id": f"activity_{side}", "user_id": f"user_{side}"}
+        pairs = (
+            pairs.join(tracks.withColumnsRenamed(names), f"activity_{side}")
+            .withColumn(f"share_{side}", F.expr(f"(n_{side} + n_unchecked) / size"))
+            .where(F.col(f"share_{side}") >= min_share)
+            .drop("size", "n_unchecked")
         )
-    )
-    groups = members.groupBy("group_id").agg(
-        F.count("*").alias("n_members"),
-        F.min("joined_at").alias("started_at"),
-        F.max("left_at").alias("ended_at"),
-    )
-    return groups.where(F.col("n_members") >= min_users).join(members, "group_id")
+    return pairs.select(*TWO_TRACKS, "share_a", "share_b")
 
 
-def approx_similar_routes(
-    spark: SparkSession,
-    data_dir: str,
-    *,
-    min_jaccard: Fraction = Fraction(3, 5),
-    min_cells: int = 10,
+def _touches_around_crowds(
+    marked: DataFrame, tracks: DataFrame, closeness: Closeness, min_share: float
 ) -> DataFrame:
-    """Pairs of activities that pass through mostly the same cells of about 100 metres.
+    """All touches of the pairs that can reach ``min_share``, without pairing up whole crowds.
 
-    Every reported similarity is exact, and equal routes are always found. Of the other
-    pairs at the default threshold, about three in a thousand are missed.
+    Two tracks that only pass through crowds cannot reach it there, so they must also touch
+    elsewhere. Their fixes in crowds are compared only if that has left them a chance.
     """
-    key = cell_key()
-    cells = (
-        read_points(spark, data_dir)
-        .where(F.col("activity_id").isNotNull() & is_located())
-        .select(F.col("activity_id").alias("id"), *map_cell(_ROUTE_CELLS_PER_DEGREE))
-        .select("id", F.shiftright(key, SQUARE_BITS).alias("shard"), key.alias("item"))
+    n_in_crowd = F.count_if("in_crowd").alias("n_unchecked")
+    is_passer = F.col("n_unchecked") / F.col("size") < min_share
+    tracks = tracks.join(marked.groupBy("activity_id").agg(n_in_crowd), "activity_id")
+    tracks = materialize(
+        tracks.withColumn("n_unchecked", F.when(is_passer, F.col("n_unchecked")).otherwise(0))
     )
-    return similar_sets(cells, min_jaccard, min_cells).toDF("activity_a", "activity_b", "jaccard")
-
-
-def _track_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), "activity_id")
-
-
-def _track_contacts(fixes: DataFrame, closeness: Closeness) -> DataFrame:
-    tracks = {f"activity_{side}": F.col(side)["activity_id"] for side in "ab"}
-    return contacts(fixes, closeness).withColumns(tracks)
-
-
-def _spells_in_company(fixes: DataFrame, closeness: Closeness, min_minutes: int) -> DataFrame:
-    """Unbroken runs of contact between two tracks that last long enough and cover ground."""
-    slots = (
-        _track_contacts(fixes, closeness)
-        .select(*_TWO_TRACKS, "second", "a.lat", "a.lon")
-        .withColumns(cartesian())
-        .groupBy(*_TWO_TRACKS, run_slot(_MAX_SILENCE_S))
-        .agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
-    )
-    extent_m = F.sqrt(sum((F.max(f"high_{axis}") - F.min(f"low_{axis}")) ** 2 for axis in AXES))
-    lasts = F.col("last") - F.col("first") >= min_minutes * 60
-    # Names start with the time, so a group is named after its earliest spell.
-    name = F.concat_ws("/", from_seconds(F.col("first")), "activity_a", "activity_b")
-    return (
-        with_runs(slots, _TWO_TRACKS, _MAX_SILENCE_S)
-        .groupBy(*_TWO_TRACKS, F.col("run_first").alias("first"))
-        .agg(F.max("last").alias("last"), extent_m.alias("extent_m"))
-        .where(lasts & (F.col("extent_m") >= _MIN_TRAVEL_M))
-        .withColumn("spell", name)
+    fixes = (
+        marked.join(tracks.select("activity_id", "n_unchecked"), "activity_id")
+        .withColumn("is_passing", F.col("in_crowd") & (F.col("n_unchecked") > 0))
+        .drop("in_crowd", "n_unchecked")
     )
+    elsewhere = track_contacts(fixes, closeness, involving=~F.col("is_passing"))
+    elsewhere = materialize(_touches(elsewhere))
+
+    hopeful = _pairs_reaching(min_share, elsewhere, tracks)
+    hopeful = hopeful.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("activity_id"))
+    passing = materialize(hopeful.join(fixes.where("is_passing"), "activity_id"))
+    return elsewhere.union(_touches(track_contacts(passing, closeness, within=_PAIR)))

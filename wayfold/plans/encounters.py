@@ -7,26 +7,21 @@ Its time is the later of the two.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import from_seconds, to_seconds
-from wayfold.functions.geo import is_located
+from wayfold.functions.clock import from_seconds
+from wayfold.operators.crowds import fixes_marking_crowds
 from wayfold.operators.graphs import connected_components, earliest_arrivals
-from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
     contacts,
     near_pairs,
-    tight_cell,
     user_fixes,
 )
 from wayfold.operators.tracks import GAP_SECONDS
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
-_CROWD_POINTS = 200
-_CROWD_PROBE_SHARE = 0.05
-
 
 def close_point_pairs(
     spark: SparkSession, data_dir: str, *, closeness: Closeness = DEFAULT_CLOSENESS
@@ -51,12 +46,16 @@ def close_user_count(
     Whoever stood in a crowd has certainly had one, so a crowd is settled without forming
     its pairs. The contacts of all other users are searched for in full.
     """
-    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir).dropna()
-    marked = _marking_crowds(points, owners, closeness)
-    fixes = user_fixes(points, marked, "in_crowd")
-    found = contacts(fixes, closeness, involving=~F.col("in_crowd"))
-    met = found.select(F.explode(F.array("user_a", "user_b")))
-    users = marked.where("in_crowd").select("user_id").union(met)
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    both_users = F.explode(F.array("user_a", "user_b")).alias("user_id")
+    marked = fixes_marking_crowds(points, owners, closeness)
+    if marked is None:
+        users = contacts(user_fixes(points, owners), closeness).select(both_users)
+    else:
+        certain = materialize(marked.where("in_crowd").select("user_id", "in_crowd").distinct())
+        fixes = marked.drop("activity_id", "in_crowd").join(certain, "user_id", "left")
+        found = contacts(fixes, closeness, involving=F.isnull("in_crowd"))
+        users = found.select(both_users).union(certain.select("user_id"))
     return users.agg(F.count_distinct("user_id").alias("user_count"))
 
 
@@ -146,26 +145,3 @@ def contact_chain_reach(
 
 def _read_fixes(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also)
-
-
-def _marking_crowds(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
-    """Add to the owners whether the user was ever ``in_crowd``.
-
-    A crowd is many points, of several users, in a spot so small that any two are close. It
-    shows even among a few of the points, and overlooking one costs time, but no user.
-    """
-    spot = F.struct(tight_cell(closeness.metres), run_slot(closeness.seconds + 1))
-
-    def visits(some_points: DataFrame) -> DataFrame:
-        timed = some_points.where(is_located()).withColumn("second", to_seconds("date_time"))
-        return timed.select("activity_id", spot.alias("spot"))
-
-    user = F.xxhash64("user_id")
-    is_crowd = (F.min(user) < F.max(user)) & (F.count("*") >= _CROWD_POINTS * _CROWD_PROBE_SHARE)
-    probed = visits(points.sample(_CROWD_PROBE_SHARE, seed=0)).join(owners, "activity_id")
-    crowds = materialize(probed.groupBy("spot").agg(is_crowd.alias("is_crowd")).where("is_crowd"))
-    if crowds.isEmpty():
-        return owners.withColumn("in_crowd", F.lit(False))
-    tracks = visits(points).join(crowds, "spot").select("activity_id").distinct()
-    users = tracks.join(owners, "activity_id").select("user_id", F.lit(True).alias("in_crowd"))
-    return materialize(join_summary(owners, users.distinct(), "user_id", "left").fillna(False))

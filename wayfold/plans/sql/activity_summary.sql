@@ -8,6 +8,7 @@ SELECT a.id AS activity_id, user_id,
 FROM activities a
 LEFT JOIN track_climbs c ON c.activity_id = a.id
 LEFT JOIN (
-    SELECT activity_id, min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon
+    SELECT activity_id, min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon,
+           max(lon) AS max_lon
     FROM located_points GROUP BY activity_id
 ) b ON b.activity_id = a.id

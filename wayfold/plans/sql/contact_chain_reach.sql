@@ -10,4 +10,5 @@ WITH RECURSIVE links AS (
     UNION
     SELECT taker, contact_time FROM reached JOIN links ON giver = user_id AND contact_time >= since
 )
-SELECT user_id, nullif(min(since), TIMESTAMP '-infinity') AS reached_at FROM reached GROUP BY user_id
+SELECT user_id, nullif(min(since), TIMESTAMP '-infinity') AS reached_at
+FROM reached GROUP BY user_id

@@ -1,6 +1,7 @@
 -- uses: contacts
 WITH RECURSIVE links AS (
-    SELECT user_a AS user_id, user_b AS other FROM contacts UNION SELECT user_b, user_a FROM contacts
+    SELECT user_a AS user_id, user_b AS other FROM contacts
+    UNION SELECT user_b, user_a FROM contacts
 ), reachable AS (
     SELECT user_id, other FROM links
     UNION

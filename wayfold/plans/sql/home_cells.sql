@@ -10,6 +10,7 @@ WITH days AS (
     FROM (SELECT user_id, unnest([morning, evening]) AS cell FROM days)
     GROUP BY user_id, cell
 )
-SELECT user_id, cell[1] AS cell_y, cell[2] AS cell_x, (n_all // 2)::BIGINT AS n_days, n / n_all AS share
+SELECT user_id, cell[1] AS cell_y, cell[2] AS cell_x, (n_all // 2)::BIGINT AS n_days,
+       n / n_all AS share
 FROM votes
 QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, cell) = 1

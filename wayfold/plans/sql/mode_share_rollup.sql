@@ -11,6 +11,7 @@ WITH labeled AS (
     UNION ALL SELECT 'all', NULL, NULL, user_id, seconds, n_all FROM labeled
 )
 SELECT level, month, mode AS transportation_mode, count(*) AS n_activities,
-       count(DISTINCT user_id) AS n_users, sum(seconds)::BIGINT AS total_s, count(*) / whole AS share
+       count(DISTINCT user_id) AS n_users, sum(seconds)::BIGINT AS total_s,
+       count(*) / whole AS share
 FROM levels
 GROUP BY level, month, mode, whole

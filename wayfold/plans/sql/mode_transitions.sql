@@ -1,5 +1,6 @@
 WITH successive AS (
-    SELECT lower(transportation_mode) AS from_mode, lower(lead(transportation_mode) OVER w) AS to_mode,
+    SELECT lower(transportation_mode) AS from_mode,
+           lower(lead(transportation_mode) OVER w) AS to_mode,
            date_diff('second', end_date_time, lead(start_date_time) OVER w) AS wait_s
     FROM activities
     WHERE user_id IS NOT NULL

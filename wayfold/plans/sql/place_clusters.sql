@@ -1,7 +1,8 @@
 -- uses: track_ends
 WITH RECURSIVE neighbours AS (
     SELECT a.activity_id AS id, b.activity_id AS other
-    FROM track_ends a JOIN track_ends b ON b.dest_lat BETWEEN a.dest_lat - 0.001 AND a.dest_lat + 0.001
+    FROM track_ends a JOIN track_ends b
+      ON b.dest_lat BETWEEN a.dest_lat - 0.001 AND a.dest_lat + 0.001
     WHERE 2 * 6371000 * asin(sqrt(least(1, sin(radians(b.dest_lat - a.dest_lat) / 2) ^ 2
               + cos(radians(a.dest_lat)) * cos(radians(b.dest_lat))
               * sin(radians(b.dest_lon - a.dest_lon) / 2) ^ 2))) <= 100

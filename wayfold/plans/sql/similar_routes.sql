@@ -2,7 +2,8 @@
 -- uses: located_points
 WITH cells AS (
     SELECT *, count(*) OVER (PARTITION BY activity_id) AS n
-    FROM (SELECT DISTINCT activity_id, floor(lat * 1000) AS y, floor(lon * 1000) AS x FROM located_points)
+    FROM (SELECT DISTINCT activity_id, floor(lat * 1000) AS y, floor(lon * 1000) AS x
+        FROM located_points)
     QUALIFY n >= 10
 )
 SELECT a.activity_id AS activity_a, b.activity_id AS activity_b,

@@ -17,10 +17,15 @@ WITH layout(table_name, column_name, position, data_type) AS (
 ), counts(table_name, n_rows, n_values) AS (
     SELECT 'track_users', count(*), [count(id), count(has_labels)] FROM track_users
     UNION ALL
-    SELECT 'activities', count(*), [count(id), count(user_id), count(transportation_mode),
-                                    count(start_date_time), count(end_date_time)] FROM activities
+    SELECT 'activities', count(*),
+           [count(id), count(user_id), count(transportation_mode), count(start_date_time),
+            count(end_date_time)]
+    FROM activities
     UNION ALL
-    SELECT 'trackpoints', count(*), [count(id), count(activity_id), count(seq), count(lat), count(lon),
-                                     count(altitude), count(date_days), count(date_time)] FROM trackpoints
+    SELECT 'trackpoints', count(*),
+           [count(id), count(activity_id), count(seq), count(lat), count(lon), count(altitude),
+            count(date_days), count(date_time)]
+    FROM trackpoints
 )
-SELECT layout.*, n_rows, n_rows - n_values[position] AS n_nulls FROM layout JOIN counts USING (table_name)
+SELECT layout.*, n_rows, n_rows - n_values[position] AS n_nulls
+FROM layout JOIN counts USING (table_name)

@@ -8,7 +8,7 @@ WITH paused AS (
                   OVER (PARTITION BY user_id ORDER BY date_time) AS session_no
     FROM paused
 )
-SELECT user_id, min(date_time) AS session_start, max(date_time) AS session_end, count(*) AS n_points,
-       count(DISTINCT activity_id) AS n_activities
+SELECT user_id, min(date_time) AS session_start, max(date_time) AS session_end,
+       count(*) AS n_points, count(DISTINCT activity_id) AS n_activities
 FROM numbered
 GROUP BY user_id, session_no
