@@ -115,14 +115,17 @@ def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
             if name == "old.plt":
                 os.utime(folder / name, (10**9, 10**9))
         loader.catch_up(loader.arrivals())
-    loader.sweep()
+    (folder / "void.plt").touch()
+    for _ in range(2):
+        loader.sweep()
 
     log = loader.store.read("file_log").select("file_name", "status", "activity_id")
     assert tuples(log) == [
         ("a.plt", "loadable", 1),
         ("cut.plt", "malformed", None),
         ("old.plt", "loadable", 2),
+        ("void.plt", "empty", None),
     ]
     points = loader.store.read("trackpoints")
     assert tuples(points.select("id", "activity_id")) == [(1, 1), (2, 1), (3, 2)]
-    assert loader.store.batches() == ["stream-0", "stream-1"]
+    assert loader.store.batches() == ["stream-0", "stream-1", "sweep"]

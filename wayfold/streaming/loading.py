@@ -60,8 +60,12 @@ class TrackFileLoader(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         files = materialize(batch.join(self.store.read("file_log"), FILE, "left_anti"))
-        if files.isEmpty():
+        (largest,) = files.agg(F.max("size")).first()
+        if largest is None:
             return {}
+        if largest == 0:
+            skipped = {"status": F.lit("empty"), "activity_id": F.lit(None).cast("long")}
+            return {"file_log": files.withColumns(skipped)}
         tree = DeliveryTree(self.spark, self.root)
         parsed, label_lines, last = together(
             self.spark,
