@@ -139,6 +139,19 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
     assert tuples(cut_into_legs(banded, saved, piece_points=20).select(*columns)) == legs[-4:-1]
 
 
+def test_legs_hold_every_point_and_agree_with_the_stored_modes(spark, medium_data):
+    activities = read_activities(spark, medium_data)
+    stored = activities.select("activity_id", F.lower("transportation_mode").alias("stored_mode"))
+    legs = split_mixed_mode_tracks(spark, medium_data).join(stored, "activity_id").toPandas()
+    owned_points = read_points(spark, medium_data).join(activities, "activity_id")
+    assert legs.n_points.sum() == owned_points.count()
+
+    labeled = legs.dropna(subset="stored_mode")
+    commonest_share = labeled.stored_mode.value_counts(normalize=True).max()
+    assert (labeled.leg_no > 1).mean() < 0.05
+    assert (labeled.transportation_mode == labeled.stored_mode).mean() >= commonest_share + 0.25
+
+
 def test_wrong_labels_and_jumps_stand_out(spark, tmp_path):
     rng, tables = random.Random(11), Tables()
     for mode in ["walk", "car"] * 10:

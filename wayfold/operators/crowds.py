@@ -1,10 +1,12 @@
 """Finding crowds, so that jobs which need not list a crowd's pairs can go around them."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.intervals import run_slot
-from wayfold.operators.proximity import Closeness, tight_cell, user_fixes
+from wayfold.operators.proximity import Closeness, tight_cell, track_contacts, user_fixes
 from wayfold.sources.scratch import materialize
 
 _CROWD_POINTS = 200
@@ -28,3 +30,19 @@ def fixes_marking_crowds(
         return None
     fixes = user_fixes(points, owners, "activity_id").select("*", spot)
     return materialize(fixes.join(crowds, "spot", "left").drop("spot").fillna(False))
+
+
+def contacts_around_crowds(
+    fixes: DataFrame, closeness: Closeness, hopeful: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``track_contacts``, where those between two ``is_passing`` fixes come only on demand.
+
+    ``hopeful`` is given all the other contacts, and returns the distinct pairs of activities
+    for which the rest are still worth finding. Only those pairs are compared inside crowds.
+    """
+    pair = ["activity_a", "activity_b"]
+    elsewhere = materialize(track_contacts(fixes, closeness, involving=~F.col("is_passing")))
+    sides = hopeful(elsewhere).select(*pair, F.explode(F.array(*pair)).alias("activity_id"))
+    passing = materialize(sides.join(fixes.where("is_passing"), "activity_id"))
+    inside = track_contacts(passing, closeness, within=pair)
+    return elsewhere.unionByName(inside, allowMissingColumns=True)

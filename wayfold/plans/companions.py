@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
-from wayfold.operators.crowds import fixes_marking_crowds
+from wayfold.operators.crowds import contacts_around_crowds, fixes_marking_crowds
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     TWO_TRACKS,
@@ -15,8 +15,6 @@ from wayfold.operators.proximity import (
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
-_PAIR = ["activity_a", "activity_b"]
-
 
 def shared_trips(
     spark: SparkSession,
@@ -34,10 +32,10 @@ def shared_trips(
     tracks = materialize(owners.join(sizes, "activity_id"))
     marked = fixes_marking_crowds(points, owners, closeness)
     if marked is None:
-        touches = _touches(track_contacts(user_fixes(points, owners, "activity_id"), closeness))
+        found = track_contacts(user_fixes(points, owners, "activity_id"), closeness)
     else:
-        touches = _touches_around_crowds(marked, tracks, closeness, min_share)
-    return _pairs_reaching(min_share, touches, tracks.withColumn("n_unchecked", F.lit(0)))
+        found = _contacts_that_matter(marked, tracks, closeness, min_share)
+    return _pairs_reaching(min_share, found, tracks.withColumn("n_unchecked", F.lit(0)))
 
 
 def _touches(contacts: DataFrame) -> DataFrame:
@@ -47,14 +45,16 @@ def _touches(contacts: DataFrame) -> DataFrame:
         fix = F.xxhash64(f"{side}.second", f"{side}.lat", f"{side}.lon").alias("fix")
         return F.struct(F.lit(side == "a").alias("is_a"), fix, f"{side}.copies")
 
-    return contacts.select(*_PAIR, F.inline(F.array(touched("a"), touched("b"))))
+    both = F.array(touched("a"), touched("b"))
+    return contacts.select("activity_a", "activity_b", F.inline(both))
 
 
-def _pairs_reaching(min_share: float, touches: DataFrame, tracks: DataFrame) -> DataFrame:
+def _pairs_reaching(min_share: float, contacts: DataFrame, tracks: DataFrame) -> DataFrame:
     """The pairs with enough touches, counting a track's ``n_unchecked`` points as touches too."""
     pairs = (
-        touches.distinct()
-        .groupBy(*_PAIR)
+        _touches(contacts)
+        .distinct()
+        .groupBy("activity_a", "activity_b")
         .agg(F.expr("sum(IF(is_a, copies, 0)) AS n_a"), F.expr("sum(IF(is_a, 0, copies)) AS n_b"))
     )
     for side in "ab":
@@ -68,10 +68,10 @@ def _pairs_reaching(min_share: float, touches: DataFrame, tracks: DataFrame) ->
     return pairs.select(*TWO_TRACKS, "share_a", "share_b")
 
 
-def _touches_around_crowds(
+def _contacts_that_matter(
     marked: DataFrame, tracks: DataFrame, closeness: Closeness, min_share: float
 ) -> DataFrame:
-    """All touches of the pairs that can reach ``min_share``, without pairing up whole crowds.
+    """All contacts of the pairs that can reach ``min_share``, without pairing up whole crowds.
 
     Two tracks that only pass through crowds cannot reach it there, so they must also touch
     elsewhere. Their fixes in crowds are compared only if that has left them a chance.
@@ -87,10 +87,6 @@ def _touches_around_crowds(
         .withColumn("is_passing", F.col("in_crowd") & (F.col("n_unchecked") > 0))
         .drop("in_crowd", "n_unchecked")
     )
-    elsewhere = track_contacts(fixes, closeness, involving=~F.col("is_passing"))
-    elsewhere = materialize(_touches(elsewhere))
-
-    hopeful = _pairs_reaching(min_share, elsewhere, tracks)
-    hopeful = hopeful.select(*_PAIR, F.explode(F.array(*_PAIR)).alias("activity_id"))
-    passing = materialize(hopeful.join(fixes.where("is_passing"), "activity_id"))
-    return elsewhere.union(_touches(track_contacts(passing, closeness, within=_PAIR)))
+    return contacts_around_crowds(
+        fixes, closeness, lambda elsewhere: _pairs_reaching(min_share, elsewhere, tracks)
+    )

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
 from wayfold.functions.geo import AXES, cartesian
+from wayfold.operators.crowds import contacts_around_crowds, fixes_marking_crowds
 from wayfold.operators.graphs import connected_components
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import run_slot, with_runs
@@ -39,11 +40,9 @@ def travelling_groups(
     may join and leave on the way: each has a ``joined_at`` and a ``left_at`` of their own,
     within the group's ``started_at`` and ``ended_at``.
     """
-    fixes = user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), "activity_id")
-    # A track that its user uploaded many times is still one traveller.
-    copies = fixes.groupBy("user_id", "second", "lat", "lon")
-    fixes = materialize(copies.agg(F.min("activity_id").alias("activity_id")))
-    spells = materialize(_spells_in_company(fixes, closeness, min_minutes))
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    found = _contacts_that_matter(points, owners, closeness)
+    spells = materialize(_spells_in_company(found, min_minutes))
     # Tie each spell to every stretch of ``min_minutes`` that it covers of its two tracks.
     first_minute, last_minute = F.floor(F.col("first") / 60), F.floor(F.col("last") / 60)
     ties = (
@@ -71,11 +70,32 @@ def travelling_groups(
     return join_summary(members, groups, "group_id").where(F.col("n_members") >= min_users)
 
 
-def _spells_in_company(fixes: DataFrame, closeness: Closeness, min_minutes: int) -> DataFrame:
+def _contacts_that_matter(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
+    """All contacts of the tracks that can have kept company, without pairing up standing crowds.
+
+    Two tracks that cover no ground while they are in crowds must also touch elsewhere.
+    """
+    marked = fixes_marking_crowds(points, owners, closeness)
+    fixes = user_fixes(points, owners, "activity_id") if marked is None else marked
+    # A track that its user uploaded many times is still one traveller.
+    copies = fixes.groupBy(*fixes.drop("activity_id").columns)
+    fixes = materialize(copies.agg(F.min("activity_id").alias("activity_id")))
+    if marked is None:
+        return track_contacts(fixes, closeness)
+
+    extent_m = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
+    in_crowds = fixes.where("in_crowd").withColumns(cartesian()).groupBy("activity_id", "in_crowd")
+    standing = in_crowds.agg((extent_m < _MIN_TRAVEL_M).alias("is_passing"))
+    fixes = join_summary(fixes, standing, ["activity_id", "in_crowd"], "left").fillna(False)
+    return contacts_around_crowds(
+        fixes, closeness, lambda elsewhere: elsewhere.select(*TWO_TRACKS).distinct()
+    )
+
+
+def _spells_in_company(contacts: DataFrame, min_minutes: int) -> DataFrame:
     """Unbroken runs of contact between two tracks that last long enough and cover ground."""
     slots = (
-        track_contacts(fixes, closeness)
-        .select(*TWO_TRACKS, "second", "a.lat", "a.lon")
+        contacts.select(*TWO_TRACKS, "second", "a.lat", "a.lon")
         .withColumns(cartesian())
         .groupBy(*TWO_TRACKS, run_slot(_MAX_SILENCE_S))
         .agg(
