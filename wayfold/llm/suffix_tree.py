@@ -18,7 +18,7 @@ class Distribution:
     """What follows a context: the chances of the symbols that often do.
 
     Any other symbol has ``backoff`` times its chance in the parent. ``evidence`` is the context's
-    count times its divergence from the parent, in nats for each listed symbol.
+    count times the divergence of its raw counts from the parent, in nats per listed symbol.
     """
 
     chances: dict[int, float]
@@ -28,12 +28,12 @@ class Distribution:
     def refined(self, occurrences: int, followers: dict[int, int]) -> "Distribution":
         """The distribution after a child of this context, smoothed by absolute discounting."""
         chances = {symbol: (count - DISCOUNT) / occurrences for symbol, count in followers.items()}
-        rest = 1 - math.fsum(chances.values())
-        backoff = rest / (1 - math.fsum(self.chances[symbol] for symbol in chances))
-        divergence = rest * math.log(backoff) + math.fsum(
-            chance * math.log(chance / self.chances[symbol]) for symbol, chance in chances.items()
-        )
-        return Distribution(chances, backoff, occurrences * divergence / max(len(chances), 1))
+        rest_in_parent = 1 - math.fsum(self.chances[symbol] for symbol in followers)
+        outcomes = [(count, self.chances[symbol]) for symbol, count in followers.items()]
+        outcomes.append((occurrences - sum(followers.values()), rest_in_parent))
+        surprise = math.fsum(n * math.log(n / occurrences / chance) for n, chance in outcomes if n)
+        backoff = (1 - math.fsum(chances.values())) / rest_in_parent
+        return Distribution(chances, backoff, surprise / max(len(followers), 1))
 
 
 class SuffixStates:
