@@ -1,18 +1,18 @@
 """Comparing a job's result with a DuckDB statement over the same tables."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from wayfold.schema import DELIVERY_TABLES, STORED_TABLES
-
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The statement's result over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in STORED_TABLES | DELIVERY_TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(sql).to_arrow_table()
 
 

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import tuples
-from wayfold.sources.scratch import materialize, shared_folder, work_scope
+from wayfold.sources.folders import Folder
+from wayfold.sources.scratch import Revisions, materialize, shared_folder, work_scope
 from wayfold.sources.store import TableStore
 
 
@@ -44,6 +45,18 @@ def test_a_batch_adds_to_some_tables_and_replaces_others(spark, store):
     assert store.unused_folders("b") == []
 
 
+def test_many_batches_leave_few_folders_to_read_and_to_list(spark, store, monkeypatch):
+    store.compact_every = 3
+    for number in range(29):
+        store.commit("batch", {"a": spark.range(number, number + 1, numPartitions=1)})
+        assert len(store.folders("a")) <= 6
+    listed, names = [], Folder.names
+    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    assert ids(store, "a") == list(range(29))
+    assert len(listed) <= 12
+    assert len(store.folders("a")) == 3
+
+
 def test_a_writer_that_was_overtaken_cannot_publish(spark, store):
     slow = store.stage("slow", {"a": spark.range(1)})
     store.commit("quick", {"a": spark.range(7, 8)})
@@ -60,7 +73,16 @@ def test_intermediate_tables_lie_in_the_shared_folder_until_their_scope_ends(spa
     assert not file.exists()
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def test_a_revision_takes_the_place_of_the_one_before(spark):
+    passes = Revisions()
+    first = passes.store(spark.range(1))
+    second = passes.store(first.selectExpr("id + 1 AS id"))
+    assert tuples(second) == [(1,)]
+    assert not Path(first.inputFiles()[0].removeprefix("file://")).exists()
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_must_name_its_shared_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))

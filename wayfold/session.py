@@ -59,11 +59,15 @@ def side_by_side(spark: SparkSession, action: Callable, items: Iterable) -> list
     return together(spark, *(functools.partial(action, item) for item in items))
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether tasks run in the application's own process, and not in separate executors."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def task_count(spark: SparkSession) -> int:
-    """How many tasks a stage should have: as configured, or on one machine one for each core."""
-    context = spark.sparkContext
-    if spark.conf.get(PARTITIONS_SETTING, None) is None and context.master.startswith("local"):
-        return context.defaultParallelism
+    """How many tasks a stage should have: as configured, or in one process one for each core."""
+    if spark.conf.get(PARTITIONS_SETTING, None) is None and runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 

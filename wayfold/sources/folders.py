@@ -1,5 +1,7 @@
 """Folder bookkeeping on whichever file system Spark itself uses for a path."""
 
+import contextlib
+import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -38,9 +40,21 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def add_marker(self, name: str) -> None:
-        """Create an empty file in the folder; fails if it exists."""
-        self._files.create((self / name)._path, False).close()
+    def add_file(self, name: str, text: str = "") -> None:
+        """Create a small file in the folder; fails if it exists."""
+        with contextlib.closing(self._files.create((self / name)._path, False)) as output:
+            output.write(text.encode())
+
+    def read_file(self, name: str) -> str:
+        """The text of a small file in the folder."""
+        with contextlib.closing(self._files.open((self / name)._path)) as source:
+            return source.readAllBytes().decode()
+
+    def settings(self, prefix: str) -> dict[str, str]:
+        """The session's Hadoop settings whose names start with ``prefix``, without that prefix."""
+        session = self._spark._jsparkSession.sessionState().newHadoopConf()
+        as_json = self._spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString
+        return json.loads(as_json(session.getPropsWithPrefix(prefix)))
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder within its file system."""

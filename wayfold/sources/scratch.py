@@ -7,8 +7,9 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
+from wayfold.session import runs_in_one_process
 from wayfold.sources.folders import WorkFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -19,16 +20,15 @@ _scope: contextvars.ContextVar[WorkFolder | None] = contextvars.ContextVar("scop
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach.
 
-    A session on a single machine that names none gets a temporary one.
+    Only a session whose tasks run in its own process may leave it unnamed, and gets a temporary one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder
-    if not context.master.startswith("local"):
+    if not runs_in_one_process(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="wayfold-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,7 +38,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """An unused path in the shared folder that is removed when the application ends."""
-    return f"{_scope.get() or _application_scope(shared_folder(spark))}/{uuid.uuid4().hex}"
+    return f"{_current_scope(spark)}/{uuid.uuid4().hex}"
 
 
 @contextlib.contextmanager
@@ -67,6 +67,49 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, work_folder(rows.sparkSession))
 
 
+class Revisions:
+    """The table that a loop works on. Storing a new version of it removes the one before."""
+
+    def __init__(self):
+        self._folder: WorkFolder | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`. The rows may come from the last version, which is then gone."""
+        folder = WorkFolder(rows.sparkSession, _current_scope(rows.sparkSession))
+        stored = save(rows, f"{folder}/rows")
+        if self._folder:
+            self._folder.close()
+        self._folder = folder
+        return stored
+
+
+class Log:
+    """A table to which the passes of a loop add rows."""
+
+    def __init__(self):
+        self._paths: list[str] = []
+        self._reader: DataFrameReader | None = None
+
+    def add(self, rows: DataFrame) -> DataFrame:
+        """As :func:`materialize`. Gives back just the added rows."""
+        self._paths.append(work_folder(rows.sparkSession))
+        self._reader = rows.sparkSession.read.schema(rows.schema)
+        return save(rows, self._paths[-1])
+
+    def read(self) -> DataFrame:
+        """All rows that were added, which must have happened at least once."""
+        return self._reader.parquet(*self._paths)
+
+
+def _current_scope(spark: SparkSession) -> str:
+    return str(_scope.get() or _application_scope(shared_folder(spark)))
+
+
+@functools.cache
+def _temporary_folder() -> str:
+    return tempfile.mkdtemp(prefix="wayfold-")
+
+
 @functools.cache
 def _application_scope(shared: str) -> str:
     return str(WorkFolder(SparkSession.active(), shared))

@@ -1,20 +1,24 @@
 """Parquet tables that change by batches, each of which appears whole or not at all.
 
-Spark commits one table at a time, but activities and their points must appear together.
-So a batch writes a fresh folder under each table and then creates one empty marker file::
+Spark commits one table at a time, but activities and their points must appear together. So a
+batch writes a fresh folder under each table, then a manifest of the folders that make up all
+tables from then on, and last of all one empty marker file::
 
     <root>/activities/000000002.2024-04-09.<random>/part-*.parquet
     <root>/trackpoints/000000002.2024-04-09.<random>/part-*.parquet
-    <root>/_published/000000002.2024-04-09.<random>
+    <root>/_manifests/000000002.2024-04-09.<random>
+    <root>/_published/2/000000002.2024-04-09.<random>
 
-Readers take only folders with a marker, and the markers double as the record of finished
-work. A plain ``<root>/<table>.parquet`` counts as the table's rows before the first batch.
-Nothing is renamed, overwritten or deleted, so this holds on object stores as well. A store
-takes one writer at a time.
+Readers find the last marker by binary search and take its manifest, so they never list a store's
+history. A plain ``<root>/<table>.parquet`` counts as the table's rows before the first batch that
+touches it. Nothing is renamed, overwritten or deleted, so this holds on object stores as well.
+A store takes one writer at a time.
 """
 
+import bisect
+import json
 import uuid
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -23,53 +27,80 @@ from wayfold.schema import STORED_TABLES, TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.folders import Folder
 
-# Ends the name of a folder that takes the place of all earlier ones of its table.
-_WHOLE = ".whole"
+# Each table's folders under the root, oldest first, with the number of the batch that wrote them.
+Manifest = dict[str, dict[str, int]]
 
 
 class TableStore:
-    """The tables under one root folder."""
+    """The tables under one root folder.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With ``compact_every``, a batch takes the rows of earlier ones into its own folders: every n-th
+    those of n batches, every n²-th those of n², and so on. The number of a table's folders, and of
+    the times that a row is rewritten, then grow only with the logarithm of the number of batches.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
+        if compact_every is not None and compact_every < 2:
+            raise ValueError(f"compact_every must be at least 2, not {compact_every}")
         self.spark = spark
         self.root = str(root)
-        self._markers = Folder(spark, f"{root}/_published")
+        self.compact_every = compact_every
+
+    def history(self) -> Iterator[str]:
+        """Names of the published batches, newest first. Each is looked up when it is needed."""
+        for number in range(self._n_published(), 0, -1):
+            yield self._published(number).split(".", 1)[1].rsplit(".", 1)[0]
 
     def batches(self) -> list[str]:
-        """Names of the published batches, oldest first."""
-        return [attempt.split(".", 1)[1].rsplit(".", 1)[0] for attempt in self._markers.names()]
+        """Names of all published batches, oldest first."""
+        return list(self.history())[::-1]
+
+    def has_batches(self) -> bool:
+        """Whether any batch has been published."""
+        return self._published(1) is not None
 
     def require_new(self) -> None:
         """Fail if there are tables here already."""
-        if self.batches() or any(self.folders(table) for table in STORED_TABLES):
+        if self.has_batches() or any(self._plain(table) for table in STORED_TABLES):
             raise FileExistsError(f"{self.root} already holds tables")
 
-    def begin(self, batch: str) -> str:
-        """Start an attempt at a batch. It stays invisible until it is published."""
-        return f"{len(self._markers.names()) + 1:09d}.{batch}.{uuid.uuid4().hex}"
-
     def path(self, attempt: str, table: str) -> str:
-        """Where an attempt writes the rows that it adds to a table."""
+        """Where an attempt writes its rows of a table."""
         return f"{self.root}/{table}/{attempt}"
 
     def stage(
-        self, batch: str, tables: Mapping[str, DataFrame], replacing: Collection[str] = ()
+        self,
+        batch: str,
+        tables: Mapping[str, DataFrame],
+        replacing: Collection[str] = (),
+        partition_by: Sequence[str] = (),
     ) -> str:
-        """Begin an attempt and write its rows. They add to a table unless it is ``replacing``."""
-        attempt = self.begin(batch)
+        """Write an attempt at a batch, which stays invisible until it is published.
 
-        def write(table: str) -> None:
-            rows = tables[table].select(*TABLES[table].names) if table in TABLES else tables[table]
-            rows.write.parquet(self.path(attempt, table) + (_WHOLE if table in replacing else ""))
+        Its rows add to a table unless it is ``replacing`` that table.
+        """
+        number = self._n_published() + 1
+        attempt, before = f"{number:09d}.{batch}.{uuid.uuid4().hex}", self._manifest(number - 1)
 
-        side_by_side(self.spark, write, tables)
+        def write(table: str) -> dict[str, int]:
+            rows = tables[table].select(*TABLES[table].names) if table in TABLES else tables[table]
+            earlier = {} if table in replacing else before.get(table) or self._plain(table)
+            staying = {path: n for path, n in earlier.items() if n < self._compacts_from(number)}
+            if absorbed := [f"{self.root}/{path}" for path in earlier if path not in staying]:
+                rows = read_folders(self.spark, absorbed, rows.schema).union(rows)
+            rows.write.partitionBy(*partition_by).parquet(self.path(attempt, table))
+            return staying | {f"{table}/{attempt}": number}
+
+        after = before | dict(zip(tables, side_by_side(self.spark, write, tables)))
+        self._folder("_manifests").add_file(attempt, json.dumps(after))
         return attempt
 
     def publish(self, attempt: str) -> None:
         """Make all that the attempt wrote visible, unless another writer came between."""
-        if int(attempt.split(".")[0]) != len(self._markers.names()) + 1:
+        number = int(attempt.split(".")[0])
+        if self._published(number):
             raise RuntimeError(f"{self.root} changed while {attempt} was being written")
-        self._markers.add_marker(attempt)
+        self._folder(f"_published/{number}").add_file(attempt)
 
     def commit(
         self, batch: str, tables: Mapping[str, DataFrame], replacing: Collection[str] = ()
@@ -82,26 +113,45 @@ class TableStore:
         self.commit(batch, tables, replacing=tables)
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now, oldest first."""
-        published = set(self._markers.names())
-        plain = f"{self.root}/{table}.parquet"
-        current = [plain] if Folder(self.spark, plain).exists() else []
-        for name in Folder(self.spark, f"{self.root}/{table}").names() if published else ():
-            if name in published:
-                current.append(self.path(name, table))
-            elif name.removesuffix(_WHOLE) in published:
-                current = [self.path(name, table)]
-        return current
+        """The folders that make up a table now, oldest first; none if it was never written."""
+        paths = self._manifest(self._n_published()).get(table) or self._plain(table)
+        return [f"{self.root}/{path}" for path in paths]
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's replaced and unpublished folders, which can go while no job is running."""
-        names = Folder(self.spark, f"{self.root}/{table}").names()
-        return sorted({self.path(name, table) for name in names} - set(self.folders(table)))
+        present = {f"{self.root}/{table}/{name}" for name in self._folder(table).names()}
+        return sorted(present - set(self.folders(table)))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """The table's published rows. Only tables other than the standard ones need a schema."""
+        """The table's published rows, if any. Tables other than the standard ones need a schema."""
         return read_folders(self.spark, self.folders(table), schema or TABLES[table])
 
+    def _folder(self, path: str) -> Folder:
+        return Folder(self.spark, f"{self.root}/{path}")
+
+    def _published(self, number: int) -> str | None:
+        return min(self._folder(f"_published/{number}").names(), default=None)
+
+    def _n_published(self) -> int:
+        beyond = 1
+        while self._published(beyond):
+            beyond *= 2
+        return bisect.bisect(range(1, beyond), False, key=lambda number: not self._published(number))
+
+    def _manifest(self, number: int) -> Manifest:
+        if not number:
+            return {}
+        return json.loads(self._folder("_manifests").read_file(self._published(number)))
+
+    def _plain(self, table: str) -> dict[str, int]:
+        return {f"{table}.parquet": 0} if self._folder(f"{table}.parquet").exists() else {}
+
+    def _compacts_from(self, number: int) -> int:
+        span = 1
+        while self.compact_every and number % (span * self.compact_every) == 0:
+            span *= self.compact_every
+        return number - span + 1
+
 
 def read_folders(
     spark: SparkSession, folders: Collection[str], schema: StructType | str

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wayfold.schema import STORED_TABLES, TABLES
 from wayfold.sources.catalog import Namespace
-from wayfold.sources.store import TableStore
+from wayfold.sources.store import TableStore, read_folders
 
 CATALOG_PREFIX = "catalog:"
 
@@ -13,13 +13,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table: ``<data_dir>/<name>.parquet``, or what jobs have published in that folder.
 
     ``catalog:<namespace>`` in place of a folder stands for the tables of that namespace.
+    A table that was never written is an error, and not an empty table.
     """
     if str(data_dir).startswith(CATALOG_PREFIX):
         return Namespace(spark, data_dir.removeprefix(CATALOG_PREFIX)).read(name)
-    store = TableStore(spark, data_dir)
-    if store.batches():
-        return store.read(name)
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    folders = TableStore(spark, data_dir).folders(name)
+    if not folders:
+        raise FileNotFoundError(f"{data_dir} has no table {name}")
+    return read_folders(spark, folders, TABLES[name])
 
 
 def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

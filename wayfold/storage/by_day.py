@@ -29,11 +29,10 @@ class PointsByDay:
 
     def replace_days(self, points: DataFrame) -> None:
         """Make these points the contents of the days that they fall on. Other days stay."""
-        attempt = self._store.begin("days")
         # Rebalancing writes a quiet day as one file and spreads a busy one over many tasks.
         dated = points.select("*", _point_date()).hint("rebalance", "point_date")
         ordered = dated.sortWithinPartitions("point_date", "activity_id", "seq")
-        ordered.write.partitionBy("point_date").parquet(self._store.path(attempt, _TABLE))
+        attempt = self._store.stage("days", {_TABLE: ordered}, partition_by=["point_date"])
         self._store.publish(attempt)
 
     def day_folders(self) -> dict[datetime.date, str]:
