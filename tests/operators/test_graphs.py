@@ -1,4 +1,4 @@
-"""Graph operators with blocks so small that results must cross many of them."""
+"""Graph operators against brute force."""
 
 import itertools
 import random
@@ -22,7 +22,7 @@ def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
     edges += [(nodes[390], nodes[391]), (nodes[391], nodes[390]), (nodes[392], nodes[392])]
     least = brute_force.components(edges)
     sizes = Counter(least.values())
-    found = connected_components(frame(spark, edges, "src bigint, dst bigint"), edges_per_task=60)
+    found = connected_components(frame(spark, edges, "src bigint, dst bigint"))
     assert tuples(found) == sorted((node, name, sizes[name]) for node, name in least.items())
 
 
@@ -31,11 +31,17 @@ def test_cheapest_paths_prefer_fewer_legs_among_equals(spark):
     edges = [(rng.randrange(30), rng.randrange(32), rng.randrange(1, 4)) for _ in range(150)]
     edges += [(0, 40, 1), (40, 41, 1), (0, 41, 2), (50, 0, 1)]
     graph = frame(spark, edges, "src bigint, dst bigint, weight bigint")
-    found = tuples(cheapest_paths(graph, frame(spark, [(0,)], "node bigint"), edges_per_task=50))
+    found = tuples(cheapest_paths(graph, frame(spark, [(0,)], "node bigint")))
     assert found == sorted((node, *label) for node, label in brute_force.cheapest(edges, 0).items())
     assert (41, 2, 1) in found
 
 
+def test_a_path_may_take_any_number_of_passes(spark):
+    chain = frame(spark, [(n, n + 1, 2) for n in range(13)], "src int, dst int, weight bigint")
+    found = cheapest_paths(chain, frame(spark, [(0,)], "node int"))
+    assert tuples(found) == [(n, 2 * n, n) for n in range(14)]
+
+
 def test_arrivals_follow_time_and_chain_within_one_second(spark):
     edges = [
         ("s", "z", 5),
@@ -46,16 +52,14 @@ def test_arrivals_follow_time_and_chain_within_one_second(spark):
         ("y", "s", 6),
     ]
     graph = frame(spark, edges, "src string, dst string, second bigint")
-    found = earliest_arrivals(graph, frame(spark, [("s",)], "node string"), edges_per_task=2)
+    found = earliest_arrivals(graph, frame(spark, [("s",)], "node string"))
     assert tuples(found) == [("a", 5), ("s", None), ("y", 5), ("z", 5)]
 
 
-def test_page_rank_with_a_hub_that_fills_several_blocks(spark):
+def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark):
     edges = [(0, spoke, 1 + spoke % 3) for spoke in range(1, 300)]
     edges += [(1, 0, 1), (1, 2, 9), (2, 3, 1), (3, 2, 1)]
-    found = page_rank(
-        frame(spark, edges, "src bigint, dst bigint, weight bigint"), edges_per_task=100
-    )
+    found = page_rank(frame(spark, edges, "src bigint, dst bigint, weight bigint"))
     assert dict(found.collect()) == pytest.approx(brute_force.page_rank(edges), rel=1e-9)
 
 

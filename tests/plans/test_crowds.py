@@ -7,11 +7,11 @@ import pytest
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import Fix, Tables, at, moved
 from wayfold.expected import expected_sql
-from wayfold.operators.crowds import fixes_marking_crowds
-from wayfold.operators.proximity import DEFAULT_CLOSENESS
+from wayfold.operators.crowds import marking_crowds
+from wayfold.operators.proximity import DEFAULT_CLOSENESS, user_fixes
 from wayfold.plans import groups
 from wayfold.plans.companions import shared_trips
-from wayfold.plans.encounters import close_user_count
+from wayfold.plans.encounters import close_user_count, contact_chain_reach, contact_groups
 from wayfold.sources.tables import read_owners, read_points
 
 
@@ -32,19 +32,21 @@ def station(tmp_path_factory):
 def test_a_crowd_is_noticed_only_where_there_is_one(spark, station, tiny_data):
     def marked(data_dir):
         tables = read_points(spark, data_dir), read_owners(spark, data_dir)
-        return fixes_marking_crowds(*tables, DEFAULT_CLOSENESS)
+        return marking_crowds(user_fixes(*tables), DEFAULT_CLOSENESS)
 
     assert marked(tiny_data) is None
     assert marked(station).where("in_crowd").count() > 200
 
 
-@pytest.mark.parametrize("job", [shared_trips, close_user_count])
+@pytest.mark.parametrize(
+    "job", [shared_trips, close_user_count, contact_groups, contact_chain_reach]
+)
 def test_job_matches_its_sql_in_a_crowd(spark, station, job):
     assert_matches_sql(job(spark, station), expected_sql(job.__name__), station)
 
 
 def test_groups_are_the_same_if_the_crowd_goes_unnoticed(spark, station, monkeypatch):
     around = groups.travelling_groups(spark, station)
-    monkeypatch.setattr(groups, "fixes_marking_crowds", lambda *_: None)
+    monkeypatch.setattr(groups, "marking_crowds", lambda *_: None)
     assert_same_rows(around, groups.travelling_groups(spark, station))
     assert around.agg({"started_at": "min"}).first()[0] < at(20)

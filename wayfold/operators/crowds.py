@@ -6,30 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.intervals import run_slot
-from wayfold.operators.proximity import Closeness, tight_cell, track_contacts, user_fixes
+from wayfold.operators.proximity import Closeness, tight_cell, track_contacts
 from wayfold.sources.scratch import materialize
 
 _CROWD_POINTS = 200
-_PROBE_SHARE = 0.05
 
 
-def fixes_marking_crowds(
-    points: DataFrame, owners: DataFrame, closeness: Closeness
-) -> DataFrame | None:
-    """All users' fixes with their ``activity_id`` and ``in_crowd``; None if there is no crowd.
+def marking_crowds(fixes: DataFrame, closeness: Closeness) -> DataFrame | None:
+    """Stored fixes, each with ``in_crowd``; None if there is no crowd.
 
-    A crowd is many points, of several users, in a spot so small that any two are close. It
-    shows even among a few of the points. A job that overlooks one loses time, but no result.
+    A crowd is many points, of several users, in a spot so small that any two are close.
     """
     spot = F.struct(tight_cell(closeness.metres), run_slot(closeness.seconds + 1)).alias("spot")
     user = F.xxhash64("user_id")
-    is_crowd = (F.min(user) < F.max(user)) & (F.count("*") >= _CROWD_POINTS * _PROBE_SHARE)
-    probed = user_fixes(points.sample(_PROBE_SHARE, seed=0), owners)
-    crowds = materialize(probed.groupBy(spot).agg(is_crowd.alias("in_crowd")).where("in_crowd"))
+    is_crowd = (F.min(user) < F.max(user)) & (F.count("*") >= _CROWD_POINTS)
+    crowds = materialize(fixes.groupBy(spot).agg(is_crowd.alias("in_crowd")).where("in_crowd"))
     if crowds.isEmpty():
         return None
-    fixes = user_fixes(points, owners, "activity_id").select("*", spot)
-    return materialize(fixes.join(crowds, "spot", "left").drop("spot").fillna(False))
+    marked = fixes.select("*", spot).join(crowds, "spot", "left")
+    return materialize(marked.drop("spot").fillna(False))
 
 
 def contacts_around_crowds(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.geo import AXES, SLACK_M, cartesian, chord_m, metres_between
 from wayfold.operators.graphs import connected_components
 from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.pairing import matching_pairs
+from wayfold.operators.pairing import both_ways, matching_pairs
 from wayfold.operators.proximity import near_pairs, tight_cell
 from wayfold.session import together
 from wayfold.sources.scratch import materialize
@@ -60,7 +60,7 @@ def _cores_and_reaches(
     Those are its own cell and the cells of its core neighbours. Neighbours that are both in
     crowded cells are not looked for.
     """
-    close = _both_ways(near_pairs(sites, "cell", metres, involving=is_sparse))
+    close = both_ways(near_pairs(sites, "cell", metres, involving=is_sparse))
     neighbours = materialize(close.select("own.cell", "own.lat", "own.lon", "other"))
     beyond_cell = neighbours.groupBy(*_SITE).agg(F.sum("other.n").alias("n_beyond"))
     n_neighbours = F.col("n_in_cell") + F.zeroifnull("n_beyond")
@@ -112,7 +112,7 @@ def _facing_sites(sites: DataFrame, metres: float) -> DataFrame:
     )
     # Any two sites of linked cells are at most three reaches apart.
     nearby = near_pairs(boxes.select("cell", "any_site.*", "low", "high"), "cell", 3 * metres)
-    nearby = materialize(_both_ways(nearby).select("own.cell", "other"))
+    nearby = materialize(both_ways(nearby).select("own.cell", "other"))
 
     low, high = F.col("other.low"), F.col("other.high")
     to_box = _length([F.greatest(low[k] - F.col(k), F.col(k) - high[k], F.lit(0.0)) for k in AXES])
@@ -127,12 +127,5 @@ def _facing_sites(sites: DataFrame, metres: float) -> DataFrame:
     )
 
 
-def _both_ways(pairs: DataFrame) -> DataFrame:
-    def seen_from(own: str, other: str) -> Column:
-        return F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
-
-    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
-
-
 def _length(offsets: list[Column]) -> Column:
     return F.sqrt(sum(offset**2 for offset in offsets))

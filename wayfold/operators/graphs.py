@@ -1,261 +1,149 @@
 """Components, cheapest paths and PageRank over an edge table with ``src`` and ``dst``.
 
-One Spark job per hop would take hundreds of jobs. Instead the edges are cut into blocks
-of about ``edges_per_task``; a hub's edges spread over as many blocks as they fill. In each
-pass a task settles its own block as far as it can, and a shuffle hands the results to the
-other blocks. Passes repeat until nothing changes, and each is written to the shared
-folder, so a lost executor costs at most part of one pass.
+Each is a loop of joins and aggregations that runs until nothing changes. Aggregates combine
+before the shuffle, and the joins have the shape in which Spark splits a hub over many tasks.
+Every pass is written to the shared folder in place of the one before, so a lost executor costs
+at most part of one pass.
 """
 
-import heapq
 import itertools
-from collections import defaultdict
-from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.ordering import Ordered
-from wayfold.sources.scratch import materialize
+from wayfold.operators.hot_keys import aggregate_after_join, join_summary
+from wayfold.sources.scratch import Revisions, materialize
 
-EDGES_PER_TASK = 250_000
-
-# Every node starts with a visit of 1, so this bounds the relative error per pass.
-_NEGLIGIBLE_VISITS = 1e-12
+# The hops of one pass form one query, so they share one shuffle of the edges and one write.
+_PATH_HOPS_PER_PASS = 4
+_RANK_HOPS_PER_PASS = 8
+_NEGLIGIBLE_CHANGE = 5e-11
 _BEFORE_ALL_TIME = -(2**62)
 
-# What a path has cost so far, and its number of legs. Lesser is better.
-Label = tuple[int, int]
-
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, named by its least node, and ``component_size``.
 
-    Each pass merges nodes into the first, in a fresh random order, of those that a block
-    links them to. So even a long chain needs only a logarithmic number of passes.
+    Each pass contracts stars: every node merges into the first of itself and its neighbours in a
+    random order. A hub thus moves to the front, and draws in all its neighbours in the next pass.
+    Then the order is drawn afresh, so that even a long chain takes only logarithmically many.
     """
-    merges = []
+    remaining, merges = Revisions(), []
+    edges = remaining.store(edges.select("src", "dst"))
     for step in itertools.count():
-        blocks, n_blocks = _stored_in_blocks(edges.select("src", "dst"), edges_per_task)
-        stars = materialize(_stars(blocks, step))
-        if n_blocks == 1:
-            break
-        first_hub = F.min(F.struct("hub_rank", "hub"))["hub"]
-        merge = materialize(stars.groupBy("node").agg(first_hub.alias("into")))
+        merge = materialize(_stars(edges, seed=step // 2))
         merges.append(merge)
-        edges = (
-            stars.join(merge.toDF("node", "src"), "node")
-            .join(merge.toDF("hub", "dst"), "hub")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst")
-            .distinct()
+        merged = (
+            edges.toDF("one", "other")
+            .join(merge.toDF("one", "a"), "one")
+            .join(merge.toDF("other", "b"), "other")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
         )
+        edges = remaining.store(merged.distinct())
+        if edges.isEmpty():
+            break
 
-    roots = stars.select("node", F.col("hub").alias("root"))
+    roots = merges.pop().toDF("node", "root")
     for merge in reversed(merges):
         roots = merge.join(roots.toDF("into", "root"), "into", "left").select(
             "node", F.coalesce("root", "into").alias("root")
         )
+    roots = materialize(roots)
     names = roots.groupBy("root").agg(
         F.min("node").alias("component"), F.count("*").alias("component_size")
     )
     return join_summary(roots, names, "root").drop("root")
 
 
-def cheapest_paths(
-    edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def cheapest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` reachable from ``sources``, with its least ``cost`` and then fewest ``legs``.
 
     Edges lead one way and have a whole, non-negative ``weight``.
     """
+    start = {"cost": F.lit(0).cast("long"), "legs": F.lit(0)}
+    onward = {"cost": F.col("cost") + F.col("weight"), "legs": F.col("legs") + 1}
+    return _least_labels(edges.select("src", "dst", "weight"), sources, start, onward, F.lit(True))
 
-    def add_leg(label: Label, weight: int) -> Label:
-        return label[0] + weight, label[1] + 1
 
-    return _best_labels(edges, sources, 0, add_leg, edges_per_task)
-
-
-def earliest_arrivals(
-    edges: DataFrame, sources: DataFrame, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, sources: DataFrame) -> DataFrame:
     """Each ``node`` reachable in time order, with the earliest ``second``; null for a source.
 
     An edge can be crossed only at its own ``second``, and crossing takes no time.
     """
+    start, onward = {"reached": F.lit(_BEFORE_ALL_TIME)}, {"reached": F.col("second")}
+    in_time = F.col("second") >= F.col("reached")
+    found = _least_labels(edges.select("src", "dst", "second"), sources, start, onward, in_time)
+    return found.select("node", F.nullif("reached", start["reached"]).alias("second"))
 
-    def cross(label: Label, second: int) -> Label | None:
-        return (second, 0) if second >= label[0] else None
-
-    timed = edges.select("src", "dst", F.col("second").alias("weight"))
-    reached = _best_labels(timed, sources, _BEFORE_ALL_TIME, cross, edges_per_task)
-    return reached.select("node", F.nullif("cost", F.lit(_BEFORE_ALL_TIME)).alias("second"))
 
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, edges_per_task: int = EDGES_PER_TASK
-) -> DataFrame:
+def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """Each ``node`` with its converged weighted PageRank ``score``. Scores sum to 1.
 
-    Between two jumps, a walk starts anywhere with equal chance. So the scores are in
-    proportion to the visits of one walk from every node, each ending at its first jump.
+    Between two jumps, a walk starts anywhere with equal chance. So the scores are in proportion
+    to the visits of one walk from every node, each ending at its first jump. Power iteration
+    finds those: a node has its own visit, and a share of the visits of each node that links to it.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
     edges = materialize(edges)
-    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"), F.count("*").alias("degree"))
+    totals = edges.groupBy("src").agg(F.sum("weight").alias("total"))
     chance = (damping * F.col("weight") / F.col("total")).alias("chance")
-    graph = _BlockedGraph(
-        join_summary(edges, totals, "src").select("src", "dst", chance, "degree"), edges_per_task
-    )
-    nodes = graph.edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    state = nodes.withColumns({"visits": F.lit(1.0), "walking": F.lit(1.0)})
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    # A loop without a chance carries each node through the join, also if nothing links to it.
+    loops = nodes.select("node", "node", F.lit(None))
+    links = materialize(join_summary(edges, totals, "src").select("src", "dst", chance).union(loops))
+
+    passes = Revisions()
+    state = passes.store(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
+    visits = (1 + F.zeroifnull(F.sum(F.col("visits") * F.col("chance")))).alias("visits")
+    before = F.max(F.when(F.isnull("chance"), F.col("visits"))).alias("before")
     while True:
-        walking = state.where(F.col("walking") > _NEGLIGIBLE_VISITS)
-        walked = graph.run_pass(graph.route(walking), _walk_block, state)
-        if walked is None:
-            break
-        sums = [F.sum(name).alias(name) for name in ("visits", "walking")]
-        rested = state.withColumn("walking", F.lit(0.0))
-        state = materialize(rested.unionByName(walked).groupBy("node").agg(*sums))
-    all_visits = state.agg(F.sum("visits")).scalar()
-    return state.select("node", (F.col("visits") / all_visits).alias("score"))
-
-
-class _BlockedGraph:
-    """Stored edges in blocks, and the means to send node values to the blocks they leave by."""
-
-    def __init__(self, edges: DataFrame, edges_per_task: int):
-        self.edges, _ = _stored_in_blocks(edges, edges_per_task)
-        self._homes = materialize(self.edges.select(F.col("src").alias("node"), "block").distinct())
-
-    def route(self, nodes: DataFrame) -> DataFrame:
-        """A copy of each node's row for every ``block`` with an edge out of that node."""
-        return nodes.join(self._homes, "node")
+        for _ in range(_RANK_HOPS_PER_PASS):
+            sent = state.join(links, F.col("node") == F.col("src"))
+            state = aggregate_after_join(sent, ["dst"], visits, before).withColumnRenamed("dst", "node")
+        state = passes.store(state)
+        if state.where(F.abs(F.col("before") / F.col("visits") - 1) > _NEGLIGIBLE_CHANGE).isEmpty():
+            all_visits = state.agg(F.sum("visits")).scalar()
+            return state.select("node", (F.col("visits") / all_visits).alias("score"))
 
-    def run_pass(self, seeds: DataFrame, settle: Callable, like: DataFrame) -> DataFrame | None:
-        """``settle(edges, seeds)`` for every block with seeds; None if there are no seeds."""
-        seeds = materialize(seeds)
-        if seeds.isEmpty():
-            return None
-        active = self.edges.join(seeds.select("block").distinct(), "block", "left_semi")
-        blocks = active.groupBy("block").cogroup(seeds.groupBy("block"))
-        return blocks.applyInPandas(settle, like.schema.toNullable())
 
+def _stars(edges: DataFrame, seed: int) -> DataFrame:
+    """Each ``node`` with the one it merges ``into``."""
 
-def _stored_in_blocks(edges: DataFrame, edges_per_task: int) -> tuple[DataFrame, int]:
-    """The edges with their ``block``, and the number of blocks.
-
-    A block holds a range of sources. If nearby nodes have nearby ids, most hops stay inside.
-    """
-    edges = materialize(edges.withColumn("block", F.lit(0)))
-    if edges.count() <= edges_per_task:
-        return edges, 1
-    ordered = Ordered(edges.drop("block"), ["src", "dst"], rows_per_block=edges_per_task)
-    return materialize(ordered.blocks), ordered.n_blocks
-
-
-def _stars(blocks: DataFrame, step: int) -> DataFrame:
-    """Per block, each ``node`` with the ``hub`` of least ``hub_rank`` that it is linked to."""
-    node_type = blocks.schema["src"].dataType.simpleString()
-    ranks = {f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")}
-    schema = f"node {node_type}, hub {node_type}, hub_rank bigint"
-    return blocks.withColumns(ranks).groupBy("block").applyInPandas(_link_block, schema)
-
-
-def _numbered(edges: pd.DataFrame) -> tuple[pd.Index, np.ndarray, np.ndarray]:
-    """A block's nodes, and the places of each edge's two ends among them."""
-    ends, nodes = pd.factorize(pd.concat([edges["src"], edges["dst"]]))
-    return nodes, ends[: len(edges)], ends[len(edges) :]
-
-
-def _link_block(edges: pd.DataFrame) -> pd.DataFrame:
-    nodes, src, dst = _numbered(edges)
-    rank = np.empty(len(nodes), dtype=np.int64)
-    rank[src], rank[dst] = edges["src_rank"], edges["dst_rank"]
-    by_rank = np.argsort(rank)
-    place = np.argsort(by_rank)
-    nodes, rank, src, dst = nodes[by_rank], rank[by_rank], place[src], place[dst]
-
-    hub = np.arange(len(nodes))
-    while (hub[src] != hub[dst]).any():
-        np.minimum.at(hub, np.maximum(hub[src], hub[dst]), np.minimum(hub[src], hub[dst]))
-        while (hub != hub[hub]).any():
-            hub = hub[hub]
-    return pd.DataFrame({"node": nodes, "hub": nodes[hub], "hub_rank": rank[hub]})
+    def place(node: str) -> Column:
+        return F.xxhash64(F.lit(seed), node)
 
+    first = F.when(place("src") < place("dst"), F.col("src")).otherwise(F.col("dst"))
+    offers = edges.select(F.explode(F.array("src", "dst")).alias("node"), first.alias("first"))
+    return offers.groupBy("node").agg(F.min_by("first", place("first")).alias("into"))
 
-def _walk_block(edges: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-    """Walk on from the seeds, stopping at nodes whose edges are not all in this block."""
-    nodes, src, dst = _numbered(edges)
-    chance = edges["chance"].to_numpy()
-    is_inner = np.zeros(len(nodes), dtype=bool)
-    is_inner[src] = np.bincount(src)[src] == edges["degree"]
 
-    visits, walking = np.zeros(len(nodes)), np.zeros(len(nodes))
-    walking[nodes.get_indexer(seeds["node"])] = seeds["walking"]
-    while walking.max() > _NEGLIGIBLE_VISITS:
-        arriving = np.bincount(dst, walking[src] * chance, len(nodes))
-        visits += arriving
-        walking = arriving * is_inner
-    return pd.DataFrame({"node": nodes, "visits": visits, "walking": visits * ~is_inner})
-
-
-def _best_labels(
+def _least_labels(
     edges: DataFrame,
     sources: DataFrame,
-    start_cost: int,
-    extend: Callable[[Label, int], Label | None],
-    edges_per_task: int,
+    start: dict[str, Column],
+    onward: dict[str, Column],
+    is_open: Column,
 ) -> DataFrame:
-    """The least label of every reachable node, where ``extend`` carries one over an edge."""
-
-    def search_block(block: pd.DataFrame, seeds: pd.DataFrame) -> pd.DataFrame:
-        found = _dijkstra(block, seeds, extend)
-        return found.assign(found_in=block["block"].iloc[0], is_new=True)
-
-    graph = _BlockedGraph(edges.select("src", "dst", "weight"), edges_per_task)
-    best = sources.select(
-        "node",
-        F.lit(start_cost).cast("long").alias("cost"),
-        F.lit(0).alias("legs"),
-        F.lit(True).alias("is_new"),
-        F.lit(-1).alias("found_in"),
-    )
-    best = materialize(best)
-    while True:
-        # The block that found a label has already followed it as far as it leads there.
-        seeds = graph.route(best.where("is_new")).where(F.col("block") != F.col("found_in"))
-        found = graph.run_pass(seeds, search_block, best)
-        if found is None:
-            return best.select("node", "cost", "legs")
-        best = materialize(
-            best.withColumn("is_new", F.lit(False))
-            .unionByName(found)
-            .groupBy("node")
-            .agg(F.min(F.struct("cost", "legs", "is_new", "found_in")).alias("label"))
-            .select("node", "label.*")
-        )
+    """The least label of every reachable node, by relaxing the edges out of the frontier.
 
+    A label's parts, most significant first, are ``start`` at a source, and ``onward`` beyond an
+    edge that ``is_open`` to it. The frontier is the nodes whose label the last hop improved.
+    """
 
-def _dijkstra(
-    edges: pd.DataFrame, seeds: pd.DataFrame, extend: Callable[[Label, int], Label | None]
-) -> pd.DataFrame:
-    leaving = defaultdict(list)
-    for src, dst, weight in zip(edges["src"], edges["dst"], edges["weight"]):
-        leaving[src].append((dst, weight))
-    queue = sorted(zip(zip(seeds["cost"], seeds["legs"]), seeds["node"]))
-    settled = {}
-    while queue:
-        label, node = heapq.heappop(queue)
-        if node in settled:
-            continue
-        settled[node] = label
-        for dst, weight in leaving[node]:
-            if dst not in settled and (extended := extend(label, weight)) is not None:
-                heapq.heappush(queue, (extended, dst))
-    rows = [(node, *label) for node, label in settled.items()]
-    return pd.DataFrame(rows, columns=["node", "cost", "legs"])
+    def offer(node: str, parts: dict[str, Column], is_new: bool) -> Column:
+        label = F.struct(*(part.alias(name) for name, part in parts.items()), F.lit(is_new).alias("is_new"))
+        return F.struct(F.col(node).alias("node"), label.alias("label"))
+
+    edges, passes = materialize(edges), Revisions()
+    best = passes.store(sources.select("node").withColumns(start | {"is_new": F.lit(True)}))
+    offers = F.array(offer("node", {name: F.col(name) for name in start}, False), offer("dst", onward, True))
+    leads_on = (F.col("node") == F.col("src")) & F.col("is_new") & is_open
+    while not best.where("is_new").isEmpty():
+        for _ in range(_PATH_HOPS_PER_PASS):
+            offered = best.join(edges, leads_on, "left").select(F.inline(offers)).dropna(subset="node")
+            least = aggregate_after_join(offered, ["node"], F.min("label").alias("label"))
+            best = least.select("node", "label.*")
+        best = passes.store(best)
+    return best.drop("is_new")

@@ -63,6 +63,15 @@ def matching_pairs(
     )
 
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``a`` and ``b`` twice, as ``own`` and ``other``: seen from either side."""
+
+    def seen_from(own: str, other: str) -> Column:
+        return F.struct(F.col(own).alias("own"), F.col(other).alias("other"))
+
+    return pairs.select(F.inline(F.array(seen_from("a", "b"), seen_from("b", "a"))))
+
+
 def _shared_buckets(tagged: DataFrame) -> DataFrame:
     """Row counts of the buckets that can hold a pair, and their majority owner if any."""
     return (

@@ -21,6 +21,7 @@ from wayfold.functions.geo import (
     is_located,
     metres_between,
 )
+from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.pairing import matching_pairs
 
 # Wider cells copy fewer rows over their borders, but compare more rows that are not close.
@@ -75,6 +76,22 @@ def near_pairs(
     return pairs.select("a", "b", distance.alias("distance_m"))
 
 
+def fixes_around(fixes: DataFrame, others: DataFrame, closeness: Closeness) -> DataFrame:
+    """The fixes in the space-time cells that are within reach of one of the others."""
+    reaches = dict.fromkeys(AXES, closeness.metres + SLACK_M) | {"second": closeness.seconds + 0.5}
+
+    def place(axis: str, shift: int) -> Column:
+        return F.floor((F.col(axis) / reaches[axis] + shift) / _CELL_IN_REACHES)
+
+    touched = others.withColumns(cartesian())
+    for axis in reaches:
+        touched = touched.withColumn(axis, F.explode(F.sequence(place(axis, -1), place(axis, 1))))
+    cells = touched.select(F.xxhash64(*reaches).alias("cell")).distinct()
+    home = F.xxhash64(*(place(axis, 0) for axis in reaches))
+    placed = fixes.withColumns(cartesian()).select(*fixes.columns, home.alias("cell"))
+    return join_summary(placed, cells, "cell", "left_semi").drop("cell")
+
+
 def tight_cell(metres: float) -> Column:
     """A cell of ``lat`` and ``lon`` so small that all positions in it are within ``metres``."""
     side = (chord_m(metres) - SLACK_M) / math.sqrt(3)

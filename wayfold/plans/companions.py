@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.geo import is_located
-from wayfold.operators.crowds import contacts_around_crowds, fixes_marking_crowds
+from wayfold.operators.crowds import contacts_around_crowds, marking_crowds
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     TWO_TRACKS,
@@ -30,9 +30,10 @@ def shared_trips(
     points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
     sizes = points.where(is_located()).groupBy("activity_id").agg(F.count("*").alias("size"))
     tracks = materialize(owners.join(sizes, "activity_id"))
-    marked = fixes_marking_crowds(points, owners, closeness)
+    fixes = materialize(user_fixes(points, owners, "activity_id"))
+    marked = marking_crowds(fixes, closeness)
     if marked is None:
-        found = track_contacts(user_fixes(points, owners, "activity_id"), closeness)
+        found = track_contacts(fixes, closeness)
     else:
         found = _contacts_that_matter(marked, tracks, closeness, min_share)
     return _pairs_reaching(min_share, found, tracks.withColumn("n_unchecked", F.lit(0)))

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
-from wayfold.operators.crowds import fixes_marking_crowds
+from wayfold.operators.crowds import marking_crowds
 from wayfold.operators.graphs import connected_components, earliest_arrivals
 from wayfold.operators.intervals import run_slot, with_runs
+from wayfold.operators.meetings import meeting_links
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
@@ -19,6 +20,7 @@ from wayfold.operators.proximity import (
     user_fixes,
 )
 from wayfold.operators.tracks import GAP_SECONDS
+from wayfold.session import together
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
@@ -46,14 +48,14 @@ def close_user_count(
     Whoever stood in a crowd has certainly had one, so a crowd is settled without forming
     its pairs. The contacts of all other users are searched for in full.
     """
-    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    fixes = _read_fixes(spark, data_dir)
     both_users = F.explode(F.array("user_a", "user_b")).alias("user_id")
-    marked = fixes_marking_crowds(points, owners, closeness)
+    marked = marking_crowds(fixes, closeness)
     if marked is None:
-        users = contacts(user_fixes(points, owners), closeness).select(both_users)
+        users = contacts(fixes, closeness).select(both_users)
     else:
         certain = materialize(marked.where("in_crowd").select("user_id", "in_crowd").distinct())
-        fixes = marked.drop("activity_id", "in_crowd").join(certain, "user_id", "left")
+        fixes = marked.drop("in_crowd").join(certain, "user_id", "left")
         found = contacts(fixes, closeness, involving=F.isnull("in_crowd"))
         users = found.select(both_users).union(certain.select("user_id"))
     return users.agg(F.count_distinct("user_id").alias("user_count"))
@@ -92,19 +94,23 @@ def encounter_episodes(
 def contact_groups(
     spark: SparkSession, data_dir: str, *, closeness: Closeness = DEFAULT_CLOSENESS
 ) -> DataFrame:
-    """Groups of users linked by any chain of contacts, each named by its least user."""
-    found = contacts(_read_fixes(spark, data_dir), closeness)
-    links = materialize(found.select("user_a", "user_b").toDF("src", "dst").distinct())
-    met = links.select(F.explode(F.array("src", "dst")).alias("node")).groupBy("node").count()
-    return (
-        connected_components(links)
-        .join(met, "node")
-        .select(
-            F.col("node").alias("user_id"),
-            F.col("component").alias("group_id"),
-            F.col("component_size").alias("group_size"),
-            F.col("count").alias("n_met"),
-        )
+    """Groups of users linked by any chain of contacts, each named by its least user.
+
+    The groups come from a star for each crowd. Only ``n_met``, the number of users in direct
+    contact, has to look at a crowd's pairs, and it counts them without storing them.
+    """
+    fixes = _read_fixes(spark, data_dir)
+    groups, pairs = together(
+        spark,
+        lambda: connected_components(meeting_links(fixes, closeness).drop("second").distinct()),
+        lambda: contacts(fixes, closeness).select("user_a", "user_b").distinct(),
+    )
+    met = pairs.select(F.explode(F.array("user_a", "user_b")).alias("node")).groupBy("node").count()
+    return groups.join(met, "node").select(
+        F.col("node").alias("user_id"),
+        F.col("component").alias("group_id"),
+        F.col("component_size").alias("group_size"),
+        F.col("count").alias("n_met"),
     )
 
 
@@ -129,19 +135,15 @@ def contact_chain_reach(
         .limit(1)
     )
     both_ways = F.array(
-        F.struct(F.col("user_a").alias("src"), F.col("user_b").alias("dst")),
-        F.struct(F.col("user_b").alias("src"), F.col("user_a").alias("dst")),
-    )
-    edges = (
-        contacts(_read_fixes(spark, data_dir), closeness)
-        .select("user_a", "user_b", "second")
-        .distinct()
-        .select(F.inline(both_ways), "second")
+        F.struct("src", "dst"), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"))
     )
+    links = meeting_links(_read_fixes(spark, data_dir), closeness)
+    edges = links.select(F.inline(both_ways), "second")
     return earliest_arrivals(edges, start).select(
         F.col("node").alias("user_id"), from_seconds(F.col("second")).alias("reached_at")
     )
 
 
 def _read_fixes(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
-    return user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also)
+    """The points are scanned and joined to their users once; the search reads this narrow copy."""
+    return materialize(user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also))

@@ -1,11 +1,11 @@
 """Groups of users who move together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
 from wayfold.functions.geo import AXES, cartesian
-from wayfold.operators.crowds import contacts_around_crowds, fixes_marking_crowds
+from wayfold.operators.crowds import contacts_around_crowds, marking_crowds
 from wayfold.operators.graphs import connected_components
 from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.intervals import run_slot, with_runs
@@ -43,16 +43,7 @@ def travelling_groups(
     points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
     found = _contacts_that_matter(points, owners, closeness)
     spells = materialize(_spells_in_company(found, min_minutes))
-    # Tie each spell to every stretch of ``min_minutes`` that it covers of its two tracks.
-    first_minute, last_minute = F.floor(F.col("first") / 60), F.floor(F.col("last") / 60)
-    ties = (
-        spells.withColumn("minute", F.explode(F.sequence(first_minute, last_minute - min_minutes)))
-        .withColumn("activity_id", F.explode(F.array("activity_a", "activity_b")))
-        .select(
-            F.col("spell").alias("src"),
-            F.concat_ws("/", F.lit("track"), "activity_id", "minute").alias("dst"),
-        )
-    )
+    ties = _ties(spells, 60 * min_minutes)
     members = materialize(
         spells.join(connected_components(ties).withColumnRenamed("node", "spell"), "spell")
         .withColumn("user_id", F.explode(F.array("user_a", "user_b")))
@@ -70,13 +61,35 @@ def travelling_groups(
     return join_summary(members, groups, "group_id").where(F.col("n_members") >= min_users)
 
 
+def _ties(spells: DataFrame, min_s: int) -> DataFrame:
+    """Edges that connect the spells which share a track for at least ``min_s`` seconds.
+
+    Such spells have a second in common at which both still have that long to go. Minutes only
+    bring them together, in groups of bounded length; the seconds are then compared exactly.
+    """
+    first, latest = F.col("first"), F.col("last") - min_s
+    in_minute = Window.partitionBy("activity_id", "minute").orderBy("first", "spell")
+    begins_anew = first > F.max(latest).over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
+    overlap_no = F.count_if("begins_anew").over(in_minute)
+    return (
+        spells.withColumn("minute", F.explode(F.sequence(F.floor(first / 60), F.floor(latest / 60))))
+        .withColumn("activity_id", F.explode(F.array("activity_a", "activity_b")))
+        .withColumn("begins_anew", begins_anew)
+        .select(
+            F.col("spell").alias("src"),
+            F.concat_ws("/", F.lit("track"), "activity_id", "minute", overlap_no).alias("dst"),
+        )
+    )
+
+
 def _contacts_that_matter(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
     """All contacts of the tracks that can have kept company, without pairing up standing crowds.
 
     Two tracks that cover no ground while they are in crowds must also touch elsewhere.
     """
-    marked = fixes_marking_crowds(points, owners, closeness)
-    fixes = user_fixes(points, owners, "activity_id") if marked is None else marked
+    fixes = materialize(user_fixes(points, owners, "activity_id"))
+    marked = marking_crowds(fixes, closeness)
+    fixes = fixes if marked is None else marked
     # A track that its user uploaded many times is still one traveller.
     copies = fixes.groupBy(*fixes.drop("activity_id").columns)
     fixes = materialize(copies.agg(F.min("activity_id").alias("activity_id")))
