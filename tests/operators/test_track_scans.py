@@ -2,14 +2,17 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 
 from tests import brute_force
 from tests.rows import Fix, Tables, moved, tuples
+from wayfold.operators import stays as stay_passes
 from wayfold.operators.pieces import in_pieces
 from wayfold.operators.simplify import simplified
-from wayfold.operators.stays import StayRule, stays
+from wayfold.operators.stay_scan import StayRule
+from wayfold.operators.stays import stays
 
 
 def wander(rng, place, n_points):
@@ -61,6 +64,25 @@ def test_stays(points, piece_points):
     assert len(expected) > 12
 
 
+def test_a_slow_drift_and_a_parked_logger_settle_without_rescans(spark, monkeypatch):
+    tables = Tables()
+    tables.track("a", None, [Fix(120 * n, *moved(10, 20, 15 * n, 0)) for n in range(1200)])
+    tables.track("a", None, [Fix(120 * n, lat=10 + (n > 4) + (n > 1110)) for n in range(1200)])
+    points, tasks, update = tables.frame(spark, "trackpoints"), [], stay_passes._updated
+
+    def noting_tasks(known, *others):
+        tasks.append(tuples(known.select("activity_id", "piece", "task").dropna()))
+        return update(known, *others)
+
+    monkeypatch.setattr(stay_passes, "_updated", noting_tasks)
+    assert tuples(stays(points, StayRule(), 30)) == brute_force.stays(points.collect())
+    times = Counter(itertools.chain(*tasks))
+    assert len(tasks) <= 3
+    assert max(times.values()) <= 2
+    # The second track parks twice for longer than two pieces.
+    assert [task[:2] for task in times if task[2] == "follow"] == [(2, 0), (2, 36)]
+
+
 @pytest.mark.parametrize("piece_points", [1000, 60])
 def test_simplified_tracks_keep_their_shape_with_few_points(points, piece_points):
     tracks = brute_force.located_tracks(points.collect())
@@ -75,4 +97,10 @@ def test_simplified_tracks_keep_their_shape_with_few_points(points, piece_points
                 assert brute_force.metres_off_arc(dropped, track[start], track[end]) <= 25.01
     textbook = sum(brute_force.douglas_peucker_size(track, 25) for track in tracks.values())
     assert n_found == len(kept)
-    assert len(kept) == textbook if piece_points == 1000 else len(kept) <= 1.25 * textbook
+    assert len(kept) == textbook
+    assert kept == set(tuples(simplified(points, 25)))
+
+
+def test_a_straight_track_of_any_length_keeps_only_its_ends(spark):
+    line = spark.range(70_000).selectExpr("1L AS activity_id", "int(id) AS seq", "id / 1e4 AS lat", "7D AS lon")
+    assert tuples(simplified(line, 25, piece_points=16_384).select("seq")) == [(0,), (69_999,)]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.operators.tracks import in_blocks, with_running_count
+from wayfold.sources.scratch import materialize
 
 
 def in_pieces(points: DataFrame, piece_points: int) -> DataFrame:
@@ -25,6 +26,15 @@ def in_pieces(points: DataFrame, piece_points: int) -> DataFrame:
     )
 
 
+def short_and_long(pieces: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The tracks in one piece; and those in several, with their ``last_piece``, if there are any."""
+    later_pieces = pieces.where(F.col("piece") > 0)
+    if later_pieces.isEmpty():
+        return pieces, None
+    long = materialize(later_pieces.groupBy("activity_id").agg(F.max("piece").alias("last_piece")))
+    return pieces.join(long, "activity_id", "left_anti"), pieces.join(long, "activity_id")
+
+
 def map_pieces(
     pieces: DataFrame, scan: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame], schema: str
 ) -> DataFrame:

@@ -2,12 +2,17 @@
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from wayfold.functions.geo import EARTH_RADIUS_M, is_located
-from wayfold.operators.pieces import dot, in_pieces, map_pieces, unit_vectors
+from wayfold.operators.hot_keys import join_summary
+from wayfold.operators.pieces import dot, in_pieces, map_pieces, short_and_long, unit_vectors
+from wayfold.sources.scratch import Log, Revisions
 
-PIECE_POINTS = 16_384
+PIECE_POINTS = 65_536
+
+_POINT = ["activity_id", "seq", "lat", "lon"]
 
 
 def simplified(
@@ -15,16 +20,59 @@ def simplified(
 ) -> DataFrame:
     """The located points to keep so that no dropped one is over ``tolerance_m`` off the line.
 
-    A very long track is thinned piece by piece, and so also keeps the ends of its pieces.
+    Spark makes the first splits of a very long track, until its arcs fit into tasks. They are the
+    same splits that a task would make, so the result does not depend on ``piece_points``.
     """
+    tolerance = tolerance_m / EARTH_RADIUS_M
+
+    def thinned(pieces: DataFrame) -> DataFrame:
+        def thin(batch: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+            return batch.loc[_points_to_keep(unit_vectors(batch), bounds, tolerance), _POINT]
+
+        return map_pieces(pieces, thin, "activity_id bigint, seq int, lat double, lon double")
+
+    located = points.where(is_located()).select(*_POINT)
+    short, long = short_and_long(in_pieces(located, piece_points))
+    if long is None:
+        return thinned(short)
+    # Two arcs share the point between them.
+    return thinned(short).union(thinned(_short_arcs(long, tolerance, piece_points)).distinct())
+
+
+def _short_arcs(points: DataFrame, tolerance: float, piece_points: int) -> DataFrame:
+    """Split tracks at their farthest points into arcs that are short, or need only their ends.
+
+    Each arc is a ``piece``, numbered by its first point.
+    """
+
+    @F.pandas_udf("double")
+    def offset(point: pd.DataFrame, start: pd.DataFrame, end: pd.DataFrame) -> pd.Series:
+        return pd.Series(_angle_to_arc(*map(unit_vectors, (point, start, end))))
 
-    def thin(batch: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        kept = _points_to_keep(unit_vectors(batch), bounds, tolerance_m / EARTH_RADIUS_M)
-        return batch.loc[kept, ["activity_id", "seq", "lat", "lon"]]
+    def arc(start: str, end: str) -> Column:
+        return F.struct(F.col(start).alias("start"), F.col(end).alias("end"))
 
-    located = points.where(is_located()).select("activity_id", "seq", "lat", "lon")
-    schema = "activity_id bigint, seq int, lat double, lon double"
-    return map_pieces(in_pieces(located, piece_points), thin, schema)
+    seq, point = F.col("seq"), F.struct("seq", "lat", "lon")
+    ends = points.groupBy("activity_id").agg(F.min(point).alias("start"), F.max(point).alias("end"))
+    finished, passes = Log(), Revisions()
+    points = passes.store(join_summary(points.select(*_POINT), ends, "activity_id"))
+    while not points.isEmpty():
+        arcs = (
+            points.withColumn("offset", offset(point, "start", "end"))
+            .groupBy("activity_id", "start")
+            .agg(
+                (F.count("*") <= piece_points).alias("is_short"),
+                (F.max("offset") <= tolerance).alias("fits"),
+                F.max_by(point, F.struct("offset", -seq.cast("long"))).alias("farthest"),
+            )
+        )
+        judged, is_final = join_summary(points, arcs, ["activity_id", "start"]), F.expr("is_short OR fits")
+        is_needed = ~F.col("fits") | seq.isin(F.col("start.seq"), F.col("end.seq"))
+        finished.add(judged.where(is_final & is_needed).select(*_POINT, F.col("start.seq").alias("piece")))
+        halves = F.inline(F.array(arc("start", "farthest"), arc("farthest", "end")))
+        on_half = seq.between(F.col("start.seq"), F.col("end.seq"))
+        points = passes.store(judged.where(~is_final).select(*_POINT, halves).where(on_half))
+    return finished.read()
 
 
 def _points_to_keep(xyz: np.ndarray, bounds: np.ndarray, tolerance: float) -> np.ndarray:

@@ -1,55 +1,31 @@
-"""Stay points: where a track lingers near one position.
+"""Stay points: where a track lingers near one position."""
 
-A track is scanned from an anchor, at first its first point. The anchor's run lasts until a
-point leaves its radius. A run that takes long enough is a stay, and the scan goes on after
-it; otherwise the very next point becomes the anchor.
-"""
-
-from dataclasses import dataclass
+import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds, to_seconds
-from wayfold.functions.geo import EARTH_RADIUS_M, SLACK_M, chord_m, is_located, metres_between
-from wayfold.operators.pieces import dot, in_pieces, map_pieces, unit_vectors
-from wayfold.sources.scratch import materialize
+from wayfold.functions.geo import EARTH_RADIUS_M, SLACK_M, is_located, metres_between
+from wayfold.operators.pieces import in_pieces, map_pieces, short_and_long, unit_vectors
+from wayfold.operators.stay_scan import ANCHOR, FORECASTS, PIECE, RUNS, StayRule, StayScan
+from wayfold.sources.scratch import Log, Revisions, materialize
 
 PIECE_POINTS = 65_536
 
-_PIECE = ["activity_id", "piece"]
-# A run is open if it outlasts the points that its task was given.
-_RUNS = (
-    "activity_id bigint, piece int, first_seq int, arrived bigint, lat double, lon double, "
-    "last_seq int, left bigint, n_points bigint, is_open boolean"
-)
-_ANCHOR = [*_PIECE, "first_seq", "arrived", "lat", "lon"]
-
-
-@dataclass(frozen=True)
-class StayRule:
-    """How near and for how long a track must remain."""
-
-    radius_m: float = 100.0
-    min_s: int = 600
-
 
 def stays(points: DataFrame, rule: StayRule, piece_points: int = PIECE_POINTS) -> DataFrame:
     """The stays among each track's located points, with the position of their anchor."""
     located = points.where(is_located()).select(
         "activity_id", "seq", "lat", "lon", to_seconds("date_time").alias("second")
     )
-    pieces = in_pieces(located, piece_points)
-    later_pieces = pieces.where(F.col("piece") > 0)
-    if later_pieces.isEmpty():
-        found = _scan_whole_tracks(pieces, rule)
-    else:
-        long_tracks = later_pieces.groupBy("activity_id").agg(F.max("piece").alias("last_piece"))
-        long_tracks = materialize(long_tracks)
-        found = _scan_whole_tracks(pieces.join(long_tracks, "activity_id", "left_anti"), rule)
-        found = found.unionByName(_scan_long_tracks(pieces.join(long_tracks, "activity_id"), rule))
+    short, long = short_and_long(in_pieces(located, piece_points))
+    found = _runs(short.withColumns({"may_anchor": F.lit(True), "goes_on": F.lit(False)}), rule)
+    if long is not None:
+        found = found.unionByName(_scan_long_tracks(long, rule))
     return found.select(
         "activity_id",
         "first_seq",
@@ -62,151 +38,167 @@ def stays(points: DataFrame, rule: StayRule, piece_points: int = PIECE_POINTS) -
     )
 
 
-def _scan_whole_tracks(pieces: DataFrame, rule: StayRule) -> DataFrame:
-    return _scan(pieces, rule, may_anchor=F.lit(True), goes_on=F.lit(False))
+def _runs(pieces: DataFrame, rule: StayRule) -> DataFrame:
+    narrow = pieces.select(*PIECE, "seq", "lat", "lon", "second", "may_anchor", "goes_on")
+    return map_pieces(narrow, lambda batch, bounds: StayScan(batch, bounds, rule).runs(), RUNS)
 
 
 def _scan_long_tracks(pieces: DataFrame, rule: StayRule) -> DataFrame:
-    """Scan all pieces side by side, each seeing one piece ahead, until they agree.
+    """Scan all pieces side by side, each seeing one piece ahead, and then those that need it again.
 
-    A piece starts out as if no stay reached into it. Once the earlier pieces have shown how
-    far theirs do reach, it is scanned again from there. Two passes usually settle all.
+    A piece starts out as if no stay reached into it. It is scanned again only once it is known, or
+    forecast, how far one does. A run that outlasts its task is followed only once that is known
+    of its own piece, so a logger that is parked for many pieces is followed once.
     """
-    pieces = materialize(pieces)
+    pieces = materialize(pieces.sortWithinPartitions("piece"))
     piece, seq = F.col("piece"), F.col("seq")
-    ahead = pieces.where(piece > 0).withColumns({"piece": piece - 1, "is_own": F.lit(False)})
-    padded = pieces.withColumn("is_own", F.lit(True)).unionByName(ahead)
-    known = pieces.groupBy(*_PIECE).agg(
-        (F.min(seq).cast("long") - 1).alias("before_piece"),
-        (F.min(seq).cast("long") - 1).alias("taken_up_to"),
-        F.array().cast("array<struct<first_seq int, last_seq int, latest bigint>>").alias("failed"),
-    )
+    ahead = pieces.where(piece > 0).withColumns({"piece": piece - 1, "may_anchor": F.lit(False)})
+    padded = pieces.withColumn("may_anchor", F.lit(True)).unionByName(ahead)
+    padded = padded.withColumn("goes_on", piece + 1 < F.col("last_piece"))
 
     def rules_out(run: Column) -> Column:
-        too_late = seq.between(run["first_seq"], run["last_seq"]) & (
-            run["latest"] - F.col("second") < rule.min_s
-        )
-        return (seq == run["first_seq"]) | too_late
-
-    may_anchor = F.col("is_own") & (seq > F.col("taken_up_to")) & ~F.exists("failed", rules_out)
-    while True:
-        runs = _scan(padded.join(known, _PIECE), rule, may_anchor, piece + 1 < F.col("last_piece"))
-        runs = materialize(runs)
-        followed = materialize(_followed_to_end(runs.where("is_open"), pieces, rule))
-        is_stay = F.col("left") - F.col("arrived") >= rule.min_s
-        found = runs.where(~F.col("is_open")).unionByName(followed.where(is_stay).drop("latest"))
-        known = materialize(_updated(known, found, followed.where(~is_stay)))
-        if known.where("changed").isEmpty():
-            return found
+        too_late = run["latest"] - F.col("second") < rule.min_s
+        return (seq == run["first_seq"]) | seq.between(run["first_seq"], run["last_seq"]) & too_late
+
+    may_anchor = F.col("may_anchor") & (seq > F.col("taken_up_to")) & ~F.exists("failed", rules_out)
+    found, passes = Log(), Revisions()
+    known = passes.store(_at_outset(pieces, padded, rule))
+    for pass_no in itertools.count():
+        due = known.where(F.col("task").isNotNull())
+        first, last = due.agg(F.min(piece), F.max(F.greatest(piece, "until"))).first()
+        if first is None:
+            current = known.where(~F.col("is_covered")).select(*PIECE, "pass_no")
+            stayed = found.read().where(~F.col("is_open") & ~F.col("has_failed"))
+            return stayed.join(current, current.columns).drop("pass_no", "has_failed", "latest")
+
+        in_range = piece.between(first, last)
+        to_scan = due.where(F.col("task") == "scan").select(*PIECE, "taken_up_to", "failed")
+        scanning = padded.where(in_range).join(to_scan, PIECE).withColumn("may_anchor", may_anchor)
+        scanned = _runs(scanning, rule).withColumns({"pass_no": F.lit(pass_no), "has_failed": F.lit(False)})
+        followed = _followed_to_end(due.where(F.col("task") == "follow"), pieces.where(in_range), rule)
+        runs = found.add(scanned.unionByName(followed, allowMissingColumns=True))
+        known = passes.store(_with_next_tasks(_updated(known, runs, pass_no), rule))
+
+
+def _at_outset(pieces: DataFrame, padded: DataFrame, rule: StayRule) -> DataFrame:
+    """One row per piece, with all that the passes know of it and the ``task`` that it has next."""
+    forecasts = map_pieces(padded, lambda batch, bounds: StayScan(batch, bounds, rule).forecasts(), FORECASTS)
+    before_piece = F.min("seq").cast("long") - 1
+    outlines = pieces.groupBy(*PIECE).agg(
+        F.min_by("lat", "seq").alias("lat"),
+        F.min_by("lon", "seq").alias("lon"),
+        before_piece.alias("before_piece"),
+        F.max("seq").alias("end_of_piece"),
+        before_piece.alias("taken_up_to"),
+    )
+    return outlines.join(forecasts, PIECE).selectExpr(
+        "*",
+        "'scan' AS task",
+        "0 AS pass_no",
+        "false AS is_covered",
+        "CAST(NULL AS int) AS until",
+        "CAST(NULL AS int) AS reach",
+        "CAST(NULL AS struct<first_seq int, arrived bigint, lat double, lon double>) AS open_run",
+        "CAST(array() AS array<struct<first_seq int, last_seq int, latest bigint>>) AS failed",
+    )
 
 
-def _followed_to_end(open_runs: DataFrame, pieces: DataFrame, rule: StayRule) -> DataFrame:
-    """Complete open runs with a join over the rest of their track.
+def _followed_to_end(due: DataFrame, pieces: DataFrame, rule: StayRule) -> DataFrame:
+    """Complete open runs by a join with the pieces that they can reach, ``until`` the last.
 
     ``latest`` is the latest time at which the run of any point of this run could end, as
     none of them can leave twice the radius. It rules out a whole run at once where a
     logger's clock is stuck.
     """
-    later = pieces.select("activity_id", "seq", "second", F.struct("lat", "lon").alias("point"))
-    seq, away = F.col("seq"), metres_between("point.")
+    point = F.struct("lat", "lon").alias("point")
+    later = pieces.select("activity_id", F.col("piece").alias("on"), "seq", "second", point)
+    seq, away, run = F.col("seq"), metres_between("point."), [*ANCHOR, "pass_no"]
 
     def first_beyond(metres: float) -> Column:
         return F.coalesce(F.min(F.when(away > metres, seq)), F.max(seq).cast("long") + 1)
 
     def with_later_points(anchors: DataFrame) -> DataFrame:
-        return anchors.join(later, "activity_id").where(seq >= F.col("first_seq"))
+        per_piece = anchors.withColumn("on", F.explode(F.sequence("piece", "until")))
+        return per_piece.join(later, ["activity_id", "on"]).where(seq >= F.col("first_seq"))
 
     exits = (
-        with_later_points(open_runs.select(*_ANCHOR))
-        .groupBy(*_ANCHOR)
+        with_later_points(due.select(*PIECE, "open_run.*", "pass_no", "until"))
+        .groupBy(*run, "until")
         .agg(
             first_beyond(rule.radius_m).alias("exit"),
             first_beyond(2 * rule.radius_m + SLACK_M).alias("far_exit"),
         )
     )
     seq_in_run = F.when(seq < F.col("exit"), seq)
+    left = F.max_by("second", seq_in_run)
     return (
         with_later_points(materialize(exits))
         .where(seq < F.col("far_exit"))
-        .groupBy(*_ANCHOR)
+        .groupBy(*run)
         .agg(
             F.max(seq_in_run).alias("last_seq"),
-            F.max_by("second", seq_in_run).alias("left"),
+            left.alias("left"),
             F.count(seq_in_run).alias("n_points"),
             F.lit(False).alias("is_open"),
+            (left - F.col("arrived") < rule.min_s).alias("has_failed"),
             F.max("second").alias("latest"),
         )
     )
 
 
-def _updated(known: DataFrame, found: DataFrame, failed: DataFrame) -> DataFrame:
-    """What each piece should know in the next pass, and whether that has ``changed``."""
-    reaches = found.groupBy(*_PIECE).agg(F.max("last_seq").alias("reach"))
-    failures = failed.select(*_PIECE, F.struct("first_seq", "last_seq", "latest").alias("failure"))
-    earlier = Window.partitionBy("activity_id").orderBy("piece")
-    reached = F.max("reach").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
-    taken_up_to = F.greatest("before_piece", reached)
-    changed = (taken_up_to != F.col("taken_up_to")) | F.col("failure").isNotNull()
-    return (
-        known.join(reaches, _PIECE, "left")
-        .join(failures, _PIECE, "left")
-        .select(
-            *_PIECE,
-            "before_piece",
-            changed.alias("changed"),
-            taken_up_to.alias("taken_up_to"),
-            F.array_compact(F.array_append("failed", F.col("failure"))).alias("failed"),
-        )
-    )
-
-
-def _scan(pieces: DataFrame, rule: StayRule, may_anchor: Column, goes_on: Column) -> DataFrame:
-    """Stays and open runs. ``goes_on`` tells that the track continues past the given points."""
-    flags = may_anchor.alias("may_anchor"), goes_on.alias("goes_on")
-    flagged = pieces.select(*_PIECE, "seq", "lat", "lon", "second", *flags)
-    return map_pieces(flagged, lambda batch, bounds: _scan_batch(batch, bounds, rule), _RUNS)
-
-
-def _scan_batch(points: pd.DataFrame, bounds: np.ndarray, rule: StayRule) -> pd.DataFrame:
-    xyz, reach = unit_vectors(points) * EARTH_RADIUS_M, chord_m(rule.radius_m)
-    second, goes_on = points["second"].to_numpy(), points["goes_on"].to_numpy()
-    piece_end = np.repeat(bounds[1:], np.diff(bounds))
-
-    # A stay takes in the first point by which the clock has run forward for long enough.
-    # Testing that one point rules out nearly all anchors without a loop.
-    run_forward = np.cumsum(np.maximum(np.diff(second, prepend=second[0]), 0))
-    needed = np.maximum(np.searchsorted(run_forward, run_forward + rule.min_s), np.arange(len(xyz)))
-    offset = xyz[np.minimum(needed, piece_end - 1)] - xyz
-    is_hopeful = (dot(offset, offset) <= reach**2) & (goes_on | (needed < piece_end))
-
-    firsts, lasts, scanned_to = [], [], 0
-    for anchor in np.flatnonzero(is_hopeful & points["may_anchor"].to_numpy()).tolist():
-        if anchor < scanned_to:
-            continue
-        stop = anchor + _run_length(xyz[anchor : piece_end[anchor]], reach)
-        is_open = goes_on[anchor] and stop == piece_end[anchor]
-        if is_open or second[stop - 1] - second[anchor] >= rule.min_s:
-            firsts.append(anchor)
-            lasts.append(stop - 1)
-            scanned_to = stop
-
-    first, last = np.array(firsts, dtype=int), np.array(lasts, dtype=int)
-    anchors = points.iloc[first].rename(columns={"seq": "first_seq", "second": "arrived"})
-    return anchors[_ANCHOR].assign(
-        last_seq=points["seq"].to_numpy()[last],
-        left=second[last],
-        n_points=last - first + 1,
-        is_open=goes_on[first] & (last + 1 == piece_end[first]),
+def _updated(known: DataFrame, runs: DataFrame, pass_no: int) -> DataFrame:
+    """What the pieces know after a pass that found these runs."""
+    is_stay = ~F.col("is_open") & ~F.col("has_failed")
+    news = runs.groupBy(*PIECE).agg(
+        F.max(F.when(is_stay, F.col("last_seq"))).alias("new_reach"),
+        F.max(F.when(F.col("is_open"), F.struct(*ANCHOR[2:]))).alias("new_open_run"),
+        F.max(F.when(F.col("has_failed"), F.struct("first_seq", "last_seq", "latest"))).alias("failure"),
     )
-
-
-def _run_length(xyz: np.ndarray, reach: float) -> int:
-    """How many leading points lie within ``reach`` of the first, looking ahead in growing steps."""
-    checked = 1
-    while checked < len(xyz):
-        offset = xyz[checked : 2 * checked + 64] - xyz[0]
-        outside = np.flatnonzero(dot(offset, offset) > reach**2)
-        if len(outside):
-            return checked + int(outside[0])
-        checked += len(offset)
-    return len(xyz)
+    changes = {
+        "pass_no": f"IF(task = 'scan', {pass_no}, pass_no)",
+        "reach": "IF(task IS NULL, reach, new_reach)",
+        "open_run": "IF(task IS NULL, open_run, new_open_run)",
+        # After a run that failed, the piece has to be scanned again from the same place.
+        "taken_up_to": "IF(failure IS NULL, taken_up_to, NULL)",
+        "failed": "array_compact(array_append(failed, failure))",
+    }
+    changed = known.join(news, PIECE, "left").withColumns({c: F.expr(e) for c, e in changes.items()})
+    return changed.select(*known.columns)
+
+
+def _with_next_tasks(known: DataFrame, rule: StayRule) -> DataFrame:
+    """Walk along each track's pieces, one row apiece, and give a task to those that are due."""
+
+    def assign(track: pa.Table) -> pa.Table:
+        rows = track.sort_by("piece").to_pylist()
+        starts = unit_vectors(pd.DataFrame(rows)) * EARTH_RADIUS_M
+        # How far the stays so far reach, and whether that is more than a guess.
+        taken, is_known = rows[0]["before_piece"], True
+        for row in rows:
+            taken = max(taken, row["before_piece"])
+            row |= {"task": None, "until": None, "is_covered": taken >= row["end_of_piece"]}
+            if row["is_covered"]:
+                continue
+            reach = taken if row["reach"] is None else max(taken, row["reach"])
+            if taken != row["taken_up_to"]:
+                if is_known:
+                    row |= {"task": "scan", "taken_up_to": taken}
+                forecast = dict(zip(row["if_taken"], row["then_reach"]))
+                taken, is_known = forecast.get(taken, reach), is_known and taken in forecast
+            elif row["open_run"]:
+                if is_known:
+                    row |= {"task": "follow", "until": _first_piece_far_from(row, starts, rule)}
+                is_known = False
+            else:
+                taken, is_known = reach, True
+        return pa.Table.from_pylist(rows, track.schema)
+
+    return known.groupBy("activity_id").applyInArrow(assign, known.schema)
+
+
+def _first_piece_far_from(row: dict, starts: np.ndarray, rule: StayRule) -> int:
+    """The first later piece that begins over twice the radius from the open run; or the last."""
+    anchor = unit_vectors(pd.DataFrame([row["open_run"]])) * EARTH_RADIUS_M
+    is_far = np.linalg.norm(starts - anchor, axis=1) > 2 * (rule.radius_m + SLACK_M)
+    is_far[: row["piece"] + 1], is_far[-1] = False, True
+    return int(is_far.argmax())

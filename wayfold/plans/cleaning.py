@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import from_seconds, seconds_between, speed_kmh, to_seconds
 from wayfold.functions.geo import is_located, track_km
 from wayfold.operators.simplify import simplified
-from wayfold.operators.stays import StayRule, stays
+from wayfold.operators.stay_scan import StayRule
+from wayfold.operators.stays import stays
 from wayfold.operators.tracks import (
     GAP_SECONDS,
     along_block,
