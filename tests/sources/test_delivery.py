@@ -6,7 +6,8 @@ from tests.compare import assert_same_rows
 from tests.rows import frame, tuples
 from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery
 from wayfold.sources.folders import Folder
-from wayfold.sources.text_files import read_lines, write_lines
+from wayfold.sources.task_files import Location
+from wayfold.sources.text_files import ENTRIES_PER_BATCH, read_lines, write_lines
 
 
 def test_a_delivery_is_the_same_after_unpacking(spark, awkward_data, tmp_path):
@@ -46,6 +47,33 @@ def test_lines_are_numbered_across_chunks(spark, tmp_path, chunk_bytes):
     ]
 
 
+@pytest.mark.parametrize("chunk_lines", [2, 1000])
+def test_lines_are_written_in_order_across_chunks(spark, tmp_path, chunk_lines):
+    rows = [("_a", number, f"é{number}" if number % 5 else "") for number in range(12, 0, -1)]
+    lines = frame(spark, [*rows, ("_a", None, None), (".b", None, None)], "path string, line_no int, line string")
+    write_lines(Folder(spark, tmp_path), lines, chunk_lines)
+    assert (tmp_path / "_a").read_text() == "".join(f"{line}\n" for _, _, line in reversed(rows))
+    assert (tmp_path / ".b").read_text() == ""
+
+
+def test_a_folder_with_more_entries_than_a_batch_is_listed_whole(spark, tmp_path):
+    for number in range(ENTRIES_PER_BATCH + 1):
+        (tmp_path / f"Data/{number}").mkdir(parents=True)
+    assert DeliveryTree(spark, tmp_path).user_dirs.distinct().count() == ENTRIES_PER_BATCH + 1
+
+
+def test_tasks_get_the_sessions_settings_for_a_bucket(spark, tmp_path, monkeypatch):
+    # The bucket and the keys are made up for the test.
+    session = spark.newSession()
+    session.conf.set("fs.s3a.access.key", "general")
+    session.conf.set("fs.s3a.secret.key", "not-a-secret")
+    session.conf.set("fs.s3a.bucket.tracks.access.key", "own")
+    monkeypatch.setattr(Folder, "uri", lambda _: "s3a://tracks/april")
+    location = Location.of(Folder(session, tmp_path))
+    assert location.options == {"access_key": "own", "secret_key": "not-a-secret"}
+    assert "not-a-secret" not in repr(location)
+
+
 def test_stray_files_and_missing_folders_are_passed_over(spark, tmp_path):
     (tmp_path / "Data/bare").mkdir(parents=True)
     (tmp_path / "Data/user/Trajectory/subfolder").mkdir(parents=True)

@@ -1,0 +1,66 @@
+"""Reaching a folder from inside a Python task, with the settings that Spark has for it."""
+
+import dataclasses
+import os
+from collections.abc import Iterator, Mapping
+from urllib.parse import unquote, urlsplit
+
+from pyarrow import fs
+
+from wayfold.sources.folders import Folder
+
+# Arrow's names for the S3 settings of Hadoop.
+_S3_OPTIONS = {
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+    "assumed.role.arn": "role_arn",
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+}
+_S3_SCHEMES = ("s3", "s3a", "s3n")
+
+
+@dataclasses.dataclass(frozen=True)
+class Location:
+    """A folder's URI, with the session's settings for HDFS or S3 if it lies there."""
+
+    uri: str
+    options: Mapping[str, str] = dataclasses.field(default_factory=dict, repr=False)
+
+    @classmethod
+    def of(cls, folder: Folder) -> "Location":
+        """The location of a folder. Settings for its own bucket override those for all of S3."""
+        uri = folder.uri()
+        scheme, authority, *_ = urlsplit(uri)
+        if scheme in _S3_SCHEMES:
+            given = folder.settings("fs.s3a.") | folder.settings(f"fs.s3a.bucket.{authority}.")
+            return cls(uri, {ours: given[name] for name, ours in _S3_OPTIONS.items() if given.get(name)})
+        if scheme == "hdfs":
+            return cls(uri, {f"dfs.{name}": value for name, value in folder.settings("dfs.").items()})
+        return cls(uri)
+
+    def connect(self) -> tuple[fs.FileSystem, str]:
+        """Arrow's file system, and the folder's path on it."""
+        parts = urlsplit(self.uri)
+        if parts.scheme in _S3_SCHEMES:
+            return fs.S3FileSystem(**self.options), parts.netloc + unquote(parts.path)
+        if parts.scheme == "hdfs":
+            files = fs.HadoopFileSystem(f"hdfs://{parts.netloc}", 0, extra_conf=dict(self.options))
+            return files, unquote(parts.path)
+        return fs.FileSystem.from_uri(self.uri)
+
+
+def entries_of(files: fs.FileSystem, folder: str) -> Iterator[tuple[str, bool, int, int]]:
+    """Each entry's name, whether it is a folder, its size, and the second of its last change.
+
+    A mounted folder is read entry by entry. Arrow gives a remote one's entries only all at once.
+    """
+    if not isinstance(files, fs.LocalFileSystem):
+        for entry in files.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            is_folder = entry.type == fs.FileType.Directory
+            yield entry.base_name, is_folder, entry.size or 0, (entry.mtime_ns or 0) // 10**9
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as entries:
+            for entry in entries:
+                yield entry.name, entry.is_dir(), entry.stat().st_size, int(entry.stat().st_mtime)

@@ -12,7 +12,6 @@ import io
 import itertools
 import operator
 import posixpath
-import re
 import uuid
 from collections.abc import Iterator
 
@@ -24,9 +23,13 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import from_seconds
 from wayfold.session import spread
 from wayfold.sources.folders import Folder
+from wayfold.sources.task_files import Location, entries_of
 
 # A longer file is read by several tasks.
 CHUNK_BYTES = 8 * 2**20
+# The JVM joins this many lines into one value for Python to write.
+CHUNK_LINES = 8192
+ENTRIES_PER_BATCH = 10_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -36,20 +39,17 @@ def list_folders(root: Folder, folders: DataFrame) -> DataFrame:
 
     Returns their ``path``, ``is_folder``, ``size`` and ``modified_at`` in UTC.
     """
-    uri = root.uri()
+    location, names = Location.of(root), ["path", "is_folder", "size", "modified_at"]
 
     def list_each(batches: Batches) -> Batches:
-        files, base = _connect(uri)
-        for (folder,) in _rows(batches):
-            entries = files.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True))
-            columns = {
-                "path": [f"{folder}/{entry.base_name}" for entry in entries],
-                "is_folder": [entry.type == fs.FileType.Directory for entry in entries],
-                "size": [entry.size or 0 for entry in entries],
-                "modified_at": [(entry.mtime_ns or 0) // 10**9 for entry in entries],
-            }
-            if entries:
-                yield pa.record_batch(columns)
+        files, base = location.connect()
+        entries = (
+            (f"{folder}/{name}", *facts)
+            for (folder,) in _rows(batches)
+            for name, *facts in entries_of(files, f"{base}/{folder}")
+        )
+        for some in itertools.batched(entries, ENTRIES_PER_BATCH):
+            yield pa.record_batch(list(zip(*some)), names)
 
     schema = "path string, is_folder boolean, size bigint, modified_at bigint"
     entries = folders.select("path").mapInArrow(list_each, schema)
@@ -61,10 +61,10 @@ def read_lines(root: Folder, files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -
 
     Only a line feed ends a line; a carriage return before it stays in the text.
     """
-    uri = root.uri()
+    location = Location.of(root)
 
     def read_each(batches: Batches) -> Batches:
-        store, base = _connect(uri)
+        store, base = location.connect()
         chunks, n_bytes = [], 0
         for path, start, lines_before in _rows(batches):
             text = _lines_starting_in(store, f"{base}/{path}", start, start + chunk_bytes)
@@ -101,37 +101,40 @@ def read_lines(root: Folder, files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -
     )
 
 
-def write_lines(root: Folder, lines: DataFrame) -> None:
+def write_lines(root: Folder, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> None:
     """Write each ``path`` from its ``line``s in ``line_no`` order; a null line adds nothing.
 
     A file is moved into place once it is complete, so neither a reader nor a retried task
     ever meets half of one.
     """
-    uri = root.uri()
+    location = Location.of(root)
 
     def write_each(batches: Batches) -> Batches:
-        files, base = _connect(uri)
-        for path, rows in itertools.groupby(_rows(batches), key=operator.itemgetter(0)):
+        files, base = location.connect()
+        for path, chunks in itertools.groupby(_rows(batches), key=operator.itemgetter(0)):
             finished, unfinished = _inside(base, path), f"{base}/.unfinished-{uuid.uuid4().hex}"
             with files.open_output_stream(unfinished, compression=None) as output:
-                while some := list(itertools.islice(rows, 10_000)):
-                    text = "".join(f"{line}\n" for _, line in some if line is not None)
-                    output.write(text.encode())
+                for _, text in chunks:
+                    output.write(text)
             files.create_dir(posixpath.dirname(finished))
             files.move(unfinished, finished)
         yield from ()
 
     root.create()
-    ordered = spread(lines, "path").sortWithinPartitions("path", "line_no").select("path", "line")
+    ended = F.struct("line_no", F.concat("line", F.lit("\n")).alias("line"))
+    text = F.concat_ws("", F.sort_array(F.collect_list(ended))["line"]).cast("binary")
+    chunk = F.floor(F.zeroifnull("line_no") / chunk_lines).alias("chunk")
+    chunks = lines.groupBy("path", chunk).agg(text.alias("text"))
+    ordered = spread(chunks, "path").sortWithinPartitions("path", "chunk").select("path", "text")
     _run(ordered.mapInArrow(write_each, "path string"))
 
 
 def create_folders(root: Folder, folders: DataFrame) -> None:
     """Make each folder ``path``, with its parents."""
-    uri = root.uri()
+    location = Location.of(root)
 
     def create_each(batches: Batches) -> Batches:
-        files, base = _connect(uri)
+        files, base = location.connect()
         for (folder,) in _rows(batches):
             files.create_dir(_inside(base, folder))
         yield from ()
@@ -139,10 +142,6 @@ def create_folders(root: Folder, folders: DataFrame) -> None:
     _run(folders.select("path").mapInArrow(create_each, "path string"))
 
 
-def _connect(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-
-
 def _inside(base: str, path: str) -> str:
     """The full path. Names come from the data, and must not lead a write out of the root."""
     if {"", ".", ".."} & set(path.split("/")):
