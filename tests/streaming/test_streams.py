@@ -2,6 +2,8 @@
 
 import itertools
 import os
+import queue
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,6 +13,7 @@ from tests.compare import assert_matches_sql, assert_same_rows
 from tests.rows import PREAMBLE, Fix, Tables, at, data_line, tuples
 from wayfold.expected import expected_sql
 from wayfold.sources.tables import read_activities, read_owners, read_points, read_table
+from wayfold.streaming import contacts
 from wayfold.streaming.contacts import CloseUsers
 from wayfold.streaming.loading import TrackFileLoader
 from wayfold.streaming.segments import DailyDistance, GapAlerts
@@ -43,7 +46,7 @@ def test_a_crash_loses_nothing_and_repeats_nothing(
     spark, awkward_data, tmp_path, monkeypatch, name, crash_after_publishing
 ):
     job = JOBS[name](spark, awkward_data)
-    job.compact_every = 2
+    job.store.compact_every = 2
     table = "activities" if isinstance(job, UserStandings) else "trackpoints"
     rows = read_table(spark, awkward_data, table)
     first, second, third = (rows.where(F.col("id") % 3 == i) for i in range(3))
@@ -91,7 +94,7 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path):
     tables.track("a", None, [Fix(359)])
     points = tables.frame(spark, "trackpoints")
     job = UserSessions(read_owners(spark, tables.write(tmp_path / "data")))
-    job.compact_every = 2
+    job.store.compact_every = 2
 
     deliver(job, points.where("activity_id = 1"), tmp_path / "inbox")
     assert job.result().count() == 3
@@ -100,32 +103,84 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path):
     assert job.stored("sessions").count() == 2
 
 
+def test_only_stored_fixes_near_a_new_one_reach_the_pairing(spark, tmp_path, monkeypatch):
+    tables = Tables()
+    for user, fix in {"near": Fix(30), "far town": Fix(0, lat=11), "later": Fix(900), "new": Fix(0)}.items():
+        tables.track(user, None, [fix])
+    job = CloseUsers(read_owners(spark, tables.write(tmp_path / "data")))
+    points, paired, pair_up = tables.frame(spark, "trackpoints"), [], contacts.contacts
+
+    def noting_users(fixes, *others, **options):
+        paired.extend(tuples(fixes.select("user_id")))
+        return pair_up(fixes, *others, **options)
+
+    deliver(job, points.where("id < 4"), tmp_path / "inbox")
+    monkeypatch.setattr(contacts, "contacts", noting_users)
+    deliver(job, points.where("id = 4"), tmp_path / "inbox")
+    assert paired == [("near",), ("new",)]
+    assert tuples(job.result()) == [("near", "new", 1, at(30), at(30))]
+
+
+def test_a_hot_activity_meets_its_owner_in_many_tasks(spark, tiny_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    UniquePoints(read_owners(session, tiny_data)).transform(read_points(session, tiny_data)).explain()
+    assert re.search(r"hashpartitioning\(activity_id#\w+, salt#", capsys.readouterr().out)
+
+
+def arrive(root, path, lines):
+    """Move a whole track file into place. It keeps an old time, as a moved file does."""
+    file, (user, name) = root / "unfinished", path.split("/")
+    file.write_text("\r\n".join([*PREAMBLE, *lines]) if lines else "")
+    os.utime(file, (10**9, 10**9))
+    (root / f"Data/{user}/Trajectory").mkdir(parents=True, exist_ok=True)
+    file.rename(root / f"Data/{user}/Trajectory/{name}")
+
+
 def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
-    folder = tmp_path / "Data/007/Trajectory"
-    folder.mkdir(parents=True)
     loader = TrackFileLoader(spark, str(tmp_path))
     # The cut-off line is made up for the test.
     waves = [
-        {"a.plt": [data_line(0), data_line(5)], "cut.plt": ["1.5,"]},
-        {"old.plt": [data_line(9)]},
+        {"007/a.plt": [data_line(0), data_line(5)], "007/cut.plt": ["1.5,"]},
+        {"007/_b.plt": [data_line(9)], "_x/.c.plt": [data_line(9)], "007/void.plt": []},
+        {},
     ]
     for wave in waves:
-        for name, lines in wave.items():
-            (folder / name).write_text("\r\n".join([*PREAMBLE, *lines]))
-            if name == "old.plt":
-                os.utime(folder / name, (10**9, 10**9))
-        loader.catch_up(loader.arrivals())
-    (folder / "void.plt").touch()
-    for _ in range(2):
-        loader.sweep()
+        for path, lines in wave.items():
+            arrive(tmp_path, path, lines)
+        loader.catch_up(loader.polls())
 
     log = loader.store.read("file_log").select("file_name", "status", "activity_id")
     assert tuples(log) == [
+        (".c.plt", "loadable", 3),
+        ("_b.plt", "loadable", 2),
         ("a.plt", "loadable", 1),
         ("cut.plt", "malformed", None),
-        ("old.plt", "loadable", 2),
         ("void.plt", "empty", None),
     ]
     points = loader.store.read("trackpoints")
-    assert tuples(points.select("id", "activity_id")) == [(1, 1), (2, 1), (3, 2)]
-    assert loader.store.batches() == ["stream-0", "stream-1", "sweep"]
+    assert tuples(points.select("id", "activity_id")) == [(1, 1), (2, 1), (3, 2), (4, 3)]
+    assert loader.store.batches() == ["stream-0", "stream-1"]
+
+
+def test_a_loader_resumes_after_a_crash_and_keeps_watching(spark, tmp_path, monkeypatch):
+    loader = TrackFileLoader(spark, str(tmp_path))
+    publish, published = loader.store.publish, queue.Queue()
+
+    def crash(attempt):
+        publish(attempt)
+        raise OSError("the machine is gone")
+
+    arrive(tmp_path, "007/a.plt", [data_line(0)])
+    monkeypatch.setattr(loader.store, "publish", crash)
+    with pytest.raises(StreamingQueryException):
+        loader.catch_up(loader.polls())
+
+    monkeypatch.setattr(loader.store, "publish", lambda attempt: published.put(publish(attempt)))
+    running = loader.start(loader.polls(), processingTime="1 second")
+    try:
+        arrive(tmp_path, "007/_b.plt", [data_line(5)])
+        published.get(timeout=60)
+    finally:
+        running.stop()
+    assert tuples(loader.result().select("file_name", "n_points")) == [("_b.plt", 1), ("a.plt", 1)]

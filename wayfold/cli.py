@@ -74,8 +74,7 @@ def _merge(arguments: Arguments) -> None:
 def _catch_up(arguments: Arguments) -> None:
     """Stream in the track files that arrived since the last run."""
     loader = TrackFileLoader(_session(arguments), arguments.root, arguments.data_dir)
-    loader.catch_up(loader.arrivals())
-    loader.sweep()
+    loader.catch_up(loader.polls())
     merge_users(loader.store, DeliveryTree(loader.spark, arguments.root))
     _show_counts(arguments)
 
@@ -133,7 +132,7 @@ def _export(arguments: Arguments) -> None:
 
 def _import(arguments: Arguments) -> None:
     """Copy a relational database's tables into a new data folder."""
-    import_tables(_database(arguments), arguments.data_dir, dict(arguments.table))
+    import_tables(_database(arguments), arguments.data_dir)
     _show_counts(arguments)
 
 
@@ -177,8 +176,8 @@ def _parser() -> argparse.ArgumentParser:
 
     export = command("export", _export, "data_dir", "url", "rejects")
     importing = command("import", _import, "url", "data_dir")
-    importing.add_argument("--table", help="the database's own name of a table", **pairs)
     for connecting in (export, importing):
+        connecting.add_argument("--table", help="the database's own name of a table", **pairs)
         connecting.add_argument(
             "--jdbc", help=f"a JDBC option; the password is ${PASSWORD_VARIABLE}", **pairs
         )
@@ -213,7 +212,7 @@ def _database(arguments: Arguments) -> Database:
     properties = dict(arguments.jdbc)
     if PASSWORD_VARIABLE in os.environ:
         properties["password"] = os.environ[PASSWORD_VARIABLE]
-    return Database(_session(arguments), arguments.url, properties)
+    return Database(_session(arguments), arguments.url, properties, names=dict(arguments.table))
 
 
 def _show(rows: DataFrame, arguments: Arguments) -> None:

@@ -1,10 +1,16 @@
 """Which users have been close, kept current as their points stream in."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import SECONDS_PER_HOUR, from_seconds
-from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness, contacts, user_fixes
+from wayfold.functions.clock import from_seconds
+from wayfold.operators.proximity import (
+    DEFAULT_CLOSENESS,
+    Closeness,
+    contacts,
+    fixes_around,
+    user_fixes,
+)
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 from wayfold.streaming.job import StreamJob, StreamTable
@@ -18,16 +24,12 @@ def _per_pair(rows: DataFrame) -> DataFrame:
     )
 
 
-def _hour(second: Column) -> Column:
-    return F.floor(second / SECONDS_PER_HOUR)
-
-
 class CloseUsers(StreamJob):
     """Counts the contacts of each pair of users, each in the batch that completes it.
 
-    A batch is matched against itself and against the stored fixes of the hours it touches.
-    Those are kept in a table rather than in a streaming join's state, because the batch
-    operator can split a crowded cell and that join cannot.
+    A batch is matched against itself and against the stored fixes of the space-time cells it
+    touches. Those are kept in a table rather than in a streaming join's state, because the
+    batch operator can split a crowded cell and that join cannot.
     """
 
     tables = {
@@ -36,7 +38,7 @@ class CloseUsers(StreamJob):
             "first_contact timestamp_ntz, last_contact timestamp_ntz",
             _per_pair,
         ),
-        "fixes": StreamTable("user_id string, second bigint, lat double, lon double, hour bigint"),
+        "fixes": StreamTable("user_id string, second bigint, lat double, lon double"),
     }
 
     def __init__(
@@ -47,9 +49,9 @@ class CloseUsers(StreamJob):
         self.closeness = closeness
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        new = materialize(user_fixes(batch, self.owners).withColumn("hour", _hour(F.col("second"))))
+        new = materialize(user_fixes(batch, self.owners))
         old = self._stored_near(new).withColumn("is_new", F.lit(False))
-        fixes = new.withColumn("is_new", F.lit(True)).unionByName(old).drop("hour")
+        fixes = new.withColumn("is_new", F.lit(True)).unionByName(old)
         time = from_seconds(F.col("second"))
         found = contacts(fixes, self.closeness, involving=F.col("is_new")).withColumns(
             {"first_contact": time, "last_contact": time}
@@ -60,12 +62,11 @@ class CloseUsers(StreamJob):
         return self.current("close_users")
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored fixes of the hours within reach of a new one."""
-        second, reach = F.col("second"), self.closeness.seconds
-        hours = new.select(F.explode(F.sequence(_hour(second - reach), _hour(second + reach))))
-        # At most one number per hour of the calendar. As literals they let the scan skip the rest.
-        listed = ", ".join(str(hour) for (hour,) in hours.distinct().collect())
-        return self.stored("fixes").where(f"hour IN ({listed or 'NULL'})")
+        """The stored fixes in reach of a new one. The scan skips files outside the batch's times."""
+        earliest = new.agg(F.min("second") - self.closeness.seconds).scalar()
+        latest = new.agg(F.max("second") + self.closeness.seconds).scalar()
+        meanwhile = self.stored("fixes").where(F.col("second").between(earliest, latest))
+        return fixes_around(meanwhile, new, self.closeness)
 
 
 def stream_close_users(

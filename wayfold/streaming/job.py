@@ -15,7 +15,9 @@ from wayfold.sources.scratch import new_folder, work_folder, work_scope
 from wayfold.sources.store import TableStore
 
 REPLAY_BATCHES = 3
+COMPACT_EVERY = 16
 
+_BATCH_PREFIX = "stream-"
 # State without a watermark only grows, so it belongs on disk and not on the heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -40,16 +42,16 @@ class StreamJob(abc.ABC):
 
     Each micro-batch writes only its changes, and publishes those of all tables at once under
     the batch's number. A batch that Spark repeats after a crash is recognised by that number,
-    so nothing is lost or counted twice. Reading combines the changes, and every
-    ``compact_every`` batches the combined rows are written in their place.
+    so nothing is lost or counted twice. Reading combines the changes. Whenever the store compacts
+    its folders of plain new rows, the combined rows of the other tables are written in their place.
     """
 
     tables: ClassVar[Mapping[str, StreamTable]] = {}
-    compact_every = 32
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
-        self.store = TableStore(spark, target or new_folder(spark, type(self).__name__))
+        target = target or new_folder(spark, type(self).__name__)
+        self.store = TableStore(spark, target, COMPACT_EVERY)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, which runs in update mode."""
@@ -59,6 +61,11 @@ class StreamJob(abc.ABC):
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         """What one batch of the transformed stream changes, by table."""
 
+    def is_repeat(self, batch_name: str) -> bool:
+        """Whether a batch has been published already. Spark repeats only its last one."""
+        own = (name for name in self.store.history() if name.startswith(_BATCH_PREFIX))
+        return next(own, None) == batch_name
+
     @abc.abstractmethod
     def result(self) -> DataFrame:
         """The job's main table, as of the last published batch."""
@@ -109,17 +116,18 @@ class StreamJob(abc.ABC):
         return self.result()
 
     def _write_batch(self, batch: DataFrame, number: int) -> None:
-        name = f"stream-{number}"
-        if name in self.store.batches():
+        name = f"{_BATCH_PREFIX}{number}"
+        if self.is_repeat(name):
             # The rows are stored, but Spark's own state advances only if the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with work_scope(self.spark):
             changes, compacted = self.changes(batch), {}
-            if (number + 1) % self.compact_every == 0:
+            if (number + 1) % self.store.compact_every == 0:
                 compacted = {
                     table: combine(self.stored(table).unionByName(changes[table]))
                     for table, (_, combine) in self.tables.items()
                     if combine
                 }
-            self.store.commit(name, changes | compacted, replacing=compacted)
+            if changes:
+                self.store.commit(name, changes | compacted, replacing=compacted)

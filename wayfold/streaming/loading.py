@@ -1,34 +1,27 @@
 """Loading track files as they arrive in the user folders."""
 
-from contextlib import AbstractContextManager
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.functions.clock import from_seconds, to_seconds
+from wayfold.functions.clock import to_seconds
 from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, track_tables, with_ids
 from wayfold.ingest.daily import loaded_files
 from wayfold.ingest.parsing import parse_track_lines
-from wayfold.session import default_settings, task_count, together
-from wayfold.sources.delivery import (
-    FILE,
-    TRACKS_FOLDER,
-    USERS_FOLDER,
-    DeliveryTree,
-    PackedDelivery,
-    write_tracks,
-)
+from wayfold.session import together
+from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery, write_tracks
 from wayfold.sources.scratch import materialize, work_scope
 from wayfold.streaming.job import REPLAY_BATCHES, StreamJob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 class TrackFileLoader(StreamJob):
     """Watches a delivery's tree, and appends each new file's activity and points to the target.
 
     Files must appear whole, by being moved into place. The target is a data folder that all
     analyses can read, and its ``file_log`` tells which files were skipped, and why.
+
+    Spark's file source would keep every path on one machine, and overlook empty files and names
+    that start with ``_`` or ``.``. So the stream only sets the pace. In each batch, tasks list
+    the tree, and the files that the ``file_log`` lacks are the new ones.
     """
 
     def __init__(
@@ -42,31 +35,16 @@ class TrackFileLoader(StreamJob):
         self.root = root
         self.max_points = max_points
 
-    def arrivals(self) -> DataFrame:
-        """The stream of new track files. It lists them, but does not open them."""
-        users = DeliveryTree(self.spark, self.root).root / USERS_FOLDER
-        users.create()
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        with self._cheap_listing():
-            # A file that keeps an old modification time when it is moved in is new all the same.
-            files = reader.load(str(users), recursiveFileLookup=True, maxFileAge="36500d")
-        parts = F.split(F.substr("path", F.lit(len(str(users)) + 2)), "/")
-        return files.where((F.size(parts) == 3) & (F.get(parts, 1) == TRACKS_FOLDER)).select(
-            F.get(parts, 0).alias("user_id"),
-            F.get(parts, 2).alias("file_name"),
-            from_seconds(F.unix_seconds("modificationTime")).alias("arrived_at"),
-            F.col("length").alias("size"),
-        )
+    def polls(self) -> DataFrame:
+        """The stream to run the loader on. It has one row per trigger, at which the tree is listed."""
+        return self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        files = materialize(batch.join(self.store.read("file_log"), FILE, "left_anti"))
-        (largest,) = files.agg(F.max("size")).first()
-        if largest is None:
-            return {}
-        if largest == 0:
-            skipped = {"status": F.lit("empty"), "activity_id": F.lit(None).cast("long")}
-            return {"file_log": files.withColumns(skipped)}
         tree = DeliveryTree(self.spark, self.root)
+        files = materialize(tree.track_files.join(self.store.read("file_log"), FILE, "left_anti"))
+        # The first batch makes the tables even if no file has come.
+        if files.isEmpty() and self.store.folders("file_log"):
+            return {}
         parsed, label_lines, last = together(
             self.spark,
             lambda: materialize(parse_track_lines(tree.lines_of(files))),
@@ -76,33 +54,15 @@ class TrackFileLoader(StreamJob):
         numbered = with_ids(audit_files(files, parsed, self.max_points), last)
         return track_tables(numbered, parsed, label_lines)
 
-    def catch_up(self, stream: DataFrame) -> None:
-        with self._cheap_listing():
-            super().catch_up(stream)
-
-    def sweep(self) -> None:
-        """Take in the files that Spark's file source passes over. Call it between runs.
-
-        Those are files without a byte, and names that start with ``_`` or ``.``.
-        """
-        with work_scope(self.spark):
-            if changes := self.changes(DeliveryTree(self.spark, self.root).track_files):
-                self.store.commit("sweep", changes)
+    def is_repeat(self, batch_name: str) -> bool:
+        """Never: the ``file_log`` keeps any file from being loaded twice."""
+        return False
 
     def result(self) -> DataFrame:
         return loaded_files(self.store).select(
             *FILE, "n_points", "start_date_time", "end_date_time", "transportation_mode"
         )
 
-    def _cheap_listing(self) -> AbstractContextManager:
-        """Left alone, Spark spends a task on looking up each file, and plans as if to open it."""
-        tasks = str(task_count(self.spark))
-        settings = {
-            "spark.sql.sources.parallelPartitionDiscovery.parallelism": tasks,
-            "spark.sql.files.openCostInBytes": "64k",
-        }
-        return default_settings(self.spark, settings)
-
 
 def stream_load_track_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None
@@ -116,12 +76,11 @@ def stream_load_track_files(
         root = delivery.unpack("labels").root
         loader = TrackFileLoader(spark, str(root), target)
         loader.store.require_new()
-        arrivals, wave = loader.arrivals(), _wave_of_arrival(delivery.track_files)
+        wave = _wave_of_arrival(delivery.track_files)
         for number in range(REPLAY_BATCHES):
             files = delivery.track_files.where(wave == number)
             write_tracks(root, files, delivery.lines_of(files))
-            loader.catch_up(arrivals)
-        loader.sweep()
+            loader.catch_up(loader.polls())
     return loader.result()
 
 

@@ -17,6 +17,9 @@ class UniquePoints(StreamJob):
 
     Points are the same fix if user, time, position and altitude agree, however far apart
     they arrive. Points without a user cannot be compared, and go to ``set_aside`` unchanged.
+
+    Spark does not split a hot key in a plan with state. So the points of an activity are dealt
+    to ``n_salts`` tasks, each of which gets a copy of its owner.
     """
 
     tables = {
@@ -26,15 +29,18 @@ class UniquePoints(StreamJob):
         "set_aside": StreamTable(STORED_TABLES["trackpoints"]),
     }
 
-    def __init__(self, owners: DataFrame, target: str | None = None):
+    def __init__(self, owners: DataFrame, target: str | None = None, n_salts: int = 16):
         super().__init__(owners.sparkSession, target)
         self.owners = owners
+        self.n_salts = n_salts
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A point without a user has all its columns in its key, so it passes as unique.
         ownerless = F.when(F.isnull("user_id"), F.struct(*STORED_TABLES["trackpoints"].names))
-        owned = stream.join(self.owners, "activity_id", "left").withColumn("ownerless", ownerless)
-        return first_sightings(owned, [*_FIX, "ownerless"])
+        points = stream.withColumn("salt", F.pmod(F.hash("id"), F.lit(self.n_salts)))
+        owners = self.owners.withColumn("salt", F.explode(F.lit(list(range(self.n_salts)))))
+        owned = points.join(owners, ["activity_id", "salt"], "left")
+        return first_sightings(owned.withColumn("ownerless", ownerless), [*_FIX, "ownerless"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         rows = materialize(batch)
