@@ -7,17 +7,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import Fix, Tables, label_line, moved, tuples
+from tests.rows import Fix, Tables, frame, label_line, moved, tuples
+from wayfold.learning.classifier import fit_classifier, with_predicted_mode
 from wayfold.learning.destinations import predict_destination
 from wayfold.learning.durations import predict_trip_duration
 from wayfold.learning.features import TEST_FROM, starts_before
 from wayfold.learning.habits import cluster_user_habits
-from wayfold.learning.legs import (
-    ModeChain,
-    cut_into_legs,
-    split_mixed_mode_tracks,
-    with_speed_bands,
-)
+from wayfold.learning.legs import cut_into_legs, split_mixed_mode_tracks, with_speed_bands
+from wayfold.learning.mode_chain import ModeChain
 from wayfold.learning.modes import cross_validate_mode_model, predict_transport_mode
 from wayfold.learning.unusual import unusual_activities
 from wayfold.operators.tracks import end_cells
@@ -97,6 +94,22 @@ def test_destinations_beat_each_users_favourite(spark, medium_data):
     assert n_right > sum((row.dest_y, row.dest_x) == row.favourite for row in rows)
 
 
+def test_a_destination_depends_on_where_the_trip_starts(spark, tmp_path):
+    tables, (home, work, gym, hotel) = Tables(), (1000, 1100, 1200, 1300)
+
+    def trip(day, origin, dest, user="a"):
+        ends = [Fix(day * 86_400 + n, (cell + 0.5) / 100) for n, cell in enumerate([origin, dest])]
+        return tables.track(user, None, ends)
+
+    for day in range(4):
+        for origin, dest in [(home, work), (work, gym), (gym, home), (home, home)]:
+            trip(day, origin, dest)
+    expected = [(trip(60, origin, hotel), dest) for origin, dest in [(home, work), (work, gym), (hotel, home)]]
+    trip(60, home, work, user="new")
+    predicted = predict_destination(spark, tables.write(tmp_path))
+    assert tuples(predicted.select("activity_id", "predicted_y")) == expected
+
+
 @pytest.mark.parametrize("data", ["small_data", "medium_data"])
 def test_habit_clusters_are_tight(request, spark, tmp_path, data):
     users = cluster_user_habits(
@@ -122,6 +135,8 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
             label_line(start, start + 300, one.upper()),
         ]
     tables.labels("teacher", labels)
+    tables.track("pupil", None, journey(rng, 0, [("walk", 70), ("wait", 60)]))
+    tables.track("pupil", None, journey(rng, 0, [("bike", 30), ("wait", 60), ("walk", 9)]))
     mixed = tables.track("pupil", None, journey(rng, 0, [("walk", 20), ("car", 50), ("bike", 25)]))
     paused = tables.track("pupil", None, journey(rng, 0, [("car", 20), ("wait", 40), ("car", 20)]))
     data_dir = tables.write(tmp_path / "data")
@@ -135,8 +150,36 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
         (paused, 1, "car", 0, 80, 81),
     ]
     saved = ModeChain.from_counts(spark.read.parquet(f"{tmp_path}/model"))
-    banded = with_speed_bands(read_points(spark, data_dir).where(F.col("activity_id") == mixed))
-    assert tuples(cut_into_legs(banded, saved, piece_points=20).select(*columns)) == legs[-4:-1]
+    banded = with_speed_bands(read_points(spark, data_dir))
+    for piece_points in (3, 20):
+        assert tuples(cut_into_legs(banded, saved, piece_points).select(*columns)) == legs
+
+
+def test_the_last_of_three_hundred_modes_can_make_a_leg(spark):
+    counts = [(f"mode {n:03}", f"mode {n:03}", 30 if n == 299 else 5, 400 - n) for n in range(300)]
+    chain = ModeChain.from_counts(frame(spark, counts, "before string, mode string, band int, count bigint"))
+    banded = spark.range(50).selectExpr(
+        "1L AS activity_id", "int(id) AS seq", "localtimestamp() AS date_time", "1D AS distance_km", "30 AS band"
+    )
+    assert tuples(cut_into_legs(banded, chain).select("transportation_mode")) == [("mode 299",)]
+
+
+def test_each_of_seventy_separable_modes_is_predicted(spark):
+    examples = spark.range(1400).selectExpr(
+        "id AS activity_id", "id div 20 + id % 20 / 100 AS speed", "string(id div 20) AS actual_mode"
+    )
+    rows = with_predicted_mode(examples, fit_classifier(examples, ["speed"])).toPandas()
+    assert rows.predicted_mode.nunique() == 70
+    assert accuracy(rows) > 0.9
+
+
+def test_each_of_seventy_modes_can_be_the_nearest(spark, tmp_path):
+    tables = Tables()
+    for number in [*range(70)] * 5:
+        step_m = 10 * 1.08**number
+        tables.track("a", f"mode {number}", [Fix(10 * n, *moved(0, 0, n * step_m, 0)) for n in range(6)])
+    scored = unusual_activities(spark, tables.write(tmp_path))
+    assert scored.where("nearest_mode = transportation_mode").count() == 350
 
 
 def test_legs_hold_every_point_and_agree_with_the_stored_modes(spark, medium_data):

@@ -10,32 +10,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.session import spread
+from wayfold.sources.scratch import materialize
 
-# Modes are free text. A model's size grows with its classes, so it predicts the commonest.
-MAX_MODES = 64
+MAX_EXAMPLES = 200_000
 
-_FOREST = {"numTrees": 24, "maxDepth": 7, "minInstancesPerNode": 2, "maxBins": 64, "seed": 7}
 
+def fit_classifier(
+    examples: DataFrame, features: Sequence[str], max_examples: int = MAX_EXAMPLES
+) -> PipelineModel | None:
+    """Learn ``actual_mode`` from the feature columns; None if there are no examples.
 
-def commonest_modes(totals: DataFrame, mode: str) -> list[str]:
-    """The modes that a model tells apart, given the ``count`` of each, the commonest first."""
-    return [row[mode] for row in totals.orderBy(F.desc("count"), mode).limit(MAX_MODES).collect()]
-
-
-def fit_classifier(examples: DataFrame, features: Sequence[str]) -> PipelineModel | None:
-    """Learn ``actual_mode`` from the feature columns; None if there are no examples."""
-    modes = commonest_modes(examples.groupBy("actual_mode").count(), "actual_mode")
+    The forest is fitted to a repeatable sample of at most ``max_examples`` activities. It learns
+    every mode among them, and its trees are the deeper and finer, the more modes there are.
+    """
+    sample = examples.orderBy(F.xxhash64("activity_id")).select(*features, "actual_mode")
+    examples = materialize(sample.limit(max_examples))
+    totals = examples.groupBy("actual_mode").count().orderBy(F.desc("count"), "actual_mode")
+    modes = [mode for mode, _ in totals.collect()]
     if not modes:
         return None
     label = (F.array_position(F.lit(modes), F.col("actual_mode")) - 1).cast("double")
     # Stating the number of classes saves the forest a pass over the examples.
     classes = {"ml_attr": {"type": "nominal", "num_vals": max(len(modes), 2)}}
-    labeled = examples.select(*features, label.alias("label", metadata=classes)).where("label >= 0")
+    labeled = examples.select(*features, label.alias("label", metadata=classes))
     # The forest draws rows by their place, so the same examples must lie in the same order.
     ordered = spread(labeled, *features).sortWithinPartitions(*features, "label")
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    forest = RandomForestClassifier(**_FOREST).fit(assembler.transform(ordered))
+    forest = _forest_for(len(modes)).fit(assembler.transform(ordered))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)
     return PipelineModel([assembler, forest, namer])
 
@@ -60,3 +62,15 @@ def with_predicted_mode(rows: DataFrame, model: PipelineModel | None) -> DataFra
         )
     confidence = F.array_max(vector_to_array("probability")).alias("confidence")
     return model.transform(rows).select(*rows.columns, "predicted_mode", confidence)
+
+
+def _forest_for(n_modes: int) -> RandomForestClassifier:
+    # Entropy halves the modes at each split, where Gini impurity would peel them off one by one.
+    return RandomForestClassifier(
+        numTrees=24,
+        impurity="entropy",
+        maxDepth=max(7, n_modes.bit_length() + 2),
+        maxBins=64 * max(1, n_modes.bit_length() - 4),
+        minInstancesPerNode=2,
+        seed=7,
+    )

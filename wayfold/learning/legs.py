@@ -6,7 +6,6 @@ modes along each track then changes only where the speeds outweigh the rarity of
 """
 
 import math
-from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -16,9 +15,9 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import folded_mode
 from wayfold.functions.clock import from_seconds, speed_kmh, to_seconds
 from wayfold.ingest.labels import covered_points
-from wayfold.learning.classifier import commonest_modes
 from wayfold.learning.features import STANDING_KMH
-from wayfold.operators.pieces import in_pieces, map_pieces
+from wayfold.learning.mode_chain import FREE, N_BANDS, NO_BAND, ModeChain
+from wayfold.operators.pieces import in_pieces, map_pieces, short_and_long
 from wayfold.operators.tracks import (
     along_block,
     in_blocks,
@@ -31,64 +30,8 @@ from wayfold.sources.tables import read_owners, read_points, read_table
 
 PIECE_POINTS = 4096
 
-# Band 0 is a halt. Each later band is a fifth faster than the last, up to about 1,200 km/h.
+# Each speed band is a fifth faster than the last, up to about 1,200 km/h.
 _BAND_RATIO = 1.2
-_N_BANDS = 36
-# For points that tell nothing: no speed is known, or a standstill merely goes on.
-_NO_BAND = _N_BANDS
-# Speeds along one track are far from independent, so each counts as less than one observation.
-_EVIDENCE_WEIGHT = 0.5
-
-
-@dataclass(frozen=True)
-class ModeChain:
-    """Log probabilities of the first mode, of each change, and of each speed band per mode."""
-
-    modes: list[str | None]
-    start: np.ndarray
-    change: np.ndarray
-    emission: np.ndarray
-
-    @classmethod
-    def from_counts(cls, counts: DataFrame) -> "ModeChain":
-        """Estimate the chain from :func:`count_examples`. With none, its one mode is unknown."""
-        totals = counts.groupBy("mode").agg(F.sum("count").alias("count"))
-        modes = commonest_modes(totals, "mode") or [None]
-        seen = _count_cube(counts, modes)
-        # Row 0 of these counts the points that follow no known mode; such a point starts a leg.
-        arrivals = seen.sum(axis=2)
-        steps = arrivals[1:]
-        n_legs = np.maximum(arrivals.sum(axis=0) - steps.diagonal(), 1)
-        start = _shares(n_legs)
-
-        # Few changes are labeled, so each mode is credited with one more leg of average length.
-        change_rate = (steps.sum() - steps.trace() + 1) / (steps.sum() + 2)
-        average_leg = (1 / change_rate - 1) * np.eye(len(modes)) + start
-        change = _shares(steps + average_leg)
-
-        emission = np.zeros((_N_BANDS + 1, len(modes)))
-        bands = _smoothed_bands(seen.sum(axis=0)[:, :_NO_BAND], n_legs)
-        emission[:_NO_BAND] = _EVIDENCE_WEIGHT * np.log(bands.T)
-        return cls(modes, np.log(start), np.log(change), emission)
-
-    def decode(self, bands: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """The likeliest mode at every point (Viterbi), advancing all pieces in step."""
-        # With the longest pieces first, those still running at any step are the first n.
-        lengths = np.diff(bounds)
-        firsts = bounds[:-1][np.argsort(-lengths)]
-        n_running = len(lengths) - np.cumsum(np.bincount(lengths))[:-1]
-        score = self.start + self.emission[bands[firsts]]
-        came_from = np.zeros((len(bands), len(self.modes)), dtype=np.uint8)
-        for step, n in enumerate(n_running[1:], start=1):
-            options = score[:n, :, np.newaxis] + self.change
-            came_from[firsts[:n] + step] = options.argmax(axis=1)
-            score[:n] = options.max(axis=1) + self.emission[bands[firsts[:n] + step]]
-
-        path, mode = np.empty(len(bands), dtype=int), score.argmax(axis=1)
-        for step, n in reversed(list(enumerate(n_running))):
-            path[firsts[:n] + step] = mode[:n]
-            mode[:n] = came_from[firsts[:n] + step, mode[:n]]
-        return path
 
 
 def with_speed_bands(points: DataFrame) -> DataFrame:
@@ -96,9 +39,9 @@ def with_speed_bands(points: DataFrame) -> DataFrame:
     speed = F.col("speed")
     moving_band = F.floor(F.log(speed / STANDING_KMH) / math.log(_BAND_RATIO)) + 1
     band = (
-        F.when(speed >= STANDING_KMH, F.least(moving_band, F.lit(_N_BANDS - 1)))
+        F.when(speed >= STANDING_KMH, F.least(moving_band, F.lit(N_BANDS - 1)))
         .when(speed.isNotNull() & (F.lag(speed).over(along_block()) >= STANDING_KMH), 0)
-        .otherwise(_NO_BAND)
+        .otherwise(NO_BAND)
     )
     return (
         with_steps(points)
@@ -121,10 +64,13 @@ def count_examples(banded: DataFrame, label_lines: DataFrame) -> DataFrame:
 def cut_into_legs(
     banded: DataFrame, chain: ModeChain, piece_points: int = PIECE_POINTS
 ) -> DataFrame:
-    """The legs of each track, numbered from 1. Every point lies in exactly one."""
+    """The legs of each track, numbered from 1. Every point lies in exactly one.
+
+    A long track is decoded in pieces of ``piece_points``, with the same result as in one.
+    """
 
     def fragments_of(points: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        mode = chain.decode(points["band"].to_numpy(), bounds)
+        mode = chain.decode(points, bounds)
         cuts = np.union1d(bounds, np.flatnonzero(np.diff(mode)) + 1)
         first, last = cuts[:-1], cuts[1:] - 1
         return points.iloc[first][["activity_id", "seq", "second"]].assign(
@@ -142,8 +88,13 @@ def cut_into_legs(
         "activity_id bigint, seq int, second bigint, mode int, last_seq int, last_second bigint, "
         "n_points bigint, km double"
     )
+    short, long = short_and_long(in_pieces(timed, piece_points))
+    pieces = short.withColumns({"entry": F.lit(FREE), "exit": F.lit(FREE)})
+    if long is not None:
+        long = materialize(long.drop("last_piece"))
+        pieces = pieces.unionByName(long.join(chain.piece_ends(long), ["activity_id", "piece"]))
     # A leg that runs from one piece of a long track into the next comes as two fragments.
-    fragments = materialize(map_pieces(in_pieces(timed, piece_points), fragments_of, schema))
+    fragments = materialize(map_pieces(pieces, fragments_of, schema))
     fragments = in_blocks(with_neighbours(fragments, fragments.columns[2:]))
     starts_leg = ~F.col("mode").eqNullSafe(F.col("previous_mode"))
     mode = F.get(F.lit(chain.modes).cast("array<string>"), F.col("mode"))
@@ -162,42 +113,18 @@ def cut_into_legs(
 
 
 def split_mixed_mode_tracks(
-    spark: SparkSession, data_dir: str, *, target: str | None = None
+    spark: SparkSession, data_dir: str, *, max_labels: int = 100_000, target: str | None = None
 ) -> DataFrame:
     """Learn from interval labels how modes move and change, and cut every track into legs.
 
     A track in one mode is one leg. If no label covers any point, every track is one leg
-    without a mode. ``target`` receives the ``model``.
+    without a mode. The model learns every mode in a repeatable sample of at most ``max_labels``
+    label lines. ``target`` receives the ``model``.
     """
     target = target or new_folder(spark, "leg-model")
     owners = read_owners(spark, data_dir)
     banded = materialize(with_speed_bands(read_points(spark, data_dir)).join(owners, "activity_id"))
-    counts = count_examples(banded, read_table(spark, data_dir, "label_lines"))
+    labels = read_table(spark, data_dir, "label_lines").orderBy(F.xxhash64("user_id", "line_no"))
+    counts = count_examples(banded, labels.limit(max_labels))
     chain = ModeChain.from_counts(save(counts, f"{target}/model"))
     return owners.join(cut_into_legs(banded, chain), "activity_id")
-
-
-def _count_cube(counts: DataFrame, modes: list[str | None]) -> np.ndarray:
-    """The counts of these modes by mode before (from 1, with 0 for any other), mode and band."""
-    known = F.lit(modes).cast("array<string>")
-    places = [F.zeroifnull(F.array_position(known, F.col(name))) for name in ("before", "mode")]
-    cube = np.zeros((len(modes) + 1, len(modes) + 1, _N_BANDS + 1))
-    for before, mode, band, count in counts.groupBy(*places, "band").sum("count").collect():
-        cube[before, mode, band] = count
-    return cube[:, 1:]
-
-
-def _shares(counts: np.ndarray) -> np.ndarray:
-    return counts / counts.sum(axis=-1, keepdims=True)
-
-
-def _smoothed_bands(counts: np.ndarray, n_legs: np.ndarray) -> np.ndarray:
-    """Band probabilities, blurred the more, the fewer legs a mode was seen in."""
-    moving = np.arange(1, _N_BANDS)
-    apart = moving[:, np.newaxis] - moving
-    blurred = counts.copy()
-    for mode, legs in enumerate(n_legs):
-        width = 0.5 + 2 / math.sqrt(legs)
-        blurred[mode, 1:] = counts[mode, 1:] @ _shares(np.exp(-((apart / width) ** 2) / 2))
-    # Any mode can show any speed once in a while, through a GPS fault.
-    return _shares(_shares(blurred + 1e-9) + 0.001)

@@ -7,7 +7,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.learning.classifier import fit_classifier, saved_and_reloaded, with_predicted_mode
+from wayfold.learning.classifier import (
+    MAX_EXAMPLES,
+    fit_classifier,
+    saved_and_reloaded,
+    with_predicted_mode,
+)
 from wayfold.learning.features import (
     MOVEMENT_FEATURES,
     TEST_FROM,
@@ -27,19 +32,20 @@ def predict_transport_mode(
     data_dir: str,
     *,
     test_from: datetime.date = TEST_FROM,
+    max_examples: int = MAX_EXAMPLES,
     target: str | None = None,
 ) -> DataFrame:
     """Learn modes from the labeled activities before ``test_from``, and predict them for all.
 
-    ``target`` receives the ``model``, the ``predictions`` and the ``accuracy`` on the later
-    labeled activities, which is also logged.
+    The model is fitted to at most ``max_examples`` of them. ``target`` receives the ``model``, the
+    ``predictions`` and the ``accuracy`` on the later labeled activities, which is also logged.
     """
     target = target or new_folder(spark, "mode-model")
     role = F.when(F.isnull("actual_mode"), "unlabeled").when(starts_before(test_from), "train")
     rows = described_activities(read_activities(spark, data_dir), read_points(spark, data_dir))
     rows = materialize(rows.withColumn("role", role.otherwise("test")))
 
-    model = fit_classifier(rows.where(F.col("role") == "train"), MOVEMENT_FEATURES)
+    model = fit_classifier(rows.where(F.col("role") == "train"), MOVEMENT_FEATURES, max_examples)
     predictions = with_predicted_mode(rows, saved_and_reloaded(model, f"{target}/model"))
     predictions = save(
         predictions.select("activity_id", "role", "actual_mode", "predicted_mode", "confidence"),
@@ -50,12 +56,18 @@ def predict_transport_mode(
 
 
 def cross_validate_mode_model(
-    spark: SparkSession, data_dir: str, *, n_folds: int = 5, target: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    n_folds: int = 5,
+    max_examples: int = MAX_EXAMPLES,
+    target: str | None = None,
 ) -> DataFrame:
     """Predict each labeled activity with a model that has never seen its user.
 
-    Users are dealt evenly into folds. ``target`` receives the ``predictions``, the
-    ``accuracy`` per fold and the ``confusion`` counts per actual and predicted mode.
+    Users are dealt evenly into folds, and each model is fitted to at most ``max_examples``
+    activities. ``target`` receives the ``predictions``, the ``accuracy`` per fold and the
+    ``confusion`` counts per actual and predicted mode.
     """
     target = target or new_folder(spark, "mode-validation")
     activities = read_activities(spark, data_dir).dropna(subset=["user_id", "transportation_mode"])
@@ -63,7 +75,7 @@ def cross_validate_mode_model(
     rows = materialize(rows.join(_folds(rows, n_folds), "user_id"))
 
     def held_out(fold: int) -> DataFrame:
-        model = fit_classifier(rows.where(F.col("fold") != fold), MOVEMENT_FEATURES)
+        model = fit_classifier(rows.where(F.col("fold") != fold), MOVEMENT_FEATURES, max_examples)
         return with_predicted_mode(rows.where(F.col("fold") == fold), model)
 
     predictions = reduce(

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.activity import is_labeled
-from wayfold.learning.classifier import MAX_MODES
 from wayfold.learning.features import described_activities
+from wayfold.operators.hot_keys import join_summary
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_activities, read_points
 
@@ -14,6 +14,9 @@ from wayfold.sources.tables import read_activities, read_points
 _LEAST_SPREAD = {"speed": 0.1, "jump": 0.3}
 # The interquartile range of a normal distribution, in standard deviations.
 _QUARTILES_APART = 1.349
+# Nearest modes are looked up by speed in steps of 1%, up to 20,000 km in one second.
+_SPEED_STEP = 0.01
+_LAST_STEP = 1810
 
 
 def fit_profiles(activities: DataFrame, min_examples: int) -> DataFrame:
@@ -36,23 +39,24 @@ def fit_profiles(activities: DataFrame, min_examples: int) -> DataFrame:
 
 
 def with_yardsticks(activities: DataFrame, profiles: DataFrame) -> DataFrame:
-    """Add the profile of each activity's ``own`` mode, and the ``nearest`` one by speed."""
-    profile = F.struct(*profiles.columns)
-    # At most MAX_MODES profiles in one value, which every task can hold.
-    commonest = profiles.orderBy(F.desc("n_examples"), "transportation_mode").limit(MAX_MODES)
-
-    def ranked(candidate: Column) -> Column:
-        # The likelihood of the speed under each mode, weighted by how common the mode is.
-        log_weight = F.log(candidate["n_examples"] / candidate["speed"]["spread"])
-        log_chance = log_weight - _deviation("speed", candidate) ** 2 / 2
-        return F.struct(log_chance.alias("log_chance"), candidate.alias("profile"))
-
-    own = profiles.select("transportation_mode", profile.alias("own"))
-    return (
-        activities.join(own, "transportation_mode", "left")
-        .withColumn("nearest", commonest.agg(F.collect_list(profile)).scalar())
-        .withColumn("nearest", F.array_max(F.transform("nearest", ranked))["profile"])
+    """Add the profile of each activity's ``own`` mode, and the ``nearest`` one by speed.
+
+    All modes compete for each step of a fixed scale of speeds, which the activities then join.
+    """
+    own = profiles.select("transportation_mode", F.struct(*profiles.columns).alias("own"))
+    # The likelihood of the speed under each mode, weighted by how common the mode is.
+    log_weight = F.log(F.col("own.n_examples") / F.col("own.speed.spread"))
+    log_chance = log_weight - _deviation("speed", F.col("own")) ** 2 / 2
+    nearest = (
+        own.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(_LAST_STEP))))
+        .withColumn("speed", F.col("step") * _SPEED_STEP)
+        .groupBy("step")
+        .agg(F.max(F.struct(log_chance, "own"))["own"].alias("nearest"))
+    )
+    stepped = activities.join(own, "transportation_mode", "left").withColumn(
+        "step", F.round(F.col("speed") / _SPEED_STEP).cast("int")
     )
+    return join_summary(stepped, nearest, "step", "left").drop("step")
 
 
 def unusual_activities(
