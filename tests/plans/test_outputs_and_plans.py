@@ -5,17 +5,28 @@ import pytest
 
 from tests.compare import assert_same_rows
 from wayfold.plans.cleaning import speed_spikes
-from wayfold.plans.distances import daily_distance, point_segments
-from wayfold.plans.encounters import close_point_pairs
-from wayfold.plans.maps import area_visits
+from wayfold.plans.distances import daily_distance, longest_day_by_mode, point_segments
+from wayfold.plans.encounters import (
+    close_point_pairs,
+    close_user_count,
+    contact_chain_reach,
+    contact_groups,
+)
+from wayfold.plans.maps import area_visits, density_grid
+from wayfold.plans.places import fastest_connections
 from wayfold.plans.quality import invalid_activities_per_user, overlapping_activities
 from wayfold.plans.timeline import global_previous_point, time_ordered_export
 from wayfold.plans.users import altitude_gain_top_users
+from wayfold.sources import scratch
 from wayfold.sources.tables import read_points
 
 
 @pytest.fixture
-def plan_of(spark, tiny_data, capsys):
+def plan_of(spark, tiny_data, capsys, monkeypatch):
+    """The plans of all the intermediate tables of a job, and then that of its result."""
+    save = scratch.save
+    monkeypatch.setattr(scratch, "save", lambda rows, path: rows.explain("formatted") or save(rows, path))
+
     def explain(job):
         job(spark, tiny_data).explain("formatted")
         return capsys.readouterr().out
@@ -36,6 +47,8 @@ def test_all_points_but_the_spikes_are_written_unchanged(spark, awkward_data, tm
     others = read_points(spark, awkward_data).join(spikes, "id", "left_anti")
     assert not spikes.isEmpty()
     assert_same_rows(read_points(spark, str(tmp_path)), others)
+    with pytest.raises(FileNotFoundError, match="no table activities"):
+        daily_distance(spark, str(tmp_path))
 
 
 @pytest.mark.parametrize(
@@ -67,3 +80,24 @@ def test_gaps_are_found_without_reading_coordinates(plan_of):
 
 def test_an_area_narrows_the_scan(plan_of):
     assert "GreaterThanOrEqual(lat,46.23" in plan_of(area_visits)
+
+
+@pytest.mark.parametrize(
+    "job", [close_point_pairs, close_user_count, density_grid, global_previous_point, longest_day_by_mode]
+)
+def test_the_points_are_joined_and_shuffled_from_one_scan(plan_of, job):
+    assert plan_of(job).count("trackpoints.parquet") == 1
+
+
+def test_unlabeled_points_go_before_the_shuffle_and_zooms_come_after_one(plan_of):
+    # A plan lists its steps from the last to the first.
+    plan = plan_of(longest_day_by_mode)
+    assert plan.index("Window") < plan.index("BroadcastHashJoin LeftSemi")
+    plan = plan_of(density_grid)
+    assert "HashAggregate" in plan[plan.index("Generate") : plan.index("Scan parquet")]
+
+
+@pytest.mark.parametrize("job", [contact_groups, contact_chain_reach, fastest_connections])
+def test_graphs_are_solved_by_joins(plan_of, job):
+    plan = plan_of(job)
+    assert not any(step in plan for step in ("Pandas", "Arrow", "Python", "NestedLoop"))

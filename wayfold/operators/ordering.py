@@ -10,9 +10,11 @@ effect on any result. Unlike with ``repartitionByRange``, they are fixed before
 starts. So the summaries, the windows and any retried task all agree on each row's block.
 """
 
+import functools
 import itertools
 import json
 import math
+import operator
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -20,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wayfold.session import task_count
+from wayfold.sources.scratch import materialize
 
 ROWS_PER_BLOCK = 4_000_000
 MAX_BLOCKS = 2**16
@@ -75,36 +78,28 @@ class Ordered:
         """Add values of each row's predecessor; null where there is none.
 
         ``lookups`` maps each new column to a value and to the columns in which the predecessor
-        must agree with the row; with none, it is simply the row before. All lookups share one
-        shuffle.
+        must agree with the row; with none, it is simply the row before.
+
+        The rows are computed and shuffled once. That settles all but the first row of each group
+        in each block, which then meets the group's last row of an earlier block.
         """
-        lent = self._lent_rows([list(keys) for _, keys in lookups.values()])
-        own = self.blocks.withColumn("is_own", F.lit(True))
-        padded = own.unionByName(lent.withColumn("is_own", F.lit(False)))
-        previous = {
-            name: F.lag(value).over(Window.partitionBy("block", *keys).orderBy(*self.order))
-            for name, (value, keys) in lookups.items()
-        }
-        compared = self._one_task_per_block(padded).withColumns(previous)
-        return compared.where("is_own").drop("is_own", "block")
-
-    def _lent_rows(self, groupings: list[list[str]]) -> DataFrame:
-        """Each group's last row of a block, moved to the next block in which the group occurs."""
-        keys = sorted(set(itertools.chain(*groupings)))
-        others = [name for name in self.blocks.columns if name not in (*self.order, "block")]
-        next_links = f"slice(chain, 2, {MAX_BLOCKS})"
-        return (
-            self.blocks.groupBy("block", *keys)
-            .agg(F.max(F.struct(*self.order, *others)).alias("row"))
-            .groupingSets([["block", *grouping] for grouping in groupings], "block", *keys)
-            .agg(F.max("row").alias("row"), F.grouping_id().alias("grouping"))
-            .groupBy("grouping", *keys)
-            .agg(F.sort_array(F.collect_list(F.struct("block", "row"))).alias("chain"))
-            .selectExpr(f"inline(zip_with(chain, {next_links}, (a, b) -> struct(b.block, a.row)))")
-            .toDF("block", "row")
-            .where(F.col("block").isNotNull())
-            .select("block", "row.*")
-        )
+        looked_up, at_rim = {}, {name: F.col(f"{name}_at_rim") for name in lookups}
+        for name, (value, keys) in lookups.items():
+            in_block = Window.partitionBy("block", *keys).orderBy(*self.order)
+            is_inner = F.lag("block").over(in_block) == F.lead("block").over(in_block)
+            looked_up |= {name: F.lag(value).over(in_block), f"{name}_at_rim": is_inner.isNull()}
+        compared = materialize(self._one_task_per_block(self.blocks).withColumns(looked_up))
+
+        at_any_rim = functools.reduce(operator.or_, at_rim.values())
+        rims = compared.where(at_any_rim)
+        for name, (value, keys) in lookups.items():
+            # A group has at most two rows per block here. Other rows stay apart, in their block.
+            apart = F.when(~at_rim[name], F.col("block"))
+            along_rims = Window.partitionBy(apart, *keys).orderBy(*self.order)
+            opens_block = F.lag("block").over(along_rims) < F.col("block")
+            previous = F.when(opens_block, F.lag(value).over(along_rims)).otherwise(F.col(name))
+            rims = rims.withColumn(name, previous)
+        return compared.where(~at_any_rim).union(rims).drop("block", *at_rim.values())
 
     def _one_task_per_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.n_blocks, "block")

@@ -17,6 +17,8 @@ log = logging.getLogger(__name__)
 _SPEED_QUANTILES = {"p50_kmh": 0.5, "p90_kmh": 0.9, "p99_kmh": 0.99}
 # Daily sums that agree to this many decimals of a kilometre are tied.
 _TIE_DECIMALS = 6
+# So many ids take some 100 MB as a broadcast.
+_MAX_BROADCAST_IDS = 4_000_000
 
 
 def point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def longest_day_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     km = F.col("distance_km")
     rank = F.struct(-F.round(km, _TIE_DECIMALS), "user_id")
     modes = materialize(
-        _user_days(labeled, read_points(spark, data_dir))
+        _user_days(labeled, _narrowed(read_points(spark, data_dir), labeled))
         .groupBy("transportation_mode")
         .agg(
             F.min(F.when(km.isNotNull(), rank))["user_id"].alias("user_id"),
@@ -88,6 +90,14 @@ def approx_speed_quantiles(
     )
 
 
+def _narrowed(points: DataFrame, activities: DataFrame) -> DataFrame:
+    """Drop the points of other activities before the shuffle, if that takes no shuffle itself."""
+    ids = activities.select("activity_id")
+    if ids.count() > _MAX_BROADCAST_IDS:
+        return points
+    return points.join(F.broadcast(ids), "activity_id", "left_semi")
+
+
 def _travel_date() -> Column:
     return day_of("from_date_time").alias("travel_date")
 

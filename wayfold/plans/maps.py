@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import folded_mode, is_labeled
 from wayfold.functions.clock import month_of, speed_kmh
 from wayfold.functions.geo import SLACK_M, degrees_of_latitude, is_located, map_cell, metres_between
+from wayfold.operators.medians import exact_median
 from wayfold.operators.tracks import GAP_SECONDS, located_segments
 from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_activities, read_owners, read_points
@@ -23,20 +24,26 @@ def density_grid(
 ) -> DataFrame:
     """A heat map of points, activities and users, at each of several cells per degree.
 
-    Points shrink to one row per cell and activity, then per cell and user, so the distinct
-    counts are exact and even the busiest cell is summed in many tasks.
+    Points shrink to one row per activity and finest cell before they are copied to each zoom,
+    and then to one per cell and user. So the distinct counts are exact, and even the busiest
+    cell is summed in many tasks.
     """
     cell = ["cells_per_degree", *_CELL]
+    at_each_zoom = [axis for zoom in zooms for axis in map_cell(zoom, f"zoom_{zoom}")]
+    cells = ", ".join(f"{zoom}, zoom_{zoom}_y, zoom_{zoom}_x" for zoom in zooms)
+    one_zoom = F.expr(f"stack({len(zooms)}, {cells})").alias(*cell)
     visits = (
         read_points(spark, data_dir)
         .where(is_located())
-        .withColumn("cells_per_degree", F.explode(F.lit(list(zooms))))
-        .groupBy("cells_per_degree", *map_cell("cells_per_degree"), "activity_id")
+        .groupBy("activity_id", *at_each_zoom)
         .agg(F.count("*").alias("n_points"))
+        .join(read_owners(spark, data_dir), "activity_id", "left")
+        .select("activity_id", "user_id", "n_points", one_zoom)
+        .groupBy(*cell, "user_id", "activity_id")
+        .agg(F.sum("n_points").alias("n_points"))
     )
     return (
-        visits.join(read_owners(spark, data_dir), "activity_id", "left")
-        .groupBy(*cell, "user_id")
+        visits.groupBy(*cell, "user_id")
         .agg(F.sum("n_points").alias("n_points"), F.count("activity_id").alias("n_activities"))
         .groupBy(*cell)
         .agg(
@@ -47,30 +54,27 @@ def density_grid(
     )
 
 
-def speed_map(
-    spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100, max_kmh: float = 200.0
-) -> DataFrame:
-    """How fast each mode gets through each map cell: its distance there over its time there.
+def speed_map(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100) -> DataFrame:
+    """How fast each mode gets through each map cell: the median speed of its segments there.
 
-    A segment counts in the cell where it starts. Recording gaps are left out, and so are
-    segments faster than ``max_kmh``, which on the ground are GPS jumps.
+    A segment counts in the cell where it starts, with its speed to a tenth of a km/h, unless it
+    takes no time or is a recording gap. No speed is too high; the median resists GPS jumps.
     """
-    km, seconds = F.col("distance_km"), F.col("elapsed_s")
-    passages = (
+    key, seconds = [*_CELL, "transportation_mode"], F.col("elapsed_s")
+    tenths = F.floor(10 * speed_kmh(F.col("distance_km"), seconds) + 0.5).alias("tenths")
+    passages = materialize(
         located_segments(read_points(spark, data_dir))
-        .where((seconds < GAP_SECONDS) & (speed_kmh(km, seconds) <= max_kmh))
-        .groupBy("activity_id", *map_cell(cells_per_degree, at="from_"))
-        .agg(F.sum(km).alias("distance_km"), F.sum(seconds).alias("elapsed_s"))
+        .where((seconds > 0) & (seconds < GAP_SECONDS))
+        .join(read_activities(spark, data_dir).where(is_labeled()), "activity_id")
+        .select(*map_cell(cells_per_degree, at="from_"), folded_mode(), "activity_id", seconds, tenths)
     )
-    return (
-        passages.join(read_activities(spark, data_dir).where(is_labeled()), "activity_id")
-        .groupBy(*_CELL, folded_mode())
-        .agg(
-            F.count("*").alias("n_activities"),
-            F.sum(seconds).alias("total_s"),
-            speed_kmh(F.sum(km), F.sum(seconds)).alias("speed_kmh"),
-        )
+    totals = passages.groupBy(*key).agg(
+        F.count_distinct("activity_id").alias("n_activities"),
+        F.count("*").alias("n_segments"),
+        F.sum(seconds).alias("total_s"),
     )
+    speeds = exact_median(passages, key, "tenths").select(*key, F.expr("median / 10 AS speed_kmh"))
+    return totals.join(speeds, key)
 
 
 def approx_busy_cells(

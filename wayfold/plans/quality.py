@@ -156,22 +156,36 @@ def unrecorded_moves(
 
     Each stands for a trip that is missing from the record. A move ``is_impossible`` if the
     rest of the way takes more than ``max_kmh``, which gives away a shared account.
+
+    Activities with the same user, start and end count once, under their least id. Those that
+    overlap leave no pause for a trip, so they form one spell of recording; a move leads from the
+    last of a spell to end to the first of the next. An end before its start counts as the start.
     """
-    order = ["user_id", "start_date_time", "activity_id"]
-    activities = read_activities(spark, data_dir).select(*order, "end_date_time").dropna()
-    trips = materialize(activities.join(track_ends(read_points(spark, data_dir)), "activity_id"))
-    before = F.struct("user_id", "activity_id", "end_date_time", "dest_lat", "dest_lon")
-    reach_km = min_km + max_kmh * F.abs("pause_s") / SECONDS_PER_HOUR
+    trips = (
+        read_activities(spark, data_dir)
+        .dropna(subset="user_id")
+        .join(track_ends(read_points(spark, data_dir)), "activity_id")
+        .groupBy("user_id", "start_date_time", F.expr("greatest(start_date_time, end_date_time) AS end"))
+        .agg(F.expr("min(struct(activity_id, origin_lat, origin_lon, dest_lat, dest_lon)) AS trip"))
+    )
+    # Every trip starts and ends, so the number under way returns to 0 before the next user.
+    order = ["user_id", "time", "start_date_time", "end", "is_end"]
+    events = materialize(
+        trips.selectExpr("*", "stack(2, start_date_time, false, end, true) AS (time, is_end)")
+    )
+    counted = Ordered(events, order).with_running_totals({"under_way": F.expr("IF(is_end, -1, 1)")})
+    spell_bounds = materialize(counted.where("under_way = IF(is_end, 0, 1)"))
+    reach_km = min_km + max_kmh * F.col("pause_s") / SECONDS_PER_HOUR
     return (
-        Ordered(trips, order)
-        .with_previous({"before": (before, [])})
-        .where(F.col("before.user_id") == F.col("user_id"))
+        Ordered(spell_bounds, order)
+        .with_previous({"before": (F.struct("user_id", "time", "trip"), [])})
+        .where(~F.col("is_end") & (F.col("before.user_id") == F.col("user_id")))
         .select(
             "user_id",
-            F.col("before.activity_id").alias("previous_id"),
-            "activity_id",
-            seconds_between("before.end_date_time", "start_date_time").alias("pause_s"),
-            track_km("before.dest_", "origin_").alias("distance_km"),
+            F.col("before.trip.activity_id").alias("previous_id"),
+            "trip.activity_id",
+            seconds_between("before.time", "time").alias("pause_s"),
+            track_km("before.trip.dest_", "trip.origin_").alias("distance_km"),
         )
         .where(F.col("distance_km") > min_km)
         .withColumn("is_impossible", F.col("distance_km") > reach_km)
