@@ -13,8 +13,8 @@ TEXTS = "doc_id bigint, text string"
 
 # Names that the operators use for results or along the way.
 CLASHING_NAMES = (
-    "KEPT block bytes cosine count epoch findings fingerprint hash host ids key length link n_words "
-    "origin page path range row row_key row_no rule size start verdict weight word with.dot"
+    "KEPT block bytes cosine count epoch findings fingerprint hash host ids key length link "
+    "n_words origin page path range row row_key row_no rule size start verdict weight word with.dot"
 ).split()
 
 
@@ -26,9 +26,11 @@ def prose(rng: random.Random, n_words: int, syllables: str = "ka lo mi nu pe ra
 
 
 def odd_rows(first_id: int = 9000) -> list[tuple[int | None, str | None]]:
-    """Missing, blank and unusual texts; repeated rows; and ids that are missing, shared or extreme."""
+    """Missing, blank and unusual texts; repeated rows; and missing, shared or extreme ids."""
     rng = random.Random(1)
-    texts = [None, "", " \t\r\n\v\f", "x", "1234 !?", "Ünï\u00a0cödé\u2003 😀 \x1c\x85 İ ΟΔΟΣ", "a\x00b"]
+    texts = [
+        None, "", " \t\r\n\v\f", "x", "1234 !?", "Ünï\u00a0cödé\u2003 😀 \x1c\x85 İ ΟΔΟΣ", "a\x00b"
+    ]
     twice, other = prose(rng, 40), prose(rng, 40)
     return [
         *enumerate(texts, first_id),

@@ -9,7 +9,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from tests.llm.corpora import in_order, lower_ascii, odd_rows, prose, stored_rows, texts_table, words_in
+from tests.llm.corpora import (
+    in_order,
+    lower_ascii,
+    odd_rows,
+    prose,
+    stored_rows,
+    texts_table,
+    words_in,
+)
 from tests.rows import tuples
 from wayfold.llm.lm_scoring import END, fit_word_model
 from wayfold.llm.queries import lm_scores
@@ -52,7 +60,9 @@ class PlainModel:
 def phrases(rng):
     """Noise, amid which the word after 'of the' depends on the word before."""
     phrase = ["Top of the hill", "end of THE road", "the cat"]
-    return " ".join(f"{prose(rng, 2, 'u v w')} {rng.choice(phrase)}" for _ in range(rng.randint(1, 6)))
+    return " ".join(
+        f"{prose(rng, 2, 'u v w')} {rng.choice(phrase)}" for _ in range(rng.randint(1, 6))
+    )
 
 
 @pytest.fixture(scope="module")
@@ -120,4 +130,5 @@ def test_a_very_long_text_is_scored_to_its_end(spark, model):
 def test_empty_tables(spark, model):
     empty = texts_table(spark, [])
     assert model.score(empty).collect() == []
-    assert tuples(fit_word_model(empty).score(texts_table(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
+    untaught = fit_word_model(empty)
+    assert tuples(untaught.score(texts_table(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]

@@ -40,7 +40,9 @@ def assert_targets_are_met(usage, rows):
     expected = in_order((doc_id, len(words_in(text)), source) for doc_id, text, source in rows)
     assert in_order((row.doc_id, row.size, row.source) for row in usage) == expected
     for row in usage:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert (row.source_size, row.target) == (
+            sizes[row.source], pytest.approx(targets[row.source])
+        )
         assert abs(taken[row.source] - row.target) <= 0.5
         epochs = taken[row.source] / max(row.source_size, 1)
         assert math.floor(epochs) * row.size <= row.taken <= math.ceil(epochs) * row.size
@@ -50,7 +52,9 @@ def assert_targets_are_met(usage, rows):
 def rows():
     """Every word names its own document and place."""
     rng = random.Random(10)
-    sources = rng.choices(["hot", "B", "a", "é", "😀", "\uffee", None], [12, 1, 2, 3, 2, 1, 2], k=120)
+    sources = rng.choices(
+        ["hot", "B", "a", "é", "😀", "\uffee", None], [12, 1, 2, 3, 2, 1, 2], k=120
+    )
     return [
         (doc_id, "\n".join(f"{doc_id}.{place}" for place in range(rng.randrange(60))), source)
         for doc_id, source in enumerate(sources)
@@ -73,7 +77,9 @@ def test_a_corpus_meets_its_targets(spark, tiny_data):
 
 
 def test_odd_rows_a_wordless_source_and_a_very_long_text(spark):
-    rows = [(*row, source) for row, source in zip(odd_rows(), itertools.cycle(["x", "x", "x", None]))]
+    rows = [
+        (*row, source) for row, source in zip(odd_rows(), itertools.cycle(["x", "x", "x", None]))
+    ]
     rows += [(1, "", "empty"), (2, "word " * 200_000, "long")]
     assert_targets_are_met(standard_mix(texts_table(spark, rows, SOURCED)).usage().collect(), rows)
 
@@ -86,7 +92,9 @@ def test_blocks_documents_and_usage_hold_the_same_words(mixture, blocks, rows):
     per_document = Counter(int(word.split(".")[0]) for word in words.elements())
     assert per_document == Counter({row.doc_id: row.taken for row in usage})
     whole = {row.doc_id for row in usage if row.taken >= 2 * row.size > 0}
-    assert whole and all(row.text == rows[row.doc_id][1] for row in documents if row.doc_id in whole)
+    assert whole and all(
+        row.text == rows[row.doc_id][1] for row in documents if row.doc_id in whole
+    )
     assert mixture.documents().columns == mixture.docs.columns
 
 
@@ -109,7 +117,9 @@ def test_a_rerun_on_rows_in_another_order_gives_the_same_mix(spark, rows, blocks
 
 
 def test_named_weights_leave_other_sources_out(spark):
-    docs = texts_table(spark, [(n, "w " * 100, name) for n, name in enumerate(["a", None, "c"])], SOURCED)
+    docs = texts_table(
+        spark, [(n, "w " * 100, name) for n, name in enumerate(["a", None, "c"])], SOURCED
+    )
     usage = mix_sources(docs, named_weights({"a": 3, None: 1}), scale=0.5).usage()
     assert tuples(usage.select("doc_id", "taken")) == [(0, 100), (1, 50), (2, 0)]
 

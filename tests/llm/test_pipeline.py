@@ -29,7 +29,9 @@ def stages(spark, tmp_path_factory):
     long = prose(rng, 50_000)
     texts |= {SHOUTING: prose(rng, 80).upper(), SHORT: "too short", COPY: f" {texts[20]}"}
     texts |= {NEAR_COPY: f"{long} more", LONG: long}
-    rows = [(*row, None, rng.choice(["a", "b", None]), None) for row in [*texts.items(), *odd_rows()]]
+    rows = [
+        (*row, None, rng.choice(["a", "b", None]), None) for row in [*texts.items(), *odd_rows()]
+    ]
     labels = [(n, int(n >= 10)) for n in range(40)]
     folder = corpus_folder(spark, tmp_path_factory.mktemp("corpus"), rows, labels)
     docs = spark.read.parquet(f"{folder}/documents.parquet")
@@ -54,7 +56,8 @@ def test_each_filter_drops_its_planted_cases_and_nothing_else(stages):
 
 def test_the_mix_has_half_as_many_words_again_in_the_columns_of_the_documents(stages):
     before, after = (
-        sum(len(words_in(row.text)) for row in stages[name]) for name in ("simhash_dedup", "source_mix")
+        sum(len(words_in(row.text)) for row in stages[name])
+        for name in ("simhash_dedup", "source_mix")
     )
     assert after == pytest.approx(1.5 * before, abs=2)
     assert all(row.n_chars == len(row.text) for row in stages["source_mix"])

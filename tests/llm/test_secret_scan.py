@@ -17,7 +17,9 @@ OPAQUE = "q7Zp/MadeUp+xK3vLw9RbN2tYc8HdF5s"
 HEX = "0123456789abcdef01234567"
 
 PLAIN_PATTERNS = {
-    "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6),
+    "assign": (
+        r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)""", 6
+    ),
     "access": ("(AKIA[A-Z0-9]+)", 20),
     "hex": ("([0-9a-f]+)", 24),
 }
@@ -44,7 +46,11 @@ LINKS = {
     ),
     "a link with a password": (
         "sql://ann:x1@db.example.org:5432/main",
-        [("login", "ann", True), ("passphrase", "x1", True), ("endpoint", "db.example.org:5432", True)],
+        [
+            ("login", "ann", True),
+            ("passphrase", "x1", True),
+            ("endpoint", "db.example.org:5432", True),
+        ],
     ),
     "a link with a random path": (f"https://example.org/{OPAQUE}", []),
     "a strong secret is reported once": (
@@ -79,7 +85,9 @@ def test_weak_parts_are_reported_only_with_their_complement(findings, case):
 
 
 def test_a_corpus(spark, small_data):
-    expected = [base_figures(*row) for row in stored_rows(small_data, "documents", "doc_id", "text")]
+    expected = [
+        base_figures(*row) for row in stored_rows(small_data, "documents", "doc_id", "text")
+    ]
     assert tuples(secret_spans(spark, small_data).drop("spans")) == in_order(expected)
     assert any(row[1] for row in expected)
 

@@ -7,7 +7,15 @@ import pytest
 import xxhash
 
 from tests import brute_force
-from tests.llm.corpora import in_order, lower_ascii, odd_rows, prose, stored_rows, texts_table, words_in
+from tests.llm.corpora import (
+    in_order,
+    lower_ascii,
+    odd_rows,
+    prose,
+    stored_rows,
+    texts_table,
+    words_in,
+)
 from tests.rows import frame, tuples
 from wayfold.llm.pivot_tables import hamming_links
 from wayfold.llm.queries import simhash_dedup

@@ -1,4 +1,4 @@
-"""Removing repeated passages against a set of all windows, and suffix sorting against ``sorted``."""
+"""Repeated passages against a set of all windows, and suffix sorting against ``sorted``."""
 
 import hashlib
 import random
@@ -34,9 +34,20 @@ def rows():
     rng = random.Random(15)
     passage, line = "".join(rng.choices("abcdefgh ", k=300)), prose(rng, 15)
     long = prose(rng, 30_000)
-    texts = [passage, f"<{passage[:99]}>", f"[{passage[:100]}]", passage[-60:], passage[:60], passage[60:]]
-    texts += [f"{passage[:100]}{passage[150:250]}", f"{passage[:100]}!{passage[101:]}", "é" + passage]
-    texts += ["z" * 100, "y" * 101, "ab" * 55, "x" * 5000, "é è " * 300, line * 9, long + long[500:900]]
+    texts = [
+        passage,
+        f"<{passage[:99]}>",
+        f"[{passage[:100]}]",
+        passage[-60:],
+        passage[:60],
+        passage[60:],
+    ]
+    texts += [
+        f"{passage[:100]}{passage[150:250]}", f"{passage[:100]}!{passage[101:]}", "é" + passage
+    ]
+    texts += [
+        "z" * 100, "y" * 101, "ab" * 55, "x" * 5000, "é è " * 300, line * 9, long + long[500:900]
+    ]
     texts += [f"{prose(rng, 3)} {line} {prose(rng, 20)}" for _ in range(80)]
     texts += [f"{prose(rng, 2)}{passage[rng.randrange(50) :]}{prose(rng, 2)}" for _ in range(80)]
     texts += [line * 2] * 100
@@ -55,7 +66,8 @@ def test_planted_periodic_odd_and_long_texts(spark, rows, options):
 
 def test_a_corpus(spark, tiny_data):
     expected = []
-    for doc_id, spans, kept in by_all_windows(stored_rows(tiny_data, "documents", "doc_id", "text")):
+    texts = stored_rows(tiny_data, "documents", "doc_id", "text")
+    for doc_id, spans, kept in by_all_windows(texts):
         n_removed = sum(end - start for start, end in spans)
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + n_removed, n_removed, len(spans), digest))

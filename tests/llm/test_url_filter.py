@@ -18,7 +18,13 @@ PAGES = "page_id bigint, url string"
 
 # Made-up URLs with their host, path, rule and verdict under the standard rules.
 CASES = [
-    ("https://WWW.Example.com/en/1?q=/x#y", "www.example.com", "/en/1", "www.example.com/en/", "allow"),
+    (
+        "https://WWW.Example.com/en/1?q=/x#y",
+        "www.example.com",
+        "/en/1",
+        "www.example.com/en/",
+        "allow",
+    ),
     ("http://a.www.example.com/en/", "a.www.example.com", "/en/", "www.example.com/en/", "allow"),
     ("http://awww.example.com/en/", "awww.example.com", "/en/", "example.com/en/", "block"),
     ("http://notexample.com/en/", "notexample.com", "/en/", "com/", "allow"),

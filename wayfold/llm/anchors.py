@@ -87,7 +87,8 @@ def cut_at_anchors(data: bytes, bounds: np.ndarray, window: int) -> tuple[Pieces
     limits = np.column_stack([bounds[:-1][is_long], bounds[1:][is_long] - window + 1]).ravel()
     cuts = np.sort(np.concatenate([changes, limits]))
     starts, sizes = cuts[:-1], np.diff(cuts)
-    runs = Pieces(data, window, starts, sizes, anchors[np.searchsorted(changes, starts, "right") - 1])
+    last_change = np.searchsorted(changes, starts, "right") - 1
+    runs = Pieces(data, window, starts, sizes, anchors[last_change])
     return runs[np.searchsorted(limits, starts, "right") % 2 == 1].cut(choices), recurring
 
 

@@ -29,11 +29,13 @@ class BloomFilter:
 
     @classmethod
     def of(cls, keys: DataFrame, n_keys: int, n_others: int, seed: int) -> "BloomFilter":
-        """A filter of ``key`` that lets through no more of ``n_others`` keys than about ``n_keys``."""
+        """A filter of ``key`` that lets at most about ``n_keys`` of ``n_others`` keys through."""
         n_hashes = max(_MIN_HASHES, math.ceil(math.log2(1 + n_others / n_keys)))
         n_words = math.ceil(n_keys * n_hashes / math.log(2) / 64)
         if 8 * n_words > MAX_FILTER_BYTES:
-            raise ValueError(f"{n_keys} keys need more than {MAX_FILTER_BYTES} bytes; split the list")
+            raise ValueError(
+                f"{n_keys} keys need more than {MAX_FILTER_BYTES} bytes; split the list"
+            )
         bloom = cls([0] * n_words, n_hashes, seed)
         word, bit = bloom._position(F.col("key"), F.col("hash_no"))
         filled = (

@@ -41,14 +41,16 @@ class BpeTokenizer:
         described = json.loads(path.read_text(encoding="utf-8"))
         if not _is_supported(described):
             raise ValueError(f"{path.name} is not a lower-casing BPE vocabulary with word ends")
-        model = described["model"]
+        model, (splitter, _) = described["model"], described["pre_tokenizer"]["pretokenizers"]
         ids, word_end = model["vocab"], model["end_of_word_suffix"]
         self._specials = {token["content"]: token["id"] for token in described["added_tokens"]}
         self._special = regex.compile(r"(\L<specials>)", specials=list(self._specials))
-        self._word = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        self._word = regex.compile(splitter["pattern"]["Regex"])
         self._inner_bytes = np.array([ids[c] for c in _byte_characters()], np.int32)
         self._last_bytes = np.array([ids[c + word_end] for c in _byte_characters()], np.int32)
-        self._rules = MergeRules(np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]]))
+        self._rules = MergeRules(
+            np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
+        )
         tokens = {number: token for token, number in (ids | self._specials).items()}
         self._tokens = pa.array([tokens[number] for number in range(len(tokens))])
 

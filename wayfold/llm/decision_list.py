@@ -109,14 +109,18 @@ def _best_cuts(
         return []
     bad_below = np.cumsum(np.bincount(level, is_bad))[:-1]
     all_below = np.cumsum(np.bincount(level))[:-1]
-    sides = {False: (bad_below, all_below), True: (is_bad.sum() - bad_below, len(values) - all_below)}
+    sides = {
+        False: (bad_below, all_below),
+        True: (is_bad.sum() - bad_below, len(values) - all_below),
+    }
     cuts = []
     for is_above, (bad, covered) in sides.items():
         gains = bad * np.log2(np.maximum(bad, 1) / covered / is_bad.mean())
         low, high = levels[gains.argmax() :][:2]
         if gains.max() > 0:
-            threshold = Threshold(name, is_above, float(min((low + high) / 2, np.nextafter(high, low))))
-            cuts.append((gains.max(), (high - low) / values.std(), threshold))
+            limit = float(min((low + high) / 2, np.nextafter(high, low)))
+            margin = (high - low) / values.std()
+            cuts.append((gains.max(), margin, Threshold(name, is_above, limit)))
     return cuts
 
 

@@ -6,8 +6,6 @@ group of copies fills overflow pages, which have different owners; each of those
 texts once, so that the chains of one bucket can be matched up byte by byte as well.
 """
 
-import functools
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,8 +60,10 @@ def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
 def _index_pages(docs: DataFrame, bucket_bytes: int, hash_bits: int) -> DataFrame:
     """Each row's ``page``, ``hash`` and ``link``, which is its text's place in the hash's chain."""
     row_key, row_no = row_identity(docs)
-    key = functools.reduce(lambda text, space: F.replace(text, F.lit(space)), WHITE_SPACE, whole_text())
-    rows = docs.select(row_key, F.length(whole_text()).alias("length"), key.alias("key")).withColumns(
+    length, key = F.length(whole_text()).alias("length"), whole_text()
+    for space in WHITE_SPACE:
+        key = F.replace(key, F.lit(space))
+    rows = docs.select(row_key, length, key.alias("key")).withColumns(
         {
             "hash": F.shiftrightunsigned(F.xxhash64("key"), 64 - hash_bits),
             "bytes": F.octet_length("key").cast("long") + _ENTRY_BYTES,

@@ -84,7 +84,9 @@ def grow_directory(distinct_bytes: list[int], copy_bytes: list[int], capacity: i
     def halves(bucket: range) -> tuple[range, range]:
         load = distinct_before[bucket.stop] - distinct_before[bucket.start]
         middle = len(bucket) // 2
-        return (bucket[:middle], bucket[middle:]) if middle and load > capacity else (bucket, bucket)
+        if middle and load > capacity:
+            return bucket[:middle], bucket[middle:]
+        return bucket, bucket
 
     slots = [range(len(distinct_bytes))]
     while (doubled := [half for bucket in slots for half in halves(bucket)])[::2] != slots:

@@ -103,7 +103,9 @@ def fit_language_model(
             )
 
     schema = "lang string, cluster bigint, radius double, centroid array<float>"
-    fitted = materialize(spread(examples, "lang").groupBy("lang").applyInArrow(fit_language, schema))
+    fitted = materialize(
+        spread(examples, "lang").groupBy("lang").applyInArrow(fit_language, schema)
+    )
     if fitted.count() > MAX_CENTROIDS:
         raise ValueError(f"more than {MAX_CENTROIDS} centroids; lower centroids_per_language")
     table = fitted.toArrow().sort_by([("lang", "ascending"), ("cluster", "ascending")])

@@ -33,7 +33,7 @@ _MIN_COUNT = 5
 
 @dataclasses.dataclass(frozen=True)
 class WordModel:
-    """The ``count`` of every ``word`` in training, and a tree over the common ones, the alphabet."""
+    """The ``count`` of every training ``word``, and a tree over the common ones, the alphabet."""
 
     word_counts: DataFrame
     n_tokens: int
@@ -44,9 +44,9 @@ class WordModel:
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, whatever its id: the log10 probability of its whole text.
 
-        Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (by the
-        root alone) and ``score`` (each token after its longest context). A null or blank text is
-        just the end token. A model that has seen no text gives every token the chance 1.
+        Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (by
+        the root alone) and ``score`` (each token after its longest context). A null or blank text
+        is just the end token. A model that has seen no text gives every token the chance 1.
         """
         fields = "n_tokens bigint, n_known bigint, weight double, gain double"
         settle = by_slice(
@@ -58,14 +58,12 @@ class WordModel:
                 "doc_id", "common.*", F.monotonically_increasing_id().alias("row_no")
             )
         )
+        weight = F.col("times") * F.log10(1 + F.col("count") / PSEUDO_COUNT)
         rare = (
             partial.select("row_no", F.inline("rare"))
             .join(self.word_counts, "word")
             .groupBy("row_no")
-            .agg(
-                F.sum("times").alias("rare_known"),
-                F.sum(F.col("times") * F.log10(1 + F.col("count") / PSEUDO_COUNT)).alias("rare_weight"),
-            )
+            .agg(F.sum("times").alias("rare_known"), F.sum(weight).alias("rare_weight"))
         )
         unknown = math.log10(_root_chance(0, self.n_tokens, self.n_distinct))
         base_score = F.col("n_tokens") * unknown + F.col("weight") + F.zeroifnull("rare_weight")
@@ -195,16 +193,15 @@ def _common_word_scorer(alphabet: pa.Table, tree: SuffixTree) -> Callable[[pa.Ar
         is_rare = symbols == _RARE
         rare = pa.table({"text_no": text_no[is_rare], "word": tokens.values.filter(is_rare)})
         rare = _tallied(rare).sort_by("text_no")
+        listed = pc.make_struct(rare["word"], rare["times"], field_names=["word", "times"])
+        listed = listed.combine_chunks()
         common, n_texts = text_no[~is_rare], len(texts)
         fields = {
             "n_tokens": np.bincount(text_no),
             "n_known": np.bincount(common, minlength=n_texts),
             "weight": np.bincount(common, weights[symbols[~is_rare]], n_texts).astype(float),
             "gain": np.bincount(text_no, tree.log_gains(symbols)),
-            "rare": lists_of(
-                np.bincount(rare["text_no"].to_numpy(), minlength=n_texts),
-                pc.make_struct(rare["word"], rare["times"], field_names=["word", "times"]).combine_chunks(),
-            ),
+            "rare": lists_of(np.bincount(rare["text_no"].to_numpy(), minlength=n_texts), listed),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

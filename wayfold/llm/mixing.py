@@ -38,7 +38,7 @@ class Mixture:
     spans: DataFrame
 
     def usage(self) -> DataFrame:
-        """Per row of the documents: ``doc_id``, ``size``, ``source_size``, ``target``, ``taken``, ``source``."""
+        """Each row's ``size`` and words ``taken``, with the size and ``target`` of its source."""
         taken = self.spans.groupBy("row_no").agg(F.sum("n_words").alias("taken"))
         return self.packed.join(taken, "row_no", "left").select(
             "row_key.doc_id",
@@ -122,7 +122,9 @@ def mix_sources(
     slots = _slots(_shard_counts(sources, layout), layout)
 
     start, stop = F.col("start"), F.col("start") + F.col("size")
-    touched = F.sequence(quotient(start, layout.block_words), quotient(stop - 1, layout.block_words))
+    touched = F.sequence(
+        quotient(start, layout.block_words), quotient(stop - 1, layout.block_words)
+    )
     block_start = F.col("block") * layout.block_words
     first = F.greatest(block_start, start)
     spans = (
@@ -209,12 +211,16 @@ def _shard_counts(sources: DataFrame, layout: Layout) -> DataFrame:
     drawn = materialize(
         sources.where(quota > 0)
         .withColumns({"quota": quota, "epoch_blocks": blocks_for(size)})
-        .withColumn("draws", quotient(quota, size) * F.col("epoch_blocks") + blocks_for(quota % size))
+        .withColumn(
+            "draws", quotient(quota, size) * F.col("epoch_blocks") + blocks_for(quota % size)
+        )
         .withColumn("first", _sum_before("draws", Window.orderBy("origin")))
         .withColumn("n_slots", F.sum("draws").over(Window.partitionBy()))
     )
     last = F.col("first") + F.col("draws") - 1
-    chunks = drawn.withColumn("chunk", F.explode(F.sequence("first", last, F.lit(_DRAWS_PER_CHUNK))))
+    chunks = drawn.withColumn(
+        "chunk", F.explode(F.sequence("first", last, F.lit(_DRAWS_PER_CHUNK)))
+    )
     in_chunk = F.sequence("chunk", F.least(F.col("chunk") + _DRAWS_PER_CHUNK - 1, last))
     slot = permuted(F.col("ticket"), F.col("n_slots"), F.lit(layout.seed))
     return (
@@ -227,10 +233,12 @@ def _shard_counts(sources: DataFrame, layout: Layout) -> DataFrame:
 
 
 def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
-    """Each ``slot`` of each ``shard``, with its ``block``, of which it takes up to ``fill`` words."""
+    """Each ``slot`` of each ``shard``, which takes up to ``fill`` words of its ``block``."""
     earlier = _sum_before("count", Window.partitionBy("origin").orderBy("shard"))
     draws = F.sequence("earlier", F.col("earlier") + F.col("count") - 1)
     turn, n_full = F.col("turn"), quotient(F.col("source_size"), layout.block_words)
+    # A short last block keeps its place, at the end of the epoch.
+    block = F.when(turn < n_full, permuted(turn, n_full, F.col("key"))).otherwise(turn)
     wanted = F.col("quota") - F.col("epoch") * F.col("source_size") - turn * layout.block_words
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("key", "draw"), "origin", "draw")
     return (
@@ -244,8 +252,7 @@ def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
             (F.row_number().over(in_shard) - 1).alias("slot"),
             "origin",
             "epoch",
-            # A short last block keeps its place, at the end of the epoch.
-            F.when(turn < n_full, permuted(turn, n_full, F.col("key"))).otherwise(turn).alias("block"),
+            block.alias("block"),
             F.least(wanted, F.lit(layout.block_words)).alias("fill"),
         )
     )

@@ -47,7 +47,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
 
 
 def tokenized(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Per row: ``doc_id``, the token ``ids``, ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``."""
+    """Each row's token ``ids``, with their number and the digests of :func:`bpe_round_trip`."""
     return docs.select("doc_id", tokenizer.encode("text").alias("ids")).withColumns(
         {
             "n_tokens": F.size("ids").cast("long"),
@@ -100,7 +100,7 @@ def lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's unmistakable secrets, as counts and a digest, and all its credential parts."""
+    """Each document's credential parts, with counts and a digest of the unmistakable ones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("findings", lambda finding: finding["kind"].isin(*kinds))

@@ -78,11 +78,17 @@ DETECTORS = (
     Detector("access", IDENTIFIER, "(AKIA[A-Z0-9]{16,})", is_strong=True),
     Detector("hex", SECRET, "([0-9a-f]{24,})", is_strong=True),
     Detector("opaque", SECRET, "([A-Za-z0-9+/_-]{20,}={0,2})", accepts=_looks_random),
-    Detector("passphrase", SECRET, _assigned(r"password|passwd|pwd|\bpass|_pass", r"""[^\s"';,&]+""")),
+    Detector(
+        "passphrase", SECRET, _assigned(r"password|passwd|pwd|\bpass|_pass", r"""[^\s"';,&]+""")
+    ),
     Detector("passphrase", SECRET, r"://[^\s/:@]*:([^\s/@]+)@"),
-    Detector("login", IDENTIFIER, _assigned(r"user(?:_?name|_?id)?|\buid|login|client_?id", r"[\w.@-]+")),
+    Detector(
+        "login", IDENTIFIER, _assigned(r"user(?:_?name|_?id)?|\buid|login|client_?id", r"[\w.@-]+")
+    ),
     Detector("login", IDENTIFIER, r"://([^\s/:@]+):[^\s/@]+@"),
-    Detector("endpoint", ENDPOINT, _assigned("host(?:_?name)?|server|endpoint", r"[\w-]+\.[\w.:-]*\w")),
+    Detector(
+        "endpoint", ENDPOINT, _assigned("host(?:_?name)?|server|endpoint", r"[\w-]+\.[\w.:-]*\w")
+    ),
     Detector("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?(\w[\w.:-]*\w)"),
 )
 STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_strong)

@@ -46,7 +46,7 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
 def near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """One row per row of ``docs``: ``doc_id``, ``fingerprint``, ``component_id``, ``kept``, ``row_key``.
+    """Each row's ``doc_id``, ``fingerprint``, ``component_id``, ``kept`` and ``row_key``.
 
     Fingerprints link if they differ in at most ``max_distance`` bits; zero, that of the empty
     texts, links like any other. A component is named by its least id, or null if it has none.

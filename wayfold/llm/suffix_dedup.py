@@ -60,7 +60,9 @@ def remove_repeated_passages(
     n_blocks = max(math.ceil(total / block_bytes), _GROUPS_PER_TASK * task_count(docs.sparkSession))
     # Blocks are ranges of a digest, so the order of rows with one id is the same for any number.
     dealt = texts.withColumn("digest", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32))
-    blocks = spread(dealt.withColumn("block", F.shiftright(F.col("digest") * n_blocks, 32)), "block")
+    blocks = spread(
+        dealt.withColumn("block", F.shiftright(F.col("digest") * n_blocks, 32)), "block"
+    )
 
     def report(rows: pa.Table) -> pa.Table:
         return _Block(rows, window).anchors(crowd_bits)
@@ -190,7 +192,8 @@ def _sort_bucket(
 
     pieces = _pieces_of(originals, window)
     _, recurring = cut_at_anchors(pieces.data, offsets_of(pieces.lengths), window)
-    has_rival = pd.Index(pieces.anchors).duplicated(keep=False) | _is_among(pieces.anchors, recurring)
+    anchors = pd.Index(pieces.anchors)
+    has_rival = anchors.duplicated(keep=False) | anchors.isin(recurring)
     originals, pieces = originals.filter(has_rival), pieces[has_rival]
     is_repeat = pieces.cut(1).repeats()
     piece, offset = (column[is_repeat] for column in members_of(pieces.sizes))
@@ -226,7 +229,9 @@ def _merged(
 
 def _concatenated(values: pa.ChunkedArray) -> tuple[bytes, np.ndarray]:
     """The bytes of all values end to end, and the bounds between them."""
-    joined = pa.concat_arrays([pa.array([], pa.large_binary()), *values.cast(pa.large_binary()).chunks])
+    joined = pa.concat_arrays(
+        [pa.array([], pa.large_binary()), *values.cast(pa.large_binary()).chunks]
+    )
     _, offsets, data = joined.buffers()
     return data.to_pybytes(), np.frombuffer(offsets, np.int64, len(joined) + 1)
 

@@ -63,7 +63,9 @@ class SuffixTree:
     """The candidate contexts with at least ``min_evidence``, and all their suffixes."""
 
     def __init__(self, candidates: dict[Context, Distribution], min_evidence: float):
-        telling = [context for context, after in candidates.items() if after.evidence >= min_evidence]
+        telling = [
+            context for context, after in candidates.items() if after.evidence >= min_evidence
+        ]
         self.contexts = sorted({(), *(c[start:] for c in telling for start in range(len(c)))})
         self._states = SuffixStates(self.contexts)
         self._log_backoffs = np.log10([candidates[context].backoff for context in self.contexts])

@@ -13,9 +13,9 @@ def text_counts(text: Column) -> Column:
     """A struct of longs, all zero for an empty text.
 
     ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols``,
-    the characters of ``#*$%&|<>``; ``n_capitals`` and ``n_digits``; ``n_lines`` with a word, and the
-    ``n_dup_lines`` among them that equal an earlier one; ``n_repeat_words``, the words in runs of
-    eight that occur more than once, the first time included.
+    the characters of ``#*$%&|<>``; ``n_capitals`` and ``n_digits``; ``n_lines`` with a word, and
+    the ``n_dup_lines`` among them that equal an earlier one; ``n_repeat_words``, the words in runs
+    of eight that occur more than once, the first time included.
     """
 
     def counts(words: Column, lines: Column) -> Column:
@@ -81,7 +81,9 @@ def _repeated_starts(runs: Column) -> Column:
             | (entry["run"] == F.get(ranked, place + 1)["run"]),
         )
 
-    numbered = F.transform(runs, lambda run, start: F.struct(run.alias("run"), start.alias("start")))
+    numbered = F.transform(
+        runs, lambda run, start: F.struct(run.alias("run"), start.alias("start"))
+    )
     return F.sort_array(let(F.sort_array(numbered), beside_an_equal)["start"])
 
 

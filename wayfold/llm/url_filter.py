@@ -65,7 +65,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def _usable(rules: DataFrame) -> DataFrame:
-    """The rules that can fit a URL, each with its ``key``: the host, and from a slash on the path."""
+    """The rules that can fit a URL, each with a ``key`` whose path begins at its first slash."""
     return (
         rules.select(
             "verdict",
