@@ -104,7 +104,10 @@ def test_a_destination_depends_on_where_the_trip_starts(spark, tmp_path):
     for day in range(4):
         for origin, dest in [(home, work), (work, gym), (gym, home), (home, home)]:
             trip(day, origin, dest)
-    expected = [(trip(60, origin, hotel), dest) for origin, dest in [(home, work), (work, gym), (hotel, home)]]
+    expected = [
+        (trip(60, origin, hotel), dest)
+        for origin, dest in [(home, work), (work, gym), (hotel, home)]
+    ]
     trip(60, home, work, user="new")
     predicted = predict_destination(spark, tables.write(tmp_path))
     assert tuples(predicted.select("activity_id", "predicted_y")) == expected
@@ -157,16 +160,24 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
 
 def test_the_last_of_three_hundred_modes_can_make_a_leg(spark):
     counts = [(f"mode {n:03}", f"mode {n:03}", 30 if n == 299 else 5, 400 - n) for n in range(300)]
-    chain = ModeChain.from_counts(frame(spark, counts, "before string, mode string, band int, count bigint"))
+    chain = ModeChain.from_counts(
+        frame(spark, counts, "before string, mode string, band int, count bigint")
+    )
     banded = spark.range(50).selectExpr(
-        "1L AS activity_id", "int(id) AS seq", "localtimestamp() AS date_time", "1D AS distance_km", "30 AS band"
+        "1L AS activity_id",
+        "int(id) AS seq",
+        "localtimestamp() AS date_time",
+        "1D AS distance_km",
+        "30 AS band",
     )
     assert tuples(cut_into_legs(banded, chain).select("transportation_mode")) == [("mode 299",)]
 
 
 def test_each_of_seventy_separable_modes_is_predicted(spark):
     examples = spark.range(1400).selectExpr(
-        "id AS activity_id", "id div 20 + id % 20 / 100 AS speed", "string(id div 20) AS actual_mode"
+        "id AS activity_id",
+        "id div 20 + id % 20 / 100 AS speed",
+        "string(id div 20) AS actual_mode",
     )
     rows = with_predicted_mode(examples, fit_classifier(examples, ["speed"])).toPandas()
     assert rows.predicted_mode.nunique() == 70
@@ -177,7 +188,9 @@ def test_each_of_seventy_modes_can_be_the_nearest(spark, tmp_path):
     tables = Tables()
     for number in [*range(70)] * 5:
         step_m = 10 * 1.08**number
-        tables.track("a", f"mode {number}", [Fix(10 * n, *moved(0, 0, n * step_m, 0)) for n in range(6)])
+        tables.track(
+            "a", f"mode {number}", [Fix(10 * n, *moved(0, 0, n * step_m, 0)) for n in range(6)]
+        )
     scored = unusual_activities(spark, tables.write(tmp_path))
     assert scored.where("nearest_mode = transportation_mode").count() == 350
 

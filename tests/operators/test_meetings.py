@@ -14,7 +14,11 @@ FIXES = "user_id string, second bigint, lat double, lon double"
 def test_each_second_connects_the_same_users_as_its_contacts(spark):
     rng = random.Random(20)
     fixes = [
-        (f"u{rng.randrange(300)}", rng.choice([0, 0, 30, 31]), *moved(spot, 180, rng.uniform(0, 130), 0))
+        (
+            f"u{rng.randrange(300)}",
+            rng.choice([0, 0, 30, 31]),
+            *moved(spot, 180, rng.uniform(0, 130), 0),
+        )
         for spot in range(60)
         for _ in range(7)
     ]

@@ -102,5 +102,7 @@ def test_simplified_tracks_keep_their_shape_with_few_points(points, piece_points
 
 
 def test_a_straight_track_of_any_length_keeps_only_its_ends(spark):
-    line = spark.range(70_000).selectExpr("1L AS activity_id", "int(id) AS seq", "id / 1e4 AS lat", "7D AS lon")
+    line = spark.range(70_000).selectExpr(
+        "1L AS activity_id", "int(id) AS seq", "id / 1e4 AS lat", "7D AS lon"
+    )
     assert tuples(simplified(line, 25, piece_points=16_384).select("seq")) == [(0,), (69_999,)]

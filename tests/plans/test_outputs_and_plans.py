@@ -25,7 +25,9 @@ from wayfold.sources.tables import read_points
 def plan_of(spark, tiny_data, capsys, monkeypatch):
     """The plans of all the intermediate tables of a job, and then that of its result."""
     save = scratch.save
-    monkeypatch.setattr(scratch, "save", lambda rows, path: rows.explain("formatted") or save(rows, path))
+    monkeypatch.setattr(
+        scratch, "save", lambda rows, path: rows.explain("formatted") or save(rows, path)
+    )
 
     def explain(job):
         job(spark, tiny_data).explain("formatted")
@@ -83,7 +85,8 @@ def test_an_area_narrows_the_scan(plan_of):
 
 
 @pytest.mark.parametrize(
-    "job", [close_point_pairs, close_user_count, density_grid, global_previous_point, longest_day_by_mode]
+    "job",
+    [close_point_pairs, close_user_count, density_grid, global_previous_point, longest_day_by_mode],
 )
 def test_the_points_are_joined_and_shuffled_from_one_scan(plan_of, job):
     assert plan_of(job).count("trackpoints.parquet") == 1

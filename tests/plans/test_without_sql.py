@@ -87,7 +87,9 @@ def test_a_group_must_be_together_for_three_minutes_to_the_second(spark, tmp_pat
         spans = {"guide": (0, 1500), "early": (0, leaves), "late": (joins, 1500)}
         for user, (first, last) in spans.items():
             seconds = {joins, leaves, *range(0, 560, 60), 660, *range(840, 1501, 60)}
-            fixes = [Fix(s, *moved(lat, 20, 0, 2 * s)) for s in sorted(seconds) if first <= s <= last]
+            fixes = [
+                Fix(s, *moved(lat, 20, 0, 2 * s)) for s in sorted(seconds) if first <= s <= last
+            ]
             tables.track(f"{user} {together_s}", None, fixes)
     members = travelling_groups(spark, tables.write(tmp_path)).select("user_id")
     assert tuples(members) == [("early 180",), ("guide 180",), ("late 180",)]

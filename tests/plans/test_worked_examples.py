@@ -66,14 +66,17 @@ def test_unrecorded_moves_lie_between_spells_of_recording(tables, result_of):
 
 def test_home_is_where_most_days_begin_or_end(tables, result_of):
     home, work, bar = 10.005, 11.005, 12.005
-    for second, origin, dest in [(0, home, work), (500, work, work), (900, work, home), (DAY, home, bar)]:
+    trips = [(0, home, work), (500, work, work), (900, work, home), (DAY, home, bar)]
+    for second, origin, dest in trips:
         tables.track("a", None, [Fix(second, origin), Fix(second + 60, dest)])
     tables.track("tied", None, [Fix(0, bar), Fix(60, work)])
     assert result_of(home_cells) == [("a", 1000, 2000, 2, 0.75), ("tied", 1100, 2000, 1, 0.5)]
 
 
 def test_resampling_crosses_the_antimeridian_but_no_gap(tables, result_of):
-    track = tables.track("a", None, [Fix(15, 0, 179), Fix(75, 4, -179), Fix(450, 9, 9), Fix(480, 8, 8)])
+    track = tables.track(
+        "a", None, [Fix(15, 0, 179), Fix(75, 4, -179), Fix(450, 9, 9), Fix(480, 8, 8)]
+    )
     assert result_of(resample_tracks) == [
         (track, 0, at(30), 1, 179.5),
         (track, 0, at(60), 3, -179.5),
@@ -96,11 +99,15 @@ def test_identical_tracks_have_equal_values_in_equal_order(tables, result_of):
     renumbered = tables.track("b", None, [fixes[0]._replace(seq=3), fixes[1]._replace(seq=9000)])
     for different in (fixes[::-1], fixes[:1], [fixes[0], Fix(5)]):
         tables.track("a", "walk", different)
-    assert result_of(identical_tracks) == [(original, "a", original, 2), (renumbered, "b", original, 2)]
+    assert result_of(identical_tracks) == [
+        (original, "a", original, 2), (renumbered, "b", original, 2)
+    ]
 
 
 def test_each_fault_of_a_track_is_counted(tables, result_of):
-    fixes = [Fix(0, None), Fix(9, 91), Fix(5, lon=None, altitude=-777), Fix(20, altitude=None, seq=5)]
+    fixes = [
+        Fix(0, None), Fix(9, 91), Fix(5, lon=None, altitude=-777), Fix(20, altitude=None, seq=5)
+    ]
     faulty, pointless = tables.track("a", None, fixes), tables.activity("a", None)
     misdated = tables.activity("a", None, 0, 60)
     tables.rows["trackpoints"].append((99, misdated, 0, 1.0, 1.0, 1, 45292.5 + 2 / DAY, at(0)))
@@ -118,11 +125,15 @@ def test_a_profile_for_every_user(tables, result_of):
     tables.track("polar", "sled", [Fix(DAY, -90)])
     tables.activity("polar", None)
     tables.track("unknown", "walk", [Fix(0)])
-    assert result_of(user_profile) == [("idle", True, 0, 0, 0, 0, None), ("polar", False, 3, 1, 3, 2, 6371)]
+    assert result_of(user_profile) == [
+        ("idle", True, 0, 0, 0, 0, None), ("polar", False, 3, 1, 3, 2, 6371)
+    ]
 
 
 def test_a_summary_for_every_activity(tables, result_of):
-    fixes = [Fix(0, 1, 5, 100), Fix(10, 3, 5, -777), Fix(70, 99, 9, 130), Fix(500, 2, 4, 120, seq=4)]
+    fixes = [
+        Fix(0, 1, 5, 100), Fix(10, 3, 5, -777), Fix(70, 99, 9, 130), Fix(500, 2, 4, 120, seq=4)
+    ]
     track, pointless = tables.track("a", None, fixes), tables.activity(None, None, 60, 0)
     assert result_of(activity_summary) == [
         (track, "a", 4, 500, km(2), 60, 30, 1, 3, 4, 5),
@@ -150,12 +161,15 @@ def test_mode_shares_with_their_subtotals(tables, result_of):
 
 
 def test_a_transfer_follows_within_half_an_hour(tables, result_of):
-    for user, mode, wait in [("a", "Bus", 0), ("b", "bus", 1800), ("c", "walk", 7), ("d", "car", 1801), ("e", "car", -1)]:
+    waits = [("Bus", 0), ("bus", 1800), ("walk", 7), ("car", 1801), ("car", -1)]
+    for user, (mode, wait) in zip("abcde", waits):
         tables.activity(user, "walk", 0, 60)
         tables.activity(user, mode, 60 + wait, 5000)
     for start, mode in enumerate(["walk", None, "car"]):
         tables.activity("f", mode, start, start)
-    assert result_of(mode_transitions) == [("walk", "bus", 2, 900, 2 / 3), ("walk", "walk", 1, 7, 1 / 3)]
+    assert result_of(mode_transitions) == [
+        ("walk", "bus", 2, 900, 2 / 3), ("walk", "walk", 1, 7, 1 / 3)
+    ]
 
 
 def test_why_each_label_matches_or_not(tables, result_of):
@@ -185,5 +199,7 @@ def test_density_at_three_zooms(tables, result_of):
 
 
 def test_a_busy_cell_has_its_share_of_the_located_points(tables, result_of):
-    tables.points(None, [*[Fix(0, 1.005)] * 3997, *[Fix(0, 2.005)] * 2, Fix(0, 3.005), Fix(0, None)])
+    tables.points(
+        None, [*[Fix(0, 1.005)] * 3997, *[Fix(0, 2.005)] * 2, Fix(0, 3.005), Fix(0, None)]
+    )
     assert result_of(approx_busy_cells) == [(100, 2000, 3997, 4000), (200, 2000, 2, 4000)]

@@ -50,7 +50,11 @@ def test_lines_are_numbered_across_chunks(spark, tmp_path, chunk_bytes):
 @pytest.mark.parametrize("chunk_lines", [2, 1000])
 def test_lines_are_written_in_order_across_chunks(spark, tmp_path, chunk_lines):
     rows = [("_a", number, f"é{number}" if number % 5 else "") for number in range(12, 0, -1)]
-    lines = frame(spark, [*rows, ("_a", None, None), (".b", None, None)], "path string, line_no int, line string")
+    lines = frame(
+        spark,
+        [*rows, ("_a", None, None), (".b", None, None)],
+        "path string, line_no int, line string",
+    )
     write_lines(Folder(spark, tmp_path), lines, chunk_lines)
     assert (tmp_path / "_a").read_text() == "".join(f"{line}\n" for _, _, line in reversed(rows))
     assert (tmp_path / ".b").read_text() == ""

@@ -51,7 +51,9 @@ def test_many_batches_leave_few_folders_to_read_and_to_list(spark, store, monkey
         store.commit("batch", {"a": spark.range(number, number + 1, numPartitions=1)})
         assert len(store.folders("a")) <= 6
     listed, names = [], Folder.names
-    monkeypatch.setattr(Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder))
+    monkeypatch.setattr(
+        Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder)
+    )
     assert ids(store, "a") == list(range(29))
     assert len(listed) <= 12
     assert len(store.folders("a")) == 3

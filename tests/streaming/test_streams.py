@@ -105,7 +105,8 @@ def test_a_late_point_joins_two_sessions(spark, tmp_path):
 
 def test_only_stored_fixes_near_a_new_one_reach_the_pairing(spark, tmp_path, monkeypatch):
     tables = Tables()
-    for user, fix in {"near": Fix(30), "far town": Fix(0, lat=11), "later": Fix(900), "new": Fix(0)}.items():
+    fixes = {"near": Fix(30), "far town": Fix(0, lat=11), "later": Fix(900), "new": Fix(0)}
+    for user, fix in fixes.items():
         tables.track(user, None, [fix])
     job = CloseUsers(read_owners(spark, tables.write(tmp_path / "data")))
     points, paired, pair_up = tables.frame(spark, "trackpoints"), [], contacts.contacts
@@ -124,7 +125,8 @@ def test_only_stored_fixes_near_a_new_one_reach_the_pairing(spark, tmp_path, mon
 def test_a_hot_activity_meets_its_owner_in_many_tasks(spark, tiny_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    UniquePoints(read_owners(session, tiny_data)).transform(read_points(session, tiny_data)).explain()
+    job = UniquePoints(read_owners(session, tiny_data))
+    job.transform(read_points(session, tiny_data)).explain()
     assert re.search(r"hashpartitioning\(activity_id#\w+, salt#", capsys.readouterr().out)
 
 

@@ -85,7 +85,8 @@ class ModeChain:
             at = firsts[:n] + step
             score[:n], stayed[at], source[at] = self._advance(score[:n], bands[at])
 
-        path, mode = np.empty(len(bands), dtype=int), np.where(exits == FREE, score.argmax(axis=1), exits)
+        path = np.empty(len(bands), dtype=int)
+        mode = np.where(exits == FREE, score.argmax(axis=1), exits)
         for step, n in reversed(list(enumerate(n_running))):
             at = firsts[:n] + step
             path[at] = mode[:n]

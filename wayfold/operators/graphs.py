@@ -92,7 +92,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
     # A loop without a chance carries each node through the join, also if nothing links to it.
     loops = nodes.select("node", "node", F.lit(None))
-    links = materialize(join_summary(edges, totals, "src").select("src", "dst", chance).union(loops))
+    links = join_summary(edges, totals, "src").select("src", "dst", chance)
+    links = materialize(links.union(loops))
 
     passes = Revisions()
     state = passes.store(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
@@ -100,8 +101,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     before = F.max(F.when(F.isnull("chance"), F.col("visits"))).alias("before")
     while True:
         for _ in range(_RANK_HOPS_PER_PASS):
-            sent = state.join(links, F.col("node") == F.col("src"))
-            state = aggregate_after_join(sent, ["dst"], visits, before).withColumnRenamed("dst", "node")
+            sent = state.join(links, F.col("node") == F.col("src")).withColumn("node", F.col("dst"))
+            state = aggregate_after_join(sent, ["node"], visits, before)
         state = passes.store(state)
         if state.where(F.abs(F.col("before") / F.col("visits") - 1) > _NEGLIGIBLE_CHANGE).isEmpty():
             all_visits = state.agg(F.sum("visits")).scalar()
@@ -132,17 +133,18 @@ def _least_labels(
     edge that ``is_open`` to it. The frontier is the nodes whose label the last hop improved.
     """
 
-    def offer(node: str, parts: dict[str, Column], is_new: bool) -> Column:
-        label = F.struct(*(part.alias(name) for name, part in parts.items()), F.lit(is_new).alias("is_new"))
+    def offer(node: str, parts: dict[str, Column]) -> Column:
+        label = F.struct(*(part.alias(name) for name, part in parts.items()))
         return F.struct(F.col(node).alias("node"), label.alias("label"))
 
     edges, passes = materialize(edges), Revisions()
     best = passes.store(sources.select("node").withColumns(start | {"is_new": F.lit(True)}))
-    offers = F.array(offer("node", {name: F.col(name) for name in start}, False), offer("dst", onward, True))
+    held = {name: F.col(name) for name in start} | {"is_new": F.lit(False)}
+    offers = F.inline(F.array(offer("node", held), offer("dst", onward | {"is_new": F.lit(True)})))
     leads_on = (F.col("node") == F.col("src")) & F.col("is_new") & is_open
     while not best.where("is_new").isEmpty():
         for _ in range(_PATH_HOPS_PER_PASS):
-            offered = best.join(edges, leads_on, "left").select(F.inline(offers)).dropna(subset="node")
+            offered = best.join(edges, leads_on, "left").select(offers).dropna(subset="node")
             least = aggregate_after_join(offered, ["node"], F.min("label").alias("label"))
             best = least.select("node", "label.*")
         best = passes.store(best)

@@ -53,7 +53,8 @@ def meeting_links(fixes: DataFrame, closeness: Closeness) -> DataFrame:
     )
     links, doubtful = visits.where("meets_host"), visits.where(~F.col("meets_host"))
     if not doubtful.isEmpty():
-        links = links.unionByName(_meeting_a_guest(doubtful, marked, metres), allowMissingColumns=True)
+        confirmed = _meeting_a_guest(doubtful, marked, metres)
+        links = links.unionByName(confirmed, allowMissingColumns=True)
     return links.select("src", "dst", "bucket.second").distinct()
 
 

@@ -27,7 +27,7 @@ def in_pieces(points: DataFrame, piece_points: int) -> DataFrame:
 
 
 def short_and_long(pieces: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The tracks in one piece; and those in several, with their ``last_piece``, if there are any."""
+    """The tracks in one piece; and those in several, if any, with their ``last_piece``."""
     later_pieces = pieces.where(F.col("piece") > 0)
     if later_pieces.isEmpty():
         return pieces, None

@@ -66,9 +66,12 @@ def _short_arcs(points: DataFrame, tolerance: float, piece_points: int) -> DataF
                 F.max_by(point, F.struct("offset", -seq.cast("long"))).alias("farthest"),
             )
         )
-        judged, is_final = join_summary(points, arcs, ["activity_id", "start"]), F.expr("is_short OR fits")
+        judged = join_summary(points, arcs, ["activity_id", "start"])
+        is_final = F.col("is_short") | F.col("fits")
         is_needed = ~F.col("fits") | seq.isin(F.col("start.seq"), F.col("end.seq"))
-        finished.add(judged.where(is_final & is_needed).select(*_POINT, F.col("start.seq").alias("piece")))
+        finished.add(
+            judged.where(is_final & is_needed).select(*_POINT, F.col("start.seq").alias("piece"))
+        )
         halves = F.inline(F.array(arc("start", "farthest"), arc("farthest", "end")))
         on_half = seq.between(F.col("start.seq"), F.col("end.seq"))
         points = passes.store(judged.where(~is_final).select(*_POINT, halves).where(on_half))

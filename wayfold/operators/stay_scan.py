@@ -46,7 +46,8 @@ class StayScan:
         self._seq, self._second = points["seq"].to_numpy(), points["second"].to_numpy()
         self._goes_on = points["goes_on"].to_numpy()
         self._piece_end = np.repeat(bounds[1:], np.diff(bounds))
-        self._hopeful = np.flatnonzero(self._is_hopeful() & points["may_anchor"].to_numpy()).tolist()
+        is_hopeful = self._is_hopeful() & points["may_anchor"].to_numpy()
+        self._hopeful = np.flatnonzero(is_hopeful).tolist()
 
     def runs(self) -> pd.DataFrame:
         """The stays and the open runs."""
@@ -61,7 +62,7 @@ class StayScan:
         )
 
     def forecasts(self) -> pd.DataFrame:
-        """Per piece: if an earlier stay takes its points up to some ``seq``, where its last ends."""
+        """Where each piece's last stay ends, if an earlier one takes it up to some ``seq``."""
         outcomes = list(map(self._outcomes, self._bounds[:-1], self._bounds[1:]))
         return self._points.iloc[self._bounds[:-1]][PIECE].assign(
             if_taken=[list(outcome) for outcome in outcomes],
@@ -92,7 +93,8 @@ class StayScan:
         """The hopeful anchors on the way, each with its run's last point unless the run fails."""
         place = bisect.bisect_left(self._hopeful, start)
         while place < len(self._hopeful) and (anchor := self._hopeful[place]) < stop:
-            last = anchor + _run_length(self._xyz[anchor : self._piece_end[anchor]], self._reach) - 1
+            ahead = self._xyz[anchor : self._piece_end[anchor]]
+            last = anchor + _run_length(ahead, self._reach) - 1
             if self._is_open(last) or self._second[last] - self._second[anchor] >= self._min_s:
                 yield anchor, last
                 place = bisect.bisect_right(self._hopeful, last, place)
@@ -109,9 +111,11 @@ class StayScan:
         Testing that one point rules out nearly all anchors without a loop.
         """
         forward = np.cumsum(np.maximum(np.diff(self._second, prepend=self._second[0]), 0))
-        needed = np.maximum(np.searchsorted(forward, forward + self._min_s), np.arange(len(forward)))
+        long_enough = np.searchsorted(forward, forward + self._min_s)
+        needed = np.maximum(long_enough, np.arange(len(forward)))
         offset = self._xyz[np.minimum(needed, self._piece_end - 1)] - self._xyz
-        return (dot(offset, offset) <= self._reach**2) & (self._goes_on | (needed < self._piece_end))
+        is_near = dot(offset, offset) <= self._reach**2
+        return is_near & (self._goes_on | (needed < self._piece_end))
 
 
 def _run_length(xyz: np.ndarray, reach: float) -> int:

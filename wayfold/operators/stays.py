@@ -72,17 +72,21 @@ def _scan_long_tracks(pieces: DataFrame, rule: StayRule) -> DataFrame:
             return stayed.join(current, current.columns).drop("pass_no", "has_failed", "latest")
 
         in_range = piece.between(first, last)
-        to_scan = due.where(F.col("task") == "scan").select(*PIECE, "taken_up_to", "failed")
-        scanning = padded.where(in_range).join(to_scan, PIECE).withColumn("may_anchor", may_anchor)
-        scanned = _runs(scanning, rule).withColumns({"pass_no": F.lit(pass_no), "has_failed": F.lit(False)})
-        followed = _followed_to_end(due.where(F.col("task") == "follow"), pieces.where(in_range), rule)
+        to_scan, to_follow = (due.where(F.col("task") == task) for task in ("scan", "follow"))
+        points = padded.where(in_range).join(to_scan.select(*PIECE, "taken_up_to", "failed"), PIECE)
+        scanned = _runs(points.withColumn("may_anchor", may_anchor), rule).withColumns(
+            {"pass_no": F.lit(pass_no), "has_failed": F.lit(False)}
+        )
+        followed = _followed_to_end(to_follow, pieces.where(in_range), rule)
         runs = found.add(scanned.unionByName(followed, allowMissingColumns=True))
         known = passes.store(_with_next_tasks(_updated(known, runs, pass_no), rule))
 
 
 def _at_outset(pieces: DataFrame, padded: DataFrame, rule: StayRule) -> DataFrame:
     """One row per piece, with all that the passes know of it and the ``task`` that it has next."""
-    forecasts = map_pieces(padded, lambda batch, bounds: StayScan(batch, bounds, rule).forecasts(), FORECASTS)
+    forecasts = map_pieces(
+        padded, lambda batch, bounds: StayScan(batch, bounds, rule).forecasts(), FORECASTS
+    )
     before_piece = F.min("seq").cast("long") - 1
     outlines = pieces.groupBy(*PIECE).agg(
         F.min_by("lat", "seq").alias("lat"),
@@ -149,10 +153,11 @@ def _followed_to_end(due: DataFrame, pieces: DataFrame, rule: StayRule) -> DataF
 def _updated(known: DataFrame, runs: DataFrame, pass_no: int) -> DataFrame:
     """What the pieces know after a pass that found these runs."""
     is_stay = ~F.col("is_open") & ~F.col("has_failed")
+    failure = F.struct("first_seq", "last_seq", "latest")
     news = runs.groupBy(*PIECE).agg(
         F.max(F.when(is_stay, F.col("last_seq"))).alias("new_reach"),
         F.max(F.when(F.col("is_open"), F.struct(*ANCHOR[2:]))).alias("new_open_run"),
-        F.max(F.when(F.col("has_failed"), F.struct("first_seq", "last_seq", "latest"))).alias("failure"),
+        F.max(F.when(F.col("has_failed"), failure)).alias("failure"),
     )
     changes = {
         "pass_no": f"IF(task = 'scan', {pass_no}, pass_no)",
@@ -162,7 +167,9 @@ def _updated(known: DataFrame, runs: DataFrame, pass_no: int) -> DataFrame:
         "taken_up_to": "IF(failure IS NULL, taken_up_to, NULL)",
         "failed": "array_compact(array_append(failed, failure))",
     }
-    changed = known.join(news, PIECE, "left").withColumns({c: F.expr(e) for c, e in changes.items()})
+    changed = known.join(news, PIECE, "left").withColumns(
+        {name: F.expr(value) for name, value in changes.items()}
+    )
     return changed.select(*known.columns)
 
 

@@ -20,7 +20,6 @@ from wayfold.operators.proximity import (
     user_fixes,
 )
 from wayfold.operators.tracks import GAP_SECONDS
-from wayfold.session import together
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
@@ -100,11 +99,8 @@ def contact_groups(
     contact, has to look at a crowd's pairs, and it counts them without storing them.
     """
     fixes = _read_fixes(spark, data_dir)
-    groups, pairs = together(
-        spark,
-        lambda: connected_components(meeting_links(fixes, closeness).drop("second").distinct()),
-        lambda: contacts(fixes, closeness).select("user_a", "user_b").distinct(),
-    )
+    groups = connected_components(meeting_links(fixes, closeness).drop("second").distinct())
+    pairs = contacts(fixes, closeness).select("user_a", "user_b").distinct()
     met = pairs.select(F.explode(F.array("user_a", "user_b")).alias("node")).groupBy("node").count()
     return groups.join(met, "node").select(
         F.col("node").alias("user_id"),
@@ -146,4 +142,5 @@ def contact_chain_reach(
 
 def _read_fixes(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
     """The points are scanned and joined to their users once; the search reads this narrow copy."""
-    return materialize(user_fixes(read_points(spark, data_dir), read_owners(spark, data_dir), *also))
+    points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
+    return materialize(user_fixes(points, owners, *also))

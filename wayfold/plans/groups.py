@@ -72,7 +72,9 @@ def _ties(spells: DataFrame, min_s: int) -> DataFrame:
     begins_anew = first > F.max(latest).over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
     overlap_no = F.count_if("begins_anew").over(in_minute)
     return (
-        spells.withColumn("minute", F.explode(F.sequence(F.floor(first / 60), F.floor(latest / 60))))
+        spells.withColumn(
+            "minute", F.explode(F.sequence(F.floor(first / 60), F.floor(latest / 60)))
+        )
         .withColumn("activity_id", F.explode(F.array("activity_a", "activity_b")))
         .withColumn("begins_anew", begins_anew)
         .select(

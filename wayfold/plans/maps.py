@@ -66,7 +66,9 @@ def speed_map(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100
         located_segments(read_points(spark, data_dir))
         .where((seconds > 0) & (seconds < GAP_SECONDS))
         .join(read_activities(spark, data_dir).where(is_labeled()), "activity_id")
-        .select(*map_cell(cells_per_degree, at="from_"), folded_mode(), "activity_id", seconds, tenths)
+        .select(
+            *map_cell(cells_per_degree, at="from_"), folded_mode(), "activity_id", seconds, tenths
+        )
     )
     totals = passages.groupBy(*key).agg(
         F.count_distinct("activity_id").alias("n_activities"),

@@ -165,7 +165,9 @@ def unrecorded_moves(
         read_activities(spark, data_dir)
         .dropna(subset="user_id")
         .join(track_ends(read_points(spark, data_dir)), "activity_id")
-        .groupBy("user_id", "start_date_time", F.expr("greatest(start_date_time, end_date_time) AS end"))
+        .groupBy(
+            "user_id", "start_date_time", F.expr("greatest(start_date_time, end_date_time) AS end")
+        )
         .agg(F.expr("min(struct(activity_id, origin_lat, origin_lon, dest_lat, dest_lon)) AS trip"))
     )
     # Every trip starts and ends, so the number under way returns to 0 before the next user.

@@ -20,7 +20,7 @@ _scope: contextvars.ContextVar[WorkFolder | None] = contextvars.ContextVar("scop
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all machines of the cluster can reach.
 
-    Only a session whose tasks run in its own process may leave it unnamed, and gets a temporary one.
+    Only a session whose tasks run in its own process may name none, and gets a temporary one.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

@@ -136,7 +136,9 @@ class TableStore:
         beyond = 1
         while self._published(beyond):
             beyond *= 2
-        return bisect.bisect(range(1, beyond), False, key=lambda number: not self._published(number))
+        return bisect.bisect(
+            range(1, beyond), False, key=lambda number: not self._published(number)
+        )
 
     def _manifest(self, number: int) -> Manifest:
         if not number:

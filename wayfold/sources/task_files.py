@@ -31,20 +31,23 @@ class Location:
     @classmethod
     def of(cls, folder: Folder) -> "Location":
         """The location of a folder. Settings for its own bucket override those for all of S3."""
-        uri = folder.uri()
+        uri, options = folder.uri(), {}
         scheme, authority, *_ = urlsplit(uri)
         if scheme in _S3_SCHEMES:
             given = folder.settings("fs.s3a.") | folder.settings(f"fs.s3a.bucket.{authority}.")
-            return cls(uri, {ours: given[name] for name, ours in _S3_OPTIONS.items() if given.get(name)})
-        if scheme == "hdfs":
-            return cls(uri, {f"dfs.{name}": value for name, value in folder.settings("dfs.").items()})
-        return cls(uri)
+            options = {ours: given[name] for name, ours in _S3_OPTIONS.items() if given.get(name)}
+        elif scheme == "hdfs":
+            options = {f"dfs.{name}": value for name, value in folder.settings("dfs.").items()}
+        return cls(uri, options)
 
     def connect(self) -> tuple[fs.FileSystem, str]:
         """Arrow's file system, and the folder's path on it."""
         parts = urlsplit(self.uri)
         if parts.scheme in _S3_SCHEMES:
-            return fs.S3FileSystem(**self.options), parts.netloc + unquote(parts.path)
+            options = dict(self.options)
+            if not options.keys() & {"region", "endpoint_override"}:
+                options["region"] = fs.resolve_s3_region(parts.netloc)
+            return fs.S3FileSystem(**options), parts.netloc + unquote(parts.path)
         if parts.scheme == "hdfs":
             files = fs.HadoopFileSystem(f"hdfs://{parts.netloc}", 0, extra_conf=dict(self.options))
             return files, unquote(parts.path)

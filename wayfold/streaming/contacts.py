@@ -62,7 +62,7 @@ class CloseUsers(StreamJob):
         return self.current("close_users")
 
     def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored fixes in reach of a new one. The scan skips files outside the batch's times."""
+        """The stored fixes around the new ones. The scan skips files outside the batch's times."""
         earliest = new.agg(F.min("second") - self.closeness.seconds).scalar()
         latest = new.agg(F.max("second") + self.closeness.seconds).scalar()
         meanwhile = self.stored("fixes").where(F.col("second").between(earliest, latest))

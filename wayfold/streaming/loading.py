@@ -36,8 +36,9 @@ class TrackFileLoader(StreamJob):
         self.max_points = max_points
 
     def polls(self) -> DataFrame:
-        """The stream to run the loader on. It has one row per trigger, at which the tree is listed."""
-        return self.spark.readStream.format("rate-micro-batch").load(rowsPerBatch=1, numPartitions=1)
+        """The stream to run the loader on: one row per trigger, at which the tree is listed."""
+        metronome = self.spark.readStream.format("rate-micro-batch")
+        return metronome.load(rowsPerBatch=1, numPartitions=1)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         tree = DeliveryTree(self.spark, self.root)
