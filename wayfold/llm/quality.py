@@ -52,9 +52,10 @@ def fit_quality_filter(
     """Learn rules that reject the documents whose ``doc_id`` has ``quality`` 0 in ``labels``.
 
     They are fitted to the statistics of a repeatable sample of at most ``max_examples`` labelled
-    documents. Labels that are null, contradict each other or name no document teach nothing, and
-    without bad examples no rule is learned. A rule must cover ``min_support`` bad examples, and
-    these must be the share ``min_precision`` of all that it covers.
+    documents. The fixed checks head the list, so the rules are for the examples that pass those.
+    A rule must cover ``min_support`` bad examples, and these must be the share ``min_precision``
+    of all that it covers. Labels that are null, contradict each other or name no document teach
+    nothing, and without bad examples no rule is learned.
     """
     at_random = F.xxhash64("doc_id")
     sampled = (
@@ -69,10 +70,9 @@ def fit_quality_filter(
     # The limit above bounds the broadcast.
     examples = docs.select("doc_id", "text").join(F.broadcast(sampled), "doc_id")
     ratios = text_ratios()
-    measured = with_results(examples, text_counts(whole_text())).select(
-        "doc_id", "is_bad", *(ratio.alias(name) for name, ratio in ratios.items())
-    )
-    rows = materialize(measured).orderBy(at_random, *ratios).limit(max_examples).collect()
+    uncovered = QualityFilter().judge(examples).where("kept").withColumns(ratios)
+    measured = materialize(uncovered.select("doc_id", "is_bad", *ratios))
+    rows = measured.orderBy(at_random, *ratios).limit(max_examples).collect()
     statistics = {name: np.array([row[name] for row in rows]) for name in ratios}
     is_bad = np.array([row.is_bad for row in rows], bool)
     return QualityFilter(learn_rules(statistics, is_bad, min_precision, min_support))

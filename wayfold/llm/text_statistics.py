@@ -8,24 +8,26 @@ from wayfold.llm.expressions import let
 
 REPEAT_WORDS = 8
 
+_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+
 
 def text_counts(text: Column) -> Column:
     """A struct of longs, all zero for an empty text.
 
-    ``n_words`` and ``n_distinct_words``; ``word_chars``, the code points in words; ``n_symbols``,
-    the characters of ``#*$%&|<>``; ``n_capitals`` and ``n_digits``; ``n_lines`` with a word, and
-    the ``n_dup_lines`` among them that equal an earlier one; ``n_repeat_words``, the words in runs
-    of eight that occur more than once, the first time included.
+    ``n_words``, ``n_distinct_words`` and ``n_letterless_words``; ``word_chars``, the code points
+    in words; ``n_symbols``, the characters of ``#*$%&|<>``; ``n_capitals``; ``n_lines`` with a
+    word, and the ``n_dup_lines`` among them that equal an earlier one; ``n_repeat_words``, the
+    words in runs of eight that occur more than once, the first time included.
     """
 
     def counts(words: Column, lines: Column) -> Column:
         fields = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": _count_characters(text, "#*$%&|<>"),
             "n_capitals": _count_characters(text, r"\p{Lu}"),
-            "n_digits": _count_characters(text, "0-9"),
             "n_lines": F.size(lines),
             "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
             "n_repeat_words": _repeated_words(words),
@@ -47,8 +49,9 @@ def text_ratios() -> dict[str, Column]:
         "mean_word_length": ratio("word_chars", "n_words"),
         "symbols_per_word": ratio("n_symbols", "n_words"),
         "capital_share": ratio("n_capitals", "word_chars"),
-        "digit_share": ratio("n_digits", "word_chars"),
-        "distinct_word_share": ratio("n_distinct_words", "n_words"),
+        "letterless_word_share": ratio("n_letterless_words", "n_words"),
+        # The share of distinct words falls as good prose gets longer; this ratio hardly does.
+        "vocabulary_richness": F.log1p("n_distinct_words") / F.log(F.col("n_words") + 2),
         "repeated_word_share": ratio("n_repeat_words", "n_words"),
         "repeated_line_share": ratio("n_dup_lines", "n_lines"),
         "words_per_line": ratio("n_words", "n_lines"),
