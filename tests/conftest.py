@@ -32,19 +32,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def tiny_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def small_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def medium_data():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
