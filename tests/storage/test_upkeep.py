@@ -6,7 +6,7 @@ import pytest
 
 from tests.rows import Fix, Tables, at, tuples
 from wayfold.schema import STORED_TABLES
-from wayfold.sources.tables import read_stored_tables
+from wayfold.sources.tables import read_stored_tables, read_table
 from wayfold.storage.bounds import repair_activity_bounds
 from wayfold.storage.by_day import PointsByDay
 from wayfold.storage.constraints import ConstraintError, constraint_violations, require_constraints
@@ -50,7 +50,7 @@ def test_duplicates_go_with_their_points_and_only_once(spark, tmp_path):
     removed = remove_duplicate_activities(spark, tables.write(tmp_path / "data"), target=target)
     assert tuples(removed) == [(2, 1, 2), (4, 1, 2)]
     assert tuples(remove_duplicate_activities(spark, target, target=target)) == []
-    cleaned = read_stored_tables(spark, target)
+    cleaned = {name: read_table(spark, target, name) for name in ("activities", "trackpoints")}
     assert tuples(cleaned["activities"].select("id")) == [(1,), (3,)]
     assert tuples(cleaned["trackpoints"].select("activity_id")) == [(None,), (1,), (1,), (3,), (3,)]
 
