@@ -75,6 +75,14 @@ def test_a_corpus(spark, tiny_data):
     assert sum(row[3] for row in expected) > 20
 
 
+def test_the_texts_are_shuffled_once_for_all_three_steps(spark, tiny_data, capsys):
+    found = suffix_dedup(spark, tiny_data)
+    found.collect()
+    found.explain()
+    plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert [plan.count(step) for step in ("FileScan", "ReusedExchange", "- Exchange")] == [1, 2, 5]
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(texts_table(spark, [])).collect() == []
 

@@ -21,20 +21,20 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from wayfold.llm.anchors import Pieces, cut_at_anchors
 from wayfold.llm.batches import lists_of, members_of, offsets_of
 from wayfold.llm.corpus import whole_text
 from wayfold.llm.deep_shallow import WORD_BYTES
-from wayfold.session import spread, task_count
+from wayfold.session import task_count
 
 _GROUPS_PER_TASK = 4
 _ROW_BYTES = 32
 # Windows from ``start`` in a ``block``. Without their ``bytes``, they are known to be repeats.
-_RUNS = "anchor bigint, doc_id bigint, block bigint, start bigint, size bigint, bytes binary"
-_REPEATS = "block bigint, start bigint, size bigint"
+_RUNS = "anchor bigint, doc_id bigint, block int, start bigint, size bigint, bytes binary"
+_REPEATS = "block int, start bigint, size bigint"
 _RESULT = "doc_id bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -60,9 +60,8 @@ def remove_repeated_passages(
     n_blocks = max(math.ceil(total / block_bytes), _GROUPS_PER_TASK * task_count(docs.sparkSession))
     # Blocks are ranges of a digest, so the order of rows with one id is the same for any number.
     dealt = texts.withColumn("digest", F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 32))
-    blocks = spread(
-        dealt.withColumn("block", F.shiftright(F.col("digest") * n_blocks, 32)), "block"
-    )
+    block = F.shiftright(F.col("digest") * n_blocks, 32).cast("int")
+    blocks = _dealt_in_turn(dealt.withColumn("block", block), "block")
 
     def report(rows: pa.Table) -> pa.Table:
         return _Block(rows, window).anchors(crowd_bits)
@@ -79,18 +78,22 @@ def remove_repeated_passages(
 
     same_anchor = Window.partitionBy("anchor")
     shared = (
-        blocks.groupBy("block")
-        .applyInArrow(report, "anchor bigint, block bigint, times bigint, variety bigint")
+        blocks.applyInArrow(report, "anchor bigint, block int, times bigint, variety bigint")
         .withColumn("times", F.sum("times").over(same_anchor))
         .withColumn("is_crowded", F.bit_or("variety").over(same_anchor) == 2**crowd_bits - 1)
         .where(F.col("times") > 1)
         .select("block", "anchor", "is_crowded")
     )
-    runs = blocks.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(send, _RUNS)
-    bucket = F.pmod(F.xxhash64(F.coalesce("anchor", "block")), F.lit(n_blocks))
-    buckets = spread(runs.withColumn("bucket", bucket), "bucket")
-    repeats = buckets.groupBy("bucket").applyInArrow(sort, _REPEATS)
-    return blocks.groupBy("block").cogroup(repeats.groupBy("block")).applyInArrow(cut, _RESULT)
+    runs = blocks.cogroup(_dealt_in_turn(shared, "block")).applyInArrow(send, _RUNS)
+    bucket = F.pmod(F.coalesce("anchor", "block"), F.lit(n_blocks)).cast("int")
+    buckets = _dealt_in_turn(runs.withColumn("bucket", bucket), "bucket")
+    repeats = buckets.applyInArrow(sort, _REPEATS)
+    return blocks.cogroup(_dealt_in_turn(repeats, "block")).applyInArrow(cut, _RESULT)
+
+
+def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
+    """Groups of equal size go to the tasks in turn. Hashing would give some twice their share."""
+    return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
 
 
 class _Block:
@@ -169,7 +172,7 @@ class _Block:
         )
 
     def _without_bytes(self, pieces: Pieces) -> pa.Table:
-        blocks = np.full(len(pieces.starts), self._number.as_py())
+        blocks = np.full(len(pieces.starts), self._number.as_py(), np.int32)
         return _repeat_rows(blocks, pieces.starts, pieces.sizes)
 
 
