@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from wayfold.functions.text import stripped
 from wayfold.ingest.parsing import parse_label_lines, parse_track_lines
-from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.ordering import Ordered
 from wayfold.sources.delivery import FILE
 from wayfold.sources.scratch import materialize
@@ -140,14 +139,18 @@ def with_ids(audited: DataFrame, last: LastIds, order: Sequence[str] = FILE) ->
     )
 
 
-def activity_rows(numbered: DataFrame, label_lines: DataFrame) -> DataFrame:
-    """One activity per loadable file, with the mode of the label that matches it exactly.
+def stored_modes(label_lines: DataFrame) -> DataFrame:
+    """The winning mode of each interval, stored so that a join to it can split a hot interval."""
+    return materialize(winning_labels(label_lines).select(*INTERVAL, "transportation_mode"))
+
+
+def activity_rows(numbered: DataFrame, modes: DataFrame) -> DataFrame:
+    """One activity per loadable file, with that of the :func:`stored_modes` which fits exactly.
 
     The file's own columns come along; writing to a store leaves them out.
     """
-    modes = winning_labels(label_lines).select(*INTERVAL, "transportation_mode")
     loadable = numbered.where(is_loadable()).withColumnRenamed("activity_id", "id")
-    return join_summary(loadable, modes, INTERVAL, "left")
+    return loadable.join(modes, INTERVAL, "left")
 
 
 def point_rows(numbered: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -164,13 +167,11 @@ def point_rows(numbered: DataFrame, parsed: DataFrame) -> DataFrame:
     )
 
 
-def track_tables(
-    numbered: DataFrame, parsed: DataFrame, label_lines: DataFrame
-) -> dict[str, DataFrame]:
+def track_tables(numbered: DataFrame, parsed: DataFrame, modes: DataFrame) -> dict[str, DataFrame]:
     """What numbered files add to a store: activities, points, and a record of every file."""
     numbered = materialize(numbered)
     return {
-        "activities": activity_rows(numbered, label_lines),
+        "activities": activity_rows(numbered, modes),
         "trackpoints": point_rows(numbered, parsed),
         "file_log": numbered,
     }

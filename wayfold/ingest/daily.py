@@ -7,7 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import day_of
-from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, track_tables, with_ids
+from wayfold.ingest.building import (
+    MAX_POINTS,
+    LastIds,
+    audit_files,
+    stored_modes,
+    track_tables,
+    with_ids,
+)
 from wayfold.ingest.parsing import parse_track_lines
 from wayfold.schema import TABLES
 from wayfold.session import side_by_side
@@ -50,7 +57,7 @@ def load_by_day(
                 failed |= _failed_days(audited)
             accepted = audited.where(~day.isin(*failed))
             numbered = with_ids(accepted, LastIds.in_store(store), ["arrival_date", *FILE])
-            tables = track_tables(numbered, parsed, delivery.label_lines)
+            tables = track_tables(numbered, parsed, stored_modes(delivery.label_lines))
             _commit_in_turn(store, tables, [date for date in days if date not in failed])
     return failed
 

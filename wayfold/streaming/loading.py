@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import to_seconds
-from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, track_tables, with_ids
+from wayfold.ingest.building import (
+    MAX_POINTS,
+    LastIds,
+    audit_files,
+    stored_modes,
+    track_tables,
+    with_ids,
+)
 from wayfold.ingest.daily import loaded_files
 from wayfold.ingest.parsing import parse_track_lines
 from wayfold.session import together
@@ -46,14 +53,14 @@ class TrackFileLoader(StreamJob):
         # The first batch makes the tables even if no file has come.
         if files.isEmpty() and self.store.folders("file_log"):
             return {}
-        parsed, label_lines, last = together(
+        parsed, modes, last = together(
             self.spark,
             lambda: materialize(parse_track_lines(tree.lines_of(files))),
-            lambda: tree.labels_of(files.select("user_id").distinct()),
+            lambda: stored_modes(tree.labels_of(files.select("user_id").distinct())),
             lambda: LastIds.in_store(self.store),
         )
         numbered = with_ids(audit_files(files, parsed, self.max_points), last)
-        return track_tables(numbered, parsed, label_lines)
+        return track_tables(numbered, parsed, modes)
 
     def is_repeat(self, batch_name: str) -> bool:
         """Never: the ``file_log`` keeps any file from being loaded twice."""
