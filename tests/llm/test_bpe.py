@@ -64,6 +64,12 @@ def test_tables_without_tokens(spark, library, tokenizer, rows):
     assert tuples(found) == [digests(library, *row) for row in rows]
 
 
+def test_encoding_and_decoding_apart_give_the_round_trip(spark, tokenizer):
+    texts, ids = texts_table(spark, odd_rows()), tokenizer.encode("text")
+    for row in texts.select(tokenizer.round_trip("text"), ids, tokenizer.decode(ids)).collect():
+        assert row[0] == row[1:]
+
+
 def test_decoding_skips_what_is_no_token(spark, tokenizer):
     lists = frame(spark, [(None,), ([],), ([0, None, -1, 49407, 49408],)], "ids array<int>")
     assert tuples(lists.select(tokenizer.decode("ids"))) == [("",), ("",), ("! <|endoftext|>",)]

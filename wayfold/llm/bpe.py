@@ -15,11 +15,13 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 
-from wayfold.llm.batches import SLICE_BYTES, by_slice, lists_of, offsets_of
+from wayfold.llm.batches import by_slice, lists_of, offsets_of
 from wayfold.llm.merges import MergeRules
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
+# A byte of text takes some twenty while it is encoded and decoded.
+_SLICE_BYTES = 3 << 20
 # The steps that a vocabulary file must prescribe before its merges.
 _NORMALIZERS = [
     {"type": "NFC"},
@@ -59,14 +61,23 @@ class BpeTokenizer:
 
         A special token that is spelled out in the text becomes its id, and none is added.
         """
-        return by_slice(self._encode_texts, "array<int>")(text)
+        return by_slice(self._encode_texts, "array<int>", _SLICE_BYTES)(text)
 
     def decode(self, ids: Column | str) -> Column:
         """The tokens, with their word-end marks, joined by spaces; empty for a null list.
 
         Special tokens stay. Ids that are null or not in the vocabulary are skipped.
         """
-        return by_slice(self._decode_lists, "string", SLICE_BYTES // 8)(ids)
+        return by_slice(self._decode_lists, "string", _SLICE_BYTES // 4)(ids)
+
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, in one Python step."""
+
+        def there_and_back(texts: pa.Array) -> pa.Array:
+            ids = self._encode_texts(texts)
+            return pa.StructArray.from_arrays([ids, self._decode_lists(ids)], ["ids", "decoded"])
+
+        return by_slice(there_and_back, "ids array<int>, decoded string", _SLICE_BYTES)(text)
 
     def _encode_texts(self, texts: pa.Array) -> pa.ListArray:
         return _encode_parts(pc.ascii_split_whitespace(texts.fill_null("")), self._encode_chunks)

@@ -48,12 +48,13 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
 
 def tokenized(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
     """Each row's token ``ids``, with their number and the digests of :func:`bpe_round_trip`."""
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).withColumns(
-        {
-            "n_tokens": F.size("ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256),
-            "decoded_sha256": F.sha2(tokenizer.decode("ids"), 256),
-        }
+    both = docs.select("doc_id", tokenizer.round_trip("text").alias("both"))
+    return both.select("doc_id", "both.*").select(
+        "doc_id",
+        "ids",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
