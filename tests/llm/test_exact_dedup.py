@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from tests.compare import assert_matches_sql
 from tests.llm.corpora import in_order, odd_rows, prose, texts_table, words_in
 from tests.rows import tuples
 from wayfold.expected import expected_sql
+from wayfold.llm.corpus import read_corpus_table
 from wayfold.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from wayfold.llm.hash_directory import grow_directory, plan_directory
 from wayfold.llm.queries import exact_dedup
@@ -58,6 +60,13 @@ def test_kept_rows_have_all_their_columns(spark):
     assert tuples(kept.select("doc_id", "text", "row_key")) == [(*row, "extra") for row in expected]
 
 
+def test_kept_rows_are_fetched_with_one_shuffle_of_each_side(spark, tiny_data, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    drop_exact_duplicates(read_corpus_table(session, tiny_data, "documents")).explain()
+    assert len(re.findall(r"Exchange hashpartitioning\(\S*row_key", capsys.readouterr().out)) == 2
+
+
 def test_an_empty_table(spark):
     assert drop_exact_duplicates(texts_table(spark, [])).collect() == []
 

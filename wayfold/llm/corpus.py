@@ -54,7 +54,8 @@ def seniority() -> Column:
 
 def rows_for(docs: DataFrame, chosen: DataFrame) -> DataFrame:
     """``chosen``, with the columns of the document that its ``row_key`` names in struct ``row``."""
-    row_key, _ = row_identity(docs)
+    # If the keys differed even in nullability, the join would shuffle the texts a second time.
+    row_key = row_identity(docs)[0].cast(chosen.schema["row_key"].dataType).alias("row_key")
     keyed = docs.select(row_key, F.struct(*_columns(docs.columns)).alias("row"))
     return keyed.dropDuplicates(["row_key"]).join(chosen, "row_key")
 
