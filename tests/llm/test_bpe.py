@@ -1,6 +1,7 @@
 """Byte-pair encoding against the tokenizers library."""
 
 import hashlib
+import itertools
 import os
 import random
 from pathlib import Path
@@ -58,6 +59,17 @@ def test_so_are_odd_tricky_and_very_long_texts(spark, library, tokenizer):
     assert tuples(found) == in_order(digests(library, *row) for row in rows)
 
 
+def test_so_is_every_character_whatever_the_age_of_pythons_unicode_tables(
+    spark, library, tokenizer
+):
+    codes = [*range(0xD800), *range(0xE000, 0x20000), *range(0x20000, 0x110000, 41)]
+    # The dot below makes marks change places, and the letters show where words are split.
+    words = (f"a{chr(code)}\u0323 B{chr(code)}" for code in codes)
+    rows = list(enumerate(map(" ".join, itertools.batched(words, 500))))
+    found = tokenized(texts_table(spark, rows), tokenizer).drop("ids")
+    assert tuples(found) == [digests(library, *row) for row in rows]
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, " ")]], ids=["no rows", "no words"])
 def test_tables_without_tokens(spark, library, tokenizer, rows):
     found = tokenized(texts_table(spark, rows), tokenizer).drop("ids")

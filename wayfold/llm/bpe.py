@@ -1,11 +1,14 @@
 """Byte-pair encoding and decoding with a published vocabulary that marks word ends.
 
 No row is shuffled. Within a slice of texts, each different word is split and merged only once.
+
+Which characters are letters, and how marks compose, depends on the version of Unicode. So text
+beyond the Latin letters is cut into words with the tables of the ``tokenizers`` library, for which
+the vocabulary was made, and not with Python's. All merging and decoding happens here.
 """
 
 import json
 import os
-import unicodedata
 from collections.abc import Callable
 from pathlib import Path
 
@@ -14,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
+from tokenizers import Tokenizer
 
 from wayfold.llm.batches import by_slice, lists_of, offsets_of
 from wayfold.llm.merges import MergeRules
@@ -29,6 +33,8 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 _PRE_TOKENIZERS = ["Split", "ByteLevel"]
+# Below the first combining mark, all text is in normal form, and all versions of Unicode agree.
+_FIRST_MARK = "\u0300"
 
 
 class BpeTokenizer:
@@ -48,6 +54,8 @@ class BpeTokenizer:
         self._specials = {token["content"]: token["id"] for token in described["added_tokens"]}
         self._special = regex.compile(r"(\L<specials>)", specials=list(self._specials))
         self._word = regex.compile(splitter["pattern"]["Regex"])
+        library = Tokenizer.from_file(str(path))
+        self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer[0]
         self._inner_bytes = np.array([ids[c] for c in _byte_characters()], np.int32)
         self._last_bytes = np.array([ids[c + word_end] for c in _byte_characters()], np.int32)
         self._rules = MergeRules(
@@ -94,8 +102,10 @@ class BpeTokenizer:
             return [chunk]
         if any(map(chunk.__contains__, self._specials)):
             return [word for part in self._special.split(chunk) for word in self._words_in(part)]
-        # The vocabulary was made letter by letter, so a sigma has no final form.
-        return self._word.findall(unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower())
+        if chunk.isascii() or max(chunk) < _FIRST_MARK:
+            return self._word.findall(chunk.lower())
+        normal = self._normalizer.normalize_str(chunk)
+        return [word for word, _ in self._splitter.pre_tokenize_str(normal)]
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         lengths = pc.binary_length(words).to_numpy()
