@@ -5,8 +5,10 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.corpora import odd_rows, prose, stored_rows, texts_table
+from tests.rows import frame, tuples
 from wayfold.llm.language_id import fit_language_model
 from wayfold.llm.queries import language_id
 
@@ -87,3 +89,15 @@ def test_without_examples_no_language_is_known(spark):
     model = fit_language_model(empty)
     assert model.identify(empty).collect() == []
     assert identified(spark, model, ["kalo mi"]) == [("und", "und", 0.0)]
+
+
+@pytest.mark.parametrize("filler", ["zuzu zazu zizo", "1234", None])
+def test_a_language_is_learned_though_copies_or_blanks_fill_nearly_all_its_rows(spark, filler):
+    rng = random.Random(20)
+    rows = [(prose(rng, 50), "ka") for _ in range(5)]
+    rows += [(prose(rng, 50, "zu za zi zo"), "zu") for _ in range(5)]
+    fillers = spark.range(50_000).select(F.lit(filler).cast("string"), F.lit("zu"))
+    labelled = frame(spark, rows, "text string, lang string")
+    model = fit_language_model(labelled.union(fillers), max_examples_per_language=10)
+    found = model.identify(labelled).select("lang", "nearest").distinct()
+    assert tuples(found) == [("ka", "ka"), ("zu", "zu")]

@@ -28,6 +28,8 @@ N_FEATURES = 1 << FEATURE_BITS
 MAX_CENTROIDS = 1024
 
 _MIN_CLUSTER_EXAMPLES = 20
+# Drawn beyond twice the wanted examples, so that chance cannot leave even a tiny sample short.
+_SPARE_DRAWS = 30
 _KMEANS_PASSES = 12
 _CHUNK_BYTES = 1 << 20
 # Knuth's multiplier for hashing: 2^32 divided by the golden ratio.
@@ -116,12 +118,17 @@ def fit_language_model(
 
 
 def _sample(labelled: DataFrame, limit: int) -> DataFrame:
-    """Each language is thinned before any text moves, so no task receives a large one whole."""
-    labelled = labelled.select("lang", "text").where(F.col("lang").isNotNull())
-    rated = join_summary(labelled, labelled.groupBy("lang").count(), "lang")
+    """Each language is thinned before any text moves, so no task receives a large one whole.
+
+    The rate goes by its different texts, so copies and blanks cannot crowd out its examples.
+    """
+    teaches = F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
+    labelled = labelled.select("lang", "text").where(teaches)
+    sizes = labelled.groupBy("lang").agg(F.approx_count_distinct("text").alias("n_texts"))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / 2**53
     return (
-        rated.where((draw * F.col("count") < 2 * limit) & F.col("text").rlike(r"\p{L}"))
+        join_summary(labelled, sizes, "lang")
+        .where(draw * F.col("n_texts") < 2 * limit + _SPARE_DRAWS)
         .select("lang", "text")
         .distinct()
         .withColumn("example_no", F.row_number().over(Window.partitionBy("lang").orderBy(draw)))
