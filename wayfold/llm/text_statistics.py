@@ -8,7 +8,10 @@ from wayfold.llm.expressions import let
 
 REPEAT_WORDS = 8
 
-_LETTERLESS_WORD = r"(?<!\S)[^\s\p{L}]++(?!\S)"
+# Matching the space before the word is several times quicker than looking behind for it.
+_LETTERLESS_WORD = r"\s[^\s\p{L}]++(?!\S)"
+# Runs that differ in their first word, or at one of these places, need not be compared in full.
+_PROBED_PLACES = (2, 5, 7)
 
 
 def text_counts(text: Column) -> Column:
@@ -19,12 +22,13 @@ def text_counts(text: Column) -> Column:
     word, and the ``n_dup_lines`` among them that equal an earlier one; ``n_repeat_words``, the
     words in runs of eight that occur more than once, the first time included.
     """
+    after_space = F.concat(F.lit(" "), text)
 
     def counts(words: Column, lines: Column) -> Column:
         fields = {
             "n_words": F.size(words),
             "n_distinct_words": F.size(F.array_distinct(words)),
-            "n_letterless_words": F.regexp_count(text, F.lit(_LETTERLESS_WORD)),
+            "n_letterless_words": F.regexp_count(after_space, F.lit(_LETTERLESS_WORD)),
             "word_chars": F.length(F.concat_ws("", words)),
             "n_symbols": _count_characters(text, "#*$%&|<>"),
             "n_capitals": _count_characters(text, r"\p{Lu}"),
@@ -63,17 +67,21 @@ def _count_characters(text: Column, characters: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
+    n_runs = F.size(words) - REPEAT_WORDS + 1
+    probes = F.transform(
+        F.slice(words, 1, n_runs),
+        lambda word, start: F.xxhash64(word, *(F.get(words, start + n) for n in _PROBED_PLACES)),
+    )
     runs = F.transform(
-        F.sequence(F.lit(0), F.size(words) - REPEAT_WORDS),
+        F.sequence(F.lit(0), n_runs - 1),
         lambda start: F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WORDS))),
     )
-
-    def covered(runs: Column) -> Column:
-        # Most texts repeat nothing, which a hash set shows sooner than sorting does.
-        all_differ = F.size(F.array_distinct(runs)) == F.size(runs)
-        return F.when(all_differ, 0).otherwise(let(_repeated_starts(runs), _words_covered))
-
-    return F.when(F.size(words) > REPEAT_WORDS, let(runs, covered)).otherwise(0)
+    # Most texts repeat nothing, which a set of hashes shows sooner than sorting their runs does.
+    return (
+        F.when(n_runs < 2, 0)
+        .when(F.size(F.array_distinct(probes)) == n_runs, 0)
+        .otherwise(let(_repeated_starts(runs), _words_covered))
+    )
 
 
 def _repeated_starts(runs: Column) -> Column:
