@@ -116,6 +116,14 @@ def test_a_rerun_on_rows_in_another_order_gives_the_same_mix(spark, rows, blocks
     assert tuples(again.blocks()) == in_order(blocks)
 
 
+def test_the_mix_is_the_same_however_finely_a_source_is_shared_among_tasks(
+    spark, rows, blocks, monkeypatch
+):
+    monkeypatch.setattr("wayfold.llm.mixing._RUN_LENGTH", 3)
+    again = mix_sources(texts_table(spark, rows, SOURCED), cycled_weights(5, 2, 1), 1.5, 2, LAYOUT)
+    assert tuples(again.blocks()) == in_order(blocks)
+
+
 def test_named_weights_leave_other_sources_out(spark):
     docs = texts_table(
         spark, [(n, "w " * 100, name) for n, name in enumerate(["a", None, "c"])], SOURCED

@@ -17,7 +17,8 @@ from wayfold.llm.expressions import let, quotient
 from wayfold.session import spread, task_count
 from wayfold.sources.scratch import materialize
 
-_DRAWS_PER_CHUNK = 1024
+# A large source is shared among tasks in runs of this many draws, runs of draws, or shards.
+_RUN_LENGTH = 1024
 
 
 @dataclasses.dataclass(frozen=True)
@@ -119,7 +120,7 @@ def mix_sources(
     sized = materialize(docs.select(*row_identity(docs), F.struct("source").alias("origin"), size))
     sources = materialize(_targets(sized, weight, scale, max_epochs))
     packed = materialize(_packed(sized, sources, layout.seed))
-    slots = _slots(_shard_counts(sources, layout), layout)
+    slots = _slots(_shard_counts(materialize(_quotas(sources, layout)), layout), layout)
 
     start, stop = F.col("start"), F.col("start") + F.col("size")
     touched = F.sequence(
@@ -176,73 +177,63 @@ def _targets(sized: DataFrame, weight: Column, scale: float, max_epochs: int) ->
 
 
 def _packed(sized: DataFrame, sources: DataFrame, seed: int) -> DataFrame:
-    """Each row with the ``start`` of its words in its source, which is in pseudorandom order.
-
-    The running sum goes by ranges of that order, so a large source spreads over all tasks.
-    """
+    """Each row with the ``start`` of its words in its source, which is in pseudorandom order."""
     range_bits = (4 * task_count(sized.sparkSession)).bit_length()
     order = F.xxhash64("row_key", F.lit(seed))
     ranged = sized.withColumn("range", F.shiftright(order, 64 - range_bits))
-    ranges = (
-        ranged.groupBy("origin", "range")
-        .agg(F.sum("size").alias("words"))
-        .withColumn("start", _sum_before("words", Window.partitionBy("origin").orderBy("range")))
-        .join(sources, "origin")
-    )
-    in_range = Window.partitionBy("origin", "range").orderBy(order, "row_no")
-    return (
-        ranged.join(ranges, ["origin", "range"])
-        .withColumn("start", F.col("start") + _sum_before("size", in_range))
-        .drop("range", "words")
-    )
-
+    return _laid_end_to_end(ranged, sources, "size", [order, "row_no"])
 
-def _shard_counts(sources: DataFrame, layout: Layout) -> DataFrame:
-    """The ``count`` of slots that each source fills in each ``shard``, with the source's sizes.
 
-    The counts are multinomial, conditioned on each source's total: its draws are dealt to all
-    slots at random. Free draws would miss the targets, and overrun a source that is at its limit.
-    """
+def _quotas(sources: DataFrame, layout: Layout) -> DataFrame:
+    """Each source's ``quota`` of words, and its draws, ``first`` to ``last`` of all ``n_slots``."""
     quota, size = F.round("target").cast("long"), F.col("source_size")
 
     def blocks_for(words: Column) -> Column:
         return quotient(words + layout.block_words - 1, layout.block_words)
 
-    drawn = materialize(
+    return (
         sources.where(quota > 0)
         .withColumns({"quota": quota, "epoch_blocks": blocks_for(size)})
         .withColumn(
             "draws", quotient(quota, size) * F.col("epoch_blocks") + blocks_for(quota % size)
         )
         .withColumn("first", _sum_before("draws", Window.orderBy("origin")))
+        .withColumn("last", F.col("first") + F.col("draws") - 1)
         .withColumn("n_slots", F.sum("draws").over(Window.partitionBy()))
     )
-    last = F.col("first") + F.col("draws") - 1
-    chunks = drawn.withColumn(
-        "chunk", F.explode(F.sequence("first", last, F.lit(_DRAWS_PER_CHUNK)))
-    )
-    in_chunk = F.sequence("chunk", F.least(F.col("chunk") + _DRAWS_PER_CHUNK - 1, last))
+
+
+def _shard_counts(quotas: DataFrame, layout: Layout) -> DataFrame:
+    """The ``count`` of slots that each source fills in each ``shard``, from its draw ``start`` on.
+
+    The counts are multinomial, conditioned on each source's total: its draws are dealt to all
+    slots at random. Free draws would miss the targets, and overrun a source that is at its limit.
+    """
+    runs, first = quotas, F.col("first")
+    for length in (_RUN_LENGTH**2, _RUN_LENGTH):
+        runs = runs.withColumn("first", F.explode(F.sequence(first, "last", F.lit(length))))
+        runs = spread(runs.withColumn("last", F.least("last", first + length - 1)), "first")
     slot = permuted(F.col("ticket"), F.col("n_slots"), F.lit(layout.seed))
-    return (
-        spread(chunks, "chunk")
-        .select("origin", "n_slots", F.explode(in_chunk).alias("ticket"))
+    counts = materialize(
+        runs.select("origin", "n_slots", F.explode(F.sequence("first", "last")).alias("ticket"))
         .groupBy("origin", quotient(slot, layout.shard_blocks).alias("shard"))
         .count()
-        .join(drawn.select("origin", "source_size", "quota", "epoch_blocks"), "origin")
     )
+    ranged = counts.withColumn("range", quotient(F.col("shard"), _RUN_LENGTH))
+    sizes = quotas.select("origin", "source_size", "quota", "epoch_blocks")
+    return _laid_end_to_end(ranged, sizes, "count", ["shard"])
 
 
 def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
     """Each ``slot`` of each ``shard``, which takes up to ``fill`` words of its ``block``."""
-    earlier = _sum_before("count", Window.partitionBy("origin").orderBy("shard"))
-    draws = F.sequence("earlier", F.col("earlier") + F.col("count") - 1)
+    draws = F.sequence("start", F.col("start") + F.col("count") - 1)
     turn, n_full = F.col("turn"), quotient(F.col("source_size"), layout.block_words)
     # A short last block keeps its place, at the end of the epoch.
     block = F.when(turn < n_full, permuted(turn, n_full, F.col("key"))).otherwise(turn)
     wanted = F.col("quota") - F.col("epoch") * F.col("source_size") - turn * layout.block_words
     in_shard = Window.partitionBy("shard").orderBy(F.xxhash64("key", "draw"), "origin", "draw")
     return (
-        spread(counts.withColumn("earlier", earlier), "shard")
+        spread(counts, "shard")
         .withColumn("draw", F.explode(draws))
         .withColumn("epoch", quotient(F.col("draw"), F.col("epoch_blocks")))
         .withColumn("turn", F.col("draw") % F.col("epoch_blocks"))
@@ -258,6 +249,27 @@ def _slots(counts: DataFrame, layout: Layout) -> DataFrame:
     )
 
 
+def _laid_end_to_end(
+    rows: DataFrame, sources: DataFrame, length: str, order: list[Column | str]
+) -> DataFrame:
+    """The rows with their source's columns, and the ``length`` of its earlier rows as ``start``.
+
+    The running sum goes by each ``range`` of the order, so a large source spreads over all tasks.
+    """
+    ranges = (
+        rows.groupBy("origin", "range")
+        .agg(F.sum(length).alias("total"))
+        .withColumn("start", _sum_before("total", Window.partitionBy("origin").orderBy("range")))
+        .join(sources, "origin")
+    )
+    in_range = Window.partitionBy("origin", "range").orderBy(*order)
+    return (
+        rows.join(ranges, ["origin", "range"])
+        .withColumn("start", F.col("start") + _sum_before(length, in_range))
+        .drop("range", "total")
+    )
+
+
 def _sum_before(column: str, order: WindowSpec) -> Column:
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
