@@ -37,13 +37,13 @@ def density_grid(
         .where(is_located())
         .groupBy("activity_id", *at_each_zoom)
         .agg(F.count("*").alias("n_points"))
-        .join(read_owners(spark, data_dir), "activity_id", "left")
-        .select("activity_id", "user_id", "n_points", one_zoom)
-        .groupBy(*cell, "user_id", "activity_id")
+        .select("activity_id", "n_points", one_zoom)
+        .groupBy(*cell, "activity_id")
         .agg(F.sum("n_points").alias("n_points"))
     )
     return (
-        visits.groupBy(*cell, "user_id")
+        visits.join(read_owners(spark, data_dir), "activity_id", "left")
+        .groupBy(*cell, "user_id")
         .agg(F.sum("n_points").alias("n_points"), F.count("activity_id").alias("n_activities"))
         .groupBy(*cell)
         .agg(
