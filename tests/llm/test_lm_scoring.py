@@ -19,7 +19,8 @@ from tests.llm.corpora import (
     words_in,
 )
 from tests.rows import tuples
-from wayfold.llm.lm_scoring import END, fit_word_model
+from wayfold.llm.grams import END, Sieve
+from wayfold.llm.lm_scoring import fit_word_model
 from wayfold.llm.queries import lm_scores
 
 
@@ -48,6 +49,16 @@ class PlainModel:
         rest_in_parent = 1 - sum(self.chance(context[1:], w) for w in listed)
         return (1 - sum(listed.values())) / rest_in_parent * self.chance(context[1:], word)
 
+    def contexts(self):
+        kept = {()}
+        for context, seen in list(self.after.items()):
+            listed = [(n, self.chance(context[1:], w)) for w, n in seen.items() if n >= 5]
+            rest = seen.total() - sum(n for n, _ in listed), 1 - sum(p for _, p in listed)
+            surprise = sum(n * math.log(n / seen.total() / p) for n, p in [*listed, rest] if n)
+            if listed and surprise >= len(listed):
+                kept.update(context[start:] for start in range(len(context)))
+        return kept
+
     def scores(self, text, contexts=((),)):
         tokens, base, score = [END, *tokens_in(text)], 0, 0
         for place, word in enumerate(tokens[1:], start=1):
@@ -105,6 +116,36 @@ def test_scores_follow_the_longest_context(spark, model, training, contexts):
     np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-9)
 
 
+def assert_plain_scores(spark, model, training, rows):
+    plain = PlainModel([text for _, text in training], depth=4)
+    contexts = plain.contexts()
+    expected = in_order((doc_id, *plain.scores(text, contexts)) for doc_id, text in rows)
+    found = tuples(model.score(texts_table(spark, rows)))
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    np.testing.assert_allclose([row[3:] for row in found], [row[3:] for row in expected], rtol=1e-9)
+
+
+def test_a_telling_context_counts_however_small_its_share(spark):
+    training = list(enumerate(["filler " * 200_000, *["hong kong"] * 5, *["los angeles"] * 4]))
+    model = fit_word_model(texts_table(spark, training))
+    assert_plain_scores(spark, model, training, [(1, "hong kong"), (2, "hong los angeles")])
+
+
+@pytest.mark.parametrize("room, is_sieve_full", [(0, False), (20, False), (40, True)])
+def test_what_does_not_fit_in_a_task_scores_the_same(
+    spark, training, monkeypatch, room, is_sieve_full
+):
+    if is_sieve_full:
+        monkeypatch.setattr(Sieve, "of", lambda *_: Sieve(np.array([255], np.uint8)))
+    monkeypatch.setattr("wayfold.llm.grams._TEXT_BYTES_PER_BUCKET", 3000)
+    monkeypatch.setattr("wayfold.llm.grams._GRAMS_PER_JOIN", 300)
+    training = [*training, *[(0, "")] * 5]
+    model = fit_word_model(texts_table(spark, training), max_in_task=room)
+    assert len(model.alphabet) <= room and model.common_from > 5
+    rows = [*training, (-1, "top of the road"), (-2, "end of the unheard-of hill")]
+    assert_plain_scores(spark, model, training, rows)
+
+
 def test_a_context_stays_only_if_it_tells_more_than_its_suffix(contexts):
     assert {("top", "of", "the"), ("end", "of", "the"), ("of", "the"), ("of",)} <= contexts
     assert not {("top", "of"), ("u", "top"), ("u", "top", "of", "the")} & contexts

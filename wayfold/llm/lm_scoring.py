@@ -1,14 +1,14 @@
 """Scoring texts with a probabilistic suffix tree over words.
 
-The root of the tree knows every word of the training texts. It grows with them, so it stays a
-Spark table. All other nodes concern only what makes up a given share of the tokens, which bounds
-their number whatever the corpus, so they travel with the tasks. Scoring therefore settles common
-words where the text lies, and joins only the rare ones to the root.
+The root of the tree knows every word of the training texts, and the other nodes every context that
+tells enough. Both grow with the texts, so they stay Spark tables. A bounded copy of the commonest
+words and grams travels with the tasks. Scoring settles those where the text lies, and joins all
+others to the tables, so the size of the copy changes no score.
 """
 
 import dataclasses
+import itertools
 import math
-from collections import defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,29 +17,44 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import by_slice, lists_of, slices
+from wayfold.llm.batches import lists_of
 from wayfold.llm.corpus import whole_text
-from wayfold.llm.suffix_tree import Context, Distribution, SuffixStates, SuffixTree
-from wayfold.sources.scratch import materialize
+from wayfold.llm.grams import (
+    PARCEL,
+    Sieve,
+    Tokens,
+    buckets_for,
+    count_grams,
+    over_tokens,
+    packed,
+    sum_terms,
+)
+from wayfold.llm.suffix_tree import ABSENT, PSEUDO_COUNT, SuffixTree, gram_length, tree_table
+from wayfold.session import default_settings
+from wayfold.sources.scratch import materialize, release_shuffles
 
-# The token that closes each text. No word is empty, so none can be mistaken for it.
-END = ""
-# What the root adds to the count of each word, and of one more for all unknown words.
-PSEUDO_COUNT = 0.5
-
-_RARE = -1
 _MIN_COUNT = 5
+# Grams are slow to sort, so partitions that are small enough are joined by hashing.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclasses.dataclass(frozen=True)
 class WordModel:
-    """The ``count`` of every training ``word``, and a tree over the common ones, the alphabet."""
+    """The ``count`` of every training ``word``, and the ``nodes`` of the whole tree.
+
+    The ``alphabet`` and the ``tree`` copy the rows of both with a count of ``common_from`` or more.
+    """
 
     word_counts: DataFrame
+    nodes: DataFrame
     n_tokens: int
     n_distinct: int
+    max_depth: int
+    n_buckets: int
+    common_from: int
     alphabet: pa.Table
     tree: SuffixTree
+    sieve: Sieve
 
     def score(self, docs: DataFrame) -> DataFrame:
         """One row per row of ``docs``, whatever its id: the log10 probability of its whole text.
@@ -49,160 +64,126 @@ class WordModel:
         is just the end token. A model that has seen no text gives every token the chance 1.
         """
         fields = "n_tokens bigint, n_known bigint, weight double, gain double"
-        settle = by_slice(
-            _common_word_scorer(self.alphabet, self.tree),
-            f"{fields}, rare array<struct<word: string, times: bigint>>",
+        scorer = _common_gram_scorer(
+            self.alphabet, self.tree, self.sieve, self.max_depth, self.n_buckets
         )
+        settle = F.arrow_udf(scorer, f"{fields}, rare array<struct<{PARCEL}>>")
         partial = materialize(
             docs.select("doc_id", settle(whole_text()).alias("common")).select(
                 "doc_id", "common.*", F.monotonically_increasing_id().alias("row_no")
             )
         )
-        weight = F.col("times") * F.log10(1 + F.col("count") / PSEUDO_COUNT)
-        rare = (
-            partial.select("row_no", F.inline("rare"))
-            .join(self.word_counts, "word")
-            .groupBy("row_no")
-            .agg(F.sum("times").alias("rare_known"), F.sum(weight).alias("rare_weight"))
+        is_rare = F.col("count") < self.common_from
+        words = self.word_counts.where(is_rare).select(
+            F.col("word").alias("gram"),
+            F.lit(1.0).alias("rare_known"),
+            F.log10(1 + F.col("count") / PSEUDO_COUNT).alias("rare_weight"),
         )
-        unknown = math.log10(_root_chance(0, self.n_tokens, self.n_distinct))
+        gain = F.coalesce("backoff", "lift").alias("rare_gain")
+        gains = self.nodes.where(is_rare).select("gram", gain)
+        terms = words.unionByName(gains, allowMissingColumns=True).fillna(0.0)
+        rare = sum_terms(partial.select("row_no", F.inline("rare")), terms, self.n_buckets)
+        unknown = math.log10(PSEUDO_COUNT / _root_total(self.n_tokens, self.n_distinct))
         base_score = F.col("n_tokens") * unknown + F.col("weight") + F.zeroifnull("rare_weight")
         return partial.join(rare, "row_no", "left").select(
             "doc_id",
             "n_tokens",
-            (F.col("n_known") + F.zeroifnull("rare_known")).alias("n_known"),
+            (F.col("n_known") + F.zeroifnull("rare_known").cast("long")).alias("n_known"),
             base_score.alias("base_score"),
-            (base_score + F.col("gain")).alias("score"),
+            (base_score + F.col("gain") + F.zeroifnull("rare_gain")).alias("score"),
         )
 
 
 def fit_word_model(
-    docs: DataFrame,
-    max_depth: int = 4,
-    min_context_share: float = 5e-5,
-    min_follower_share: float = 5e-7,
-    min_evidence: float = 1.0,
+    docs: DataFrame, max_depth: int = 4, min_evidence: float = 1.0, max_in_task: int = 500_000
 ) -> WordModel:
     """Learn from every ``text``, whose tokens are its words, with A-Z in lower case, and an end.
 
-    The tree grows by a level for each pass over the texts. A context of up to ``max_depth`` tokens
-    is a candidate if it precedes ``min_context_share`` of all tokens. It lists the words with which
-    it makes up ``min_follower_share`` of them, so no level has more entries than one over that
-    share. It stays if it diverges from its parent by ``min_evidence`` nats per listed word; 1 is
-    Akaike's criterion. Repeated rows each count.
+    A context of up to ``max_depth`` tokens lists every word that follows it at least five times,
+    however large the corpus. It stays if it diverges from its parent by ``min_evidence`` nats per
+    listed word; 1 is Akaike's criterion. Repeated rows each count. Up to ``max_in_task`` words
+    and grams are scored without a join.
     """
     texts = docs.select(whole_text().alias("text"))
-    word_counts = materialize(_counted(texts, _words_in, "word string"))
+    spark, n_buckets = docs.sparkSession, buckets_for(texts)
+    # Pairs have little to gain from a sieve of words, and past triples few candidates are left.
+    lengths = range(1, max_depth + 2)
+    grams = level = materialize(count_grams(texts, lengths[:2], _MIN_COUNT, n_buckets))
+    word_counts = grams.where(gram_length() == 1).toDF("word", "count")
     n_tokens, n_distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
-    min_follower = max(_MIN_COUNT, min_follower_share * n_tokens)
-    min_context = max(min_follower, min_context_share * n_tokens)
-    alphabet = word_counts.where(F.col("count") >= min_follower).toArrow().sort_by("word")
-    end = pc.index(alphabet["word"], END).as_py()
-
-    counts = dict(enumerate(alphabet["count"].to_pylist()))
-    root = {symbol: _root_chance(count, n_tokens, n_distinct) for symbol, count in counts.items()}
-    candidates = {(): Distribution(root)}
-    level = {(symbol,): count for symbol, count in counts.items() if count >= min_context}
-    for _ in range(max_depth):
-        if not level:
-            break
-        followers = _followers(texts, alphabet, list(candidates), list(level), min_follower)
-        for context, occurrences in level.items():
-            candidates[context] = candidates[context[1:]].refined(occurrences, followers[context])
-        level = {
-            (*context, symbol): count
-            for context in level
-            for symbol, count in followers[context].items()
-            if count >= min_context and symbol != end
-        }
-    tree = SuffixTree(candidates, min_evidence)
-    return WordModel(word_counts, n_tokens, n_distinct, alphabet, tree)
-
-
-def _root_chance(count: int, n_tokens: int, n_distinct: int) -> float:
-    return (count + PSEUDO_COUNT) / (n_tokens + PSEUDO_COUNT * (n_distinct + 1))
-
-
-def _tokens(texts: pa.Array) -> pa.ListArray:
-    trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts.cast(pa.string())))
-    # Splitting leaves an empty token after a closing space, and one for an empty text.
-    closing = pc.if_else(pc.equal(trimmed, ""), "", " ")
-    return pc.ascii_split_whitespace(pc.binary_join_element_wise(trimmed, closing, ""))
-
-
-def _symbols(tokens: pa.ListArray, alphabet: pa.Table) -> np.ndarray:
-    return pc.index_in(tokens.values, alphabet["word"]).fill_null(_RARE).to_numpy()
-
-
-def _words_in(texts: pa.Array) -> pa.Table:
-    return pa.table({"word": _tokens(texts).values})
-
-
-def _tallied(rows: pa.Table) -> pa.Table:
-    """The different rows, each with the number of ``times`` it occurs."""
-    tallies = rows.group_by(rows.column_names, use_threads=False).aggregate([([], "count_all")])
-    return tallies.rename_columns({"count_all": "times"})
-
-
-def _counted(texts: DataFrame, events: Callable[[pa.Array], pa.Table], schema: str) -> DataFrame:
-    """The ``count``, over all texts, of each row that ``events`` makes of them."""
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"]):
-                yield from _tallied(events(part)).to_batches()
-
-    tallies = texts.mapInArrow(tally, f"{schema}, times bigint")
-    return tallies.groupBy(*tallies.columns[:-1]).agg(F.sum("times").alias("count"))
-
-
-def _followers(
-    texts: DataFrame,
-    alphabet: pa.Table,
-    shorter: list[Context],
-    level: list[Context],
-    min_count: float,
-) -> dict[Context, dict[int, int]]:
-    """How often each symbol follows each context of the level, if at least ``min_count`` times."""
-    states, first = SuffixStates(shorter + level), len(shorter)
-
-    def events(part: pa.Array) -> pa.Table:
-        symbols = _symbols(_tokens(part), alphabet)
-        context = states.longest(symbols) - first
-        counts = (context >= 0) & (symbols != _RARE)
-        return pa.table({"context": context[counts], "symbol": symbols[counts]})
-
-    counted = _counted(texts, events, "context int, symbol int")
-    frequent = counted.where(F.col("count") >= min_count).toArrow()
-    followers = defaultdict(dict)
-    for context, symbol, count in zip(*(column.to_numpy().tolist() for column in frequent.columns)):
-        followers[level[context]][symbol] = count
-    return followers
-
-
-def _common_word_scorer(alphabet: pa.Table, tree: SuffixTree) -> Callable[[pa.Array], pa.Array]:
-    """Sums up each text's common words and lists its rare ones.
-
+    for some in filter(None, [lengths[2:3], *itertools.batched(lengths[3:], 2)]):
+        release_shuffles(spark)
+        shorter = Sieve.of(level.where(gram_length() == some[0] - 1), n_buckets)
+        level = materialize(count_grams(texts, some, _MIN_COUNT, n_buckets, shorter))
+        grams = grams.union(level)
+    release_shuffles(spark)
+    with default_settings(spark, _HASH_JOINS):
+        nodes = tree_table(grams, _root_total(n_tokens, n_distinct), min_evidence)
+
+    longer = nodes.where(gram_length() > 1)
+    counts = word_counts.select("count").union(longer.select("count"))
+    common_from = _least_count_to_fit(counts, max_in_task)
+    is_common = F.col("count") >= common_from
+    alphabet = word_counts.where(is_common).toArrow().sort_by("word")
+    tree = SuffixTree(alphabet["word"], nodes.where(is_common).drop("count").toArrow())
+    release_shuffles(spark)
+    sizes = n_tokens, n_distinct, max_depth, n_buckets, common_from
+    return WordModel(word_counts, nodes, *sizes, alphabet, tree, Sieve.of(longer, n_buckets))
+
+
+def _root_total(n_tokens: int, n_distinct: int) -> float:
+    return n_tokens + PSEUDO_COUNT * (n_distinct + 1)
+
+
+def _least_count_to_fit(counts: DataFrame, room: int) -> int:
+    """The least ``count`` that no more rows reach than there is room for."""
+    histogram = counts.groupBy("count").agg(F.count("*")).collect()
+    for count, n_rows in sorted(histogram, reverse=True):
+        room -= n_rows
+        if room < 0:
+            return count + 1
+    return 0
+
+
+def _common_gram_scorer(
+    alphabet: pa.Table, tree: SuffixTree, sieve: Sieve, max_depth: int, n_buckets: int
+) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Sums up each text's common words and grams, and packs the rare ones that may matter.
+
+    The first text of a slice carries the parcels of all its texts.
     A word's weight is the log10 of how much likelier the root finds it than an unknown word.
     """
     weights = np.log10(1 + alphabet["count"].to_numpy() / PSEUDO_COUNT)
 
-    def settle(texts: pa.Array) -> pa.Array:
-        tokens = _tokens(texts)
-        symbols, text_no = _symbols(tokens, alphabet), tokens.value_parent_indices().to_numpy()
-        is_rare = symbols == _RARE
-        rare = pa.table({"text_no": text_no[is_rare], "word": tokens.values.filter(is_rare)})
-        rare = _tallied(rare).sort_by("text_no")
-        listed = pc.make_struct(rare["word"], rare["times"], field_names=["word", "times"])
-        listed = listed.combine_chunks()
-        common, n_texts = text_no[~is_rare], len(texts)
+    def rare_grams(tokens: Tokens, settled: np.ndarray) -> pa.Table:
+        ends, tallies = np.arange(len(tokens)), []
+        for length in range(1, max_depth + 2):
+            if length > 1:
+                ends = tokens.in_one_text(ends, length)
+                ends = ends[sieve.passes(tokens.hashes(ends, length))]
+            unsettled = ends[settled[ends] < length]
+            tallies.append(tokens.tally(unsettled, length, n_buckets, by_text=True))
+        return packed(pa.concat_tables(tallies))
+
+    def settle(tokens: Tokens) -> pa.Array:
+        symbols = pc.index_in(tokens.words, alphabet["word"]).fill_null(ABSENT).to_numpy()
+        symbols, text_no, n_texts = symbols[tokens.codes], tokens.text_no, tokens.n_texts
+        gains, settled = tree.match(symbols)
+        rare = rare_grams(tokens, settled)
+        columns = [column.combine_chunks() for column in rare.columns]
+        parcels = pa.StructArray.from_arrays(columns, rare.column_names)
+        is_common = symbols != ABSENT
+        common = text_no[is_common]
         fields = {
             "n_tokens": np.bincount(text_no),
             "n_known": np.bincount(common, minlength=n_texts),
-            "weight": np.bincount(common, weights[symbols[~is_rare]], n_texts).astype(float),
-            "gain": np.bincount(text_no, tree.log_gains(symbols)),
-            "rare": lists_of(np.bincount(rare["text_no"].to_numpy(), minlength=n_texts), listed),
+            "weight": np.bincount(common, weights[symbols[is_common]], n_texts).astype(float),
+            "gain": np.bincount(text_no, gains),
+            "rare": lists_of(np.pad([len(parcels)], (0, n_texts - 1)), parcels),
         }
         return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
-    return settle
+    def settle_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return over_tokens(settle, batches)
+
+    return settle_all

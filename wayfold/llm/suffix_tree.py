@@ -1,96 +1,152 @@
-"""A probabilistic suffix tree over numbered symbols (Ron, Singer and Tishby, 1996)."""
+"""A probabilistic suffix tree (Ron, Singer and Tishby, 1996), as a table of grams.
 
-import dataclasses
-import math
-from collections.abc import Iterable
+A context lists the words that often follow it, smoothed by absolute discounting. Any other word
+has a fixed multiple, the backoff, of its chance in the parent, which lacks the oldest token. So in
+logarithms a token's gain over the root is a plain sum: the ``backoff`` of each context before it,
+and the ``lift`` over that of each listed gram that it ends. The terms can be looked up apart.
+"""
+
+import itertools
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-# Symbols in the order of the text. A context's parent lacks the first, oldest one.
-Context = tuple[int, ...]
+from wayfold.sources.scratch import materialize
 
 DISCOUNT = 0.75
+# What the root adds to the count of each word, and of one more for all unknown words.
+PSEUDO_COUNT = 0.5
+# In place of the number of a word or gram that a tree in memory does not hold.
+ABSENT = -1
 
 
-@dataclasses.dataclass(frozen=True)
-class Distribution:
-    """What follows a context: the chances of the symbols that often do.
+def tree_table(grams: DataFrame, root_total: float, min_evidence: float) -> DataFrame:
+    """The ``gram``, ``count``, ``backoff`` and ``lift`` of the tree's contexts and listed grams.
 
-    Any other symbol has ``backoff`` times its chance in the parent. ``evidence`` is the context's
-    count times the divergence of its raw counts from the parent, in nats per listed symbol.
+    ``grams`` has the ``count`` of each frequent ``gram``, single words included. The contexts are
+    those with ``min_evidence``, and all their suffixes. Evidence is a context's count times the
+    divergence of its raw counts from the parent, in nats per listed word. A gram has a row for
+    each of the two terms that applies to it, in which the other is null.
     """
+    count, length = F.col("count"), gram_length()
+    suffixes = grams.select(F.col("gram").alias("suffix"), count.alias("suffix_count"))
+    longer = grams.where(length > 1).withColumn("suffix", _cut(1 - length))
+    listed = materialize(longer.join(suffixes, "suffix").drop("suffix"))
+    words = grams.where(length == 1).withColumn("suffix_count", F.lit(root_total))
+
+    context = _cut(length - 1).alias("context")
+    in_parent = F.col("suffix_count") + F.when(length == 2, PSEUDO_COUNT).otherwise(-DISCOUNT)
+    followers = listed.groupBy(context).agg(
+        F.count("*").alias("n_listed"),
+        F.sum(count).alias("followed"),
+        F.sum(in_parent).alias("in_parent"),
+        F.sum(count * F.log(count / in_parent)).alias("surprise"),
+    )
+    scale, rest = F.col("suffix_count") / count, count - F.col("followed")
+    expected_rest = (F.col("suffix_count") - F.col("in_parent")) / scale
+    surprise = (
+        F.col("surprise")
+        + F.col("followed") * F.log(scale)
+        + F.when(rest > 0, rest * F.log(rest / expected_rest)).otherwise(0)
+    )
+    candidates = materialize(
+        followers.join(listed.unionByName(words), F.col("context") == F.col("gram")).select(
+            "gram",
+            "count",
+            scale.alias("scale"),
+            F.log10((rest + DISCOUNT * F.col("n_listed")) / expected_rest).alias("backoff"),
+            (surprise / F.col("n_listed") >= min_evidence).alias("is_telling"),
+        )
+    )
+    endings = F.explode(F.transform(F.sequence(F.lit(1), length), lambda n: _cut(-n)))
+    needed = candidates.where("is_telling").select(endings.alias("gram")).distinct()
+    contexts = materialize(candidates.join(needed, "gram", "left_semi"))
+
+    lift = F.log10((count - DISCOUNT) / in_parent * F.col("scale")) - F.col("backoff")
+    lifts = (
+        listed.select("*", context)
+        .join(contexts.select(F.col("gram").alias("context"), "scale", "backoff"), "context")
+        .select("gram", "count", lift.alias("lift"))
+    )
+    backoffs = contexts.select("gram", "count", "backoff")
+    return backoffs.unionByName(materialize(lifts), allowMissingColumns=True)
+
+
+def gram_length() -> Column:
+    """The number of tokens in the ``gram``."""
+    return F.octet_length("gram") - F.octet_length(F.replace("gram", F.lit(" "))) + 1
 
-    chances: dict[int, float]
-    backoff: float = 1.0
-    evidence: float = 0.0
 
-    def refined(self, occurrences: int, followers: dict[int, int]) -> "Distribution":
-        """The distribution after a child of this context, smoothed by absolute discounting."""
-        chances = {symbol: (count - DISCOUNT) / occurrences for symbol, count in followers.items()}
-        rest_in_parent = 1 - math.fsum(self.chances[symbol] for symbol in followers)
-        outcomes = [(count, self.chances[symbol]) for symbol, count in followers.items()]
-        outcomes.append((occurrences - sum(followers.values()), rest_in_parent))
-        surprise = math.fsum(n * math.log(n / occurrences / chance) for n, chance in outcomes if n)
-        backoff = (1 - math.fsum(chances.values())) / rest_in_parent
-        return Distribution(chances, backoff, surprise / max(len(followers), 1))
+class SuffixTree:
+    """Rows of a :func:`tree_table` in memory, which must include the suffixes of each.
 
+    A word's symbol, and its node, is its place in ``words``. Longer grams are the further nodes.
+    """
 
-class SuffixStates:
-    """Numbers contexts, which begin with the empty one and include the parent of each."""
+    def __init__(self, words: pa.ChunkedArray, rows: pa.Table):
+        tokens = pc.split_pattern(rows["gram"].combine_chunks(), " ")
+        symbols = pc.index_in(tokens.flatten(), words).to_numpy()
+        lengths = tokens.value_lengths().to_numpy()
+        stops = np.cumsum(lengths)
+        nodes, n_nodes = symbols[stops - 1], len(words)
+        self._n_words = len(words)
+        self._levels: list[tuple[int, pd.Index]] = []
+        for length in range(2, lengths.max(initial=1) + 1):
+            going = np.flatnonzero(lengths >= length)
+            places, pairs = pd.factorize(_pair(nodes[going], symbols[stops[going] - length]))
+            nodes[going] = n_nodes + places
+            self._levels.append((n_nodes, pd.Index(pairs)))
+            n_nodes += len(pairs)
+        self._contexts = nodes[rows["backoff"].is_valid().to_numpy()]
+        self._backoffs = np.bincount(nodes, rows["backoff"].fill_null(0).to_numpy(), n_nodes)
+        self._lifts = np.bincount(nodes, rows["lift"].fill_null(0).to_numpy(), n_nodes)
+
+    @property
+    def contexts(self) -> list[tuple[int, ...]]:
+        """The symbols of each context, in the order of the text."""
+        grams = [(symbol,) for symbol in range(self._n_words)]
+        for pair in itertools.chain(*(pairs for _, pairs in self._levels)):
+            suffix, oldest = divmod(pair, 1 << 32)
+            grams.append((oldest, *grams[suffix]))
+        return sorted([(), *(grams[node] for node in self._contexts)])
 
-    def __init__(self, contexts: Iterable[Context]):
-        number = {context: state for state, context in enumerate(contexts)}
-        self.parents = np.array([number[context[1:]] for context in number])
-        oldest = np.array([context[0] if context else -1 for context in number])
-        self._children = pd.Index(_pair(self.parents, oldest))
+    def log_gains(self, symbols: np.ndarray) -> np.ndarray:
+        """By how much the grams held here raise each symbol's log10 chance over the root's."""
+        return self.match(symbols)[0]
 
-    def longest(self, symbols: np.ndarray) -> np.ndarray:
-        """For each symbol, the state of the longest context that ends just before it.
+    def match(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The :meth:`log_gains`, and the length of the longest held gram that each symbol ends.
 
         The symbols are whole texts, each closed by an end mark. That also stands for the start
         of the next text, or of the first, and no context reaches back past it.
         """
-        states, going, depth = np.zeros(len(symbols), np.int32), np.arange(len(symbols)), 1
-        while len(going):
-            child = self._children.get_indexer(_pair(states[going], symbols[going - depth]))
-            going, depth = going[child > 0], depth + 1
-            states[going] = child[child > 0]
-        return states
-
-
-class SuffixTree:
-    """The candidate contexts with at least ``min_evidence``, and all their suffixes."""
-
-    def __init__(self, candidates: dict[Context, Distribution], min_evidence: float):
-        telling = [
-            context for context, after in candidates.items() if after.evidence >= min_evidence
-        ]
-        self.contexts = sorted({(), *(c[start:] for c in telling for start in range(len(c)))})
-        self._states = SuffixStates(self.contexts)
-        self._log_backoffs = np.log10([candidates[context].backoff for context in self.contexts])
-        root = candidates[()].chances
-        gains = {
-            (state << 32) + symbol: math.log10(chance / root[symbol])
-            for state, context in enumerate(self.contexts[1:], start=1)
-            for symbol, chance in candidates[context].chances.items()
-        }
-        self._listed = pd.Index(list(gains), dtype=np.int64)
-        self._gains = np.array(list(gains.values()))
-
-    def log_gains(self, symbols: np.ndarray) -> np.ndarray:
-        """By how much its longest context raises each symbol's log10 chance over the root's."""
-        states, gains = self._states.longest(symbols), np.zeros(len(symbols))
-        going = np.flatnonzero(states)
-        while len(going):
-            entry = self._listed.get_indexer(_pair(states[going], symbols[going]))
-            gains[going[entry >= 0]] += self._gains[entry[entry >= 0]]
-            going = going[entry < 0]
-            gains[going] += self._log_backoffs[states[going]]
-            states[going] = self._states.parents[states[going]]
-            going = going[states[going] > 0]
-        return gains
-
-
-def _pair(states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-    return (states.astype(np.int64) << 32) + symbols
+        lifts, backoffs = np.zeros((2, len(symbols)))
+        lengths = np.zeros(len(symbols), np.int32)
+        for ends, nodes in self._walk(symbols):
+            lifts[ends] += self._lifts[nodes]
+            backoffs[ends] += self._backoffs[nodes]
+            lengths[ends] += 1
+        return lifts + np.roll(backoffs, 1), lengths
+
+    def _walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        ends = np.flatnonzero(symbols != ABSENT)
+        nodes = symbols[ends]
+        yield ends, nodes
+        for back, (first, pairs) in enumerate(self._levels, start=1):
+            places = pairs.get_indexer(_pair(nodes, symbols[ends - back]))
+            ends, nodes = ends[places != ABSENT], first + places[places != ABSENT]
+            yield ends, nodes
+
+
+def _cut(n_tokens: Column) -> Column:
+    """So many tokens from the start of the ``gram``, or if negative from its end."""
+    return F.call_function("substring_index", F.col("gram"), F.lit(" "), n_tokens)
+
+
+def _pair(nodes: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+    return (nodes.astype(np.int64) << 32) + symbols
