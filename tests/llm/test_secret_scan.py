@@ -32,11 +32,22 @@ LINKS = {
         f"😀 {ACCESS}\n{OPAQUE}",
         [("access", ACCESS, True), ("opaque", OPAQUE, True)],
     ),
-    "just within reach": (
+    "far apart in one paragraph": (
         f"{OPAQUE}{' ' * 200}{ACCESS}",
         [("opaque", OPAQUE, True), ("access", ACCESS, True)],
     ),
-    "just out of reach": (f"{OPAQUE}{' ' * 201}{ACCESS}", [("access", ACCESS, False)]),
+    "farther apart in one paragraph": (
+        f"{OPAQUE}{' ' * 201}{ACCESS}",
+        [("opaque", OPAQUE, True), ("access", ACCESS, True)],
+    ),
+    "at both ends of a long section": (
+        "[db]\nDB_USER=app\n" + "retries=3\n" * 5000 + "DB_PASS=s3cr3t!\n[other]\nuser=ann",
+        [("login", "app", True), ("passphrase", "s3cr3t!", True)],
+    ),
+    "a long token between an access id and its key": (
+        f"{ACCESS}\naws_session_token={'x' * 900}\naws_secret_access_key = {OPAQUE}",
+        [("access", ACCESS, True), ("assign", "x" * 900, True), ("opaque", OPAQUE, True)],
+    ),
     "in another paragraph": (f"{ACCESS}\r\n\r\n{OPAQUE}", [("access", ACCESS, False)]),
     "in another section": ("[one]\nuser=ann\n[two]\npwd=x1", []),
     "two secrets": (f"{HEX} {OPAQUE}", [("hex", HEX, False)]),

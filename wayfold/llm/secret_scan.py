@@ -3,7 +3,7 @@
 A credential has up to three parts: an identifier, a secret and the endpoint that takes them.
 Some parts are unmistakable, and are always reported. Others, such as a user name, a host or a
 random-looking word, are everywhere; they are reported only if an interval join finds a
-complementary part nearby in the same scope. No scope leaves its text, so nothing is shuffled.
+complementary part anywhere in the same scope. No scope leaves its text, so nothing is shuffled.
 """
 
 import bisect
@@ -97,21 +97,21 @@ STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_stro
 _LINK = re.compile(r"://[^\s?#]+")
 
 
-def find_secrets(docs: DataFrame, reach: int = 200) -> DataFrame:
+def find_secrets(docs: DataFrame) -> DataFrame:
     """The rows with ``findings``: the credential parts in the whole ``text``, in order of start.
 
     Each has a ``kind``, a ``role``, and the ``start`` and exclusive ``end`` of its value in code
-    points. It is ``linked`` if a complementary part lies within ``reach`` code points in the same
-    paragraph or section: for a secret an identifier or an endpoint, and for those a secret. Weak
-    parts are reported only if linked, and never where a strong one covers them. A null text has
-    no findings, and a column of that name is replaced.
+    points. It is ``linked`` if a complementary part lies anywhere in the same paragraph or section:
+    for a secret an identifier or an endpoint, and for those a secret. Weak parts are reported only
+    if linked, and never where a strong one covers them. A null text has no findings, and a column
+    of that name is replaced.
     """
     # Only a secret or a strong part can lead to a finding, and one quick scan rules both out.
     anything = "|".join(d.pattern for d in DETECTORS if d.is_strong or d.role == SECRET)
 
     def scan(texts: pa.Array) -> pa.Array:
         suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, None).to_pylist()
-        found = [_findings(text, reach) if text else [] for text in suspects]
+        found = [_findings(text) if text else [] for text in suspects]
         return pa.array(found, pa.list_(_FINDING))
 
     fields = "kind: string, role: string, start: bigint, end: bigint, linked: boolean"
@@ -136,7 +136,7 @@ class _Intervals:
         return self.cover(end, start)
 
 
-def _findings(text: str, reach: int) -> list[tuple]:
+def _findings(text: str) -> list[tuple]:
     parts = _candidates(text)
     secrets = _Intervals(part for part in parts if part.detector.role == SECRET)
     others = _Intervals(part for part in parts if part.detector.role != SECRET)
@@ -144,7 +144,7 @@ def _findings(text: str, reach: int) -> list[tuple]:
     findings = []
     for start, end, detector in sorted(parts, key=lambda part: part.start):
         scope = bisect.bisect_right(breaks, start)
-        around = max(start - reach, breaks[scope - 1] + 1), min(end + reach, breaks[scope])
+        around = breaks[scope - 1] + 1, breaks[scope]
         is_linked = (others if detector.role == SECRET else secrets).touch(*around)
         if is_linked or detector.is_strong:
             findings.append((detector.kind, detector.role, start, end, is_linked))
