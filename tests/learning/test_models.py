@@ -158,6 +158,21 @@ def test_unlabeled_tracks_are_cut_where_their_mode_changes(spark, tmp_path):
         assert tuples(cut_into_legs(banded, saved, piece_points).select(*columns)) == legs
 
 
+def test_every_change_of_mode_is_counted_among_very_many_labels(spark, tmp_path):
+    rng, tables, labels = random.Random(11), Tables(), []
+    for start in range(0, 60_000, 5000):
+        tables.track("teacher", None, journey(rng, start, [("walk", 30), ("car", 30)]))
+        labels += [
+            label_line(start, start + 300, "walk"),
+            label_line(start + 301, start + 600, "car"),
+        ]
+    tables.labels("teacher", labels)
+    tables.labels("trackless", [label_line(0, 1, "bus"), *[""] * 200_000])
+    split_mixed_mode_tracks(spark, tables.write(tmp_path / "data"), target=str(tmp_path))
+    changes = spark.read.parquet(f"{tmp_path}/model").where("before = 'walk' AND mode = 'car'")
+    assert changes.agg(F.sum("count")).first()[0] == 12
+
+
 def test_the_last_of_three_hundred_modes_can_make_a_leg(spark):
     counts = [(f"mode {n:03}", f"mode {n:03}", 30 if n == 299 else 5, 400 - n) for n in range(300)]
     chain = ModeChain.from_counts(

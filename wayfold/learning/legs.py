@@ -113,18 +113,16 @@ def cut_into_legs(
 
 
 def split_mixed_mode_tracks(
-    spark: SparkSession, data_dir: str, *, max_labels: int = 100_000, target: str | None = None
+    spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Learn from interval labels how modes move and change, and cut every track into legs.
 
     A track in one mode is one leg. If no label covers any point, every track is one leg
-    without a mode. The model learns every mode in a repeatable sample of at most ``max_labels``
-    label lines. ``target`` receives the ``model``.
+    without a mode. The model is counted from all label lines. ``target`` receives the ``model``.
     """
     target = target or new_folder(spark, "leg-model")
     owners = read_owners(spark, data_dir)
     banded = materialize(with_speed_bands(read_points(spark, data_dir)).join(owners, "activity_id"))
-    labels = read_table(spark, data_dir, "label_lines").orderBy(F.xxhash64("user_id", "line_no"))
-    counts = count_examples(banded, labels.limit(max_labels))
+    counts = count_examples(banded, read_table(spark, data_dir, "label_lines"))
     chain = ModeChain.from_counts(save(counts, f"{target}/model"))
     return owners.join(cut_into_legs(banded, chain), "activity_id")
