@@ -2,7 +2,7 @@
 
 Adaptive execution splits a hot key's join over many tasks, but only in the plainest case:
 both sides come straight from a shuffle, and the next step does not rely on the join's
-partitioning. These two helpers bring the common plans into that shape.
+partitioning. These helpers bring the common plans into that shape.
 """
 
 from collections.abc import Sequence
@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from wayfold.sources.scratch import materialize
 
+# So many hashes take some 100 MB as a broadcast.
+MAX_BROADCAST_KEYS = 4_000_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
@@ -28,3 +31,15 @@ def aggregate_after_join(joined: DataFrame, keys: Sequence[str], *aggregates: Co
     """Group by keys that include the join's, without tying the join to one task per key."""
     grouped = joined.groupBy(F.struct(*keys).alias("group")).agg(*aggregates)
     return grouped.select("group.*", *grouped.columns[1:])
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The rows without most of those whose keys are not ``wanted``, ahead of a join on the keys.
+
+    This takes no shuffle, and so keeps wide rows out of the join's. With too many keys to
+    broadcast, all rows stay.
+    """
+    if wanted.count() > MAX_BROADCAST_KEYS:
+        return rows
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
