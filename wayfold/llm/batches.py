@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,14 @@ def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
         yield values[start:stop]
 
 
+def row_slices(rows: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
+    """The rows, cut where the :func:`slices` of one of their columns end."""
+    start = 0
+    for values in slices(rows[column], limit):
+        yield rows.slice(start, len(values))
+        start += len(values)
+
+
 def by_slice(
     compute: Callable[[pa.Array], pa.Array], result_type: str, limit: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
@@ -47,3 +56,9 @@ def members_of(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For consecutive runs of these sizes, each member's run and its place in that run."""
     run = np.repeat(np.arange(len(sizes)), sizes)
     return run, np.arange(len(run)) - offsets_of(sizes)[run]
+
+
+def hashes_of(texts: pa.Array) -> np.ndarray:
+    """A 64-bit hash of each text's bytes."""
+    values = texts.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values), np.uint64, len(values))
