@@ -56,8 +56,8 @@ class BpeTokenizer:
         self._word = regex.compile(splitter["pattern"]["Regex"])
         library = Tokenizer.from_file(str(path))
         self._normalizer, self._splitter = library.normalizer, library.pre_tokenizer[0]
-        self._inner_bytes = np.array([ids[c] for c in _byte_characters()], np.int32)
-        self._last_bytes = np.array([ids[c + word_end] for c in _byte_characters()], np.int32)
+        self._inner_bytes = np.array([ids[c] for c in byte_characters()], np.int32)
+        self._last_bytes = np.array([ids[c + word_end] for c in byte_characters()], np.int32)
         self._rules = MergeRules(
             np.array([(ids[a], ids[b], ids[a + b]) for a, b in model["merges"]])
         )
@@ -132,7 +132,7 @@ def _encode_parts(wholes: pa.ListArray, encode: Callable[[pa.Array], pa.ListArra
     return pa.ListArray.from_arrays(ids.offsets.take(wholes.offsets), ids.values)
 
 
-def _byte_characters() -> list[str]:
+def byte_characters() -> list[str]:
     """How a vocabulary spells each byte: as itself if that is visible, else from U+0100 on."""
     spare = map(chr, range(256, 512))
     return [c if c.isprintable() and c != " " else next(spare) for c in map(chr, range(256))]
