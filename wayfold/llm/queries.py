@@ -1,16 +1,20 @@
-"""Each operator applied to a whole corpus folder, with one row of figures per document or page."""
+"""Each operator applied to a whole corpus folder, with figures per document, page or source."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.llm.alignment import Aligner, with_link_support
 from wayfold.llm.bpe import BpeTokenizer
 from wayfold.llm.corpus import is_held_out, read_corpus_table
+from wayfold.llm.divergence import audit_sources
 from wayfold.llm.exact_dedup import exact_duplicates
 from wayfold.llm.language_id import fit_language_model
 from wayfold.llm.lm_scoring import fit_word_model
+from wayfold.llm.minhash import minhash_duplicates
 from wayfold.llm.mixing import Mixture, cycled_weights, mix_sources
 from wayfold.llm.quality import fit_quality_filter
 from wayfold.llm.secret_scan import STRONG_KINDS, find_secrets
+from wayfold.llm.shingles import Resemblance
 from wayfold.llm.simhash import near_duplicates
 from wayfold.llm.suffix_dedup import remove_repeated_passages
 from wayfold.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
@@ -140,5 +144,32 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.judge(docs).select("doc_id", *counts, "base_failed", "kept", "rule")
 
 
+def minhash_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component of near copies, which share four fifths of their word pairs."""
+    found = minhash_duplicates(_documents(spark, data_dir), Resemblance(shingle_words=2))
+    return found.drop("row_key")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each source of each language, how far every other is, and its ten most telling terms."""
+    audit = audit_sources(_documents(spark, data_dir, "lang", "source"))
+
+    def part(name: str, rows: DataFrame, item: str) -> DataFrame:
+        described = F.lit(name).alias("part"), F.col(item).alias("item")
+        return rows.select("lang", "source", *described, "value", "rank")
+
+    terms = part("term", audit.distinctive_terms(), "term")
+    return part("pair", audit.distances(), "other").union(terms)
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level tokens and pieces line up, and how usual their links are."""
+    summaries = Aligner().summaries(_documents(spark, data_dir))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    supported = with_link_support(summaries.withColumn("groups_sha256", digest).drop("groups"))
+    counts = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
+    return supported.select("doc_id", *counts, "groups_sha256", "n_overlaps")
+
+
 def _documents(spark: SparkSession, data_dir: str, *more: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text", *more)
