@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from wayfold.sources.scratch import materialize
 
-# So many hashes take some 100 MB as a broadcast.
-MAX_BROADCAST_KEYS = 4_000_000
+# So many hashes take some 40 MB as a broadcast.
+MAX_BROADCAST_KEYS = 500_000
 
 
 def join_summary(
