@@ -1,5 +1,6 @@
 """Working through Arrow batches in slices, so that a task's memory does not follow the batch."""
 
+import contextlib
 import itertools
 from collections.abc import Callable, Iterator
 
@@ -7,16 +8,26 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.session import default_settings
+
 SLICE_BYTES = 8 << 20
 
 
+def small_batches(spark: SparkSession, limit: int) -> contextlib.AbstractContextManager:
+    """Have the jobs of a block hand Python about ``limit`` bytes at a time, unless set otherwise.
+
+    On its way a batch is copied several times outside the heap, which no slicing can undo.
+    """
+    return default_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(limit)})
+
+
 def slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """Runs of whole texts, or lists, with about ``limit`` bytes, or elements, in each run."""
     measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
-    run = np.cumsum(measure(values).fill_null(0).to_numpy(), dtype=np.int64) // limit
+    run = offsets_of(measure(values).fill_null(0).to_numpy())[:-1] // limit
     starts = np.flatnonzero(np.diff(run, prepend=-1))
     for start, stop in itertools.pairwise([*starts, len(values)]):
         yield values[start:stop]

@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import by_slice
+from wayfold.llm.batches import by_slice, small_batches
 from wayfold.llm.corpus import kept_rows, row_identity, seniority, whole_text
 from wayfold.llm.shingles import MINIMUM, Resemblance, ShingleSets
 from wayfold.llm.stars import star_components
@@ -53,7 +53,8 @@ def minhash_duplicates(
     row_key, row_no = row_identity(docs)
     weight = (F.octet_length(whole_text()) + _MEMBER_BYTES).alias("weight")
     sketched = docs.select(row_key, row_no, weight, _sketch(whole_text(), resemblance))
-    rows = materialize(sketched.select("row_key", "row_no", "weight", "sketch.*"))
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        rows = materialize(sketched.select("row_key", "row_no", "weight", "sketch.*"))
 
     member = F.struct(F.col("row_no").alias("node"), "row_key", "weight", "n_shingles", "signature")
     classes = materialize(
