@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import by_slice, lists_of, offsets_of
+from wayfold.llm.batches import by_slice, lists_of, offsets_of, small_batches
 from wayfold.llm.sparse import Csr
 from wayfold.llm.vocabularies import ByteLevelVocabulary, PieceVocabulary, Vocabulary, chunks_of
 from wayfold.operators.hot_keys import join_summary
@@ -25,7 +25,7 @@ from wayfold.sources.scratch import materialize
 MAX_BROADCAST_PAIRS = 500_000
 
 # A byte of text takes some fifty while it is aligned.
-_SLICE_BYTES = 3 << 20
+_SLICE_BYTES = 2 << 20
 _ID_BITS = 32
 _SUMMARY = (
     "n_a bigint, n_b bigint, n_groups bigint, n_overlaps bigint, n_links bigint, groups string, "
@@ -124,7 +124,8 @@ def with_link_support(summaries: DataFrame, max_broadcast: int = MAX_BROADCAST_P
     and ``count_sum`` adds up their ``n_docs``. The commonest pairs, which are the hot keys, are
     broadcast up to ``max_broadcast``. All others are joined, so the bound changes no result.
     """
-    rows = materialize(summaries.withColumn("row_no", F.monotonically_increasing_id()))
+    with small_batches(summaries.sparkSession, _SLICE_BYTES):
+        rows = materialize(summaries.withColumn("row_no", F.monotonically_increasing_id()))
     counts = materialize(pair_counts(rows).select("pair", "n_docs", "is_best"))
     links = rows.select("row_no", "times", F.posexplode("pairs").alias("place", "pair"))
     links = links.select("row_no", "pair", F.get("times", "place").alias("times"))

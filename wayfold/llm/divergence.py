@@ -41,7 +41,7 @@ class SourceAudit:
     sources: DataFrame
     langs: DataFrame
 
-    def distances(self, panel_sources: int = 256, cell_postings: int = 250_000) -> DataFrame:
+    def distances(self, panel_sources: int = 256, cell_postings: int = 50_000) -> DataFrame:
         """Each ``source`` of a ``lang`` with each ``other``: their ``value``, and its ``rank``.
 
         The farthest comes first, and ties go by name. Without kept terms, all values are 0.

@@ -7,8 +7,8 @@ import numpy as np
 
 from wayfold.llm.batches import offsets_of
 
-# The rows of a product are formed so many terms at a time.
-_TERMS_PER_STEP = 1 << 16
+# The rows of a product are formed so many terms at a time, within the processor's cache.
+_TERMS_PER_STEP = 1 << 14
 
 
 @dataclasses.dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Csr:
     def of_runs(cls, sizes: np.ndarray) -> "Csr":
         """The incidence of consecutive runs of these sizes, the rows, and their members."""
         bounds = offsets_of(sizes)
-        return cls(bounds, np.arange(bounds[-1]), np.ones(bounds[-1], np.int64), bounds[-1])
+        return cls(bounds, np.arange(bounds[-1]), np.broadcast_to(1, bounds[-1]), bounds[-1])
 
     @classmethod
     def of_entries(
@@ -32,15 +32,17 @@ class Csr:
     ) -> "Csr":
         """The matrix of entries in any order. Those in one place add up."""
         height, width = shape
-        places = rows.astype(np.int64) * width + columns
+        places = rows * np.int64(width) + columns
         values = np.broadcast_to(values, places.shape)
         if (places[1:] < places[:-1]).any():
             order = np.argsort(places)
-            places, values = places[order], values[order]
-        firsts = np.flatnonzero(np.diff(places, prepend=-1))
-        rows, columns = np.divmod(places[firsts], max(width, 1))
-        bounds = offsets_of(np.bincount(rows, minlength=height))
-        return cls(bounds, columns, np.add.reduceat(values, firsts), width)
+            places, rows, columns, values = (a[order] for a in (places, rows, columns, values))
+        is_first = np.ones(len(places), bool)
+        np.not_equal(places[1:], places[:-1], out=is_first[1:])
+        if not is_first.all():
+            firsts = np.flatnonzero(is_first)
+            rows, columns, values = rows[firsts], columns[firsts], np.add.reduceat(values, firsts)
+        return cls(offsets_of(np.bincount(rows, minlength=height)), columns, values, width)
 
     @property
     def sizes(self) -> np.ndarray:

@@ -20,7 +20,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import hashes_of, lists_of, members_of, offsets_of, row_slices
+from wayfold.llm.batches import (
+    hashes_of,
+    lists_of,
+    members_of,
+    offsets_of,
+    row_slices,
+    small_batches,
+)
 from wayfold.session import spread, task_count
 from wayfold.sources.scratch import Revisions
 
@@ -63,12 +70,13 @@ def term_frequencies(
             yield _runs(block, n_shards, run=TaskContext.get().partitionId() << 32 | number)
 
     columns = (F.coalesce(name, F.lit("")).alias(name) for name in ("lang", "source", "text"))
-    pages = passes.store(docs.select(*columns).mapInArrow(index, _PAGE))
-    n_runs = pages.select("run").distinct().count()
-    while n_runs > fan_in:
-        n_runs = math.ceil(n_runs / fan_in)
-        pages = passes.store(_merged_into(n_runs, pages, min_docs=1))
-    pages = passes.store(_merged_into(1, pages, min_docs))
+    with small_batches(docs.sparkSession, _SLICE_BYTES):
+        pages = passes.store(docs.select(*columns).mapInArrow(index, _PAGE))
+        n_runs = pages.select("run").distinct().count()
+        while n_runs > fan_in:
+            n_runs = math.ceil(n_runs / fan_in)
+            pages = passes.store(_merged_into(n_runs, pages, min_docs=1))
+        pages = passes.store(_merged_into(1, pages, min_docs))
     entries = pages.select("lang", F.inline(F.arrays_zip("terms", "n_docs", "counts")))
     return entries.select("lang", F.col("terms").cast("string").alias("term"), "n_docs", "counts")
 

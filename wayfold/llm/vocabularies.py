@@ -29,6 +29,8 @@ _SPACES = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", SPACE_MARK]
 # Each call into a tokenizer has its price, and so does a long input.
 _CHUNKS_PER_LINE = 16
 _LINES_PER_CALL = 512
+# A task remembers the first chunks that it meets, which include the common ones.
+_MEMO_BYTES = 4 << 20
 
 
 def chunks_of(texts: pa.Array) -> pa.ListArray:
@@ -52,9 +54,19 @@ class Vocabulary(abc.ABC):
     def __init__(self, token_bytes: Iterable[bytes]):
         self.token_bytes = pa.array(token_bytes, pa.binary())
         self.lengths = pc.binary_length(self.token_bytes).to_numpy()
+        self._memo = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, chunks: pa.Array) -> pa.ListArray:
         """The ids of each of some :func:`chunks_of` texts; none if they would spell other bytes."""
+        known, ids = self._memo
+        places = pc.index_in(chunks, known).fill_null(-1).to_numpy()
+        new = chunks.filter(places < 0)
+        ids = pa.concat_arrays([ids, self._encode_chunks(new)])
+        if known.nbytes < _MEMO_BYTES:
+            self._memo = pa.concat_arrays([known, new]), ids
+        return ids.take(np.where(places < 0, len(known) + np.cumsum(places < 0) - 1, places))
+
+    def _encode_chunks(self, chunks: pa.Array) -> pa.ListArray:
         data, bounds = _bytes_of(chunks)
         ends_line = _follows_space(data, bounds)
         ends_line[::_CHUNKS_PER_LINE] = ends_line[-1] = True
@@ -101,6 +113,8 @@ class ByteLevelVocabulary(Vocabulary):
     def _encode_lines(self, lines: list[str]) -> list[list[int]]:
         # This setting does not survive the way to the task.
         self._tokenizer.encode_special_tokens = True
+        # Spark has given the task one core, and the library would take all.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encodings = self._tokenizer.encode_batch_fast(lines, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
