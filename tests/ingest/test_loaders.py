@@ -3,14 +3,18 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tests.rows import Fix, Tables, at, data_line, label_line, tuples
 from wayfold.ingest import loading
+from wayfold.ingest.audits import quarantine_bad_lines, track_file_audit
+from wayfold.ingest.building import read_tracks
 from wayfold.ingest.daily import load_by_day
 from wayfold.ingest.labels import merge_late_labels
 from wayfold.ingest.merging import merge_delivery
 from wayfold.schema import STORED_TABLES
-from wayfold.sources.delivery import PackedDelivery
+from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery
 from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_table
 from wayfold.storage.constraints import ConstraintError
@@ -81,6 +85,52 @@ def test_tables_that_break_a_rule_are_not_published(spark, root, tmp_path, monke
     assert TableStore(spark, tmp_path).read("activities").isEmpty()
 
 
+def test_rules_about_single_rows_are_counted_while_writing(spark, root, tmp_path, monkeypatch):
+    every_user = loading.user_rows
+    odd = spark.range(2).select(F.repeat(F.col("id").cast("string"), 256), F.lit(None))
+    monkeypatch.setattr(loading, "user_rows", lambda *tables: every_user(*tables).union(odd))
+    with pytest.raises(ConstraintError, match="not_null broken by 2 .* max_length broken by 2"):
+        loading.load_tree(spark, root, str(tmp_path))
+    assert TableStore(spark, tmp_path).batches() == []
+
+
+def test_the_log_and_the_quarantine_of_a_load_are_complete(spark, awkward_data, tmp_path, caplog):
+    root = PackedDelivery(spark, awkward_data).unpack().root
+    store = loading.load_tree(spark, str(root), str(tmp_path))
+    malformed = quarantine_bad_lines(spark, awkward_data)
+    assert_same_rows(store.read("quarantine"), malformed)
+    assert f"{malformed.count()} malformed lines" in caplog.text
+    fates = track_file_audit(spark, awkward_data).select(*FILE, "status")
+    assert_same_rows(store.read("file_log").select(*fates.columns), fates)
+
+
+@pytest.mark.parametrize("form", ["whole", "tree in pieces", "packed in pieces"])
+def test_lines_are_counted_and_numbered_within_their_file(spark, tmp_path, monkeypatch, form):
+    tables = Tables()
+    tables.file("a", "full", [data_line(9), "", " \r", data_line(1), *[""] * 9, data_line(5)])
+    tables.file("a", "cut", [data_line(0), *[""] * 5, "1.5,"])
+    tables.file("a", "long", [*map(data_line, range(3)), "junk"])
+    tables.file("a", "blank", ["", ""])
+    delivery = PackedDelivery(spark, tables.write(tmp_path))
+    if form == "tree in pieces":
+        delivery = DeliveryTree(spark, str(delivery.unpack().root), whole_bytes=20)
+    elif form == "packed in pieces":
+        monkeypatch.setattr("wayfold.sources.delivery.PIECE_LINES", 4)
+    files, faults = read_tracks(delivery.track_pieces, max_points=3)
+    assert tuples(files.select("file_name", "n_data_lines", "status")) == [
+        ("blank", 0, "empty"),
+        ("cut", 2, "malformed"),
+        ("full", 3, "loadable"),
+        ("long", 4, "oversize"),
+    ]
+    loadable = files.where("status = 'loadable' AND arrived_at IS NOT NULL")
+    times = loadable.select("start_date_time", "end_date_time", "points.date_time")
+    assert tuples(times) == [(at(9), at(5), [at(9), at(1), at(5)])]
+    # An oversize file that comes whole is not parsed, so its junk goes unseen.
+    unseen = [] if form == "whole" else [("long", 10)]
+    assert tuples(faults.select("file_name", "line_no")) == [("cut", 13), *unseen]
+
+
 def test_a_strict_load_names_the_line_and_leaves_its_day_out(spark, data_dir, tmp_path):
     store = TableStore(spark, tmp_path)
     failed = load_by_day(PackedDelivery(spark, data_dir), store, strict=True)

@@ -1,13 +1,15 @@
 """Raw text files and folder trees."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.measuring import final_plan, metric
 from tests.rows import frame, tuples
 from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery
 from wayfold.sources.folders import Folder
-from wayfold.sources.task_files import Location
-from wayfold.sources.text_files import ENTRIES_PER_BATCH, read_lines, write_lines
+from wayfold.sources.loose_files import ENTRIES_PER_BATCH, write_lines
 
 
 def test_a_delivery_is_the_same_after_unpacking(spark, awkward_data, tmp_path):
@@ -24,21 +26,51 @@ def test_a_delivery_is_the_same_after_unpacking(spark, awkward_data, tmp_path):
         packed.unpack(root=str(root))
 
 
-@pytest.mark.parametrize("chunk_bytes", [1, 7, 1000])
-def test_lines_are_numbered_across_chunks(spark, tmp_path, chunk_bytes):
+def tree_of(root, texts):
+    for path, text in texts.items():
+        user, name = path.split("/")
+        (root / "Data" / user / "Trajectory").mkdir(parents=True, exist_ok=True)
+        (root / "Data" / user / "Trajectory" / name).write_bytes(text.encode())
+    return root
+
+
+def test_ordinary_files_pass_neither_python_nor_a_shuffle(spark, tmp_path):
+    names = ["a.plt", "d.gz", "e [1] {2}*?", "f%20+g", "é😀#", "h\\i", "k=v", "no suffix "]
+    texts = {f"50% a+b=c/{name}": name for name in names} | {"u/empty": ""}
+    lines = DeliveryTree(spark, tree_of(tmp_path / "[a] root", texts)).track_lines
+    assert tuples(lines) == sorted(("50% a+b=c", name, 1, name) for name in names)
+    assert "Scan binaryFile" in final_plan(lines)
+    assert not re.search("Arrow|Python|Exchange", final_plan(lines))
+
+
+@pytest.mark.parametrize("only_some", [False, True])
+def test_no_name_is_lost_or_read_twice(spark, tmp_path, only_some):
+    names = ["a", "_a", ".a", "_a=1", "_metadata", "a._COPYING_", "a:b", "[a]*", "a\n"]
+    texts = {f"{user}/{name}": "text" for user in names for name in names}
+    users = frame(spark, [(user,) for user in names], "user_id string") if only_some else None
+    others = {"other/a": "text", "other/_a": "text"} if only_some else {}
+    tree = DeliveryTree(spark, tree_of(tmp_path, texts | others), users)
+    expected = sorted((user, name) for user in names for name in names)
+    assert tuples(tree.track_files.select(*FILE)) == expected
+    assert tuples(tree.track_lines) == [(*file, 1, "text") for file in expected]
+
+
+def test_only_the_chosen_files_are_opened(spark, tmp_path):
+    tree = DeliveryTree(spark, tree_of(tmp_path, {f"u/{number}": "a" for number in range(100)}))
+    pieces = tree.pieces_of(frame(spark, [("u", "7")], "user_id string, file_name string"))
+    assert [(row.file_name, row.lines) for row in pieces.collect()] == [("7", ["a"])]
+    assert metric(pieces, "Scan binaryFile", "numFiles") == 1
+
+
+@pytest.mark.parametrize("whole_bytes", [1, 7, 1000])
+def test_lines_are_numbered_across_pieces(spark, tmp_path, whole_bytes):
     texts = {
-        "ends": "a\r\n\nlong line with é and 😀\nb\rc\n\n",
-        "open": "123456\n8\nno line feed",
-        "none": "",
+        "u/ends": "a\r\n\nlong line with é and 😀\nb\rc\n\n",
+        "u/open": "123456\n8\nno line feed",
+        "u/none": "",
     }
-    for name, text in texts.items():
-        (tmp_path / name).write_bytes(text.encode())
-    files = frame(
-        spark,
-        [(name, len(text.encode())) for name, text in texts.items()],
-        "path string, size bigint",
-    )
-    assert tuples(read_lines(Folder(spark, tmp_path), files, chunk_bytes)) == [
+    tree = DeliveryTree(spark, tree_of(tmp_path, texts), whole_bytes=whole_bytes)
+    assert tuples(tree.track_lines.drop("user_id")) == [
         *(
             ("ends", *line)
             for line in enumerate(["a\r", "", "long line with é and 😀", "b\rc", ""], 1)
@@ -66,18 +98,6 @@ def test_a_folder_with_more_entries_than_a_batch_is_listed_whole(spark, tmp_path
     assert DeliveryTree(spark, tmp_path).user_dirs.distinct().count() == ENTRIES_PER_BATCH + 1
 
 
-def test_tasks_get_the_sessions_settings_for_a_bucket(spark, tmp_path, monkeypatch):
-    # The bucket and the keys are made up for the test.
-    session = spark.newSession()
-    session.conf.set("fs.s3a.access.key", "general")
-    session.conf.set("fs.s3a.secret.key", "not-a-secret")
-    session.conf.set("fs.s3a.bucket.tracks.access.key", "own")
-    monkeypatch.setattr(Folder, "uri", lambda _: "s3a://tracks/april")
-    location = Location.of(Folder(session, tmp_path))
-    assert location.options == {"access_key": "own", "secret_key": "not-a-secret"}
-    assert "not-a-secret" not in repr(location)
-
-
 def test_stray_files_and_missing_folders_are_passed_over(spark, tmp_path):
     (tmp_path / "Data/bare").mkdir(parents=True)
     (tmp_path / "Data/user/Trajectory/subfolder").mkdir(parents=True)

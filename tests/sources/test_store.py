@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import tuples
-from wayfold.sources.folders import Folder
 from wayfold.sources.scratch import Revisions, materialize, shared_folder, work_scope
 from wayfold.sources.store import TableStore
 
@@ -45,18 +44,27 @@ def test_a_batch_adds_to_some_tables_and_replaces_others(spark, store):
     assert store.unused_folders("b") == []
 
 
-def test_many_batches_leave_few_folders_to_read_and_to_list(spark, store, monkeypatch):
+def test_many_batches_leave_few_folders_to_read(spark, store):
     store.compact_every = 3
     for number in range(29):
         store.commit("batch", {"a": spark.range(number, number + 1, numPartitions=1)})
-        assert len(store.folders("a")) <= 6
-    listed, names = [], Folder.names
-    monkeypatch.setattr(
-        Folder, "names", lambda folder: listed.extend(names(folder)) or names(folder)
-    )
+        assert len(store.folders("a")) <= 3
     assert ids(store, "a") == list(range(29))
-    assert len(listed) <= 12
-    assert len(store.folders("a")) == 3
+
+
+def test_a_batch_leaves_one_empty_marker_beside_its_rows(spark, store):
+    store.commit("first", {"a": spark.range(1)})
+    store.replace("second", {"a": spark.range(1)})
+    assert sorted(path.name for path in Path(store.root).iterdir()) == ["_published", "a"]
+    assert [path.stat().st_size for path in Path(store.root).glob("_published/0*")] == [0, 0]
+
+
+def test_a_partitioned_table_is_read_and_compacted_with_its_partitions(spark, store):
+    store.partitioned_by, store.compact_every = {"a": ["side"]}, 2
+    rows = spark.range(2).selectExpr("id", "concat('0', id) AS side")
+    for n_batches in range(1, 4):
+        store.commit("batch", {"a": rows})
+        assert tuples(store.read("a", rows.schema)) == sorted([(0, "00"), (1, "01")] * n_batches)
 
 
 def test_a_writer_that_was_overtaken_cannot_publish(spark, store):

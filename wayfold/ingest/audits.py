@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.ingest.building import MAX_POINTS, LastIds, audit_files, loadable_files, with_ids
 from wayfold.ingest.parsing import malformed_lines, parse_label_lines, parse_track_lines
 from wayfold.sources.delivery import FILE, PackedDelivery
-from wayfold.sources.scratch import new_folder, save
+from wayfold.sources.scratch import materialize, new_folder, save
 from wayfold.sources.tables import read_points, read_table
 
 
@@ -35,5 +35,5 @@ def assign_ids(spark: SparkSession, data_dir: str, *, max_points: int = MAX_POIN
     Files are numbered without holes, by user and then by name.
     """
     last = LastIds.of(read_table(spark, data_dir, "activities"), read_points(spark, data_dir))
-    loadable = loadable_files(PackedDelivery(spark, data_dir).track_lines, max_points)
+    loadable = materialize(loadable_files(PackedDelivery(spark, data_dir).track_lines, max_points))
     return with_ids(loadable, last).select(*FILE, "activity_id", "first_point_id", "last_point_id")

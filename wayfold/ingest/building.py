@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.text import stripped
-from wayfold.ingest.parsing import parse_label_lines, parse_track_lines
+from wayfold.ingest.parsing import parse_label_lines, parse_track_lines, parse_track_pieces
 from wayfold.operators.ordering import Ordered
 from wayfold.sources.delivery import FILE
-from wayfold.sources.scratch import materialize
+from wayfold.sources.scratch import materialize, materialize_counting
 from wayfold.sources.store import TableStore, read_folders
 
 # A file with more fixes than this is not a trip, and is skipped as a whole.
@@ -48,6 +48,36 @@ class LastIds(NamedTuple):
         return cls.of(from_newest_on("activities"), from_newest_on("trackpoints"))
 
 
+class Tracks(NamedTuple):
+    """Track files that have been read and stored: one row per file, and one per malformed line.
+
+    Each of the ``files`` has a ``status``, ``n_data_lines`` and its ``first_bad_line``. A loadable
+    one also has its start, its end and its ``points``, in the order of its lines.
+    """
+
+    files: DataFrame
+    faults: DataFrame
+
+    @property
+    def audit(self) -> DataFrame:
+        """The files without their points."""
+        return self.files.drop("points")
+
+
+def read_tracks(pieces: DataFrame, max_points: int, every_fault: bool = False) -> Tracks:
+    """Parse the pieces of track files. That takes no shuffle for files that come whole.
+
+    Oversize files are rejected by their number of lines, and parsed only for ``every_fault``.
+    """
+    parsed = parse_track_pieces(pieces, max_points, every_fault)
+    parsed = _judged(parsed.withColumn("first_bad_line", F.get("faults.line_no", 0)), max_points)
+    parsed, n_parts = materialize_counting(parsed, ~F.col("is_whole"))
+    files = parsed.where("is_whole").drop("lines_before", "is_whole", "faults")
+    if n_parts:
+        files = files.unionByName(_pieced_together(parsed.where("NOT is_whole"), max_points))
+    return Tracks(files, parsed.select(*FILE, F.inline("faults")))
+
+
 def user_rows(user_dirs: DataFrame, labeled_ids: DataFrame) -> DataFrame:
     """One user per folder, who ``has_labels`` if the id list names them exactly."""
     listed = labeled_ids.select(stripped(F.col("line")).alias("id")).distinct()
@@ -84,20 +114,13 @@ def audit_contents(parsed: DataFrame, max_points: int) -> DataFrame:
     """
     data_line = F.when(F.col("is_data"), F.col("line_no"))
     bad_line = F.when(F.col("fault").isNotNull(), F.col("line_no"))
-    status = (
-        F.when(F.count(data_line) == 0, "empty")
-        .when(F.count(data_line) > max_points, "oversize")
-        .when(F.count(bad_line) > 0, "malformed")
-        .otherwise("loadable")
-    )
     return parsed.groupBy(*FILE).agg(
         F.count("*").alias("n_lines"),
         F.count(data_line).alias("n_data_lines"),
         F.count(bad_line).alias("n_malformed"),
-        F.min(bad_line).alias("first_bad_line"),
         F.min_by("date_time", data_line).alias("start_date_time"),
         F.max_by("date_time", data_line).alias("end_date_time"),
-        status.alias("status"),
+        _status(F.count(data_line), F.min(bad_line), max_points).alias("status"),
     )
 
 
@@ -117,13 +140,13 @@ def is_loadable() -> Column:
     return F.col("status") == "loadable"
 
 
-def with_ids(audited: DataFrame, last: LastIds, order: Sequence[str] = FILE) -> DataFrame:
+def with_ids(files: DataFrame, last: LastIds, order: Sequence[str] = FILE) -> DataFrame:
     """Number the loadable files and their points consecutively, going on from ``last``.
 
     Adds ``activity_id``, ``first_point_id`` and ``last_point_id``, which are null for the
-    other files. The ids depend on the ``order`` of the files and on nothing else.
+    other files. The ids depend on the ``order`` of the stored ``files`` and on nothing else.
     """
-    files, n_points = materialize(audited), F.col("n_data_lines")
+    n_points = F.col("n_data_lines")
     amounts = {
         "files_so_far": is_loadable().cast("int"),
         "points_so_far": F.when(is_loadable(), n_points).otherwise(0),
@@ -153,25 +176,61 @@ def activity_rows(numbered: DataFrame, modes: DataFrame) -> DataFrame:
     return loadable.join(modes, INTERVAL, "left")
 
 
-def point_rows(numbered: DataFrame, parsed: DataFrame) -> DataFrame:
-    """One point per data line of each loadable file, with the file's own columns."""
-    loadable = numbered.where(is_loadable())
-    # No loadable file has a line beyond this, so the bulk of a huge file is never shuffled.
-    longest = loadable.agg(F.max("n_lines")).scalar()
-    in_file = Window.partitionBy(*FILE).orderBy("line_no")
+def point_rows(numbered: DataFrame, tracks: Tracks) -> DataFrame:
+    """One point per data line of each loadable file, with the file's own columns.
+
+    Files meet their ids whole, and a point's ``seq`` is its place in the file's array.
+    """
+    contents = tracks.files.where(is_loadable()).select(*FILE, "points")
     return (
-        parsed.where(F.col("is_data") & (F.col("line_no") <= longest))
-        .join(loadable, FILE)
-        .withColumn("seq", F.row_number().over(in_file) - 1)
+        contents.join(numbered.where(is_loadable()), FILE)
+        .select(*numbered.columns, F.posexplode("points").alias("seq", "point"))
+        .select(*numbered.columns, "seq", "point.*")
         .withColumn("id", F.col("first_point_id") + F.col("seq"))
     )
 
 
-def track_tables(numbered: DataFrame, parsed: DataFrame, modes: DataFrame) -> dict[str, DataFrame]:
+def track_tables(numbered: DataFrame, tracks: Tracks, modes: DataFrame) -> dict[str, DataFrame]:
     """What numbered files add to a store: activities, points, and a record of every file."""
     numbered = materialize(numbered)
     return {
         "activities": activity_rows(numbered, modes),
-        "trackpoints": point_rows(numbered, parsed),
+        "trackpoints": point_rows(numbered, tracks),
         "file_log": numbered,
     }
+
+
+def _status(n_data_lines: Column, first_bad_line: Column, max_points: int) -> Column:
+    return (
+        F.when(n_data_lines == 0, "empty")
+        .when(n_data_lines > max_points, "oversize")
+        .when(first_bad_line.isNotNull(), "malformed")
+        .otherwise("loadable")
+    )
+
+
+def _judged(files: DataFrame, max_points: int) -> DataFrame:
+    return files.withColumns(
+        {
+            "status": _status(F.col("n_data_lines"), F.col("first_bad_line"), max_points),
+            "start_date_time": F.try_element_at("points", F.lit(1))["date_time"],
+            "end_date_time": F.try_element_at("points", F.lit(-1))["date_time"],
+        }
+    )
+
+
+def _pieced_together(parts: DataFrame, max_points: int) -> DataFrame:
+    """One row for each file that came in parts. Points are gathered only if they are few enough."""
+    totals = parts.groupBy(*FILE).agg(
+        F.max("arrived_at").alias("arrived_at"),
+        F.sum("n_data_lines").alias("n_data_lines"),
+        F.min("first_bad_line").alias("first_bad_line"),
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("lines_before", "points")))
+    points = (
+        parts.where(F.col("n_data_lines") > 0)
+        .join(totals.where(F.col("n_data_lines") <= max_points), FILE, "left_semi")
+        .groupBy(*FILE)
+        .agg(F.flatten(in_order["points"]).alias("points"))
+    )
+    return materialize(_judged(totals.join(points, FILE, "left"), max_points))

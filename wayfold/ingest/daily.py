@@ -10,16 +10,15 @@ from wayfold.functions.clock import day_of
 from wayfold.ingest.building import (
     MAX_POINTS,
     LastIds,
-    audit_files,
+    read_tracks,
     stored_modes,
     track_tables,
     with_ids,
 )
-from wayfold.ingest.parsing import parse_track_lines
 from wayfold.schema import TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.delivery import FILE, Delivery, PackedDelivery, track_path
-from wayfold.sources.scratch import materialize, new_folder, work_folder, work_scope
+from wayfold.sources.scratch import new_folder, work_folder, work_scope
 from wayfold.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -51,13 +50,13 @@ def load_by_day(
     for days in _passes(pending, files_per_pass):
         with work_scope(store.spark):
             due = pending.where(day.between(days[0], days[-1]))
-            parsed = materialize(parse_track_lines(delivery.lines_of(due)))
-            audited = materialize(audit_files(due, parsed, max_points))
+            tracks = read_tracks(delivery.pieces_of(due), max_points)
+            audited = tracks.audit.select("*", _arrival_date())
             if strict:
                 failed |= _failed_days(audited)
             accepted = audited.where(~day.isin(*failed))
             numbered = with_ids(accepted, LastIds.in_store(store), ["arrival_date", *FILE])
-            tables = track_tables(numbered, parsed, stored_modes(delivery.label_lines))
+            tables = track_tables(numbered, tracks, stored_modes(delivery.label_lines))
             _commit_in_turn(store, tables, [date for date in days if date not in failed])
     return failed
 

@@ -9,7 +9,7 @@ ends of a line and blank lines mean nothing. A line that breaks its format never
 error here; it gets a ``fault``, and each loader decides what follows from that.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.altitude import whole_feet
@@ -24,41 +24,67 @@ _LABEL_FIELDS = 3
 _NUMBER = r"(?:-?[0-9]{1,9}(?:\.[0-9]+)?)"
 # Latitude, longitude and altitude may be empty; the day number may not.
 _TRACK_NUMBERS = f"{_NUMBER}?,{_NUMBER}?,[^,]*,{_NUMBER}?,{_NUMBER}"
+_FAULT = "struct<line_no: bigint, fault: string, line: string>"
 
 
 def parse_track_lines(track_lines: DataFrame) -> DataFrame:
-    """Every line with ``is_data``, its typed values, and a ``fault`` if it is malformed.
+    """Every line with ``is_data``, its ``date_time``, and a ``fault`` if it is malformed.
 
     Only a malformed line keeps its stripped text, in ``line``.
     """
     line = F.col("line")
-    has_right_shape = matches(line, f"{_TRACK_NUMBERS},{DATE_PATTERN},{TIME_PATTERN}")
-    time = F.replace(F.substring_index(line, ",", -2), F.lit(","), F.lit(" "))
     is_malformed = F.col("is_data") & F.isnull("date_time")
-    fault = (
-        F.when(F.size(F.split(line, ",")) != _TRACK_FIELDS, "field_count")
-        .when(matches(line, f"{_TRACK_NUMBERS},[^,]*,[^,]*"), "bad_time")
-        .otherwise("bad_number")
-    )
     return (
         track_lines.withColumn("line", stripped(line))
-        .withColumn("is_data", (F.col("line_no") > PREAMBLE_LINES) & (line != ""))
-        .withColumn("date_time", F.when(has_right_shape, time.try_cast("timestamp_ntz")))
+        .withColumns({"is_data": _is_data(F.col("line_no"), line), "date_time": _fix_time(line)})
         .select(
             *FILE,
             "line_no",
             "is_data",
-            F.when(is_malformed, fault).alias("fault"),
+            F.when(is_malformed, _track_fault(line)).alias("fault"),
             F.when(is_malformed, line).alias("line"),
-            field(line, ",", 1).try_cast("double").alias("lat"),
-            field(line, ",", 2).try_cast("double").alias("lon"),
-            whole_feet(field(line, ",", 4)).alias("altitude"),
-            field(line, ",", 5).try_cast("double").alias("date_days"),
             "date_time",
         )
     )
 
 
+def parse_track_pieces(pieces: DataFrame, max_points: int, every_fault: bool) -> DataFrame:
+    """Each piece with its ``n_data_lines``, its ``faults``, and else its typed ``points``.
+
+    All of this happens within the piece's array. One with more than ``max_points`` data lines gets
+    no points, and is only counted unless ``every_fault`` is wanted.
+    """
+
+    def numbered(line: Column, place: Column) -> Column:
+        line_no = F.col("lines_before") + place + 1
+        return F.struct(line_no.alias("line_no"), stripped(line).alias("line"))
+
+    def fault(bad: Column) -> Column:
+        return F.struct(bad.line_no, _track_fault(bad.line), bad.line).cast(_FAULT)
+
+    def point(good: Column) -> Column:
+        return F.struct(
+            field(good.line, ",", 1).try_cast("double").alias("lat"),
+            field(good.line, ",", 2).try_cast("double").alias("lon"),
+            whole_feet(field(good.line, ",", 4)).alias("altitude"),
+            field(good.line, ",", 5).try_cast("double").alias("date_days"),
+            good.date_time.alias("date_time"),
+        )
+
+    data = F.filter(F.transform("lines", numbered), lambda row: _is_data(row.line_no, row.line))
+    fits = F.col("n_data_lines") <= max_points
+    timed = F.transform("data", lambda row: row.withField("date_time", _fix_time(row.line)))
+    malformed = F.filter("data", lambda row: row.date_time.isNull())
+    return (
+        pieces.withColumn("data", data)
+        .withColumn("n_data_lines", F.size("data").cast("long"))
+        .withColumn("data", F.when(fits | every_fault, timed))
+        .withColumn("faults", F.transform(malformed, fault))
+        .withColumn("points", F.when(fits & (F.size("faults") == 0), F.transform("data", point)))
+        .drop("lines", "data")
+    )
+
+
 def parse_label_lines(label_lines: DataFrame) -> DataFrame:
     """Every label line, stripped, with its typed values and a ``fault`` if it is malformed."""
     line = F.col("line")
@@ -89,3 +115,23 @@ def malformed_lines(parsed_tracks: DataFrame, parsed_labels: DataFrame) -> DataF
         parsed_labels.select(label_path(), *columns)
     )
     return lines.where(F.col("reason").isNotNull())
+
+
+def _is_data(line_no: Column, line: Column) -> Column:
+    return (line_no > PREAMBLE_LINES) & (line != "")
+
+
+def _fix_time(line: Column) -> Column:
+    """The time of a well-formed data line; null for any other."""
+    has_right_shape = matches(line, f"{_TRACK_NUMBERS},{DATE_PATTERN},{TIME_PATTERN}")
+    time = F.replace(F.substring_index(line, ",", -2), F.lit(","), F.lit(" "))
+    return F.when(has_right_shape, time.try_cast("timestamp_ntz"))
+
+
+def _track_fault(line: Column) -> Column:
+    """What is wrong with a data line that is known to be malformed."""
+    return (
+        F.when(F.size(F.split(line, ",")) != _TRACK_FIELDS, "field_count")
+        .when(matches(line, f"{_TRACK_NUMBERS},[^,]*,[^,]*"), "bad_time")
+        .otherwise("bad_number")
+    )

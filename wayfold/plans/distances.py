@@ -9,7 +9,7 @@ from wayfold.functions.activity import folded_mode, is_labeled
 from wayfold.functions.clock import day_of, speed_kmh, whole_minutes
 from wayfold.functions.geo import is_located
 from wayfold.operators.tracks import located_segments, segments
-from wayfold.sources.scratch import materialize
+from wayfold.sources.scratch import materialize_counting
 from wayfold.sources.tables import read_activities, read_points
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def longest_day_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     labeled = read_activities(spark, data_dir).where(is_labeled())
     km = F.col("distance_km")
     rank = F.struct(-F.round(km, _TIE_DECIMALS), "user_id")
-    modes = materialize(
+    modes = (
         _user_days(labeled, _narrowed(read_points(spark, data_dir), labeled))
         .groupBy("transportation_mode")
         .agg(
@@ -59,7 +59,7 @@ def longest_day_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("n_out_of_range").alias("n_out_of_range"),
         )
     )
-    left_out = modes.agg(F.sum("n_out_of_range")).first()[0] or 0
+    modes, left_out = materialize_counting(modes, F.col("n_out_of_range"))
     level = logging.WARNING if left_out else logging.INFO
     log.log(level, "Left out %d segments with coordinates out of range", left_out)
     records = modes.where(F.col("max_distance").isNotNull()).drop("n_out_of_range")

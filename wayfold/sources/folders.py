@@ -1,7 +1,5 @@
 """Folder bookkeeping on whichever file system Spark itself uses for a path."""
 
-import contextlib
-import json
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,7 +9,7 @@ class Folder:
     """A path on a Hadoop file system. ``str(folder)`` is what readers and writers take."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
+        self.spark = spark
         given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
         self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(given)
@@ -20,12 +18,16 @@ class Folder:
         return self._path.toString()
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self._spark, f"{self}/{name}")
+        return Folder(self.spark, f"{self}/{name}")
 
     def uri(self) -> str:
         """The path as a URI, with special characters escaped."""
         return self._path.toUri().toASCIIString()
 
+    def path(self) -> str:
+        """The path within its file system, without scheme and authority."""
+        return self._path.toUri().getPath()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._path)
@@ -40,21 +42,9 @@ class Folder:
         """Make the folder and its parents, unless they exist."""
         self._files.mkdirs(self._path)
 
-    def add_file(self, name: str, text: str = "") -> None:
-        """Create a small file in the folder; fails if it exists."""
-        with contextlib.closing(self._files.create((self / name)._path, False)) as output:
-            output.write(text.encode())
-
-    def read_file(self, name: str) -> str:
-        """The text of a small file in the folder."""
-        with contextlib.closing(self._files.open((self / name)._path)) as source:
-            return source.readAllBytes().decode()
-
-    def settings(self, prefix: str) -> dict[str, str]:
-        """The session's Hadoop settings whose names start with ``prefix``, without that prefix."""
-        session = self._spark._jsparkSession.sessionState().newHadoopConf()
-        as_json = self._spark._jvm.com.fasterxml.jackson.databind.ObjectMapper().writeValueAsString
-        return json.loads(as_json(session.getPropsWithPrefix(prefix)))
+    def add_file(self, name: str) -> None:
+        """Create an empty file in the folder; fails if it exists."""
+        self._files.create((self / name)._path, False).close()
 
     def move_to(self, target: "Folder") -> None:
         """Rename the folder within its file system."""

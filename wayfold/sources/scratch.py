@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from wayfold.session import runs_in_one_process
 from wayfold.sources.folders import WorkFolder
@@ -68,6 +69,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return save(rows, work_folder(rows.sparkSession))
 
 
+def materialize_counting(rows: DataFrame, amount: Column) -> tuple[DataFrame, int]:
+    """As :func:`materialize`, with the sum of a number or a condition, taken during the write."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.sum(amount.cast("long")).alias("total")))
+    return stored, seen.get["total"] or 0
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark free the disk of finished shuffles, which it does only on garbage collection."""
     gc.collect()

@@ -1,24 +1,20 @@
 """Parquet tables that change by batches, each of which appears whole or not at all.
 
 Spark commits one table at a time, but activities and their points must appear together. So a
-batch writes a fresh folder under each table, then a manifest of the folders that make up all
-tables from then on, and last of all one empty marker file::
-
-    <root>/activities/000000002.2024-04-09.<random>/part-*.parquet
-    <root>/trackpoints/000000002.2024-04-09.<random>/part-*.parquet
-    <root>/_manifests/000000002.2024-04-09.<random>
-    <root>/_published/2/000000002.2024-04-09.<random>
-
-Readers find the last marker by binary search and take its manifest, so they never list a store's
-history. A plain ``<root>/<table>.parquet`` counts as the table's rows before the first batch that
-touches it. Nothing is renamed, overwritten or deleted, so this holds on object stores as well.
-A store takes one writer at a time.
+batch writes a partition of its own under each table, and last of all one empty marker file::
+
+    <root>/activities/batch=000000002.merge.<random>/part-*.parquet
+    <root>/track_users/batch=000000002.merge.<random>.whole/part-*.parquet
+    <root>/_published/000000002.merge.<random>
+
+Readers take the partitions that have a marker. One that ends in ``.whole`` holds the whole table,
+and so replaces those before it. A plain ``<root>/<table>.parquet`` counts as the first partition.
+Nothing is renamed, overwritten or deleted, so this holds on object stores as well. A store takes
+one writer at a time.
 """
 
-import bisect
-import json
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -27,80 +23,72 @@ from wayfold.schema import STORED_TABLES, TABLES
 from wayfold.session import side_by_side
 from wayfold.sources.folders import Folder
 
-# Each table's folders under the root, oldest first, with the number of the batch that wrote them.
-Manifest = dict[str, dict[str, int]]
+_MARKERS = "_published"
+_PARTITION = "batch="
+_WHOLE = ".whole"
 
 
 class TableStore:
-    """The tables under one root folder.
+    """The tables under one root folder. Some may be ``partitioned_by`` columns within each batch.
 
-    With ``compact_every``, a batch takes the rows of earlier ones into its own folders: every n-th
-    those of n batches, every n²-th those of n², and so on. The number of a table's folders, and of
-    the times that a row is rewritten, then grow only with the logarithm of the number of batches.
+    With ``compact_every``, a batch that would give a table more folders than that rewrites it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, compact_every: int | None = None):
-        if compact_every is not None and compact_every < 2:
-            raise ValueError(f"compact_every must be at least 2, not {compact_every}")
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        compact_every: int | None = None,
+        partitioned_by: Mapping[str, Sequence[str]] | None = None,
+    ):
         self.spark = spark
         self.root = str(root)
         self.compact_every = compact_every
-
-    def history(self) -> Iterator[str]:
-        """Names of the published batches, newest first. Each is looked up when it is needed."""
-        for number in range(self._n_published(), 0, -1):
-            yield self._published(number).split(".", 1)[1].rsplit(".", 1)[0]
+        self.partitioned_by = partitioned_by or {}
 
     def batches(self) -> list[str]:
         """Names of all published batches, oldest first."""
-        return list(self.history())[::-1]
+        return [_batch_of(attempt) for attempt in self._names(_MARKERS)]
 
-    def has_batches(self) -> bool:
-        """Whether any batch has been published."""
-        return self._published(1) is not None
+    def holds_only(self, batch: str) -> bool:
+        """Whether all that lies under the root, published or not, came from batches so named."""
+        names = (name for folder in self._names(".") for name in self._names(folder))
+        return all(_batch_of(name.removesuffix(_WHOLE)) == batch for name in names)
 
     def require_new(self) -> None:
         """Fail if there are tables here already."""
-        if self.has_batches() or any(self._plain(table) for table in STORED_TABLES):
+        if self.batches() or any(self._plain(table) for table in STORED_TABLES):
             raise FileExistsError(f"{self.root} already holds tables")
 
     def path(self, attempt: str, table: str) -> str:
-        """Where an attempt writes its rows of a table."""
-        return f"{self.root}/{table}/{attempt}"
+        """Where an attempt writes the rows that it adds to a table."""
+        return f"{self.root}/{table}/{_PARTITION}{attempt}"
 
     def stage(
-        self,
-        batch: str,
-        tables: Mapping[str, DataFrame],
-        replacing: Collection[str] = (),
-        partition_by: Sequence[str] = (),
+        self, batch: str, tables: Mapping[str, DataFrame], replacing: Collection[str] = ()
     ) -> str:
         """Write an attempt at a batch, which stays invisible until it is published.
 
         Its rows add to a table unless it is ``replacing`` that table.
         """
-        number = self._n_published() + 1
-        attempt, before = f"{number:09d}.{batch}.{uuid.uuid4().hex}", self._manifest(number - 1)
+        attempt = f"{len(self.batches()) + 1:09d}.{batch}.{uuid.uuid4().hex}"
 
-        def write(table: str) -> dict[str, int]:
+        def write(table: str) -> None:
             rows = tables[table].select(*TABLES[table].names) if table in TABLES else tables[table]
-            earlier = {} if table in replacing else before.get(table) or self._plain(table)
-            staying = {path: n for path, n in earlier.items() if n < self._compacts_from(number)}
-            if absorbed := [f"{self.root}/{path}" for path in earlier if path not in staying]:
-                rows = read_folders(self.spark, absorbed, rows.schema).union(rows)
-            rows.write.partitionBy(*partition_by).parquet(self.path(attempt, table))
-            return staying | {f"{table}/{attempt}": number}
-
-        after = before | dict(zip(tables, side_by_side(self.spark, write, tables)))
-        self._folder("_manifests").add_file(attempt, json.dumps(after))
+            columns, is_whole = self.partitioned_by.get(table, ()), table in replacing
+            if not is_whole and 0 < (self.compact_every or 0) <= len(self.folders(table)):
+                everything = self.read(table, rows.schema).unionByName(rows)
+                rows, is_whole = everything.hint("rebalance", *columns), True
+            rows.write.partitionBy(*columns).parquet(self.path(attempt, table) + _WHOLE * is_whole)
+
+        side_by_side(self.spark, write, tables)
         return attempt
 
     def publish(self, attempt: str) -> None:
         """Make all that the attempt wrote visible, unless another writer came between."""
-        number = int(attempt.split(".")[0])
-        if self._published(number):
+        if int(attempt.split(".")[0]) != len(self.batches()) + 1:
             raise RuntimeError(f"{self.root} changed while {attempt} was being written")
-        self._folder(f"_published/{number}").add_file(attempt)
+        self._folder(_MARKERS).add_file(attempt)
 
     def commit(
         self, batch: str, tables: Mapping[str, DataFrame], replacing: Collection[str] = ()
@@ -114,45 +102,35 @@ class TableStore:
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now, oldest first; none if it was never written."""
-        paths = self._manifest(self._n_published()).get(table) or self._plain(table)
-        return [f"{self.root}/{path}" for path in paths]
+        published, current = set(self._names(_MARKERS)), self._plain(table)
+        for name in self._names(table) if published else ():
+            if name.removeprefix(_PARTITION).removesuffix(_WHOLE) in published:
+                earlier = [] if name.endswith(_WHOLE) else current
+                current = [*earlier, f"{self.root}/{table}/{name}"]
+        return current
 
     def unused_folders(self, table: str) -> list[str]:
         """The table's replaced and unpublished folders, which can go while no job is running."""
-        present = {f"{self.root}/{table}/{name}" for name in self._folder(table).names()}
+        present = {f"{self.root}/{table}/{name}" for name in self._names(table)}
         return sorted(present - set(self.folders(table)))
 
     def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """The table's published rows, if any. Tables other than the standard ones need a schema."""
-        return read_folders(self.spark, self.folders(table), schema or TABLES[table])
+        folders, schema = self.folders(table), schema or TABLES[table]
+        if not (folders and self.partitioned_by.get(table)):
+            return read_folders(self.spark, folders, schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.root}/{table}")
+        return reader.parquet(*folders).drop("batch")
 
     def _folder(self, path: str) -> Folder:
         return Folder(self.spark, f"{self.root}/{path}")
 
-    def _published(self, number: int) -> str | None:
-        return min(self._folder(f"_published/{number}").names(), default=None)
-
-    def _n_published(self) -> int:
-        beyond = 1
-        while self._published(beyond):
-            beyond *= 2
-        return bisect.bisect(
-            range(1, beyond), False, key=lambda number: not self._published(number)
-        )
-
-    def _manifest(self, number: int) -> Manifest:
-        if not number:
-            return {}
-        return json.loads(self._folder("_manifests").read_file(self._published(number)))
+    def _names(self, path: str) -> list[str]:
+        return self._folder(path).names()
 
-    def _plain(self, table: str) -> dict[str, int]:
-        return {f"{table}.parquet": 0} if self._folder(f"{table}.parquet").exists() else {}
-
-    def _compacts_from(self, number: int) -> int:
-        span = 1
-        while self.compact_every and number % (span * self.compact_every) == 0:
-            span *= self.compact_every
-        return number - span + 1
+    def _plain(self, table: str) -> list[str]:
+        path = f"{table}.parquet"
+        return [f"{self.root}/{path}"] if self._folder(path).exists() else []
 
 
 def read_folders(
@@ -163,3 +141,7 @@ def read_folders(
         # The limit tells the optimizer that there are no rows, so it drops joins to them.
         return spark.createDataFrame([], schema).limit(0)
     return spark.read.schema(schema).parquet(*folders)
+
+
+def _batch_of(attempt: str) -> str:
+    return attempt.partition(".")[2].rpartition(".")[0]

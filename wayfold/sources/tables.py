@@ -28,6 +28,16 @@ def read_stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFram
     return {name: read_table(spark, data_dir, name) for name in STORED_TABLES}
 
 
+def read_all_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Those of the standard tables that a data folder has, which must be at least one."""
+    if str(data_dir).startswith(CATALOG_PREFIX):
+        return read_stored_tables(spark, data_dir)
+    store = TableStore(spark, data_dir)
+    if tables := {name: store.read(name) for name in TABLES if store.folders(name)}:
+        return tables
+    raise FileNotFoundError(f"{data_dir} has no tables")
+
+
 def read_activities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The activities with their key named ``activity_id``, ready to join to points."""
     return read_table(spark, data_dir, "activities").withColumnRenamed("id", "activity_id")

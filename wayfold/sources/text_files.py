@@ -1,168 +1,112 @@
-"""Listing, reading and writing many named text files, all of it in tasks.
+"""Many small text files, each read by Spark as one array of lines.
 
-Spark's text source does not fit raw deliveries. It gives no line numbers, skips names that
-start with ``_`` or ``.``, unzips whatever ends in ``.gz`` and holds the whole listing on one
-machine; its sink cannot name a file. Here tasks only move bytes, through Arrow's file
-systems, and Spark does the splitting and parsing.
-
-Every ``path`` is relative to a root folder.
+A line's place in its array is its number, so keeping the order of lines takes no shuffle. The
+``binaryFile`` source does the reading, because the text source would unzip by a file's suffix.
 """
 
-import io
-import itertools
-import operator
-import posixpath
-import uuid
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
-from pyarrow import fs
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
-from wayfold.session import spread
+from wayfold.session import default_settings, task_count, together
+from wayfold.sources import loose_files
 from wayfold.sources.folders import Folder
-from wayfold.sources.task_files import Location, entries_of
+from wayfold.sources.scratch import materialize_counting
 
-# A longer file is read by several tasks.
-CHUNK_BYTES = 8 * 2**20
-# The JVM joins this many lines into one value for Python to write.
-CHUNK_LINES = 8192
-ENTRIES_PER_BATCH = 10_000
+# A larger file does not become one row, but several pieces.
+WHOLE_FILE_BYTES = 8 * 2**20
 
-Batches = Iterator[pa.RecordBatch]
+# Paths that Spark's file sources pass over, or that Hadoop cannot open.
+_OUT_OF_REACH = r"(^|/)[_.]|\._COPYING_(?![^/])|:"
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
-def list_folders(root: Folder, folders: DataFrame) -> DataFrame:
-    """The entries of each folder ``path``; a missing folder has none.
+class TextFiles:
+    """The files under some ``folders`` of a ``parent``, each with its ``path`` below the parent.
 
-    Returns their ``path``, ``is_folder``, ``size`` and ``modified_at`` in UTC.
+    They are listed once. Spark looks only into the ``named`` folders, or else into the whole
+    parent. The few files that it cannot give, which are the hidden, the empty and the very large
+    ones, come from :mod:`~wayfold.sources.loose_files`.
     """
-    location, names = Location.of(root), ["path", "is_folder", "size", "modified_at"]
-
-    def list_each(batches: Batches) -> Batches:
-        files, base = location.connect()
-        entries = (
-            (f"{folder}/{name}", *facts)
-            for (folder,) in _rows(batches)
-            for name, *facts in entries_of(files, f"{base}/{folder}")
+
+    def __init__(
+        self,
+        parent: Folder,
+        folders: DataFrame,
+        named: Sequence[str] | None = None,
+        whole_bytes: int = WHOLE_FILE_BYTES,
+    ):
+        def is_left_out(path: str, size: int) -> bool:
+            return not 0 < size <= whole_bytes or re.search(_OUT_OF_REACH, path) is not None
+
+        self._parent, self._whole_bytes = parent, whole_bytes
+        left_out = loose_files.find(parent, folders, is_left_out)
+        scanned, (self._left_out, self._n_to_fetch) = together(
+            folders.sparkSession,
+            lambda: _scan(parent, named),
+            lambda: materialize_counting(left_out, F.col("size") > 0),
+        )
+        is_in_reach = F.col("size").between(1, whole_bytes) & ~F.col("path").rlike(_OUT_OF_REACH)
+        self._scanned = scanned.where(is_in_reach)
+
+    def listing(self) -> DataFrame:
+        """Each file's ``path``, and when it was last changed, in UTC. No file is opened."""
+        files = self._scanned.drop("content").unionByName(self._left_out)
+        return files.select("path", from_seconds(F.col("second")).alias("modified_at"))
+
+    def pieces(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The ``lines`` of the files that ``choose`` keeps of a table of ``path``s.
+
+        Also gives ``modified_at``, whether a piece ``is_whole`` file, and the number of
+        ``lines_before`` it. Only a line feed ends a line; a carriage return stays in the text.
+        """
+        left_out, has_bytes = choose(self._left_out), F.col("size") > 0
+        whole = {"lines_before": F.lit(0).cast("long"), "is_whole": F.lit(True)}
+        empty = left_out.where(~has_bytes).withColumn("content", F.lit(b""))
+        pieces = choose(self._scanned).unionByName(empty).withColumns(whole)
+        # Spark would plan a task for every few dozen files, however small they are.
+        pieces = pieces.coalesce(task_count(pieces.sparkSession))
+        if self._n_to_fetch:
+            fetched = loose_files.read(self._parent, left_out.where(has_bytes), self._whole_bytes)
+            pieces = pieces.unionByName(fetched)
+        text = F.col("content").cast("string")
+        # Splitting leaves one part too many after a closing line feed, and of an empty text.
+        surplus = (text.endswith("\n") | ~has_bytes).cast("int")
+        return pieces.withColumn("parts", F.split(text, "\n")).select(
+            "path",
+            from_seconds(F.col("second")).alias("modified_at"),
+            "lines_before",
+            "is_whole",
+            F.slice("parts", 1, F.size("parts") - surplus).alias("lines"),
         )
-        for some in itertools.batched(entries, ENTRIES_PER_BATCH):
-            yield pa.record_batch(list(zip(*some)), names)
 
-    schema = "path string, is_folder boolean, size bigint, modified_at bigint"
-    entries = folders.select("path").mapInArrow(list_each, schema)
-    return entries.withColumn("modified_at", from_seconds(F.col("modified_at")))
 
+def numbered_lines(pieces: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of pieces, with each ``line`` and its ``line_no`` from 1."""
+    lines = pieces.select(*columns, "lines_before", F.posexplode("lines").alias("place", "line"))
+    line_no = F.col("lines_before") + F.col("place") + 1
+    return lines.select(*columns, line_no.alias("line_no"), "line")
 
-def read_lines(root: Folder, files: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """``path``, ``line_no`` from 1 and ``line`` of each file with a ``path`` and a ``size``.
 
-    Only a line feed ends a line; a carriage return before it stays in the text.
-    """
-    location = Location.of(root)
-
-    def read_each(batches: Batches) -> Batches:
-        store, base = location.connect()
-        chunks, n_bytes = [], 0
-        for path, start, lines_before in _rows(batches):
-            text = _lines_starting_in(store, f"{base}/{path}", start, start + chunk_bytes)
-            if text:
-                text = text.removesuffix(b"\n")
-                chunks.append({"path": path, "start": start, "before": lines_before, "text": text})
-                n_bytes += len(text)
-            if n_bytes >= chunk_bytes:
-                yield pa.RecordBatch.from_pylist(chunks)
-                chunks, n_bytes = [], 0
-        if chunks:
-            yield pa.RecordBatch.from_pylist(chunks)
-
-    def with_lines(chunks: DataFrame) -> DataFrame:
-        texts = spread(chunks.select("path", "start", "before"), "path", "start").mapInArrow(
-            read_each, "path string, start bigint, before bigint, text binary"
+def _scan(parent: Folder, named: Sequence[str] | None) -> DataFrame:
+    """All columns but ``content`` come from the listing, so a filter on them opens no file."""
+    if named is None:
+        paths = [str(parent)] if parent.exists() else []
+    else:
+        paths = [f"{parent}/{name}" for name in named if not re.search(_OUT_OF_REACH, name)]
+    with default_settings(parent.spark, {_LISTING_TASKS_SETTING: str(task_count(parent.spark))}):
+        files = parent.spark.read.format("binaryFile").load(
+            [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], recursiveFileLookup=True
         )
-        return texts.withColumn("lines", F.split(F.col("text").cast("string"), "\n"))
-
-    starts = F.explode(F.sequence(F.lit(0), F.col("size"), F.lit(chunk_bytes)))
-    chunks = files.withColumns({"start": starts, "before": F.lit(0)})
-    is_long = F.col("size") > chunk_bytes
-    if not files.where(is_long).isEmpty():
-        # Long files are read twice: first to count the lines before each chunk.
-        in_file = Window.partitionBy("path").orderBy("start")
-        earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-        before = F.coalesce(F.sum(F.size("lines")).over(earlier), F.lit(0))
-        counted = with_lines(chunks.where(is_long)).select("path", "start", before.alias("before"))
-        chunks = chunks.where(~is_long).select(*counted.columns).union(counted)
-    return (
-        with_lines(chunks)
-        .select("path", "before", F.posexplode("lines").alias("place", "line"))
-        .select("path", (F.col("before") + F.col("place") + 1).alias("line_no"), "line")
+    in_file_system = F.regexp_replace("_metadata.file_path", "^[^/]*(//[^/]*)?", "")
+    # The decoder is made for forms, in which a plus stands for a space.
+    decoded = F.url_decode(F.replace(in_file_system, F.lit("+"), F.lit("%2B")))
+    return files.select(
+        F.substr(decoded, F.lit(len(parent.path()) + 2)).alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.unix_seconds("_metadata.file_modification_time").alias("second"),
+        "content",
     )
-
-
-def write_lines(root: Folder, lines: DataFrame, chunk_lines: int = CHUNK_LINES) -> None:
-    """Write each ``path`` from its ``line``s in ``line_no`` order; a null line adds nothing.
-
-    A file is moved into place once it is complete, so neither a reader nor a retried task
-    ever meets half of one.
-    """
-    location = Location.of(root)
-
-    def write_each(batches: Batches) -> Batches:
-        files, base = location.connect()
-        for path, chunks in itertools.groupby(_rows(batches), key=operator.itemgetter(0)):
-            finished, unfinished = _inside(base, path), f"{base}/.unfinished-{uuid.uuid4().hex}"
-            with files.open_output_stream(unfinished, compression=None) as output:
-                for _, text in chunks:
-                    output.write(text)
-            files.create_dir(posixpath.dirname(finished))
-            files.move(unfinished, finished)
-        yield from ()
-
-    root.create()
-    ended = F.struct("line_no", F.concat("line", F.lit("\n")).alias("line"))
-    text = F.concat_ws("", F.sort_array(F.collect_list(ended))["line"]).cast("binary")
-    chunk = F.floor(F.zeroifnull("line_no") / chunk_lines).alias("chunk")
-    chunks = lines.groupBy("path", chunk).agg(text.alias("text"))
-    ordered = spread(chunks, "path").sortWithinPartitions("path", "chunk").select("path", "text")
-    _run(ordered.mapInArrow(write_each, "path string"))
-
-
-def create_folders(root: Folder, folders: DataFrame) -> None:
-    """Make each folder ``path``, with its parents."""
-    location = Location.of(root)
-
-    def create_each(batches: Batches) -> Batches:
-        files, base = location.connect()
-        for (folder,) in _rows(batches):
-            files.create_dir(_inside(base, folder))
-        yield from ()
-
-    _run(folders.select("path").mapInArrow(create_each, "path string"))
-
-
-def _inside(base: str, path: str) -> str:
-    """The full path. Names come from the data, and must not lead a write out of the root."""
-    if {"", ".", ".."} & set(path.split("/")):
-        raise ValueError(f"{path!r} is not a plain path")
-    return f"{base}/{path}"
-
-
-def _rows(batches: Batches) -> Iterator[tuple]:
-    for batch in batches:
-        columns = (column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns)
-        yield from zip(*columns)
-
-
-def _run(effects: DataFrame) -> None:
-    effects.write.format("noop").mode("append").save()
-
-
-def _lines_starting_in(files: fs.FileSystem, path: str, start: int, stop: int) -> bytes:
-    with io.BufferedReader(files.open_input_file(path)) as source:
-        if start > 0:
-            source.seek(start - 1)
-            start += len(source.readline()) - 1
-        text = source.read(max(stop - start, 0))
-        return text if not text or text.endswith(b"\n") else text + source.readline()

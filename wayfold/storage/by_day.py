@@ -25,15 +25,14 @@ class PointsByDay:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self._store = TableStore(spark, root)
+        self._store = TableStore(spark, root, partitioned_by={_TABLE: ["point_date"]})
 
     def replace_days(self, points: DataFrame) -> None:
         """Make these points the contents of the days that they fall on. Other days stay."""
         # Rebalancing writes a quiet day as one file and spreads a busy one over many tasks.
         dated = points.select("*", _point_date()).hint("rebalance", "point_date")
         ordered = dated.sortWithinPartitions("point_date", "activity_id", "seq")
-        attempt = self._store.stage("days", {_TABLE: ordered}, partition_by=["point_date"])
-        self._store.publish(attempt)
+        self._store.commit("days", {_TABLE: ordered})
 
     def day_folders(self) -> dict[datetime.date, str]:
         """The current folder of each stored day."""

@@ -1,7 +1,7 @@
 """What all streaming jobs share: an exactly-once sink, and replay of a stored table."""
 
 import abc
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,7 @@ from wayfold.sources.scratch import new_folder, work_folder, work_scope
 from wayfold.sources.store import TableStore
 
 REPLAY_BATCHES = 3
-COMPACT_EVERY = 16
+COMPACT_EVERY = 64
 
 _BATCH_PREFIX = "stream-"
 # State without a watermark only grows, so it belongs on disk and not on the heap.
@@ -35,6 +35,7 @@ class StreamTable(NamedTuple):
 
     schema: StructType | str
     combine: Callable[[DataFrame], DataFrame] | None = None
+    partitioned_by: Sequence[str] = ()
 
 
 class StreamJob(abc.ABC):
@@ -42,8 +43,8 @@ class StreamJob(abc.ABC):
 
     Each micro-batch writes only its changes, and publishes those of all tables at once under
     the batch's number. A batch that Spark repeats after a crash is recognised by that number,
-    so nothing is lost or counted twice. Reading combines the changes. Whenever the store compacts
-    its folders of plain new rows, the combined rows of the other tables are written in their place.
+    so nothing is lost or counted twice. Reading combines the changes. About every ``COMPACT_EVERY``
+    batches, a table's current rows are written in place of all its folders.
     """
 
     tables: ClassVar[Mapping[str, StreamTable]] = {}
@@ -51,7 +52,8 @@ class StreamJob(abc.ABC):
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
         target = target or new_folder(spark, type(self).__name__)
-        self.store = TableStore(spark, target, COMPACT_EVERY)
+        partitions = {name: table.partitioned_by for name, table in self.tables.items()}
+        self.store = TableStore(spark, target, COMPACT_EVERY, partitions)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the plan, which runs in update mode."""
@@ -63,8 +65,8 @@ class StreamJob(abc.ABC):
 
     def is_repeat(self, batch_name: str) -> bool:
         """Whether a batch has been published already. Spark repeats only its last one."""
-        own = (name for name in self.store.history() if name.startswith(_BATCH_PREFIX))
-        return next(own, None) == batch_name
+        own = [name for name in self.store.batches() if name.startswith(_BATCH_PREFIX)]
+        return own[-1:] == [batch_name]
 
     @abc.abstractmethod
     def result(self) -> DataFrame:
@@ -122,12 +124,12 @@ class StreamJob(abc.ABC):
             batch.write.format("noop").mode("append").save()
             return
         with work_scope(self.spark):
-            changes, compacted = self.changes(batch), {}
-            if (number + 1) % self.store.compact_every == 0:
-                compacted = {
-                    table: combine(self.stored(table).unionByName(changes[table]))
-                    for table, (_, combine) in self.tables.items()
-                    if combine
-                }
+            changes = self.changes(batch)
+            compacted = {
+                table: combine(self.stored(table).unionByName(changes[table]))
+                for table, (_, combine, _) in self.tables.items()
+                if combine and table in changes
+                if len(self.store.folders(table)) >= self.store.compact_every - 1
+            }
             if changes:
                 self.store.commit(name, changes | compacted, replacing=compacted)

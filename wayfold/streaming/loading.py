@@ -7,17 +7,23 @@ from wayfold.functions.clock import to_seconds
 from wayfold.ingest.building import (
     MAX_POINTS,
     LastIds,
-    audit_files,
+    read_tracks,
     stored_modes,
     track_tables,
     with_ids,
 )
 from wayfold.ingest.daily import loaded_files
-from wayfold.ingest.parsing import parse_track_lines
 from wayfold.session import together
 from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery, write_tracks
 from wayfold.sources.scratch import materialize, work_scope
-from wayfold.streaming.job import REPLAY_BATCHES, StreamJob
+from wayfold.streaming.job import REPLAY_BATCHES, StreamJob, StreamTable
+
+# A folder's time is trusted once it is this old, which allows for coarse and unequal clocks.
+SETTLE_SECONDS = 300
+
+
+def _latest_stamps(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("user_id").agg(F.max("stamp").alias("stamp"))
 
 
 class TrackFileLoader(StreamJob):
@@ -26,41 +32,47 @@ class TrackFileLoader(StreamJob):
     Files must appear whole, by being moved into place. The target is a data folder that all
     analyses can read, and its ``file_log`` tells which files were skipped, and why.
 
-    Spark's file source would keep every path on one machine, and overlook empty files and names
-    that start with ``_`` or ``.``. So the stream only sets the pace. In each batch, tasks list
-    the tree, and the files that the ``file_log`` lacks are the new ones.
+    A file stream would list and remember every path at every trigger, and overlook empty files
+    and names that start with ``_`` or ``.``. So the stream only sets the pace. The target keeps
+    the time of each user's folder, and a trigger looks only into those whose time has changed
+    since. There, the files that the ``file_log`` lacks are the new ones, however old they are.
+    On a store that keeps no times for folders, it looks into all.
     """
 
+    tables = {"folder_stamps": StreamTable("user_id string, stamp bigint", _latest_stamps)}
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         target: str | None = None,
         max_points: int = MAX_POINTS,
+        settle_s: float = SETTLE_SECONDS,
     ):
         super().__init__(spark, target)
         self.root = root
         self.max_points = max_points
+        self.settle_s = settle_s
 
     def polls(self) -> DataFrame:
-        """The stream to run the loader on: one row per trigger, at which the tree is listed."""
+        """The stream to run the loader on: one row per trigger, at which it looks for files."""
         metronome = self.spark.readStream.format("rate-micro-batch")
         return metronome.load(rowsPerBatch=1, numPartitions=1)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        tree = DeliveryTree(self.spark, self.root)
-        files = materialize(tree.track_files.join(self.store.read("file_log"), FILE, "left_anti"))
+        # Stamps are taken before the listing, so a file that comes between changes its stamp again.
+        stamps = DeliveryTree(self.spark, self.root).folder_stamps(self.settle_s)
+        known = self.stored("folder_stamps")
+        changed = materialize(stamps.join(known, ["user_id", "stamp"], "left_anti"))
         # The first batch makes the tables even if no file has come.
-        if files.isEmpty() and self.store.folders("file_log"):
+        is_first = not self.store.folders("file_log")
+        if changed.isEmpty() and not is_first:
             return {}
-        parsed, modes, last = together(
-            self.spark,
-            lambda: materialize(parse_track_lines(tree.lines_of(files))),
-            lambda: stored_modes(tree.labels_of(files.select("user_id").distinct())),
-            lambda: LastIds.in_store(self.store),
-        )
-        numbered = with_ids(audit_files(files, parsed, self.max_points), last)
-        return track_tables(numbered, parsed, modes)
+        tree = DeliveryTree(self.spark, self.root, users=changed)
+        logged = self.store.read("file_log").join(changed, "user_id", "left_semi")
+        files = materialize(tree.track_files.join(logged, FILE, "left_anti"))
+        tables = {} if changed.dropna().isEmpty() else {"folder_stamps": changed.dropna()}
+        return tables | self._loaded(tree, files) if is_first or not files.isEmpty() else tables
 
     def is_repeat(self, batch_name: str) -> bool:
         """Never: the ``file_log`` keeps any file from being loaded twice."""
@@ -71,6 +83,15 @@ class TrackFileLoader(StreamJob):
             *FILE, "n_points", "start_date_time", "end_date_time", "transportation_mode"
         )
 
+    def _loaded(self, tree: DeliveryTree, files: DataFrame) -> dict[str, DataFrame]:
+        tracks, modes, last = together(
+            self.spark,
+            lambda: read_tracks(tree.pieces_of(files), self.max_points),
+            lambda: stored_modes(tree.label_lines),
+            lambda: LastIds.in_store(self.store),
+        )
+        return track_tables(with_ids(tracks.audit, last), tracks, modes)
+
 
 def stream_load_track_files(
     spark: SparkSession, data_dir: str, *, target: str | None = None
