@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wayfold.ingest.daily import load_by_day
 from wayfold.ingest.loading import load_tree
 from wayfold.ingest.merging import merge_into, merge_users
+from wayfold.ingest.reconciling import Reconciliation
 from wayfold.jobs import all_jobs
 from wayfold.operators.proximity import Closeness
 from wayfold.plans.numbered import ANALYSES, run_analysis
@@ -25,7 +26,8 @@ from wayfold.sources.database import Database
 from wayfold.sources.delivery import DeliveryTree
 from wayfold.sources.scratch import save
 from wayfold.sources.store import TableStore
-from wayfold.sources.tables import read_stored_tables
+from wayfold.sources.tables import read_activities, read_points, read_stored_tables
+from wayfold.storage.erasure import erase_users
 from wayfold.storage.relational import export_tables, import_tables
 from wayfold.streaming.loading import TrackFileLoader
 
@@ -79,6 +81,24 @@ def _catch_up(arguments: Arguments) -> None:
     _show_counts(arguments)
 
 
+def _verify(arguments: Arguments) -> None:
+    """Compare a data folder's tracks with a tree of raw files, and show those that differ."""
+    spark = _session(arguments)
+    stored = read_activities(spark, arguments.data_dir), read_points(spark, arguments.data_dir)
+    compared = Reconciliation(DeliveryTree(spark, arguments.root), *stored)
+    if arguments.points:
+        _show(compared.differences(), arguments)
+    else:
+        _show(compared.summary().where("status != 'same'"), arguments)
+
+
+def _erase(arguments: Arguments) -> None:
+    """Copy a data folder without the users that a text file lists, one id on each line."""
+    spark = _session(arguments)
+    users = spark.read.text(arguments.id_list).where("value != ''")
+    _show(erase_users(spark, arguments.data_dir, users=users, target=arguments.target), arguments)
+
+
 def _analyse(arguments: Arguments) -> None:
     """Run one of the twelve standard analyses."""
     spark, data_dir = _session(arguments), arguments.data_dir
@@ -157,6 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     )
     command("merge", _merge, "root", "data_dir")
     command("catch-up", _catch_up, "root", "data_dir")
+    verify = command("verify", _verify, "root", "data_dir")
+    verify.add_argument("--points", action="store_true", help="show each point that differs")
+    command("erase", _erase, "data_dir", "id_list", "target")
 
     analyse = command("analyse", _analyse)
     analyse.add_argument("number", type=int, choices=ANALYSES)
@@ -196,8 +219,8 @@ def _option(text: str, default: object) -> object:
             return type(default)(text)
         case datetime.date():
             return datetime.date.fromisoformat(text)
-        case tuple():
-            return tuple(int(number) for number in text.split(","))
+        case (first, *_):
+            return tuple(_option(part, first) for part in text.split(","))
         case Closeness():
             metres, seconds = text.split(",")
             return Closeness(float(metres), int(seconds))
