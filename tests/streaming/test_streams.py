@@ -10,8 +10,11 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.measuring import metric
 from tests.rows import PREAMBLE, Fix, Tables, at, data_line, tuples
 from wayfold.expected import expected_sql
+from wayfold.operators.proximity import user_fixes
+from wayfold.sources import delivery
 from wayfold.sources.tables import read_activities, read_owners, read_points, read_table
 from wayfold.streaming import contacts
 from wayfold.streaming.contacts import CloseUsers
@@ -122,12 +125,31 @@ def test_only_stored_fixes_near_a_new_one_reach_the_pairing(spark, tmp_path, mon
     assert tuples(job.result()) == [("near", "new", 1, at(30), at(30))]
 
 
-def test_a_hot_activity_meets_its_owner_in_many_tasks(spark, tiny_data, capsys):
+def test_a_batch_opens_no_file_of_a_far_town_or_of_another_month(spark, tmp_path):
+    tables, month = Tables(), 40 * 86_400
+    for town, turn in itertools.product(range(4), range(3)):
+        tables.track(f"town {town}, month {turn}", None, [Fix(turn * month, lat=10 + town)])
+    tables.track("new", None, [Fix(0), Fix(2 * month)])
+    job = CloseUsers(read_owners(spark, tables.write(tmp_path / "data")))
+    points = tables.frame(spark, "trackpoints")
+    deliver(job, points.where("id <= 12"), tmp_path / "inbox")
+
+    near = job.stored_near(user_fixes(points.where("id > 12"), job.owners)).select("user_id")
+    assert tuples(near) == [("town 0, month 0",), ("town 0, month 2",)]
+    assert len(job.stored("fixes").inputFiles()) == 12
+    assert metric(near, "Scan parquet", "numPartitions") == 2
+
+
+def test_only_a_hot_activity_meets_its_owner_in_many_tasks(spark, tiny_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    job = UniquePoints(read_owners(session, tiny_data))
-    job.transform(read_points(session, tiny_data)).explain()
+    owners, points = read_owners(session, tiny_data), read_points(session, tiny_data)
+    hot = points.where(F.col("activity_id") == points.first().activity_id)
+    unique = UniquePoints(owners, hot_activities=hot).transform(points)
+    unique.explain()
     assert re.search(r"hashpartitioning\(activity_id#\w+, salt#", capsys.readouterr().out)
+    assert len(unique.collect()) == UniquePoints(owners).transform(points).count()
+    assert metric(unique, "Generate", "numOutputRows") == owners.count() + 7
 
 
 def arrive(root, path, lines):
@@ -165,6 +187,33 @@ def test_arriving_files_are_loaded_once_and_skips_are_logged(spark, tmp_path):
     assert loader.store.batches() == ["stream-0", "stream-1"]
 
 
+def test_a_trigger_looks_only_into_the_folders_that_changed(spark, tmp_path, monkeypatch):
+    loader, listed, list_files = TrackFileLoader(spark, str(tmp_path)), [], delivery.TextFiles
+
+    def noting_folders(parent, folders, named, whole_bytes):
+        listed.append(sorted(named))
+        return list_files(parent, folders, named, whole_bytes)
+
+    def trigger(*paths, settled_at=None):
+        listed.clear()
+        for path in paths:
+            arrive(tmp_path, path, [data_line(0)])
+            if settled_at:
+                os.utime(tmp_path / f"Data/{path[0]}/Trajectory", (settled_at, settled_at))
+        loader.catch_up(loader.polls())
+        return listed
+
+    monkeypatch.setattr(delivery, "TextFiles", noting_folders)
+    assert trigger("a/1", "b/1", settled_at=10**9) == [["a", "b"]]
+    assert trigger() == []
+    assert trigger("b/.hidden and old") == [["b"]]
+    # The folder's time is too fresh to trust: another file may have come within the same instant.
+    assert trigger() == [["b"]]
+    assert trigger("b/3", settled_at=10**9 + 1) == [["b"]]
+    assert trigger() == []
+    assert loader.result().count() == 4
+
+
 def test_a_loader_resumes_after_a_crash_and_keeps_watching(spark, tmp_path, monkeypatch):
     loader = TrackFileLoader(spark, str(tmp_path))
     publish, published = loader.store.publish, queue.Queue()

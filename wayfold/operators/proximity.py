@@ -21,11 +21,12 @@ from wayfold.functions.geo import (
     is_located,
     metres_between,
 )
-from wayfold.operators.hot_keys import join_summary
 from wayfold.operators.pairing import matching_pairs
 
 # Wider cells copy fewer rows over their borders, but compare more rows that are not close.
 _CELL_IN_REACHES = 6
+# A region has two to the power of so many cells a side: for contacts, 38 kilometres and 35 days.
+_REGION_BITS = dict.fromkeys(AXES, 7) | {"second": 14}
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,7 @@ def near_pairs(
     seconds: int | None = None,
     *,
     within: Sequence[str] = (),
-    involving: Column | None = None,
-    merge_copies: bool = False,
+    **options,
 ) -> DataFrame:
     """Every pair of close rows with different owners, exactly once.
 
@@ -58,38 +58,51 @@ def near_pairs(
     Only rows that agree in the columns ``within`` are compared. The other options are those
     of :func:`~wayfold.operators.pairing.matching_pairs`.
     """
-    reach_m = metres + SLACK_M
-    reaches = dict.fromkeys(AXES, reach_m)
+    cells = in_cells(rows, metres, seconds, within)
+    return pairs_in_cells(cells, owner, metres, seconds, **options)
+
+
+def in_cells(
+    rows: DataFrame, metres: float, seconds: int | None, within: Sequence[str] = ()
+) -> DataFrame:
+    """The first step of :func:`near_pairs`: copies of the rows; close ones share a ``bucket``."""
+    placed = _copied_to_cells(rows.withColumns(cartesian()), _reaches(metres, seconds), within)
+    return placed.drop(*AXES)
+
+
+def pairs_in_cells(
+    cells: DataFrame, owner: str, metres: float, seconds: int | None, **options
+) -> DataFrame:
+    """The second step of :func:`near_pairs`, which finds each pair in just one ``bucket``."""
     quick_tests = [
         # Two rows can share several cells. They count in the one where, on every axis, at
         # least one of them is at home.
         "(a.spilled & b.spilled) = 0",
-        f"abs(a.lat - b.lat) <= {degrees_of_latitude(reach_m)}D",
+        f"abs(a.lat - b.lat) <= {degrees_of_latitude(metres + SLACK_M)}D",
     ]
     if seconds is not None:
-        reaches["second"] = seconds + 0.5
         quick_tests.append(f"abs(a.second - b.second) <= {seconds}")
     distance = metres_between("a.", "b.")
     is_pair = F.expr(" AND ".join(quick_tests)) & (distance <= metres)
-    cells = _in_cells(rows.withColumns(cartesian()), reaches, within).drop(*AXES)
-    pairs = matching_pairs(cells, owner, is_pair, involving=involving, merge_copies=merge_copies)
+    pairs = matching_pairs(cells, owner, is_pair, **options)
     return pairs.select("a", "b", distance.alias("distance_m"))
 
 
-def fixes_around(fixes: DataFrame, others: DataFrame, closeness: Closeness) -> DataFrame:
-    """The fixes in the space-time cells that are within reach of one of the others."""
-    reaches = dict.fromkeys(AXES, closeness.metres + SLACK_M) | {"second": closeness.seconds + 0.5}
+def with_home_cell(fixes: DataFrame, closeness: Closeness) -> DataFrame:
+    """Add the space-time ``cell`` that each fix lies in, and the far larger ``region`` of that."""
+    reaches = _reaches(closeness.metres, closeness.seconds)
+    places = {axis: _place(axis, reach) for axis, reach in reaches.items()}
+    return fixes.withColumns(cartesian()).select(*fixes.columns, *_cell_and_region(places))
 
-    def place(axis: str, shift: int) -> Column:
-        return F.floor((F.col(axis) / reaches[axis] + shift) / _CELL_IN_REACHES)
 
-    touched = others.withColumns(cartesian())
-    for axis in reaches:
-        touched = touched.withColumn(axis, F.explode(F.sequence(place(axis, -1), place(axis, 1))))
-    cells = touched.select(F.xxhash64(*reaches).alias("cell")).distinct()
-    home = F.xxhash64(*(place(axis, 0) for axis in reaches))
-    placed = fixes.withColumns(cartesian()).select(*fixes.columns, home.alias("cell"))
-    return join_summary(placed, cells, "cell", "left_semi").drop("cell")
+def cells_in_reach(fixes: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each ``cell``, with its ``region``, in which a fix may be close to one of these."""
+    reaches = _reaches(closeness.metres, closeness.seconds)
+    touched = fixes.withColumns(cartesian())
+    for axis, reach in reaches.items():
+        places = F.sequence(_place(axis, reach, shift=-1), _place(axis, reach, shift=1))
+        touched = touched.withColumn(axis, F.explode(places))
+    return touched.select(*_cell_and_region({axis: F.col(axis) for axis in reaches})).distinct()
 
 
 def tight_cell(metres: float) -> Column:
@@ -135,7 +148,24 @@ def track_contacts(fixes: DataFrame, closeness: Closeness, **options) -> DataFra
     return contacts(fixes, closeness, **options).withColumns(tracks)
 
 
-def _in_cells(rows: DataFrame, reaches: dict[str, float], within: Sequence[str]) -> DataFrame:
+def _reaches(metres: float, seconds: int | None) -> dict[str, float]:
+    in_time = {} if seconds is None else {"second": seconds + 0.5}
+    return dict.fromkeys(AXES, metres + SLACK_M) | in_time
+
+
+def _place(axis: str, reach: float, shift: int = 0) -> Column:
+    """The number of the cell on one axis, so many reaches on from the row."""
+    return F.floor((F.col(axis) / reach + shift) / _CELL_IN_REACHES)
+
+
+def _cell_and_region(places: dict[str, Column]) -> tuple[Column, Column]:
+    coarse = (F.shiftright(place, _REGION_BITS[axis]) for axis, place in places.items())
+    return F.xxhash64(*places.values()).alias("cell"), F.concat_ws("_", *coarse).alias("region")
+
+
+def _copied_to_cells(
+    rows: DataFrame, reaches: dict[str, float], within: Sequence[str]
+) -> DataFrame:
     """Copy each row to its own cell, and to the higher cells within its reach on each axis.
 
     ``bucket`` names the cell. ``spilled`` has a bit set for each axis on which the copy

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
+from wayfold.operators.bloom import may_be_among
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
+    cells_in_reach,
     contacts,
-    fixes_around,
     user_fixes,
+    with_home_cell,
 )
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
@@ -29,7 +31,8 @@ class CloseUsers(StreamJob):
 
     A batch is matched against itself and against the stored fixes of the space-time cells it
     touches. Those are kept in a table rather than in a streaming join's state, because the
-    batch operator can split a crowded cell and that join cannot.
+    batch operator can split a crowded cell and that join cannot. The table is partitioned by
+    region, so a batch opens only the files of the places and months that it has points in.
     """
 
     tables = {
@@ -38,7 +41,10 @@ class CloseUsers(StreamJob):
             "first_contact timestamp_ntz, last_contact timestamp_ntz",
             _per_pair,
         ),
-        "fixes": StreamTable("user_id string, second bigint, lat double, lon double"),
+        "fixes": StreamTable(
+            "user_id string, second bigint, lat double, lon double, cell bigint, region string",
+            partitioned_by=["region"],
+        ),
     }
 
     def __init__(
@@ -50,23 +56,23 @@ class CloseUsers(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         new = materialize(user_fixes(batch, self.owners))
-        old = self._stored_near(new).withColumn("is_new", F.lit(False))
+        old = self.stored_near(new).withColumn("is_new", F.lit(False))
         fixes = new.withColumn("is_new", F.lit(True)).unionByName(old)
         time = from_seconds(F.col("second"))
         found = contacts(fixes, self.closeness, involving=F.col("is_new")).withColumns(
             {"first_contact": time, "last_contact": time}
         )
-        return {"close_users": _per_pair(found), "fixes": new.sortWithinPartitions("second")}
+        placed = with_home_cell(new, self.closeness).hint("rebalance", "region")
+        return {"close_users": _per_pair(found), "fixes": placed}
 
     def result(self) -> DataFrame:
         return self.current("close_users")
 
-    def _stored_near(self, new: DataFrame) -> DataFrame:
-        """The stored fixes around the new ones. The scan skips files outside the batch's times."""
-        earliest = new.agg(F.min("second") - self.closeness.seconds).scalar()
-        latest = new.agg(F.max("second") + self.closeness.seconds).scalar()
-        meanwhile = self.stored("fixes").where(F.col("second").between(earliest, latest))
-        return fixes_around(meanwhile, new, self.closeness)
+    def stored_near(self, fixes: DataFrame) -> DataFrame:
+        """The stored fixes of the cells that are within reach of the given ones."""
+        touched = materialize(cells_in_reach(fixes, self.closeness))
+        nearby = self.stored("fixes").where(may_be_among(touched.select("region")))
+        return nearby.join(touched, "cell", "left_semi").drop("cell", "region")
 
 
 def stream_close_users(

@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfold.operators.bloom import may_be_among
 from wayfold.schema import STORED_TABLES
+from wayfold.session import task_count
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 from wayfold.streaming.job import StreamJob, StreamTable
 from wayfold.streaming.state import first_sightings
 
 _FIX = ["user_id", "date_time", "lat", "lon", "altitude"]
+# One task takes a track of up to this many points in its stride.
+_LONG_TRACK_POINTS = 100_000
 
 
 class UniquePoints(StreamJob):
@@ -18,8 +22,8 @@ class UniquePoints(StreamJob):
     Points are the same fix if user, time, position and altitude agree, however far apart
     they arrive. Points without a user cannot be compared, and go to ``set_aside`` unchanged.
 
-    Spark does not split a hot key in a plan with state. So the points of an activity are dealt
-    to ``n_salts`` tasks, each of which gets a copy of its owner.
+    Spark does not split a hot key in a plan with state. So the points of each ``activity_id`` in
+    ``hot_activities`` are dealt to all tasks, and only their owners are copied.
     """
 
     tables = {
@@ -29,16 +33,21 @@ class UniquePoints(StreamJob):
         "set_aside": StreamTable(STORED_TABLES["trackpoints"]),
     }
 
-    def __init__(self, owners: DataFrame, target: str | None = None, n_salts: int = 16):
+    def __init__(
+        self, owners: DataFrame, target: str | None = None, hot_activities: DataFrame | None = None
+    ):
         super().__init__(owners.sparkSession, target)
         self.owners = owners
-        self.n_salts = n_salts
+        self._is_hot = F.lit(False)
+        if hot_activities is not None:
+            self._is_hot = may_be_among(hot_activities.select("activity_id"))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # A point without a user has all its columns in its key, so it passes as unique.
         ownerless = F.when(F.isnull("user_id"), F.struct(*STORED_TABLES["trackpoints"].names))
-        points = stream.withColumn("salt", F.pmod(F.hash("id"), F.lit(self.n_salts)))
-        owners = self.owners.withColumn("salt", F.explode(F.lit(list(range(self.n_salts)))))
+        n_salts = F.when(self._is_hot, task_count(self.spark)).otherwise(1)
+        points = stream.withColumn("salt", F.pmod(F.hash("id"), n_salts))
+        owners = self.owners.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
         owned = points.join(owners, ["activity_id", "salt"], "left")
         return first_sightings(owned.withColumn("ownerless", ownerless), [*_FIX, "ownerless"])
 
@@ -57,4 +66,6 @@ def stream_unique_points(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
     """Replay the stored points through :class:`UniquePoints`."""
-    return UniquePoints(read_owners(spark, data_dir), target).replay(read_points(spark, data_dir))
+    points = read_points(spark, data_dir)
+    long_tracks = points.where(F.col("seq") >= _LONG_TRACK_POINTS)
+    return UniquePoints(read_owners(spark, data_dir), target, long_tracks).replay(points)
