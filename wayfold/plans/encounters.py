@@ -12,6 +12,7 @@ from wayfold.operators.crowds import marking_crowds
 from wayfold.operators.graphs import connected_components, earliest_arrivals
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.meetings import meeting_links
+from wayfold.operators.neighbours import neighbours
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
@@ -95,18 +96,16 @@ def contact_groups(
 ) -> DataFrame:
     """Groups of users linked by any chain of contacts, each named by its least user.
 
-    The groups come from a star for each crowd. Only ``n_met``, the number of users in direct
-    contact, has to look at a crowd's pairs, and it counts them without storing them.
+    ``n_met`` is the number of users in direct contact. One search gives both that and the links,
+    and forms no pairs within a crowd.
     """
-    fixes = _read_fixes(spark, data_dir)
-    groups = connected_components(meeting_links(fixes, closeness).drop("second").distinct())
-    pairs = contacts(fixes, closeness).select("user_a", "user_b").distinct()
-    met = pairs.select(F.explode(F.array("user_a", "user_b")).alias("node")).groupBy("node").count()
-    return groups.join(met, "node").select(
-        F.col("node").alias("user_id"),
+    links, counts = neighbours(_read_fixes(spark, data_dir), closeness)
+    groups = connected_components(links).withColumnRenamed("node", "user_id")
+    return groups.join(counts, "user_id").select(
+        "user_id",
         F.col("component").alias("group_id"),
         F.col("component_size").alias("group_size"),
-        F.col("count").alias("n_met"),
+        "n_met",
     )
 
 
