@@ -1,17 +1,21 @@
 """Jobs that go around crowds give the same as pairing everyone up."""
 
+import functools
 import random
 
 import pytest
 
-from tests.compare import assert_matches_sql, assert_same_rows
-from tests.rows import Fix, Tables, at, moved
+from tests.compare import assert_matches_sql
+from tests.measuring import shuffled_rows
+from tests.rows import Fix, Tables, at, moved, tuples
 from wayfold.expected import expected_sql
 from wayfold.operators.crowds import marking_crowds
+from wayfold.operators.neighbours import neighbours
 from wayfold.operators.proximity import DEFAULT_CLOSENESS, user_fixes
-from wayfold.plans import groups
+from wayfold.plans import encounters
 from wayfold.plans.companions import shared_trips
 from wayfold.plans.encounters import close_user_count, contact_chain_reach, contact_groups
+from wayfold.plans.groups import travelling_groups
 from wayfold.sources.tables import read_owners, read_points
 
 
@@ -45,8 +49,51 @@ def test_job_matches_its_sql_in_a_crowd(spark, station, job):
     assert_matches_sql(job(spark, station), expected_sql(job.__name__), station)
 
 
-def test_groups_are_the_same_if_the_crowd_goes_unnoticed(spark, station, monkeypatch):
-    around = groups.travelling_groups(spark, station)
-    monkeypatch.setattr(groups, "marking_crowds", lambda *_: None)
-    assert_same_rows(around, groups.travelling_groups(spark, station))
-    assert around.agg({"started_at": "min"}).first()[0] < at(20)
+@pytest.mark.parametrize("data, crowd_users", [("station", 9), ("awkward_data", 2)])
+def test_users_met_in_many_tiles_and_elsewhere_count_once(
+    request, spark, monkeypatch, data, crowd_users
+):
+    small_tiles = functools.partial(neighbours, crowd_users=crowd_users, tile_fixes=100)
+    monkeypatch.setattr(encounters, "neighbours", small_tiles)
+    data_dir = request.getfixturevalue(data)
+    assert_matches_sql(contact_groups(spark, data_dir), expected_sql("contact_groups"), data_dir)
+
+
+def test_thousands_of_users_at_one_spot_make_no_table_of_their_pairs(spark, tmp_path):
+    def work_for(n_users):
+        rng, tables = random.Random(14), Tables()
+        for user in range(n_users):
+            place = moved(46, 63, rng.uniform(0, 20), rng.uniform(0, 20))
+            tables.track(f"{user:04}", None, [Fix(rng.randrange(30), *place)])
+        with shuffled_rows(spark) as count:
+            groups = tuples(contact_groups(spark, tables.write(tmp_path / str(n_users))))
+        assert groups == [(f"{user:04}", "0000", n_users, n_users - 1) for user in range(n_users)]
+        return count()
+
+    assert work_for(2000) < 5 * work_for(500)
+
+
+def test_bitmaps_of_several_pages(spark):
+    # The numbers of one of these crowds straddle the end of the first page.
+    fixes = spark.range(33_000).selectExpr(
+        "string(id) AS user_id", "id div 100 * 1000 AS second", "46D AS lat", "63D AS lon"
+    )
+    counts = neighbours(fixes, DEFAULT_CLOSENESS).counts
+    assert tuples(counts.groupBy("n_met").count()) == [(99, 33_000)]
+
+
+def test_the_work_for_a_train_grows_in_proportion_to_its_riders(spark, tmp_path):
+    def work_for(n_riders):
+        rng, tables = random.Random(15), Tables()
+        for rider in range(n_riders):
+            seat_m, seconds = rng.uniform(0, 200), range(-rng.randrange(60), 360, 60)
+            fixes = [Fix(s, *moved(46, 63, rng.gauss(0, 3), seat_m + 25 * s)) for s in seconds]
+            tables.track(f"rider {rider}", None, fixes)
+        with shuffled_rows(spark) as count:
+            members = travelling_groups(spark, tables.write(tmp_path / str(n_riders))).collect()
+        assert [(row.n_members, row.joined_at <= at(0)) for row in members] == [
+            (n_riders, True)
+        ] * n_riders
+        return count()
+
+    assert work_for(600) < 5 * work_for(150)

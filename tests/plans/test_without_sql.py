@@ -3,6 +3,7 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.compare import run_sql
@@ -93,3 +94,27 @@ def test_a_group_must_be_together_for_three_minutes_to_the_second(spark, tmp_pat
             tables.track(f"{user} {together_s}", None, fixes)
     members = travelling_groups(spark, tables.write(tmp_path)).select("user_id")
     assert tuples(members) == [("early 180",), ("guide 180",), ("late 180",)]
+
+
+def test_groups_outlast_halts_and_stray_fixes_and_do_not_merge_in_passing(spark, tmp_path):
+    tables = Tables()
+
+    def travel(users, lat, route, clock_s=0):
+        for user in users:
+            fixes = [Fix(s + clock_s, *moved(lat, 20, *route(s))) for s in range(0, 3001, 30)]
+            fixes[9] = fixes[9]._replace(lat=0) if user == "a" else fixes[9]
+            tables.track(user, None, fixes)
+
+    travel("abc", 10, lambda s: (0, 2 * (min(s, 600) + max(s - 2400, 0))))
+    # Riders of one train, whose clocks put them up to 750 metres apart.
+    for user, clock_s in zip("pqr", (0, 7, 25)):
+        travel(user, 13, lambda s: (0, 30 * s), clock_s)
+    # Two parties whose ways cross, and two that wait at one stop but come and go apart.
+    travel("def", 11, lambda s: (0, 2 * (s - 1500)))
+    travel("ghi", 11, lambda s: (2 * (s - 1500), 0))
+    travel("jkl", 12, lambda s: (0, 5 * (min(s - 600, 0) + max(s - 2400, 0))))
+    travel("mno", 12, lambda s: (5 * (min(s - 600, 0) + max(s - 2400, 0)), 0))
+    groups = travelling_groups(spark, tables.write(tmp_path)).groupBy("group_id")
+    members = groups.agg(F.array_join(F.sort_array(F.collect_list("user_id")), "").alias("users"))
+    found = Counter(users for _, users in members.collect())
+    assert found == {"abc": 1, "def": 1, "ghi": 1, "jkl": 2, "mno": 2, "pqr": 1}

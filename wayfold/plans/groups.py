@@ -1,29 +1,15 @@
 """Groups of users who move together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
-from wayfold.functions.geo import AXES, cartesian
-from wayfold.operators.crowds import contacts_around_crowds, marking_crowds
-from wayfold.operators.graphs import connected_components
+from wayfold.operators.convoys import clusters_at_ticks, convoy_stretches
 from wayfold.operators.hot_keys import join_summary
-from wayfold.operators.intervals import run_slot, with_runs
-from wayfold.operators.proximity import (
-    DEFAULT_CLOSENESS,
-    TWO_TRACKS,
-    Closeness,
-    track_contacts,
-    user_fixes,
-)
+from wayfold.operators.proximity import DEFAULT_CLOSENESS, Closeness
 from wayfold.sources.scratch import materialize
 from wayfold.sources.tables import read_owners, read_points
 
-# Loggers take a fix about once a minute or more often, so this allows for one missed fix.
-_MAX_SILENCE_S = 150
-# GPS noise alone moves two people at a table by less than this.
-_MIN_TRAVEL_M = 150
-
 
 def travelling_groups(
     spark: SparkSession,
@@ -35,99 +21,28 @@ def travelling_groups(
 ) -> DataFrame:
     """Groups of users who move together for several minutes, one row per member.
 
-    Two tracks keep company while they stay in contact and cover ground. Two such spells
-    belong to one group if the same track is in both for ``min_minutes`` on end. So members
-    may join and leave on the way: each has a ``joined_at`` and a ``left_at`` of their own,
-    within the group's ``started_at`` and ``ended_at``.
+    Every half minute, users are together if their ways are close, directly or through others. A
+    group needs ``min_users`` who all record, and cover ground together, for ``min_minutes`` on
+    end. Members may join and leave on the way: each has a ``joined_at`` and a ``left_at`` of
+    their own, within the group's ``started_at`` and ``ended_at``. All are given to the half minute.
     """
     points, owners = read_points(spark, data_dir), read_owners(spark, data_dir)
-    found = _contacts_that_matter(points, owners, closeness)
-    spells = materialize(_spells_in_company(found, min_minutes))
-    ties = _ties(spells, 60 * min_minutes)
     members = materialize(
-        spells.join(connected_components(ties).withColumnRenamed("node", "spell"), "spell")
-        .withColumn("user_id", F.explode(F.array("user_a", "user_b")))
-        .groupBy(F.col("component").alias("group_id"), "user_id")
+        convoy_stretches(clusters_at_ticks(points, owners, closeness), min_users, min_minutes)
+        .groupBy("convoy", "user_id")
         .agg(
             from_seconds(F.min("first")).alias("joined_at"),
             from_seconds(F.max("last")).alias("left_at"),
+            F.min(F.struct("first", "activity_id"))["activity_id"].alias("first_track"),
         )
     )
-    groups = members.groupBy("group_id").agg(
+    first_track = F.min(F.struct("joined_at", "first_track"))["first_track"]
+    groups = members.groupBy("convoy").agg(
+        F.concat_ws("/", F.min("joined_at"), first_track).alias("group_id"),
         F.count("*").alias("n_members"),
         F.min("joined_at").alias("started_at"),
         F.max("left_at").alias("ended_at"),
     )
-    return join_summary(members, groups, "group_id").where(F.col("n_members") >= min_users)
-
-
-def _ties(spells: DataFrame, min_s: int) -> DataFrame:
-    """Edges that connect the spells which share a track for at least ``min_s`` seconds.
-
-    Such spells have a second in common at which both still have that long to go. Minutes only
-    bring them together, in groups of bounded length; the seconds are then compared exactly.
-    """
-    first, latest = F.col("first"), F.col("last") - min_s
-    in_minute = Window.partitionBy("activity_id", "minute").orderBy("first", "spell")
-    begins_anew = first > F.max(latest).over(in_minute.rowsBetween(Window.unboundedPreceding, -1))
-    overlap_no = F.count_if("begins_anew").over(in_minute)
-    return (
-        spells.withColumn(
-            "minute", F.explode(F.sequence(F.floor(first / 60), F.floor(latest / 60)))
-        )
-        .withColumn("activity_id", F.explode(F.array("activity_a", "activity_b")))
-        .withColumn("begins_anew", begins_anew)
-        .select(
-            F.col("spell").alias("src"),
-            F.concat_ws("/", F.lit("track"), "activity_id", "minute", overlap_no).alias("dst"),
-        )
-    )
-
-
-def _contacts_that_matter(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
-    """All contacts of the tracks that can have kept company, without pairing up standing crowds.
-
-    Two tracks that cover no ground while they are in crowds must also touch elsewhere.
-    """
-    fixes = materialize(user_fixes(points, owners, "activity_id"))
-    marked = marking_crowds(fixes, closeness)
-    fixes = fixes if marked is None else marked
-    # A track that its user uploaded many times is still one traveller.
-    copies = fixes.groupBy(*fixes.drop("activity_id").columns)
-    fixes = materialize(copies.agg(F.min("activity_id").alias("activity_id")))
-    if marked is None:
-        return track_contacts(fixes, closeness)
-
-    extent_m = F.sqrt(sum((F.max(axis) - F.min(axis)) ** 2 for axis in AXES))
-    in_crowds = fixes.where("in_crowd").withColumns(cartesian()).groupBy("activity_id", "in_crowd")
-    standing = in_crowds.agg((extent_m < _MIN_TRAVEL_M).alias("is_passing"))
-    fixes = join_summary(fixes, standing, ["activity_id", "in_crowd"], "left").fillna(False)
-    return contacts_around_crowds(
-        fixes, closeness, lambda elsewhere: elsewhere.select(*TWO_TRACKS).distinct()
-    )
-
-
-def _spells_in_company(contacts: DataFrame, min_minutes: int) -> DataFrame:
-    """Unbroken runs of contact between two tracks that last long enough and cover ground."""
-    slots = (
-        contacts.select(*TWO_TRACKS, "second", "a.lat", "a.lon")
-        .withColumns(cartesian())
-        .groupBy(*TWO_TRACKS, run_slot(_MAX_SILENCE_S))
-        .agg(
-            F.min("second").alias("first"),
-            F.max("second").alias("last"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
-        )
-    )
-    extent_m = F.sqrt(sum((F.max(f"high_{axis}") - F.min(f"low_{axis}")) ** 2 for axis in AXES))
-    lasts = F.col("last") - F.col("first") >= min_minutes * 60
-    # Names start with the time, so a group is named after its earliest spell.
-    name = F.concat_ws("/", from_seconds(F.col("first")), "activity_a", "activity_b")
-    return (
-        with_runs(slots, TWO_TRACKS, _MAX_SILENCE_S)
-        .groupBy(*TWO_TRACKS, F.col("run_first").alias("first"))
-        .agg(F.max("last").alias("last"), extent_m.alias("extent_m"))
-        .where(lasts & (F.col("extent_m") >= _MIN_TRAVEL_M))
-        .withColumn("spell", name)
+    return join_summary(members, groups, "convoy").select(
+        "group_id", "user_id", "joined_at", "left_at", "n_members", "started_at", "ended_at"
     )
