@@ -1,5 +1,6 @@
 """Language-model scores against plain counting, and the tree against the laws of probability."""
 
+import functools
 import itertools
 import math
 import random
@@ -7,7 +8,9 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 
 from tests.llm.corpora import (
     in_order,
@@ -19,7 +22,7 @@ from tests.llm.corpora import (
     words_in,
 )
 from tests.rows import tuples
-from wayfold.llm.grams import END, Sieve
+from wayfold.llm.grams import END, Sieve, Tokens, packed_tallies
 from wayfold.llm.lm_scoring import fit_word_model
 from wayfold.llm.queries import lm_scores
 
@@ -139,6 +142,9 @@ def test_what_does_not_fit_in_a_task_scores_the_same(
         monkeypatch.setattr(Sieve, "of", lambda *_: Sieve(np.array([255], np.uint8)))
     monkeypatch.setattr("wayfold.llm.grams._TEXT_BYTES_PER_BUCKET", 3000)
     monkeypatch.setattr("wayfold.llm.grams._GRAMS_PER_JOIN", 300)
+    if room:
+        monkeypatch.setattr("wayfold.llm.parcels._MAX_FAN_OUT", 2)
+        monkeypatch.setattr("wayfold.llm.parcels._LOAD_ROWS", 50)
     training = [*training, *[(0, "")] * 5]
     model = fit_word_model(texts_table(spark, training), max_in_task=room)
     assert len(model.alphabet) <= room and model.common_from > 5
@@ -173,3 +179,22 @@ def test_empty_tables(spark, model):
     assert model.score(empty).collect() == []
     untaught = fit_word_model(empty)
     assert tuples(untaught.score(texts_table(spark, [(1, "a b")]))) == [(1, 3, 0, 0, 0)]
+
+
+def test_a_table_of_one_null_text(spark):
+    rows = [(1, None)]
+    assert_plain_scores(spark, fit_word_model(texts_table(spark, rows)), rows, rows)
+
+
+def test_partitions_of_one_null_blank_or_one_word_text(spark, training):
+    lone = [(-1, None), (-2, " \n"), (-3, "the")]
+    parts = (texts_table(spark, rows) for rows in [training, *([row] for row in lone)])
+    model = fit_word_model(functools.reduce(DataFrame.union, parts))
+    assert_plain_scores(spark, model, training + lone, lone)
+
+
+def test_what_a_slice_shuffles_does_not_grow_with_the_corpus():
+    tokens = Tokens(pa.array([prose(random.Random(14), 300_000)]))
+    tallies = [tokens.tally(np.arange(len(tokens)), length) for length in (1, 2)]
+    sizes = [packed_tallies(tallies, n).nbytes for n in (65, 4000, 130_000, 25_000_000)]
+    assert max(sizes) < 1.1 * sizes[0]

@@ -2,12 +2,11 @@
 
 A gram is written as its tokens joined by spaces. Hashes only spread grams over buckets and rule out
 those that cannot matter; what is counted and joined is always the gram itself. Grams are tallied
-where the text lies and shuffled in parcels, a row for each slice of texts and bucket.
+where the text lies, and shuffled in :mod:`~wayfold.llm.parcels`.
 """
 
 import dataclasses
-import itertools
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,25 +14,29 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import lists_of, members_of, offsets_of, slices
+from wayfold.llm.batches import members_of, offsets_of, row_slices
+from wayfold.llm.parcels import PARCEL, Batches, Route, in_loads, loads_by, release_memory, slots
+from wayfold.session import task_count
+from wayfold.sources.scratch import materialize
 
 # The token that closes each text. No word is empty, so none can be mistaken for it.
 END = ""
-PARCEL = "bucket bigint, n_grams bigint, parcel binary"
-
 # Each token of a slice takes several numbers, so slices are smaller than usual.
-_SLICE_BYTES = 4 << 20
-_TEXT_BYTES_PER_BUCKET = 8 << 20
+SLICE_BYTES = 3 << 20
+
+# A token takes at least two bytes, so this bounds the different grams of a bucket.
+_TEXT_BYTES_PER_BUCKET = 4 << 20
+_ROW_BYTES = 16
 _GRAMS_PER_JOIN = 2_000_000
-_MAX_SIEVE_BITS = 1 << 27
-_PAGE_BITS = 1 << 20
+# The size of a bitmap in Spark's own functions.
+_PAGE_BITS = 32_768
+_SIEVE_PAGES_PER_BUCKET = 128
+_MAX_SIEVE_PAGES = 4096
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
-Batches = Iterator[pa.RecordBatch]
-
 
 class Tokens:
-    """The tokens of some texts in a row. Each end also stands for the start of the next text."""
+    """The tokens of some texts in a ring. Each end also stands for the start of the next text."""
 
     def __init__(self, texts: pa.Array):
         tokens = _tokens(texts)
@@ -49,30 +52,29 @@ class Tokens:
 
     def hashes(self, ends: np.ndarray, length: int) -> np.ndarray:
         """The hashes of the grams that end at these places."""
-        return sum(self._hashes[ends - back] * _factor(back) for back in range(length))
+        tokens = (self._hashes.take(ends - back, mode="wrap") for back in range(length))
+        return sum(hashes * _factor(back) for back, hashes in enumerate(tokens))
 
     def in_one_text(self, ends: np.ndarray, length: int) -> np.ndarray:
         """Those of the places at which a gram of this length ends without leaving its text."""
         for back in range(1, length - 1):
-            ends = ends[~self._is_end[ends - back]]
+            ends = ends[~self._is_end.take(ends - back, mode="wrap")]
         return ends
 
-    def tally(
-        self, ends: np.ndarray, length: int, n_buckets: int, by_text: bool = False
-    ) -> pa.Table:
-        """The ``times`` that each ``gram`` ends at the places, with its ``bucket``.
+    def tally(self, ends: np.ndarray, length: int, row_nos: np.ndarray | None = None) -> pa.Table:
+        """The ``times`` that each ``gram`` ends at the places, and with ``row_nos`` in each text.
 
-        Grams whose hashes agree may take several rows each, which then add up.
+        Grams that agree in the upper half of their ``hash`` may take several rows, which add up.
         """
         in_order = np.sort(self.hashes(ends, length) >> 32 << 32 | ends.astype(np.uint64))
         ends = (in_order & 0xFFFFFFFF).astype(np.int64)
-        codes = [self.codes[ends - back] for back in reversed(range(length))]
-        texts = {"text_no": self.text_no[ends]} if by_text else {}
+        codes = [self.codes.take(ends - back, mode="wrap") for back in reversed(range(length))]
+        texts = {} if row_nos is None else {"row_no": row_nos[self.text_no[ends]]}
         changes = [np.diff(key, prepend=np.int32(-1)) != 0 for key in (*codes, *texts.values())]
         firsts = np.flatnonzero(np.any(changes, axis=0))
         words = (self.words.take(column[firsts]) for column in codes)
         columns = {
-            "bucket": _slots(in_order[firsts], n_buckets),
+            "hash": in_order[firsts],
             "gram": pc.binary_join_element_wise(*words, " "),
             "times": np.diff(firsts, append=len(ends)).astype(np.int32),
         }
@@ -88,21 +90,15 @@ class Sieve:
     @classmethod
     def of(cls, grams: DataFrame, n_buckets: int) -> "Sieve":
         """The sieve for each ``gram`` of a table that was counted in so many buckets."""
-        n_pages = min(8 * n_buckets, _MAX_SIEVE_BITS // _PAGE_BITS)
+        n_pages = min(_SIEVE_PAGES_PER_BUCKET * n_buckets, _MAX_SIEVE_PAGES)
 
         def locate(batches: Batches) -> Batches:
             for batch in batches:
-                places = _slots(_hashes_of(batch["gram"]), n_pages * _PAGE_BITS)
+                places = slots(_hashes_of(batch), n_pages * _PAGE_BITS)
                 yield pa.record_batch(list(np.divmod(places, _PAGE_BITS)), ["page", "place"])
 
-        def fill(rows: pa.Table) -> pa.Table:
-            page = np.zeros(_PAGE_BITS, bool)
-            page[rows["place"].to_numpy()] = True
-            packed = np.packbits(page, bitorder="little").tobytes()
-            return pa.table({"page": rows["page"][:1], "bits": [packed]})
-
         places = grams.select("gram").mapInArrow(locate, "page bigint, place bigint")
-        pages = places.groupBy("page").applyInArrow(fill, "page bigint, bits binary").toArrow()
+        pages = places.groupBy("page").agg(F.bitmap_construct_agg("place").alias("bits")).toArrow()
         bits = np.zeros((n_pages, _PAGE_BITS // 8), np.uint8)
         for page in pages.to_pylist():
             bits[page["page"]] = np.frombuffer(page["bits"], np.uint8)
@@ -110,20 +106,27 @@ class Sieve:
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
         """Whether the gram with each of the hashes may be in the table."""
-        places = _slots(hashes, 8 * len(self.bits))
+        places = slots(hashes, 8 * len(self.bits))
         return (self.bits[places >> 3] >> (places & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def over_tokens(compute: Callable, batches: Iterable[pa.Array]) -> Iterator:
-    """What ``compute`` makes of the :class:`Tokens` of each slice of the texts."""
-    for texts in batches:
-        yield from map(compute, map(Tokens, slices(texts, _SLICE_BYTES)))
-    _release_memory()
+def map_tokens(
+    texts: DataFrame, compute: Callable[[Tokens, pa.RecordBatch], pa.Table], schema: str
+) -> DataFrame:
+    """What ``compute`` makes of the :class:`Tokens` of each slice of ``text``, and of its rows."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows in row_slices(batch, "text", SLICE_BYTES):
+                yield from compute(Tokens(rows["text"]), rows).to_batches()
+        release_memory()
+
+    return texts.mapInArrow(run, schema)
 
 
 def buckets_for(texts: DataFrame) -> int:
     """How many buckets the grams of every ``text`` take, for a task to hold any one of them."""
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + _ROW_BYTES))).first()[0]
     return n_bytes // _TEXT_BYTES_PER_BUCKET + 1
 
 
@@ -140,114 +143,75 @@ def count_grams(
     begins and ends with one that is a token ``shorter`` and occurs as often, so a sieve of those
     saves tallying most others.
     """
+    route = Route(n_buckets, ("gram",), _hashes_of)
 
-    def deal(tokens: Tokens) -> pa.Table:
+    def deal(tokens: Tokens, _: pa.RecordBatch) -> pa.Table:
         may_count, tallies = np.ones(len(tokens), bool), []
         if shorter:
             may_count = shorter.passes(tokens.hashes(np.arange(len(tokens)), lengths[0] - 1))
         for length in lengths:
             may_count &= np.roll(may_count, 1)
             ends = tokens.in_one_text(np.flatnonzero(may_count), length)
-            tallies.append(tokens.tally(ends, length, n_buckets))
-        return packed(pa.concat_tables(tallies))
-
-    def deal_all(batches: Batches) -> Batches:
-        for dealt in over_tokens(deal, (batch["text"] for batch in batches)):
-            yield from dealt.to_batches()
+            tallies.append(tokens.tally(ends, length))
+        return packed_tallies(tallies, n_buckets)
 
-    def add_up(bucket: pa.Table) -> pa.Table:
-        counts = _summed(_unpacked(bucket["parcel"]), "gram").rename_columns({"times": "count"})
+    def frequent(counts: pa.Table) -> pa.Table:
         is_word = pc.invert(pc.match_substring(counts["gram"], " "))
-        counts = counts.filter(pc.or_(is_word, pc.greater_equal(counts["count"], min_count)))
-        _release_memory()
-        return counts
+        counts = counts.filter(pc.or_(is_word, pc.greater_equal(counts["times"], min_count)))
+        return counts.rename_columns({"times": "count"})
+
+    return route.totals(map_tokens(texts, deal, PARCEL), "gram string, count bigint", frequent)
+
 
-    parcels = texts.mapInArrow(deal_all, PARCEL)
-    return parcels.groupBy("bucket").applyInArrow(add_up, "gram string, count bigint")
+def packed_tallies(tallies: list[pa.Table], n_buckets: int) -> pa.Table:
+    """Results of :meth:`Tokens.tally` as parcels, on their way to the buckets of their grams."""
+    rows, route = pa.concat_tables(tallies), Route(n_buckets, ("gram",), _hashes_of)
+    return route.packed(rows.drop_columns("hash"), rows["hash"].to_numpy())
 
 
 def sum_terms(parcels: DataFrame, terms: DataFrame, n_buckets: int) -> DataFrame:
     """By ``row_no`` of a text, the sums of the ``terms`` of its grams, each as often as it occurs.
 
-    ``terms`` has a ``gram`` and columns of doubles. The stored ``parcels`` hold tallies by text,
-    and have the ``row_no`` of their slice's first text. Buckets that are too full, from many texts
-    or from one very common gram, are joined in several parts.
+    ``terms`` has a ``gram`` and columns of doubles. The stored ``parcels`` hold tallies by text.
+    A bucket that is too full, from one very common gram, is joined in several parts.
     """
     names = [name for name in terms.columns if name != "gram"]
+    holding = Route(n_buckets, ("gram",), _hashes_of)
+    asking = Route(n_buckets, ("gram", "row_no"), _hashes_of)
+    answering = Route(n_buckets, ("row_no",), _hashes_of_rows)
 
     def deal(batches: Batches) -> Batches:
-        for some in itertools.batched(batches, 16):
-            buckets = [_slots(_hashes_of(batch["gram"]), n_buckets) for batch in some]
-            rows = pa.Table.from_batches(some).append_column("bucket", buckets)
-            yield from packed(rows).to_batches()
-        _release_memory()
-
-    def join(asked: pa.Table, held: pa.Table) -> pa.Table:
-        if not (len(asked) and len(held)):
-            types = {"row_no": pa.int64()} | dict.fromkeys(names, pa.float64())
-            return pa.schema(types).empty_table()
-        tallies, table = _unpacked(asked["parcel"]), _summed(_unpacked(held["parcel"]), "gram")
-        place = pc.index_in(tallies["gram"], table["gram"]).fill_null(-1).to_numpy()
-        times = tallies["times"].to_numpy() * (place >= 0)
-        first_row = np.repeat(asked["row_no"].to_numpy(), asked["n_grams"].to_numpy())
-        rows, row = np.unique(first_row + tallies["text_no"].to_numpy(), return_inverse=True)
-        sums = {name: np.bincount(row, times * table[name].to_numpy()[place]) for name in names}
-        del tallies, table
-        _release_memory()
-        return pa.table({"row_no": rows} | sums)
-
-    loads = parcels.groupBy("bucket").agg(F.sum("n_grams").alias("load"))
-    n_parts = loads.agg(F.zeroifnull(F.max("load"))).first()[0] // _GRAMS_PER_JOIN + 1
-    asked = parcels.withColumn("part", F.pmod(F.hash("row_no"), F.lit(n_parts)))
-    every_part = F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
-    held = terms.mapInArrow(deal, PARCEL).withColumn("part", every_part)
-    # Every task hands on a row for nearly every text, so each takes many buckets.
-    n_tasks = 2 * terms.sparkSession.sparkContext.defaultParallelism
-    return (
-        asked.groupBy("bucket", "part")
-        .cogroup(held.groupBy("bucket", "part"))
-        .applyInArrow(join, ", ".join(["row_no bigint", *(f"{name} double" for name in names)]))
-        .coalesce(n_tasks)
-        .groupBy("row_no")
-        .agg(*(F.sum(name).alias(name) for name in names))
-    )
-
-
-def packed(rows: pa.Table) -> pa.Table:
-    """The rows, which have a ``gram`` and numbers, as a compressed parcel for each ``bucket``."""
-    rows = rows.take(np.argsort(rows["bucket"].to_numpy(), kind="stable"))
-    buckets, sizes = np.unique(rows["bucket"].to_numpy(), return_counts=True)
-    rows = rows.drop_columns("bucket")
-    lists = {name: lists_of(sizes, rows[name].combine_chunks()) for name in rows.column_names}
-    lists["gram"] = pc.binary_join(lists["gram"].cast(pa.list_(pa.string())), "\n")
-    contents = pa.record_batch(lists)
-    options, parcels = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False), []
-    for place in range(len(buckets)):
-        sink = pa.BufferOutputStream()
-        with pa.ipc.new_stream(sink, contents.schema, options=options) as stream:
-            stream.write(contents.slice(place, 1))
-        parcels.append(sink.getvalue().to_pybytes())
-    return pa.table({"bucket": buckets, "n_grams": sizes, "parcel": pa.array(parcels, pa.binary())})
-
-
-def _unpacked(parcels: pa.ChunkedArray) -> pa.Table:
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    streams = (pa.ipc.open_stream(parcel.as_buffer(), options=options) for parcel in parcels)
-    contents = pa.concat_tables(stream.read_all() for stream in streams)
-    lists = dict(zip(contents.column_names, contents.columns))
-    lists["gram"] = pc.split_pattern(lists["gram"], "\n")
-    return pa.table({name: pc.list_flatten(column) for name, column in lists.items()})
-
-
-def _release_memory() -> None:
-    """Arrow keeps freed memory for later, which a worker that is left idle would never use."""
-    pa.default_memory_pool().release_unused()
-
-
-def _summed(rows: pa.Table, key: str) -> pa.Table:
-    names = [name for name in rows.column_names if name != key]
-    sums = rows.group_by(key, use_threads=False).aggregate([(name, "sum") for name in names])
-    return sums.rename_columns({f"{name}_sum": name for name in names})
+        for load in in_loads(batches):
+            hashes = np.concatenate(list(map(_hashes_of, load)))
+            yield from holding.packed(pa.Table.from_batches(load), hashes).to_batches()
+        release_memory()
+
+    def answers(batches: Batches) -> Iterator[pa.Table]:
+        held_for = held = None
+        for (*share, is_asked), loads in loads_by(batches, "bucket", "part", "is_asked"):
+            if not is_asked:
+                held_for, held = share, holding.merged(loads)
+            elif share == held_for:
+                for tallies in loads:
+                    places = pc.index_in(tallies["gram"], held["gram"])
+                    tallies, places = tallies.filter(places.is_valid()), places.drop_null()
+                    products = (pc.multiply(held[n].take(places), tallies["times"]) for n in names)
+                    yield pa.table([tallies["row_no"], *products], ["row_no", *names])
+
+    def join(batches: Batches) -> Batches:
+        for load in map(pa.concat_tables, in_loads(answers(batches))):
+            yield from answering.packed(answering.merged([load])).to_batches()
+
+    asked = materialize(asking.forwarded(parcels)) if len(asking.spans) > 1 else parcels
+    n_parts = F.ceil(F.sum("n_rows") / _GRAMS_PER_JOIN).alias("n_parts")
+    parts = materialize(asked.groupBy("bucket").agg(n_parts))
+    asked = asked.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("parcel"), "n_parts"))
+    held = holding.forwarded(terms.mapInArrow(deal, PARCEL)).join(parts, "bucket")
+    held = held.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+    both = held.withColumn("is_asked", F.lit(False)).union(asked.select("*", F.lit(True)))
+    gathered = both.repartitionById(task_count(terms.sparkSession), F.expr("int(bucket + part)"))
+    answered = gathered.sortWithinPartitions("bucket", "part", "is_asked").mapInArrow(join, PARCEL)
+    return answering.totals(answered, ", ".join(["row_no bigint", *(f"{n} double" for n in names)]))
 
 
 def _tokens(texts: pa.Array) -> pa.ListArray:
@@ -272,14 +236,15 @@ def _factor(back: int | np.ndarray) -> np.ndarray:
     return np.power(_MIXER, np.asarray(back + 1, np.uint64))
 
 
-def _hashes_of(grams: pa.Array) -> np.ndarray:
-    """As :meth:`Tokens.hashes`, for written grams."""
-    tokens = pc.split_pattern(grams.cast(pa.string()), " ")
-    lengths = tokens.value_lengths().to_numpy()
+def _hashes_of(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """As :meth:`Tokens.hashes`, for each written ``gram``."""
+    tokens = pc.split_pattern(pa.table(rows)["gram"].cast(pa.string()).combine_chunks(), " ")
+    words, lengths = tokens.flatten().dictionary_encode(), tokens.value_lengths().to_numpy()
     gram_no, place = members_of(lengths)
-    terms = _word_hashes(tokens.flatten()) * _factor(lengths[gram_no] - 1 - place)
+    factors = _factor(np.arange(lengths.max()))[lengths[gram_no] - 1 - place]
+    terms = _word_hashes(words.dictionary)[words.indices.to_numpy()] * factors
     return np.add.reduceat(terms, offsets_of(lengths)[:-1])
 
 
-def _slots(hashes: np.ndarray, n_slots: int) -> np.ndarray:
-    return ((hashes >> 32) * n_slots >> 32).astype(np.int64)
+def _hashes_of_rows(rows: pa.Table) -> np.ndarray:
+    return rows["row_no"].to_numpy().astype(np.uint64) * _MIXER

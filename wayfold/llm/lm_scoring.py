@@ -6,6 +6,7 @@ words and grams travels with the tasks. Scoring settles those where the text lie
 others to the tables, so the size of the copy changes no score.
 """
 
+import contextlib
 import dataclasses
 import itertools
 import math
@@ -14,28 +15,33 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfold.llm.batches import lists_of
+from wayfold.llm.batches import lists_of, small_batches
 from wayfold.llm.corpus import whole_text
 from wayfold.llm.grams import (
-    PARCEL,
+    SLICE_BYTES,
     Sieve,
     Tokens,
     buckets_for,
     count_grams,
-    over_tokens,
-    packed,
+    map_tokens,
+    packed_tallies,
     sum_terms,
 )
+from wayfold.llm.parcels import PARCEL
 from wayfold.llm.suffix_tree import ABSENT, PSEUDO_COUNT, SuffixTree, gram_length, tree_table
 from wayfold.session import default_settings
-from wayfold.sources.scratch import materialize, release_shuffles
+from wayfold.sources.scratch import materialize
 
 _MIN_COUNT = 5
-# Grams are slow to sort, so partitions that are small enough are joined by hashing.
-_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
+_SETTINGS = {
+    # Grams are slow to sort, so partitions that are small enough are joined by hashing.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Each step's result is stored, so its shuffle files can go as soon as it ends.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -62,17 +68,20 @@ class WordModel:
         Gives ``doc_id``, ``n_tokens``, ``n_known`` (tokens seen in training), ``base_score`` (by
         the root alone) and ``score`` (each token after its longest context). A null or blank text
         is just the end token. A model that has seen no text gives every token the chance 1.
+        Further columns are ignored, whatever their names, and an empty table gives no rows. One
+        text takes some forty times its size in memory.
         """
-        fields = "n_tokens bigint, n_known bigint, weight double, gain double"
         scorer = _common_gram_scorer(
             self.alphabet, self.tree, self.sieve, self.max_depth, self.n_buckets
         )
-        settle = F.arrow_udf(scorer, f"{fields}, rare array<struct<{PARCEL}>>")
-        partial = materialize(
-            docs.select("doc_id", settle(whole_text()).alias("common")).select(
-                "doc_id", "common.*", F.monotonically_increasing_id().alias("row_no")
-            )
+        row_no = F.monotonically_increasing_id().alias("row_no")
+        texts = docs.select("doc_id", row_no, whole_text().alias("text"))
+        fields = (
+            f"{texts.drop('text').schema.toNullable().toDDL()}, n_tokens bigint, n_known bigint, "
+            f"weight double, gain double, rare array<struct<{PARCEL}>>"
         )
+        with _tuned(docs.sparkSession):
+            partial = materialize(map_tokens(texts, scorer, fields))
         is_rare = F.col("count") < self.common_from
         words = self.word_counts.where(is_rare).select(
             F.col("word").alias("gram"),
@@ -82,7 +91,8 @@ class WordModel:
         gain = F.coalesce("backoff", "lift").alias("rare_gain")
         gains = self.nodes.where(is_rare).select("gram", gain)
         terms = words.unionByName(gains, allowMissingColumns=True).fillna(0.0)
-        rare = sum_terms(partial.select("row_no", F.inline("rare")), terms, self.n_buckets)
+        with _tuned(docs.sparkSession):
+            rare = materialize(sum_terms(partial.select(F.inline("rare")), terms, self.n_buckets))
         unknown = math.log10(PSEUDO_COUNT / _root_total(self.n_tokens, self.n_distinct))
         base_score = F.col("n_tokens") * unknown + F.col("weight") + F.zeroifnull("rare_weight")
         return partial.join(rare, "row_no", "left").select(
@@ -105,20 +115,28 @@ def fit_word_model(
     and grams are scored without a join.
     """
     texts = docs.select(whole_text().alias("text"))
-    spark, n_buckets = docs.sparkSession, buckets_for(texts)
+    with _tuned(docs.sparkSession):
+        return _fitted(texts, max_depth, min_evidence, max_in_task)
+
+
+@contextlib.contextmanager
+def _tuned(spark: SparkSession) -> Iterator[None]:
+    with default_settings(spark, _SETTINGS), small_batches(spark, SLICE_BYTES):
+        yield
+
+
+def _fitted(texts: DataFrame, max_depth: int, min_evidence: float, max_in_task: int) -> WordModel:
+    n_buckets = buckets_for(texts)
     # Pairs have little to gain from a sieve of words, and past triples few candidates are left.
     lengths = range(1, max_depth + 2)
     grams = level = materialize(count_grams(texts, lengths[:2], _MIN_COUNT, n_buckets))
     word_counts = grams.where(gram_length() == 1).toDF("word", "count")
     n_tokens, n_distinct = word_counts.agg(F.zeroifnull(F.sum("count")), F.count("*")).first()
     for some in filter(None, [lengths[2:3], *itertools.batched(lengths[3:], 2)]):
-        release_shuffles(spark)
         shorter = Sieve.of(level.where(gram_length() == some[0] - 1), n_buckets)
         level = materialize(count_grams(texts, some, _MIN_COUNT, n_buckets, shorter))
         grams = grams.union(level)
-    release_shuffles(spark)
-    with default_settings(spark, _HASH_JOINS):
-        nodes = tree_table(grams, _root_total(n_tokens, n_distinct), min_evidence)
+    nodes = tree_table(grams, _root_total(n_tokens, n_distinct), min_evidence)
 
     longer = nodes.where(gram_length() > 1)
     counts = word_counts.select("count").union(longer.select("count"))
@@ -126,7 +144,6 @@ def fit_word_model(
     is_common = F.col("count") >= common_from
     alphabet = word_counts.where(is_common).toArrow().sort_by("word")
     tree = SuffixTree(alphabet["word"], nodes.where(is_common).drop("count").toArrow())
-    release_shuffles(spark)
     sizes = n_tokens, n_distinct, max_depth, n_buckets, common_from
     return WordModel(word_counts, nodes, *sizes, alphabet, tree, Sieve.of(longer, n_buckets))
 
@@ -147,7 +164,7 @@ def _least_count_to_fit(counts: DataFrame, room: int) -> int:
 
 def _common_gram_scorer(
     alphabet: pa.Table, tree: SuffixTree, sieve: Sieve, max_depth: int, n_buckets: int
-) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+) -> Callable[[Tokens, pa.RecordBatch], pa.Table]:
     """Sums up each text's common words and grams, and packs the rare ones that may matter.
 
     The first text of a slice carries the parcels of all its texts.
@@ -155,35 +172,34 @@ def _common_gram_scorer(
     """
     weights = np.log10(1 + alphabet["count"].to_numpy() / PSEUDO_COUNT)
 
-    def rare_grams(tokens: Tokens, settled: np.ndarray) -> pa.Table:
+    def rare_grams(tokens: Tokens, settled: np.ndarray, row_nos: np.ndarray) -> pa.Table:
         ends, tallies = np.arange(len(tokens)), []
         for length in range(1, max_depth + 2):
             if length > 1:
                 ends = tokens.in_one_text(ends, length)
                 ends = ends[sieve.passes(tokens.hashes(ends, length))]
             unsettled = ends[settled[ends] < length]
-            tallies.append(tokens.tally(unsettled, length, n_buckets, by_text=True))
-        return packed(pa.concat_tables(tallies))
+            tallies.append(tokens.tally(unsettled, length, row_nos))
+        return packed_tallies(tallies, n_buckets)
 
-    def settle(tokens: Tokens) -> pa.Array:
+    def settle(tokens: Tokens, rows: pa.RecordBatch) -> pa.Table:
         symbols = pc.index_in(tokens.words, alphabet["word"]).fill_null(ABSENT).to_numpy()
         symbols, text_no, n_texts = symbols[tokens.codes], tokens.text_no, tokens.n_texts
         gains, settled = tree.match(symbols)
-        rare = rare_grams(tokens, settled)
+        rare = rare_grams(tokens, settled, rows["row_no"].to_numpy())
         columns = [column.combine_chunks() for column in rare.columns]
         parcels = pa.StructArray.from_arrays(columns, rare.column_names)
         is_common = symbols != ABSENT
         common = text_no[is_common]
         fields = {
+            "doc_id": rows["doc_id"],
+            "row_no": rows["row_no"],
             "n_tokens": np.bincount(text_no),
             "n_known": np.bincount(common, minlength=n_texts),
             "weight": np.bincount(common, weights[symbols[is_common]], n_texts).astype(float),
             "gain": np.bincount(text_no, gains),
             "rare": lists_of(np.pad([len(parcels)], (0, n_texts - 1)), parcels),
         }
-        return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-    def settle_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return over_tokens(settle, batches)
+        return pa.table(fields)
 
-    return settle_all
+    return settle

@@ -138,7 +138,7 @@ class SuffixTree:
         nodes = symbols[ends]
         yield ends, nodes
         for back, (first, pairs) in enumerate(self._levels, start=1):
-            places = pairs.get_indexer(_pair(nodes, symbols[ends - back]))
+            places = pairs.get_indexer(_pair(nodes, symbols.take(ends - back, mode="wrap")))
             ends, nodes = ends[places != ABSENT], first + places[places != ABSENT]
             yield ends, nodes
 
