@@ -65,6 +65,10 @@ def _tracks(tables: Tables) -> None:
             user, "taxi", [Fix(DAY, lat, lon), Fix(DAY + 9, 0.0, -0.0 if user == "c" else 0.0)]
         )
     tables.points(tables.activity("b", "run", 7000, 7100), [Fix(7000), Fix(7050, lat=10.001)])
+    for week, user in enumerate("abc", start=2):
+        detour = [(0.005, 179.995), (None, 0), (-0.005, 180), (-0.005, -180), (0.005, 179.995)]
+        fixes = [Fix(7 * week * DAY + 99 * step, *place) for step, place in enumerate(detour)]
+        tables.track(user, "boat", fixes)
     tables.points(None, [Fix(0), Fix(900), Fix(900, seq=0)])
     tables.points(999, [Fix(0), Fix(900, lat=11)])
 
