@@ -30,6 +30,16 @@ def test_load_then_analyse(root, tmp_path, capsys):
     assert "already holds" in capsys.readouterr().err
 
 
+def test_verify_then_erase(root, tmp_path, capsys):
+    data_dir, erased = str(tmp_path / "data"), str(tmp_path / "erased")
+    (tmp_path / "leaving.txt").write_text("007\n")
+    assert main(["load", root, data_dir]) == main(["verify", root, data_dir]) == 0
+    assert "trip.plt" not in capsys.readouterr().out
+    assert main(["erase", data_dir, str(tmp_path / "leaving.txt"), erased]) == 0
+    assert main(["verify", root, erased]) == 0
+    assert "not_stored" in capsys.readouterr().out
+
+
 def test_a_daily_load_brings_its_users(root, tmp_path, capsys):
     assert main(["load-daily", "--strict", root, str(tmp_path / "data")]) == 0
     assert "|track_users|1" in capsys.readouterr().out

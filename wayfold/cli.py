@@ -28,7 +28,7 @@ from wayfold.sources.scratch import save
 from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_activities, read_points, read_stored_tables
 from wayfold.storage.erasure import erase_users
-from wayfold.storage.relational import export_tables, import_tables
+from wayfold.storage.relational import append_tables, export_tables, import_tables
 from wayfold.streaming.loading import TrackFileLoader
 
 # Read from the environment, because other users of a machine can see a command line.
@@ -150,6 +150,13 @@ def _export(arguments: Arguments) -> None:
     _show(export_tables(tables, database, arguments.rejects), arguments)
 
 
+def _append(arguments: Arguments) -> None:
+    """Add a data folder's new rows to a database's own tables, which order points by id."""
+    database = _database(arguments)
+    tables = read_stored_tables(database.spark, arguments.data_dir)
+    append_tables(tables, database, arguments.rejects)
+
+
 def _import(arguments: Arguments) -> None:
     """Copy a relational database's tables into a new data folder."""
     import_tables(_database(arguments), arguments.data_dir)
@@ -198,8 +205,9 @@ def _parser() -> argparse.ArgumentParser:
     catalog.add_argument("--drop", metavar="TABLE")
 
     export = command("export", _export, "data_dir", "url", "rejects")
+    append = command("append", _append, "data_dir", "url", "rejects")
     importing = command("import", _import, "url", "data_dir")
-    for connecting in (export, importing):
+    for connecting in (export, append, importing):
         connecting.add_argument("--table", help="the database's own name of a table", **pairs)
         connecting.add_argument(
             "--jdbc", help=f"a JDBC option; the password is ${PASSWORD_VARIABLE}", **pairs
