@@ -3,7 +3,6 @@
 import contextlib
 import contextvars
 import functools
-import gc
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -76,12 +75,6 @@ def materialize_counting(rows: DataFrame, amount: Column) -> tuple[DataFrame, in
     return stored, seen.get["total"] or 0
 
 
-def release_shuffles(spark: SparkSession) -> None:
-    """Let Spark free the disk of finished shuffles, which it does only on garbage collection."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
-
-
 class Revisions:
     """The table that a loop works on. Storing a new version of it removes the one before."""
 
