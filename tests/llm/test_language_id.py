@@ -1,7 +1,10 @@
 """Language identification on held-out texts, foreign ones and odd rows."""
 
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -46,6 +49,47 @@ def test_held_out_documents_get_their_language(spark, small_data):
     assert all(0 <= row.score <= 1 for row in rows)
 
 
+def plain_counts(text):
+    data = b" " + re.sub(rb"[^a-z\x80-\xff]", b" ", text.lower().encode()) + b"   "
+    ngrams = (data[start : start + n] for start in range(len(data) - 3) for n in (2, 3, 4))
+    return Counter(int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 16 for ngram in ngrams)
+
+
+def plain_cosine(one, other):
+    product = sum(weight * other[feature] for feature, weight in one.items())
+    return product / math.hypot(*one.values()) / math.hypot(*other.values())
+
+
+def test_cosines_rejections_and_ties_equal_a_plain_computation(spark):
+    rng = random.Random(6)
+    texts = {lang: [prose(rng, 30, parts) for _ in range(12)] for lang, parts in SYLLABLES}
+    # Two languages with the same examples, so that every text is equally near to both.
+    texts["ab"] = texts["bb"]
+    rows = [(0, text, lang) for lang in texts for text in texts[lang]]
+    n_docs = Counter(feature for _, text, _ in rows for feature in plain_counts(text))
+
+    def vector(text):
+        weights = {
+            feature: (1 + math.log(n)) * (1 + math.log((1 + len(rows)) / (1 + n_docs[feature])))
+            for feature, n in plain_counts(text).items()
+        }
+        length = math.hypot(*weights.values())
+        return Counter({feature: weight / length for feature, weight in weights.items()})
+
+    vectors = {lang: list(map(vector, texts[lang])) for lang in sorted(texts)}
+    sums = {lang: sum(own, Counter()) for lang, own in vectors.items()}
+    trials = [prose(rng, n, parts) for _, parts in SYLLABLES for n in (1, 3, 10, 30, 300)]
+    model = fit_language_model(texts_table(spark, rows, LABELLED))
+    found = identified(spark, model, trials)
+    for trial, row in zip(map(vector, trials), found):
+        nearest = max(sums, key=lambda lang: plain_cosine(trial, sums[lang]))
+        cosine = plain_cosine(trial, sums[nearest])
+        distances = [1 - plain_cosine(own, sums[nearest] - own) for own in vectors[nearest]]
+        language = nearest if 1 - cosine <= np.quantile(distances, 0.99) else "und"
+        assert row == (nearest, language, pytest.approx(cosine, abs=1e-5))
+    assert {row.language for row in found} == {"aa", "ab", "und"}
+
+
 def test_each_script_of_a_language_has_a_centroid(spark, model):
     rng = random.Random(3)
     found = identified(spark, model, [prose(rng, 200, parts) for _, parts in SYLLABLES])

@@ -7,6 +7,7 @@ import statistics
 from collections import Counter
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpora import in_order, odd_rows, stored_rows, texts_table, words_in
@@ -143,3 +144,37 @@ def test_permutations_reach_every_index_once(spark, size):
 def test_an_empty_table(spark):
     mixture = standard_mix(texts_table(spark, [], SOURCED))
     assert mixture.usage().collect() == mixture.documents().collect() == []
+
+
+def spark_hash(*values):
+    """Spark's hash of texts, and of numbers that are given with their size in bytes."""
+    seed = 42
+    for value in values:
+        if isinstance(value, tuple):
+            seed = xxhash.xxh64_intdigest(value[0].to_bytes(value[1], "little", signed=True), seed)
+        elif value is not None:
+            seed = xxhash.xxh64_intdigest(value.encode(), seed)
+    return seed - (seed >> 63 << 64)
+
+
+def plain_permutation(place, size, key):
+    for step in range(1, 25):
+        partner = (spark_hash((key, 8), (step, 4)) - place) % size
+        if spark_hash((key, 8), (step, 4), (max(place, partner), 8)) < 0:
+            place = partner
+    return place
+
+
+def test_the_chosen_blocks_equal_those_of_a_plain_walk(mixture, blocks, rows):
+    texts, expected = {doc_id: words_in(text) for doc_id, text, _ in rows}, Counter()
+    packed = mixture.packed.orderBy("origin", "start").collect()
+    for (source, target), members in itertools.groupby(packed, lambda r: (*r.origin, r.target)):
+        words = [word for member in members for word in texts[member.row_key.doc_id]]
+        cut, n_full = list(itertools.batched(words, 8)), len(words) // 8
+        wanted = math.floor(target + 0.5)
+        for epoch, turn in itertools.product(range(2), range(len(cut))):
+            key = spark_hash(source, (epoch, 8), (LAYOUT.seed, 4))
+            block = cut[plain_permutation(turn, n_full, key) if turn < n_full else turn][:wanted]
+            expected[source, epoch, block] += bool(block)
+            wanted -= len(block)
+    assert Counter((row.source, row.epoch, tuple(row.words)) for row in blocks) == +expected

@@ -69,5 +69,14 @@ def test_every_mixed_row_is_encoded(stages):
     assert all(row.n_tokens == len(row.ids) > 0 for row in stages["bpe_round_trip"])
 
 
+def test_a_whole_run_encodes_only_what_every_filter_keeps(spark, tmp_path):
+    rng = random.Random(25)
+    texts = [prose(rng, 60) for _ in range(10)]
+    rows = [(*row, "en", "web", 0) for row in enumerate([*texts, "short", texts[0], None])]
+    encoded = corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, rows * 2, [])).collect()
+    assert {row.doc_id for row in encoded} == set(range(10))
+    assert max(Counter(row.doc_id for row in encoded).values()) == 2
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, corpus_folder(spark, tmp_path, [], [])).collect() == []

@@ -1,7 +1,8 @@
 """The corpus tables, and what all operators agree on: words, row identity and result columns.
 
 A documents table needs ``doc_id`` and ``text``. Ids need be neither present nor unique: every
-row is a document of its own, and a null text is an empty one.
+row is a document of its own, and a null text is an empty one. A text is always handled whole, so
+a task needs up to some fifty times the size of the longest one in memory.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession

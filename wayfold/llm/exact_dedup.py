@@ -27,7 +27,8 @@ def exact_duplicates(
     Gives ``doc_id``, ``keep_id``, ``group_size``, ``kept``, the ``text_sha256`` of the text without
     white space, and ``row_key``. Of a group, the row with the most code points stays, then that
     with the least id, null last; of identical rows, exactly one. Further columns are not returned.
-    No result depends on ``bucket_bytes`` or on ``hash_bits``, which is 63 at most.
+    An empty table gives no rows. No result depends on ``bucket_bytes`` or on ``hash_bits``, which
+    is 63 at most.
     """
     index = materialize(_index_pages(docs, bucket_bytes, hash_bits))
     preference = F.struct((-F.col("length")).alias("shortness"), seniority().alias("row"))

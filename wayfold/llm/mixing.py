@@ -114,6 +114,8 @@ def mix_sources(
     weight. Each source gives its target, rounded to a word, and no word is taken a second time
     before all have been taken once. Null is a source like any other. A null text has no words and
     is never taken; repeated rows each count. The mix depends only on the rows and the layout.
+    Further columns, whatever their names, come back unchanged from :meth:`Mixture.documents`. An
+    empty table gives an empty mix.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     # As a struct, a null source is a join key like any other.

@@ -26,7 +26,7 @@ class QualityFilter:
 
         ``base_failed`` tells whether a fixed check fails, as it does for a null or empty text.
         ``rule`` is the first learned rule that holds, or null. A row is ``kept`` if it has neither
-        fault. Columns with these names are replaced.
+        fault. Columns with these names are replaced, and an empty table stays empty.
         """
         n_words = F.col("n_words")
         is_repetitive = 100 * F.col("n_repeat_words") > self.max_repeated_percent * n_words

@@ -51,7 +51,11 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, vocabulary: str | None =
 
 
 def tokenized(docs: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """Each row's token ``ids``, with their number and the digests of :func:`bpe_round_trip`."""
+    """Each row's token ``ids``, with their number and the digests of :func:`bpe_round_trip`.
+
+    A null text has no tokens, and repeated rows each give a row. Further columns are not returned,
+    whatever their names, and an empty table gives no rows.
+    """
     both = docs.select("doc_id", tokenizer.round_trip("text").alias("both"))
     return both.select("doc_id", "both.*").select(
         "doc_id",

@@ -50,7 +50,8 @@ def near_duplicates(
 
     Fingerprints link if they differ in at most ``max_distance`` bits; zero, that of the empty
     texts, links like any other. A component is named by its least id, or null if it has none.
-    That row is kept; of identical rows, exactly one. Further columns are not returned.
+    That row is kept; of identical rows, exactly one. Further columns are not returned, and an
+    empty table gives no rows.
     """
     fingerprint = simhash(whole_text(), shingle_words).alias("fingerprint")
     rows = materialize(docs.select(*row_identity(docs), fingerprint))

@@ -36,7 +36,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     is null or lacks ``://`` has an empty host and path. Columns with these names are replaced.
 
     A rule's null path is empty, and so fits every path. Rules without a host or a valid verdict
-    are ignored. ``pages`` is read twice, and must give the same URLs both times.
+    are ignored. ``pages`` is read twice, and must give the same URLs both times. An empty table
+    stays empty.
     """
     rules = _usable(rules)
     label_counts, path_lengths = rules.agg(
