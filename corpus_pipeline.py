@@ -3,7 +3,7 @@
 Every stage works on all that the one before it kept, and all but the last return the columns of
 ``documents``. A null text is an empty one, so the first stage drops it. Rows with a null id or
 source take part like any other, and an empty table stays empty. Further columns pass through
-unchanged, whatever their names, up to the last stage.
+unchanged, whatever their names, up to the last stage. Of repeated rows, the second stage keeps one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
