@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, odd_rows, prose, stored_rows, texts_table
 from tests.rows import tuples
+from wayfold.llm import suffix_dedup as passages
 from wayfold.llm.deep_shallow import SuffixArray
 from wayfold.llm.queries import suffix_dedup
 from wayfold.llm.suffix_dedup import remove_repeated_passages
@@ -64,6 +65,24 @@ def test_planted_periodic_odd_and_long_texts(spark, rows, options):
     assert tuples(found) == in_order(by_all_windows(rows, options.get("window", 100)))
 
 
+def test_a_line_in_every_block_is_settled_in_several_tasks(spark, rows, monkeypatch):
+    sent, deal = [], passages._dealt_in_turn
+
+    def noting_pieces(dealt, number):
+        if number == "bucket":
+            sent.append(dealt.where("bytes = encode(repeat('0123456789', 10), 'utf-8')"))
+        return deal(dealt, number)
+
+    monkeypatch.setattr(passages, "_BLOCKS_PER_SALT", 4)
+    monkeypatch.setattr(passages, "_dealt_in_turn", noting_pieces)
+    rows = [*rows, *((doc_id, "0123456789" * 10) for doc_id in range(2000, 2600))]
+    found = remove_repeated_passages(texts_table(spark, rows), crowd_bits=5)
+    assert tuples(found) == in_order(by_all_windows(rows))
+    # 32 blocks each send the line once, four to a bucket, and the earliest of each bucket goes on.
+    loads = [[n for _, n in pieces.groupBy("bucket").count().collect()] for pieces in sent]
+    assert loads == [[4] * 8, [8]]
+
+
 def test_a_corpus(spark, tiny_data):
     expected = []
     texts = stored_rows(tiny_data, "documents", "doc_id", "text")
@@ -80,7 +99,7 @@ def test_the_texts_are_shuffled_once_for_all_three_steps(spark, tiny_data, capsy
     found.collect()
     found.explain()
     plan = capsys.readouterr().out.split("== Initial Plan ==")[0]
-    assert [plan.count(step) for step in ("FileScan", "ReusedExchange", "- Exchange")] == [1, 2, 5]
+    assert [plan.count(step) for step in ("FileScan", "ReusedExchange", "- Exchange")] == [1, 2, 6]
 
 
 def test_an_empty_table(spark):

@@ -10,8 +10,10 @@ array is built in buckets, and only for suffixes that can have an equal:
    earliest are reported to their blocks, which cut them out.
 
 Hashes only decide who meets whom; every removal rests on a comparison of bytes. Copies of a piece
-are settled in their block and again as they reach the bucket. An anchor that has very many
-different pieces, such as one in a common line, is dealt out window by window.
+are settled in their block and again as they reach the bucket. The pieces of an anchor that many
+blocks have are salted: each range of blocks has a bucket of its own, and only the earliest copies
+go on from there to the anchor's. An anchor that has very many different pieces, such as one at
+the edge of a common line, is dealt out window by window.
 """
 
 import dataclasses
@@ -32,9 +34,11 @@ from wayfold.session import task_count
 
 _GROUPS_PER_TASK = 4
 _ROW_BYTES = 32
+_BLOCKS_PER_SALT = 256
+_ANCHORS = "anchor bigint, block int, recurs boolean, n_further bigint, variety bigint"
 # Windows from ``start`` in a ``block``. Without their ``bytes``, they are known to be repeats.
-_RUNS = "anchor bigint, doc_id bigint, block int, start bigint, size bigint, bytes binary"
-_REPEATS = "block int, start bigint, size bigint"
+_RUNS = "anchor bigint, salt int, doc_id bigint, block int, start bigint, size bigint, bytes binary"
+_REPEAT = ["block", "start", "size"]
 _RESULT = "doc_id bigint, removed array<struct<start: bigint, end: bigint>>, kept binary"
 
 
@@ -48,7 +52,8 @@ def remove_repeated_passages(
     share an id follow each other in a fixed order. A null text is empty.
 
     Gives one row per row of ``docs``: ``doc_id``, the maximal ``removed`` byte ranges, and the
-    ``kept`` bytes, which may part a character. Further columns are not returned.
+    ``kept`` bytes, which may part a character. Further columns are not returned, and an empty
+    table gives no rows. One text takes some twenty times its size in memory.
 
     A task handles about ``block_bytes`` of text at a time, and deals out an anchor with more than
     about 2^``crowd_bits`` different pieces. No result depends on either.
@@ -71,24 +76,30 @@ def remove_repeated_passages(
 
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for found in _sort_bucket(batches, window, 8 * block_bytes):
-            yield from found.select(["block", "start", "size"]).to_batches()
+            yield from found.to_batches()
 
     def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
         return _Block(rows, window).without(found)
 
     same_anchor = Window.partitionBy("anchor")
+    n_holders, crowd = F.count("*").over(same_anchor), 2**crowd_bits
+    # The sketch sees pieces that differ between blocks; the count is sure of those within one.
+    is_crowded = (F.bit_or("variety").over(same_anchor) == crowd - 1) | (
+        F.sum("n_further").over(same_anchor) >= crowd
+    )
     shared = (
-        blocks.applyInArrow(report, "anchor bigint, block int, times bigint, variety bigint")
-        .withColumn("times", F.sum("times").over(same_anchor))
-        .withColumn("is_crowded", F.bit_or("variety").over(same_anchor) == 2**crowd_bits - 1)
-        .where(F.col("times") > 1)
-        .select("block", "anchor", "is_crowded")
+        blocks.applyInArrow(report, _ANCHORS)
+        .withColumns({"is_crowded": is_crowded, "is_common": n_holders > _BLOCKS_PER_SALT})
+        .withColumn("is_shared", (n_holders > 1) | F.max("recurs").over(same_anchor))
+        .where("is_shared")
+        .select("block", "anchor", "is_crowded", "is_common")
     )
     runs = blocks.cogroup(_dealt_in_turn(shared, "block")).applyInArrow(send, _RUNS)
-    bucket = F.pmod(F.coalesce("anchor", "block"), F.lit(n_blocks)).cast("int")
-    buckets = _dealt_in_turn(runs.withColumn("bucket", bucket), "bucket")
-    repeats = buckets.applyInArrow(sort, _REPEATS)
-    return blocks.cogroup(_dealt_in_turn(repeats, "block")).applyInArrow(cut, _RESULT)
+    bucket = (F.pmod(F.coalesce("anchor", "block"), n_blocks) + F.zeroifnull("salt")) % n_blocks
+    for _ in ("with salts", "without"):
+        buckets = _dealt_in_turn(runs.withColumn("bucket", bucket.cast("int")), "bucket")
+        runs = buckets.applyInArrow(sort, _RUNS)
+    return blocks.cogroup(_dealt_in_turn(runs.select(*_REPEAT), "block")).applyInArrow(cut, _RESULT)
 
 
 def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
@@ -105,20 +116,22 @@ class _Block:
         self._data, self._bounds = _concatenated(rows["text"])
 
     def anchors(self, crowd_bits: int) -> pa.Table:
-        """Each anchor once, with a lower bound on the ``times`` it occurs, and its ``variety``.
+        """Each anchor once, whether it ``recurs`` here, and its different pieces after the first.
 
-        That is a Flajolet-Martin sketch of its different pieces: each sets the lowest bit of its
+        Its ``variety`` is a Flajolet-Martin sketch of those pieces: each sets the lowest bit of its
         hash, so it takes about 2^n of them to set all of the n lowest bits.
         """
         pieces, recurring = cut_at_anchors(self._data, self._bounds, self._window)
         anchors, which, times = np.unique(pieces.anchors, return_inverse=True, return_counts=True)
         hashes, variety = pieces.hashes(), np.zeros(len(anchors), np.int64)
         np.bitwise_or.at(variety, which, hashes & -hashes & (2**crowd_bits - 1))
+        n_different = np.bincount(which[~pd.Index(hashes).duplicated()], minlength=len(anchors))
         return pa.table(
             {
                 "anchor": anchors,
                 "block": pa.repeat(self._number, len(anchors)),
-                "times": np.maximum(times, 2 * _is_among(anchors, recurring)),
+                "recurs": (times > 1) | _is_among(anchors, recurring),
+                "n_further": n_different - 1,
                 "variety": variety,
             }
         )
@@ -130,14 +143,20 @@ class _Block:
         is_repeat = pieces.repeats()
         settled, pieces = [pieces[is_repeat]], pieces[~is_repeat]
 
-        crowded = shared.filter(shared["is_crowded"])["anchor"].to_numpy()
-        is_crowded = _is_among(pieces.anchors, crowded)
+        def are(kind: str, some: Pieces) -> np.ndarray:
+            return _is_among(some.anchors, shared.filter(shared[kind])["anchor"].to_numpy())
+
+        is_crowded = are("is_crowded", pieces)
         windows = pieces[is_crowded].cut(1)
         is_repeat = windows.repeats()
         settled.append(windows[is_repeat])
-        windows = windows[~is_repeat]
-        unsettled = [pieces[~is_crowded], dataclasses.replace(windows, anchors=windows.hashes())]
-        tables = [*map(self._with_bytes, unsettled), *map(self._without_bytes, settled)]
+        pieces, windows = pieces[~is_crowded], windows[~is_repeat]
+        scattered = dataclasses.replace(windows, anchors=windows.hashes())
+        tables = [
+            self._with_bytes(pieces, salted=are("is_common", pieces)),
+            self._with_bytes(scattered, salted=are("is_common", windows)),
+            *map(self._without_bytes, settled),
+        ]
         return pa.concat_tables(tables, promote_options="default")
 
     def without(self, repeats: pa.Table) -> pa.Table:
@@ -159,10 +178,12 @@ class _Block:
     def _text_at(self, starts: np.ndarray) -> np.ndarray:
         return np.searchsorted(self._bounds, starts, "right") - 1
 
-    def _with_bytes(self, pieces: Pieces) -> pa.Table:
+    def _with_bytes(self, pieces: Pieces, salted: np.ndarray) -> pa.Table:
+        salts = np.full(len(salted), self._number.as_py() // _BLOCKS_PER_SALT, np.int32)
         return pa.table(
             {
                 "anchor": pieces.anchors,
+                "salt": pa.array(salts, mask=~salted),
                 "doc_id": self._ids.take(self._text_at(pieces.starts)),
                 "block": pa.repeat(self._number, len(pieces.starts)),
                 "start": pieces.starts,
@@ -179,20 +200,30 @@ class _Block:
 def _sort_bucket(
     batches: Iterator[pa.RecordBatch], window: int, room_bytes: int
 ) -> Iterator[pa.Table]:
-    """All repeated windows of a bucket. Copies of whole pieces go whenever the room is full."""
+    """The repeated windows of a bucket, and the salted pieces that must go on to their anchor's.
+
+    Copies of whole pieces go whenever the room is full.
+    """
+
+    def as_repeats(rows: pa.Table) -> pa.Table:
+        return pa.concat_tables([runs[:0], rows.select(_REPEAT)], promote_options="default")
+
     waiting, n_bytes = [], 0
     for batch in batches:
-        runs = pa.table(batch)
+        runs = pa.table(batch).drop_columns("bucket")
         yield runs.filter(runs["bytes"].is_null())
         waiting.append(runs.filter(runs["bytes"].is_valid()))
         n_bytes += runs.nbytes
         if n_bytes > room_bytes:
             copies, originals = _copies_and_originals(pa.concat_tables(waiting), window)
-            yield copies
+            yield as_repeats(copies)
             waiting, n_bytes = [originals], 0
     copies, originals = _copies_and_originals(pa.concat_tables(waiting), window)
-    yield copies
+    yield as_repeats(copies)
+    going_on = originals.filter(originals["salt"].is_valid())
+    yield going_on.set_column(1, "salt", pa.nulls(len(going_on), pa.int32()))
 
+    originals = originals.filter(originals["salt"].is_null())
     pieces = _pieces_of(originals, window)
     _, recurring = cut_at_anchors(pieces.data, offsets_of(pieces.lengths), window)
     anchors = pd.Index(pieces.anchors)
@@ -201,7 +232,7 @@ def _sort_bucket(
     is_repeat = pieces.cut(1).repeats()
     piece, offset = (column[is_repeat] for column in members_of(pieces.sizes))
     starts = originals["start"].to_numpy()[piece] + offset
-    yield _repeat_rows(originals["block"].to_numpy()[piece], starts, 1)
+    yield as_repeats(_repeat_rows(originals["block"].to_numpy()[piece], starts, 1))
 
 
 def _copies_and_originals(runs: pa.Table, window: int) -> tuple[pa.Table, pa.Table]:
