@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpora import in_order, odd_rows, stored_rows, texts_table
 from tests.rows import tuples
 from wayfold.llm.queries import secret_spans
-from wayfold.llm.secret_scan import find_secrets
+from wayfold.llm.secret_scan import DETECTORS, SECRET, find_secrets
 
 # All credentials and hosts in this file are made up for the tests.
 ACCESS = "AKIA" + "MADEUP0123456789"
@@ -64,6 +64,12 @@ LINKS = {
         ],
     ),
     "a link with a random path": (f"https://example.org/{OPAQUE}", []),
+    "a link with a random id": (f"https://example.org/watch?v={OPAQUE}", []),
+    "prose beside a plain link": ("allowed to pass: see https://example.org/news", []),
+    "a link with a password and no user": (
+        "cache://:x1@db.example.org",
+        [("passphrase", "x1", True), ("endpoint", "db.example.org", True)],
+    ),
     "a strong secret is reported once": (
         f'login: ann, password="{OPAQUE}"',
         [("login", "ann", True), ("assign", OPAQUE, True)],
@@ -95,6 +101,41 @@ def test_weak_parts_are_reported_only_with_their_complement(findings, case):
     assert [(f.kind, text[f.start : f.end], f.linked) for f in findings[text]] == expected
 
 
+def by_all_pairs(text):
+    parts = [
+        (*found.span(1), detector, found[0])
+        for detector in DETECTORS
+        for found in re.finditer(detector.pattern, text, re.ASCII)
+        if detector.accepts(found[1])
+    ]
+    strong = [(start, end) for start, end, detector, _ in parts if detector.is_strong]
+    parts = [
+        (start, end, detector, match, text.count("\n\n", 0, start))
+        for start, end, detector, match in parts
+        if detector.is_strong or not any(low <= start < end <= high for low, high in strong)
+    ]
+
+    def is_linked(part):
+        is_secret = part[2].role == SECRET
+        others = [o for o in parts if o[4] == part[4] and (o[2].role == SECRET) != is_secret]
+        if is_secret:
+            return any("@" in match or "://" not in match for *_, match, _ in others)
+        return any(other[2].is_strong or is_linked(other) for other in others)
+
+    reported = (part for part in parts if part[2].is_strong or is_linked(part))
+    return sorted((part[2].kind, *part[:2], is_linked(part)) for part in reported)
+
+
+def test_links_equal_those_of_a_comparison_of_all_parts(spark):
+    rng = random.Random(24)
+    bits = [ACCESS, HEX, OPAQUE, "user=ann", "pwd=x1", f"token={OPAQUE}", "host=db.example.org"]
+    bits += ["https://example.org/a", "sql://ann:x1@example.org", "words", *["\n\n"] * 5]
+    texts = [" ".join(rng.choices(bits, k=12)) for _ in range(300)]
+    for row in find_secrets(texts_table(spark, list(enumerate(texts)))).collect():
+        found = sorted((f.kind, f.start, f.end, f.linked) for f in row.findings)
+        assert found == by_all_pairs(row.text)
+
+
 def test_a_corpus(spark, small_data):
     expected = [
         base_figures(*row) for row in stored_rows(small_data, "documents", "doc_id", "text")

@@ -41,19 +41,24 @@ _FINDING = pa.struct(
 
 @dataclasses.dataclass(frozen=True)
 class Detector:
-    """A pattern whose only group is a part of a credential, if ``accepts`` agrees."""
+    """A pattern whose only group is a part of a credential, if ``accepts`` agrees.
+
+    An identifier or endpoint backs a secret up only if ``vouches`` agrees with the whole match.
+    """
 
     kind: str
     role: str
     pattern: str
     is_strong: bool = False
     accepts: Callable[[str], bool] = bool
+    vouches: Callable[[str], bool] = bool
 
 
 class _Part(NamedTuple):
     start: int
     end: int
     detector: Detector
+    vouches: bool
 
 
 def _looks_random(value: str) -> bool:
@@ -89,7 +94,10 @@ DETECTORS = (
     Detector(
         "endpoint", ENDPOINT, _assigned("host(?:_?name)?|server|endpoint", r"[\w-]+\.[\w.:-]*\w")
     ),
-    Detector("endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?(\w[\w.:-]*\w)"),
+    # Links are everywhere, so only one that logs in speaks for a secret.
+    Detector(
+        "endpoint", ENDPOINT, r"://(?:[^\s/@]*@)?(\w[\w.:-]*\w)", vouches=lambda link: "@" in link
+    ),
 )
 STRONG_KINDS = tuple(detector.kind for detector in DETECTORS if detector.is_strong)
 
@@ -102,9 +110,10 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Each has a ``kind``, a ``role``, and the ``start`` and exclusive ``end`` of its value in code
     points. It is ``linked`` if a complementary part lies anywhere in the same paragraph or section:
-    for a secret an identifier or an endpoint, and for those a secret. Weak parts are reported only
-    if linked, and never where a strong one covers them. A null text has no findings, and a column
-    of that name is replaced.
+    for a secret an identifier, or an endpoint that is more than a plain link, and for those a
+    reported secret. Weak parts are reported only if linked, and never where a strong one covers
+    them. A null text has no findings, a column of that name is replaced, and an empty table stays
+    empty.
     """
     # Only a secret or a strong part can lead to a finding, and one quick scan rules both out.
     anything = "|".join(d.pattern for d in DETECTORS if d.is_strong or d.role == SECRET)
@@ -138,14 +147,23 @@ class _Intervals:
 
 def _findings(text: str) -> list[tuple]:
     parts = _candidates(text)
-    secrets = _Intervals(part for part in parts if part.detector.role == SECRET)
-    others = _Intervals(part for part in parts if part.detector.role != SECRET)
     breaks = [-1, *(found.start() for found in _SCOPE_BREAK.finditer(text)), len(text)]
+
+    def scope_of(part: _Part) -> tuple[int, int]:
+        scope = bisect.bisect_right(breaks, part.start)
+        return breaks[scope - 1] + 1, breaks[scope]
+
+    backers = _Intervals(part for part in parts if part.detector.role != SECRET and part.vouches)
+    secrets = _Intervals(
+        part
+        for part in parts
+        if part.detector.role == SECRET
+        if part.detector.is_strong or backers.touch(*scope_of(part))
+    )
     findings = []
-    for start, end, detector in sorted(parts, key=lambda part: part.start):
-        scope = bisect.bisect_right(breaks, start)
-        around = breaks[scope - 1] + 1, breaks[scope]
-        is_linked = (others if detector.role == SECRET else secrets).touch(*around)
+    for part in sorted(parts, key=lambda part: part.start):
+        start, end, detector, _ = part
+        is_linked = (backers if detector.role == SECRET else secrets).touch(*scope_of(part))
         if is_linked or detector.is_strong:
             findings.append((detector.kind, detector.role, start, end, is_linked))
     return findings
@@ -153,7 +171,7 @@ def _findings(text: str) -> list[tuple]:
 
 def _candidates(text: str) -> list[_Part]:
     parts = [
-        _Part(*found.span(1), detector)
+        _Part(*found.span(1), detector, detector.vouches(found[0]))
         for detector in DETECTORS
         for found in re.finditer(detector.pattern, text, re.ASCII)
         if detector.accepts(found[1])
