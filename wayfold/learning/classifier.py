@@ -39,7 +39,9 @@ def fit_classifier(
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     forest = _forest_for(len(modes)).fit(assembler.transform(ordered))
     namer = IndexToString(inputCol="prediction", outputCol="predicted_mode", labels=modes)
-    return PipelineModel([assembler, forest, namer])
+    # A copy lacks the training summary. That holds the session, which Spark can no longer send
+    # to tasks once any job in it has used an Observation.
+    return PipelineModel([assembler, forest.copy(), namer])
 
 
 def saved_and_reloaded(model: PipelineModel | None, path: str) -> PipelineModel | None:
