@@ -141,10 +141,10 @@ def test_what_does_not_fit_in_a_task_scores_the_same(
     if is_sieve_full:
         monkeypatch.setattr(Sieve, "of", lambda *_: Sieve(np.array([255], np.uint8)))
     monkeypatch.setattr("wayfold.llm.grams._TEXT_BYTES_PER_BUCKET", 3000)
-    monkeypatch.setattr("wayfold.llm.grams._GRAMS_PER_JOIN", 300)
+    monkeypatch.setattr("wayfold.llm.grams._VALUES_PER_JOIN", 900)
     if room:
         monkeypatch.setattr("wayfold.llm.parcels._MAX_FAN_OUT", 2)
-        monkeypatch.setattr("wayfold.llm.parcels._LOAD_ROWS", 50)
+        monkeypatch.setattr("wayfold.llm.parcels._LOAD_VALUES", 100)
     training = [*training, *[(0, "")] * 5]
     model = fit_word_model(texts_table(spark, training), max_in_task=room)
     assert len(model.alphabet) <= room and model.common_from > 5

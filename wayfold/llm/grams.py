@@ -27,7 +27,7 @@ SLICE_BYTES = 3 << 20
 # A token takes at least two bytes, so this bounds the different grams of a bucket.
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _ROW_BYTES = 16
-_GRAMS_PER_JOIN = 2_000_000
+_VALUES_PER_JOIN = 6_000_000
 # The size of a bitmap in Spark's own functions.
 _PAGE_BITS = 32_768
 _SIEVE_PAGES_PER_BUCKET = 128
@@ -199,11 +199,12 @@ def sum_terms(parcels: DataFrame, terms: DataFrame, n_buckets: int) -> DataFrame
                     yield pa.table([tallies["row_no"], *products], ["row_no", *names])
 
     def join(batches: Batches) -> Batches:
-        for load in map(pa.concat_tables, in_loads(answers(batches))):
-            yield from answering.packed(answering.merged([load])).to_batches()
+        for sums in answering.combined(answers(batches)):
+            # In order, the numbers of the rows compress better.
+            yield from answering.packed(sums.take(np.argsort(sums["row_no"]))).to_batches()
 
     asked = materialize(asking.forwarded(parcels)) if len(asking.spans) > 1 else parcels
-    n_parts = F.ceil(F.sum("n_rows") / _GRAMS_PER_JOIN).alias("n_parts")
+    n_parts = F.ceil(F.sum("n_values") / _VALUES_PER_JOIN).alias("n_parts")
     parts = materialize(asked.groupBy("bucket").agg(n_parts))
     asked = asked.join(parts, "bucket").withColumn("part", F.pmod(F.xxhash64("parcel"), "n_parts"))
     held = holding.forwarded(terms.mapInArrow(deal, PARCEL)).join(parts, "bucket")

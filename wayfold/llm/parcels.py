@@ -21,11 +21,11 @@ from pyspark.sql import functions as F
 from wayfold.llm.batches import lists_of
 from wayfold.session import spread, task_count
 
-PARCEL = "bucket bigint, n_rows bigint, parcel binary"
+PARCEL = "bucket bigint, n_values bigint, parcel binary"
 
 _MAX_FAN_OUT = 256
-# A task unpacks about so many rows at a time.
-_LOAD_ROWS = 800_000
+# A task unpacks about so many values, which is rows times columns, at a time.
+_LOAD_VALUES = 1_200_000
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -63,7 +63,8 @@ class Route:
             with pa.ipc.new_stream(sink, contents.schema, options=options) as stream:
                 stream.write(contents.slice(place, 1))
             parcels.append(sink.getvalue().to_pybytes())
-        return pa.table({"bucket": buckets, "n_rows": sizes, "parcel": pa.array(parcels, "binary")})
+        columns = buckets, sizes * rows.num_columns, pa.array(parcels, pa.binary())
+        return pa.table(list(columns), ["bucket", "n_values", "parcel"])
 
     def forwarded(self, parcels: DataFrame) -> DataFrame:
         """Parcels of the first leg as parcels of the last, each for a single bucket."""
@@ -104,21 +105,32 @@ class Route:
             total = [sums.rename_columns([*self.keys, *amounts])]
         return total[0]
 
+    def combined(self, tables: Iterable[pa.Table]) -> Iterator[pa.Table]:
+        """Partial sums of any number of keys, handed on only when the sums fill a load."""
+        sums = []
+        for rows in tables:
+            sums = [self.merged([pa.concat_tables([*sums, rows])])]
+            if math.prod(sums[0].shape) >= _LOAD_VALUES:
+                yield sums.pop()
+        yield from sums
+
 
 def loads_by(batches: Batches, *keys: str) -> Iterator[tuple[tuple, Iterator[pa.Table]]]:
     """Each run of parcels with equal keys, and its rows in loads of bounded size."""
     parcels = (parcel for batch in batches for parcel in batch.to_pylist())
     for key, run in itertools.groupby(parcels, operator.itemgetter(*keys)):
-        yield key, map(_unpacked, in_loads(run, operator.itemgetter("n_rows")))
+        yield key, map(_unpacked, in_loads(run, operator.itemgetter("n_values")))
     release_memory()
 
 
-def in_loads(items: Iterable, n_rows: Callable = len) -> Iterator[list]:
-    """Consecutive items, gathered until they have enough rows for a load."""
+def in_loads(
+    items: Iterable, n_values: Callable = lambda rows: math.prod(rows.shape)
+) -> Iterator[list]:
+    """Consecutive tables or other items, gathered until they have enough values for a load."""
     load, total = [], 0
     for item in items:
         load.append(item)
-        if (total := total + n_rows(item)) >= _LOAD_ROWS:
+        if (total := total + n_values(item)) >= _LOAD_VALUES:
             yield load
             load, total = [], 0
     if load:
