@@ -21,11 +21,13 @@ from pyspark.sql import functions as F
 
 from wayfold.llm.batches import by_slice, small_batches
 from wayfold.llm.corpus import kept_rows, row_identity, seniority, whole_text
+from wayfold.llm.expressions import quotient
 from wayfold.llm.shingles import MINIMUM, Resemblance, ShingleSets
 from wayfold.llm.stars import star_components
 from wayfold.operators.hot_keys import join_summary, narrowed
+from wayfold.operators.ordering import Ordered
 from wayfold.session import task_count
-from wayfold.sources.scratch import materialize
+from wayfold.sources.scratch import materialize, materialize_counting
 
 DEFAULT_RESEMBLANCE = Resemblance()
 TILE_BYTES = 1 << 20
@@ -154,12 +156,11 @@ class _Comparer:
         def confirm(rows: pa.Table) -> pa.Table:
             return _Tiles(rows, resemblance).spanning_links()
 
-        layouts = materialize(self._layouts(members))
-        load = F.col("weight") * F.col("n_down") + F.col("seeking") * F.col("n_across")
-        n_bytes = layouts.agg(F.sum(load)).first()[0]
+        layouts, n_bytes = materialize_counting(self._layouts(members), F.col("load"))
         if not n_bytes:
             return members.select("label", "label").toDF("src", "dst").limit(0)
-        tiled = _tiled(members.join(layouts.drop("weight", "seeking"), "centre"))
+        in_a_row = Ordered(layouts, ["centre"]).with_running_totals({"end": F.col("load")})
+        tiled = _tiled(join_summary(members, in_a_row, "centre"))
         bins = self._in_bins(tiled, n_bytes)
         suspects = materialize(bins.applyInArrow(verify, tiled.schema.toNullable()))
         texts = narrowed(self.texts, suspects, "row_key").dropDuplicates(["row_key"])
@@ -169,30 +170,34 @@ class _Comparer:
     def _layouts(self, members: DataFrame) -> DataFrame:
         """How each circle with several sides is tiled. All but its heaviest side seek partners."""
         weight, seeking = F.sum("weight"), F.sum("weight") - F.max("weight")
+        n_down, n_across = F.ceil(seeking / self.tile_bytes), F.ceil(weight / self.tile_bytes)
         return (
             members.groupBy("centre", "side")
             .agg(weight.alias("weight"))
             .groupBy("centre")
             .agg(
                 F.max_by("side", "weight").alias("resting"),
-                weight.alias("weight"),
-                seeking.alias("seeking"),
-                F.ceil(seeking / self.tile_bytes).alias("n_down"),
-                F.ceil(weight / self.tile_bytes).alias("n_across"),
+                n_down.alias("n_down"),
+                n_across.alias("n_across"),
+                (weight * n_down + seeking * n_across).alias("load"),
             )
-            .where(F.col("seeking") > 0)
+            .where(F.col("n_down") > 0)
         )
 
     def _in_bins(self, tiled: DataFrame, n_bytes: int) -> GroupedData:
         """Most tiles hold just two texts, so each call into Python takes a bin of them."""
         n_tasks = task_count(tiled.sparkSession)
-        n_bins = max(n_bytes // self.tile_bytes, n_tasks)
-        binned = tiled.withColumn("bin", F.pmod("tile", F.lit(n_bins)).cast("int"))
+        bin_bytes = min(self.tile_bytes, n_bytes // n_tasks + 1)
+        binned = tiled.withColumn("bin", quotient(F.col("tile"), bin_bytes).cast("int"))
         return binned.repartitionById(n_tasks, "bin").groupBy("bin")
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Each member as a partner in one column of its circle's tiles, and as a seeker in one row."""
+    """Each member as a partner in one column of its circle's tiles, and as a seeker in one row.
+
+    All tiles lie end to end, and a ``tile`` is named by the bytes before it. So bins fill evenly.
+    """
+    tile_bytes = quotient(F.col("load"), F.col("n_down") * F.col("n_across"))
     seeks = F.col("side") != F.col("resting")
     row, column = (F.pmod(F.xxhash64("node"), count) for count in ("n_down", "n_across"))
 
@@ -200,8 +205,9 @@ def _tiled(members: DataFrame) -> DataFrame:
         return F.sequence(F.lit(0), F.col(count) - 1)
 
     def tile(down: Column, across: Column) -> Column:
+        number = down * F.col("n_across") + across
         return F.struct(
-            F.xxhash64("centre", down, across).alias("tile"),
+            (F.col("end") - F.col("load") + number * tile_bytes).alias("tile"),
             (seeks & (down == row)).alias("is_seeker"),
             (across == column).alias("is_partner"),
         )
