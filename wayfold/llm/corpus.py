@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 WHITE_SPACE = " \t\n\v\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
 
+# For operators that store each step's result, so that its shuffle files can go as soon as it ends.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A whole table of a corpus folder, such as ``documents``, ``labels`` or ``pages``."""

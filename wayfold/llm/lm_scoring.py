@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import lists_of, small_batches
-from wayfold.llm.corpus import whole_text
+from wayfold.llm.corpus import PROMPT_CLEANUP, whole_text
 from wayfold.llm.grams import (
     SLICE_BYTES,
     Sieve,
@@ -36,12 +36,8 @@ from wayfold.session import default_settings
 from wayfold.sources.scratch import materialize
 
 _MIN_COUNT = 5
-_SETTINGS = {
-    # Grams are slow to sort, so partitions that are small enough are joined by hashing.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Each step's result is stored, so its shuffle files can go as soon as it ends.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+# Grams are slow to sort, so partitions that are small enough are joined by hashing.
+_HASH_JOINS = {"spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m"}
 
 
 @dataclasses.dataclass(frozen=True)
@@ -121,7 +117,7 @@ def fit_word_model(
 
 @contextlib.contextmanager
 def _tuned(spark: SparkSession) -> Iterator[None]:
-    with default_settings(spark, _SETTINGS), small_batches(spark, SLICE_BYTES):
+    with default_settings(spark, _HASH_JOINS | PROMPT_CLEANUP), small_batches(spark, SLICE_BYTES):
         yield
 
 

@@ -20,13 +20,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from wayfold.llm.batches import by_slice, small_batches
-from wayfold.llm.corpus import kept_rows, row_identity, seniority, whole_text
+from wayfold.llm.corpus import PROMPT_CLEANUP, kept_rows, row_identity, seniority, whole_text
 from wayfold.llm.expressions import quotient
 from wayfold.llm.shingles import MINIMUM, Resemblance, ShingleSets
 from wayfold.llm.stars import star_components
 from wayfold.operators.hot_keys import join_summary, narrowed
 from wayfold.operators.ordering import Ordered
-from wayfold.session import task_count
+from wayfold.session import default_settings, task_count
 from wayfold.sources.scratch import materialize, materialize_counting
 
 DEFAULT_RESEMBLANCE = Resemblance()
@@ -59,14 +59,18 @@ def minhash_duplicates(
         rows = materialize(sketched.select("row_key", "row_no", "weight", "sketch.*"))
 
     member = F.struct(F.col("row_no").alias("node"), "row_key", "weight", "n_shingles", "signature")
-    classes = materialize(
+    classes = (
         rows.where(F.col("n_shingles") > 0)
         .groupBy("words_digest")
         .agg(F.min(seniority()).alias("first"), F.min(member).alias("member"))
         .select("words_digest", "first", "member.*")
     )
-    texts = docs.select(row_key, whole_text().alias("text"))
-    roots = _components(classes, _Comparer(texts, resemblance, tile_bytes))
+    # If the keys differed even in nullability, a join would shuffle the texts a second time.
+    stored_key = row_key.cast(rows.schema["row_key"].dataType).alias("row_key")
+    texts = docs.select(stored_key, whole_text().alias("text"))
+    with default_settings(docs.sparkSession, PROMPT_CLEANUP):
+        classes = materialize(classes)
+        roots = _components(classes, _Comparer(texts, resemblance, tile_bytes))
 
     rooted = classes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     rooted = materialize(rooted.select("words_digest", "first", "root"))
