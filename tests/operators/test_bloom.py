@@ -1,8 +1,11 @@
-"""The filter that lets scans skip files."""
+"""The filters that let scans skip files, and keep rows out of shuffles."""
 
 import pytest
 
-from wayfold.operators.bloom import may_be_among
+from tests.measuring import metric
+from tests.rows import frame, tuples
+from wayfold.operators.bloom import MAX_BLOCKS, may_be_among, sifted
+from wayfold.operators.hot_keys import MAX_BROADCAST_KEYS
 
 
 @pytest.mark.parametrize("n_keys", [0, 1, 1000, 100_000])
@@ -10,3 +13,28 @@ def test_every_key_passes_and_few_others_do(spark, n_keys):
     passes = may_be_among(spark.range(n_keys))
     assert spark.range(n_keys).where(passes).count() == n_keys
     assert spark.range(-10_000, 0).where(passes).count() <= min(n_keys, 20)
+
+
+@pytest.mark.parametrize("n_keys", [0, 1, 1000, 1_000_000])
+def test_sifting_keeps_every_key_and_few_others(spark, n_keys):
+    passed = sifted(spark.range(-100_000, n_keys), spark.range(n_keys), n_keys)
+    assert passed.where("id >= 0").count() == n_keys
+    assert passed.where("id < 0").count() <= min(2 * n_keys, 1500)
+
+
+def test_the_fullest_filter_keeps_its_size_and_still_stops_most_rows(spark):
+    n_blocks = 256
+    n_keys = MAX_BROADCAST_KEYS * n_blocks // MAX_BLOCKS
+    passed = sifted(spark.range(-30_000, n_keys), spark.range(n_keys), n_keys, n_blocks)
+    ids = [row.id for row in passed.collect()]
+    assert sum(number >= 0 for number in ids) == n_keys
+    assert len(ids) - n_keys < 10_000
+    assert metric(passed, "BroadcastExchange", "numOutputRows") == n_blocks
+
+
+def test_sifting_keeps_nulls_repeats_and_other_columns(spark):
+    rows = [(None, None, 1), ("a", None, 2), ("a", 1, 3), ("a", 1, 3)]
+    table = frame(spark, [*rows, ("b", 1, 4)], "name string, n int, other int")
+    passed = sifted(table, table.where("other < 4").select("name", "n"), n_keys=0)
+    assert tuples(passed.select("other")) == [(1,), (2,), (3,), (3,)]
+    assert passed.columns == table.columns

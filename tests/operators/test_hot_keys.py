@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
-from wayfold.operators.hot_keys import aggregate_after_join, join_summary
+from tests.measuring import shuffled_rows
+from wayfold.operators import hot_keys
+from wayfold.operators.hot_keys import aggregate_after_join, join_sparse_summary, join_summary
 
 
 @pytest.fixture
@@ -29,3 +31,14 @@ def test_the_hot_key_is_joined_in_several_tasks(rows, capsys):
     assert dict(counted.collect()) == dict.fromkeys(range(1000), 1)
     counted.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize(("max_keys", "is_sifted"), [(10, True), (9, False)])
+def test_rows_without_a_match_stay_out_of_the_shuffle(rows, monkeypatch, max_keys, is_sifted):
+    monkeypatch.setattr(hot_keys, "SHORT_SUMMARY_ROWS", 0)
+    monkeypatch.setattr(hot_keys, "MAX_BROADCAST_KEYS", max_keys)
+    rare = rows.where("key BETWEEN 1 AND 10")
+    with shuffled_rows(rows.sparkSession) as n_shuffled:
+        joined = join_sparse_summary(rows, rare.groupBy("key").count(), "key").collect()
+        assert (n_shuffled() < 1000) == is_sifted
+    assert sorted(joined) == sorted((*row, 20) for row in rare.collect())

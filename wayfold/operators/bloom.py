@@ -1,7 +1,9 @@
-"""A small Bloom filter as a plain condition, with which Spark skips whole files and partitions."""
+"""Bloom filters of bounded size: a small one that skips files, and a large one that drops rows."""
 
 import functools
 import json
+import math
+import operator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,12 @@ from pyspark.sql import functions as F
 _MAX_WORDS = 2**16
 _BITS_PER_KEY = 4
 
+# So many blocks hold 16 MB of bits, and take some 40 MB as a broadcast.
+MAX_BLOCKS = 2**18
+_WORDS_PER_BLOCK = 8
+# At this load, about one in a hundred other keys passes.
+_KEYS_PER_BLOCK = 48
+
 
 def may_be_among(keys: DataFrame) -> Column:
     """True for every row whose columns equal a row of ``keys``, and for few others.
@@ -17,10 +25,7 @@ def may_be_among(keys: DataFrame) -> Column:
     The condition holds only constants, so unlike a join it applies when a scan is planned.
     """
     hashed = F.xxhash64(*keys.columns)
-    bits = (
-        F.call_function("shiftleft", F.lit(1).cast("long"), _digit(hashed, 6 * number, 64))
-        for number in range(_BITS_PER_KEY)
-    )
+    bits = (_bit(hashed, number) for number in range(_BITS_PER_KEY))
     mask, word_from = functools.reduce(lambda a, b: a.bitwiseOR(b), bits), 6 * _BITS_PER_KEY
     filled = keys.groupBy(_digit(hashed, word_from, _MAX_WORDS)).agg(F.bit_or(mask)).collect()
     words = [0] * min(2 ** len(filled).bit_length(), _MAX_WORDS)
@@ -30,5 +35,28 @@ def may_be_among(keys: DataFrame) -> Column:
     return F.get(table, _digit(hashed, word_from, len(words))).bitwiseAND(mask) == mask
 
 
+def sifted(
+    rows: DataFrame, keys: DataFrame, n_keys: int, max_blocks: int = MAX_BLOCKS
+) -> DataFrame:
+    """Every row whose columns equal a row of ``keys``, and few others. No row is shuffled.
+
+    A key sets one bit in each word of one block. Executors build the blocks, which are broadcast
+    as a table of at most ``max_blocks`` rows. ``n_keys`` only sizes it, and may be an estimate.
+    """
+    hashed = F.xxhash64(*keys.columns)
+    n_blocks = min(math.ceil(max(n_keys, 1) / _KEYS_PER_BLOCK), max_blocks)
+    block = F.pmod(F.xxhash64(hashed), F.lit(n_blocks))
+    bits = {f"filter_word_{number}": _bit(hashed, number) for number in range(_WORDS_PER_BLOCK)}
+    words = (F.bit_or(bit).alias(word) for word, bit in bits.items())
+    blocks = keys.groupBy(block.alias("filter_block")).agg(*words)
+    are_set = (F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())
+    passes = functools.reduce(operator.and_, are_set, block == F.col("filter_block"))
+    return rows.join(F.broadcast(blocks), passes, "left_semi")
+
+
+def _bit(hashed: Column, number: int) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), _digit(hashed, 6 * number, 64))
+
+
 def _digit(number: Column, first_bit: int, base: int) -> Column:
     return F.shiftright(number, first_bit).bitwiseAND(base - 1).cast("int")

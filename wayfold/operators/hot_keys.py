@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.sources.scratch import materialize
+from wayfold.operators.bloom import sifted
+from wayfold.sources.scratch import materialize, materialize_counting
 
-# So many hashes take some 40 MB as a broadcast.
-MAX_BROADCAST_KEYS = 500_000
+# With so many keys, the largest Bloom filter still stops two in three of the other rows.
+MAX_BROADCAST_KEYS = 32_000_000
+# Spark broadcasts a narrow summary of so few rows by itself, and a filter would only add a job.
+SHORT_SUMMARY_ROWS = 200_000
 
 
 def join_summary(
@@ -27,6 +30,14 @@ def join_summary(
     return rows.join(materialize(summary), keys, how)
 
 
+def join_sparse_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """As :func:`join_summary`, where most rows find no match. Those go before the shuffle."""
+    summary, n_keys = materialize_counting(summary, F.lit(1))
+    if SHORT_SUMMARY_ROWS < n_keys <= MAX_BROADCAST_KEYS:
+        rows = sifted(rows, summary.select(key), n_keys)
+    return rows.join(summary, key)
+
+
 def aggregate_after_join(joined: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Group by keys that include the join's, without tying the join to one task per key."""
     grouped = joined.groupBy(F.struct(*keys).alias("group")).agg(*aggregates)
@@ -36,10 +47,8 @@ def aggregate_after_join(joined: DataFrame, keys: Sequence[str], *aggregates: Co
 def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     """The rows without most of those whose keys are not ``wanted``, ahead of a join on the keys.
 
-    This takes no shuffle, and so keeps wide rows out of the join's. With too many keys to
-    broadcast, all rows stay.
+    This does not shuffle the rows, and so keeps wide ones out of the join's shuffle. With too many
+    keys for a broadcast Bloom filter, all rows stay.
     """
-    if wanted.count() > MAX_BROADCAST_KEYS:
-        return rows
-    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
-    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
+    n_keys = wanted.count()
+    return rows if n_keys > MAX_BROADCAST_KEYS else sifted(rows, wanted.select(*keys), n_keys)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wayfold.operators.hot_keys import aggregate_after_join, join_summary
+from wayfold.operators.hot_keys import aggregate_after_join, join_sparse_summary
 from wayfold.session import spread
 from wayfold.sources.scratch import materialize
 
@@ -40,7 +40,7 @@ def matching_pairs(
     )
     # Every pair has a wanted row, and a row that is not the majority owner's. So either
     # of those two sets can seek partners for all; each bucket uses its smaller one.
-    placed = join_summary(tagged, _shared_buckets(tagged), "bucket").selectExpr(
+    placed = join_sparse_summary(tagged, _shared_buckets(tagged), "bucket").selectExpr(
         "bucket",
         "row",
         "wanted",

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfold.functions.activity import folded_mode, is_labeled
 from wayfold.functions.clock import day_of, speed_kmh, whole_minutes
 from wayfold.functions.geo import is_located
+from wayfold.operators.hot_keys import narrowed
 from wayfold.operators.tracks import located_segments, segments
 from wayfold.sources.scratch import materialize_counting
 from wayfold.sources.tables import read_activities, read_points
@@ -17,8 +18,6 @@ log = logging.getLogger(__name__)
 _SPEED_QUANTILES = {"p50_kmh": 0.5, "p90_kmh": 0.9, "p99_kmh": 0.99}
 # Daily sums that agree to this many decimals of a kilometre are tied.
 _TIE_DECIMALS = 6
-# So many ids take some 100 MB as a broadcast.
-_MAX_BROADCAST_IDS = 4_000_000
 
 
 def point_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +50,7 @@ def longest_day_by_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     km = F.col("distance_km")
     rank = F.struct(-F.round(km, _TIE_DECIMALS), "user_id")
     modes = (
-        _user_days(labeled, _narrowed(read_points(spark, data_dir), labeled))
+        _user_days(labeled, narrowed(read_points(spark, data_dir), labeled, "activity_id"))
         .groupBy("transportation_mode")
         .agg(
             F.min(F.when(km.isNotNull(), rank))["user_id"].alias("user_id"),
@@ -90,14 +89,6 @@ def approx_speed_quantiles(
     )
 
 
-def _narrowed(points: DataFrame, activities: DataFrame) -> DataFrame:
-    """Drop the points of other activities before the shuffle, if that takes no shuffle itself."""
-    ids = activities.select("activity_id")
-    if ids.count() > _MAX_BROADCAST_IDS:
-        return points
-    return points.join(F.broadcast(ids), "activity_id", "left_semi")
-
-
 def _travel_date() -> Column:
     return day_of("from_date_time").alias("travel_date")
 
