@@ -6,6 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tests.measuring import shuffled_rows
 from tests.rows import frame, tuples
 from wayfold.operators.ordering import Ordered
 
@@ -48,6 +49,19 @@ def test_previous_row_overall_and_per_user(ordered, rows):
     assert tuples(ordered.with_previous(lookups).select(*ORDER, *lookups)) == expected
 
 
+def test_a_condition_applies_before_rows_are_stored_and_changes_no_predecessor(spark, ordered):
+    lookups = {"overall": (F.col("id"), []), "own": (F.col("id"), ["second"])}
+    condition = (F.col("overall") + F.col("own")) % 14 == 0
+    expected = tuples(ordered.with_previous(lookups).where(condition).select("user", "own"))
+    with shuffled_rows(spark) as n_moved:
+        cut_down = ordered.with_previous(lookups, where=condition, columns=["user", "own"])
+        n_cut_down = n_moved()
+        ordered.with_previous(lookups)
+        n_whole = n_moved() - n_cut_down
+    assert tuples(cut_down) == expected
+    assert n_whole - n_cut_down > 1000 and len(expected) > 100
+
+
 def test_a_misleading_guide_changes_no_result(spark):
     names = ["", '"', "\\", "a\nb", "é", "￮", "😀"]
     rows = frame(spark, [(name,) for name in names], "name string")

@@ -74,7 +74,13 @@ class Ordered:
         totalled = self._one_task_per_block(self.blocks).withColumns(running)
         return totalled.sortWithinPartitions("block", *self.order).drop("block")
 
-    def with_previous(self, lookups: Mapping[str, tuple[Column, Sequence[str]]]) -> DataFrame:
+    def with_previous(
+        self,
+        lookups: Mapping[str, tuple[Column, Sequence[str]]],
+        *,
+        where: Column | None = None,
+        columns: Sequence[str] | None = None,
+    ) -> DataFrame:
         """Add values of each row's predecessor; null where there is none.
 
         ``lookups`` maps each new column to a value and to the columns in which the predecessor
@@ -82,15 +88,23 @@ class Ordered:
 
         The rows are computed and shuffled once. That settles all but the first row of each group
         in each block, which then meets the group's last row of an earlier block.
+
+        The result may be cut down to some ``columns`` of the rows ``where`` a condition on any
+        columns holds. Of the settled rows, nothing else is then stored on the way.
         """
+        where = F.lit(True) if where is None else where
+        whole = [*self.blocks.drop("block").columns, *lookups]
+        columns = columns or whole
         looked_up, at_rim = {}, {name: F.col(f"{name}_at_rim") for name in lookups}
         for name, (value, keys) in lookups.items():
             in_block = Window.partitionBy("block", *keys).orderBy(*self.order)
             is_inner = F.lag("block").over(in_block) == F.lead("block").over(in_block)
             looked_up |= {name: F.lag(value).over(in_block), f"{name}_at_rim": is_inner.isNull()}
-        compared = materialize(self._one_task_per_block(self.blocks).withColumns(looked_up))
-
         at_any_rim = functools.reduce(operator.or_, at_rim.values())
+        compared = self._one_task_per_block(self.blocks).withColumns(looked_up)
+        rims_only = {name: F.when(at_any_rim, F.col(name)) for name in whole if name not in columns}
+        compared = materialize(compared.where(at_any_rim | where).withColumns(rims_only))
+
         rims = compared.where(at_any_rim)
         for name, (value, keys) in lookups.items():
             # A group has at most two rows per block here. Other rows stay apart, in their block.
@@ -99,7 +113,7 @@ class Ordered:
             opens_block = F.lag("block").over(along_rims) < F.col("block")
             previous = F.when(opens_block, F.lag(value).over(along_rims)).otherwise(F.col(name))
             rims = rims.withColumn(name, previous)
-        return compared.where(~at_any_rim).union(rims).drop("block", *at_rim.values())
+        return compared.where(~at_any_rim).union(rims.where(where)).select(*columns)
 
     def _one_task_per_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(self.n_blocks, "block")

@@ -1,6 +1,6 @@
 """All users' points in one order: by time, then activity, then place in the track."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import seconds_between
@@ -20,25 +20,13 @@ def global_previous_point(
     A point ``is_close`` if the one before is not its user's and within ``max_km``, while the
     user's own previous point is at most ``max_s`` old.
     """
-    points = read_points(spark, data_dir).select(*_ORDER, "id", "lat", "lon")
-    owned = points.join(read_owners(spark, data_dir), "activity_id")
-    user = F.col("user_id")
-    lookups = {
-        "previous": (F.struct("id", user, "lat", "lon"), []),
-        "own_previous_time": (F.col("date_time"), ["user_id"]),
-    }
-    distance_km = great_circle("previous.", "", EARTH_RADIUS_KM)
-    own_gap_s = F.when(user.isNotNull(), seconds_between("own_previous_time", "date_time"))
-    follows_other = ~user.eqNullSafe(F.col("previous.user_id"))
-    is_close = follows_other & (own_gap_s <= max_s) & (distance_km <= max_km)
-    compared = Ordered(owned, _ORDER, spread_like=points).with_previous(lookups)
-    return compared.select(
+    return _beside_previous(spark, data_dir, "id").select(
         F.col("id").alias("point_id"),
-        user,
+        "user_id",
         F.col("previous.id").alias("previous_point_id"),
-        distance_km.alias("distance_km"),
-        own_gap_s.alias("own_gap_s"),
-        F.coalesce(is_close, F.lit(False)).alias("is_close"),
+        _distance_km().alias("distance_km"),
+        _own_gap_s().alias("own_gap_s"),
+        F.coalesce(_is_close(max_km, max_s), F.lit(False)).alias("is_close"),
     )
 
 
@@ -50,8 +38,8 @@ def adjacent_close_user_count(
     This is a coarse screen that compares only neighbours in the overall order. To count the
     users who really met someone, use ``close_user_count``.
     """
-    compared = global_previous_point(spark, data_dir, max_km=max_km, max_s=max_s)
-    return compared.where("is_close").agg(F.count_distinct("user_id").alias("user_count"))
+    close = _beside_previous(spark, data_dir, where=_is_close(max_km, max_s), columns=["user_id"])
+    return close.agg(F.count_distinct("user_id").alias("user_count"))
 
 
 def time_ordered_export(
@@ -75,3 +63,27 @@ def time_ordered_export(
         "altitude",
     )
     return save(export, target or new_folder(spark, "time-ordered"))
+
+
+def _beside_previous(spark: SparkSession, data_dir: str, *also: str, **options) -> DataFrame:
+    """The points of activities, each with the ``previous`` one and its ``own_previous_time``."""
+    points = read_points(spark, data_dir).select(*_ORDER, *also, "lat", "lon")
+    owned = points.join(read_owners(spark, data_dir), "activity_id")
+    lookups = {
+        "previous": (F.struct(*also, "user_id", "lat", "lon"), []),
+        "own_previous_time": (F.col("date_time"), ["user_id"]),
+    }
+    return Ordered(owned, _ORDER, spread_like=points).with_previous(lookups, **options)
+
+
+def _distance_km() -> Column:
+    return great_circle("previous.", "", EARTH_RADIUS_KM)
+
+
+def _own_gap_s() -> Column:
+    return F.when(F.isnotnull("user_id"), seconds_between("own_previous_time", "date_time"))
+
+
+def _is_close(max_km: float, max_s: int) -> Column:
+    follows_other = ~F.col("user_id").eqNullSafe(F.col("previous.user_id"))
+    return follows_other & (_own_gap_s() <= max_s) & (_distance_km() <= max_km)
