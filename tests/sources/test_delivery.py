@@ -7,7 +7,8 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.measuring import final_plan, metric
 from tests.rows import frame, tuples
-from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery
+from wayfold.sources import text_files
+from wayfold.sources.delivery import FILE, DeliveryTree, NamedTracks, PackedDelivery, tracks_at
 from wayfold.sources.folders import Folder
 from wayfold.sources.loose_files import ENTRIES_PER_BATCH, write_lines
 
@@ -55,6 +56,59 @@ def test_no_name_is_lost_or_read_twice(spark, tmp_path, only_some):
     assert tuples(tree.track_lines) == [(*file, 1, "text") for file in expected]
 
 
+@pytest.fixture
+def scans(monkeypatch):
+    """The number of files that each scan held in the application's memory."""
+    sizes, scan = [], text_files._scan
+
+    def noting_size(parent, named):
+        files = scan(parent, named)
+        sizes.append(len(files.inputFiles()))
+        return files
+
+    monkeypatch.setattr(text_files, "_scan", noting_size)
+    return sizes
+
+
+def test_a_large_tree_is_scanned_in_bounded_portions(spark, tmp_path, monkeypatch, scans):
+    monkeypatch.setattr(text_files, "MAX_SCANNED_FILES", 40)
+    ordinary = [*map(str, range(92)), "d.gz", "e [1] {2}*?", "f%20+g", "é#", "h\\i", "k=v", "a\n"]
+    texts = {f"fleet/{name}": f"of {name!r}" for name in [*ordinary, "_a", ".a", "a:b"]}
+    texts |= {"50% [a]+b=c/0": "other"}
+    lines = DeliveryTree(spark, tree_of(tmp_path, texts | {"fleet/empty": ""})).track_lines
+    assert tuples(lines) == sorted((*path.split("/"), 1, text) for path, text in texts.items())
+    assert scans == [40, 40, 20]
+
+
+def test_chosen_files_of_a_large_tree_are_scanned_by_name(spark, tmp_path, monkeypatch, scans):
+    monkeypatch.setattr(text_files, "MAX_SCANNED_FILES", 40)
+    tree = DeliveryTree(spark, tree_of(tmp_path, {f"u/{number}": "a" for number in range(100)}))
+    assert tree.track_files.count() == 100
+    pieces = tree.pieces_of(frame(spark, [("u", "7")], "user_id string, file_name string"))
+    assert [(row.file_name, row.lines) for row in pieces.collect()] == [("7", ["a"])]
+    assert scans == [1]
+
+
+def test_named_tracks_come_with_their_labels_and_nothing_else(spark, tmp_path, scans):
+    tree_of(tmp_path, dict.fromkeys(["u/a*", "u/ab", "u/.b", "u/.c", "v/a"], "text"))
+    for user in "uv":
+        (tmp_path / f"Data/{user}/labels.txt").write_text("header")
+    (tmp_path / "Data/u/Trajectory/folder").mkdir()
+    named = [("u", "a*"), ("u", ".b"), ("u", "absent"), ("u", "folder"), ("nobody", "a")]
+    tree = NamedTracks(spark, tmp_path, frame(spark, named, "user_id string, file_name string"))
+    assert tuples(tree.track_lines) == [("u", ".b", 1, "text"), ("u", "a*", 1, "text")]
+    assert tuples(tree.label_lines) == [("u", 1, "header")]
+    assert scans == [1, 1]
+
+
+def test_only_plain_paths_name_a_track(spark):
+    tracks = [("...", "..a"), ("_u", ".a"), ("a b", "c\n")]
+    others = [("..", "a"), ("u", ".."), ("u", "."), ("u", ""), ("", "a"), ("u", "a/b"), ("u", "\0")]
+    paths = [f"Data/{user}/Trajectory/{name}" for user, name in tracks + others]
+    paths += [None, "", "Data/u/labels.txt", "/Data/u/Trajectory/a", "../Data/u/Trajectory/a"]
+    assert tuples(tracks_at(frame(spark, zip(paths), "path string"))) == tracks
+
+
 def test_only_the_chosen_files_are_opened(spark, tmp_path):
     tree = DeliveryTree(spark, tree_of(tmp_path, {f"u/{number}": "a" for number in range(100)}))
     pieces = tree.pieces_of(frame(spark, [("u", "7")], "user_id string, file_name string"))

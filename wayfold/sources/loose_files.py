@@ -61,16 +61,21 @@ def change_stamps(root: Folder, folders: DataFrame, settle_s: float) -> DataFram
     return _in_tasks(root, spread(folders.select("path"), "path"), stamp_each, columns)
 
 
-def find(root: Folder, folders: DataFrame, is_wanted: Callable[[str, int], bool]) -> DataFrame:
-    """``path``, ``size`` and the ``second`` of the last change of the wanted files in folders."""
+def find(root: Folder, places: DataFrame) -> DataFrame:
+    """``path``, ``size`` and the ``second`` of the last change of the files in some places.
 
-    def search_each(files: fs.FileSystem, base: str, rows: Rows) -> Rows:
-        for (folder,) in rows:
-            for entry in files.get_file_info(fs.FileSelector(f"{base}/{folder}", recursive=True)):
-                if entry.is_file and is_wanted(path := entry.path[len(base) + 1 :], entry.size):
-                    yield path, entry.size, entry.mtime_ns // 10**9
+    A place that ends in a slash is a folder, which is searched. Any other is a file, if it exists.
+    """
 
-    return _in_tasks(root, spread(folders.select("path"), "path"), search_each, _FILE)
+    def search_each(files: fs.FileSystem, base: str, rows: Rows) -> Rows:
+        for (place,) in rows:
+            path = f"{base}/{place}"
+            wanted = fs.FileSelector(path[:-1], recursive=True) if path.endswith("/") else [path]
+            for entry in files.get_file_info(wanted):
+                if entry.is_file:
+                    yield entry.path[len(base) + 1 :], entry.size, entry.mtime_ns // 10**9
+
+    return _in_tasks(root, spread(places.select("path"), "path"), search_each, _FILE)
 
 
 def read(root: Folder, found: DataFrame, piece_bytes: int) -> DataFrame:

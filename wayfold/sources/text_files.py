@@ -4,20 +4,24 @@ A line's place in its array is its number, so keeping the order of lines takes n
 ``binaryFile`` source does the reading, because the text source would unzip by a file's suffix.
 """
 
+import itertools
+import math
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wayfold.functions.clock import from_seconds
 from wayfold.session import default_settings, task_count, together
 from wayfold.sources import loose_files
 from wayfold.sources.folders import Folder
-from wayfold.sources.scratch import materialize_counting
+from wayfold.sources.scratch import Log, materialize, materialize_counting
 
 # A larger file does not become one row, but several pieces.
 WHOLE_FILE_BYTES = 8 * 2**20
+# The most files in one scan, each of which takes a kilobyte or two of the application's memory.
+MAX_SCANNED_FILES = 200_000
 
 # Paths that Spark's file sources pass over, or that Hadoop cannot open.
 _OUT_OF_REACH = r"(^|/)[_.]|\._COPYING_(?![^/])|:"
@@ -25,37 +29,34 @@ _LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.paralleli
 
 
 class TextFiles:
-    """The files under some ``folders`` of a ``parent``, each with its ``path`` below the parent.
+    """The files at or under some ``places`` of a ``parent``, each with its ``path`` below that.
 
-    They are listed once. Spark looks only into the ``named`` folders, or else into the whole
-    parent. The few files that it cannot give, which are the hidden, the empty and the very large
-    ones, come from :mod:`~wayfold.sources.loose_files`.
+    Tasks list them once, into a table. Spark's source keeps a listing of its own in the
+    application's memory. So it looks into the ``named`` folders, which must hold all the files,
+    only if those are few. Otherwise it is given the wanted files by name, a portion at a time.
+    The few that it cannot give, which are the hidden, the empty and the very large ones, come from
+    :mod:`~wayfold.sources.loose_files`.
     """
 
     def __init__(
         self,
         parent: Folder,
-        folders: DataFrame,
+        places: DataFrame,
         named: Sequence[str] | None = None,
         whole_bytes: int = WHOLE_FILE_BYTES,
     ):
-        def is_left_out(path: str, size: int) -> bool:
-            return not 0 < size <= whole_bytes or re.search(_OUT_OF_REACH, path) is not None
-
         self._parent, self._whole_bytes = parent, whole_bytes
-        left_out = loose_files.find(parent, folders, is_left_out)
-        scanned, (self._left_out, self._n_to_fetch) = together(
-            folders.sparkSession,
-            lambda: _scan(parent, named),
-            lambda: materialize_counting(left_out, F.col("size") > 0),
-        )
-        is_in_reach = F.col("size").between(1, whole_bytes) & ~F.col("path").rlike(_OUT_OF_REACH)
-        self._scanned = scanned.where(is_in_reach)
+        size, seen = F.col("size"), Observation()
+        self._is_ordinary = size.between(1, whole_bytes) & ~F.col("path").rlike(_OUT_OF_REACH)
+        counts = F.count("*").alias("all"), F.count_if(~self._is_ordinary & (size > 0)).alias("odd")
+        self._found = materialize(loose_files.find(parent, places).observe(seen, *counts))
+        self._n_to_fetch = seen.get["odd"]
+        is_listable = named is not None and 0 < seen.get["all"] <= MAX_SCANNED_FILES
+        self._scanned = _scan(parent, named).where(self._is_ordinary) if is_listable else None
 
     def listing(self) -> DataFrame:
         """Each file's ``path``, and when it was last changed, in UTC. No file is opened."""
-        files = self._scanned.drop("content").unionByName(self._left_out)
-        return files.select("path", from_seconds(F.col("second")).alias("modified_at"))
+        return self._found.select("path", from_seconds(F.col("second")).alias("modified_at"))
 
     def pieces(self, choose: Callable[[DataFrame], DataFrame]) -> DataFrame:
         """The ``lines`` of the files that ``choose`` keeps of a table of ``path``s.
@@ -63,10 +64,15 @@ class TextFiles:
         Also gives ``modified_at``, whether a piece ``is_whole`` file, and the number of
         ``lines_before`` it. Only a line feed ends a line; a carriage return stays in the text.
         """
-        left_out, has_bytes = choose(self._left_out), F.col("size") > 0
+        chosen, has_bytes = choose(self._found), F.col("size") > 0
+        left_out = chosen.where(~self._is_ordinary)
+        if self._scanned is None:
+            ordinary = _scan_by_name(self._parent, chosen.where(self._is_ordinary))
+        else:
+            ordinary = choose(self._scanned)
         whole = {"lines_before": F.lit(0).cast("long"), "is_whole": F.lit(True)}
         empty = left_out.where(~has_bytes).withColumn("content", F.lit(b""))
-        pieces = choose(self._scanned).unionByName(empty).withColumns(whole)
+        pieces = ordinary.unionByName(empty).withColumns(whole)
         # Spark would plan a task for every few dozen files, however small they are.
         pieces = pieces.coalesce(task_count(pieces.sparkSession))
         if self._n_to_fetch:
@@ -91,12 +97,21 @@ def numbered_lines(pieces: DataFrame, *columns: str) -> DataFrame:
     return lines.select(*columns, line_no.alias("line_no"), "line")
 
 
-def _scan(parent: Folder, named: Sequence[str] | None) -> DataFrame:
+def _scan_by_name(parent: Folder, files: DataFrame) -> DataFrame:
+    """Scan listed files. Of several portions, each is stored and forgotten before the next."""
+    paths, n_files = materialize_counting(files.select("path"), F.lit(1))
+    if n_files <= MAX_SCANNED_FILES:
+        return _scan(parent, [path for (path,) in paths.collect()])
+    names = paths.repartition(math.ceil(n_files / MAX_SCANNED_FILES), "path").toLocalIterator()
+    scanned = Log()
+    for portion in itertools.batched((path for (path,) in names), MAX_SCANNED_FILES):
+        scanned.add(_scan(parent, portion).coalesce(task_count(parent.spark)))
+    return scanned.read()
+
+
+def _scan(parent: Folder, named: Sequence[str]) -> DataFrame:
     """All columns but ``content`` come from the listing, so a filter on them opens no file."""
-    if named is None:
-        paths = [str(parent)] if parent.exists() else []
-    else:
-        paths = [f"{parent}/{name}" for name in named if not re.search(_OUT_OF_REACH, name)]
+    paths = [f"{parent}/{name}" for name in named if not re.search(_OUT_OF_REACH, name)]
     with default_settings(parent.spark, {_LISTING_TASKS_SETTING: str(task_count(parent.spark))}):
         files = parent.spark.read.format("binaryFile").load(
             [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths], recursiveFileLookup=True
