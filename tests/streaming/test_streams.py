@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, assert_same_rows
 from tests.measuring import metric
-from tests.rows import PREAMBLE, Fix, Tables, at, data_line, tuples
+from tests.rows import PREAMBLE, Fix, Tables, at, data_line, label_line, tuples
 from wayfold.expected import expected_sql
 from wayfold.operators.proximity import user_fixes
 from wayfold.sources import delivery
 from wayfold.sources.tables import read_activities, read_owners, read_points, read_table
 from wayfold.streaming import contacts
 from wayfold.streaming.contacts import CloseUsers
-from wayfold.streaming.loading import TrackFileLoader
+from wayfold.streaming.loading import InboxLoader, TrackFileLoader
 from wayfold.streaming.segments import DailyDistance, GapAlerts
 from wayfold.streaming.sessions import UserSessions
 from wayfold.streaming.standings import UserStandings
@@ -235,3 +235,55 @@ def test_a_loader_resumes_after_a_crash_and_keeps_watching(spark, tmp_path, monk
     finally:
         running.stop()
     assert tuples(loader.result().select("file_name", "n_points")) == [("_b.plt", 1), ("a.plt", 1)]
+
+
+def announce(loader, inbox, *paths):
+    """Drop one file of notices into the inbox, and have the loader catch up."""
+    inbox.mkdir(exist_ok=True)
+    notices = ("Data/{}/Trajectory/{}\n".format(*path.split("/")) for path in paths)
+    (inbox / str(len(os.listdir(inbox)))).write_text("".join(notices) + "labeled_ids.txt\n")
+    loader.catch_up(loader.notices(str(inbox)))
+
+
+def test_announced_files_are_loaded_once_and_no_others(spark, tmp_path, caplog):
+    loader, inbox = InboxLoader(spark, str(tmp_path)), tmp_path / "inbox"
+    for path in ("007/a", "007/.b", "007/unannounced"):
+        arrive(tmp_path, path, [data_line(0), data_line(5)])
+    arrive(tmp_path, "007/void", [])
+    (tmp_path / "Data/007/labels.txt").write_text(f"header\n{label_line(0, 5, 'bus')}\n")
+    announce(loader, inbox, "007/a", "007/a", "007/.b", "007/void", "008/late")
+    assert "1 announced files are not in" in caplog.text
+
+    arrive(tmp_path, "008/late", [data_line(9)])
+    announce(loader, inbox, "007/a", "008/late")
+    announce(loader, inbox, "007/a", "007/void")
+    assert tuples(loader.store.read("file_log").select("file_name", "status", "activity_id")) == [
+        (".b", "loadable", 1),
+        ("a", "loadable", 2),
+        ("late", "loadable", 3),
+        ("void", "empty", None),
+    ]
+    loaded = loader.result().select("file_name", "n_points", "transportation_mode")
+    assert tuples(loaded) == [(".b", 2, "bus"), ("a", 2, "bus"), ("late", 1, None)]
+    assert loader.store.batches() == ["create", "stream-0", "stream-1"]
+
+
+def test_an_inbox_survives_a_crash_and_takes_turns_with_a_sweep(spark, tmp_path, monkeypatch):
+    loader, inbox = InboxLoader(spark, str(tmp_path)), tmp_path / "inbox"
+    sweep, publish = TrackFileLoader(spark, str(tmp_path), loader.store.root), loader.store.publish
+
+    def crash(attempt):
+        publish(attempt)
+        raise OSError("the machine is gone")
+
+    for path in ("u/announced", "u/lost notice"):
+        arrive(tmp_path, path, [data_line(0)])
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(loader.store, "publish", crash)
+        announce(loader, inbox, "u/announced")
+    sweep.catch_up(sweep.polls())
+    arrive(tmp_path, "u/next", [data_line(0)])
+    announce(loader, inbox, "u/lost notice", "u/next")
+    log = loader.store.read("file_log").select("file_name", "activity_id")
+    assert tuples(log) == [("announced", 1), ("lost notice", 2), ("next", 3)]
+    assert tuples(loader.store.read("trackpoints").select("id")) == [(1,), (2,), (3,)]

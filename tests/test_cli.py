@@ -45,6 +45,17 @@ def test_a_daily_load_brings_its_users(root, tmp_path, capsys):
     assert "|track_users|1" in capsys.readouterr().out
 
 
+def test_catching_up_from_an_inbox(root, tmp_path, capsys):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    command = ["catch-up", root, str(tmp_path / "data"), "--inbox", str(inbox)]
+    assert main(command) == 0
+    assert "|trackpoints|0" in capsys.readouterr().out
+    (inbox / "monday.txt").write_text("Data/007/Trajectory/trip.plt\n")
+    assert main(command) == 0
+    assert "|trackpoints|2" in capsys.readouterr().out
+
+
 def test_options_take_the_type_of_their_default(spark, tmp_path):
     tables = Tables()
     tables.track("a", None, [Fix(0)])

@@ -29,7 +29,7 @@ from wayfold.sources.store import TableStore
 from wayfold.sources.tables import read_activities, read_points, read_stored_tables
 from wayfold.storage.erasure import erase_users
 from wayfold.storage.relational import append_tables, export_tables, import_tables
-from wayfold.streaming.loading import TrackFileLoader
+from wayfold.streaming.loading import InboxLoader, TrackFileLoader
 
 # Read from the environment, because other users of a machine can see a command line.
 PASSWORD_VARIABLE = "WAYFOLD_DB_PASSWORD"
@@ -75,8 +75,9 @@ def _merge(arguments: Arguments) -> None:
 
 def _catch_up(arguments: Arguments) -> None:
     """Stream in the track files that arrived since the last run."""
-    loader = TrackFileLoader(_session(arguments), arguments.root, arguments.data_dir)
-    loader.catch_up(loader.polls())
+    kind = InboxLoader if arguments.inbox else TrackFileLoader
+    loader = kind(_session(arguments), arguments.root, arguments.data_dir)
+    loader.catch_up(loader.notices(arguments.inbox) if arguments.inbox else loader.polls())
     merge_users(loader.store, DeliveryTree(loader.spark, arguments.root))
     _show_counts(arguments)
 
@@ -183,7 +184,8 @@ def _parser() -> argparse.ArgumentParser:
         "--strict", action="store_true", help="let one malformed line fail its whole day"
     )
     command("merge", _merge, "root", "data_dir")
-    command("catch-up", _catch_up, "root", "data_dir")
+    catch_up = command("catch-up", _catch_up, "root", "data_dir")
+    catch_up.add_argument("--inbox", help="a folder of text files that list the new files' paths")
     verify = command("verify", _verify, "root", "data_dir")
     verify.add_argument("--points", action="store_true", help="show each point that differs")
     command("erase", _erase, "data_dir", "id_list", "target")

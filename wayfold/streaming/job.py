@@ -48,6 +48,7 @@ class StreamJob(abc.ABC):
     """
 
     tables: ClassVar[Mapping[str, StreamTable]] = {}
+    checkpoint: ClassVar[str] = "_checkpoint"
 
     def __init__(self, spark: SparkSession, target: str | None = None):
         self.spark = spark
@@ -87,7 +88,7 @@ class StreamJob(abc.ABC):
             self.transform(stream)
             .writeStream.outputMode("update")
             .foreachBatch(self._write_batch)
-            .option("checkpointLocation", f"{self.store.root}/_checkpoint")
+            .option("checkpointLocation", f"{self.store.root}/{self.checkpoint}")
             .trigger(**(trigger or {"availableNow": True}))
         )
         partitions = {PARTITIONS_SETTING: str(task_count(self.spark))}

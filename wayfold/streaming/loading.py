@@ -1,7 +1,10 @@
 """Loading track files as they arrive in the user folders."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from wayfold.functions.clock import to_seconds
 from wayfold.ingest.building import (
@@ -13,11 +16,21 @@ from wayfold.ingest.building import (
     with_ids,
 )
 from wayfold.ingest.daily import loaded_files
+from wayfold.operators.hot_keys import narrowed
 from wayfold.session import together
-from wayfold.sources.delivery import FILE, DeliveryTree, PackedDelivery, write_tracks
+from wayfold.sources.delivery import (
+    FILE,
+    DeliveryTree,
+    NamedTracks,
+    PackedDelivery,
+    tracks_at,
+    write_tracks,
+)
 from wayfold.sources.scratch import materialize, work_scope
 from wayfold.streaming.job import REPLAY_BATCHES, StreamJob, StreamTable
 
+log = logging.getLogger(__name__)
+
 # A folder's time is trusted once it is this old, which allows for coarse and unequal clocks.
 SETTLE_SECONDS = 300
 
@@ -26,17 +39,59 @@ def _latest_stamps(rows: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(F.max("stamp").alias("stamp"))
 
 
-class TrackFileLoader(StreamJob):
-    """Watches a delivery's tree, and appends each new file's activity and points to the target.
+class _FileLoader(StreamJob):
+    """Appends the activity and the points of each new file of a delivery's tree to the target.
 
     Files must appear whole, by being moved into place. The target is a data folder that all
     analyses can read, and its ``file_log`` tells which files were skipped, and why.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        target: str | None = None,
+        max_points: int = MAX_POINTS,
+    ):
+        super().__init__(spark, target)
+        self.root = root
+        self.max_points = max_points
+
+    def is_repeat(self, batch_name: str) -> bool:
+        """Never: the ``file_log`` keeps any file from being loaded twice."""
+        return False
+
+    def result(self) -> DataFrame:
+        return loaded_files(self.store).select(
+            *FILE, "n_points", "start_date_time", "end_date_time", "transportation_mode"
+        )
+
+    def _unlogged(self, files: DataFrame) -> DataFrame:
+        """The files that the ``file_log`` lacks, stored. Hardly any of the log is shuffled."""
+        logged = narrowed(self.store.read("file_log").select(*FILE), files, *FILE)
+        return materialize(files.join(logged, FILE, "left_anti"))
+
+    def _loaded(self, tree: DeliveryTree, files: DataFrame) -> dict[str, DataFrame]:
+        """What the files add. The first batch makes the tables even if no file has come."""
+        if files.isEmpty() and self.store.folders("file_log"):
+            return {}
+        tracks, modes, last = together(
+            self.spark,
+            lambda: read_tracks(tree.pieces_of(files), self.max_points),
+            lambda: stored_modes(tree.label_lines),
+            lambda: LastIds.in_store(self.store),
+        )
+        return track_tables(with_ids(tracks.audit, last), tracks, modes)
+
+
+class TrackFileLoader(_FileLoader):
+    """Watches a delivery's tree, and loads each new file into the data folder ``target``.
 
     A file stream would list and remember every path at every trigger, and overlook empty files
     and names that start with ``_`` or ``.``. So the stream only sets the pace. The target keeps
     the time of each user's folder, and a trigger looks only into those whose time has changed
     since. There, the files that the ``file_log`` lacks are the new ones, however old they are.
-    On a store that keeps no times for folders, it looks into all.
+    On a store that keeps no times for folders, it looks into all; use :class:`InboxLoader` there.
     """
 
     tables = {"folder_stamps": StreamTable("user_id string, stamp bigint", _latest_stamps)}
@@ -49,9 +104,7 @@ class TrackFileLoader(StreamJob):
         max_points: int = MAX_POINTS,
         settle_s: float = SETTLE_SECONDS,
     ):
-        super().__init__(spark, target)
-        self.root = root
-        self.max_points = max_points
+        super().__init__(spark, root, target, max_points)
         self.settle_s = settle_s
 
     def polls(self) -> DataFrame:
@@ -64,33 +117,43 @@ class TrackFileLoader(StreamJob):
         stamps = DeliveryTree(self.spark, self.root).folder_stamps(self.settle_s)
         known = self.stored("folder_stamps")
         changed = materialize(stamps.join(known, ["user_id", "stamp"], "left_anti"))
-        # The first batch makes the tables even if no file has come.
-        is_first = not self.store.folders("file_log")
-        if changed.isEmpty() and not is_first:
+        if changed.isEmpty() and self.store.folders("file_log"):
             return {}
         tree = DeliveryTree(self.spark, self.root, users=changed)
-        logged = self.store.read("file_log").join(changed, "user_id", "left_semi")
-        files = materialize(tree.track_files.join(logged, FILE, "left_anti"))
         tables = {} if changed.dropna().isEmpty() else {"folder_stamps": changed.dropna()}
-        return tables | self._loaded(tree, files) if is_first or not files.isEmpty() else tables
+        return tables | self._loaded(tree, self._unlogged(tree.track_files))
 
-    def is_repeat(self, batch_name: str) -> bool:
-        """Never: the ``file_log`` keeps any file from being loaded twice."""
-        return False
 
-    def result(self) -> DataFrame:
-        return loaded_files(self.store).select(
-            *FILE, "n_points", "start_date_time", "end_date_time", "transportation_mode"
-        )
+class InboxLoader(_FileLoader):
+    """Loads the track files that a stream of notices announces, and lists no folder of the tree.
 
-    def _loaded(self, tree: DeliveryTree, files: DataFrame) -> dict[str, DataFrame]:
-        tracks, modes, last = together(
-            self.spark,
-            lambda: read_tracks(tree.pieces_of(files), self.max_points),
-            lambda: stored_modes(tree.label_lines),
-            lambda: LastIds.in_store(self.store),
-        )
-        return track_tables(with_ids(tracks.audit, last), tracks, modes)
+    A notice is a file's ``path`` under the root, sent once the file is in place. Notices may come
+    late, again and in any order, and those that name no track file are passed over. A file that
+    is not there is reported, and loads when it is announced again.
+
+    A :class:`TrackFileLoader` can take turns with it on the same target, to pick up the files
+    whose notices were lost.
+    """
+
+    checkpoint = "_inbox_checkpoint"
+
+    def notices(self, inbox: str) -> DataFrame:
+        """A stream to run the loader on: the lines of the text files that appear in a folder."""
+        return self.spark.readStream.text(inbox).toDF("path")
+
+    def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
+        """Make the tables first, as no batch runs until a notice comes."""
+        if not self.store.folders("file_log"):
+            names = "activities", "trackpoints", "file_log"
+            self.store.commit("create", {name: self.store.read(name).limit(0) for name in names})
+        return super().start(stream, **trigger)
+
+    def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
+        announced = self._unlogged(materialize(tracks_at(batch).distinct()))
+        tree = NamedTracks(self.spark, self.root, announced)
+        if n_absent := announced.count() - tree.track_files.count():
+            log.warning("%d announced files are not in %s", n_absent, self.root)
+        return self._loaded(tree, tree.track_files)
 
 
 def stream_load_track_files(
