@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tests.measuring import shuffled_rows
 from wayfold.operators import hot_keys
-from wayfold.operators.hot_keys import aggregate_after_join, join_sparse_summary, join_summary
+from wayfold.operators.hot_keys import (
+    aggregate_after_join,
+    join_sparse_summary,
+    join_summary,
+    narrowed,
+)
 
 
 @pytest.fixture
@@ -42,3 +47,10 @@ def test_rows_without_a_match_stay_out_of_the_shuffle(rows, monkeypatch, max_key
         joined = join_sparse_summary(rows, rare.groupBy("key").count(), "key").collect()
         assert (n_shuffled() < 1000) == is_sifted
     assert sorted(joined) == sorted((*row, 20) for row in rare.collect())
+
+
+@pytest.mark.parametrize("n_keys", [100, 50_000])
+def test_narrowing_keeps_all_wanted_rows_of_few_or_many_keys(spark, n_keys):
+    kept = narrowed(spark.range(-10_000, n_keys), spark.range(n_keys), "id")
+    assert kept.where("id >= 0").count() == n_keys
+    assert kept.where("id < 0").count() < 200

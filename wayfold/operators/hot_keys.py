@@ -18,6 +18,9 @@ MAX_BROADCAST_KEYS = 32_000_000
 # Spark broadcasts a narrow summary of so few rows by itself, and a filter would only add a job.
 SHORT_SUMMARY_ROWS = 200_000
 
+# So few keys are broadcast sooner than a filter is built from them.
+_FEW_KEYS = 10_000
+
 
 def join_summary(
     rows: DataFrame, summary: DataFrame, keys: str | list[str], how: str = "inner"
@@ -51,4 +54,9 @@ def narrowed(rows: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
     keys for a broadcast Bloom filter, all rows stay.
     """
     n_keys = wanted.count()
-    return rows if n_keys > MAX_BROADCAST_KEYS else sifted(rows, wanted.select(*keys), n_keys)
+    if n_keys > MAX_BROADCAST_KEYS:
+        return rows
+    if n_keys > _FEW_KEYS:
+        return sifted(rows, wanted.select(*keys), n_keys)
+    hashes = F.broadcast(wanted.select(F.xxhash64(*keys).alias("wanted_hash")))
+    return rows.join(hashes, F.xxhash64(*keys) == F.col("wanted_hash"), "left_semi")
