@@ -6,11 +6,12 @@ import random
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.measuring import shuffled_rows
+from tests.measuring import metric, shuffled_rows
 from tests.rows import Fix, Tables, at, moved, tuples
 from wayfold.expected import expected_sql
 from wayfold.operators.crowds import marking_crowds
 from wayfold.operators.neighbours import neighbours
+from wayfold.operators.pairing import SharedBuckets
 from wayfold.operators.proximity import DEFAULT_CLOSENESS, user_fixes
 from wayfold.plans import encounters
 from wayfold.plans.companions import shared_trips
@@ -49,6 +50,26 @@ def test_job_matches_its_sql_in_a_crowd(spark, station, job):
     assert_matches_sql(job(spark, station), expected_sql(job.__name__), station)
 
 
+@pytest.mark.parametrize("data", ["station", "awkward_data"])
+def test_users_around_a_crowd_are_counted_too(request, spark, monkeypatch, data):
+    small_tiles = functools.partial(SharedBuckets, rows_per_tile=50 if data == "station" else 5)
+    monkeypatch.setattr(encounters, "SharedBuckets", small_tiles)
+    data_dir = request.getfixturevalue(data)
+    counted = close_user_count(spark, data_dir)
+    assert_matches_sql(counted, expected_sql("close_user_count"), data_dir)
+
+
+def test_a_crowd_is_counted_without_its_pairs(spark, tmp_path):
+    tables = Tables()
+    for user in range(2000):
+        tables.track(f"{user:04}", None, [Fix(0, 46, 63)])
+    for user, north_m in {"at the rim": 49, "beyond it": -51}.items():
+        tables.track(user, None, [Fix(0, *moved(46, 63, north_m, 0))])
+    counted = close_user_count(spark, tables.write(tmp_path))
+    assert counted.collect() == [(2001,)]
+    assert metric(counted, "SortMergeJoin", "numOutputRows") == 2000
+
+
 @pytest.mark.parametrize("data, crowd_users", [("station", 9), ("awkward_data", 2)])
 def test_users_met_in_many_tiles_and_elsewhere_count_once(
     request, spark, monkeypatch, data, crowd_users

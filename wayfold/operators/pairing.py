@@ -5,62 +5,82 @@ from pyspark.sql import functions as F
 
 from wayfold.operators.hot_keys import aggregate_after_join, join_sparse_summary
 from wayfold.session import spread
-from wayfold.sources.scratch import materialize
+from wayfold.sources.scratch import materialize_counting
 
 ROWS_PER_TILE = 1000
 
 
-def matching_pairs(
-    rows: DataFrame,
-    owner: str,
-    condition: Column,
-    *,
-    involving: Column | None = None,
-    merge_copies: bool = False,
-    rows_per_tile: int = ROWS_PER_TILE,
-) -> DataFrame:
-    """Pairs of rows with the same ``bucket`` and different owners that meet a condition.
+class SharedBuckets:
+    """The rows of each ``bucket`` that has several owners, stored and ready to be paired.
 
-    Returns the ``bucket`` and the two rows as structs ``a`` and ``b``, with the lesser owner
-    in ``a``. ``condition`` is a symmetric test of those two structs. With ``involving``, at
-    least one row of a pair must pass that test too. With ``merge_copies``, equal rows pair
-    up as one, which tells how many ``copies`` it stands for.
+    With ``involving``, at least one row of a pair must pass that test. With ``merge_copies``, equal
+    rows pair up as one, which tells how many ``copies`` it stands for.
 
     A count of each bucket comes first, and keeps the join in proportion to its result:
 
     * buckets with a single owner, which are most, never reach the join;
     * an owner who holds most of a bucket is not compared with itself;
     * a crowded bucket is cut into tiles of about ``rows_per_tile`` rows a side.
+
+    Unless some bucket ``is_crowded``, pairing takes at most ``rows_per_tile`` comparisons a row.
     """
-    tagged = rows.select(
-        "bucket",
-        F.struct(*(name for name in rows.columns if name != "bucket")).alias("row"),
-        F.xxhash64(owner).alias("owner"),
-        (F.lit(True) if involving is None else involving).alias("wanted"),
-    )
-    # Every pair has a wanted row, and a row that is not the majority owner's. So either
-    # of those two sets can seek partners for all; each bucket uses its smaller one.
-    placed = join_sparse_summary(tagged, _shared_buckets(tagged), "bucket").selectExpr(
-        "bucket",
-        "row",
-        "wanted",
-        "IF(n_wanted < n_others, wanted, owner IS DISTINCT FROM majority) AS seeks",
-        f"ceil(least(n_wanted, n_others) / {rows_per_tile}) AS tiles_down",
-        f"ceil(n_rows / {rows_per_tile}) AS tiles_across",
-    )
-    placed = materialize(_without_copies(placed) if merge_copies else placed)
-    seekers = _tiled(placed.where("seeks"), "a", dealt="down", copied="across")
-    partners = _tiled(placed, "b", dealt="across", copied="down")
 
-    in_order = f"a.{owner} < b.{owner}"
-    found_once = F.expr(
-        f"(a_wanted OR b_wanted) AND IF(b_seeks, {in_order}, a.{owner} != b.{owner})"
-    )
-    return (
-        seekers.join(partners.hint("merge"), ["bucket", "down", "across"])
-        .where(found_once & condition)
-        .selectExpr("bucket", f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b")
-    )
+    def __init__(
+        self,
+        rows: DataFrame,
+        owner: str,
+        *,
+        involving: Column | None = None,
+        merge_copies: bool = False,
+        rows_per_tile: int = ROWS_PER_TILE,
+    ):
+        tagged = rows.select(
+            "bucket",
+            F.struct(*(name for name in rows.columns if name != "bucket")).alias("row"),
+            F.xxhash64(owner).alias("owner"),
+            (F.lit(True) if involving is None else involving).alias("wanted"),
+        )
+        # Every pair has a wanted row, and a row that is not the majority owner's. So either
+        # of those two sets can seek partners for all; each bucket uses its smaller one.
+        placed = join_sparse_summary(tagged, _shared_buckets(tagged), "bucket").selectExpr(
+            "bucket",
+            "row",
+            "wanted",
+            "IF(n_wanted < n_others, wanted, owner IS DISTINCT FROM majority) AS seeks",
+            f"ceil(least(n_wanted, n_others) / {rows_per_tile}) AS tiles_down",
+            f"ceil(n_rows / {rows_per_tile}) AS tiles_across",
+        )
+        placed = _without_copies(placed) if merge_copies else placed
+        self._owner = owner
+        self._placed, n_crowded = materialize_counting(placed, F.col("tiles_down") > 1)
+        self.is_crowded = n_crowded > 0
+
+    def rows(self) -> DataFrame:
+        """The stored rows, each with its ``bucket``."""
+        return self._placed.select("bucket", "row.*")
+
+    def pairs(self, condition: Column) -> DataFrame:
+        """The ``bucket`` and each pair as structs ``a``, of the lesser owner, and ``b``.
+
+        ``condition`` is a symmetric test of those two structs.
+        """
+        seekers = _tiled(self._placed.where("seeks"), "a", dealt="down", copied="across")
+        partners = _tiled(self._placed, "b", dealt="across", copied="down")
+        in_order, differ = (f"a.{self._owner} {sign} b.{self._owner}" for sign in ("<", "!="))
+        found_once = F.expr(f"(a_wanted OR b_wanted) AND IF(b_seeks, {in_order}, {differ})")
+        return (
+            seekers.join(partners.hint("merge"), ["bucket", "down", "across"])
+            .where(found_once & condition)
+            .selectExpr("bucket", f"IF({in_order}, a, b) AS a", f"IF({in_order}, b, a) AS b")
+        )
+
+
+def matching_pairs(rows: DataFrame, owner: str, condition: Column, **options) -> DataFrame:
+    """Pairs of rows with the same ``bucket`` and different owners that meet a condition.
+
+    The options and the result are those of :class:`SharedBuckets`.
+    """
+    return SharedBuckets(rows, owner, **options).pairs(condition)
 
 
 def both_ways(pairs: DataFrame) -> DataFrame:

@@ -74,6 +74,12 @@ def pairs_in_cells(
     cells: DataFrame, owner: str, metres: float, seconds: int | None, **options
 ) -> DataFrame:
     """The second step of :func:`near_pairs`, which finds each pair in just one ``bucket``."""
+    pairs = matching_pairs(cells, owner, are_close(metres, seconds), **options)
+    return pairs.select("a", "b", metres_between("a.", "b.").alias("distance_m"))
+
+
+def are_close(metres: float, seconds: int | None) -> Column:
+    """Whether the copies ``a`` and ``b`` in one cell are close, and count in that cell."""
     quick_tests = [
         # Two rows can share several cells. They count in the one where, on every axis, at
         # least one of them is at home.
@@ -82,10 +88,7 @@ def pairs_in_cells(
     ]
     if seconds is not None:
         quick_tests.append(f"abs(a.second - b.second) <= {seconds}")
-    distance = metres_between("a.", "b.")
-    is_pair = F.expr(" AND ".join(quick_tests)) & (distance <= metres)
-    pairs = matching_pairs(cells, owner, is_pair, **options)
-    return pairs.select("a", "b", distance.alias("distance_m"))
+    return F.expr(" AND ".join(quick_tests)) & (metres_between("a.", "b.") <= metres)
 
 
 def with_home_cell(fixes: DataFrame, closeness: Closeness) -> DataFrame:

@@ -13,10 +13,13 @@ from wayfold.operators.graphs import connected_components, earliest_arrivals
 from wayfold.operators.intervals import run_slot, with_runs
 from wayfold.operators.meetings import meeting_links
 from wayfold.operators.neighbours import neighbours
+from wayfold.operators.pairing import SharedBuckets
 from wayfold.operators.proximity import (
     DEFAULT_CLOSENESS,
     Closeness,
+    are_close,
     contacts,
+    in_cells,
     near_pairs,
     user_fixes,
 )
@@ -46,18 +49,25 @@ def close_user_count(
     """How many users have had a contact with anyone.
 
     Whoever stood in a crowd has certainly had one, so a crowd is settled without forming
-    its pairs. The contacts of all other users are searched for in full.
+    its pairs. The contacts of all other users are searched for in full. Crowds are looked for
+    only among the points that share a cell, and only if some cell is too full to pair up cheaply.
     """
-    fixes = _read_fixes(spark, data_dir)
-    both_users = F.explode(F.array("user_a", "user_b")).alias("user_id")
-    marked = marking_crowds(fixes, closeness)
+    reach = closeness.metres, closeness.seconds
+
+    def users_in(buckets: SharedBuckets) -> DataFrame:
+        both = F.explode(F.array("a.user_id", "b.user_id")).alias("user_id")
+        return buckets.pairs(are_close(*reach)).select(both)
+
+    cells = in_cells(_read_fixes(spark, data_dir), *reach)
+    shared = SharedBuckets(cells, "user_id", merge_copies=True)
+    marked = marking_crowds(shared.rows(), closeness) if shared.is_crowded else None
     if marked is None:
-        users = contacts(fixes, closeness).select(both_users)
+        users = users_in(shared)
     else:
         certain = materialize(marked.where("in_crowd").select("user_id", "in_crowd").distinct())
-        fixes = marked.drop("in_crowd").join(certain, "user_id", "left")
-        found = contacts(fixes, closeness, involving=F.isnull("in_crowd"))
-        users = found.select(both_users).union(certain.select("user_id"))
+        cells = marked.drop("in_crowd").join(certain, "user_id", "left")
+        unsettled = SharedBuckets(cells, "user_id", involving=F.isnull("in_crowd"))
+        users = users_in(unsettled).union(certain.select("user_id"))
     return users.agg(F.count_distinct("user_id").alias("user_count"))
 
 
