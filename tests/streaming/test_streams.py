@@ -276,6 +276,7 @@ def test_an_inbox_survives_a_crash_and_takes_turns_with_a_sweep(spark, tmp_path,
         publish(attempt)
         raise OSError("the machine is gone")
 
+    announce(loader, inbox)
     for path in ("u/announced", "u/lost notice"):
         arrive(tmp_path, path, [data_line(0)])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
