@@ -10,6 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpora import in_order, odd_rows, prose, stored_rows, texts_table
+from tests.measuring import final_plan
 from tests.rows import tuples
 from wayfold.llm import suffix_dedup as passages
 from wayfold.llm.deep_shallow import SuffixArray
@@ -83,6 +84,14 @@ def test_a_line_in_every_block_is_settled_in_several_tasks(spark, rows, monkeypa
     assert loads == [[4] * 8, [8]]
 
 
+def test_the_reports_of_very_many_blocks_pass_no_window(spark, rows, monkeypatch):
+    monkeypatch.setattr(passages, "_MAX_WINDOW_REPORTS", 16)
+    monkeypatch.setattr(passages, "_BLOCKS_PER_SALT", 4)
+    found = remove_repeated_passages(texts_table(spark, rows), crowd_bits=3)
+    assert tuples(found) == in_order(by_all_windows(rows))
+    assert "Window" not in final_plan(found)
+
+
 def test_a_corpus(spark, tiny_data):
     expected = []
     texts = stored_rows(tiny_data, "documents", "doc_id", "text")

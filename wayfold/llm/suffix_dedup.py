@@ -30,11 +30,15 @@ from wayfold.llm.anchors import Pieces, cut_at_anchors
 from wayfold.llm.batches import lists_of, members_of, offsets_of
 from wayfold.llm.corpus import whole_text
 from wayfold.llm.deep_shallow import WORD_BYTES
+from wayfold.operators.hot_keys import join_summary
 from wayfold.session import task_count
+from wayfold.sources.scratch import materialize
 
 _GROUPS_PER_TASK = 4
 _ROW_BYTES = 32
 _BLOCKS_PER_SALT = 256
+# So many reports of one anchor take some three megabytes.
+_MAX_WINDOW_REPORTS = 1 << 16
 _ANCHORS = "anchor bigint, block int, recurs boolean, n_further bigint, variety bigint"
 # Windows from ``start`` in a ``block``. Without their ``bytes``, they are known to be repeats.
 _RUNS = "anchor bigint, salt int, doc_id bigint, block int, start bigint, size bigint, bytes binary"
@@ -81,19 +85,7 @@ def remove_repeated_passages(
     def cut(rows: pa.Table, found: pa.Table) -> pa.Table:
         return _Block(rows, window).without(found)
 
-    same_anchor = Window.partitionBy("anchor")
-    n_holders, crowd = F.count("*").over(same_anchor), 2**crowd_bits
-    # The sketch sees pieces that differ between blocks; the count is sure of those within one.
-    is_crowded = (F.bit_or("variety").over(same_anchor) == crowd - 1) | (
-        F.sum("n_further").over(same_anchor) >= crowd
-    )
-    shared = (
-        blocks.applyInArrow(report, _ANCHORS)
-        .withColumns({"is_crowded": is_crowded, "is_common": n_holders > _BLOCKS_PER_SALT})
-        .withColumn("is_shared", (n_holders > 1) | F.max("recurs").over(same_anchor))
-        .where("is_shared")
-        .select("block", "anchor", "is_crowded", "is_common")
-    )
+    shared = _shared_anchors(blocks.applyInArrow(report, _ANCHORS), n_blocks, 2**crowd_bits)
     runs = blocks.cogroup(_dealt_in_turn(shared, "block")).applyInArrow(send, _RUNS)
     bucket = (F.pmod(F.coalesce("anchor", "block"), n_blocks) + F.zeroifnull("salt")) % n_blocks
     for _ in ("with salts", "without"):
@@ -102,6 +94,34 @@ def remove_repeated_passages(
     return blocks.cogroup(_dealt_in_turn(runs.select(*_REPEAT), "block")).applyInArrow(cut, _RESULT)
 
 
+def _shared_anchors(reports: DataFrame, n_blocks: int, crowd: int) -> DataFrame:
+    """Each block's anchors that occur again, and whether each ``is_crowded`` and ``is_common``.
+
+    An anchor has at most one report per block. While those are few, a window totals them in one
+    shuffle. Otherwise they are aggregated and joined, so no task has to take all of an anchor's.
+    """
+    totals = {
+        "n_holders": F.count("*"),
+        "recurs_anywhere": F.max("recurs"),
+        "all_variety": F.bit_or("variety"),
+        "all_further": F.sum("n_further"),
+    }
+    is_shared = (F.col("n_holders") > 1) | F.col("recurs_anywhere")
+    if n_blocks <= _MAX_WINDOW_REPORTS:
+        same_anchor = Window.partitionBy("anchor")
+        windows = {name: total.over(same_anchor) for name, total in totals.items()}
+        shared = reports.withColumns(windows).where(is_shared)
+    else:
+        reports = materialize(reports)
+        anchors = reports.groupBy("anchor").agg(*(totals[name].alias(name) for name in totals))
+        shared = join_summary(reports, anchors.where(is_shared), "anchor")
+    # The sketch sees pieces that differ between blocks; the count is sure of those within one.
+    is_crowded = (F.col("all_variety") == crowd - 1) | (F.col("all_further") >= crowd)
+    is_common = F.col("n_holders") > _BLOCKS_PER_SALT
+    kinds = is_crowded.alias("is_crowded"), is_common.alias("is_common")
+    return shared.select("block", "anchor", *kinds)
+
+
 def _dealt_in_turn(rows: DataFrame, number: str) -> GroupedData:
     """Groups of equal size go to the tasks in turn. Hashing would give some twice their share."""
     return rows.repartitionById(task_count(rows.sparkSession), number).groupBy(number)
