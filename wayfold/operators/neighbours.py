@@ -1,7 +1,8 @@
 """How many different users each user has been in contact with, without a table of a crowd's pairs.
 
-Cells with few users are searched pair by pair. The users of crowded cells get numbers, and there
-a task compares a tile of fixes at once. It reports whom each user met as a bitmap of those
+Cells with few users are searched pair by pair. The users of crowded cells get numbers, and meet
+whole :mod:`~wayfold.operators.parties` at once. Only where a fix reaches part of a party does a task
+compare them, a tile of fixes at a time. It reports whom each user met as a bitmap of those
 numbers. Spark's bitmap aggregates then merge them, so nobody is counted twice.
 """
 
@@ -13,9 +14,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from wayfold.functions.geo import AXES, cartesian, chord_m
-from wayfold.operators.hot_keys import aggregate_after_join, join_summary
+from wayfold.functions.geo import chord_m
+from wayfold.operators.hot_keys import aggregate_after_join
 from wayfold.operators.ordering import Ordered
+from wayfold.operators.parties import (
+    PARTY,
+    POSITION,
+    SCATTERED,
+    WholeMeetings,
+    bitmaps,
+    in_parties,
+    visits_to,
+)
 from wayfold.operators.proximity import Closeness, in_cells, pairs_in_cells
 from wayfold.session import spread
 from wayfold.sources.scratch import materialize, materialize_counting
@@ -26,6 +36,7 @@ TILE_FIXES = 4096
 # The size of a bitmap in Spark's own functions.
 _PAGE_BITS = 32_768
 _ROWS_PER_STEP = 16
+_TILE = [*PARTY, "page", "down", "across"]
 _MET = "number bigint, page bigint, met binary, links array<bigint>"
 
 
@@ -61,16 +72,22 @@ def neighbours(
     crowded = placed.join(crowds, "bucket", "left_semi")
     crowded = materialize(aggregate_after_join(crowded, crowded.columns, F.count("*").alias("n")))
     numbers = materialize(_numbered_users(crowded))
-    sizes = crowded.groupBy("bucket").agg(F.ceil(F.count("*") / tile_fixes).alias("n_tiles"))
-    numbered = join_summary(crowded, sizes, "bucket").join(numbers, "user_id")
-    in_crowds = materialize(_met_in_tiles(numbered, closeness))
+    numbered = crowded.join(numbers, "user_id")
+    members = materialize(in_parties(numbered, closeness, tile_fixes))
+    visits = materialize(visits_to(members, closeness))
+    whole = WholeMeetings(visits, members)
+    seekers = visits.where(~F.col("meets_all"))
+    in_tiles = materialize(_met_in_tiles(seekers, members, closeness, tile_fixes))
     links = (
-        in_crowds.select("number", F.explode("links").alias("linked"))
+        in_tiles.select("number", F.explode("links").alias("linked"))
+        .union(whole.links())
+        .where(F.col("number") != F.col("linked"))
         .distinct()
         .join(numbers.toDF("src", "number"), "number")
         .join(numbers.toDF("dst", "linked"), "linked")
     )
-    return Neighbours(pairs.union(links.select("src", "dst")), _counts(met, in_crowds, numbers))
+    counts = _counts(met, in_tiles, whole, numbers)
+    return Neighbours(pairs.union(links.select("src", "dst")), counts)
 
 
 def _numbered_users(crowded: DataFrame) -> DataFrame:
@@ -80,49 +97,51 @@ def _numbered_users(crowded: DataFrame) -> DataFrame:
     return numbered.select("user_id", "number")
 
 
-def _counts(met: DataFrame, in_crowds: DataFrame, numbers: DataFrame) -> DataFrame:
+def _counts(
+    met: DataFrame, in_tiles: DataFrame, whole: WholeMeetings, numbers: DataFrame
+) -> DataFrame:
     """Two users with numbers may also have met in a crowd, so their pair goes into the bitmaps."""
     met = met.join(numbers, "user_id", "left").join(numbers.toDF("other", "bit"), "other", "left")
     has_numbers = F.isnotnull("number") & F.isnotnull("bit")
-    elsewhere = (
-        met.where(has_numbers)
-        .groupBy("number", F.bitmap_bucket_number("bit").alias("page"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("met"))
-    )
-    pages = (
-        in_crowds.drop("links")
-        .unionByName(elsewhere)
-        .groupBy("number", "page")
-        .agg(F.bitmap_count(F.bitmap_or_agg("met")).alias("n_met"))
-        .join(numbers, "number")
-    )
+    elsewhere = bitmaps(met.where(has_numbers), ["number"], "bit")
+    in_crowds = whole.counts(in_tiles.drop("links").unionByName(elsewhere)).join(numbers, "number")
     singles = met.where(~has_numbers).select("user_id", F.lit(1))
-    both = pages.select("user_id", "n_met").union(singles)
+    both = in_crowds.select("user_id", "n_met").union(singles).where(F.col("n_met") > 0)
     return both.groupBy("user_id").agg(F.sum("n_met").alias("n_met"))
 
 
-def _met_in_tiles(crowded: DataFrame, closeness: Closeness) -> DataFrame:
-    def side(dealt: str, copied: str) -> GroupedData:
-        tiles = crowded.select(
-            F.col("bucket").alias("bucket"),
-            F.pmod(F.xxhash64("number", "second", "lat", "lon"), "n_tiles").alias(dealt),
-            F.explode(F.sequence(F.lit(0), F.col("n_tiles") - 1)).alias(copied),
-            *(F.col(name).alias(name) for name in ("number", "second")),
-            *(value.alias(axis) for axis, value in cartesian().items()),
+def _met_in_tiles(
+    seekers: DataFrame, members: DataFrame, closeness: Closeness, tile_fixes: int
+) -> DataFrame:
+    """Compare fixes with the members of the parties that they visit."""
+    # However many stand at a spot, a tile takes those of one page, and gives a seeker one bitmap.
+    page = F.when(F.col("spot") != SCATTERED, F.bitmap_bucket_number("number")).otherwise(0)
+    partners, n_tiles = members.withColumn("page", page), F.ceil(F.count("*") / tile_fixes)
+    heights = seekers.groupBy(*PARTY).agg(n_tiles.alias("n_down"))
+    widths = partners.groupBy(*PARTY, "page").agg(n_tiles.alias("n_across"))
+    layouts = materialize(heights.join(widths, PARTY))
+
+    def side(fixes: DataFrame, dealt: str, copied: str) -> GroupedData:
+        tiles = fixes.select(
+            *(F.col(name).alias(name) for name in (*PARTY, "page", "number", *POSITION)),
+            F.pmod(F.xxhash64("number", *POSITION), f"n_{dealt}").alias(dealt),
+            F.explode(F.sequence(F.lit(0), F.col(f"n_{copied}") - 1)).alias(copied),
         )
-        return spread(tiles, "bucket", "down", "across").groupBy("bucket", "down", "across")
+        return spread(tiles, *_TILE).groupBy(*_TILE)
 
     def compare(seekers: pa.Table, partners: pa.Table) -> pa.Table:
         return _compare_tile(seekers.sort_by("number"), partners.sort_by("number"), closeness)
 
-    return side("down", "across").cogroup(side("across", "down")).applyInArrow(compare, _MET)
+    seeking = side(seekers.join(layouts, PARTY), "down", "across")
+    sought = side(partners.join(layouts, [*PARTY, "page"]), "across", "down")
+    return seeking.cogroup(sought).applyInArrow(compare, _MET)
 
 
 def _compare_tile(seekers: pa.Table, partners: pa.Table, closeness: Closeness) -> pa.Table:
-    """Each seeking user's bitmaps of the partners they met, and two users to link them to.
+    """Each seeking user's bitmaps of the partners they met, and some users to link them to.
 
-    One is a partner. The other is the first seeker that the tile's contacts connect them to. With
-    the links of the mirrored tile, in which the partners seek, that connects all who met.
+    Those are the first seeker that the tile's contacts connect them to, and the partners that no
+    earlier seeker met. That connects all who met, with one link for each bitmap and each partner.
     """
     users, user_starts = np.unique(seekers["number"], return_index=True)
     others, other_starts = np.unique(partners["number"], return_index=True)
@@ -131,21 +150,23 @@ def _compare_tile(seekers: pa.Table, partners: pa.Table, closeness: Closeness) -
     met &= users[:, None] != others
 
     hosts, rows = users[_first_connected(met)], []
+    is_unlinked = np.ones(len(others), bool)
     pages, bits = np.divmod(others - 1, _PAGE_BITS)
     for start, stop in itertools.pairwise([*np.unique(pages, return_index=True)[1], len(pages)]):
         for user in np.flatnonzero(met[:, start:stop].any(axis=1)):
             bitmap = np.zeros(_PAGE_BITS, bool)
             bitmap[bits[start:stop]] = met[user, start:stop]
             packed = np.packbits(bitmap, bitorder="little").tobytes()
-            links = [hosts[user], others[met[user].argmax()]]
-            rows.append((users[user], pages[start] + 1, packed, links))
+            first_met = start + np.flatnonzero(met[user, start:stop] & is_unlinked[start:stop])
+            is_unlinked[first_met] = False
+            rows.append((users[user], pages[start] + 1, packed, [hosts[user], *others[first_met]]))
     fields = {"number": "int64", "page": "int64", "met": "binary", "links": pa.list_(pa.int64())}
     return pa.Table.from_struct_array(pa.array(rows, pa.struct(fields)))
 
 
 def _contacts(seekers: pa.Table, partners: pa.Table, closeness: Closeness) -> np.ndarray:
     """Whether each seeking fix is in contact with each partner."""
-    sides = [[side[name].to_numpy() for name in ("second", *AXES)] for side in (seekers, partners)]
+    sides = [[side[name].to_numpy() for name in POSITION] for side in (seekers, partners)]
     is_contact = np.empty((len(seekers), len(partners)), bool)
     for start in range(0, len(seekers), _ROWS_PER_STEP):
         some = slice(start, start + _ROWS_PER_STEP)
