@@ -8,6 +8,7 @@ import pytest
 
 from tests.llm.corpora import in_order, odd_rows, stored_rows, texts_table
 from tests.rows import tuples
+from wayfold.llm.batches import SLICE_BYTES
 from wayfold.llm.queries import secret_spans
 from wayfold.llm.secret_scan import DETECTORS, SECRET, find_secrets
 
@@ -157,5 +158,17 @@ def test_jumbled_odd_and_very_long_texts(spark, tmp_path):
     assert (spans[-1], spans[-2]) == ("assign:6:30,hex:6:30", "access:2000000:2000020")
 
 
+def after_a_full_slice(spark, texts):
+    """One batch, in which the texts come second to a slice's worth of plain words."""
+    rows = list(enumerate(["word " * (SLICE_BYTES // 5 + 1), *texts]))
+    return rows, texts_table(spark, rows).coalesce(1)
+
+
+def test_wide_characters_in_a_later_slice_stay_readable(spark):
+    texts = [f"{'😀' * (5000 + number)} {ACCESS}" for number in range(500)]
+    found = find_secrets(after_a_full_slice(spark, texts)[1]).select("doc_id", "findings.start")
+    assert tuples(found) == [(0, []), *((number, [5000 + number]) for number in range(1, 501))]
+
+
 def test_an_empty_table(spark):
     assert find_secrets(texts_table(spark, [])).collect() == []

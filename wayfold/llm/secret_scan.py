@@ -119,8 +119,9 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     anything = "|".join(d.pattern for d in DETECTORS if d.is_strong or d.role == SECRET)
 
     def scan(texts: pa.Array) -> pa.Array:
-        suspects = pc.if_else(pc.match_substring_regex(texts, anything), texts, None).to_pylist()
-        found = [_findings(text) if text else [] for text in suspects]
+        # Arrow's if_else cannot blank the other texts: it corrupts a slice of a longer array.
+        hits = pc.match_substring_regex(texts, anything).to_pylist()
+        found = [_findings(texts[row].as_py()) if hit else [] for row, hit in enumerate(hits)]
         return pa.array(found, pa.list_(_FINDING))
 
     fields = "kind: string, role: string, start: bigint, end: bigint, linked: boolean"
