@@ -170,5 +170,12 @@ def test_wide_characters_in_a_later_slice_stay_readable(spark):
     assert tuples(found) == [(0, []), *((number, [5000 + number]) for number in range(1, 501))]
 
 
+def test_a_later_slice_loses_no_secret(spark, tmp_path):
+    rows, docs = after_a_full_slice(spark, [f"token={OPAQUE}", "nothing", ACCESS, None, HEX] * 20)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = tuples(secret_spans(spark, str(tmp_path)).drop("spans"))
+    assert found == in_order(base_figures(*row) for row in rows)
+
+
 def test_an_empty_table(spark):
     assert find_secrets(texts_table(spark, [])).collect() == []
