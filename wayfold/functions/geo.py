@@ -62,15 +62,15 @@ def track_km(a: str, b: str = "") -> Column:
     return great_circle(a, b, TRACK_RADIUS_KM)
 
 
-def cartesian(radius: float = EARTH_RADIUS_M) -> dict[str, Column]:
-    """Earth-centred ``x``, ``y`` and ``z`` of the row's own position.
+def cartesian(radius: float = EARTH_RADIUS_M, at: str = "") -> dict[str, Column]:
+    """Earth-centred ``x``, ``y`` and ``z`` of a position, named as its ``lat`` and ``lon`` are.
 
     These coordinates have no seam at the antimeridian and no singularity at the poles.
     """
     return {
-        "x": F.expr(f"{radius}D * cos(radians(lat)) * cos(radians(lon))"),
-        "y": F.expr(f"{radius}D * cos(radians(lat)) * sin(radians(lon))"),
-        "z": F.expr(f"{radius}D * sin(radians(lat))"),
+        f"{at}x": F.expr(f"{radius}D * cos(radians({at}lat)) * cos(radians({at}lon))"),
+        f"{at}y": F.expr(f"{radius}D * cos(radians({at}lat)) * sin(radians({at}lon))"),
+        f"{at}z": F.expr(f"{radius}D * sin(radians({at}lat))"),
     }
 
 

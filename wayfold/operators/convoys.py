@@ -11,12 +11,21 @@ from pyspark.sql import functions as F
 from wayfold.functions.clock import to_seconds
 from wayfold.functions.geo import AXES, cartesian, is_located
 from wayfold.operators.graphs import connected_components
-from wayfold.operators.hot_keys import join_summary
+from wayfold.operators.hot_keys import (
+    aggregate_after_join,
+    join_sparse_summary,
+    join_summary,
+    narrowed,
+)
 from wayfold.operators.proximity import Closeness, in_cells, near_pairs, tight_cell
+from wayfold.operators.tick_clusters import clusters_in_tasks
 from wayfold.operators.tracks import with_neighbours
-from wayfold.sources.scratch import materialize
+from wayfold.session import spread
+from wayfold.sources.scratch import materialize, materialize_counting
 
 TICK_S = 30
+# A tick with more steps than this is clustered by many tasks.
+MAX_STEPS_IN_A_TASK = 10_000
 
 # Loggers take a fix about once a minute or more often, so this allows for one missed fix.
 _MAX_SILENCE_S = 150
@@ -27,7 +36,8 @@ _REUNION_TICKS = 12
 # A stray fix does not make its track sweep through half a town.
 _MAX_SPEED_M_PER_S = 350
 
-_SIGHTING = ["user_id", "activity_id", "tick"]
+_TRACK_AT_TICK = ["activity_id", "tick"]
+_SIGHTING = ["user_id", *_TRACK_AT_TICK]
 
 
 def clusters_at_ticks(points: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
@@ -40,23 +50,14 @@ def clusters_at_ticks(points: DataFrame, owners: DataFrame, closeness: Closeness
     ``since`` and ``until`` are the seconds at which the recording starts and stops, if that is
     within a tick, and otherwise some seconds further away.
     """
-    steps = materialize(_steps_around_ticks(points, closeness).join(owners.dropna(), "activity_id"))
-    places = in_cells(_ways(steps, closeness), closeness.metres, None, within=["tick"])
-    user = F.xxhash64("user_id")
-    shared = places.groupBy("bucket").agg((F.min(user) < F.max(user)).alias("is_shared"))
-    met = join_summary(places, shared.where("is_shared"), "bucket").select(*_SIGHTING).distinct()
-    steps = materialize(join_summary(steps, met, _SIGHTING))
-
-    sighting = F.xxhash64(*_SIGHTING).alias("node")
-    cell = F.xxhash64("tick", tight_cell(closeness.metres / 2))
-    ways = _ways(steps, closeness).withColumn("cell", cell)
-    cells = ways.groupBy("cell").agg(F.min(F.struct("tick", "lat", "lon")).alias("first"))
-    cells = materialize(cells.select("cell", "first.*"))
-    close = near_pairs(cells, "cell", 2 * closeness.metres, within=["tick"])
-    edges = close.select("a.cell", "b.cell").union(ways.select(sighting, "cell").distinct())
-    clusters = connected_components(edges.toDF("src", "dst"))
-    clustered = _positions(steps).select("*", sighting).join(clusters, "node")
-    return clustered.withColumnRenamed("component", "cluster").drop("node", "component_size")
+    steps = materialize(_steps(points))
+    moving = _around_ticks(_with_motion(steps), closeness)
+    met = materialize(_sightings_near_others(moving, owners.dropna(), closeness))
+    steps = narrowed(_around_ticks(steps, closeness), met, *_TRACK_AT_TICK)
+    steps = materialize(steps.join(met, _TRACK_AT_TICK))
+    positions = _positions(_with_motion(steps)).select("*", _node())
+    clustered = positions.join(_clusters(steps, closeness), "node")
+    return materialize(clustered.withColumnRenamed("component", "cluster").drop("node"))
 
 
 def convoy_stretches(clustered: DataFrame, min_users: int, min_minutes: int) -> DataFrame:
@@ -94,37 +95,98 @@ def convoy_stretches(clustered: DataFrame, min_users: int, min_minutes: int) ->
     )
 
 
-def _steps_around_ticks(points: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each step from a located fix to the next, once for every tick that it comes near."""
+def _steps(points: DataFrame) -> DataFrame:
+    """Each step from a located fix to the next, in as few columns as describe it."""
     fixes = points.where(is_located()).withColumn("second", to_seconds("date_time"))
-    start, end = F.col("previous_second"), F.col("second")
-    length_m = F.sqrt(sum((F.col(axis) - F.col(f"previous_{axis}")) ** 2 for axis in AXES))
-    margin_s = max(TICK_S - 1, closeness.seconds / 2)
-    ticks = F.sequence(F.ceil((start - margin_s) / TICK_S), F.floor((end + margin_s) / TICK_S))
+    fix = ["second", "lat", "lon"]
     return (
-        with_neighbours(fixes.withColumns(cartesian()), ["second", *AXES])
-        .where((end - start).between(1, _MAX_SILENCE_S))
-        .withColumn("speed", F.try_divide(length_m, end - start))
+        _with_motion(with_neighbours(fixes, fix))
+        .where((F.col("second") - F.col("previous_second")).between(1, _MAX_SILENCE_S))
         .where(F.col("speed") <= _MAX_SPEED_M_PER_S)
-        .select(
-            "activity_id",
-            F.explode(ticks).alias("tick"),
-            "speed",
-            *(f"{side}{name}" for side in ("previous_", "") for name in ("second", *AXES)),
-        )
+        .select("activity_id", *fix, *(f"previous_{name}" for name in fix))
     )
 
 
+def _with_motion(steps: DataFrame) -> DataFrame:
+    length_m = F.sqrt(sum((F.col(axis) - F.col(f"previous_{axis}")) ** 2 for axis in AXES))
+    speed = F.try_divide(length_m, F.col("second") - F.col("previous_second"))
+    return steps.withColumns(cartesian() | cartesian(at="previous_")).withColumn("speed", speed)
+
+
+def _around_ticks(steps: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each step, once for every tick that it comes near."""
+    start, end = F.col("previous_second"), F.col("second")
+    margin_s = max(TICK_S - 1, closeness.seconds / 2)
+    ticks = F.sequence(F.ceil((start - margin_s) / TICK_S), F.floor((end + margin_s) / TICK_S))
+    return steps.withColumn("tick", F.explode(ticks))
+
+
+def _sightings_near_others(steps: DataFrame, owners: DataFrame, closeness: Closeness) -> DataFrame:
+    """The sightings whose way shares a cell of the search grid with that of another user.
+
+    Most cells see just one track. They are ruled out first, so only the rest meet their owners.
+    """
+
+    def varies(column: str) -> Column:
+        return F.min(F.xxhash64(column)) < F.max(F.xxhash64(column))
+
+    def having(rows: DataFrame, key: str, test: Column) -> DataFrame:
+        return rows.groupBy(key).agg(test.alias("is_shared")).where("is_shared")
+
+    places = in_cells(_ways(steps, closeness), closeness.metres, None, within=["tick"])
+    places = places.select("bucket", *_TRACK_AT_TICK)
+    co_owned = having(owners, "activity_id", varies("user_id"))
+    marked = join_summary(places, co_owned, "activity_id", "left")
+    crossed = having(marked, "bucket", varies("activity_id") | F.bool_or("is_shared"))
+    visits = join_sparse_summary(places, crossed.select("bucket"), "bucket")
+    visits = aggregate_after_join(visits, visits.columns, F.count("*").alias("n"))
+    visits = materialize(visits.drop("n").join(owners, "activity_id"))
+    shared = having(visits, "bucket", varies("user_id"))
+    return join_summary(visits, shared, "bucket").select(*_SIGHTING).distinct()
+
+
+def _clusters(steps: DataFrame, closeness: Closeness) -> DataFrame:
+    """The ``component`` of each sighting's ``node``.
+
+    The steps of an ordinary tick go to one task, so its cells and links are never shuffled. Those
+    of a crowded tick stay spread out, and get the same components by joins.
+    """
+
+    def places(some: DataFrame) -> DataFrame:
+        cell = F.xxhash64("tick", tight_cell(closeness.metres / 2)).alias("cell")
+        return _ways(_with_motion(some), closeness).select("tick", _node(), cell, "lat", "lon")
+
+    crowded = steps.groupBy("tick").count().where(F.col("count") > MAX_STEPS_IN_A_TASK)
+    crowded, n_crowded = materialize_counting(crowded, F.lit(1))
+    ordinary = steps.join(crowded, "tick", "left_anti")
+    # Neighbouring ticks repeat each other's steps, which so compress well in one partition.
+    ordinary = spread(ordinary.withColumn("period", F.shiftright("tick", 5)), "period")
+    found = clusters_in_tasks(places(ordinary.sortWithinPartitions("tick")), 2 * closeness.metres)
+    if not n_crowded:
+        return found
+    ways = places(steps.join(crowded, "tick", "left_semi"))
+    cells = ways.groupBy("cell").agg(F.min(F.struct("tick", "lat", "lon")).alias("first"))
+    cells = materialize(cells.select("cell", "first.*"))
+    close = near_pairs(cells, "cell", 2 * closeness.metres, within=["tick"])
+    edges = close.select("a.cell", "b.cell").union(ways.select("node", "cell").distinct())
+    return found.union(connected_components(edges.toDF("src", "dst")).select(*found.columns))
+
+
+def _node() -> Column:
+    return F.xxhash64(*_SIGHTING).alias("node")
+
+
 def _ways(steps: DataFrame, closeness: Closeness) -> DataFrame:
     """Places along the part of each step that belongs to its tick, each close to the next."""
     now = F.col("tick") * TICK_S
     start = F.greatest("previous_second", now - closeness.seconds / 2)
     end = F.least("second", now + closeness.seconds / 2)
     n_parts = F.floor(F.col("speed") * (end - start) / max(closeness.metres, 1)) + 1
+    keys = [name for name in _SIGHTING if name in steps.columns]
     return (
         steps.where(start <= end)
         .withColumn("part", F.explode(F.sequence(F.lit(0), n_parts)))
-        .select(*_SIGHTING, *_place_at(start + (end - start) * F.col("part") / n_parts))
+        .select(*keys, *_place_at(start + (end - start) * F.col("part") / n_parts))
         .withColumn("lat", F.degrees(F.atan2("z", F.hypot("x", "y"))))
         .withColumn("lon", F.degrees(F.atan2("y", "x")))
     )
