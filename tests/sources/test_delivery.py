@@ -80,6 +80,16 @@ def test_a_large_tree_is_scanned_in_bounded_portions(spark, tmp_path, monkeypatc
     assert scans == [40, 40, 20]
 
 
+def test_many_small_files_are_read_without_the_application(spark, tmp_path, scans):
+    names = [*map(str, range(1200)), "d.gz", "e [1] {2}*?", "f%20+g", "é#", "h\\i", "_a", "a:b"]
+    texts = {f"user {len(name)}/{name}": f"{name} " * 300 for name in names}
+    tree = DeliveryTree(spark, tree_of(tmp_path, texts | {"user 1/empty": ""}))
+    expected = sorted((*path.split("/"), 1, text) for path, text in texts.items())
+    assert tuples(tree.track_lines) == expected
+    assert tree.pieces_of(tree.track_files).count() == len(names) + 1
+    assert scans == []
+
+
 def test_chosen_files_of_a_large_tree_are_scanned_by_name(spark, tmp_path, monkeypatch, scans):
     monkeypatch.setattr(text_files, "MAX_SCANNED_FILES", 40)
     tree = DeliveryTree(spark, tree_of(tmp_path, {f"u/{number}": "a" for number in range(100)}))
