@@ -140,6 +140,27 @@ def test_a_batch_opens_no_file_of_a_far_town_or_of_another_month(spark, tmp_path
     assert metric(near, "Scan parquet", "numPartitions") == 2
 
 
+def test_fixes_from_many_towns_are_stored_in_a_bounded_number_of_folders(spark, tmp_path):
+    tables = Tables()
+    tables.track("nomad", None, [Fix(n * 40 * 86_400, lat=n % 80) for n in range(600)])
+    job = CloseUsers(read_owners(spark, tables.write(tmp_path)))
+    fixes = job.changes(tables.frame(spark, "trackpoints"))["fixes"]
+    assert fixes.count() == 600
+    assert fixes.select(*job.tables["fixes"].partitioned_by).distinct().count() <= 256
+
+
+def test_fixes_in_folders_named_by_coordinates_are_still_met(spark, tmp_path):
+    tables = Tables()
+    tables.track("old", None, [Fix(0)])
+    tables.track("new", None, [Fix(30)])
+    job = CloseUsers(read_owners(spark, tables.write(tmp_path / "data")))
+    points = tables.frame(spark, "trackpoints")
+    fixes = job.changes(points.where("id = 1"))["fixes"]
+    job.store.commit("older", {"fixes": fixes.withColumn("region", F.lit("153_55_28_568"))})
+    deliver(job, points.where("id = 2"), tmp_path / "inbox")
+    assert tuples(job.result()) == [("new", "old", 1, at(30), at(30))]
+
+
 def test_only_a_hot_activity_meets_its_owner_in_many_tasks(spark, tiny_data, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -25,8 +25,10 @@ from wayfold.operators.pairing import matching_pairs
 
 # Wider cells copy fewer rows over their borders, but compare more rows that are not close.
 _CELL_IN_REACHES = 6
-# A region has two to the power of so many cells a side: for contacts, 38 kilometres and 35 days.
-_REGION_BITS = dict.fromkeys(AXES, 7) | {"second": 14}
+# A patch has two to the power of so many cells a side: for contacts, 38 kilometres and 35 days.
+_PATCH_BITS = dict.fromkeys(AXES, 7) | {"second": 14}
+# Patches are dealt over so many regions, which bounds the folders of a table divided by region.
+REGIONS = 256
 
 
 @dataclass(frozen=True)
@@ -162,8 +164,9 @@ def _place(axis: str, reach: float, shift: int = 0) -> Column:
 
 
 def _cell_and_region(places: dict[str, Column]) -> tuple[Column, Column]:
-    coarse = (F.shiftright(place, _REGION_BITS[axis]) for axis, place in places.items())
-    return F.xxhash64(*places.values()).alias("cell"), F.concat_ws("_", *coarse).alias("region")
+    patch = (F.shiftright(place, _PATCH_BITS[axis]) for axis, place in places.items())
+    region = F.pmod(F.xxhash64(*patch), F.lit(REGIONS)).cast("string")
+    return F.xxhash64(*places.values()).alias("cell"), region.alias("region")
 
 
 def _copied_to_cells(

@@ -32,7 +32,8 @@ class CloseUsers(StreamJob):
     A batch is matched against itself and against the stored fixes of the space-time cells it
     touches. Those are kept in a table rather than in a streaming join's state, because the
     batch operator can split a crowded cell and that join cannot. The table is partitioned by
-    region, so a batch opens only the files of the places and months that it has points in.
+    region, so a batch opens only the files that hold the places and months it has points in.
+    The number of regions is fixed, so a batch from all over the world still writes few files.
     """
 
     tables = {
@@ -56,8 +57,10 @@ class CloseUsers(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         new = materialize(user_fixes(batch, self.owners))
-        old = self.stored_near(new).withColumn("is_new", F.lit(False))
-        fixes = new.withColumn("is_new", F.lit(True)).unionByName(old)
+        fixes = new.withColumn("is_new", F.lit(True))
+        if self.store.folders("fixes"):
+            old = materialize(self.stored_near(new))
+            fixes = fixes.unionByName(old.withColumn("is_new", F.lit(False)))
         time = from_seconds(F.col("second"))
         found = contacts(fixes, self.closeness, involving=F.col("is_new")).withColumns(
             {"first_contact": time, "last_contact": time}
@@ -71,7 +74,9 @@ class CloseUsers(StreamJob):
     def stored_near(self, fixes: DataFrame) -> DataFrame:
         """The stored fixes of the cells that are within reach of the given ones."""
         touched = materialize(cells_in_reach(fixes, self.closeness))
-        nearby = self.stored("fixes").where(may_be_among(touched.select("region")))
+        # Older stores name a folder by its coordinates, which no region's number matches.
+        is_unnumbered = F.col("region").contains("_")
+        nearby = self.stored("fixes").where(may_be_among(touched.select("region")) | is_unnumbered)
         return nearby.join(touched, "cell", "left_semi").drop("cell", "region")
 
 
