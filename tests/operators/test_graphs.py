@@ -7,6 +7,7 @@ from collections import Counter
 import pytest
 
 from tests import brute_force
+from tests.measuring import final_plan
 from tests.rows import frame, tuples
 from wayfold.operators.graphs import (
     cheapest_paths,
@@ -14,6 +15,7 @@ from wayfold.operators.graphs import (
     earliest_arrivals,
     page_rank,
 )
+from wayfold.sources.scratch import Revisions
 
 
 def test_components_of_a_long_chain_a_hub_and_loose_ends(spark):
@@ -66,3 +68,19 @@ def test_page_rank_with_a_hub_a_cycle_and_dead_ends(spark):
 def test_page_rank_refuses_a_walk_that_never_jumps(spark):
     with pytest.raises(ValueError, match="damping"):
         page_rank(frame(spark, [], "src bigint, dst bigint, weight bigint"), damping=1)
+
+
+def test_no_hop_of_page_rank_broadcasts_the_graph(spark, monkeypatch):
+    plans, store = [], Revisions.store
+
+    def noting_plan(revisions, rows):
+        rows.collect()
+        plans.append(final_plan(rows))
+        return store(revisions, rows)
+
+    monkeypatch.setattr(Revisions, "store", noting_plan)
+    edges = [(0, 1, 1), (0, 2, 3), (1, 2, 1)]
+    found = page_rank(frame(spark, edges, "src bigint, dst bigint, weight bigint"))
+    assert dict(found.collect()) == pytest.approx(brute_force.page_rank(edges), rel=1e-9)
+    assert "Join" in plans[-1]
+    assert not any("Broadcast" in plan for plan in plans)

@@ -93,7 +93,8 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     # A loop without a chance carries each node through the join, also if nothing links to it.
     loops = nodes.select("node", "node", F.lit(None))
     links = join_summary(edges, totals, "src").select("src", "dst", chance)
-    links = materialize(links.union(loops))
+    # A broadcast would carry one side through the application anew at each of some hundred hops.
+    links = materialize(links.union(loops)).hint("merge")
 
     passes = Revisions()
     state = passes.store(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
