@@ -80,7 +80,7 @@ LINKS = {
 
 def base_figures(doc_id, text):
     spans = [
-        (kind, *found.span(1))
+        (kind, *found.span())
         for kind, (pattern, least) in PLAIN_PATTERNS.items()
         for found in re.finditer(pattern, text or "")
         if len(found[1]) >= least
@@ -155,7 +155,24 @@ def test_jumbled_odd_and_very_long_texts(spark, tmp_path):
     found = tuples(secret_spans(spark, str(tmp_path)))
     assert [row[:-1] for row in found] == in_order(base_figures(*row) for row in rows)
     spans = {row[0]: row[-1] for row in found}
-    assert (spans[-1], spans[-2]) == ("assign:6:30,hex:6:30", "access:2000000:2000020")
+    assert (spans[-1], spans[-2]) == ("assign:0:30,hex:6:30", "access:2000000:2000020")
+
+
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    cases = [
+        (f'😀 token = "{HEX}"', "assign:2:35,hex:11:35", "assign:2:35,hex:11:35"),
+        (f"MY_API_KEY': '{ACCESS}'", "assign:3:34,access:14:34", "assign:3:34,access:14:34"),
+        ("token=short", "", ""),
+        ("user=ann password=abcdef!", "assign:9:24", "login:5:8,assign:9:24,passphrase:18:25"),
+        ("sql://token:abcdef@db", "assign:6:18", "assign:6:18,login:6:11,endpoint:19:21"),
+    ]
+    rows = [(number, text) for number, (text, _, _) in enumerate(cases)]
+    texts_table(spark, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    found = secret_spans(spark, str(tmp_path)).select("doc_id", "base_sha256", "spans")
+    assert tuples(found) == [
+        (number, hashlib.sha256(strong.encode()).hexdigest(), spans)
+        for number, (_, strong, spans) in enumerate(cases)
+    ]
 
 
 def after_a_full_slice(spark, texts):
